@@ -59,11 +59,15 @@ def labelled_history(
 
 @dataclass(frozen=True)
 class FeatureGroups:
-    """Which optional groups of features are built. Interactions need the clock features."""
+    """Which optional groups of features are built, and how departure times are read.
+
+    Interactions are built only together with the clock features.
+    """
 
     routes: bool = True
     clock: bool = True
     interactions: bool = True
+    clock_encoding: str = "minutes"
 
     @property
     def numeric(self) -> list[str]:
@@ -104,16 +108,19 @@ class Preparation:
     fills: FillValues
     encoding: TargetEncoding | None = None
     common_route_size: float | None = None
+    clock_encoding: str = "minutes"
     features: Sequence[Feature] = ()
 
     @classmethod
-    def fit(cls, flights: DataFrame, columns: Sequence[str]) -> "Preparation":
+    def fit(
+        cls, flights: DataFrame, columns: Sequence[str], clock_encoding: str = "minutes"
+    ) -> "Preparation":
         """Learn the fill values and those encodings that `columns` are made from."""
         history, fills = labelled_history(flights)
         encoding = TargetEncoding.fit(history, categories(_encodings_behind(columns)), LABEL)
         routes = encoding.entries.table.where("feature = 'route'")
         size = common_group_size(routes, "n") if "is_common_route" in columns else None
-        return cls(columns, fills, encoding, size)
+        return cls(columns, fills, encoding, size, clock_encoding)
 
     def for_model(self, features: Sequence[Feature]) -> "Preparation":
         """The preparation that yields just these features."""
@@ -127,7 +134,8 @@ class Preparation:
             rows = self.encoding.apply(rows, categories(encoded), id_column)
         formulas = {name: f"{a} * {b} / {scale}" for name, (a, b, scale) in INTERACTIONS.items()}
         formulas["is_common_route"] = f"int(route_rows >= {self.common_route_size})"
-        return with_clock_features(rows).selectExpr(
+        formulas["time_of_day"] = "IF(dep_hour = 0, nvl(time_of_day, 'Unnamed'), time_of_day)"
+        return with_clock_features(rows, encoding=self.clock_encoding).selectExpr(
             id_column, *keep, *[f"{formulas.get(name, name)} AS {name}" for name in self.columns]
         )
 
@@ -153,6 +161,7 @@ class Preparation:
             "columns": self.columns,
             "fills": self.fills,
             "common_route_size": self.common_route_size,
+            "clock_encoding": self.clock_encoding,
             "features": [asdict(feature) for feature in self.features],
         }
 
@@ -164,7 +173,7 @@ class Preparation:
             n_bytes, prior = version.notes["encodings"]
             encoding = TargetEncoding(Lookup(version.read("encodings"), n_bytes), prior)
         features = [Feature(**feature) for feature in notes["features"]]
-        return cls(notes["columns"], notes["fills"], encoding, notes["common_route_size"], features)
+        return cls(**{**notes, "encoding": encoding, "features": features})
 
 
 def core_matrix(flights: DataFrame) -> tuple[DataFrame, Preparation]:

@@ -7,20 +7,21 @@ draws too many queries is served by several tasks.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from holdshort.cluster import checkpoint, concurrently, small_table, task_count
-from holdshort.functions.scalars import DEFAULT_SEED, quoted, random_fraction
+from holdshort.functions.scalars import quoted
 from holdshort.operators.blocks import as_matrix
-from holdshort.operators.kdtree import KdTree, minkowski
+from holdshort.operators.cells import SMALLEST_CELL, Cells, dealt_in_turn
+from holdshort.operators.kdtree import KdTree, minkowski, places_by_value
 from holdshort.operators.ordering import top_per_group
 
 METRIC_POWERS = {"euclidean": 2.0, "manhattan": 1.0}
@@ -28,9 +29,6 @@ WEIGHTINGS = ("uniform", "distance")
 # A vote must be won by more than rounding error; a tie goes to label 0.
 VOTE_THRESHOLD = 0.5 + 1e-9
 
-_CELL_SIZE_RANGE = (512, 100_000)
-_SAMPLED_PER_CELL = 64
-_MAX_SAMPLE = 2_000_000
 _QUERIES_PER_TASK = 200_000
 _LEAF_SIZE = 96
 
@@ -99,7 +97,7 @@ class _CellSearch:
         points = as_matrix(candidates[name] for name in self.coordinates)
         point_masks = candidates["_mask"].to_numpy()
         leaves = KdTree.build(points, max(_LEAF_SIZE, 4 * self.k), is_sample=False)
-        members, home = _places_by_value(leaves.leaf_of(points)), leaves.leaf_of(queries)
+        members, home = places_by_value(leaves.leaf_of(points)), leaves.leaf_of(queries)
         best = np.full((len(queries), self.k), complex(np.inf))
         radius = asked["_radius"].to_numpy(copy=True)
         reach = np.empty(len(queries))
@@ -116,21 +114,15 @@ class _CellSearch:
             radius[near] = np.minimum(radius[near], best[near, -1].real)
             reach[near] = radius[near] / (1 + self.slack)
 
-        for p, group in _places_by_value(asked["_power"].to_numpy()).items():
+        for p, group in places_by_value(asked["_power"].to_numpy()).items():
             reach[:] = -1
-            for leaf, at_home in _places_by_value(home[group]).items():
+            for leaf, at_home in places_by_value(home[group]).items():
                 offer(leaf, group[at_home], p)
             for leaf, near in leaves.leaves_within(queries, reach, p):
                 offer(leaf, near[home[near] != leaf], p)
         return np.sort(best, axis=1)
 
 
-def _places_by_value(values: np.ndarray) -> dict:
-    order = np.argsort(values, kind="stable")
-    distinct, starts = np.unique(values[order], return_index=True)
-    return dict(zip(distinct, np.split(order, starts[1:])))
-
-
 def _lists(lengths: np.ndarray, values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), values)
 
@@ -160,16 +152,8 @@ def nearest_neighbors(
     points = candidates.selectExpr(*kept, mask_column)
     points = checkpoint(top_per_group(points, [*coordinates, "_mask"], carry[:1], k).drop("rank"))
     n_points = points.count()
-    cells = _cut_space(points, coordinates, carry[0], n_points)
-
-    @F.arrow_udf("int")
-    def cell_of(*columns: pa.Array) -> pa.Array:
-        return pa.array(cells.leaf_of(as_matrix(columns)), pa.int32())
-
-    def located(rows: DataFrame) -> DataFrame:
-        return checkpoint(rows.withColumn("_cell", cell_of(*coordinates)))
-
-    points, asked = concurrently(spark, [lambda: located(points), lambda: located(queries)])
+    cells = Cells.fit(points, coordinates, carry[0], n_points)
+    points, asked = concurrently(spark, [partial(cells.locate, side) for side in (points, queries)])
     powers = [F.lit(part) for metric in metrics for part in (metric, metric_power(metric))]
     asked = asked.select(
         "*",
@@ -178,7 +162,7 @@ def nearest_neighbors(
         F.expr("double('inf') AS _radius"),
     )
 
-    search = _CellSearch(list(coordinates), list(carry), k, slack, cells)
+    search = _CellSearch(list(coordinates), list(carry), k, slack, cells.tree)
     fields = ", ".join(f"{quoted(name)} {kind}" for name, kind in points.select(*carry).dtypes)
     found = ", ".join(f"{quoted(name)} {kind}" for name, kind in asked.dtypes)
     found += f", neighbors array<struct<distance double, {fields}>>"
@@ -198,35 +182,24 @@ def nearest_neighbors(
     return at_home.where("size(_beyond) = 0").select(*result).unionByName(merged)
 
 
-def _cut_space(
-    points: DataFrame, coordinates: Sequence[str], id_column: str, n_points: int
-) -> KdTree:
-    """Cells of about equal population, placed by a sample of bounded size."""
-    cell_size = np.clip(n_points / task_count(points.sparkSession) / 1.5, *_CELL_SIZE_RANGE)
-    share = min(_SAMPLED_PER_CELL / cell_size, _MAX_SAMPLE / max(n_points, 1))
-    sample = points.where(random_fraction("cells", DEFAULT_SEED, id_column) < float(share))
-    matrix = as_matrix(sample.select(*coordinates).toArrow().columns)
-    return KdTree.build(matrix, _SAMPLED_PER_CELL, is_sample=True)
-
-
-def _per_cell(queries: DataFrame, points: DataFrame, n_points: int, search, schema: str) -> DataFrame:
+def _per_cell(
+    queries: DataFrame, points: DataFrame, n_points: int, search: Callable, schema: str
+) -> DataFrame:
     """Apply `search` to each visited cell, in as many lanes as its queries need."""
     spark = queries.sparkSession
     demand = sorted(queries.groupBy("_cell").count().collect())
     n_queries = sum(n for _, n in demand)
     n_tasks = task_count(spark, n_queries + n_points, _QUERIES_PER_TASK)
-    lane_size = max(n_queries / n_tasks, _CELL_SIZE_RANGE[0])
+    lane_size = max(1.5 * n_queries / n_tasks, SMALLEST_CELL)
     lanes, next_lane = [], 0
     for cell, n in demand:
         lanes.append((cell, next_lane, math.ceil(n / lane_size)))
         next_lane += lanes[-1][-1]
     lanes = F.broadcast(small_table(spark, lanes, "_cell int, _first int, _lanes int"))
 
-    def grouped(rows: DataFrame, lane: Column):
+    def grouped(rows: DataFrame, lane: Column) -> GroupedData:
         in_lanes = rows.join(lanes, "_cell").select(*rows.columns, lane.alias("_lane"))
-        # Renaming gives new column identities, which a table searched against itself needs.
-        tasks = in_lanes.toDF(*in_lanes.columns).selectExpr("*", f"_lane % {n_tasks} AS _task")
-        return tasks.repartitionById(n_tasks, "_task").groupBy("_task", "_lane")
+        return dealt_in_turn(in_lanes, "_lane", n_tasks)
 
     def search_lane(asked: pa.Table, offered: pa.Table) -> pa.Table:
         return search(asked.drop_columns(["_task", "_lane"]), offered)
@@ -234,7 +207,7 @@ def _per_cell(queries: DataFrame, points: DataFrame, n_points: int, search, sche
     one_lane = F.col("_first") + F.pmod(F.hash(*queries.columns), "_lanes")
     every_lane = F.expr("explode(sequence(_first, _first + _lanes - 1))")
     paired = grouped(queries, one_lane).cogroup(grouped(points, every_lane))
-    return paired.applyInArrow(search_lane, StructType.fromDDL(schema))
+    return paired.applyInArrow(search_lane, schema)
 
 
 def without_self(id_column: str, k: int) -> Column:

@@ -61,7 +61,7 @@ def engineered_features(
 ) -> DataFrame:
     """The unscaled feature table of the labelled flights; `groups` can switch parts of it off."""
     flights = read_table(spark, data_dir, "flights")
-    return Preparation.fit(flights, groups.columns).engineer_history(flights)
+    return Preparation.fit(flights, groups.columns, groups.clock_encoding).engineer_history(flights)
 
 
 def scaled_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
