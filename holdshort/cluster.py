@@ -53,6 +53,12 @@ def task_count(spark: SparkSession, n_rows: int = 0, rows_per_task: int = 1) ->
     return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / rows_per_task))
 
 
+def spread(stored: DataFrame) -> DataFrame:
+    """A stored table dealt over all cores if it has too few splits; a large one is not shuffled."""
+    n_tasks = task_count(stored.sparkSession)
+    return stored.repartition(n_tasks) if stored.rdd.getNumPartitions() < n_tasks / 2 else stored
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     inherit_job_properties = inheritable_thread_target(spark)

@@ -6,7 +6,7 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdshort.cluster import checkpoint
+from holdshort.cluster import checkpoint, spread
 from holdshort.functions.clock import with_clock_features
 from holdshort.functions.scalars import composite_key, is_binary, is_finite, plain_decimal
 from holdshort.operators.categories import common_group_size
@@ -179,7 +179,7 @@ class Preparation:
 def core_matrix(flights: DataFrame) -> tuple[DataFrame, Preparation]:
     """The labelled flights' core features at unit variance, stored, and their preparation."""
     unscaled = Preparation.fit(flights, CORE_FEATURES)
-    engineered = checkpoint(unscaled.engineer_history(flights))
+    engineered = checkpoint(unscaled.engineer_history(spread(flights)))
     spreads = column_spreads(engineered, CORE_FEATURES)
     preparation = unscaled.for_model(
         [Feature(name, name, divisor=s.unit_variance_divisor) for name, s in spreads.items()]

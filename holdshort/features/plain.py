@@ -4,11 +4,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from holdshort.features.engineered import Preparation, labelled_history
 from holdshort.models.base import TrainingSet
 from holdshort.operators.imputation import FillValues, fill_missing
-from holdshort.operators.joins import Lookup
 from holdshort.operators.layout import Feature, FeatureLayout
 from holdshort.sources.tables import LABEL, ROW_ID
 
@@ -50,15 +50,11 @@ class PlainFeatures:
         level that it has not seen sets none of its indicators.
         """
         features = self.layout.model_features()
-        rows, names = self.history, {}
-        for column in PLAIN_CATEGORICAL:
-            names[column] = [feature.name for feature in features if feature.column == column]
-            first_index = [feature.column for feature in features].index(column)
-            numbers = self.layout.features.table.where(f"column_name = '{column}'").selectExpr(
-                f"level AS {column}", f"feature_index - {first_index} AS _number"
-            )
-            as_text = rows.withColumn(column, rows[column].cast("string"))
-            joined = Lookup(numbers, self.layout.features.n_bytes).attach(as_text, [column], ROW_ID)
-            rows = joined.drop(column).withColumnRenamed("_number", column)
-        data = TrainingSet.of(rows, [*PLAIN_NUMERIC, *PLAIN_CATEGORICAL], ROW_ID, LABEL)
+        columns = [feature.column for feature in features]
+        names = {c: [f.name for f in features if f.column == c] for c in PLAIN_CATEGORICAL}
+        names = {column: levels for column, levels in names.items() if levels}
+        rows = self.layout.with_indicator_numbers(self.history, ROW_ID).withColumns(
+            {column: F.col(column) - columns.index(column) for column in names}
+        )
+        data = TrainingSet.of(rows, [*PLAIN_NUMERIC, *names], ROW_ID, LABEL)
         return replace(data, n_levels={c: len(levels) for c, levels in names.items()}), names

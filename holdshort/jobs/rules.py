@@ -7,7 +7,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdshort.cluster import checkpoint, concurrently, small_table
+from holdshort.cluster import checkpoint, concurrently, small_table, spread
 from holdshort.features.baskets import DELAYED, FLIGHT_BASKET, flight_baskets, learn_schemes
 from holdshort.jobs.load import store_records
 from holdshort.operators.rules import (
@@ -32,7 +32,7 @@ def compare_schemes(version: Version, flights: DataFrame) -> DataFrame:
     rule is marked best.
     """
     schemes = learn_schemes(flights)
-    baskets = flight_baskets(flights, schemes=schemes)
+    baskets = flight_baskets(spread(flights), schemes=schemes)
     rules = checkpoint(class_rules(baskets, FLIGHT_BASKET, variant=["scheme"]))
     leaders = version.write(
         "scheme_top_rules",

@@ -2,10 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdshort.cluster import concurrently
 from holdshort.features.engineered import CORE_FEATURES, Preparation, core_matrix
+from holdshort.functions.scalars import is_binary
 from holdshort.jobs.load import read_flights
 from holdshort.models.base import Models, Setting, TrainingSet
 from holdshort.models.knn import NearestNeighbors
@@ -15,6 +18,7 @@ from holdshort.models.network import NeuralNetworks
 from holdshort.models.svm import SupportVectorMachines
 from holdshort.models.tree_nodes import ForestSetting
 from holdshort.models.trees import Trees
+from holdshort.operators.folds import N_FOLDS, shuffled_folds
 from holdshort.sources.tables import LABEL, ROW_ID
 from holdshort.sources.versions import Version, VersionedFolder
 
@@ -96,3 +100,19 @@ def score_schedule(
     with VersionedFolder(spark, output_folder).publish() as version:
         version.write("scores", model.score(schedule, "schedule_id"))
     return version
+
+
+def cross_validate_refitted(flights: DataFrame, name: str) -> DataFrame:
+    """Held-out predictions of one of the `READY_MODELS`, its preparation learned anew per fold.
+
+    No fill value, encoding or divisor has seen the flights that it is applied to, so these scores
+    show what to expect on new flights.
+    """
+    folded, _ = shuffled_folds(flights.where(is_binary(LABEL)), ROW_ID, LABEL)
+
+    def held_out(fold: int) -> DataFrame:
+        model = DelayModel.fit(folded.where(f"fold != {fold}").drop("fold"), name)
+        return model.score(folded.where(f"fold = {fold}"), ROW_ID, keep=[LABEL, "fold"])
+
+    parts = concurrently(flights.sparkSession, [partial(held_out, i) for i in range(N_FOLDS)])
+    return reduce(DataFrame.unionByName, parts)

@@ -50,16 +50,23 @@ def _pooled(groups: Sequence[Row]) -> tuple[int, np.ndarray, np.ndarray]:
     return sum(sizes), mean, np.average(variances + (means - mean) ** 2, axis=0, weights=sizes)
 
 
-def _parameters(groups: Sequence[Row], smoothing: Smoothing) -> list:
-    """The log odds' constant, then means and variances by label; None if there is no model."""
+def _log_odds(groups: Sequence[Row], smoothing: Smoothing, n_features: int) -> list[float | None]:
+    """The log odds as a constant plus (a u + b) u for each feature, u being its distance from m.
+
+    Returns the constant, then m, a and b of each feature; all None if there is no model. Taking m
+    from the narrower class keeps a tiny variance from magnifying rounding errors.
+    """
     by_label = [[group for group in groups if group.label == label] for label in (0, 1)]
-    largest_variance = _pooled(groups)[2].max() if all(by_label) else 0
+    largest_variance = _pooled(groups)[2].max(initial=0) if all(by_label) else 0
     if not largest_variance > 0:
-        return [None] * 5
-    sizes, means, variances = map(np.array, zip(*map(_pooled, by_label)))
-    variances += 10.0**smoothing.exponent * largest_variance
-    constant = np.log(sizes[1] / sizes[0]) + np.log(variances[0] / variances[1]).sum() / 2
-    return [float(constant), *means.tolist(), *variances.tolist()]
+        return [None] * (1 + 3 * n_features)
+    (n0, mean0, variance0), (n1, mean1, variance1) = map(_pooled, by_label)
+    floor = 10.0**smoothing.exponent * largest_variance
+    v0, v1 = variance0 + floor, variance1 + floor
+    m = np.where(v0 < v1, mean0, mean1)
+    at_m = np.log(v0 / v1) + (m - mean0) ** 2 / v0 - (m - mean1) ** 2 / v1
+    a, b = (1 / v0 - 1 / v1) / 2, (m - mean0) / v0 - (m - mean1) / v1
+    return [float(np.log(n1 / n0) + at_m.sum() / 2), *np.column_stack([m, a, b]).ravel().tolist()]
 
 
 @dataclass(frozen=True)
@@ -82,25 +89,22 @@ class NaiveBayes(Models):
         groups, parameters = sorted(moments.collect()), []
         for fold in folds:
             training = [group for group in groups if group.trains & training_bit(fold)]
-            parameters += [[fold, i, *_parameters(training, s)] for i, s in enumerate(settings)]
+            for setting_no, setting in enumerate(settings):
+                parameters.append([fold, setting_no, *_log_odds(training, setting, len(names))])
         return cls(data.features, parameters)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        arrays = ("_mean0", "_mean1", "_variance0", "_variance1")
-        schema = "fold int, setting_no int, _constant double"
-        schema += "".join(f", {name} array<double>" for name in arrays)
-        parameters = small_table(rows.sparkSession, self.parameters, schema)
-        evidence = " + ".join(
-            f"(pow({name} - _mean0[{i}], 2) / _variance0[{i}]"
-            f" - pow({name} - _mean1[{i}], 2) / _variance1[{i}])"
+        columns = [f"_{part}{i}" for i in range(len(self.features)) for part in "mab"]
+        schema = ", ".join(f"{name} double" for name in ["_constant", *columns])
+        models = small_table(rows.sparkSession, self.parameters, f"fold int, setting_no int, {schema}")
+        terms = "".join(
+            f" + (_a{i} * ({name} - _m{i}) + _b{i}) * ({name} - _m{i})"
             for i, name in enumerate(map(quoted, self.features))
         )
-        scored = (
-            rows.join(F.broadcast(parameters), "fold")
-            .selectExpr("*", f"1 / (1 + exp(-_constant - ({evidence}) / 2)) AS score")
-            .withColumn("score", F.expr(flush_to_zero("score", SMALLEST_SCORE)))
-        )
-        return with_prediction(scored.drop("_constant", *arrays))
+        score = F.expr(f"1 / (1 + exp(-(_constant{terms}))) AS score")
+        scored = rows.join(F.broadcast(models), "fold").select(*rows.columns, "setting_no", score)
+        flushed = scored.withColumn("score", F.expr(flush_to_zero("score", SMALLEST_SCORE)))
+        return with_prediction(flushed)
 
     def save(self, version: Version, name: str) -> None:
         version.notes[name] = asdict(self)

@@ -59,7 +59,7 @@ _ACTIVATIONS = {
 
 
 @dataclass(frozen=True)
-class _Network:
+class Network:
     """An architecture. Its weights are one flat vector, so that they can be averaged."""
 
     setting: NetworkSetting
@@ -68,7 +68,7 @@ class _Network:
     def _shapes(self) -> list[tuple[int, int]]:
         return [(a + 1, b) for a, b in pairwise([self.n_inputs, *self.setting.hidden, 1])]
 
-    def _layers(self, weights: np.ndarray) -> list[np.ndarray]:
+    def layers(self, weights: np.ndarray) -> list[np.ndarray]:
         """Views of the weights as one matrix per layer, whose last row is the bias."""
         layers, start = [], 0
         for shape in self._shapes():
@@ -85,7 +85,7 @@ class _Network:
     def outputs(self, weights: np.ndarray, x: np.ndarray) -> list[np.ndarray]:
         """The input, each hidden layer's output, and the log odds."""
         activate, _ = _ACTIVATIONS[self.setting.activation]
-        *hidden, last = self._layers(weights)
+        *hidden, last = self.layers(weights)
         outputs = [x]
         for layer in hidden:
             outputs.append(activate(outputs[-1] @ layer[:-1] + layer[-1]))
@@ -96,7 +96,7 @@ class _Network:
         _, derivative = _ACTIVATIONS[self.setting.activation]
         *inputs, log_odds = self.outputs(weights, x)
         error, parts = _sigmoid(log_odds) - y[:, None], []
-        for layer, given in zip(reversed(self._layers(weights)), reversed(inputs)):
+        for layer, given in zip(reversed(self.layers(weights)), reversed(inputs)):
             of_weights = given.T @ error + self.setting.penalty * layer[:-1]
             parts = [of_weights.ravel(), error.sum(axis=0), *parts]
             if given is not x:
@@ -124,7 +124,7 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
 
 
-def _train(blocks: Blocks, fits: Sequence[tuple[int, _Network]]) -> list[np.ndarray]:
+def _train(blocks: Blocks, fits: Sequence[tuple[int, Network]]) -> list[np.ndarray]:
     """The weights of each (held-out fold, network) at the lowest training loss reached."""
     current = {i: network.initial_weights() for i, (_, network) in enumerate(fits)}
     best = [(np.inf, weights) for weights in current.values()]
@@ -177,7 +177,7 @@ class NeuralNetworks(Models):
         def centred(x: np.ndarray, label: np.ndarray, trains: np.ndarray) -> list[np.ndarray]:
             return [np.ascontiguousarray(x - centre, np.float32), label.astype(np.float32), trains]
 
-        fits = [(fold, _Network(s, len(data.features))) for fold in folds for s in settings]
+        fits = [(fold, Network(s, len(data.features))) for fold in folds for s in settings]
         arrays = [data.features, "label", "trains"]
         with packed_blocks(rows, arrays, F.xxhash64("row_id"), data.n_parts, centred) as blocks:
             trained = iter(_train(blocks, fits))
@@ -185,7 +185,7 @@ class NeuralNetworks(Models):
         return cls(data.features, settings, centre, weights)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        networks = [_Network(setting, len(self.features)) for setting in self.settings]
+        networks = [Network(setting, len(self.features)) for setting in self.settings]
         centre, weights = self.centre, dict(self.weights)
 
         def probabilities(fold: int, x: np.ndarray) -> np.ndarray:

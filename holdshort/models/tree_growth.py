@@ -55,10 +55,10 @@ class Tree:
         used = np.flatnonzero(weight > 0)
         place_of = np.full(len(self.nodes), -1)
         place_of[node_ids] = np.arange(len(node_ids))
-        place = place_of.take(route(self.nodes, codes.take(used, axis=0)))
+        place = place_of[route(self.nodes, codes.take(used, axis=0))]
         inside = np.flatnonzero(place >= 0)
-        used = used.take(inside)
-        return [place.take(inside), codes.take(used, axis=0), label.take(used), weight.take(used)]
+        used = used[inside]
+        return [place[inside], codes.take(used, axis=0), label[used], weight[used]]
 
 
 def keyed_batch(tree_no: int, part: int, *arrays: np.ndarray) -> pa.RecordBatch:

@@ -12,16 +12,14 @@ from holdshort.models.base import Setting
 MAX_BINS = 256
 
 OPEN, SPLIT, LEAF = range(3)
-# A row goes to `left + 1` if the bin of its `feature` lies from `low` to `high`, else to `left`.
-# A node that is not split has an empty span and is its own `left`.
+# A row goes to `left + 1` if the bin of its `feature` reaches `bound`, or for a level equals it, and
+# else to `left`. A node that is not split has a bound beyond all bins and is its own `left`.
+NO_BOUND = np.iinfo(np.int32).max
+_SPLIT_FIELDS = [("state", "i1"), ("is_level", "?"), ("feature", "i4"), ("bound", "i4")]
 NODE = np.dtype(
-    [(name, np.int32) for name in ("state", "depth", "feature", "low", "high", "left")]
-    + [("seed", np.uint64), ("counts", np.float64, 2)]
-)
-DECISION = np.dtype(
-    [(name, np.int32) for name in ("node", "state", "feature", "low", "high")]
-    + [("counts", np.float64, 2), ("left_counts", np.float64, 2)]
+    [*_SPLIT_FIELDS, ("left", "i4"), ("seed", "u8"), ("counts", "2f8"), ("depth", "i4")], align=True
 )
+DECISION = np.dtype([*_SPLIT_FIELDS, ("node", "i4"), ("counts", "2f8"), ("left_counts", "2f8")])
 
 _POISSON_QUANTILES = np.searchsorted(
     np.cumsum([1 / (math.e * math.factorial(k)) for k in range(10)]), (np.arange(2**14) + 0.5) / 2**14
@@ -142,21 +140,28 @@ def bootstrap_weights(row_seeds: np.ndarray, tree_seed: np.ndarray) -> np.ndarra
     return _POISSON_QUANTILES.take((scrambled(row_seeds, tree_seed) >> 50).view(np.int64))
 
 
-def route(nodes: np.ndarray, codes: np.ndarray, start: np.ndarray | None = None) -> np.ndarray:
-    """The node at which each row comes to rest, going down from `start` or the root."""
-    feature, low, high, left = (nodes[name].astype(np.intp) for name in NODE.names[2:6])
-    is_split = nodes["state"] == SPLIT
+def route(
+    nodes: np.ndarray, codes: np.ndarray, start: np.ndarray | None = None, stride: int = 5
+) -> np.ndarray:
+    """The node at which each row comes to rest, going down from `start` or the root.
+
+    Rows that have arrived are set aside after every `stride` levels.
+    """
+    feature, left = nodes["feature"].astype(np.intp), nodes["left"].astype(np.intp)
+    bound, is_level = nodes["bound"].copy(), nodes["is_level"].copy()
+    is_split, has_levels, flat_codes = nodes["state"] == SPLIT, is_level.any(), codes.ravel()
     rest = np.zeros(len(codes), dtype=np.intp) if start is None else start.astype(np.intp)
-    moving = np.flatnonzero(is_split.take(rest))
+    moving = np.flatnonzero(is_split[rest])
     while len(moving):
-        at, offsets = rest.take(moving), moving * codes.shape[1]
-        still_moving = is_split.take(at)
-        while 2 * np.count_nonzero(still_moving) > len(at):
-            code = codes.take(offsets + feature.take(at))
-            at = left.take(at) + ((code >= low.take(at)) & (code <= high.take(at)))
-            still_moving = is_split.take(at)
+        at, offsets = rest[moving], moving * codes.shape[1]
+        for _ in range(min(stride, nodes["depth"].max())):
+            code, limit = flat_codes[offsets + feature[at]], bound[at]
+            goes_right = code >= limit
+            if has_levels:
+                goes_right &= (code == limit) | ~is_level[at]
+            at = left[at] + goes_right
         rest[moving] = at
-        moving = moving[still_moving]
+        moving = moving[np.flatnonzero(is_split[at])]
     return rest
 
 
@@ -221,8 +226,9 @@ class Splitter:
         base = place * self.keys_per_node + label
         keys = np.empty((self.n_drawn, len(codes)), dtype=np.int64)
         for slot, features in enumerate(self._drawn_features(open_nodes["seed"]).T):
-            keys[slot] = codes.take(offsets + features.take(place))
-            keys[slot] += keys[slot] + base + 2 * slot * self.bins.width
+            np.multiply(codes.ravel()[offsets + features[place]], np.int64(2), out=keys[slot])
+            keys[slot] += base
+            base += 2 * self.bins.width
         return Tally.of(keys.ravel(), np.tile(weight.astype(float), self.n_drawn))
 
     def decide(self, open_nodes: np.ndarray, tally: Tally) -> np.ndarray:
@@ -262,8 +268,8 @@ class Splitter:
         decisions["node"] = open_nodes["left"][slot[best] // self.n_drawn]
         decisions["state"] = np.where(cost[best] < unsplit * (1 - 1e-12), SPLIT, LEAF)
         decisions["feature"] = drawn[np.searchsorted(slot_starts, best, side="right") - 1]
-        decisions["low"] = np.where(is_level[best], code[best], first_right[best])
-        decisions["high"] = np.where(is_level[best], code[best], self.bins.width)
+        decisions["is_level"] = is_level[best]
+        decisions["bound"] = np.where(is_level[best], code[best], first_right[best])
         decisions["counts"] = np.column_stack([part[best] for part in total])
         decisions["left_counts"] = np.column_stack([part[best] for part in left])
         return decisions
@@ -286,12 +292,12 @@ class Splitter:
         grown = np.concatenate([nodes, np.zeros(2 * len(splits), dtype=NODE)])
         for name in ("state", "counts"):
             grown[name][decisions["node"]] = decisions[name]
-        for name in ("feature", "low", "high"):
+        for name in ("is_level", "feature", "bound"):
             grown[name][splits["node"]] = splits[name]
         grown["left"][splits["node"]] = np.arange(len(nodes), len(grown), 2)
 
         children, parents = grown[len(nodes) :], np.repeat(splits["node"], 2)
-        children["left"], children["low"] = np.arange(len(nodes), len(grown)), 1
+        children["left"], children["bound"] = np.arange(len(nodes), len(grown)), NO_BOUND
         children["depth"] = nodes["depth"][parents] + 1
         children["seed"] = scrambled(nodes["seed"][parents], np.arange(len(children)) % 2)
         children["counts"][0::2] = splits["left_counts"]
@@ -315,12 +321,12 @@ class Splitter:
         nodes = roots.copy()
         nodes["left"] = np.arange(len(roots))
         while (is_open := nodes["state"] == OPEN).any():
-            active = np.flatnonzero(is_open.take(at))
-            at, codes, label, weight = (a.take(active, axis=0) for a in (at, codes, label, weight))
-            open_nodes, place = nodes[is_open], (np.cumsum(is_open) - 1).take(at)
+            active = np.flatnonzero(is_open[at])
+            at, codes, label, weight = at[active], codes.take(active, 0), label[active], weight[active]
+            open_nodes, place = nodes[is_open], (np.cumsum(is_open) - 1)[at]
             tally = self.tally(open_nodes, place, codes, label, weight)
             nodes = self.apply(nodes, self.decide(open_nodes, tally))
-            at = route(nodes, codes, at)
+            at = route(nodes, codes, at, stride=1)
         return nodes
 
     def positive_shares(self, nodes: np.ndarray) -> np.ndarray:
@@ -333,7 +339,7 @@ class Splitter:
         own = self.weighted_impurity(*nodes["counts"].T)
         is_split = nodes["state"] == SPLIT
         splits = nodes[is_split]
-        level = np.where(self.bins.n_levels[splits["feature"]] > 0, splits["low"], 0)
+        level = np.where(splits["is_level"], splits["bound"], 0)
         gains = np.zeros((len(self.bins.cuts), self.bins.width))
         decrease = own[is_split] - own[splits["left"]] - own[splits["left"] + 1]
         np.add.at(gains, (splits["feature"], level), decrease)

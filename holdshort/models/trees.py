@@ -36,6 +36,7 @@ from holdshort.models.tree_growth import (
     split_by,
 )
 from holdshort.models.tree_nodes import (
+    NO_BOUND,
     NODE,
     OPEN,
     SPLIT,
@@ -96,7 +97,7 @@ def _seedlings(
         splitter = Splitter(setting, bins, np.array(usable), class_weights)
         for seed in scrambled(np.array([DEFAULT_SEED], np.uint64), np.arange(setting.n_trees)):
             root = np.zeros(1, dtype=NODE)
-            root["state"], root["low"], root["seed"] = OPEN, 1, seed
+            root["state"], root["bound"], root["seed"] = OPEN, NO_BOUND, seed
             yield Tree(fold, setting_no, splitter, root)
 
 
@@ -254,10 +255,10 @@ class Trees(Models):
             if node["state"] == SPLIT and node["depth"] < LEAST_CROWN_DEPTH:
                 pending += [(2 * node_id, node["left"]), (2 * node_id + 1, node["left"] + 1)]
                 name = self.features[node["feature"]]
-                if self._bins.n_levels[node["feature"]]:
-                    name, threshold = level_names[name][node["low"]], 0.5
+                if node["is_level"]:
+                    name, threshold = level_names[name][node["bound"]], 0.5
                 else:
-                    threshold = self._bins.cuts[node["feature"]][node["low"] - 1]
+                    threshold = self._bins.cuts[node["feature"]][node["bound"] - 1]
             records.append((node_id, int(node["depth"]), name, threshold, *map(int, node["counts"])))
         return small_table(
             spark,

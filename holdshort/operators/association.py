@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from itertools import combinations, combinations_with_replacement, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.cluster import checkpoint, small_table
@@ -14,7 +14,7 @@ from holdshort.functions.probability import (
     normal_quantile,
     t_two_sided_tail,
 )
-from holdshort.functions.scalars import finite, is_binary
+from holdshort.functions.scalars import finite, is_binary, quoted
 from holdshort.operators.categories import category_values
 from holdshort.operators.quantiles import finite_values
 
@@ -28,19 +28,16 @@ _PERFECT_CORRELATION = 1 - 1e-14
 _PAIR = ["column_a", "column_b"]
 
 
-def _value_pairs(rows: DataFrame, pairs: Iterable[tuple[str, str]]) -> DataFrame:
-    """One row (column_a, column_b, value_a, value_b) per row and pair with both values."""
-    parts = [part for a, b in pairs for part in (F.lit(a), F.lit(b), a, b)]
-    stacked = F.stack(F.lit(len(parts) // 4), *parts).alias(*_PAIR, "value_a", "value_b")
-    return rows.select(stacked).dropna()
-
-
 def _observed_cells(
     rows: DataFrame, columns: Sequence[str], pairs: Iterable[tuple[str, str]]
 ) -> DataFrame:
-    as_text = rows.select(*[F.col(column).cast("string") for column in columns])
-    cells = _value_pairs(as_text, pairs).groupBy(*_PAIR, "value_a", "value_b")
-    return checkpoint(cells.agg(F.count("*").alias("n")))
+    """The non-empty cells of all pairs, derived from one count of the columns' combinations."""
+    combined = rows.groupBy(*columns).agg(F.count("*").alias("_n"))
+    as_text = combined.withColumns({column: F.col(column).cast("string") for column in columns})
+    parts = [part for a, b in pairs for part in (F.lit(a), F.lit(b), a, b)]
+    stacked = F.stack(F.lit(len(parts) // 4), *parts).alias(*_PAIR, "value_a", "value_b")
+    cells = as_text.select(stacked, "_n").dropna().groupBy(*_PAIR, "value_a", "value_b")
+    return checkpoint(cells.agg(F.sum("_n").alias("n")))
 
 
 def _as_symmetric_matrix(results: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -136,18 +133,22 @@ def chi_square_associations(rows: DataFrame, columns: Sequence[str]) -> DataFram
 
 def correlation_tests(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's r with its t-test for every ordered pair, over the rows where both are finite."""
-    values = rows.select(*[finite(column).alias(column) for column in columns])
-    sums = (
-        _value_pairs(values, combinations_with_replacement(columns, 2))
-        .groupBy(*_PAIR)
-        .agg(
-            F.expr("count(*) AS n"),
+
+    def of_pair(a: str, b: str) -> Column:
+        both = f"{quoted(a)}, {quoted(b)}"
+        return F.struct(
+            F.lit(a).alias("column_a"),
+            F.lit(b).alias("column_b"),
+            F.expr(f"regr_count({both}) AS n"),
             F.expr(
-                "try_divide(covar_pop(value_a, value_b),"
-                " stddev_pop(value_a) * stddev_pop(value_b)) AS ratio"
+                f"try_divide(regr_sxy({both}), sqrt(regr_sxx({both})) * sqrt(regr_syy({both})))"
+                " AS ratio"
             ),
         )
-    )
+
+    values = rows.select(*[finite(column).alias(column) for column in columns])
+    pairs = F.array(*[of_pair(a, b) for a, b in combinations_with_replacement(columns, 2)])
+    sums = values.agg(pairs.alias("pairs")).select(F.inline("pairs"))
     tests = sums.selectExpr(
         *_PAIR,
         "n",

@@ -6,6 +6,7 @@ each later pass hands its tasks ready NumPy blocks and brings back only sums.
 
 import io
 import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -119,6 +120,8 @@ def packed_blocks(
         .sortWithinPartitions("_key")
         .drop("_key")
         .mapInArrow(pack, "arrays binary")
+        # Spark shares the cache of equal plans, so a fit running alongside could release ours.
+        .withColumn("owner", F.lit(uuid.uuid4().hex))
         .persist()
     )
     try:

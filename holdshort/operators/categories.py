@@ -18,9 +18,14 @@ def category_values(
 ) -> DataFrame:
     """One row (column_name, category) per non-null value, as text, with its `keep` columns."""
     named = columns if isinstance(columns, Mapping) else {name: F.col(name) for name in columns}
-    pairs = [part for name, value in named.items() for part in (F.lit(name), value.cast("string"))]
-    stacked = F.stack(F.lit(len(named)), *pairs).alias("column_name", "category")
-    return rows.select(*keep, stacked).where("category IS NOT NULL")
+    # A kept column may also be one of the listed ones, so it travels under another name.
+    kept = {f"_kept{i}": name for i, name in enumerate(keep)}
+    as_text = rows.select(
+        *[F.col(name).alias(alias) for alias, name in kept.items()],
+        *[value.cast("string").alias(name) for name, value in named.items()],
+    )
+    values = as_text.unpivot(list(kept), list(map(quoted, named)), "column_name", "category")
+    return values.where("category IS NOT NULL").withColumnsRenamed(kept)
 
 
 def category_frequencies(rows: DataFrame, columns: Sequence[str], n_top: int = 20) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from holdshort.cluster import concurrently
 from holdshort.functions.scalars import quoted, sql_double
+from holdshort.operators.categories import category_values
 from holdshort.operators.joins import Lookup
 from holdshort.operators.ordering import numbered
 
@@ -31,15 +32,41 @@ class Feature:
         return F.when(F.col(self.column) == self.level, 1 / self.divisor).otherwise(0.0)
 
 
-def _entries(
-    rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], keep: str
+def _numbers(rows: DataFrame, numeric: Sequence[str], keep: str) -> DataFrame:
+    """A row's numbers as (column_name, level, value), the level being empty."""
+    doubles = rows.select(keep, *[F.col(column).cast("double") for column in numeric])
+    return doubles.unpivot(keep, list(numeric), "column_name", "value").selectExpr("*", "'' AS level")
+
+
+def _indicators(rows: DataFrame, categorical: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """The indicators that a row sets, as (column_name, level)."""
+    return category_values(rows, categorical, keep).withColumnRenamed("category", "level")
+
+
+def _listed_moments(
+    rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], label: str
 ) -> DataFrame:
-    """A row's numbers and set indicators as (column_no, level, value)."""
-    parts = [f"'', double({quoted(column)})" for column in numeric]
-    parts += [f"string({quoted(column)}), 1D" for column in categorical]
-    stacked = ", ".join(f"{column_no}, {part}" for column_no, part in enumerate(parts))
-    entries = f"stack({len(parts)}, {stacked}) AS (column_no, level, value)"
-    return rows.selectExpr(quoted(keep), entries).where("level IS NOT NULL")
+    """Per feature and label, how many rows list the feature, and their values' moments."""
+
+    def moments(column: str) -> Column:
+        value = f"double({quoted(column)})"
+        described = [f"count({value}) AS listed", f"avg({value}) AS average"]
+        described += [f"var_pop({value}) AS spread", f"min({value}) AS low", f"max({value}) AS high"]
+        return F.struct(F.lit(column).alias("column_name"), *map(F.expr, described))
+
+    of_numbers = (
+        rows.groupBy(label)
+        .agg(F.array(*map(moments, numeric)).alias("moments"))
+        .selectExpr(quoted(label), "inline(moments)", "'' AS level")
+    )
+    combinations = rows.groupBy(label, *categorical).count()
+    of_indicators = (
+        _indicators(combinations, categorical, [label, "count"])
+        .groupBy(label, "column_name", "level")
+        .agg(F.expr("sum(count) AS listed"))
+        .selectExpr("*", "1D AS average", "0D AS spread", "1D AS low", "1D AS high")
+    )
+    return of_numbers.unionByName(of_indicators)
 
 
 @dataclass(frozen=True)
@@ -63,15 +90,17 @@ class FeatureLayout:
         """Learn the layout from rows labelled 0 or 1."""
         in_class = [f"FILTER (WHERE {quoted(label)} = {c})" for c in (0, 1)]
         listed = (
-            _entries(rows, numeric, categorical, label)
-            .groupBy("column_no", "level")
+            _listed_moments(rows, numeric, categorical, label)
+            .groupBy("column_name", "level")
             .agg(
-                *[F.expr(f"count(value) {in_class[c]} AS listed_{c}") for c in (0, 1)],
-                *[F.expr(f"nvl(avg(value) {in_class[c]}, 0) AS average_{c}") for c in (0, 1)],
-                *[F.expr(f"nvl(var_pop(value) {in_class[c]}, 0) AS spread_{c}") for c in (0, 1)],
-                F.expr("min(value) = max(value) AS has_one_value"),
+                *[
+                    F.expr(f"nvl(max({moment}) {in_class[c]}, 0) AS {moment}_{c}")
+                    for moment in ("listed", "average", "spread")
+                    for c in (0, 1)
+                ],
+                F.expr("min(low) = max(high) AS has_one_value"),
             )
-            .withColumn("column_name", F.lit([*numeric, *categorical])[F.col("column_no")])
+            .withColumn("column_no", F.array_position(F.lit([*numeric, *categorical]), F.col("column_name")))
         )
         text_columns = [name for name, data_type in rows.dtypes if data_type == "string"]
         as_number = F.expr("try_cast(level AS DOUBLE)")
@@ -90,9 +119,10 @@ class FeatureLayout:
 
     def entries(self, rows: DataFrame, id_column: str, scaled: bool = False) -> DataFrame:
         """The matrix in long form: each row's numbers and the indicators that it sets."""
-        keys = ["column_no", "level"]
+        keys = ["column_name", "level"]
         names = self.features.view(lambda t: t.select(*keys, "feature", "feature_index", "divisor"))
-        entries = _entries(rows, self.numeric, self.categorical, id_column)
+        indicators = _indicators(rows, self.categorical, [id_column]).selectExpr("*", "1D AS value")
+        entries = _numbers(rows, self.numeric, id_column).unionByName(indicators)
         return names.attach(entries, keys, id_column, "inner").selectExpr(
             quoted(id_column),
             "feature",
@@ -100,6 +130,16 @@ class FeatureLayout:
             "value / divisor AS value" if scaled else "value",
         )
 
+    def with_indicator_numbers(self, rows: DataFrame, id_column: str) -> DataFrame:
+        """The rows with each category replaced by its indicator's feature_index, or by null."""
+        for column in self.categorical:
+            levels = self.features.table.where(F.col("column_name") == column)
+            numbers = levels.select(F.col("level").alias(column), "feature_index")
+            as_text = rows.withColumn(column, F.col(column).cast("string"))
+            joined = Lookup(numbers, self.features.n_bytes).attach(as_text, [column], id_column)
+            rows = joined.drop(column).withColumnRenamed("feature_index", column)
+        return rows
+
     def model_features(self, names: Sequence[str] | None = None) -> list[Feature]:
         """The named features, or all, in matrix order."""
         table = self.features.table
@@ -122,10 +162,9 @@ def _with_moments(ordered: DataFrame, n_numeric: int, class_sizes: Sequence[int]
     return ordered.selectExpr(
         "*", *[f"nvl(try_divide(listed_{c}, {n[c]}), 0) AS share_{c}" for c in (0, 1)]
     ).selectExpr(
-        "column_no",
         "column_name",
         "level",
-        f"column_no >= {n_numeric} AS is_indicator",
+        f"column_no > {n_numeric} AS is_indicator",
         "IF(is_indicator, concat(column_name, '_', level), column_name) AS feature",
         "int(position) AS feature_index",
         "listed_0",

@@ -14,6 +14,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -243,24 +244,29 @@ def vote(found: DataFrame, label: str, ballots: Sequence[tuple[str, int, str]])
     """
     if not all(weighting in WEIGHTINGS for *_, weighting in ballots):
         raise ValueError(f"A weighting must be one of {WEIGHTINGS}.")
-    ballot_table = small_table(
-        found.sparkSession,
-        [(number, *ballot) for number, ballot in enumerate(ballots)],
-        "ballot_no int, metric string, k int, weighting string",
-    )
-    # Written out term by term, because Spark compiles that but interprets array functions.
-    places = range(max(k for _, k, _ in ballots))
-    weights = [
-        f"CASE WHEN {i} >= least(k, size(neighbors)) THEN 0D WHEN weighting = 'uniform' THEN 1D"
-        f" WHEN neighbors[0].distance = 0 THEN double(neighbors[{i}].distance = 0)"
-        f" ELSE 1 / neighbors[{i}].distance END AS _weight{i}"
-        for i in places
-    ]
-    in_favour = " + ".join(f"_weight{i} * nvl(get(neighbors, {i}).{quoted(label)}, 0)" for i in places)
-    in_all = " + ".join(f"_weight{i}" for i in places)
-    voting = found.join(F.broadcast(ballot_table), "metric")
-    return voting.selectExpr("*", *weights).selectExpr(
-        *map(quoted, voting.columns),
-        f"try_divide({in_favour}, {in_all}) AS score",
-        f"int(score > {VOTE_THRESHOLD!r}D) AS prediction",
-    )
+    most = max(k for _, k, _ in ballots)
+
+    @F.arrow_udf("array<struct<ballot_no int, score double>>")
+    def count_votes(metric: pa.Array, distances: pa.Array, labels: pa.Array) -> pa.Array:
+        lengths = distances.value_lengths().to_numpy()
+        present = np.arange(max(most, lengths.max(initial=0))) < lengths[:, None]
+        distance, in_favour = np.full(present.shape, np.inf), np.zeros(present.shape)
+        distance[present], in_favour[present] = distances.flatten(), labels.flatten()
+        with np.errstate(divide="ignore", invalid="ignore"):
+            inverse = np.where(distance[:, :1] == 0, distance == 0, 1 / distance)
+            shares = {
+                weighting: np.cumsum(weights * in_favour, axis=1) / np.cumsum(weights, axis=1)
+                for weighting, weights in zip(WEIGHTINGS, (present, inverse))
+            }
+        scores = np.column_stack([shares[weighting][:, k - 1] for _, k, weighting in ballots])
+        applies = np.column_stack([pc.equal(metric, name) for name, _, _ in ballots])
+        results = [
+            pa.array(np.nonzero(applies)[1], pa.int32()),
+            pa.array(scores[applies], from_pandas=True),
+        ]
+        votes = pa.StructArray.from_arrays(results, ["ballot_no", "score"])
+        return _lists(applies.sum(axis=1), votes)
+
+    votes = count_votes("metric", "neighbors.distance", f"neighbors.{quoted(label)}")
+    scored = found.select("*", F.inline(votes))
+    return scored.selectExpr("*", f"int(score > {VOTE_THRESHOLD!r}D) AS prediction")

@@ -9,12 +9,11 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdshort.cluster import checkpoint
+from holdshort.cluster import checkpoint, task_count
 from holdshort.functions.scalars import exact_ratio, quoted
 from holdshort.operators.joins import Lookup
 from holdshort.operators.ordering import top, top_per_group
@@ -28,8 +27,8 @@ RULE_MEASURES = ("rule_count", "support", "confidence", "coverage", "lift")
 class BasketSchema:
     """The text columns whose non-null values are a row's items.
 
-    `attributes` fixes the order in which items are written. `many_valued` names those with the
-    most levels; rolling them up first keeps the intermediate cube small.
+    `attributes` fixes the order in which items are written. `many_valued` names those whose
+    levels are not few and fixed; rare patterns of these are pruned before the rest is rolled up.
     """
 
     attributes: Sequence[str]
@@ -37,10 +36,12 @@ class BasketSchema:
     classes: Sequence[str]
     many_valued: Sequence[str] = ()
 
-    def items(self, with_label: bool) -> Column:
-        """The row's items as an array of `attribute=value`."""
+    def with_items(self, rows: DataFrame, with_label: bool = True) -> DataFrame:
+        """Add `item_list`, the row's `attribute=value` items joined by commas, and `n_items`."""
         names = [*self.attributes, self.label] if with_label else self.attributes
-        return F.array_compact(F.array(*[F.concat(F.lit(f"{name}="), name) for name in names]))
+        items = [F.concat(F.lit(f"{name}="), name) for name in names]
+        n_items = " + ".join(f"int({quoted(name)} IS NOT NULL)" for name in names)
+        return rows.withColumns({"item_list": F.concat_ws(",", *items), "n_items": F.expr(n_items)})
 
     def consequent(self, class_name: str) -> str:
         """The item that stands for a class."""
@@ -49,22 +50,14 @@ class BasketSchema:
 
 def _roll_up(cells: DataFrame, attributes: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Sum the cells over every subset of `attributes`. Afterwards null there means 'any value'."""
-    if not attributes:
-        return cells
-    fixed = [name for name in cells.columns if name not in (*attributes, *measures)]
-    groupings = [
-        [*fixed, *kept]
-        for size in range(len(attributes) + 1)
-        for kept in combinations(attributes, size)
-    ]
-    is_itemset = " AND ".join(
-        f"(grouping({name}) = 1 OR {name} IS NOT NULL)" for name in map(quoted, attributes)
-    )
+    is_kept = {name: f"_subset & {2**bit} != 0" for bit, name in enumerate(attributes)}
+    has_items = [f"NOT ({kept} AND {quoted(name)} IS NULL)" for name, kept in is_kept.items()]
     return (
-        cells.groupingSets(groupings, *fixed, *attributes)
-        .agg(*[F.sum(m).alias(m) for m in measures], F.expr(f"{is_itemset} AS _is_itemset"))
-        .where("_is_itemset")
-        .drop("_is_itemset")
+        cells.selectExpr("*", f"explode(sequence(0, {2 ** len(attributes) - 1})) AS _subset")
+        .where(" AND ".join(["true", *has_items]))
+        .withColumns({n: F.expr(f"IF({kept}, {quoted(n)}, NULL)") for n, kept in is_kept.items()})
+        .groupBy(*[name for name in cells.columns if name not in measures])
+        .agg(*[F.sum(m).alias(m) for m in measures])
     )
 
 
@@ -88,7 +81,14 @@ def _frequent_patterns(
     least_count = max(1, math.ceil(min_support * totals["n_pattern"]))
 
     few_valued = [name for name in schema.attributes if name not in schema.many_valued]
-    cube = _roll_up(_roll_up(cells, schema.many_valued, measures), few_valued, measures)
+    cube = _roll_up(cells, schema.many_valued, measures)
+    if schema.many_valued:
+        # A rare pattern has no frequent extension. The window's partitions also serve the rest of
+        # the roll-up, which then needs no shuffle; each holds one cell per few-valued combination.
+        same_pattern = Window.partitionBy(*variant, *schema.many_valued)
+        cube = cube.withColumn("_reach", F.sum("n_pattern").over(same_pattern))
+        cube = cube.where(f"_reach >= {least_count}").drop("_reach")
+    cube = _roll_up(cube, few_valued, measures)
     per_class = [
         part
         for m in measures
@@ -111,16 +111,12 @@ def frequent_itemsets(
     baskets: DataFrame, schema: BasketSchema, min_support: Fraction = MIN_SUPPORT
 ) -> DataFrame:
     """Every non-empty itemset, class items included, that reaches the minimum support."""
-    return (
-        _frequent_patterns(baskets, schema, min_support, variant=())
-        .withColumn("items", schema.items(with_label=True))
-        .where("size(items) > 0")
-        .selectExpr(
-            "concat('{', array_join(items, ','), '}') AS itemset",
-            "size(items) AS n_items",
-            "n AS itemset_count",
-            "n / n_rows AS support",
-        )
+    itemsets = schema.with_items(_frequent_patterns(baskets, schema, min_support, variant=()))
+    return itemsets.where("n_items > 0").selectExpr(
+        "concat('{', item_list, '}') AS itemset",
+        "n_items",
+        "n AS itemset_count",
+        "n / n_rows AS support",
     )
 
 
@@ -141,22 +137,22 @@ def class_rules(
     `antecedent` holds one value per attribute, null where the rule says nothing about it. The
     `variant` columns tag alternative itemisations of the same rows, which are mined side by side.
     """
+    patterns = _frequent_patterns(baskets, schema, min_support, variant)
     return (
-        _frequent_patterns(baskets, schema, min_support, variant)
+        schema.with_items(patterns, with_label=False)
         .where(F.col(schema.label).isNotNull() & reaches("n", "n_pattern", min_confidence))
         .withColumns(
             {
-                "items": schema.items(with_label=False),
                 "antecedent": F.array(*schema.attributes),
                 "consequent": F.concat(F.lit(f"{schema.label}="), schema.label),
             }
         )
         .selectExpr(
             *map(quoted, variant),
-            "concat('{', array_join(items, ','), '} => {', consequent, '}') AS rule",
+            "concat('{', item_list, '} => {', consequent, '}') AS rule",
             "antecedent",
             "consequent",
-            "size(items) AS n_items",
+            "n_items",
             "n AS rule_count",
             "n_pattern AS n_antecedent",
             "n_class AS n_consequent",
@@ -186,7 +182,7 @@ def rules_predicting(rules: DataFrame, consequent: str) -> DataFrame:
 
 
 def _matches(baskets: DataFrame, schema: BasketSchema, rules: Lookup, id_column: str) -> DataFrame:
-    """Pair each basket with the rules whose left side it holds; misses come out with null rules.
+    """Pair each basket with the rules whose left side it holds.
 
     A basket is projected onto each set of attributes that some rule uses, and the projections are
     joined by equality. The work per basket does not grow with the number of rules.
@@ -199,10 +195,10 @@ def _matches(baskets: DataFrame, schema: BasketSchema, rules: Lookup, id_column:
 
     shapes = rules.table.selectExpr("transform(antecedent, value -> value IS NOT NULL)").distinct()
     used = sorted(shape for (shape,) in shapes.collect()) or [[False] * len(schema.attributes)]
-    projected = baskets.repartition(id_column).selectExpr(
+    projected = baskets.repartition(task_count(baskets.sparkSession), id_column).selectExpr(
         "*", f"stack({len(used)}, {', '.join(map(projection, used))}) AS antecedent"
     )
-    return rules.attach(projected, ["antecedent"], id_column)
+    return rules.attach(projected, ["antecedent"], id_column, "inner")
 
 
 def best_matching_rules(
@@ -220,7 +216,9 @@ def best_matching_rules(
         .groupBy(id_column)
         .agg(F.array(*per_class).alias("n_rules"), F.min("choice").alias("best"))
     )
-    return matched.select(id_column, "n_rules", "best.rule", "best.consequent", "best.confidence")
+    n_rules = F.coalesce("n_rules", F.lit([0] * len(schema.classes))).alias("n_rules")
+    every_basket = baskets.select(id_column).join(matched, id_column, "left")
+    return every_basket.select(id_column, n_rules, "best.rule", "best.consequent", "best.confidence")
 
 
 def recheck_rules(

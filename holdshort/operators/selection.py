@@ -1,28 +1,18 @@
-"""Choosing features by F-test, mutual information, recursive elimination or model importance."""
+"""Choosing features by F-test, mutual information or model importance."""
 
 import statistics
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from itertools import combinations, groupby
-
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import (
-    ElementwiseProduct,
-    OneHotEncoder,
-    StringIndexerModel,
-    VectorAssembler,
-    VectorSlicer,
-)
-from pyspark.ml.linalg import Vectors
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdshort.cluster import checkpoint, small_table
-from holdshort.functions.scalars import edges_passed, quoted, sql_double
-from holdshort.operators.layout import Feature, FeatureLayout
+from holdshort.cluster import small_table
+from holdshort.functions.scalars import quoted, sql_double
+from holdshort.operators.layout import FeatureLayout
 from holdshort.operators.ordering import top
-from holdshort.operators.quantiles import exact_quantiles
+from holdshort.operators.quantiles import exact_quantiles, finite_values
 
 DECILES = tuple(Fraction(i, 10) for i in range(1, 10))
 
@@ -43,12 +33,18 @@ def f_test_scores(layout: FeatureLayout) -> DataFrame:
 def mutual_info_scores(rows: DataFrame, layout: FeatureLayout, label: str) -> DataFrame:
     """Each feature's `mutual_info` with the label, in nats; numbers are cut at their deciles."""
     deciles = exact_quantiles(rows, layout.numeric, DECILES)
-    levels = F.array(*[edges_passed(column, deciles.get(column, ())) for column in layout.numeric])
+    edge_names = [f"edge{i}" for i in range(len(DECILES))]
+    edges = small_table(
+        rows.sparkSession,
+        [(column, layout.numeric.index(column), *cuts) for column, cuts in deciles.items()],
+        f"feature string, feature_index int, {', '.join(f'{e} double' for e in edge_names)}",
+    )
+    level = F.expr(" + ".join(f"int({edge} <= value)" for edge in edge_names))
     numeric_cells = (
-        rows.select(label, F.posexplode(levels).alias("feature_index", "level"))
-        .groupBy("feature_index", "level")
+        finite_values(rows, layout.numeric, keep=[label])
+        .join(F.broadcast(edges), F.expr("column_name = feature"))
+        .groupBy("feature", "feature_index", level.alias("level"))
         .agg(*[F.expr(f"count_if({quoted(label)} = {c}) AS n_{c}") for c in (0, 1)])
-        .withColumn("feature", F.lit(list(layout.numeric))[F.col("feature_index")])
         .drop("level")
     )
     negatives, positives = layout.class_sizes
@@ -77,71 +73,6 @@ def best_features(scores: DataFrame, score: str, k: int) -> DataFrame:
     return top(rounded, [F.desc("_rounded"), "feature_index"], k).drop("_rounded")
 
 
-def feature_vectors(rows: DataFrame, features: Sequence[Feature], label: str) -> DataFrame:
-    """(label, features) for MLlib, with features in matrix order and sparse where that pays."""
-    stages, inputs, prepared = [], [], {}
-    for number, (column, group) in enumerate(groupby(features, key=lambda f: f.column)):
-        group, name = list(group), f"_part{number}"
-        if group[0].level is None:
-            prepared[name] = F.col(column).cast("double")
-        else:
-            prepared[f"{name}_text"] = F.concat(F.lit(f"{column}_"), F.col(column).cast("string"))
-            labels = [feature.name for feature in group]
-            stages += [
-                StringIndexerModel.from_labels(labels, f"{name}_text", f"{name}_index", "keep"),
-                OneHotEncoder(inputCol=f"{name}_index", outputCol=name),
-            ]
-        inputs.append(name)
-    scaling = Vectors.dense([1 / feature.divisor for feature in features])
-    stages += [
-        VectorAssembler(inputCols=inputs, outputCol="_unscaled"),
-        ElementwiseProduct(scalingVec=scaling, inputCol="_unscaled", outputCol="features"),
-    ]
-    parts = rows.select(F.col(label).alias("label"), *[v.alias(k) for k, v in prepared.items()])
-    return Pipeline(stages=stages).fit(parts).transform(parts).select("label", "features")
-
-
-def eliminate_recursively(
-    rows: DataFrame, layout: FeatureLayout, label: str, sizes: Sequence[int]
-) -> list[dict[str, float]]:
-    """Recursive feature elimination (Guyon et al., 2002): the coefficients of each fit, in order.
-
-    Each fit is a logistic regression of summed loss with a unit ridge penalty, after which the
-    weaker half of the features goes. The path stops at each of `sizes` on its way to the smallest,
-    so that one run serves several selection sizes.
-    """
-    features = layout.model_features()
-    if not all(layout.class_sizes):
-        raise ValueError("Recursive elimination needs rows of both labels.")
-    vectors = checkpoint(feature_vectors(rows, features, label).hint("rebalance"))
-    regression = LogisticRegression(
-        featuresCol="kept", regParam=1 / sum(layout.class_sizes), standardization=False
-    )
-    remaining, fits = list(range(len(features))), []
-    while True:
-        slicer = VectorSlicer(inputCol="features", outputCol="kept", indices=remaining)
-        coefficients = regression.fit(slicer.transform(vectors)).coefficients.toArray().tolist()
-        weights = dict(zip(remaining, coefficients))
-        fits.append({features[index].name: weight for index, weight in weights.items()})
-        stops_ahead = [size for size in sizes if size < len(remaining)]
-        if not stops_ahead:
-            return fits
-        n_kept = max(len(remaining) - len(remaining) // 2, *stops_ahead)
-        strongest = sorted(remaining, key=lambda index: (-round(abs(weights[index]), 6), index))
-        remaining = sorted(strongest[:n_kept])
-
-
-def elimination_table(spark: SparkSession, fits: Sequence[Mapping[str, float]]) -> DataFrame:
-    """Per feature, whether it survived, after which fit it was dropped, and its last weight."""
-    fates = {}
-    for number, coefficients in enumerate(fits, start=1):
-        survived = number == len(fits)
-        for feature, coefficient in coefficients.items():
-            fates[feature] = (feature, survived, None if survived else number, coefficient)
-    schema = "feature string, selected boolean, dropped_round int, coefficient double"
-    return small_table(spark, fates.values(), schema)
-
-
 def select_by_importance(importances: Mapping[str, float], k: int | None) -> list[str]:
     """Of the `k` most important features those that reach the mean, in matrix order.
 
@@ -153,7 +84,9 @@ def select_by_importance(importances: Mapping[str, float], k: int | None) -> lis
     return [name for name, value in importances.items() if name in leading and value >= bar]
 
 
-def importance_table(spark: SparkSession, importances: Mapping[str, float], k: int) -> DataFrame:
+def importance_table(
+    spark: SparkSession, importances: Mapping[str, float], k: int | None
+) -> DataFrame:
     """Features, given in matrix order, with their rank and the verdict of both selection rules."""
     ranking = sorted(importances, key=importances.get, reverse=True)
     selected, better_half = (select_by_importance(importances, size) for size in (k, None))

@@ -13,7 +13,7 @@ from holdshort.operators.categories import category_values
 from holdshort.operators.joins import Lookup, row_bytes
 
 # A feature in which all rows share one category. Its counts are the table's totals.
-ALL_ROWS_FEATURE = "*"
+ALL_ROWS_FEATURE = "_all_rows"
 
 
 def smoothing_weight(n_rows: int, n_categories: int) -> int:

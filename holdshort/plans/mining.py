@@ -60,8 +60,7 @@ def bin_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
 def flight_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flight as its list of named items."""
     of_flights = flight_baskets(read_table(spark, data_dir, "flights"), keep=[ROW_ID])
-    listed = of_flights.withColumn("items", FLIGHT_BASKET.items(with_label=True))
-    return listed.selectExpr(ROW_ID, "array_join(items, ',') AS item_list", "size(items) AS n_items")
+    return FLIGHT_BASKET.with_items(of_flights).select(ROW_ID, "item_list", "n_items")
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The neighbour queries in DuckDB SQL. They compare all pairs, so they suit small tables only."""
 
 _IS_PLACED = "isfinite(flight) AND isfinite(dep_time) AND isfinite(duration)"
-LABELLED_POINTS = f"SELECT * FROM flights WHERE is_delayed IN (0, 1) AND {_IS_PLACED}"
+POINTS = f"SELECT * FROM flights WHERE is_delayed IN (0, 1) AND {_IS_PLACED}"
 
 _DISTANCES = {
     "euclidean": "sqrt((q.flight - c.flight) ^ 2 + (q.dep_time - c.dep_time) ^ 2"
@@ -29,7 +29,7 @@ VOTE_WEIGHT = """
 CASE WHEN weighting = 'uniform' THEN 1 WHEN least_distance = 0 THEN (distance = 0)::DOUBLE
      ELSE 1 / distance END"""
 
-_OF_SCHEDULE = nearest(f"FROM scheduled_flights WHERE {_IS_PLACED}", "schedule_id", LABELLED_POINTS)
+_OF_SCHEDULE = nearest(f"FROM scheduled_flights WHERE {_IS_PLACED}", "schedule_id", POINTS)
 
 KNN_JOIN = f"SELECT query_id AS schedule_id, metric, rank, row_id, distance FROM ({_OF_SCHEDULE})"
 
@@ -42,11 +42,14 @@ FROM (SELECT schedule_id AS query_id, unnest(['uniform', 'distance']) AS weighti
 LEFT JOIN ({_OF_SCHEDULE}) USING (query_id, metric)
 GROUP BY query_id, weighting"""
 
+_GRAPH = f"""
+FROM ({nearest(POINTS, "row_id", POINTS, "q.row_id != c.row_id")}) WHERE metric = 'euclidean'"""
+
+FLIGHT_NEIGHBOR_GRAPH = f"SELECT query_id AS row_id, rank, row_id AS neighbor_id, distance {_GRAPH}"
+
 NEIGHBOR_CLASS_MIXING = f"""
 SELECT points.row_id, is_delayed, count(label)::INT AS n_neighbors,
        (count(*) FILTER (label = is_delayed))::INT AS n_same,
        n_same / nullif(n_neighbors, 0) AS same_share, max(distance) AS radius
-FROM ({LABELLED_POINTS}) AS points
-LEFT JOIN (FROM ({nearest(LABELLED_POINTS, "row_id", LABELLED_POINTS, "q.row_id != c.row_id")})
-           WHERE metric = 'euclidean') ON query_id = points.row_id
+FROM ({POINTS}) AS points LEFT JOIN ({_GRAPH}) ON query_id = points.row_id
 GROUP BY points.row_id, is_delayed"""

@@ -9,7 +9,7 @@ from holdshort.cluster import scratch_path, small_table
 from holdshort.features.engineered import CORE_FEATURES, core_matrix
 from holdshort.functions.scalars import is_binary
 from holdshort.jobs.classification import write_evaluation
-from holdshort.jobs.scoring import DelayModel, score_schedule, train_model
+from holdshort.jobs.scoring import DelayModel, cross_validate_refitted, score_schedule, train_model
 from holdshort.jobs.tuning import search_trees_at_random, tune_on_core_features
 from holdshort.models.base import ALL_ROWS, Models, Setting, TrainingSet, training_bit
 from holdshort.models.knn import NEIGHBOR_GRID, NearestNeighbors
@@ -65,6 +65,11 @@ def gaussian_nb_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score(read_table(spark, data_dir, "scheduled_flights"), "schedule_id")
 
 
+def refitted_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out naive Bayes predictions with all preparation learned inside each training fold."""
+    return cross_validate_refitted(read_table(spark, data_dir, "flights"), "naive_bayes")
+
+
 def random_forest_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scheduled flight's delay probability from a saved and reloaded random forest."""
     folder = scratch_path(spark, "forest-scoring")

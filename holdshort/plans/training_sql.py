@@ -7,7 +7,7 @@ from holdshort.plans.features_sql import (
     ORDERED_FOLD,
     SCHEDULED_FEATURES,
 )
-from holdshort.plans.similarity_sql import LABELLED_POINTS, VOTE_WEIGHT, nearest
+from holdshort.plans.similarity_sql import POINTS, VOTE_WEIGHT, nearest
 
 
 def _naive_bayes(training: str, scored: str, key: str, exponents: str) -> str:
@@ -67,7 +67,7 @@ predictions AS (
 {_search_results("FROM predictions", "exponent", "exponent", 5)}"""
 
 KNN_GRID_SEARCH = f"""
-WITH folded AS MATERIALIZED (SELECT *, {ORDERED_FOLD} AS fold FROM ({LABELLED_POINTS})),
+WITH folded AS MATERIALIZED (SELECT *, {ORDERED_FOLD} AS fold FROM ({POINTS})),
 votes AS (
     SELECT query_id AS row_id, metric, k::INT AS k, weighting,
            (sum(label * {VOTE_WEIGHT}) / sum({VOTE_WEIGHT}) > 0.5 + 1e-9)::INT AS prediction

@@ -2,8 +2,10 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from contextlib import contextmanager
+from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -11,6 +13,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from holdshort.cluster import small_table
+from holdshort.models.base import TrainingSet
+from holdshort.sources import files
 from holdshort.sources.tables import SCHEMAS
 
 
@@ -78,3 +83,56 @@ def session_setting(spark: SparkSession, key: str, value: str):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, before)
+
+
+def training_set(spark: SparkSession, x: np.ndarray, y: np.ndarray) -> TrainingSet:
+    """A matrix and its labels in five folds, with features x0, x1, ... and row ids from 0."""
+    features = {f"x{i}": column for i, column in enumerate(x.T)}
+    table = pa.table({"row_id": np.arange(len(y)), "y": y.astype(np.int32), **features})
+    return TrainingSet.of(spark.createDataFrame(table), list(features), "row_id", "y")
+
+
+def rings(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two concentric rings, which no straight line separates."""
+    random = np.random.default_rng(0)
+    y, angle = np.arange(n) % 2, random.uniform(0, 2 * np.pi, n)
+    radius = 1 + y + random.normal(0, 0.1, n)
+    return np.column_stack([radius * np.cos(angle), radius * np.sin(angle)]), y
+
+
+def by_row_id(table: DataFrame | pa.Table) -> pd.DataFrame:
+    """A result in pandas, sorted and indexed by row_id."""
+    arrow = table.toArrow() if isinstance(table, DataFrame) else table
+    return arrow.to_pandas().set_index("row_id").sort_index()
+
+
+def table_of(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
+    """One of the flight tables from records by column name; other columns are null."""
+    columns = [column.split()[0] for column in SCHEMAS[name].split(",")]
+    return small_table(spark, [[row.get(c) for c in columns] for row in rows], SCHEMAS[name])
+
+
+def write_delivery(path: Path, lines: Iterable[str], line_end: str = "\n") -> None:
+    """A CSV file with the usual header and the given raw lines."""
+    header = "Flight,Time,Length,Airline,AirportFrom,AirportTo,DayOfWeek,Class"
+    path.write_bytes("".join(line + line_end for line in [header, *lines]).encode())
+
+
+class Stopped(Exception):
+    """Stands for the loss of the application."""
+
+
+@contextmanager
+def stop_at_commit(folder_name: str, after: bool = False):
+    """Stop just before, or just after, a version of the folder with this name is committed."""
+    create_text = files.create_text
+
+    def stopping(spark: SparkSession, path: str, text: str) -> None:
+        is_target = f"/{folder_name}/_versions/" in path
+        if after or not is_target:
+            create_text(spark, path, text)
+        if is_target:
+            raise Stopped
+
+    with patch.object(files, "create_text", stopping):
+        yield
