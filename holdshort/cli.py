@@ -122,7 +122,7 @@ def build_parser() -> argparse.ArgumentParser:
     classify = search("classify", "Tune and evaluate models on engineered features.", _classify)
     models = [name for name in presets.FULL if name != "one_hot_tree"]
     classify.add_argument("--models", nargs="+", choices=models, required=True)
-    classify.add_argument("--features", type=int, default=N_SELECTED, help="0 keeps the better half")
+    classify.add_argument("--features", type=int, default=N_SELECTED, help="0: the better half")
     classify.add_argument("--balance", action="store_true", help="oversample the minority class")
     classify.add_argument("--times-as", choices=CLOCK_ENCODINGS, default=CLOCK_ENCODINGS[0])
     for group in ("routes", "clock", "interactions"):
@@ -142,9 +142,12 @@ def build_parser() -> argparse.ArgumentParser:
     merge = command("merge", "Merge reports and update encodings.", "Parquet reports", _merge)
     merge.add_argument("--start-from", help="Parquet table of flights for a new store")
 
-    stream("stream-csv", "Take in CSV deliveries.", lambda spark, o: CsvIngest(spark, o.output))
-    stream("stream-hourly", "Keep hourly rates.", lambda spark, o: HourlyDelayRates(spark, o.output))
-    stream("stream-routes", "Keep route figures.", lambda spark, o: LiveRouteProfile(spark, o.output))
+    for name, purpose, job in [
+        ("stream-csv", "Take in CSV deliveries as they land.", CsvIngest),
+        ("stream-hourly", "Keep hourly delay rates current.", HourlyDelayRates),
+        ("stream-routes", "Keep route statistics current.", LiveRouteProfile),
+    ]:
+        stream(name, purpose, lambda spark, options, job=job: job(spark, options.output))
     stream(
         "stream-scoring",
         "Score scheduled flights as they arrive.",

@@ -43,7 +43,7 @@ def is_binary(column: str) -> Column:
 def recode(column: str, labels: Mapping) -> Column:
     """Replace each code by its label; an unlisted code becomes null."""
     pairs = [F.lit(part) for pair in labels.items() for part in pair]
-    return F.try_element_at(F.create_map(*pairs), column)
+    return F.try_element_at(F.create_map(*pairs), column) if pairs else F.lit(None)
 
 
 def composite_key(first: str, second: str, separator: str = "_") -> Column:

@@ -5,7 +5,9 @@ Under each model's name a run stores its `trials`, the `winner`, held-out `predi
 kept in `<output>/trials`, so a run that is started again after a stop does not repeat them.
 """
 
+from collections.abc import Callable
 from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,14 @@ from holdshort.operators.metrics import Evaluation
 from holdshort.sources.tables import LABEL, ROW_ID, in_flight_terms
 from holdshort.sources.versions import Version, VersionedFolder
 
+T = TypeVar("T")
+
+
+def _with_load_report(version: Version, flights: DataFrame, fit: Callable[[DataFrame], T]) -> T:
+    """Fit the features while the load report is being written."""
+    actions = [lambda: fit(flights), lambda: write_load_report(version, flights, [ROW_ID])]
+    return concurrently(version.spark, actions)[0]
+
 
 def write_evaluation(version: Version, name: str, predictions: DataFrame) -> DataFrame:
     """Store held-out predictions with their metrics and ROC curve, and return them as stored."""
@@ -48,8 +58,8 @@ def _tune_and_report(
     search = Search(contender.family, data, contender.settings, store)
 
     def report() -> None:
-        setting = F.lit(str(search.best.setting))
-        write_evaluation(version, name, search.held_out_predictions().withColumn("setting", setting))
+        predictions, setting = search.held_out_predictions(), str(search.best.setting)
+        write_evaluation(version, name, predictions.withColumn("setting", F.lit(setting)))
 
     def refit() -> Models:
         model = search.refit()
@@ -90,13 +100,7 @@ def classify(
     """
     with VersionedFolder(spark, output_folder).publish() as version:
         flights = read_flights(version, source)
-        candidates, _ = concurrently(
-            spark,
-            [
-                lambda: FeatureCandidates(flights, groups),
-                lambda: write_load_report(version, flights, [ROW_ID]),
-            ],
-        )
+        candidates = _with_load_report(version, flights, partial(FeatureCandidates, groups=groups))
 
         def describe_history() -> None:
             history = fill_missing(flights.where(is_binary(LABEL)), candidates.fills)
@@ -139,14 +143,7 @@ def classify_by_one_hot_tree(
     """
     name = "one_hot_tree"
     with VersionedFolder(spark, output_folder).publish() as version:
-        flights = read_flights(version, source)
-        plain, _ = concurrently(
-            spark,
-            [
-                lambda: PlainFeatures.fit(flights),
-                lambda: write_load_report(version, flights, [ROW_ID]),
-            ],
-        )
+        plain = _with_load_report(version, read_flights(version, source), PlainFeatures.fit)
         data, level_names = plain.for_trees()
         tree = _tune_and_report(version, output_folder, data, name, contender)
         importances = [
@@ -171,14 +168,7 @@ def classify_by_f_test_naive_bayes(
 ) -> Version:
     """Tune and evaluate naive Bayes on the plain features that an F-test ranks highest."""
     with VersionedFolder(spark, output_folder).publish() as version:
-        flights = read_flights(version, source)
-        plain, _ = concurrently(
-            spark,
-            [
-                lambda: PlainFeatures.fit(flights),
-                lambda: write_load_report(version, flights, [ROW_ID]),
-            ],
-        )
+        plain = _with_load_report(version, read_flights(version, source), PlainFeatures.fit)
         best = selection.best_features(selection.f_test_scores(plain.layout), "f_value", n_features)
         chosen = version.write("selected_features", best).select("feature").collect()
         features = plain.layout.model_features([feature for (feature,) in chosen])

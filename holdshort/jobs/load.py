@@ -11,17 +11,15 @@ from holdshort.sources.deliveries import parse_records, read_lines
 from holdshort.sources.tables import FLIGHT_FIELDS, LABEL, ROW_ID, SCHEMAS
 from holdshort.sources.versions import Version, VersionedFolder
 
+_STORED_PLACE = ("_metadata.file_path", "_metadata.row_index")
+
 
 def store_records(version: Version, lines: DataFrame) -> DataFrame:
     """Parse the lines once, store them as `flights` and `quarantine`, and return the flights."""
     records = parse_records(lines).persist()
     try:
-        version.write_all(
-            {
-                "flights": records.where("status = 'ok'").select("file_name", *FLIGHT_FIELDS),
-                "quarantine": records.where("status != 'ok'").drop(*FLIGHT_FIELDS),
-            }
-        )
+        version.write("flights", records.where("status = 'ok'").select("file_name", *FLIGHT_FIELDS))
+        version.write("quarantine", records.where("status != 'ok'").drop(*FLIGHT_FIELDS))
     finally:
         records.unpersist()
     return version.read("flights")
@@ -46,7 +44,7 @@ def load_deliveries(spark: SparkSession, csv_folder: str, output_folder: str) ->
     """
     with VersionedFolder(spark, output_folder).publish() as version:
         flights = store_records(version, read_lines(spark.read, csv_folder))
-        write_load_report(version, flights, order=["file_name"])
+        write_load_report(version, flights, order=["file_name", *_STORED_PLACE])
     return version
 
 
@@ -63,6 +61,6 @@ def read_flights(version: Version, source: DataFrame | str) -> DataFrame:
         return spark.read.schema(SCHEMAS["flights"]).parquet(source)
     records = store_records(version, read_lines(spark.read, source))
     # The stored place orders copies of a record, so that many of them can span several tasks.
-    placed = records.select(*FLIGHT_FIELDS, "_metadata.file_name", "_metadata.row_index")
+    placed = records.select(*FLIGHT_FIELDS, *_STORED_PLACE)
     with_ids, _ = numbered(placed, placed.columns)
     return with_ids.selectExpr(f"position + 1 AS {ROW_ID}", *FLIGHT_FIELDS)

@@ -75,13 +75,13 @@ def _write_associations(version: Version, flights: DataFrame) -> None:
 
 
 def _write_components(version: Version, flights: DataFrame) -> None:
-    with_status = flights.select(*NUMERIC_COLUMNS, recode(LABEL, DELAY_STATUS).alias("delay_status"))
-    pca = PrincipalComponents(with_status, NUMERIC_COLUMNS)
+    status = recode(LABEL, DELAY_STATUS).alias("delay_status")
+    pca = PrincipalComponents(flights.select(*NUMERIC_COLUMNS, status), NUMERIC_COLUMNS)
     version.write_all(
         {
-            "pca_components": pca.components,
-            "pca_scores": pca.scores,
-            "pca_class_ellipses": lambda: class_ellipses(pca.scores(), "delay_status", "pc1", "pc2"),
+            "pca_components": pca.components(),
+            "pca_scores": pca.scores(),
+            "pca_class_ellipses": class_ellipses(pca.scores(), "delay_status", "pc1", "pc2"),
         }
     )
 

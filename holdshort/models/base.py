@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.cluster import checkpoint
-from holdshort.functions.scalars import DEFAULT_SEED, quoted, random_fraction
+from holdshort.functions.scalars import DEFAULT_SEED, is_finite, quoted, random_fraction
 from holdshort.operators.blocks import as_matrix
 from holdshort.operators.folds import N_FOLDS, shuffled_folds
 from holdshort.operators.ordering import Numbered
@@ -66,7 +66,7 @@ class TrainingSet:
     def whole(
         cls, rows: DataFrame, features: Sequence[str], id_column: str, label: str
     ) -> "TrainingSet":
-        """Labelled rows as they are, for fitting on all of them; dealing folds would cost a sort."""
+        """Labelled rows without folds, which saves a sort if models learn from all of them."""
         named = rows.selectExpr(
             f"{quoted(id_column)} AS row_id",
             f"int({quoted(label)}) AS label",
@@ -91,15 +91,23 @@ class TrainingSet:
         """The rows to be predicted: all but the synthetic ones."""
         return self.rows.where("fold IS NOT NULL").drop("trains")
 
-    @property
-    def n_parts(self) -> int:
+    def fixed_part_count(self, least_rows: int) -> int:
         """Partitions for learners whose result depends on them; the same on every cluster."""
-        return max(min(8, math.ceil(self.n_rows / 5_000)), math.ceil(self.n_rows / 500_000), 1)
+        return max(min(8, math.ceil(self.n_rows / least_rows)), math.ceil(self.n_rows / 500_000), 1)
 
     def rows_training(self, folds: Sequence[int]) -> DataFrame:
         """The rows that any of the models holding out `folds` learns from."""
         return self.rows.where(f"trains & {sum(map(training_bit, folds))} != 0")
 
+    def distinct_training(self, folds: Sequence[int]) -> DataFrame:
+        """`rows_training` with equal rows merged into one, which has their number as `copies`.
+
+        Services are flown again and again, so this grows far more slowly than the table.
+        """
+        relevant = F.expr(f"trains & {sum(map(training_bit, folds))} AS trains")
+        groups = self.rows_training(folds).groupBy("label", relevant, *self.features)
+        return groups.agg(F.min("row_id").alias("row_id"), F.count("*").alias("copies"))
+
     def class_sizes(self, fold: int = ALL_ROWS) -> list[int]:
         """The numbers of training rows labelled 0 and 1 when `fold` is held out."""
         sizes = [0, 0]
@@ -128,7 +136,11 @@ class TrainingSet:
 
     @cached_property
     def _counts(self) -> list:
-        return self.rows.groupBy("trains", "label").count().collect()
+        usable = F.count_if(is_finite("label", *self.features))
+        counts = self.rows.groupBy("trains", "label").agg(F.count("*"), usable).collect()
+        if any(n_usable < n for *_, n, n_usable in counts):
+            raise ValueError("Features must be finite. Is a whole input column missing?")
+        return [count[:3] for count in counts]
 
 
 @dataclass(frozen=True)

@@ -95,8 +95,9 @@ class NaiveBayes(Models):
 
     def predict(self, rows: DataFrame) -> DataFrame:
         columns = [f"_{part}{i}" for i in range(len(self.features)) for part in "mab"]
-        schema = ", ".join(f"{name} double" for name in ["_constant", *columns])
-        models = small_table(rows.sparkSession, self.parameters, f"fold int, setting_no int, {schema}")
+        schema = "fold int, setting_no int, _constant double"
+        schema += "".join(f", {name} double" for name in columns)
+        models = small_table(rows.sparkSession, self.parameters, schema)
         terms = "".join(
             f" + (_a{i} * ({name} - _m{i}) + _b{i}) * ({name} - _m{i})"
             for i, name in enumerate(map(quoted, self.features))

@@ -179,7 +179,8 @@ class NeuralNetworks(Models):
 
         fits = [(fold, Network(s, len(data.features))) for fold in folds for s in settings]
         arrays = [data.features, "label", "trains"]
-        with packed_blocks(rows, arrays, F.xxhash64("row_id"), data.n_parts, centred) as blocks:
+        n_parts = data.fixed_part_count(least_rows=20 * _BATCH_SIZE)
+        with packed_blocks(rows, arrays, F.xxhash64("row_id"), n_parts, centred) as blocks:
             trained = iter(_train(blocks, fits))
         weights = {fold: [next(trained) for _ in settings] for fold in folds}
         return cls(data.features, settings, centre, weights)

@@ -3,7 +3,7 @@
 import random
 import statistics
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -181,7 +181,8 @@ def _f1_by_fold(predictions: DataFrame) -> dict[int, list[float]]:
 
 
 def _identity(setting: Setting) -> str:
-    return f"{type(setting).__name__}{vars(setting)}"
+    values = {f.name: getattr(setting, f.name) for f in fields(setting) if f.compare}
+    return f"{type(setting).__name__}{values}"
 
 
 def _fingerprint(data: TrainingSet, score_training: bool) -> str:

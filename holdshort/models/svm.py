@@ -116,19 +116,21 @@ class _Descent:
         self.rounding, self.rounded_objective = 1.0, np.inf
         self.machine: Machine | None = None
 
-    def sums(self, x: np.ndarray, label: np.ndarray, trains: np.ndarray) -> np.ndarray:
+    def sums(
+        self, x: np.ndarray, label: np.ndarray, trains: np.ndarray, copies: np.ndarray
+    ) -> np.ndarray:
         """At the end of the proposed step: three loss totals, the gradient and the Hessian."""
         mine = trains & self.bit != 0
         design = np.ones((mine.sum(), self.size))
         design[:, :-1] = self.kernel.values(x[mine]) @ self.whitening - self.centre
-        sign = 2.0 * label[mine] - 1
+        sign, cost = 2.0 * label[mine] - 1, self.cost * copies[mine]
         shortfall = 1 - sign * (design @ (self.point + self.step))
         rounded = self.rounding * np.logaddexp(0, shortfall / self.rounding)
         pull = -np.expm1(-rounded / self.rounding)
-        losses = [rounded.sum(), shortfall.clip(min=0).sum(), pull @ shortfall]
-        gradient = -(pull * sign) @ design
-        design *= np.sqrt(pull * (1 - pull) / self.rounding + 1e-9)[:, None]
-        return self.cost * np.concatenate([losses, gradient, (design.T @ design).ravel()])
+        losses = [cost @ loss for loss in (rounded, shortfall.clip(min=0), pull * shortfall)]
+        gradient = -(cost * pull * sign) @ design
+        design *= np.sqrt(cost * (pull * (1 - pull) / self.rounding + 1e-9))[:, None]
+        return np.concatenate([losses, gradient, (design.T @ design).ravel()])
 
     def advance(self, sums: np.ndarray) -> None:
         """Take or shorten the proposed step, and finish once the duality gap is small."""
@@ -172,9 +174,9 @@ def _descend(blocks: Blocks, descents: Sequence[_Descent]) -> None:
 def _value_variances(blocks: Blocks, folds: Sequence[int]) -> dict[int, float]:
     """Per held-out fold, the variance of all training values, whichever feature they belong to."""
 
-    def power_sums(x: np.ndarray, label: np.ndarray, trains: np.ndarray) -> np.ndarray:
-        parts = [x[trains & training_bit(fold) != 0] for fold in folds]
-        return np.array([[part.size, part.sum(), (part * part).sum()] for part in parts])
+    def power_sums(x: np.ndarray, _: np.ndarray, trains: np.ndarray, copies: np.ndarray):
+        weights = np.array([copies * (trains & training_bit(fold) != 0) for fold in folds])
+        return weights @ np.column_stack([(x**power).sum(axis=1) for power in range(3)])
 
     n, total, squares = blocks.sum(power_sums).T
     return dict(zip(folds, squares / n - (total / n) ** 2))
@@ -195,9 +197,9 @@ class SupportVectorMachines(Models):
         if not all(all(data.class_sizes(fold)) for fold in folds):
             raise ValueError("A support vector classifier needs training rows of both labels.")
         sample, sample_trains = data.sample(folds, 4 * N_LANDMARKS)
-        rows, d = data.rows_training(folds), len(data.features)
+        rows, d = data.distinct_training(folds), len(data.features)
         n_parts = task_count(rows.sparkSession, data.n_rows, ROWS_PER_TASK)
-        arrays = [data.features, "label", "trains"]
+        arrays = [data.features, "label", "trains", "copies"]
         with packed_blocks(rows, arrays, F.xxhash64("row_id"), n_parts) as blocks:
             needs_scale = any(setting.gamma == "scale" for setting in settings)
             variances = _value_variances(blocks, folds) if needs_scale else {}
@@ -205,10 +207,11 @@ class SupportVectorMachines(Models):
             for fold in folds:
                 landmarks = sample[sample_trains & training_bit(fold) != 0][:N_LANDMARKS]
                 named = {"auto": 1 / d, "scale": 1 / (d * (variances.get(fold) or 1))}
-                descents[fold] = [
-                    _Descent(_Kernel(s.kernel, named.get(s.gamma, s.gamma), landmarks), s.cost, fold)
-                    for s in settings
-                ]
+                descents[fold] = []
+                for setting in settings:
+                    gamma = named.get(setting.gamma, setting.gamma)
+                    kernel = _Kernel(setting.kernel, gamma, landmarks)
+                    descents[fold].append(_Descent(kernel, setting.cost, fold))
             _descend(blocks, [descent for of_fold in descents.values() for descent in of_fold])
         return cls(data.features, {f: [d.machine for d in descents[f]] for f in folds})
 

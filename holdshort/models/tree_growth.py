@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from holdshort.cluster import checkpoint, task_count
 from holdshort.models.base import training_bit
-from holdshort.models.tree_nodes import LEAF, OPEN, Splitter, Tally, bootstrap_weights, route
+from holdshort.models.draws import bootstrap_weights
+from holdshort.models.tree_nodes import LEAF, OPEN, Splitter, Tally, route
 from holdshort.operators.blocks import ROWS_PER_TASK, Blocks, from_bytes, to_bytes, unpacked
 
 # Crowns always reach this depth, so the top of a tree can be described without its subtrees.
@@ -48,11 +49,10 @@ class Tree:
 
     def rows_in(self, node_ids: np.ndarray, block: Sequence[np.ndarray]) -> list[np.ndarray]:
         """Place among `node_ids`, bins, label and weight of the block's training rows there."""
-        codes, label, trains, row_seeds = block
-        weight = (trains & training_bit(self.fold) != 0).view(np.uint8)
+        codes, label, row_seeds, trains, weight = block
         if self.splitter.setting.bootstrap:
-            weight *= bootstrap_weights(row_seeds, self.nodes["seed"][:1])
-        used = np.flatnonzero(weight > 0)
+            weight = bootstrap_weights(weight, row_seeds, self.nodes["seed"][:1])
+        used = np.flatnonzero((weight > 0) & (trains & training_bit(self.fold) != 0))
         place_of = np.full(len(self.nodes), -1)
         place_of[node_ids] = np.arange(len(node_ids))
         place = place_of[route(self.nodes, codes.take(used, axis=0))]
@@ -176,8 +176,8 @@ def grow_subtrees(blocks: Blocks, trees: Sequence[Tree], lot_rows: int) -> DataF
         for block in unpacked(batches):
             for tree_no, tree in unfinished.items():
                 place, codes, label, weight = tree.rows_in(tree.open_ids(), block)
-                lot = lots_of(tree, lot_rows).take(place)
-                for part, arrays in split_by(lot, _narrowed(place), codes, label, _narrowed(weight)):
+                compact = [_narrowed(place), codes, label, _narrowed(weight)]
+                for part, arrays in split_by(lots_of(tree, lot_rows)[place], *compact):
                     yield keyed_batch(tree_no, part, *arrays)
 
     def finish_lot(rows: pa.Table) -> pa.Table:

@@ -8,12 +8,13 @@ from typing import NamedTuple
 import numpy as np
 
 from holdshort.models.base import Setting
+from holdshort.models.draws import scrambled
 
 MAX_BINS = 256
 
 OPEN, SPLIT, LEAF = range(3)
-# A row goes to `left + 1` if the bin of its `feature` reaches `bound`, or for a level equals it, and
-# else to `left`. A node that is not split has a bound beyond all bins and is its own `left`.
+# A row goes to `left + 1` if the bin of its `feature` reaches `bound`, or for a level equals it,
+# and else to `left`. A node that is not split has a bound beyond all bins and is its own `left`.
 NO_BOUND = np.iinfo(np.int32).max
 _SPLIT_FIELDS = [("state", "i1"), ("is_level", "?"), ("feature", "i4"), ("bound", "i4")]
 NODE = np.dtype(
@@ -21,10 +22,6 @@ NODE = np.dtype(
 )
 DECISION = np.dtype([*_SPLIT_FIELDS, ("node", "i4"), ("counts", "2f8"), ("left_counts", "2f8")])
 
-_POISSON_QUANTILES = np.searchsorted(
-    np.cumsum([1 / (math.e * math.factorial(k)) for k in range(10)]), (np.arange(2**14) + 0.5) / 2**14
-).astype(np.uint8)
-
 
 @dataclass(frozen=True)
 class TreeSetting(Setting):
@@ -68,21 +65,25 @@ class ExtraTreesSetting(TreeSetting):
     random_thresholds: bool = field(default=True, repr=False)
 
 
+def _bin_middles(cuts: np.ndarray) -> np.ndarray:
+    """A value that stands for each bin; the outer bins count as wide as their neighbours."""
+    if len(cuts) < 2:
+        return np.arange(len(cuts) + 1.0)
+    edges = np.pad(cuts, 1, mode="reflect", reflect_type="odd")
+    return (edges[:-1] + edges[1:]) / 2
+
+
 class Bins:
     """The cut points at which each feature may be split.
 
-    A feature with `n_levels` above 0 holds category numbers instead. It stands for one indicator per
-    level, and is split into one level against the rest.
+    A feature with `n_levels` above 0 holds category numbers instead. It stands for one indicator
+    per level, and is split into one level against the rest.
     """
 
     def __init__(self, cuts: Sequence[Sequence[float]], n_levels: Sequence[int]):
         self.cuts, self.n_levels = [np.array(c, dtype=float) for c in cuts], np.array(n_levels)
         self.width = int(max(*(len(c) + 1 for c in cuts), *n_levels))
-        # A value inside each bin, from which random thresholds are drawn.
-        self.middles = np.full((len(cuts), max(map(len, cuts)) + 1), np.inf)
-        for middles, c in zip(self.middles, self.cuts):
-            outer = (2 * c[0] - c[1], 2 * c[-1] - c[-2]) if len(c) > 1 else (c.sum() - 1, c.sum() + 1)
-            middles[: len(c) + 1] = (np.append(outer[0], c) + np.append(c, outer[1])) / 2
+        self.middles = [_bin_middles(c) for c in self.cuts]
 
     @classmethod
     def from_sample(cls, sample: np.ndarray, n_levels: Sequence[int]) -> "Bins":
@@ -127,19 +128,6 @@ class Tally(NamedTuple):
         return cls.of(*map(np.concatenate, zip(*tallies))) if len(tallies) > 1 else tallies[0]
 
 
-def scrambled(seeds: np.ndarray, salt: np.ndarray | int) -> np.ndarray:
-    """Random 64-bit numbers fixed by seed and salt: the SplitMix64 output function."""
-    z = seeds + (np.atleast_1d(salt).astype(np.uint64) + 1) * 0x9E3779B97F4A7C15
-    z = (z ^ (z >> 30)) * 0xBF58476D1CE4E5B9
-    z = (z ^ (z >> 27)) * 0x94D049BB133111EB
-    return z ^ (z >> 31)
-
-
-def bootstrap_weights(row_seeds: np.ndarray, tree_seed: np.ndarray) -> np.ndarray:
-    """How often a tree draws each row: Poisson with mean 1, and the same in every pass."""
-    return _POISSON_QUANTILES.take((scrambled(row_seeds, tree_seed) >> 50).view(np.int64))
-
-
 def route(
     nodes: np.ndarray, codes: np.ndarray, start: np.ndarray | None = None, stride: int = 5
 ) -> np.ndarray:
@@ -175,10 +163,24 @@ def impurity(n0: np.ndarray, n1: np.ndarray, criterion: str) -> np.ndarray:
     raise ValueError(f"Unknown criterion {criterion!r}.")
 
 
-def _run_starts(sorted_values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each run of equal values starts, and how long it is."""
-    starts = np.flatnonzero(np.append(True, sorted_values[1:] != sorted_values[:-1]))
-    return starts, np.diff(starts, append=len(sorted_values))
+class _Runs:
+    """The runs of equal values in a sorted array, for sums and minima within each run."""
+
+    def __init__(self, values: np.ndarray):
+        self.first = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+        self.last = np.append(self.first[1:], len(values)) - 1
+        self._lengths = self.last - self.first + 1
+
+    def spread(self, per_run: np.ndarray) -> np.ndarray:
+        return np.repeat(per_run, self._lengths, axis=-1)
+
+    def running_sum(self, values: np.ndarray) -> np.ndarray:
+        sums = np.cumsum(values, axis=-1)
+        return sums - self.spread(sums[..., self.first] - values[..., self.first])
+
+    def place_of_minimum(self, values: np.ndarray) -> np.ndarray:
+        places = np.flatnonzero(values == self.spread(np.minimum.reduceat(values, self.first)))
+        return places[np.searchsorted(places, self.first)]
 
 
 @dataclass(frozen=True)
@@ -232,46 +234,44 @@ class Splitter:
         return Tally.of(keys.ravel(), np.tile(weight.astype(float), self.n_drawn))
 
     def decide(self, open_nodes: np.ndarray, tally: Tally) -> np.ndarray:
-        """For each tallied node, its best allowed split, or the verdict that it is a leaf."""
-        cell_starts, _ = _run_starts(tally.keys >> 1)
-        slot, code = np.divmod(tally.keys[cell_starts] >> 1, self.bins.width)
-        slot_starts, slot_lengths = _run_starts(slot)
-        slot_ends = slot_starts + slot_lengths - 1
-        drawn = self._drawn_features(open_nodes["seed"]).take(slot[slot_starts])
-        is_level = np.repeat(self.bins.n_levels[drawn] > 0, slot_lengths)
-
-        left, total = [], []
-        for label in (0, 1):
-            own = np.add.reduceat(tally.weights * (tally.keys & 1 == label), cell_starts)
-            running = np.cumsum(own)
-            running -= np.repeat((running - own)[slot_starts], slot_lengths)
-            total.append(np.repeat(running[slot_ends], slot_lengths))
-            left.append(np.where(is_level, total[-1] - own, running))
-        right = [total[0] - left[0], total[1] - left[1]]
-        allowed = np.minimum(sum(left), sum(right)) >= self.setting.min_leaf
+        """For each tallied node, its best allowed split, or the verdict that it is a leaf.
+
+        A slot is one drawn feature of one node. Each occupied bin of a slot offers a split: after
+        that bin, or for a level, that bin against the rest. Counts have one row per label.
+        """
+        by_label = np.array([tally.weights * (tally.keys & 1 == label) for label in (0, 1)])
+        bin_starts = _Runs(tally.keys >> 1).first
+        own = np.add.reduceat(by_label, bin_starts, axis=1)
+        slot, code = np.divmod(tally.keys[bin_starts] >> 1, self.bins.width)
+        slots, node = _Runs(slot), slot // self.n_drawn
+        features = self._drawn_features(open_nodes["seed"]).take(slot[slots.first])
+        is_level = slots.spread(self.bins.n_levels[features] > 0)
+
+        running = slots.running_sum(own)
+        total = slots.spread(running[:, slots.last])
+        left = np.where(is_level, total - own, running)
+        right = total - left
+        allowed = np.minimum(left[0] + left[1], right[0] + right[1]) >= self.setting.min_leaf
         next_code = np.append(code[1:], 0)
-        first_right = (code + next_code + 1) // 2
+        bound = (code + next_code + 1) // 2
         if self.setting.random_thresholds:
-            seeds = open_nodes["seed"][slot[slot_starts] // self.n_drawn]
-            chosen = self._random_cuts(seeds, drawn, code[slot_starts], code[slot_ends])
-            first_right = np.repeat(chosen, slot_lengths)
-            allowed &= is_level | ((code < first_right) & (first_right <= next_code))
-        cost = np.where(allowed, self.weighted_impurity(*left) + self.weighted_impurity(*right), np.inf)
-
-        node_starts = slot_starts[:: self.n_drawn]
-        least = np.repeat(np.minimum.reduceat(cost, node_starts), np.diff(node_starts, append=len(cost)))
-        winners = np.flatnonzero(cost == least)
-        best = winners[np.searchsorted(winners, node_starts)]
-        unsplit = self.weighted_impurity(total[0][best], total[1][best])
-
+            seeds = open_nodes["seed"][node[slots.first]]
+            drawn = self._random_cuts(seeds, features, code[slots.first], code[slots.last])
+            bound = slots.spread(drawn)
+            allowed &= is_level | ((code < bound) & (bound <= next_code))
+        cost = self.weighted_impurity(*left) + self.weighted_impurity(*right)
+        cost[~allowed] = np.inf
+
+        best = _Runs(node).place_of_minimum(cost)
+        lowers_impurity = cost[best] < self.weighted_impurity(*total[:, best]) * (1 - 1e-12)
+        is_large_enough = total[:, best].sum(axis=0) >= self.setting.min_split
         decisions = np.empty(len(best), dtype=DECISION)
-        decisions["node"] = open_nodes["left"][slot[best] // self.n_drawn]
-        decisions["state"] = np.where(cost[best] < unsplit * (1 - 1e-12), SPLIT, LEAF)
-        decisions["feature"] = drawn[np.searchsorted(slot_starts, best, side="right") - 1]
+        decisions["node"] = open_nodes["left"][node[best]]
+        decisions["state"] = np.where(lowers_impurity & is_large_enough, SPLIT, LEAF)
+        decisions["feature"] = slots.spread(features)[best]
         decisions["is_level"] = is_level[best]
-        decisions["bound"] = np.where(is_level[best], code[best], first_right[best])
-        decisions["counts"] = np.column_stack([part[best] for part in total])
-        decisions["left_counts"] = np.column_stack([part[best] for part in left])
+        decisions["bound"] = np.where(is_level[best], code[best], bound[best])
+        decisions["counts"], decisions["left_counts"] = total[:, best].T, left[:, best].T
         return decisions
 
     def _random_cuts(
@@ -322,7 +322,7 @@ class Splitter:
         nodes["left"] = np.arange(len(roots))
         while (is_open := nodes["state"] == OPEN).any():
             active = np.flatnonzero(is_open[at])
-            at, codes, label, weight = at[active], codes.take(active, 0), label[active], weight[active]
+            at, codes, label, weight = (a.take(active, axis=0) for a in (at, codes, label, weight))
             open_nodes, place = nodes[is_open], (np.cumsum(is_open) - 1)[at]
             tally = self.tally(open_nodes, place, codes, label, weight)
             nodes = self.apply(nodes, self.decide(open_nodes, tally))

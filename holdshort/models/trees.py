@@ -15,14 +15,7 @@ from pyspark.sql import functions as F
 
 from holdshort.cluster import checkpoint, small_table, task_count
 from holdshort.functions.scalars import DEFAULT_SEED
-from holdshort.models.base import (
-    ALL_ROWS,
-    Models,
-    TrainingSet,
-    training_bit,
-    with_outputs,
-    with_prediction,
-)
+from holdshort.models.base import ALL_ROWS, Models, TrainingSet, with_outputs, with_prediction
 from holdshort.models.tree_growth import (
     KEYED_SCHEMA,
     LEAST_CROWN_DEPTH,
@@ -83,6 +76,8 @@ EXTRA_TREES_GRID = ExtraTreesSetting.grid(**_ENSEMBLE_CHOICES)
 
 # Rows from which the candidate cut points are placed; all rows count when splits are chosen.
 _CUT_SAMPLE_SIZE = 10_000
+# Small enough for a block to stay in the processor's cache while every tree goes through it.
+_ROWS_PER_BLOCK = 30_000
 
 
 def _seedlings(
@@ -135,14 +130,15 @@ class Trees(Models):
         bins = Bins.from_sample(sample, [data.n_levels.get(name, 0) for name in data.features])
         trees = [tree for fold in folds for tree in _seedlings(data, bins, settings, fold)]
 
-        def binned(x: np.ndarray, label: np.ndarray, trains: np.ndarray, ids: np.ndarray) -> list:
+        def binned(x: np.ndarray, label: np.ndarray, ids: np.ndarray, *rest: np.ndarray) -> list:
             row_seeds = scrambled(ids.astype(np.uint64), DEFAULT_SEED)
-            return [bins.encode(x), label.astype(np.uint8), trains, row_seeds]
+            return [bins.encode(x), label.astype(np.uint8), row_seeds, *rest]
 
-        rows, lot_rows = data.rows_training(folds), lot_size(data.n_rows)
-        arrays = [data.features, "label", "trains", "row_id"]
+        rows, lot_rows = data.distinct_training(folds), lot_size(data.n_rows)
+        arrays = [data.features, "label", "row_id", "trains", "copies"]
         n_parts = task_count(rows.sparkSession, data.n_rows, ROWS_PER_TASK)
-        with packed_blocks(rows, arrays, F.xxhash64("row_id"), n_parts, binned) as blocks:
+        key = F.xxhash64("row_id")
+        with packed_blocks(rows, arrays, key, n_parts, binned, _ROWS_PER_BLOCK) as blocks:
             grow_crowns(blocks, trees, lot_rows)
             subtrees = grow_subtrees(blocks, trees, lot_rows)
         if subtrees is None or Lookup.of_stored(subtrees).n_bytes > broadcast_limit(rows):
@@ -176,7 +172,7 @@ class Trees(Models):
         return with_prediction(with_outputs(rows, self.features, mean_shares, n_settings))
 
     def _scores_by_shuffle(self, rows: DataFrame) -> DataFrame:
-        """Send each distinct binned row down the crowns, then on to the subtrees that it reaches."""
+        """Send each distinct binned row down the crowns, then on to its subtrees."""
         trees, bins, lot_rows = self.trees, self._bins, self.lot_rows
         in_crown = -1
 
@@ -259,7 +255,8 @@ class Trees(Models):
                     name, threshold = level_names[name][node["bound"]], 0.5
                 else:
                     threshold = self._bins.cuts[node["feature"]][node["bound"] - 1]
-            records.append((node_id, int(node["depth"]), name, threshold, *map(int, node["counts"])))
+            counts = node["counts"].astype(int)
+            records.append((node_id, node["depth"], name, threshold, *counts))
         return small_table(
             spark,
             records,

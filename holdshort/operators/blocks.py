@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 2_000_000
 
-_ROWS_PER_BLOCK = 100_000
 # No task adds up more partial sums than this, and no more are collected.
 _FAN_IN = 32
 
@@ -87,6 +86,7 @@ def packed_blocks(
     key: Column,
     n_parts: int,
     convert: Callable[..., Sequence[np.ndarray]] = lambda *arrays: arrays,
+    rows_per_block: int = 100_000,
 ) -> Iterator[Blocks]:
     """Pack `rows` for the duration of the context.
 
@@ -107,7 +107,7 @@ def packed_blocks(
         pending = []
         for batch in batches:
             pending.append(batch)
-            if sum(map(len, pending)) >= _ROWS_PER_BLOCK:
+            if sum(map(len, pending)) >= rows_per_block:
                 yield pack_block(pending)
                 pending = []
         if pending:

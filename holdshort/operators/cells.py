@@ -49,7 +49,10 @@ class Cells:
 
         @F.arrow_udf("int")
         def cell_of(*columns: pa.Array) -> pa.Array:
-            return pa.array(tree.leaf_of(as_matrix(columns)), pa.int32())
+            points = as_matrix(columns)
+            if not np.isfinite(points).all():
+                raise ValueError("Coordinates must be finite.")
+            return pa.array(tree.leaf_of(points), pa.int32())
 
         return checkpoint(rows.withColumn("_cell", cell_of(*self.coordinates)))
 

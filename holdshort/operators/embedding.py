@@ -75,8 +75,9 @@ def _sweep(placed: DataFrame, n_points: int) -> DataFrame:
     wanted = members.selectExpr("_cell", "explode(near) AS point").distinct()
     anchors = wanted.join(placed.drop("near"), "point")
     n_tasks = task_count(placed.sparkSession, n_points, LARGEST_CELL)
-    cells = dealt_in_turn(members, "_cell", n_tasks).cogroup(dealt_in_turn(anchors, "_cell", n_tasks))
-    return cells.applyInArrow(_settle_cell, "point bigint, near array<bigint>, x double, y double")
+    own, surrounding = (dealt_in_turn(side, "_cell", n_tasks) for side in (members, anchors))
+    schema = "point bigint, near array<bigint>, x double, y double"
+    return own.cogroup(surrounding).applyInArrow(_settle_cell, schema)
 
 
 def _settle_cell(members: pa.Table, anchors: pa.Table) -> pa.Table:

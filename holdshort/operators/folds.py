@@ -1,7 +1,6 @@
 """Stratified cross-validation folds. No label's rows ever meet in one task."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from holdshort.functions.scalars import DEFAULT_SEED, quoted, random_key
 from holdshort.operators.ordering import Numbered, numbered

@@ -35,7 +35,8 @@ class Feature:
 def _numbers(rows: DataFrame, numeric: Sequence[str], keep: str) -> DataFrame:
     """A row's numbers as (column_name, level, value), the level being empty."""
     doubles = rows.select(keep, *[F.col(column).cast("double") for column in numeric])
-    return doubles.unpivot(keep, list(numeric), "column_name", "value").selectExpr("*", "'' AS level")
+    values = doubles.unpivot(keep, list(numeric), "column_name", "value")
+    return values.withColumn("level", F.lit(""))
 
 
 def _indicators(rows: DataFrame, categorical: Sequence[str], keep: Sequence[str]) -> DataFrame:
@@ -49,10 +50,15 @@ def _listed_moments(
     """Per feature and label, how many rows list the feature, and their values' moments."""
 
     def moments(column: str) -> Column:
-        value = f"double({quoted(column)})"
-        described = [f"count({value}) AS listed", f"avg({value}) AS average"]
-        described += [f"var_pop({value}) AS spread", f"min({value}) AS low", f"max({value}) AS high"]
-        return F.struct(F.lit(column).alias("column_name"), *map(F.expr, described))
+        value = F.col(column).cast("double")
+        return F.struct(
+            F.lit(column).alias("column_name"),
+            F.count(value).alias("listed"),
+            F.avg(value).alias("average"),
+            F.var_pop(value).alias("spread"),
+            F.min(value).alias("low"),
+            F.max(value).alias("high"),
+        )
 
     of_numbers = (
         rows.groupBy(label)
@@ -100,12 +106,14 @@ class FeatureLayout:
                 ],
                 F.expr("min(low) = max(high) AS has_one_value"),
             )
-            .withColumn("column_no", F.array_position(F.lit([*numeric, *categorical]), F.col("column_name")))
         )
-        text_columns = [name for name, data_type in rows.dtypes if data_type == "string"]
-        as_number = F.expr("try_cast(level AS DOUBLE)")
-        listed = listed.withColumn(
-            "level_number", F.when(~F.col("column_name").isin(text_columns), as_number)
+        column = F.col("column_name")
+        is_text = column.isin([name for name, data_type in rows.dtypes if data_type == "string"])
+        listed = listed.withColumns(
+            {
+                "column_no": F.array_position(F.lit([*numeric, *categorical]), column),
+                "level_number": F.when(~is_text, F.expr("try_cast(level AS DOUBLE)")),
+            }
         )
         (ordered, _), sizes = concurrently(
             rows.sparkSession,

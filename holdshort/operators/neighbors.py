@@ -107,9 +107,10 @@ class _CellSearch:
             places = members[leaf]
             axes = zip(queries[near].T, points[places].T)
             distances = minkowski((a[:, None] - b for a, b in axes), p)
-            counts = (distances <= radius[near, None]) & (masks[near, None] & point_masks[places] != 0)
-            improves = counts.any(axis=1)
-            offers = np.where(counts[improves], distances[improves], np.inf) + 1j * places
+            eligible = masks[near, None] & point_masks[places] != 0
+            eligible &= distances <= radius[near, None]
+            improves = eligible.any(axis=1)
+            offers = np.where(eligible[improves], distances[improves], np.inf) + 1j * places
             merged = np.partition(np.hstack([best[near[improves]], offers]), self.k - 1, axis=1)
             best[near[improves]] = merged[:, : self.k]
             radius[near] = np.minimum(radius[near], best[near, -1].real)

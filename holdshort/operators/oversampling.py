@@ -62,7 +62,8 @@ def _interpolate(
     )
     shuffled, sizes = numbered(memberships, ["_draw", "row_id"], within="trains")
     bases = shuffled.where(F.col("position") < recode("trains", shortfalls)).drop("_draw")
-    found = nearest_neighbors(bases, minority, features, k + 1, ["row_id", *features], mask="trains")
+    carried = ["row_id", *features]
+    found = nearest_neighbors(bases, minority, features, k + 1, carried, mask="trains")
     partners = Lookup.of(found.withColumn("neighbors", without_self("row_id", k)))
 
     wanted = reduce(

@@ -48,19 +48,29 @@ class BasketSchema:
         return f"{self.label}={class_name}"
 
 
-def _roll_up(cells: DataFrame, attributes: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Sum the cells over every subset of `attributes`. Afterwards null there means 'any value'."""
+def _patterns(rows: DataFrame, attributes: Sequence[str], subsets: Sequence[int]) -> DataFrame:
+    """Each row once per subset of `attributes`, given as bits, of which it holds all items.
+
+    The attributes outside the subset become null, which then means 'any value'.
+    """
     is_kept = {name: f"_subset & {2**bit} != 0" for bit, name in enumerate(attributes)}
     has_items = [f"NOT ({kept} AND {quoted(name)} IS NULL)" for name, kept in is_kept.items()]
+    listed = f"CAST(array({', '.join(map(str, subsets))}) AS array<int>)"
     return (
-        cells.selectExpr("*", f"explode(sequence(0, {2 ** len(attributes) - 1})) AS _subset")
+        rows.selectExpr("*", f"explode({listed}) AS _subset")
         .where(" AND ".join(["true", *has_items]))
         .withColumns({n: F.expr(f"IF({kept}, {quoted(n)}, NULL)") for n, kept in is_kept.items()})
-        .groupBy(*[name for name in cells.columns if name not in measures])
-        .agg(*[F.sum(m).alias(m) for m in measures])
+        .drop("_subset")
     )
 
 
+def _roll_up(cells: DataFrame, attributes: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Sum the cells over every subset of `attributes`."""
+    patterns = _patterns(cells, attributes, range(2 ** len(attributes)))
+    keys = [name for name in cells.columns if name not in measures]
+    return patterns.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
+
+
 def _frequent_patterns(
     baskets: DataFrame, schema: BasketSchema, min_support: Fraction, variant: Sequence[str]
 ) -> DataFrame:
@@ -76,7 +86,7 @@ def _frequent_patterns(
         *[F.count_if(F.col(schema.label) == name).alias(m) for m, name in classes.items()],
     )
     cells = checkpoint(cells)
-    totals = cells.groupBy(*variant).agg(*[F.sum(m).alias(m) for m in measures]).first()
+    totals = cells.groupBy(*variant).agg(*[F.sum(m).alias(m) for m in measures]).fillna(0).first()
     totals = totals or dict.fromkeys(measures, 0)
     least_count = max(1, math.ceil(min_support * totals["n_pattern"]))
 
@@ -181,24 +191,19 @@ def rules_predicting(rules: DataFrame, consequent: str) -> DataFrame:
     return rules.where(F.col("consequent") == consequent)
 
 
-def _matches(baskets: DataFrame, schema: BasketSchema, rules: Lookup, id_column: str) -> DataFrame:
-    """Pair each basket with the rules whose left side it holds.
+def _matches(distinct: DataFrame, schema: BasketSchema, rules: Lookup) -> DataFrame:
+    """Pair each distinct basket, as the array `basket`, with the rules whose left side it holds.
 
     A basket is projected onto each set of attributes that some rule uses, and the projections are
     joined by equality. The work per basket does not grow with the number of rules.
     """
-
-    def projection(shape: Sequence[bool]) -> str:
-        values = [quoted(a) if kept else None for a, kept in zip(schema.attributes, shape)]
-        holds_all = " AND ".join(["true", *(f"{value} IS NOT NULL" for value in values if value)])
-        return f"IF({holds_all}, array({', '.join(v or 'string(NULL)' for v in values)}), NULL)"
-
-    shapes = rules.table.selectExpr("transform(antecedent, value -> value IS NOT NULL)").distinct()
-    used = sorted(shape for (shape,) in shapes.collect()) or [[False] * len(schema.attributes)]
-    projected = baskets.repartition(task_count(baskets.sparkSession), id_column).selectExpr(
-        "*", f"stack({len(used)}, {', '.join(map(projection, used))}) AS antecedent"
-    )
-    return rules.attach(projected, ["antecedent"], id_column, "inner")
+    bits = [f"IF(antecedent[{bit}] IS NULL, 0, {2**bit})" for bit in range(len(schema.attributes))]
+    subsets = rules.table.selectExpr(" + ".join(bits)).distinct().collect()
+    keyed = distinct.withColumn("basket", F.array(*schema.attributes))
+    dealt = keyed.repartition(task_count(distinct.sparkSession), "basket")
+    patterns = _patterns(dealt, schema.attributes, [subset for (subset,) in subsets])
+    probes = patterns.withColumn("antecedent", F.array(*schema.attributes))
+    return rules.attach(probes, ["antecedent"], "basket", "inner")
 
 
 def best_matching_rules(
@@ -211,14 +216,15 @@ def best_matching_rules(
         "antecedent", "consequent", preference.alias("choice")
     )
     per_class = [F.count_if(F.col("consequent") == schema.consequent(c)) for c in schema.classes]
-    matched = (
-        _matches(baskets, schema, Lookup.of(choices), id_column)
-        .groupBy(id_column)
+    verdicts = (
+        _matches(baskets.select(*schema.attributes).distinct(), schema, Lookup.of(choices))
+        .groupBy("basket")
         .agg(F.array(*per_class).alias("n_rules"), F.min("choice").alias("best"))
+        .select("basket", "n_rules", "best.rule", "best.consequent", "best.confidence")
     )
-    n_rules = F.coalesce("n_rules", F.lit([0] * len(schema.classes))).alias("n_rules")
-    every_basket = baskets.select(id_column).join(matched, id_column, "left")
-    return every_basket.select(id_column, n_rules, "best.rule", "best.consequent", "best.confidence")
+    keyed = baskets.select(id_column, F.array(*schema.attributes).alias("basket"))
+    judged = Lookup.of(verdicts).attach(keyed, ["basket"], id_column).drop("basket")
+    return judged.withColumn("n_rules", F.coalesce("n_rules", F.lit([0] * len(schema.classes))))
 
 
 def recheck_rules(
@@ -229,15 +235,9 @@ def recheck_rules(
 ) -> DataFrame:
     """Each rule's confidence on new labelled baskets, and whether it still meets the threshold."""
     stored = Lookup.of(rules.select("rule", "confidence", "antecedent", "consequent"))
-    distinct_baskets = (
-        baskets.groupBy(*schema.attributes, schema.label)
-        .count()
-        .withColumn("_basket", F.xxhash64(*schema.attributes))
-    )
     is_correct = F.col("consequent") == F.concat(F.lit(f"{schema.label}="), schema.label)
-    sides = stored.view(lambda table: table.select("antecedent", "consequent"))
     outcomes = (
-        _matches(distinct_baskets, schema, sides, "_basket")
+        _matches(baskets.groupBy(*schema.attributes, schema.label).count(), schema, stored)
         .groupBy("antecedent", "consequent")
         .agg(
             F.sum("count").alias("matched"),

@@ -78,7 +78,7 @@ def select_by_importance(importances: Mapping[str, float], k: int | None) -> lis
 
     Without `k`, all features that reach the median.
     """
-    values = list(importances.values())
+    values = list(importances.values()) or [0]
     bar = statistics.median(values) if k is None else statistics.mean(values)
     leading = sorted(importances, key=importances.get, reverse=True)[:k]
     return [name for name, value in importances.items() if name in leading and value >= bar]

@@ -94,7 +94,7 @@ class TargetEncoding:
         encoded = f"(n_positive + smoothing * {sql_double(prior)}) / (n + smoothing)"
         table = (
             counts.where(F.col("feature") != ALL_ROWS_FEATURE)
-            .withColumn("smoothing", recode("feature", weights or {"": 0}).cast("long"))
+            .withColumn("smoothing", recode("feature", weights).cast("long"))
             .withColumn("encoded", F.expr(encoded))
         )
         return cls(Lookup(table, sum(f.n_bytes for f in features.values())), prior)
@@ -119,6 +119,8 @@ def encode_out_of_fold(
 
     The table is counted once, per fold. What the other folds hold is the total minus the fold's
     own share, so nothing is recounted.
+
+    A missing category, or one that they lack, takes their prior.
     """
     in_category = "OVER (PARTITION BY feature, category)"
     counts = checkpoint(
@@ -167,4 +169,7 @@ def encode_out_of_fold(
         " (positive_elsewhere + smoothing * prior) / (n_elsewhere + smoothing)) AS encoded",
     )
     encodings = Lookup(checkpoint(table), sum(part.n_bytes for part in per_fold))
-    return _attach(rows, encodings, categories, id_column, {"smooth": "encoded"}, by=["fold"])
+    encoded = _attach(rows, encodings, categories, id_column, {"smooth": "encoded"}, by=["fold"])
+    prior = recode("fold", {fold: part.rate for fold, part in totals.items()})
+    names = [f"{feature}_smooth" for feature in categories]
+    return encoded.withColumns({name: F.coalesce(name, prior) for name in names})

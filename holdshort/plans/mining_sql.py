@@ -25,7 +25,8 @@ def _clustered(column: str, labels: list[str]) -> str:
         for i in range(1, k + 1)
     )
     return f"""(
-    WITH RECURSIVE numbers AS MATERIALIZED (SELECT row_id, {column} AS value FROM ({FINITE_FLIGHTS})),
+    WITH RECURSIVE
+    numbers AS MATERIALIZED (SELECT row_id, {column} AS value FROM ({FINITE_FLIGHTS})),
     steps(step, centres, previous) AS (
         SELECT 0, quantile_cont(value, {[(2 * i + 1) / (2 * k) for i in range(k)]}::DOUBLE[]),
                []::DOUBLE[] FROM numbers
@@ -41,14 +42,16 @@ _THIRDS = ["Short", "Medium", "Long"]
 _TIME_SPANS = _between_edges(
     "dep_time",
     ["Early", "Midday", "Evening", "Night"],
-    f"[{', '.join(f'min(dep_time) + {i} * (max(dep_time) - min(dep_time)) / 4' for i in range(5))}]",
+    "list_transform(range(5), lambda i: min(dep_time) + i * (max(dep_time) - min(dep_time)) / 4)",
 )
 _TIME_QUARTERS = _between_edges(
     "dep_time",
     [f"Q{i}_Time" for i in range(1, 5)],
     "quantile_cont(dep_time, [0, 0.25, 0.5, 0.75, 1])",
 )
-_LENGTH_THIRDS = _between_edges("duration", _THIRDS, "quantile_cont(duration, [0, 1 / 3, 2 / 3, 1])")
+_LENGTH_THIRDS = _between_edges(
+    "duration", _THIRDS, "quantile_cont(duration, [0, 1 / 3, 2 / 3, 1])"
+)
 _THREE_LENGTHS = _clustered("duration", _THIRDS)
 _FOUR_TIMES = _clustered("dep_time", [f"Time_Clust{i}" for i in range(1, 5)])
 _FOUR_LENGTHS = _clustered("duration", [f"Length_Clust{i}" for i in range(1, 5)])
@@ -77,7 +80,8 @@ def _baskets(time_bins: str = _TIME_BLOCKS, length_bins: str = _LENGTH_CLASSES)
            'AirportTo=' || airport_to AS item_AirportTo,
            'DayOfWeek=' || ['Mon', 'Tue', 'Wed', 'Thu', 'Fri', 'Sat', 'Sun']
                [greatest(day_of_week, 0)] AS item_DayOfWeek,
-           CASE is_delayed WHEN 0 THEN 'Class=NotDelayed' WHEN 1 THEN 'Class=Delayed' END AS outcome,
+           CASE is_delayed WHEN 0 THEN 'Class=NotDelayed'
+                           WHEN 1 THEN 'Class=Delayed' END AS outcome,
            list_filter([{_ITEM_COLUMNS}, outcome], lambda item: item IS NOT NULL) AS items
     FROM flights JOIN ({time_bins}) AS times USING (row_id)
     JOIN ({length_bins}) AS lengths USING (row_id)"""
@@ -102,7 +106,8 @@ def _rules(baskets: str) -> str:
            rule_count / n_left AS confidence, n_left / total AS coverage,
            rule_count * total / (n_left * n_class) AS lift, left_side
     FROM counted
-    WHERE consequent IS NOT NULL AND rule_count * 10000 >= total AND rule_count * 100 >= 85 * n_left"""
+    WHERE consequent IS NOT NULL
+      AND rule_count * 10000 >= total AND rule_count * 100 >= 85 * n_left"""
 
 
 FLIGHT_TRANSACTIONS = f"""
@@ -142,16 +147,18 @@ GROUP BY scheme, place"""
 TOP_RULES_PER_CLASS = f"""
 WITH mined AS MATERIALIZED ({CLASS_RULES})
 SELECT pool, consequent,
-       row_number() OVER (
-           PARTITION BY pool, consequent ORDER BY confidence DESC, rule_count DESC, rule)::INT AS rank,
+       row_number() OVER (PARTITION BY pool, consequent
+                          ORDER BY confidence DESC, rule_count DESC, rule)::INT AS rank,
        rule, rule_count, support, confidence, coverage, lift
 FROM (SELECT 'all' AS pool, * FROM mined
-      UNION ALL (SELECT 'top_lift', * FROM mined ORDER BY lift DESC, rule_count DESC, rule LIMIT 150))
+      UNION ALL
+      (SELECT 'top_lift', * FROM mined ORDER BY lift DESC, rule_count DESC, rule LIMIT 150))
 QUALIFY rank <= 6"""
 
 RULE_BASED_PREDICTIONS = f"""
 WITH schedule AS (
-    WITH flights AS (SELECT *, schedule_id AS row_id, NULL::INT AS is_delayed FROM scheduled_flights)
+    WITH flights AS (
+        SELECT *, schedule_id AS row_id, NULL::INT AS is_delayed FROM scheduled_flights)
     {_baskets()}),
 matched AS (
     SELECT row_id, count(*) FILTER (consequent = 'Class=Delayed') AS n_delayed,

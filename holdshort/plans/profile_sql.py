@@ -15,12 +15,14 @@ CATEGORY_VALUES = """
 SELECT row_id, column_name, category
 FROM (SELECT row_id, airline, airport_from, airport_to,
              day_of_week::VARCHAR AS day_of_week, is_delayed::VARCHAR AS is_delayed FROM flights)
-UNPIVOT (category FOR column_name IN (airline, airport_from, airport_to, day_of_week, is_delayed))"""
+UNPIVOT (category
+         FOR column_name IN (airline, airport_from, airport_to, day_of_week, is_delayed))"""
 
 _WITH_COLUMN_STATISTICS = f"""
 WITH numbers AS ({NUMERIC_VALUES}),
 stats AS (
-    SELECT column_name, count(value) AS n, avg(value) AS mean, stddev_samp(value) AS sd,
+    SELECT column_name, count(value) AS n, stddev_samp(value) AS sd,
+           if(sd = 0, min(value), avg(value)) AS mean,
            min(value) AS low, max(value) AS high, quantile_cont(value, 0.25) AS q1,
            quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS q3
     FROM (SELECT unnest(['flight', 'dep_time', 'duration']) AS column_name)

@@ -115,7 +115,7 @@ def boosted_trees_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def naive_bayes_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated score of each variance smoothing; the best is refitted and saved."""
-    flights, folder = read_table(spark, data_dir, "flights"), scratch_path(spark, "smoothing-search")
+    flights, folder = read_table(spark, data_dir, "flights"), scratch_path(spark, "bayes-search")
     try:
         search = tune_on_core_features(spark, flights, folder, NaiveBayes, SMOOTHING_GRID)
     except TooFewRows:
@@ -159,8 +159,9 @@ def smote_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The synthetic flights that balance the classes; the whole balanced table is stored."""
     data = _core_data(spark, data_dir, in_folds=False)
     made = synthetic_rows(data.rows, CORE_FEATURES, {training_bit(ALL_ROWS): data.class_sizes()})
+    made = made.drop("trains").withColumnRenamed("label", LABEL)
     with VersionedFolder(spark, scratch_path(spark, "balanced")).publish() as version:
-        synthetic = version.write("synthetic", made.drop("trains").withColumnRenamed("label", LABEL))
+        synthetic = version.write("synthetic", made)
         real = data.rows.selectExpr(ROW_ID, f"label AS {LABEL}", *CORE_FEATURES)
         added = synthetic.select("synthetic_no", LABEL, *CORE_FEATURES)
         version.write("balanced", real.unionByName(added, allowMissingColumns=True))

@@ -16,7 +16,8 @@ def _naive_bayes(training: str, scored: str, key: str, exponents: str) -> str:
     WITH training AS (FROM ({training}) UNPIVOT (x FOR feature IN ({CORE_COLUMNS}))),
     largest AS (
         SELECT fold, nullif(max(variance), 0) AS largest_variance
-        FROM (SELECT fold, var_pop(x) AS variance FROM training GROUP BY fold, feature) GROUP BY ALL),
+        FROM (SELECT fold, var_pop(x) AS variance FROM training GROUP BY fold, feature)
+        GROUP BY fold),
     normals AS (
         SELECT fold, exponent, is_delayed AS label, feature, count(*) AS size, avg(x) AS mean,
                var_pop(x) + pow(10, exponent) * any_value(largest_variance) AS variance

@@ -43,11 +43,12 @@ def _tokenised(lines: DataFrame) -> DataFrame:
     """Non-blank lines with their fields as text, and whether there were exactly eight."""
     schema = ", ".join(f"{name} string" for name in [*FLIGHT_FIELDS, "misshapen"])
     options = {"escape": '"', "columnNameOfCorruptRecord": "misshapen"}
+    fields = F.from_csv("line_text", schema, options)
     is_null = f"IN {NULL_MARKERS!r}"
     return (
         lines.where("trim(line_text) != ''")
         # A generator, unlike a projection, keeps later filters from each parsing the line again.
-        .select("file_name", "line_text", F.inline(F.array(F.from_csv("line_text", schema, options))))
+        .select("file_name", "line_text", F.inline(F.array(fields)))
         .selectExpr(
             "file_name",
             "line_text",

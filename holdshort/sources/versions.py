@@ -72,7 +72,8 @@ class Version:
 
     def read_together(self, names: Iterable[str]) -> DataFrame:
         """Several stored tables as one; a column that a table lacks is null in its rows."""
-        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(self.read, names))
+        union = partial(DataFrame.unionByName, allowMissingColumns=True)
+        return reduce(union, map(self.read, names))
 
 
 class VersionedFolder:

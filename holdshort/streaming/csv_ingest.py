@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from holdshort.cluster import small_table
 from holdshort.jobs.load import store_records
 from holdshort.sources.deliveries import read_lines
 from holdshort.sources.tables import FLIGHT_FIELDS, LABEL
@@ -39,7 +40,7 @@ class CsvIngest:
         with self._batches.publish(batch_no) as version:
             accepted = store_records(version, lines).withColumn("status", F.lit("ok"))
             written = accepted.unionByName(version.read("quarantine"), allowMissingColumns=True)
-            counts = [F.expr(f"count_if({case}) AS {name}") for name, case in _LEDGER_COUNTS.items()]
+            counts = [F.expr(f"count_if({sql}) AS {name}") for name, sql in _LEDGER_COUNTS.items()]
             version.write("ledger", written.groupBy("file_name").agg(*counts))
 
     def flights(self) -> DataFrame:
@@ -52,5 +53,8 @@ class CsvIngest:
 
     def read(self) -> DataFrame:
         """The ledger: per delivery, its records by status, and the incomplete and delayed ones."""
+        if not self._batches.numbers():
+            counts = ", ".join(f"{name} bigint" for name in _LEDGER_COUNTS)
+            return small_table(self._spark, [], f"file_name string, {counts}")
         per_delivery = self._batches.read_appended("ledger").groupBy("file_name")
         return per_delivery.agg(*[F.sum(name).alias(name) for name in _LEDGER_COUNTS])

@@ -27,7 +27,10 @@ class DelayScoring:
 
     def take_in(self, schedule: DataFrame, batch_no: int) -> None:
         """Score and add one batch, unless it has been added already."""
-        dated = schedule.selectExpr("*", "to_date(departs_at) AS dep_date", "airport_from AS origin")
+        # The origin is copied because the model fills in a missing airport_from.
+        dated = schedule.selectExpr(
+            "*", "to_date(departs_at) AS dep_date", "airport_from AS origin"
+        )
         scores = checkpoint(self._model.score(dated, "schedule_id", keep=["dep_date", "origin"]))
         increments = (
             scores.dropna(subset=["dep_date", "origin"])

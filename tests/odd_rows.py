@@ -58,7 +58,7 @@ def _odd_rows(n_flights: int) -> dict[str, list[dict]]:
             for i in range(FIRST_ODD_ID, FIRST_ODD_ID + 400)
         ],
         "flight_csv_lines": [
-            {"line_id": FIRST_ODD_ID + i, "file_name": "odd 100%+.csv", "line_no": i, "line_text": t}
+            {"line_id": FIRST_ODD_ID + i, "file_name": "odd 1%+.csv", "line_no": i, "line_text": t}
             for i, t in enumerate([None, ",,,,,,,", '1e3,+.5,"7",NA,"",x,9999999999,1', "#,"], 1)
         ],
         "projection_planes": [{"plane_id": FIRST_ODD_ID, "u_flight": math.nan}],

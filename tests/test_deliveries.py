@@ -48,7 +48,7 @@ def test_a_file_read_by_several_tasks_loses_only_its_header(spark, tmp_path):
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.tuples(*[st.text(' ,"\;#NA\t\u00e9', max_size=6)] * 3), min_size=100))
+@given(st.lists(st.tuples(*[st.text(' ,"\\;#NA\t\u00e9', max_size=6)] * 3), min_size=100))
 def test_text_written_by_a_standard_writer_is_read_back(spark, texts):
     written = io.StringIO()
     for quoting in (csv.QUOTE_MINIMAL, csv.QUOTE_ALL):

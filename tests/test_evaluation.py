@@ -14,7 +14,7 @@ CASES = "model string, label int, score double"
 
 def test_quality_measures_of_a_known_confusion_matrix(spark):
     counts = [(232088, 67030, 115159, 125105), (5, 0, 0, 0)]
-    measured = with_quality(small_table(spark, counts, "tn bigint, fp bigint, fn bigint, tp bigint"))
+    measured = with_quality(small_table(spark, counts, "tn long, fp long, fn long, tp long"))
     typical, one_class = (row[4:] for row in records(measured))
     expected = (0.6622, 0.6684, 0.6511, 0.7759, 0.5207, 0.7181, 0.5787, 0.6560)
     assert typical == pytest.approx(expected, abs=5e-5)
@@ -53,9 +53,9 @@ def test_estimated_auc_holds_its_bound_on_any_scale(spark):
 
 
 def test_estimated_auc_of_the_forecasts_is_near_the_exact_one(result_of, data_dir):
-    exact = f"SELECT model_name, n, fn + tp, auc FROM ({evaluation_sql.MODEL_REPORT})"
+    sql = f"SELECT model_name, n, fn + tp, auc FROM ({evaluation_sql.MODEL_REPORT})"
     estimates = sorted(records(result_of(evaluation.approx_roc_auc)))
-    for estimate, expected in zip(estimates, sorted(records(run_sql(exact, data_dir))), strict=True):
+    for estimate, expected in zip(estimates, sorted(records(run_sql(sql, data_dir))), strict=True):
         assert estimate == pytest.approx(expected, abs=0.005)
 
 
@@ -78,7 +78,8 @@ def test_calibration_of_the_forecasts_is_optimal(result_of, data_dir):
     varied = cases[["is_delayed", "score"]].nunique().min(axis=1) > 1
     assert set(fits) == set(varied[varied].index)
     for name, fit in fits.items():
-        assert_is_platt_fit(cases.get_group(name)["is_delayed"], cases.get_group(name)["score"], *fit)
+        of_model = cases.get_group(name)
+        assert_is_platt_fit(of_model["is_delayed"], of_model["score"], *fit)
 
 
 def test_calibration_copes_with_separable_shifted_and_outlying_scores(spark):

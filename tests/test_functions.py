@@ -68,7 +68,7 @@ def test_exact_ratio_orders_fractions_that_doubles_cannot_tell_apart(spark):
     ],
 )
 def test_clock_features(spark, encoding, expected):
-    times = small_table(spark, [(row[0], 6) for row in expected], "dep_time double, day_of_week int")
+    times = small_table(spark, [(t, 6) for t, *_ in expected], "dep_time double, day_of_week int")
     clocked = with_clock_features(times, encoding=encoding)
     shown = clocked.select("dep_time", "dep_hour", "dep_minute", "time_of_day", "is_rush_hour")
     assert_rows(shown, expected)

@@ -54,7 +54,7 @@ def assert_useful_predictions(predictions, folds, judged_folds=range(5)):
     output, threshold = ("margin", 0) if "margin" in predictions else ("score", 0.5 + 1e-9)
     assert (predictions["prediction"] == (predictions[output] > threshold)).all()
     # The added copies of one service have labels that nothing predicts.
-    judged = predictions[predictions["fold"].isin(judged_folds) & (predictions.index < FIRST_ODD_ID)]
+    judged = predictions[predictions["fold"].isin(judged_folds)].loc[: FIRST_ODD_ID - 1]
     assert 0.6 < auc(judged["is_delayed"], judged[output]) < 0.9
 
 
@@ -164,7 +164,8 @@ def test_balanced_folds_train_on_twice_their_majority(result_of):
 
 
 def test_approximate_neighbours_are_nearly_all_true_ones(result_of, core, data_dir):
-    queries = run_sql(features_sql.SCHEDULED_FEATURES, data_dir).to_pandas().set_index("schedule_id")
+    schedule = run_sql(features_sql.SCHEDULED_FEATURES, data_dir)
+    queries = schedule.to_pandas().set_index("schedule_id")
     found, hits = result_of(similarity.approx_knn_join).to_pandas(), 0
     for query, neighbors in found.groupby("schedule_id"):
         distances = ((core[FEATURES] - queries.loc[query]) ** 2).sum(axis=1) ** 0.5

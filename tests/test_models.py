@@ -37,10 +37,10 @@ def ring_data(spark):
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_a_saved_model_separates_rings_that_it_never_saw(spark, ring_data, tmp_path, family, setting):
+def test_a_saved_model_separates_unseen_rings(spark, ring_data, tmp_path, family, setting):
     # The held-out rows outnumber the others and carry the wrong label: a model that peeks fails.
     decoys = ring_data.rows.where("fold = 0").selectExpr(
-        "* EXCEPT (label, row_id)", "1 - label AS label", "explode(sequence(1, 8)) AS copy", "row_id"
+        "* EXCEPT (label)", "1 - label AS label", "explode(sequence(1, 8)) AS copy"
     )
     decoys = decoys.withColumn("row_id", F.expr("row_id + 1000 * copy")).drop("copy")
     fitted = family.fit(replace(ring_data, rows=ring_data.rows.unionByName(decoys)), [setting], [0])

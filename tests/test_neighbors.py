@@ -50,7 +50,8 @@ def test_neighbours_equal_brute_force_despite_ties_copies_and_masks(spark):
 
 def test_approximate_neighbours_stay_within_their_slack(spark):
     queries, x = np.split(np.random.default_rng(0).normal(size=(4300, 3)), [300])
-    found = nearest_neighbors(as_points(spark, queries), as_points(spark, x), AXES, 9, ["id"], slack=1)
+    asked, offered = as_points(spark, queries), as_points(spark, x)
+    found = nearest_neighbors(asked, offered, AXES, 9, ["id"], slack=1)
     for query, distances in records(found.select("id", "neighbors.distance")):
         true = np.sort(np.linalg.norm(x - queries[query], axis=1))[:9]
         assert (true - 1e-12 <= distances).all() and (distances <= 2 * true).all()
@@ -61,7 +62,7 @@ def test_votes_with_exact_matches_ties_and_too_few_candidates(spark):
     candidates = small_table(spark, [(1, 1, 0.0, 1), (2, 1, 1.0, 0), (3, 1, -1.0, 0)], schema)
     queries = small_table(spark, [(1, 1, 0.0, 0), (2, 1, 0.25, 0), (3, 2, 0.0, 0)], schema)
     found = nearest_neighbors(queries, candidates, ["x"], 5, ["id", "y"], mask="mask")
-    ballots = [("euclidean", k, way) for k, way in [(2, "uniform"), (5, "uniform"), (2, "distance")]]
+    ballots = [("euclidean", *way) for way in [(2, "uniform"), (5, "uniform"), (2, "distance")]]
     assert_rows(
         vote(found, "y", ballots).select("id", "ballot_no", "score", "prediction"),
         [

@@ -107,6 +107,6 @@ def test_the_map_places_every_complete_flight_among_its_neighbours(result_of, po
 
 def test_the_map_separates_what_a_linear_view_lays_on_top_of_each_other(spark):
     x = np.random.default_rng(0).uniform(size=(1500, 3)) * [3, 2, 1]
-    rows = small_table(spark, zip(range(len(x)), *x.T), "row_id bigint, a double, b double, c double")
+    rows = small_table(spark, zip(range(len(x)), *x.T), "row_id long, a double, b double, c double")
     placed = by_row_id(neighbor_embedding(rows, ["a", "b", "c"], "row_id"))[["x", "y"]].to_numpy()
     assert kept_neighbours(x, placed) > kept_neighbours(x, x[:, :2]) + 0.15

@@ -15,7 +15,8 @@ LABELS = ["a", "b", "c", "d"]
 
 def test_learned_bins_take_their_lower_edge_and_fixed_bins_their_upper(spark):
     values = [0.0, 360.0, 720.0, 1080.0, 1440.0, math.nan]
-    rows = small_table(spark, [(x, 5.0, None) for x in values], "x double, same double, none double")
+    schema = "x double, same double, none double"
+    rows = small_table(spark, [(x, 5.0, None) for x in values], schema)
     learner = BinLearner(rows, rows.columns)
     binnings = [
         learner.equal_width("x", LABELS),
@@ -44,7 +45,8 @@ def test_itemsets_equal_those_of_fp_growth(spark, many_valued):
     draws = np.random.default_rng(0).choice(["x", "y", "z", None], (300, 4), p=[0.6, 0.2, 0.1, 0.1])
     baskets = small_table(spark, draws, "p string, q string, r string, c string")
     schema = rules.BasketSchema(["p", "q", "r"], "c", ["x", "y", "z"], many_valued)
-    items = schema.with_items(baskets).selectExpr("array_remove(split(item_list, ','), '') AS items")
+    listed = schema.with_items(baskets)
+    items = listed.selectExpr("array_remove(split(item_list, ','), '') AS items")
     grown = FPGrowth(minSupport=0.025).fit(items).freqItemsets
     found = rules.frequent_itemsets(baskets, schema, Fraction(1, 40))
     assert {frozenset(text.strip("{}").split(",")): n for text, _, n, _ in records(found)} == {

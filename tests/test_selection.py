@@ -39,7 +39,8 @@ def layout(rows):
 
 @pytest.fixture(scope="module")
 def dense(planted):
-    return pd.get_dummies(planted.drop(columns=["row_id", "y"]), columns=["code", "day"], dtype=float)
+    inputs = planted.drop(columns=["row_id", "y"])
+    return pd.get_dummies(inputs, columns=["code", "day"], dtype=float)
 
 
 def test_the_layout_orders_and_scales_like_a_dense_matrix(layout, dense):

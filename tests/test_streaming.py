@@ -94,7 +94,8 @@ def test_corrections_move_flights_between_routes(spark, inbox, output, land):
         ],
     )
     run_with_stops(job, inbox, "routes")
-    assert_rows(job.read(), [("XANO_QALI", 2, 0.5, 0.15, 360.0), ("XANO_VAGUE", 1, 0.0, None, 360.0)])
+    expected = [("XANO_QALI", 2, 0.5, 0.15, 360.0), ("XANO_VAGUE", 1, 0.0, None, 360.0)]
+    assert_rows(job.read(), expected)
 
 
 def test_streamed_scores_equal_batch_scores(spark, flights, inbox, output, land, tmp_path):
@@ -120,8 +121,8 @@ def test_streamed_scores_equal_batch_scores(spark, flights, inbox, output, land,
 
 
 def test_the_monitor_counts_repeated_and_late_forecasts(spark, inbox, output, land):
-    def forecast(row_id, prediction, issued_at=NOON):
-        return {"row_id": row_id, "model_name": "m", "issued_at": issued_at, "prediction": prediction}
+    def forecast(row_id, prediction, time=NOON):
+        return {"row_id": row_id, "model_name": "m", "issued_at": time, "prediction": prediction}
 
     outcomes = [flight(row_id=label, is_delayed=label) for label in (0, 1, 2)]
     job = ModelMonitor(table_of(spark, "flights", outcomes), output)

@@ -4,12 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from holdshort.models.tree_nodes import (
-    ExtraTreesSetting,
-    ForestSetting,
-    TreeSetting,
-    bootstrap_weights,
-)
+from holdshort.models.draws import bootstrap_weights
+from holdshort.models.tree_nodes import ExtraTreesSetting, ForestSetting, TreeSetting
 from holdshort.models.trees import Trees
 from holdshort.sources.versions import VersionedFolder
 from tests.helpers import assert_rows, by_row_id, records, training_set
@@ -36,7 +32,7 @@ def grown_by_definition(x, y, setting, weights, depth=0):
 
 @pytest.fixture(scope="module")
 def noisy():
-    """Few-valued features; the label depends on the first two, and a third of the rows are equal."""
+    """Few-valued features; the label depends on the first two. A third of the rows are equal."""
     random = np.random.default_rng(1)
     x = np.column_stack([random.integers(0, 9, (3000, 3)), np.ones(3000)])
     x[::3] = [4, 4, 4, 1]
@@ -71,14 +67,15 @@ def test_level_numbers_act_as_indicators_learned_from_the_training_fold(spark, d
     seen_levels = np.unique(x[~held_out, 1])
     explicit = training_set(spark, np.column_stack([x[:, 0], x[:, 1:] == seen_levels]), y)
     numbered = replace(training_set(spark, x, y), n_levels={"x1": 10})
-    scores = [
-        by_row_id(Trees.fit(d, [TreeSetting(max_depth=4)], [0]).predict_with(d.real_rows, 0))["score"]
-        for d in (explicit, numbered)
-    ]
-    np.testing.assert_allclose(*scores)
+
+    def scores(encoded):
+        tree = Trees.fit(encoded, [TreeSetting(max_depth=4)], folds=[0])
+        return by_row_id(tree.predict_with(encoded.real_rows, fold=0))["score"]
+
+    np.testing.assert_allclose(scores(numbered), scores(explicit))
 
 
-def test_a_forest_too_large_to_broadcast_behaves_like_one_held_whole(spark, data, tmp_path, request):
+def test_a_forest_too_large_to_broadcast_scores_the_same(spark, data, tmp_path, request):
     settings = [ForestSetting(n_trees=4), ExtraTreesSetting(n_trees=3, max_depth=9)]
     whole = Trees.fit(data, settings, [0, 1])
     rows = data.real_rows.where("fold < 2")
@@ -106,8 +103,10 @@ def test_random_thresholds_are_uniform_over_the_range_not_over_the_rows(spark):
     assert np.quantile(thresholds, [0.25, 0.5, 0.75]) == pytest.approx([0.25, 0.5, 0.75], abs=0.1)
 
 
-def test_bootstrap_weights_are_poisson_and_differ_between_trees():
-    rows = np.arange(200_000, dtype=np.uint64)
-    first, second = (bootstrap_weights(rows, np.array([seed], np.uint64)) for seed in (1, 2))
-    assert [first.mean(), first.var(), (first == 0).mean()] == pytest.approx([1, 1, 0.368], abs=0.02)
+@pytest.mark.parametrize("copies", [1, 31, 1000])
+def test_bootstrap_weights_are_poisson_and_differ_between_trees(copies):
+    rows = np.full(200_000, copies), np.arange(200_000, dtype=np.uint64)
+    first, second = (bootstrap_weights(*rows, np.array([seed], np.uint64)) for seed in (1, 2))
+    assert [first.mean(), first.var()] == pytest.approx([copies, copies], rel=0.02)
+    assert (first == 0).mean() == pytest.approx(np.exp(-copies), abs=0.02)
     assert abs(np.corrcoef(first, second)[0, 1]) < 0.01
