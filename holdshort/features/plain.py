@@ -7,15 +7,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.features.engineered import Preparation, labelled_history
+from holdshort.functions.scalars import recode
 from holdshort.models.base import TrainingSet
 from holdshort.operators.imputation import FillValues, fill_missing
-from holdshort.operators.layout import Feature, FeatureLayout
+from holdshort.operators.joins import Lookup
+from holdshort.operators.layout import Feature, FeatureLayout, replace_levels
 from holdshort.sources.tables import LABEL, ROW_ID
+from holdshort.sources.versions import Version
 
 PLAIN_NUMERIC = ("dep_time", "duration")
 PLAIN_CATEGORICAL = ("airline", "airport_from", "airport_to", "day_of_week")
 
 
+@dataclass(frozen=True)
+class LevelNumbers:
+    """Plain features with each category as a level number; `names` has the indicators by column.
+
+    The numbers are mere names for the levels. A tree makes indicators only of the levels that it
+    finds in its own training rows, so every fold's fit learns its encoding anew, and a level that
+    it has not seen sets none of its indicators.
+    """
+
+    fills: FillValues
+    numbers: Lookup
+    names: Mapping[str, Sequence[str]]
+
+    def matrix(self, rows: DataFrame, id_column: str, keep: Sequence[str] = ()) -> DataFrame:
+        """The id, the `keep` columns and the features; new levels share one spare number."""
+        rows = fill_missing(rows, self.fills)
+        rows = replace_levels(rows, list(self.names), self.numbers, "number", id_column)
+        spare = {column: len(levels) for column, levels in self.names.items()}
+        return rows.fillna(spare).select(id_column, *keep, *PLAIN_NUMERIC, *self.names)
+
+    def training_set(self, history: DataFrame) -> TrainingSet:
+        """Labelled flights in folds, ready for trees."""
+        rows = self.matrix(history, ROW_ID, [LABEL])
+        data = TrainingSet.of(rows, [*PLAIN_NUMERIC, *self.names], ROW_ID, LABEL)
+        return replace(data, n_levels={c: len(levels) + 1 for c, levels in self.names.items()})
+
+    def save(self, version: Version) -> None:
+        """Store the preparation, so that it can be applied without the history."""
+        version.write("levels", self.numbers.table)
+        version.notes["levels"] = {"fills": self.fills, "names": self.names}
+
+    @classmethod
+    def load(cls, version: Version) -> "LevelNumbers":
+        """The preparation that `save` stored."""
+        return cls(numbers=Lookup.of_stored(version.read("levels")), **version.notes["levels"])
+
+
 @dataclass(frozen=True)
 class PlainFeatures:
     """The imputed, labelled history and the wide one-hot layout learned from it."""
@@ -26,6 +66,7 @@ class PlainFeatures:
 
     @classmethod
     def fit(cls, flights: DataFrame) -> "PlainFeatures":
+        """Learn the fill values from all flights and the levels from the labelled ones."""
         history, fills = labelled_history(flights)
         layout = FeatureLayout.fit(history, PLAIN_NUMERIC, PLAIN_CATEGORICAL, LABEL)
         return cls(history, fills, layout)
@@ -42,19 +83,16 @@ class PlainFeatures:
         renamed = [replace(feature, name=f"x{i}") for i, feature in enumerate(features)]
         return Preparation(columns=(), fills=self.fills).for_model(renamed)
 
-    def for_trees(self) -> tuple[TrainingSet, Mapping[str, Sequence[str]]]:
-        """The history with each category as a level number, and the indicator names by column.
-
-        The numbers are mere names for the levels. A tree makes indicators only of the levels that
-        it finds in its own training rows, so every fold's fit learns its encoding anew, and a
-        level that it has not seen sets none of its indicators.
-        """
+    def level_numbers(self) -> LevelNumbers:
+        """The preparation for trees, which need no indicator columns to be spelled out."""
         features = self.layout.model_features()
         columns = [feature.column for feature in features]
-        names = {c: [f.name for f in features if f.column == c] for c in PLAIN_CATEGORICAL}
-        names = {column: levels for column, levels in names.items() if levels}
-        rows = self.layout.with_indicator_numbers(self.history, ROW_ID).withColumns(
-            {column: F.col(column) - columns.index(column) for column in names}
+        occurring = [column for column in PLAIN_CATEGORICAL if column in columns]
+        names = {c: [f.name for f in features if f.column == c] for c in occurring}
+        first_index = recode("column_name", {c: columns.index(c) for c in occurring})
+        numbers = self.layout.features.view(
+            lambda table: table.where("is_indicator").select(
+                "column_name", "level", (F.col("feature_index") - first_index).alias("number")
+            )
         )
-        data = TrainingSet.of(rows, [*PLAIN_NUMERIC, *names], ROW_ID, LABEL)
-        return replace(data, n_levels={c: len(levels) for c, levels in names.items()}), names
+        return LevelNumbers(self.fills, numbers, names)

@@ -5,7 +5,7 @@ Under each model's name a run stores its `trials`, the `winner`, held-out `predi
 kept in `<output>/trials`, so a run that is started again after a stop does not repeat them.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import TypeVar
 
@@ -21,7 +21,7 @@ from holdshort.functions.scalars import is_binary
 from holdshort.jobs.load import read_flights, write_load_report
 from holdshort.jobs.presets import FULL, Contender, Contenders
 from holdshort.jobs.scoring import save_model
-from holdshort.models.base import ALL_ROWS, Models, TrainingSet
+from holdshort.models.base import ALL_ROWS, TrainingSet
 from holdshort.models.search import Search
 from holdshort.models.trees import Trees
 from holdshort.operators import selection
@@ -51,9 +51,27 @@ def write_evaluation(version: Version, name: str, predictions: DataFrame) -> Dat
     return stored
 
 
+def _explain_tree(
+    version: Version, name: str, tree: Trees, level_names: Mapping[str, Sequence[str]]
+) -> None:
+    shares = [
+        (feature, share)
+        for column, by_level in zip(tree.features, tree.importances().tolist())
+        for feature, share in zip(level_names.get(column, [column]), by_level)
+    ]
+    importances = small_table(version.spark, shares, "feature string, importance double")
+    nodes = in_flight_terms(tree.node_table(version.spark, level_names))
+    version.write_all({f"{name}/nodes": nodes, f"{name}/importances": importances})
+
+
 def _tune_and_report(
-    version: Version, output_folder: str, data: TrainingSet, name: str, contender: Contender
-) -> Models:
+    version: Version,
+    output_folder: str,
+    data: TrainingSet,
+    name: str,
+    contender: Contender,
+    level_names: Mapping[str, Sequence[str]] | None = None,
+) -> None:
     store = VersionedFolder(version.spark, f"{output_folder}/trials/{name}")
     search = Search(contender.family, data, contender.settings, store)
 
@@ -61,14 +79,15 @@ def _tune_and_report(
         predictions, setting = search.held_out_predictions(), str(search.best.setting)
         write_evaluation(version, name, predictions.withColumn("setting", F.lit(setting)))
 
-    def refit() -> Models:
+    def refit() -> None:
         model = search.refit()
         save_model(version, name, model)
-        return model
+        if isinstance(model, Trees) and len(model.trees) == 1:
+            _explain_tree(version, name, model, level_names or {})
 
     trials = search.table()
     tables = {f"{name}/trials": trials, f"{name}/winner": trials.where("is_best")}
-    return concurrently(version.spark, [refit, report, lambda: version.write_all(tables)])[0]
+    concurrently(version.spark, [refit, report, lambda: version.write_all(tables)])
 
 
 def write_importances(version: Version, candidates: FeatureCandidates, k: int | None) -> DataFrame:
@@ -83,6 +102,24 @@ def write_importances(version: Version, candidates: FeatureCandidates, k: int |
     return ranking
 
 
+def _selected_training_set(
+    version: Version, candidates: FeatureCandidates, n_features: int | None
+) -> TrainingSet:
+    names = selection.select_by_importance(candidates.importances, n_features)
+    actions = [
+        lambda: TrainingSet.of(candidates.matrix(names), names, ROW_ID, LABEL),
+        lambda: write_importances(version, candidates, n_features),
+        lambda: candidates.preparation(names).save(version),
+    ]
+    return concurrently(version.spark, actions)[0]
+
+
+def _describe_history(version: Version, imputed: DataFrame) -> None:
+    history = imputed.where(is_binary(LABEL))
+    version.write("extreme_routes", most_and_least_delayed(route_statistics(history)))
+    version.write("delay_rates", delay_rates(history, ["dep_hour", "time_of_day"]))
+
+
 def classify(
     spark: SparkSession,
     source: DataFrame | str,
@@ -101,33 +138,19 @@ def classify(
     with VersionedFolder(spark, output_folder).publish() as version:
         flights = read_flights(version, source)
         candidates = _with_load_report(version, flights, partial(FeatureCandidates, groups=groups))
-
-        def describe_history() -> None:
-            history = fill_missing(flights.where(is_binary(LABEL)), candidates.fills)
-            version.write("extreme_routes", most_and_least_delayed(route_statistics(history)))
-            version.write("delay_rates", delay_rates(history, ["dep_hour", "time_of_day"]))
-
-        def select_features() -> TrainingSet:
-            names = selection.select_by_importance(candidates.importances, n_features)
-            data = TrainingSet.of(candidates.matrix(names), names, ROW_ID, LABEL)
-            return data.balanced([ALL_ROWS, *data.folds]) if balance else data
-
-        def run(name: str) -> None:
-            model = _tune_and_report(version, output_folder, data, name, contenders[name])
-            if isinstance(model, Trees) and len(model.trees) == 1:
-                version.write(f"{name}/nodes", in_flight_terms(model.node_table(spark)))
-
-        data, _ = concurrently(spark, [select_features, describe_history])
-        concurrently(
+        data, _ = concurrently(
             spark,
             [
-                *[partial(run, name) for name in contenders],
-                lambda: write_importances(version, candidates, n_features),
-                lambda: candidates.preparation(data.features).save(version),
+                partial(_selected_training_set, version, candidates, n_features),
+                partial(_describe_history, version, fill_missing(flights, candidates.fills)),
             ],
         )
+        if balance:
+            data = data.balanced([ALL_ROWS, *data.folds])
+        run = partial(_tune_and_report, version, output_folder, data)
+        concurrently(spark, [partial(run, *contender) for contender in contenders.items()])
         if len(contenders) > 1:
-            version.write("metrics", version.read_together([f"{n}/metrics" for n in contenders]))
+            version.write("metrics", version.read_together(f"{n}/metrics" for n in contenders))
     return version
 
 
@@ -141,25 +164,12 @@ def classify_by_one_hot_tree(
 
     Each fit makes indicators only of the levels in its own training rows.
     """
-    name = "one_hot_tree"
     with VersionedFolder(spark, output_folder).publish() as version:
         plain = _with_load_report(version, read_flights(version, source), PlainFeatures.fit)
-        data, level_names = plain.for_trees()
-        tree = _tune_and_report(version, output_folder, data, name, contender)
-        importances = [
-            (feature, share)
-            for column, shares in zip(data.features, tree.importances().tolist())
-            for feature, share in zip(level_names.get(column, [column]), shares)
-        ]
-        version.notes.update(fills=plain.fills, levels=level_names)
-        version.write_all(
-            {
-                f"{name}/nodes": in_flight_terms(tree.node_table(spark, level_names)),
-                f"{name}/importances": small_table(
-                    spark, importances, "feature string, importance double"
-                ),
-            }
-        )
+        levels = plain.level_numbers()
+        levels.save(version)
+        data = levels.training_set(plain.history)
+        _tune_and_report(version, output_folder, data, "one_hot_tree", contender, levels.names)
     return version
 
 

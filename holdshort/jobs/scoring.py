@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdshort.cluster import concurrently
 from holdshort.features.engineered import CORE_FEATURES, Preparation, core_matrix
+from holdshort.features.plain import LevelNumbers
 from holdshort.functions.scalars import is_binary
 from holdshort.jobs.load import read_flights
 from holdshort.models.base import Models, Setting, TrainingSet
@@ -51,7 +52,7 @@ def save_model(version: Version, name: str, model: Models) -> None:
 class DelayModel:
     """A preparation and a classifier: all that is needed to score a raw flight record."""
 
-    preparation: Preparation
+    preparation: Preparation | LevelNumbers
     classifier: Models
 
     @classmethod
@@ -72,7 +73,8 @@ class DelayModel:
         if name not in families:
             raise ValueError(f"Name one of the models in {model_folder}: {sorted(families)}.")
         classifier = _FAMILIES[families[name]].load(version, f"{name}/model")
-        return cls(Preparation.load(version), classifier)
+        preparation = LevelNumbers if "levels" in version.tables else Preparation
+        return cls(preparation.load(version), classifier)
 
     def score(self, flights: DataFrame, id_column: str, keep: Sequence[str] = ()) -> DataFrame:
         """Each flight's delay probability and prediction, whatever it lacks or has that is new."""

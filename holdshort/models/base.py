@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.cluster import checkpoint
-from holdshort.functions.scalars import DEFAULT_SEED, is_finite, quoted, random_fraction
-from holdshort.operators.blocks import as_matrix
+from holdshort.functions.scalars import DEFAULT_SEED, is_finite, quoted, random_fraction, sql_double
+from holdshort.operators.blocks import as_lists, as_matrix
 from holdshort.operators.folds import N_FOLDS, shuffled_folds
 from holdshort.operators.ordering import Numbered
 from holdshort.operators.oversampling import synthetic_rows
@@ -115,8 +115,8 @@ class TrainingSet:
             sizes[label] += n if trains & training_bit(fold) else 0
         return sizes
 
-    def sample(self, folds: Sequence[int], size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Features and `trains` of about `size` training rows, in a repeatable random order."""
+    def samples(self, folds: Sequence[int], size: int) -> dict[int, np.ndarray]:
+        """Of a repeatable sample of about `size` rows, those that each fold's model learns from."""
         drawn = self.rows_training(folds).select(
             random_fraction("model sample", DEFAULT_SEED, "row_id").alias("_draw"),
             "trains",
@@ -124,7 +124,8 @@ class TrainingSet:
         )
         share = size / max(self.n_rows, 1)
         table = drawn.where(F.col("_draw") < share).toArrow().sort_by("_draw")
-        return as_matrix(table.columns[2:]), table["trains"].to_numpy()
+        x, trains = as_matrix(table.columns[2:]), table["trains"].to_numpy()
+        return {fold: x[trains & training_bit(fold) != 0] for fold in folds}
 
     def balanced(self, folds: Sequence[int]) -> "TrainingSet":
         """The set with the minority oversampled, separately for each model holding out `folds`."""
@@ -202,6 +203,16 @@ def training_rows_by_fold(data: TrainingSet, folds: Sequence[int]) -> DataFrame:
     return each_model.where("trains & shiftleft(1, fold + 1) != 0").drop("trains")
 
 
+def constants_of_fold(names: Sequence[str], by_fold: Mapping[int, Sequence[Sequence]]) -> str:
+    """SQL for the parameters of the row's `fold`: an array with a struct per setting."""
+
+    def struct(values: Sequence[float | None]) -> str:
+        return f"struct({', '.join(f'{sql_double(v)} AS {n}' for n, v in zip(names, values))})"
+
+    entries = [f"{fold}, array({', '.join(map(struct, rows))})" for fold, rows in by_fold.items()]
+    return f"map({', '.join(entries)})[fold]"
+
+
 def with_outputs(
     rows: DataFrame,
     features: Sequence[str],
@@ -217,12 +228,11 @@ def with_outputs(
         values = np.empty((len(x), n_settings))
         for held_out in np.unique(folds):
             values[folds == held_out] = outputs(int(held_out), x[folds == held_out])
-        offsets = np.arange(0, values.size + 1, n_settings, dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, values.ravel())
+        return as_lists(np.full(len(x), n_settings), values.ravel())
 
     return rows.select("*", F.posexplode(evaluate("fold", *features)).alias("setting_no", name))
 
 
-def with_prediction(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Add `prediction`: 1 where the score exceeds the threshold."""
-    return scored.selectExpr("*", f"int(score > {threshold!r}D) AS prediction")
+def with_prediction(scored: DataFrame) -> DataFrame:
+    """Add `prediction`: 1 where the score exceeds one half."""
+    return scored.selectExpr("*", "int(score > 0.5) AS prediction")

@@ -4,15 +4,14 @@ One aggregation yields the moments of every fold and label. Each model's paramet
 those, so a whole cross-validated search costs one pass to fit and one to score.
 """
 
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from holdshort.cluster import small_table
 from holdshort.functions.probability import flush_to_zero
 from holdshort.functions.scalars import quoted
 from holdshort.models.base import (
@@ -20,6 +19,7 @@ from holdshort.models.base import (
     Models,
     Setting,
     TrainingSet,
+    constants_of_fold,
     training_bit,
     with_prediction,
 )
@@ -74,7 +74,7 @@ class NaiveBayes(Models):
     """Scores are null unless training saw both labels and a feature that varies."""
 
     features: Sequence[str]
-    parameters: Sequence[Sequence]
+    parameters: Mapping[int, Sequence[Sequence[float | None]]]
 
     @classmethod
     def fit(
@@ -86,30 +86,28 @@ class NaiveBayes(Models):
             F.expr(f"array({', '.join(f'avg({name})' for name in names)}) AS means"),
             F.expr(f"array({', '.join(f'var_pop({name})' for name in names)}) AS variances"),
         )
-        groups, parameters = sorted(moments.collect()), []
+        groups, parameters = sorted(moments.collect()), {}
         for fold in folds:
             training = [group for group in groups if group.trains & training_bit(fold)]
-            for setting_no, setting in enumerate(settings):
-                parameters.append([fold, setting_no, *_log_odds(training, setting, len(names))])
+            parameters[fold] = [_log_odds(training, setting, len(names)) for setting in settings]
         return cls(data.features, parameters)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        columns = [f"_{part}{i}" for i in range(len(self.features)) for part in "mab"]
-        schema = "fold int, setting_no int, _constant double"
-        schema += "".join(f", {name} double" for name in columns)
-        models = small_table(rows.sparkSession, self.parameters, schema)
+        names = ["constant", *(f"{part}{i}" for i in range(len(self.features)) for part in "mab")]
+        models = f"posexplode({constants_of_fold(names, self.parameters)}) AS (setting_no, _p)"
         terms = "".join(
-            f" + (_a{i} * ({name} - _m{i}) + _b{i}) * ({name} - _m{i})"
+            f" + (_p.a{i} * ({name} - _p.m{i}) + _p.b{i}) * ({name} - _p.m{i})"
             for i, name in enumerate(map(quoted, self.features))
         )
-        score = F.expr(f"1 / (1 + exp(-(_constant{terms}))) AS score")
-        scored = rows.join(F.broadcast(models), "fold").select(*rows.columns, "setting_no", score)
+        score = F.expr(f"1 / (1 + exp(-(_p.constant{terms}))) AS score")
+        scored = rows.selectExpr("*", models).select(*rows.columns, "setting_no", score)
         flushed = scored.withColumn("score", F.expr(flush_to_zero("score", SMALLEST_SCORE)))
         return with_prediction(flushed)
 
     def save(self, version: Version, name: str) -> None:
-        version.notes[name] = asdict(self)
+        version.notes[name] = {"features": self.features, "folds": list(self.parameters.items())}
 
     @classmethod
     def load(cls, version: Version, name: str) -> Self:
-        return cls(**version.notes[name])
+        notes = version.notes[name]
+        return cls(notes["features"], dict(notes["folds"]))

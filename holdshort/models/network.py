@@ -8,7 +8,7 @@ the results. Only weights leave the tasks, once per pass for all folds and setti
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import Self
 
 import numpy as np
@@ -25,10 +25,11 @@ from holdshort.models.base import (
     with_outputs,
     with_prediction,
 )
-from holdshort.operators.blocks import Blocks, packed_blocks
+from holdshort.operators.blocks import packed_blocks
 from holdshort.sources.versions import Version
 
 _BATCH_SIZE = 256
+_CENTRE_SAMPLE_SIZE = 2000
 _LEARNING_RATE = 0.01
 # A small block is gone through several times, up to a limit, to make an averaging step worthwhile.
 _WANTED_STEPS, _MAX_REPEATS = 60, 5
@@ -124,35 +125,34 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
 
 
-def _train(blocks: Blocks, fits: Sequence[tuple[int, Network]]) -> list[np.ndarray]:
-    """The weights of each (held-out fold, network) at the lowest training loss reached."""
-    current = {i: network.initial_weights() for i, (_, network) in enumerate(fits)}
-    best = [(np.inf, weights) for weights in current.values()]
-
-    def weighted_results(x: np.ndarray, y: np.ndarray, trains: np.ndarray) -> np.ndarray:
-        results = []
-        for i, weights in current.items():
-            fold, network = fits[i]
-            mine = trains & training_bit(fold) != 0
-            log_odds = network.outputs(weights.astype(np.float32), x[mine])[-1].ravel()
-            loss = (np.logaddexp(0, log_odds) - y[mine] * log_odds).sum(dtype=float)
-            improved = network.improved(weights, x[mine], y[mine], visit) if mine.any() else weights
-            results += [[mine.sum(), loss], mine.sum() * improved]
-        return np.concatenate(results)
-
-    visit = 0
-    while current:
-        visit += 1
-        ends = np.cumsum([2 + len(weights) for weights in current.values()])
-        for i, totals in zip(list(current), np.split(blocks.sum(weighted_results), ends)):
-            setting, loss = fits[i][1].setting, totals[1] / totals[0]
-            gain = best[i][0] - loss
-            if gain > 0:
-                best[i] = (loss, current[i])
-            current[i] = totals[2:] / totals[0]
-            if not gain >= setting.tolerance or visit * _MAX_REPEATS > setting.max_passes:
-                del current[i]
-    return [weights for _, weights in best]
+class _Fit:
+    """The training of one network. It ends with the weights of the lowest training loss seen."""
+
+    def __init__(self, network: Network, fold: int, centre: np.ndarray):
+        self.network, self.bit, self.centre = network, training_bit(fold), centre
+        self.weights = self.trial = network.initial_weights()
+        self.loss, self.visits, self.is_done = np.inf, 0, False
+
+    def sums(self, x: np.ndarray, label: np.ndarray, trains: np.ndarray) -> np.ndarray:
+        """A block's rows, their loss under the trial weights, and rows x the improved weights."""
+        mine = trains & self.bit != 0
+        if not mine.any():
+            return np.zeros(2 + len(self.trial))
+        x, y = (x[mine] - self.centre).astype(np.float32), label[mine].astype(np.float32)
+        log_odds = self.network.outputs(self.trial.astype(np.float32), x)[-1].ravel()
+        loss = (np.logaddexp(0, log_odds) - y * log_odds).sum(dtype=float)
+        improved = self.network.improved(self.trial, x, y, self.visits)
+        return np.concatenate([[len(y), loss], len(y) * improved])
+
+    def advance(self, sums: np.ndarray) -> None:
+        """Judge the trial weights, and average the blocks' results into the next."""
+        setting, loss = self.network.setting, sums[1] / sums[0]
+        gain = self.loss - loss
+        if gain > 0:
+            self.loss, self.weights = loss, self.trial
+        self.trial, self.visits = sums[2:] / sums[0], self.visits + 1
+        out_of_passes = self.visits * _MAX_REPEATS > setting.max_passes
+        self.is_done = out_of_passes or not gain >= setting.tolerance
 
 
 @dataclass(frozen=True)
@@ -161,7 +161,7 @@ class NeuralNetworks(Models):
 
     features: Sequence[str]
     settings: Sequence[NetworkSetting]
-    centre: np.ndarray
+    centres: Mapping[int, np.ndarray]
     weights: Mapping[int, Sequence[np.ndarray]]
 
     @classmethod
@@ -171,26 +171,23 @@ class NeuralNetworks(Models):
         settings: Sequence[NetworkSetting],
         folds: Sequence[int] = (ALL_ROWS,),
     ) -> Self:
-        rows = data.rows_training(folds)
-        centre = np.array(rows.agg(*map(F.avg, data.features)).first(), dtype=np.float32)
-
-        def centred(x: np.ndarray, label: np.ndarray, trains: np.ndarray) -> list[np.ndarray]:
-            return [np.ascontiguousarray(x - centre, np.float32), label.astype(np.float32), trains]
-
-        fits = [(fold, Network(s, len(data.features))) for fold in folds for s in settings]
-        arrays = [data.features, "label", "trains"]
+        centres = {f: x.mean(axis=0) for f, x in data.samples(folds, _CENTRE_SAMPLE_SIZE).items()}
+        networks = [Network(setting, len(data.features)) for setting in settings]
+        fits = {f: [_Fit(network, f, centres[f]) for network in networks] for f in folds}
+        rows, arrays = data.rows_training(folds), [data.features, "label", "trains"]
         n_parts = data.fixed_part_count(least_rows=20 * _BATCH_SIZE)
-        with packed_blocks(rows, arrays, F.xxhash64("row_id"), n_parts, centred) as blocks:
-            trained = iter(_train(blocks, fits))
-        weights = {fold: [next(trained) for _ in settings] for fold in folds}
-        return cls(data.features, settings, centre, weights)
+        with packed_blocks(rows, arrays, F.xxhash64("row_id"), n_parts) as blocks:
+            blocks.iterate(chain.from_iterable(fits.values()))
+        weights = {fold: [fit.weights for fit in fits[fold]] for fold in folds}
+        return cls(data.features, settings, centres, weights)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         networks = [Network(setting, len(self.features)) for setting in self.settings]
-        centre, weights = self.centre, dict(self.weights)
+        centres, weights = dict(self.centres), dict(self.weights)
 
         def probabilities(fold: int, x: np.ndarray) -> np.ndarray:
-            log_odds = [net.outputs(w, x - centre)[-1] for net, w in zip(networks, weights[fold])]
+            centred = x - centres[fold]
+            log_odds = [net.outputs(w, centred)[-1] for net, w in zip(networks, weights[fold])]
             return _sigmoid(np.hstack(log_odds))
 
         return with_prediction(with_outputs(rows, self.features, probabilities, len(networks)))
@@ -199,13 +196,16 @@ class NeuralNetworks(Models):
         version.notes[name] = {
             "features": self.features,
             "settings": [asdict(setting) for setting in self.settings],
-            "centre": self.centre.tolist(),
+            "centres": [[fold, centre.tolist()] for fold, centre in self.centres.items()],
             "weights": [[f, [w.tolist() for w in of_fold]] for f, of_fold in self.weights.items()],
         }
 
     @classmethod
     def load(cls, version: Version, name: str) -> Self:
         notes = version.notes[name]
-        settings = [NetworkSetting(**setting) for setting in notes["settings"]]
-        weights = {fold: list(map(np.array, of_fold)) for fold, of_fold in notes["weights"]}
-        return cls(notes["features"], settings, np.array(notes["centre"]), weights)
+        return cls(
+            notes["features"],
+            [NetworkSetting(**setting) for setting in notes["settings"]],
+            {fold: np.array(centre) for fold, centre in notes["centres"]},
+            {fold: list(map(np.array, of_fold)) for fold, of_fold in notes["weights"]},
+        )

@@ -9,18 +9,20 @@ of passes for each fit.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import chain
 from typing import NamedTuple, Self
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdshort.cluster import small_table, task_count
+from holdshort.cluster import task_count
 from holdshort.models.base import (
     ALL_ROWS,
     Models,
     Setting,
     TrainingSet,
+    constants_of_fold,
     training_bit,
     training_rows_by_fold,
     with_outputs,
@@ -34,7 +36,8 @@ N_LANDMARKS = 100
 TOLERANCE = 0.004
 
 _MAX_PASSES = 200
-_ROWS_AT_ONCE = 2048
+# A block grows by the number of landmarks while it is worked on.
+_ROWS_PER_BLOCK = 4096
 _LEAST_SLOPE = 1e-9
 
 
@@ -91,18 +94,29 @@ class _Kernel(NamedTuple):
 
 
 class Machine(NamedTuple):
-    """One fitted classifier, with the true value of its objective."""
+    """One fitted classifier, the true value of its objective, and its calibration."""
 
     kernel: _Kernel
     weights: np.ndarray
     intercept: float
     objective: float
+    sigmoid: tuple[float, float] = (1.0, 0.0)
 
     def margins(self, x: np.ndarray) -> np.ndarray:
         """Decision values. Unlike BLAS, einsum gives equal rows exactly equal results."""
         values = self.kernel.values(x, lambda a, b: np.einsum("nd,md->nm", a, b))
         return np.einsum("nm,m->n", values, self.weights) + self.intercept
 
+    def to_json(self) -> dict:
+        kernel = self.kernel._replace(landmarks=self.kernel.landmarks.tolist())
+        return self._replace(kernel=kernel, weights=self.weights.tolist())._asdict()
+
+    @classmethod
+    def from_json(cls, stored: dict) -> "Machine":
+        name, gamma, landmarks = stored["kernel"]
+        kernel = _Kernel(name, gamma, np.array(landmarks))
+        return cls(**{**stored, "kernel": kernel, "weights": np.array(stored["weights"])})
+
 
 class _Descent:
     """The damped Newton iteration of one fit. The last parameter is the unpenalised intercept."""
@@ -114,8 +128,13 @@ class _Descent:
         self.size = len(self.centre) + 1
         self.point, self.step = np.zeros(self.size), np.zeros(self.size)
         self.rounding, self.rounded_objective = 1.0, np.inf
+        self.n_passes = 0
         self.machine: Machine | None = None
 
+    @property
+    def is_done(self) -> bool:
+        return self.machine is not None
+
     def sums(
         self, x: np.ndarray, label: np.ndarray, trains: np.ndarray, copies: np.ndarray
     ) -> np.ndarray:
@@ -134,6 +153,9 @@ class _Descent:
 
     def advance(self, sums: np.ndarray) -> None:
         """Take or shorten the proposed step, and finish once the duality gap is small."""
+        self.n_passes += 1
+        if self.n_passes > _MAX_PASSES:
+            raise RuntimeError(f"The support vector fit did not converge in {_MAX_PASSES} passes.")
         (rounded, hinge, dual), gradient, hessian = np.split(sums, [3, 3 + self.size])
         trial = self.point + self.step
         penalised = np.append(np.ones(self.size - 1), 0)
@@ -155,22 +177,6 @@ class _Descent:
             self.rounding /= 2.5
 
 
-def _descend(blocks: Blocks, descents: Sequence[_Descent]) -> None:
-    def sums(*arrays: np.ndarray) -> np.ndarray:
-        starts = range(0, len(arrays[0]), _ROWS_AT_ONCE)
-        runs = [[array[start : start + _ROWS_AT_ONCE] for array in arrays] for start in starts]
-        return np.concatenate([sum(descent.sums(*run) for run in runs) for descent in descents])
-
-    for _ in range(_MAX_PASSES):
-        ends = np.cumsum([3 + descent.size * (descent.size + 1) for descent in descents])
-        for descent, totals in zip(descents, np.split(blocks.sum(sums), ends)):
-            descent.advance(totals)
-        descents = [descent for descent in descents if descent.machine is None]
-        if not descents:
-            return
-    raise RuntimeError(f"The support vector fit did not converge in {_MAX_PASSES} passes.")
-
-
 def _value_variances(blocks: Blocks, folds: Sequence[int]) -> dict[int, float]:
     """Per held-out fold, the variance of all training values, whichever feature they belong to."""
 
@@ -188,7 +194,6 @@ class SupportVectorMachines(Models):
 
     features: Sequence[str]
     machines: Mapping[int, Sequence[Machine]]
-    sigmoids: Sequence[Sequence] = ()
 
     @classmethod
     def fit(
@@ -196,47 +201,44 @@ class SupportVectorMachines(Models):
     ) -> Self:
         if not all(all(data.class_sizes(fold)) for fold in folds):
             raise ValueError("A support vector classifier needs training rows of both labels.")
-        sample, sample_trains = data.sample(folds, 4 * N_LANDMARKS)
+        samples = data.samples(folds, 4 * N_LANDMARKS)
         rows, d = data.distinct_training(folds), len(data.features)
         n_parts = task_count(rows.sparkSession, data.n_rows, ROWS_PER_TASK)
         arrays = [data.features, "label", "trains", "copies"]
-        with packed_blocks(rows, arrays, F.xxhash64("row_id"), n_parts) as blocks:
+        key = F.xxhash64("row_id")
+        with packed_blocks(rows, arrays, key, n_parts, rows_per_block=_ROWS_PER_BLOCK) as blocks:
             needs_scale = any(setting.gamma == "scale" for setting in settings)
             variances = _value_variances(blocks, folds) if needs_scale else {}
             descents = {}
             for fold in folds:
-                landmarks = sample[sample_trains & training_bit(fold) != 0][:N_LANDMARKS]
+                landmarks = samples[fold][:N_LANDMARKS]
                 named = {"auto": 1 / d, "scale": 1 / (d * (variances.get(fold) or 1))}
                 descents[fold] = []
                 for setting in settings:
                     gamma = named.get(setting.gamma, setting.gamma)
                     kernel = _Kernel(setting.kernel, gamma, landmarks)
                     descents[fold].append(_Descent(kernel, setting.cost, fold))
-            _descend(blocks, [descent for of_fold in descents.values() for descent in of_fold])
+            blocks.iterate(chain.from_iterable(descents.values()))
         return cls(data.features, {f: [d.machine for d in descents[f]] for f in folds})
 
     def calibrated(self, data: TrainingSet, setting_no: int) -> Self:
         """Fit Platt's sigmoid for each fold's model on that model's own training rows."""
-        chosen = {fold: [machines[setting_no]] for fold, machines in self.machines.items()}
+        chosen = {fold: [of_fold[setting_no]] for fold, of_fold in self.machines.items()}
         margins = replace(self, machines=chosen)._margins(training_rows_by_fold(data, list(chosen)))
         fits = platt_calibration(margins.selectExpr("fold", "label", "margin AS score"), ["fold"])
-        sigmoids = [
-            (fit.fold, setting_no, max(fit.slope, _LEAST_SLOPE), fit.intercept)
-            for fit in fits.collect()
-        ]
-        return replace(self, sigmoids=sigmoids)
+        machines = {fold: list(of_fold) for fold, of_fold in self.machines.items()}
+        for fit in fits.collect():
+            sigmoid = (max(fit.slope, _LEAST_SLOPE), fit.intercept)
+            machines[fit.fold][setting_no] = chosen[fit.fold][0]._replace(sigmoid=sigmoid)
+        return replace(self, machines=machines)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        schema = "fold int, setting_no int, _slope double, _intercept double"
-        sigmoids = F.broadcast(small_table(rows.sparkSession, self.sigmoids, schema))
-        return (
-            self._margins(rows)
-            .join(sigmoids, ["fold", "setting_no"], "left")
-            .selectExpr(
-                "* EXCEPT (_slope, _intercept)",
-                "1 / (1 + exp(-nvl(_slope * margin + _intercept, margin))) AS score",
-                "int(margin > 0) AS prediction",
-            )
+        sigmoids = {fold: [m.sigmoid for m in of_fold] for fold, of_fold in self.machines.items()}
+        sigmoid = f"{constants_of_fold(['slope', 'intercept'], sigmoids)}[setting_no]"
+        return self._margins(rows).selectExpr(
+            "*",
+            f"1 / (1 + exp(-({sigmoid}.slope * margin + {sigmoid}.intercept))) AS score",
+            "int(margin > 0) AS prediction",
         )
 
     def _margins(self, rows: DataFrame) -> DataFrame:
@@ -249,18 +251,11 @@ class SupportVectorMachines(Models):
         return with_outputs(rows, self.features, margins, n_settings, "margin")
 
     def save(self, version: Version, name: str) -> None:
-        machines = [
-            [fold, kernel.name, kernel.gamma, kernel.landmarks.tolist(), weights.tolist(), *numbers]
-            for fold, of_fold in self.machines.items()
-            for kernel, weights, *numbers in of_fold
-        ]
-        version.notes[name] = [self.features, machines, self.sigmoids]
+        folds = [[fold, [m.to_json() for m in of_fold]] for fold, of_fold in self.machines.items()]
+        version.notes[name] = {"features": self.features, "folds": folds}
 
     @classmethod
     def load(cls, version: Version, name: str) -> Self:
-        features, stored, sigmoids = version.notes[name]
-        machines = {}
-        for fold, kernel_name, gamma, landmarks, weights, *numbers in stored:
-            kernel = _Kernel(kernel_name, gamma, np.array(landmarks))
-            machines.setdefault(fold, []).append(Machine(kernel, np.array(weights), *numbers))
-        return cls(features, machines, sigmoids)
+        notes = version.notes[name]
+        machines = {fold: list(map(Machine.from_json, stored)) for fold, stored in notes["folds"]}
+        return cls(notes["features"], machines)

@@ -9,6 +9,7 @@ rows together, and its subtrees are finished there. Depth thus costs no further
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,14 @@ from holdshort.cluster import checkpoint, task_count
 from holdshort.models.base import training_bit
 from holdshort.models.draws import bootstrap_weights
 from holdshort.models.tree_nodes import LEAF, OPEN, Splitter, Tally, route
-from holdshort.operators.blocks import ROWS_PER_TASK, Blocks, from_bytes, to_bytes, unpacked
+from holdshort.operators.blocks import (
+    ROWS_PER_TASK,
+    Blocks,
+    from_bytes,
+    places_by_value,
+    to_bytes,
+    unpacked,
+)
 
 # Crowns always reach this depth, so the top of a tree can be described without its subtrees.
 LEAST_CROWN_DEPTH = 3
@@ -35,6 +43,17 @@ _TALLIES_MERGED_AT_ONCE = 8
 KEYED_SCHEMA = "tree_no int, part int, arrays binary"
 
 
+class Block(NamedTuple):
+    """Distinct training rows. `codes` has their bins under the cut points of each of `folds`."""
+
+    folds: np.ndarray
+    codes: np.ndarray
+    label: np.ndarray
+    row_seeds: np.ndarray
+    trains: np.ndarray
+    copies: np.ndarray
+
+
 @dataclass
 class Tree:
     """One tree of the model for a fold and setting. Open nodes continue in subtrees."""
@@ -47,9 +66,10 @@ class Tree:
     def open_ids(self) -> np.ndarray:
         return np.flatnonzero(self.nodes["state"] == OPEN)
 
-    def rows_in(self, node_ids: np.ndarray, block: Sequence[np.ndarray]) -> list[np.ndarray]:
+    def rows_in(self, node_ids: np.ndarray, block: Block) -> list[np.ndarray]:
         """Place among `node_ids`, bins, label and weight of the block's training rows there."""
-        codes, label, row_seeds, trains, weight = block
+        folds, all_codes, label, row_seeds, trains, weight = block
+        codes = all_codes[folds.tolist().index(self.fold)]
         if self.splitter.setting.bootstrap:
             weight = bootstrap_weights(weight, row_seeds, self.nodes["seed"][:1])
         used = np.flatnonzero((weight > 0) & (trains & training_bit(self.fold) != 0))
@@ -76,10 +96,9 @@ def keyed_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, li
 
 def split_by(parts: np.ndarray, *arrays: np.ndarray) -> Iterator[tuple[int, list[np.ndarray]]]:
     """The arrays' rows for each value of `parts`."""
-    order = np.argsort(_narrowed(parts), kind="stable")
-    sizes = np.bincount(parts)
-    for part, end in zip(np.flatnonzero(sizes), np.cumsum(sizes[sizes > 0])):
-        yield part, [array.take(order[end - sizes[part] : end], axis=0) for array in arrays]
+    lowest = int(parts.min(initial=0))
+    for part, places in places_by_value(_narrowed(parts - lowest)).items():
+        yield lowest + int(part), [array.take(places, axis=0) for array in arrays]
 
 
 def _narrowed(counts: np.ndarray) -> np.ndarray:
@@ -137,7 +156,7 @@ def _decide(blocks: Blocks, trees: Sequence[Tree], wanted: Mapping[int, np.ndarr
         tallies = defaultdict(list)
         for block in unpacked(batches):
             for tree_no, tree in growing.items():
-                rows = tree.rows_in(wanted[tree_no], block)
+                rows = tree.rows_in(wanted[tree_no], Block(*block))
                 tally = tree.splitter.tally(tree.nodes[wanted[tree_no]], *rows)
                 tallies[tree_no] = [Tally.merged([*tallies[tree_no], tally])]
         for tree_no, (tally,) in tallies.items():
@@ -175,7 +194,7 @@ def grow_subtrees(blocks: Blocks, trees: Sequence[Tree], lot_rows: int) -> DataF
     def deal_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in unpacked(batches):
             for tree_no, tree in unfinished.items():
-                place, codes, label, weight = tree.rows_in(tree.open_ids(), block)
+                place, codes, label, weight = tree.rows_in(tree.open_ids(), Block(*block))
                 compact = [_narrowed(place), codes, label, _narrowed(weight)]
                 for part, arrays in split_by(lots_of(tree, lot_rows)[place], *compact):
                     yield keyed_batch(tree_no, part, *arrays)

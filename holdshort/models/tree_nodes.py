@@ -340,7 +340,7 @@ class Splitter:
         is_split = nodes["state"] == SPLIT
         splits = nodes[is_split]
         level = np.where(splits["is_level"], splits["bound"], 0)
-        gains = np.zeros((len(self.bins.cuts), self.bins.width))
+        gains = np.zeros((len(self.bins.cuts), self.bins.n_levels.max(initial=1)))
         decrease = own[is_split] - own[splits["left"]] - own[splits["left"] + 1]
         np.add.at(gains, (splits["feature"], level), decrease)
         return gains

@@ -13,16 +13,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdshort.cluster import checkpoint, small_table, task_count
+from holdshort.cluster import small_table, task_count
 from holdshort.functions.scalars import DEFAULT_SEED
-from holdshort.models.base import ALL_ROWS, Models, TrainingSet, with_outputs, with_prediction
+from holdshort.models.base import ALL_ROWS, Models, TrainingSet, with_prediction
+from holdshort.models.draws import scrambled
 from holdshort.models.tree_growth import (
-    KEYED_SCHEMA,
     LEAST_CROWN_DEPTH,
+    Block,
     Tree,
     grow_crowns,
     grow_subtrees,
-    keyed_batch,
     keyed_rows,
     lot_size,
     lots_of,
@@ -38,17 +38,10 @@ from holdshort.models.tree_nodes import (
     ForestSetting,
     Splitter,
     TreeSetting,
-    route,
-    scrambled,
 )
-from holdshort.operators.blocks import (
-    ROWS_PER_TASK,
-    as_matrix,
-    from_bytes,
-    packed_blocks,
-    to_bytes,
-)
-from holdshort.operators.joins import Lookup, broadcast_limit, salted_join
+from holdshort.models.tree_scoring import bins_by_fold, score_by_shuffle, score_in_place
+from holdshort.operators.blocks import ROWS_PER_TASK, from_bytes, packed_blocks, to_bytes
+from holdshort.operators.joins import Lookup, broadcast_limit
 from holdshort.sources.versions import Version
 
 TREE_GRID = TreeSetting.grid(
@@ -126,13 +119,15 @@ class Trees(Models):
     def fit(
         cls, data: TrainingSet, settings: Sequence[TreeSetting], folds: Sequence[int] = (ALL_ROWS,)
     ) -> Self:
-        sample, _ = data.sample(folds, _CUT_SAMPLE_SIZE)
-        bins = Bins.from_sample(sample, [data.n_levels.get(name, 0) for name in data.features])
-        trees = [tree for fold in folds for tree in _seedlings(data, bins, settings, fold)]
+        n_levels = [data.n_levels.get(name, 0) for name in data.features]
+        samples = data.samples(folds, _CUT_SAMPLE_SIZE)
+        bins = {fold: Bins.from_sample(samples[fold], n_levels) for fold in folds}
+        trees = [tree for fold in folds for tree in _seedlings(data, bins[fold], settings, fold)]
 
-        def binned(x: np.ndarray, label: np.ndarray, ids: np.ndarray, *rest: np.ndarray) -> list:
+        def binned(x: np.ndarray, label: np.ndarray, ids: np.ndarray, *rest: np.ndarray) -> Block:
             row_seeds = scrambled(ids.astype(np.uint64), DEFAULT_SEED)
-            return [bins.encode(x), label.astype(np.uint8), row_seeds, *rest]
+            codes = np.stack([of_fold.encode(x) for of_fold in bins.values()])
+            return Block(np.array(list(bins)), codes, label.astype(np.uint8), row_seeds, *rest)
 
         rows, lot_rows = data.distinct_training(folds), lot_size(data.n_rows)
         arrays = [data.features, "label", "row_id", "trains", "copies"]
@@ -150,80 +145,11 @@ class Trees(Models):
         whole = [_grafted(tree, lot_rows, lots) for tree, lots in zip(trees, by_tree)]
         return cls(data.features, whole, lot_rows)
 
-    @property
-    def _bins(self) -> Bins:
-        return self.trees[0].splitter.bins
-
     def predict(self, rows: DataFrame) -> DataFrame:
-        if self.subtrees is not None:
-            return with_prediction(self._scores_by_shuffle(rows))
-        trees, bins, n_settings = self.trees, self._bins, self.trees[-1].setting_no + 1
-        shares = [tree.splitter.positive_shares(tree.nodes) for tree in trees]
-
-        def mean_shares(fold: int, x: np.ndarray) -> np.ndarray:
-            codes = bins.encode(x)
-            totals, n_trees = np.zeros((n_settings, len(x))), np.zeros(n_settings)
-            for tree, share in zip(trees, shares):
-                if tree.fold == fold:
-                    totals[tree.setting_no] += share.take(route(tree.nodes, codes))
-                    n_trees[tree.setting_no] += 1
-            return totals.T / n_trees
-
-        return with_prediction(with_outputs(rows, self.features, mean_shares, n_settings))
-
-    def _scores_by_shuffle(self, rows: DataFrame) -> DataFrame:
-        """Send each distinct binned row down the crowns, then on to its subtrees."""
-        trees, bins, lot_rows = self.trees, self._bins, self.lot_rows
-        in_crown = -1
-
-        @F.arrow_udf("array<int>")
-        def binned(*columns: pa.Array) -> pa.Array:
-            codes = bins.encode(as_matrix(columns)).astype(np.int32)
-            offsets = np.arange(0, codes.size + 1, len(columns), dtype=np.int32)
-            return pa.ListArray.from_arrays(offsets, codes.ravel())
-
-        def through_crowns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                codes = batch["_bins"].flatten().to_numpy().reshape(len(batch), -1)
-                folds, ids = batch["fold"].to_numpy(), batch["_id"].to_numpy()
-                for tree_no, tree in enumerate(trees):
-                    mine = folds == tree.fold
-                    at = route(tree.nodes, codes[mine])
-                    part_of = np.full(len(tree.nodes), in_crown)
-                    part_of[tree.open_ids()] = lots_of(tree, lot_rows)
-                    for part, arrays in split_by(part_of[at] + 1, at, codes[mine], ids[mine]):
-                        yield keyed_batch(tree_no, part - 1, *arrays)
-
-        def through_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for tree_no, lot, arrays in keyed_rows(batches):
-                tree = trees[tree_no]
-                if len(arrays) == 1:
-                    (subtree,), root_ids = arrays, tree.open_ids()[lots_of(tree, lot_rows) == lot]
-                    continue
-                at, codes, ids = arrays
-                if lot == in_crown:
-                    leaves = tree.nodes[at]
-                else:
-                    leaves = subtree[route(subtree, codes, np.searchsorted(root_ids, at))]
-                setting_no = np.full(len(ids), tree.setting_no, dtype=np.int32)
-                share = tree.splitter.positive_shares(leaves)
-                yield pa.record_batch({"_id": ids, "setting_no": setting_no, "share": share})
-
-        keyed = checkpoint(rows.withColumn("_bins", binned(*self.features)))
-        distinct = keyed.select("fold", "_bins").distinct()
-        distinct = checkpoint(distinct.withColumn("_id", F.monotonically_increasing_id()))
-        visitors = distinct.mapInArrow(through_crowns, KEYED_SCHEMA).selectExpr("*", "1 AS turn")
-        scores = (
-            visitors.unionByName(self.subtrees.selectExpr("*", "0 AS turn"))
-            .repartition("tree_no", "part")
-            .sortWithinPartitions("tree_no", "part", "turn")
-            .mapInArrow(through_subtrees, "_id bigint, setting_no int, share double")
-            .groupBy("_id", "setting_no")
-            .agg(F.avg("share").alias("score"))
-        )
-        by_bins = distinct.join(scores, "_id").drop("_id")
-        salted = keyed.withColumn("_spread", F.xxhash64(*rows.columns))
-        return salted_join(salted, by_bins, ["fold", "_bins"], "_spread").drop("_bins", "_spread")
+        if self.subtrees is None:
+            return with_prediction(score_in_place(rows, self.features, self.trees))
+        scored = score_by_shuffle(rows, self.features, self.trees, self.subtrees, self.lot_rows)
+        return with_prediction(scored)
 
     def importances(self) -> np.ndarray:
         """Shares of the decrease in impurity, by feature and level; a number has only level 0."""
@@ -245,7 +171,8 @@ class Trees(Models):
         self, spark: SparkSession, level_names: Mapping[str, Sequence[str]] | None = None
     ) -> DataFrame:
         """The first tree down to depth 3. Node i sends values up to its threshold to node 2i."""
-        nodes, records, pending = self.trees[0].nodes, [], [(1, 0)]
+        nodes, cuts = self.trees[0].nodes, self.trees[0].splitter.bins.cuts
+        records, pending = [], [(1, 0)]
         for node_id, place in pending:
             node, name, threshold = nodes[place], None, None
             if node["state"] == SPLIT and node["depth"] < LEAST_CROWN_DEPTH:
@@ -254,7 +181,7 @@ class Trees(Models):
                 if node["is_level"]:
                     name, threshold = level_names[name][node["bound"]], 0.5
                 else:
-                    threshold = self._bins.cuts[node["feature"]][node["bound"] - 1]
+                    threshold = cuts[node["feature"]][node["bound"] - 1]
             counts = node["counts"].astype(int)
             records.append((node_id, node["depth"], name, threshold, *counts))
         return small_table(
@@ -273,12 +200,15 @@ class Trees(Models):
             version.write(f"{name}_subtrees", self.subtrees)
         version.notes[name] = {
             "features": self.features,
-            "cuts": [cuts.tolist() for cuts in self._bins.cuts],
-            "n_levels": self._bins.n_levels.tolist(),
+            "bins": [
+                [fold, [cuts.tolist() for cuts in bins.cuts], bins.n_levels.tolist()]
+                for fold, bins in bins_by_fold(self.trees).items()
+            ],
             "lot_rows": self.lot_rows,
             "trees": [
                 {
-                    "model": [tree.fold, tree.setting_no],
+                    "fold": tree.fold,
+                    "setting_no": tree.setting_no,
                     "setting": asdict(tree.splitter.setting),
                     "features": tree.splitter.features.tolist(),
                     "class_weights": tree.splitter.class_weights,
@@ -290,11 +220,11 @@ class Trees(Models):
     @classmethod
     def load(cls, version: Version, name: str) -> Self:
         notes, trees = version.notes[name], []
-        bins = Bins(notes["cuts"], notes["n_levels"])
+        bins = {fold: Bins(cuts, n_levels) for fold, cuts, n_levels in notes["bins"]}
         for tree, (_, packed) in zip(notes["trees"], sorted(version.read(name).collect())):
             setting, usable = TreeSetting(**tree["setting"]), np.array(tree["features"])
-            splitter = Splitter(setting, bins, usable, tree["class_weights"])
-            trees.append(Tree(*tree["model"], splitter, *from_bytes(packed)))
+            splitter = Splitter(setting, bins[tree["fold"]], usable, tree["class_weights"])
+            trees.append(Tree(tree["fold"], tree["setting_no"], splitter, *from_bytes(packed)))
         subtrees = f"{name}_subtrees"
         stored = version.read(subtrees) if subtrees in version.tables else None
         return cls(notes["features"], trees, notes["lot_rows"], stored)

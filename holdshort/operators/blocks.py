@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,18 @@ def as_matrix(columns: Iterable[pa.Array | pa.ChunkedArray]) -> np.ndarray:
     return np.array([column.to_numpy(zero_copy_only=False) for column in columns], dtype=float).T
 
 
+def as_lists(lengths: np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArray:
+    """Values cut into consecutive lists of the given lengths."""
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), values)
+
+
+def places_by_value(values: np.ndarray) -> dict:
+    """For each distinct value, the places at which it occurs."""
+    order = np.argsort(values, kind="stable")
+    runs = np.split(order, 1 + np.flatnonzero(np.diff(values[order]) != 0))
+    return {values[places[0]]: places for places in runs if len(places)}
+
+
 def _binary_batch(*arrays: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"arrays": pa.array([to_bytes(*arrays)], pa.binary())})
 
@@ -54,13 +67,30 @@ def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
             yield from_bytes(value.as_py())
 
 
-def _sum_per_task(blocks: DataFrame, term: Callable[..., np.ndarray]) -> DataFrame:
+def _sum_per_task(blocks: DataFrame, terms: Callable[..., Sequence[np.ndarray]]) -> DataFrame:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _binary_batch(np.asarray(sum(term(*arrays) for arrays in unpacked(batches))))
+        totals = None
+        for arrays in unpacked(batches):
+            values = terms(*arrays)
+            totals = values if totals is None else list(map(np.add, totals, values))
+        if totals is not None:
+            yield _binary_batch(*totals)
 
     return blocks.mapInArrow(add_up, "arrays binary")
 
 
+class IterativeFit(Protocol):
+    """A fit that alternates between summing over all rows and updating its parameters."""
+
+    is_done: bool
+
+    def sums(self, *block: np.ndarray) -> np.ndarray:
+        """One block's share of the sums. It runs in a task."""
+
+    def advance(self, sums: np.ndarray) -> None:
+        """Update the parameters from the sums over all blocks."""
+
+
 @dataclass(frozen=True)
 class Blocks:
     """A cached table with one row per block, in `n_parts` partitions."""
@@ -68,15 +98,30 @@ class Blocks:
     table: DataFrame
     n_parts: int
 
-    def sum(self, term: Callable[..., np.ndarray]) -> np.ndarray:
-        """The sum of `term(*arrays)` over all blocks, added up in a tree of tasks."""
-        sums, n_sums = _sum_per_task(self.table, term), self.n_parts
-        while n_sums > _FAN_IN:
-            n_sums = math.ceil(n_sums / _FAN_IN)
+    def sums(self, terms: Sequence[Callable[..., np.ndarray]]) -> list[np.ndarray]:
+        """For each term, the sum of `term(*block)` over all blocks, added up in a tree of tasks."""
+        partial = _sum_per_task(self.table, lambda *block: [term(*block) for term in terms])
+        n_partial = self.n_parts
+        while n_partial > _FAN_IN:
+            n_partial = math.ceil(n_partial / _FAN_IN)
             parent = F.expr(f"int(spark_partition_id() DIV {_FAN_IN})")
-            regrouped = sums.withColumn("parent", parent).repartitionById(n_sums, "parent")
-            sums = _sum_per_task(regrouped, lambda partial: partial)
-        return sum(from_bytes(packed)[0] for (packed,) in sums.collect())
+            regrouped = partial.withColumn("parent", parent).repartitionById(n_partial, "parent")
+            partial = _sum_per_task(regrouped, lambda *sums: sums)
+        collected = [from_bytes(packed) for (packed,) in partial.collect()]
+        if not collected:
+            raise ValueError("There are no rows to sum over.")
+        return [sum(parts) for parts in zip(*collected)]
+
+    def sum(self, term: Callable[..., np.ndarray]) -> np.ndarray:
+        """`sums` for a single term."""
+        return self.sums([term])[0]
+
+    def iterate(self, fits: Iterable[IterativeFit]) -> None:
+        """Run all fits to their end; those still under way share each pass."""
+        running = list(fits)
+        while running := [fit for fit in running if not fit.is_done]:
+            for fit, sums in zip(running, self.sums([fit.sums for fit in running])):
+                fit.advance(sums)
 
 
 @contextmanager
@@ -95,8 +140,7 @@ def packed_blocks(
     blocks do not depend on the input's layout and a lost one is rebuilt identically.
     """
 
-    def pack_block(batches: Sequence[pa.RecordBatch]) -> pa.RecordBatch:
-        table = pa.Table.from_batches(batches)
+    def pack_block(table: pa.Table) -> pa.RecordBatch:
         extracted = [
             table[a].to_numpy() if isinstance(a, str) else as_matrix(table[name] for name in a)
             for a in arrays
@@ -104,14 +148,15 @@ def packed_blocks(
         return _binary_batch(*convert(*extracted))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = []
+        rest = []
         for batch in batches:
-            pending.append(batch)
-            if sum(map(len, pending)) >= rows_per_block:
-                yield pack_block(pending)
-                pending = []
-        if pending:
-            yield pack_block(pending)
+            table = pa.Table.from_batches([*rest, batch])
+            while len(table) > rows_per_block:
+                yield pack_block(table[:rows_per_block])
+                table = table[rows_per_block:]
+            rest = table.to_batches()
+        if rest:
+            yield pack_block(pa.Table.from_batches(rest))
 
     columns = [name for a in arrays for name in ([a] if isinstance(a, str) else a)]
     table = (

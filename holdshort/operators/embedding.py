@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from holdshort.cluster import checkpoint, task_count
 from holdshort.functions.scalars import DEFAULT_SEED, is_finite, quoted, sql_double
+from holdshort.operators.blocks import places_by_value
 from holdshort.operators.cells import LARGEST_CELL, Cells, dealt_in_turn
 from holdshort.operators.joins import Lookup
-from holdshort.operators.kdtree import KdTree, places_by_value
+from holdshort.operators.kdtree import KdTree
 from holdshort.operators.neighbors import neighbor_graph
 
 _TURN_PER_SWEEP = math.radians(32)

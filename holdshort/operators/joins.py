@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from holdshort.cluster import checkpoint
 from holdshort.functions.scalars import quoted
@@ -47,14 +47,18 @@ def salted_join(
 def row_bytes(table: DataFrame) -> str:
     """SQL for about how much memory a row of `table` takes."""
 
-    def field_bytes(field: StructField) -> str:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            return f"16L + nvl(octet_length({quoted(field.name)}), 0)"
-        if isinstance(field.dataType, AtomicType):
-            return "8L"
-        return f"16L + 4L * nvl(octet_length(string({quoted(field.name)})), 0)"
-
-    return " + ".join(["16L", *map(field_bytes, table.schema)])
+    def size(value: str, data_type: DataType) -> str:
+        if isinstance(data_type, StructType):
+            fields = [size(f"{value}.{quoted(f.name)}", f.dataType) for f in data_type]
+            return " + ".join(["16L", *fields])
+        if isinstance(data_type, ArrayType):
+            element = size("element", data_type.elementType)
+            return f"nvl(aggregate({value}, 24L, (total, element) -> total + {element}), 8)"
+        if isinstance(data_type, (StringType, BinaryType, MapType)):
+            return f"16L + nvl(octet_length(string({value})), 0)"
+        return "8L"
+
+    return " + ".join(["16L", *(size(quoted(f.name), f.dataType) for f in table.schema)])
 
 
 @dataclass(frozen=True)

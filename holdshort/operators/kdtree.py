@@ -15,13 +15,6 @@ def minkowski(differences: Iterator[np.ndarray], p: float) -> np.ndarray:
     return sum(np.abs(difference) ** p for difference in differences) ** (1 / p)
 
 
-def places_by_value(values: np.ndarray) -> dict:
-    """For each distinct value, the places at which it occurs."""
-    order = np.argsort(values, kind="stable")
-    distinct, starts = np.unique(values[order], return_index=True)
-    return dict(zip(distinct, np.split(order, starts[1:])))
-
-
 @dataclass(frozen=True)
 class KdTree:
     """Nodes as parallel arrays. Children are `left` and `left + 1`; a leaf has `left` 0."""

@@ -32,6 +32,19 @@ class Feature:
         return F.when(F.col(self.column) == self.level, 1 / self.divisor).otherwise(0.0)
 
 
+def replace_levels(
+    rows: DataFrame, columns: Sequence[str], levels: Lookup, by: str, id_column: str
+) -> DataFrame:
+    """Replace each category by the column `by` of its row in a (column_name, level) table."""
+    for column in columns:
+        of_column = levels.table.where(F.col("column_name") == column)
+        numbers = Lookup(of_column.select(F.col("level").alias(column), by), levels.n_bytes)
+        as_text = rows.withColumn(column, F.col(column).cast("string"))
+        joined = numbers.attach(as_text, [column], id_column)
+        rows = joined.drop(column).withColumnRenamed(by, column)
+    return rows
+
+
 def _numbers(rows: DataFrame, numeric: Sequence[str], keep: str) -> DataFrame:
     """A row's numbers as (column_name, level, value), the level being empty."""
     doubles = rows.select(keep, *[F.col(column).cast("double") for column in numeric])
@@ -138,16 +151,6 @@ class FeatureLayout:
             "value / divisor AS value" if scaled else "value",
         )
 
-    def with_indicator_numbers(self, rows: DataFrame, id_column: str) -> DataFrame:
-        """The rows with each category replaced by its indicator's feature_index, or by null."""
-        for column in self.categorical:
-            levels = self.features.table.where(F.col("column_name") == column)
-            numbers = levels.select(F.col("level").alias(column), "feature_index")
-            as_text = rows.withColumn(column, F.col(column).cast("string"))
-            joined = Lookup(numbers, self.features.n_bytes).attach(as_text, [column], id_column)
-            rows = joined.drop(column).withColumnRenamed("feature_index", column)
-        return rows
-
     def model_features(self, names: Sequence[str] | None = None) -> list[Feature]:
         """The named features, or all, in matrix order."""
         table = self.features.table

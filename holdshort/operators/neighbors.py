@@ -2,17 +2,15 @@
 
 Space is cut into cells of equal population. Every query first searches its own cell, which bounds
 the distance to its k-th neighbour. Only the queries whose bound crosses a border are then sent to
-the cells beyond it. Copies of a point are reduced to the k that can win a tie, and a cell that
-draws too many queries is served by several tasks.
+the cells beyond it. Equal queries are asked once, equal candidates are reduced to the k that can
+win a tie, and a cell that draws too many queries is served by several tasks.
 """
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -20,16 +18,17 @@ from pyspark.sql import functions as F
 
 from holdshort.cluster import checkpoint, concurrently, small_table, task_count
 from holdshort.functions.scalars import quoted
-from holdshort.operators.blocks import as_matrix
+from holdshort.operators.blocks import as_lists
+from holdshort.operators.cell_search import CellSearch
 from holdshort.operators.cells import SMALLEST_CELL, Cells, dealt_in_turn
-from holdshort.operators.kdtree import KdTree, minkowski, places_by_value
+from holdshort.operators.joins import salted_join
 from holdshort.operators.ordering import top_per_group
 
 METRIC_POWERS = {"euclidean": 2.0, "manhattan": 1.0}
 WEIGHTINGS = ("uniform", "distance")
-# A vote must be won by more than rounding error; a tie goes to label 0.
-VOTE_THRESHOLD = 0.5 + 1e-9
 
+# A share this close to one half is a tie but for rounding.
+_TIED_VOTE = 1e-9
 _QUERIES_PER_TASK = 200_000
 _LEAF_SIZE = 96
 
@@ -44,91 +43,6 @@ def metric_power(metric: str) -> float:
     return METRIC_POWERS[metric]
 
 
-@dataclass(frozen=True)
-class _CellSearch:
-    """The work inside one task: some queries against the candidates of one cell."""
-
-    coordinates: Sequence[str]
-    carry: Sequence[str]
-    k: int
-    slack: float
-    cells: KdTree
-
-    def at_home(self, queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        """Search the queries' own cell, and list the other cells that could do better."""
-        found, radius = self._search(queries, candidates)
-        points = as_matrix(queries[name] for name in self.coordinates)
-        home, powers = queries["_cell"].to_numpy(), queries["_power"].to_numpy()
-        visitors, visited = [np.empty(0, int)], [np.empty(0, int)]
-        for p in np.unique(powers):
-            reach = np.where(powers == p, radius / (1 + self.slack), -1)
-            for cell, near in self.cells.leaves_within(points, reach, p):
-                visitors.append(near[home[near] != cell])
-                visited.append(np.full(len(visitors[-1]), cell))
-        visitors, visited = np.concatenate(visitors), np.concatenate(visited)
-        beyond = _lists(
-            np.bincount(visitors, minlength=len(points)),
-            pa.array(visited[np.argsort(visitors)], pa.int32()),
-        )
-        with_radius = queries.drop_columns("_radius").append_column("_radius", pa.array(radius))
-        return with_radius.append_column("neighbors", found).append_column("_beyond", beyond)
-
-    def away(self, queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        """Search a neighbouring cell, keeping only the queries that found something in reach."""
-        found, _ = self._search(queries, candidates)
-        return queries.append_column("neighbors", found).filter(np.diff(found.offsets) > 0)
-
-    def _search(self, queries: pa.Table, candidates: pa.Table) -> tuple[pa.ListArray, np.ndarray]:
-        candidates = candidates.sort_by(self.carry[0])
-        best = np.full((len(queries), self.k), complex(np.inf))
-        if len(queries) and len(candidates):
-            asked = queries.select([*self.coordinates, "_power", "_radius", "_mask"]).to_pandas()
-            question = asked.groupby(list(asked), sort=False).ngroup().to_numpy()
-            best = self._nearest(asked.drop_duplicates(), candidates)[question]
-
-        is_found = np.isfinite(best.real)
-        chosen = candidates.select(self.carry).take(best.imag[is_found].astype(np.int64))
-        fields = [pa.array(best.real[is_found]), *(c.combine_chunks() for c in chosen.columns)]
-        found = pa.StructArray.from_arrays(fields, ["distance", *self.carry])
-        return _lists(is_found.sum(axis=1), found), best.real[:, -1].copy()
-
-    def _nearest(self, asked: pd.DataFrame, candidates: pa.Table) -> np.ndarray:
-        """Each query's k best as distance + i * place, since complex numbers sort by both parts."""
-        queries, masks = asked[list(self.coordinates)].to_numpy(float), asked["_mask"].to_numpy()
-        points = as_matrix(candidates[name] for name in self.coordinates)
-        point_masks = candidates["_mask"].to_numpy()
-        leaves = KdTree.build(points, max(_LEAF_SIZE, 4 * self.k), is_sample=False)
-        members, home = places_by_value(leaves.leaf_of(points)), leaves.leaf_of(queries)
-        best = np.full((len(queries), self.k), complex(np.inf))
-        radius = asked["_radius"].to_numpy(copy=True)
-        reach = np.empty(len(queries))
-
-        def offer(leaf: int, near: np.ndarray, p: float) -> None:
-            places = members[leaf]
-            axes = zip(queries[near].T, points[places].T)
-            distances = minkowski((a[:, None] - b for a, b in axes), p)
-            eligible = masks[near, None] & point_masks[places] != 0
-            eligible &= distances <= radius[near, None]
-            improves = eligible.any(axis=1)
-            offers = np.where(eligible[improves], distances[improves], np.inf) + 1j * places
-            merged = np.partition(np.hstack([best[near[improves]], offers]), self.k - 1, axis=1)
-            best[near[improves]] = merged[:, : self.k]
-            radius[near] = np.minimum(radius[near], best[near, -1].real)
-            reach[near] = radius[near] / (1 + self.slack)
-
-        for p, group in places_by_value(asked["_power"].to_numpy()).items():
-            reach[:] = -1
-            for leaf, at_home in places_by_value(home[group]).items():
-                offer(leaf, group[at_home], p)
-            for leaf, near in leaves.leaves_within(queries, reach, p):
-                offer(leaf, near[home[near] != leaf], p)
-        return np.sort(best, axis=1)
-
-
-def _lists(lengths: np.ndarray, values: pa.Array) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), values)
-
-
 def nearest_neighbors(
     queries: DataFrame,
     candidates: DataFrame,
@@ -141,47 +55,46 @@ def nearest_neighbors(
 ) -> DataFrame:
     """Every query row once per `metric`, with `neighbors`: its k nearest candidates, nearest first.
 
-    Coordinates must be finite and no two query rows equal. A neighbour is a struct of `distance`
-    and the candidate's `carry` columns, the first of which is a unique id that breaks ties.
+    Coordinates must be finite, and the queries' first column is their id. A neighbour is a struct
+    of `distance` and the candidate's `carry` columns, the first being an id that breaks ties.
 
     With `mask`, an integer column on both sides, a candidate counts only for queries with which it
     shares a bit. A positive `slack` trades accuracy for speed (Arya et al., 1998): every returned
     distance is then at most 1 + slack times the true one of its rank.
     """
     spark = queries.sparkSession
-    mask_column = f"bigint({quoted(mask) if mask else 1}) AS _mask"
-    kept = map(quoted, dict.fromkeys([*carry, *coordinates]))
-    points = candidates.selectExpr(*kept, mask_column)
-    points = checkpoint(top_per_group(points, [*coordinates, "_mask"], carry[:1], k).drop("rank"))
+    position = [*coordinates, mask] if mask else list(coordinates)
+    described = candidates.select(*dict.fromkeys([*carry, *position]))
+    points = checkpoint(top_per_group(described, position, carry[:1], k).drop("rank"))
     n_points = points.count()
     cells = Cells.fit(points, coordinates, carry[0], n_points)
-    points, asked = concurrently(spark, [partial(cells.locate, side) for side in (points, queries)])
+    with_mask = f"bigint({quoted(mask) if mask else 1}) AS _mask"
+    sides = [side.selectExpr("*", with_mask) for side in (points, queries[position].distinct())]
+    points, asked = concurrently(spark, [partial(cells.locate, side) for side in sides])
+
     powers = [F.lit(part) for metric in metrics for part in (metric, metric_power(metric))]
     asked = asked.select(
         "*",
         F.stack(F.lit(len(metrics)), *powers).alias("metric", "_power"),
-        F.expr(mask_column),
         F.expr("double('inf') AS _radius"),
     )
-
-    search = _CellSearch(list(coordinates), list(carry), k, slack, cells.tree)
-    fields = ", ".join(f"{quoted(name)} {kind}" for name, kind in points.select(*carry).dtypes)
-    found = ", ".join(f"{quoted(name)} {kind}" for name, kind in asked.dtypes)
-    found += f", neighbors array<struct<distance double, {fields}>>"
+    search = CellSearch(list(coordinates), list(carry), k, slack, cells.tree)
+    neighbor = f"struct<distance double, {points.select(*carry).schema.toNullable().toDDL()}>"
+    found = f"{asked.schema.toNullable().toDDL()}, neighbors array<{neighbor}>"
     at_home = _per_cell(asked, points, n_points, search.at_home, f"{found}, _beyond array<int>")
     at_home = checkpoint(at_home)
     visits = at_home.withColumn("_cell", F.explode("_beyond")).select(*asked.columns)
     away = _per_cell(visits, points, n_points, search.away, found)
 
-    result = [*queries.columns, "metric", "neighbors"]
     merged = (
         at_home.where("size(_beyond) > 0")
-        .select(*result)
-        .unionByName(away.select(*result))
-        .groupBy(*result[:-1])
+        .unionByName(away, allowMissingColumns=True)
+        .groupBy(*position, "metric")
         .agg(F.expr(f"slice(sort_array(flatten(collect_list(neighbors))), 1, {k}) AS neighbors"))
     )
-    return at_home.where("size(_beyond) = 0").select(*result).unionByName(merged)
+    answers = at_home.where("size(_beyond) = 0").select(*merged.columns).union(merged)
+    answered = salted_join(queries, answers, position, spread_by=queries.columns[0])
+    return answered.select(*queries.columns, "metric", "neighbors")
 
 
 def _per_cell(
@@ -241,7 +154,8 @@ def vote(found: DataFrame, label: str, ballots: Sequence[tuple[str, int, str]])
     """Let each query's `neighbors` vote once per ballot, a triple (metric, k, weighting).
 
     `score` is the share of the first k neighbours' weight that has label 1, null if there are none.
-    Under 'distance' the weight is 1 / distance, but exact matches, if any, decide alone.
+    Under 'distance' the weight is 1 / distance, but exact matches, if any, decide alone. A tied
+    vote predicts 0.
     """
     if not all(weighting in WEIGHTINGS for *_, weighting in ballots):
         raise ValueError(f"A weighting must be one of {WEIGHTINGS}.")
@@ -260,14 +174,15 @@ def vote(found: DataFrame, label: str, ballots: Sequence[tuple[str, int, str]])
                 for weighting, weights in zip(WEIGHTINGS, (present, inverse))
             }
         scores = np.column_stack([shares[weighting][:, k - 1] for _, k, weighting in ballots])
+        scores[np.abs(scores - 0.5) <= _TIED_VOTE] = 0.5
         applies = np.column_stack([pc.equal(metric, name) for name, _, _ in ballots])
         results = [
             pa.array(np.nonzero(applies)[1], pa.int32()),
             pa.array(scores[applies], from_pandas=True),
         ]
         votes = pa.StructArray.from_arrays(results, ["ballot_no", "score"])
-        return _lists(applies.sum(axis=1), votes)
+        return as_lists(applies.sum(axis=1), votes)
 
     votes = count_votes("metric", "neighbors.distance", f"neighbors.{quoted(label)}")
     scored = found.select("*", F.inline(votes))
-    return scored.selectExpr("*", f"int(score > {VOTE_THRESHOLD!r}D) AS prediction")
+    return scored.selectExpr("*", "int(score > 0.5) AS prediction")

@@ -1,7 +1,7 @@
 """Smoothed target encoding (Micci-Barreca, 2001): a category becomes its shrunken label rate."""
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,9 @@ from holdshort.operators.joins import Lookup, row_bytes
 # A feature in which all rows share one category. Its counts are the table's totals.
 ALL_ROWS_FEATURE = "_all_rows"
 
+# The weight of the prior, given the numbers of rows and of a feature's categories.
+Smoothing = Callable[[int, int], int]
+
 
 def smoothing_weight(n_rows: int, n_categories: int) -> int:
     """How many rows the prior is worth: 5% of all for sparse features, 0.5% for dense, else 1%."""
@@ -74,12 +77,20 @@ class TargetEncoding:
     prior: float | None
 
     @classmethod
-    def fit(cls, rows: DataFrame, categories: Mapping[str, Column], label: str) -> "TargetEncoding":
+    def fit(
+        cls,
+        rows: DataFrame,
+        categories: Mapping[str, Column],
+        label: str,
+        smoothing: Smoothing = smoothing_weight,
+    ) -> "TargetEncoding":
         """Learn the encodings of all `categories` from rows labelled 0 or 1."""
-        return cls.from_counts(checkpoint(category_counts(rows, categories, label)))
+        return cls.from_counts(checkpoint(category_counts(rows, categories, label)), smoothing)
 
     @classmethod
-    def from_counts(cls, counts: DataFrame) -> "TargetEncoding":
+    def from_counts(
+        cls, counts: DataFrame, smoothing: Smoothing = smoothing_weight
+    ) -> "TargetEncoding":
         """Derive the encodings from a stored result of `category_counts`."""
         per_feature = counts.groupBy("feature").agg(
             F.expr("count(*) AS n_categories"),
@@ -90,7 +101,7 @@ class TargetEncoding:
         features = {row.feature: row for row in per_feature.collect()}
         totals = features.get(ALL_ROWS_FEATURE)
         prior = totals.n_positive / totals.n if totals else None
-        weights = {name: smoothing_weight(totals.n, f.n_categories) for name, f in features.items()}
+        weights = {name: smoothing(totals.n, f.n_categories) for name, f in features.items()}
         encoded = f"(n_positive + smoothing * {sql_double(prior)}) / (n + smoothing)"
         table = (
             counts.where(F.col("feature") != ALL_ROWS_FEATURE)

@@ -8,6 +8,7 @@ import pytest
 from holdshort.cli import main
 from holdshort.jobs import presets
 from holdshort.jobs.profile import headline_figures
+from holdshort.jobs.scoring import DelayModel
 from holdshort.models.trees import TREE_GRID
 from holdshort.plans import mining_sql, profile_sql
 from holdshort.sources.tables import FLIGHT_FIELDS
@@ -19,8 +20,10 @@ from tests.helpers import (
     records,
     run_sql,
     stop_at_commit,
+    table_of,
     write_delivery,
 )
+from tests.odd_rows import flight
 
 
 @pytest.fixture(scope="module")
@@ -107,6 +110,28 @@ def test_a_run_on_csv_files_leaves_a_report_and_a_model_that_scores(
     assert scored.where("score BETWEEN 0 AND 1").count() == spark.read.parquet(schedule).count()
 
 
+def test_a_one_hot_tree_scores_airlines_that_it_has_never_seen(spark, tmp_path):
+    airlines = {"A": 0, "B": 0, "late": 1}
+    history = [
+        flight(row_id=i, airline=airline, is_delayed=airlines[airline])
+        for i, airline in enumerate([*airlines] * 10)
+    ]
+    source, run = str(tmp_path / "flights"), str(tmp_path / "run")
+    table_of(spark, "flights", history).write.parquet(source)
+    main(["one-hot-tree", source, run])
+    report = VersionedFolder(spark, run).latest()
+    importances = report.read("one_hot_tree/importances")
+    assert_rows(importances.where("importance > 0"), [("airline_late", 1.0)])
+    assert_rows(
+        report.read("one_hot_tree/nodes").drop("depth", "gini"),
+        [(1, "airline_late", 0.5, 20, 10), (2, None, None, 20, 0), (3, None, None, 0, 10)],
+    )
+    new = [flight(schedule_id=i, airline=name) for i, name in enumerate(["late", "new", None])]
+    schedule = table_of(spark, "scheduled_flights", new)
+    scores = DelayModel.load(spark, run).score(schedule, "schedule_id")
+    assert_rows(scores, [(0, 1.0, 1), (1, 0.0, 0), (2, 0.0, 0)])
+
+
 def test_the_full_presets_cover_their_grids():
     sizes = {name: len(set(contender.settings)) for name, contender in presets.FULL.items()}
     assert len(set(TREE_GRID)) == 2700

@@ -37,13 +37,10 @@ def ring_data(spark):
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_a_saved_model_separates_unseen_rings(spark, ring_data, tmp_path, family, setting):
-    # The held-out rows outnumber the others and carry the wrong label: a model that peeks fails.
-    decoys = ring_data.rows.where("fold = 0").selectExpr(
-        "* EXCEPT (label)", "1 - label AS label", "explode(sequence(1, 8)) AS copy"
-    )
-    decoys = decoys.withColumn("row_id", F.expr("row_id + 1000 * copy")).drop("copy")
-    fitted = family.fit(replace(ring_data, rows=ring_data.rows.unionByName(decoys)), [setting], [0])
+def test_a_model_separates_rings_reloads_and_owes_nothing_to_held_out_rows(
+    spark, ring_data, tmp_path, family, setting
+):
+    fitted = family.fit(ring_data, [setting], [0])
     folder = VersionedFolder(spark, tmp_path)
     with folder.publish() as version:
         fitted.save(version, "model")
@@ -53,6 +50,14 @@ def test_a_saved_model_separates_unseen_rings(spark, ring_data, tmp_path, family
     assert auc(before["label"], before["score"]) > 0.95
     assert by_row_id(family.load(folder.latest(), "model").predict(held_out)).equals(before)
 
+    changes = {"label": "1 - label", "x0": "x0 * 3 + 1"}
+    altered = {name: F.expr(f"IF(fold = 0, {new}, {name})") for name, new in changes.items()}
+    beside_another_fold = family.fit(
+        replace(ring_data, rows=ring_data.rows.withColumns(altered)), [setting], [0, 1]
+    )
+    after = by_row_id(beside_another_fold.predict(held_out))
+    np.testing.assert_allclose(after["score"], before["score"], atol=1e-6)
+
 
 def test_any_spark_pipeline_can_be_fitted_and_is_scored_by_its_margin(ring_data):
     stages = [

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state returns exactly that result."""
 
+import re
+
 import pytest
 
 from holdshort.plans import (
@@ -63,3 +65,17 @@ def test_result_equals_sql(query, result_of, data_dir):
 def test_statistics_equal_sql(query, result_of, data_dir):
     sql, unstated = STATED_BUT_FOR_ONE_COLUMN[query]
     assert_matches_sql(result_of(query).drop_columns(unstated), sql, data_dir)
+
+
+def test_a_query_reads_only_its_columns_and_filters_in_the_scan(spark, data_dir, capsys):
+    associations.biserial_correlation(spark, data_dir).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "PushedFilters: [In(is_delayed, [0,1])]" in plan
+    (read_schema,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
+    assert read_schema == "flight:double,dep_time:double,duration:double,is_delayed:int"
+
+
+@pytest.mark.parametrize("query", [features.engineered_features, training.gaussian_nb_scores])
+def test_features_and_scores_are_attached_without_a_shuffle(query, spark, data_dir, capsys):
+    query(spark, data_dir).explain()
+    assert not re.search(r"- Exchange|NestedLoop|Cartesian|EvalPython", capsys.readouterr().out)
