@@ -22,9 +22,10 @@ from holdshort.jobs.load import read_flights, write_load_report
 from holdshort.jobs.presets import FULL, Contender, Contenders
 from holdshort.jobs.scoring import save_model
 from holdshort.models.base import ALL_ROWS, TrainingSet
-from holdshort.models.search import Search
+from holdshort.models.search import Search, cross_validate
 from holdshort.models.trees import Trees
 from holdshort.operators import selection
+from holdshort.operators.folds import ordered_folds, shuffled_folds
 from holdshort.operators.imputation import fill_missing
 from holdshort.operators.metrics import Evaluation
 from holdshort.sources.tables import LABEL, ROW_ID, in_flight_terms
@@ -71,13 +72,19 @@ def _tune_and_report(
     name: str,
     contender: Contender,
     level_names: Mapping[str, Sequence[str]] | None = None,
+    report_on: TrainingSet | None = None,
 ) -> None:
+    """Search on the folds of `data`; report on the same folds, or on those of `report_on`."""
     store = VersionedFolder(version.spark, f"{output_folder}/trials/{name}")
     search = Search(contender.family, data, contender.settings, store)
 
     def report() -> None:
-        predictions, setting = search.held_out_predictions(), str(search.best.setting)
-        write_evaluation(version, name, predictions.withColumn("setting", F.lit(setting)))
+        setting = search.best.setting
+        if report_on is None:
+            predictions = search.held_out_predictions()
+        else:
+            predictions = cross_validate(contender.family, report_on, setting)
+        write_evaluation(version, name, predictions.withColumn("setting", F.lit(str(setting))))
 
     def refit() -> None:
         model = search.refit()
@@ -176,7 +183,10 @@ def classify_by_one_hot_tree(
 def classify_by_f_test_naive_bayes(
     spark: SparkSession, source: DataFrame | str, output_folder: str, n_features: int = 20
 ) -> Version:
-    """Tune and evaluate naive Bayes on the plain features that an F-test ranks highest."""
+    """Tune and evaluate naive Bayes on the plain features that an F-test ranks highest.
+
+    The smoothing is chosen on folds in row order, and judged on shuffled ones.
+    """
     with VersionedFolder(spark, output_folder).publish() as version:
         plain = _with_load_report(version, read_flights(version, source), PlainFeatures.fit)
         best = selection.best_features(selection.f_test_scores(plain.layout), "f_value", n_features)
@@ -185,6 +195,11 @@ def classify_by_f_test_naive_bayes(
         preparation = plain.preparation(features)
         preparation.save(version)
         matrix = preparation.matrix(plain.history, ROW_ID, [LABEL])
-        data = TrainingSet.of(matrix, [f.name for f in preparation.features], ROW_ID, LABEL)
-        _tune_and_report(version, output_folder, data, "naive_bayes", FULL["naive_bayes"])
+        names = [feature.name for feature in preparation.features]
+        in_folds = partial(TrainingSet.of, matrix, names, ROW_ID, LABEL)
+        ordered, shuffled = concurrently(
+            spark, [partial(in_folds, ordered_folds), partial(in_folds, shuffled_folds)]
+        )
+        name = "naive_bayes"
+        _tune_and_report(version, output_folder, ordered, name, FULL[name], report_on=shuffled)
     return version

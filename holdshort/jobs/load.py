@@ -51,14 +51,19 @@ def load_deliveries(spark: SparkSession, csv_folder: str, output_folder: str) ->
 def read_flights(version: Version, source: DataFrame | str) -> DataFrame:
     """A job's flights, from a DataFrame, a Parquet table, or a CSV file or folder.
 
-    CSV records are stored in `version`, with their quarantine. They get row ids in the order of
-    their values, so that the ids do not depend on how they were spread over files.
+    A CSV whose header begins with row_id is an export of the table, and must be well formed. Any
+    other holds deliveries, which are stored in `version` with their quarantine. They get row ids in
+    the order of their values, so that the ids do not depend on how they were spread over files.
     """
     if isinstance(source, DataFrame):
         return source
     spark = version.spark
     if not files.first_data_file(spark, source).endswith((".csv", ".csv.gz", ".csv.bz2")):
         return spark.read.schema(SCHEMAS["flights"]).parquet(source)
+    header = spark.read.text(source, recursiveFileLookup=True).first()
+    if header and header.value.lstrip('"').startswith(ROW_ID):
+        reader = spark.read.options(header=True, escape='"', nullValue="NA", mode="FAILFAST")
+        return version.write("flights", reader.csv(source, SCHEMAS["flights"], enforceSchema=False))
     records = store_records(version, read_lines(spark.read, source))
     # The stored place orders copies of a record, so that many of them can span several tasks.
     placed = records.select(*FLIGHT_FIELDS, *_STORED_PLACE)

@@ -145,7 +145,7 @@ class _Fit:
         return np.concatenate([[len(y), loss], len(y) * improved])
 
     def advance(self, sums: np.ndarray) -> None:
-        """Judge the trial weights, and average the blocks' results into the next."""
+        """Keep the trial weights if better, and average the blocks' results into the next."""
         setting, loss = self.network.setting, sums[1] / sums[0]
         gain = self.loss - loss
         if gain > 0:

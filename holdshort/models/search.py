@@ -4,7 +4,6 @@ import random
 import statistics
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, fields
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,10 +53,27 @@ def random_settings(grid: Sequence[Setting], n: int, seed: int = DEFAULT_SEED) -
     return random.Random(seed).sample(list(grid), len(grid))[:n]
 
 
-class _Batch(NamedTuple):
-    settings: Sequence[Setting]
-    models: Models
-    predictions: DataFrame
+class _Batch:
+    """Some settings fitted together on every fold, with their held-out predictions."""
+
+    def __init__(self, family: type[Models], data: TrainingSet, settings: Sequence[Setting]):
+        self._data, self.settings = data, settings
+        self.models = family.fit(data, settings, data.folds)
+        self.predictions = self.models.predict(data.real_rows)
+
+    def final_predictions(self, setting: Setting) -> DataFrame:
+        """The predictions of one setting, with calibrated scores."""
+        setting_no, predictions = self.settings.index(setting), self.predictions
+        calibrated = self.models.calibrated(self._data, setting_no)
+        if calibrated is not self.models:
+            predictions = calibrated.predict(self._data.real_rows)
+        chosen = predictions.where(f"setting_no = {setting_no}")
+        return chosen.drop("setting_no", *self._data.features)
+
+
+def cross_validate(family: type[Models], data: TrainingSet, setting: Setting) -> DataFrame:
+    """Every row as predicted by the setting when trained on the other folds."""
+    return _Batch(family, data, [setting]).final_predictions(setting)
 
 
 class Search:
@@ -84,7 +100,7 @@ class Search:
 
         finished = self._stored_trials(settings)
         for batch in _batches([s for s in dict.fromkeys(settings) if s not in finished]):
-            fitted = self._fit(batch)
+            fitted = _Batch(family, data, batch)
             for trial in self._score(fitted):
                 finished[trial.setting] = trial
                 self._record(trial)
@@ -109,22 +125,13 @@ class Search:
         """Every row as predicted by the best setting when trained on the other folds."""
         batch = self._leading_batch
         if batch is None or self.best.setting not in batch.settings:
-            batch = self._fit([self.best.setting])
-        setting_no, predictions = batch.settings.index(self.best.setting), batch.predictions
-        calibrated = batch.models.calibrated(self._data, setting_no)
-        if calibrated is not batch.models:
-            predictions = calibrated.predict(self._data.real_rows).drop(*self._data.features)
-        return predictions.where(f"setting_no = {setting_no}").drop("setting_no")
+            return cross_validate(self._family, self._data, self.best.setting)
+        return batch.final_predictions(self.best.setting)
 
     def refit(self) -> Models:
         """The best setting fitted on all rows."""
         return self._family.fit(self._data, [self.best.setting]).calibrated(self._data, 0)
 
-    def _fit(self, settings: Sequence[Setting]) -> _Batch:
-        models = self._family.fit(self._data, settings, self._data.folds)
-        predictions = models.predict(self._data.real_rows).drop(*self._data.features)
-        return _Batch(settings, models, predictions)
-
     def _score(self, batch: _Batch) -> list[Trial]:
         def on_training_rows() -> dict:
             rows = training_rows_by_fold(self._data, self._data.folds)

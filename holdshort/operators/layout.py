@@ -11,6 +11,7 @@ from holdshort.functions.scalars import quoted, sql_double
 from holdshort.operators.categories import category_values
 from holdshort.operators.joins import Lookup
 from holdshort.operators.ordering import numbered
+from holdshort.operators.scaling import DIVISOR_FORMAT
 
 # A model holds a weight or a name for each of its features, so their number is checked.
 MAX_MODEL_FEATURES = 1_000_000
@@ -184,5 +185,6 @@ def _with_moments(ordered: DataFrame, n_numeric: int, class_sizes: Sequence[int]
         f"IF(has_one_value AND listed_0 + listed_1 = {total}, 0,"
         f" try_divide({n[0]} * {n[1]}, {total})"
         " * pow(share_1 * average_1 - share_0 * average_0, 2)) AS ss_between",
-        f"nvl(nullif(sqrt(try_divide(ss_within + ss_between, {total})), 0), 1) AS divisor",
+        f"sqrt(try_divide(ss_within + ss_between, {total})) AS sd",
+        f"IF(sd > 0, double(format_string('{DIVISOR_FORMAT}', sd)), 1) AS divisor",
     )

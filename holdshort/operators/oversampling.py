@@ -52,7 +52,7 @@ def synthetic_rows(
 def _interpolate(
     minority: DataFrame, features: Sequence[str], shortfalls: Mapping[int, int], k: int, seed: int
 ) -> DataFrame:
-    """Take each set's rows as bases in shuffled order, going round again if they run out."""
+    """Take each set's rows as bases in shuffled order, starting over if they run out."""
     spark = minority.sparkSession
     memberships = (
         minority.withColumn("_bit", F.explode(F.lit(list(shortfalls))))

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 from holdshort.functions.scalars import finite
 
+# Divisors keep twelve digits. The rest depends on the order of summation, and would decide ties
+# between neighbours or splits differently from run to run.
+DIVISOR_FORMAT = "%.11e"
+
 
 class Spread(NamedTuple):
     """A column's mean and standard deviations; each is None where there are too few values."""
@@ -24,7 +28,7 @@ class Spread(NamedTuple):
     @property
     def unit_variance_divisor(self) -> float:
         """What to divide by for population variance 1; a constant column stays as it is."""
-        return self.population_sd or 1.0
+        return float(DIVISOR_FORMAT % (self.population_sd or 1))
 
 
 def column_spreads(rows: DataFrame, columns: Sequence[str]) -> dict[str, Spread]:

@@ -1,4 +1,4 @@
-"""Queries that judge outside forecasting models against what happened to the flights."""
+"""Queries that check outside forecasting models against what happened to the flights."""
 
 from collections.abc import Sequence
 

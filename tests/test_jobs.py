@@ -7,10 +7,12 @@ import pytest
 
 from holdshort.cli import main
 from holdshort.jobs import presets
+from holdshort.jobs.load import read_flights
 from holdshort.jobs.profile import headline_figures
 from holdshort.jobs.scoring import DelayModel
 from holdshort.models.trees import TREE_GRID
 from holdshort.plans import mining_sql, profile_sql
+from holdshort.sources.flight_store import FlightStore
 from holdshort.sources.tables import FLIGHT_FIELDS
 from holdshort.sources.versions import VersionedFolder
 from tests.helpers import (
@@ -59,6 +61,25 @@ def test_loading_again_after_a_stop_leaves_each_record_once(
     assert loaded.read("load_report/first_rows").count() == 5
 
 
+def test_a_job_reads_a_csv_export_of_the_table_with_its_ids(spark, tmp_path):
+    rows = [flight(row_id=7, airline='a, "b"'), flight(row_id=3, airline="", duration=math.nan)]
+    table = table_of(spark, "flights", [*rows, {"row_id": 5, "dep_time": math.inf}])
+    table.write.csv(str(tmp_path / "export"), header=True, escape='"')
+    with VersionedFolder(spark, tmp_path / "run").publish() as version:
+        assert_rows(read_flights(version, str(tmp_path / "export")), records(table))
+
+
+def test_merging_from_the_command_line_updates_flights_and_encodings(spark, data_dir, tmp_path):
+    reports, history = (f"{data_dir}/{name}.parquet" for name in ("flight_reports", "flights"))
+    main(["merge", reports, str(tmp_path), "--start-from", history])
+    labelled = FlightStore(spark, tmp_path / "flights").read().where("is_delayed IN (0, 1)")
+    encodings = VersionedFolder(spark, tmp_path / "encodings").latest().read("encodings")
+    assert_rows(
+        encodings.where("feature = 'airline'").select("category", "n"),
+        records(labelled.dropna(subset="airline").groupBy("airline").count()),
+    )
+
+
 def test_the_profile_of_deliveries_is_that_of_their_flights(spark, deliveries, data_dir, tmp_path):
     main(["profile", deliveries, str(tmp_path)])
     report = VersionedFolder(spark, tmp_path).latest()
