@@ -49,8 +49,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def task_count(spark: SparkSession, n_rows: int = 0, rows_per_task: int = 1) -> int:
-    """Enough tasks to use every core and to give none more than about `rows_per_task` rows."""
-    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / rows_per_task))
+    """Enough tasks to give none more than about `rows_per_task` rows, the same number per core."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(n_rows / rows_per_task / cores))
 
 
 def spread(stored: DataFrame) -> DataFrame:

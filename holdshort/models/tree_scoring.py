@@ -1,6 +1,7 @@
 """Scoring rows with trees: the trees go to the rows, or, if too large, the rows to the trees."""
 
 from collections.abc import Iterator, Sequence
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ from holdshort.operators.joins import salted_join
 
 # In place of a lot's number, for the rows that reach a leaf of the crown.
 _IN_CROWN = -1
+# Visitors arrive as parts of Arrow batches; this many parts are routed together.
+_ARRIVALS_AT_ONCE = 64
 
 
 def bins_by_fold(trees: Sequence[Tree]) -> dict[int, Bins]:
@@ -73,20 +76,19 @@ def score_by_shuffle(
                     yield keyed_batch(tree_no, lot, *arrays)
 
     def through_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tree_no, lot, arrays in keyed_rows(batches):
-            tree = crowns[tree_no]
-            if len(arrays) == 1:
-                (nodes,), root_ids = arrays, tree.open_ids()[lots_of(tree, lot_rows) == lot]
-                continue
-            at, codes, ids = arrays
-            if lot == _IN_CROWN:
-                leaves = tree.nodes[at]
-            else:
-                leaves = nodes[route(nodes, codes, np.searchsorted(root_ids, at))]
-            setting_no = np.full(len(ids), tree.setting_no, dtype=np.int32)
-            share = tree.splitter.positive_shares(leaves)
-            yield pa.record_batch({"_id": ids, "setting_no": setting_no, "share": share})
-
+        for (tree_no, lot), group in groupby(keyed_rows(batches), key=lambda row: row[:2]):
+            tree, arrivals = crowns[tree_no], (arrays for *_, arrays in group)
+            nodes, root_ids = tree.nodes, np.arange(len(tree.nodes))
+            if lot != _IN_CROWN:
+                (nodes,), root_ids = next(arrivals), tree.open_ids()[lots_of(tree, lot_rows) == lot]
+            shares = tree.splitter.positive_shares(nodes)
+            for several in batched(arrivals, _ARRIVALS_AT_ONCE):
+                at, codes, ids = map(np.concatenate, zip(*several))
+                share = shares[route(nodes, codes, np.searchsorted(root_ids, at))]
+                setting_no = np.full(len(ids), tree.setting_no, dtype=np.int32)
+                yield pa.record_batch({"_id": ids, "setting_no": setting_no, "share": share})
+
+    means = [f"avg(IF(setting_no = {i}, share, NULL))" for i in range(crowns[-1].setting_no + 1)]
     distinct = rows.select("fold", *features).distinct()
     distinct = checkpoint(distinct.withColumn("_id", F.monotonically_increasing_id()))
     visitors = distinct.mapInArrow(through_crowns, KEYED_SCHEMA).selectExpr("*", "1 AS turn")
@@ -95,10 +97,10 @@ def score_by_shuffle(
         .repartition("tree_no", "part")
         .sortWithinPartitions("tree_no", "part", "turn")
         .mapInArrow(through_subtrees, "_id bigint, setting_no int, share double")
-        .groupBy("_id", "setting_no")
-        .agg(F.avg("share").alias("score"))
+        .groupBy("_id")
+        .agg(F.expr(f"array({', '.join(means)}) AS _scores"))
     )
     of_distinct = distinct.join(scores, "_id").drop("_id")
     hashed = rows.withColumn("_hash", F.xxhash64(*rows.columns))
     scored = salted_join(hashed, of_distinct, ["fold", *features], spread_by="_hash")
-    return scored.select(*rows.columns, "setting_no", "score")
+    return scored.select(*rows.columns, F.posexplode("_scores").alias("setting_no", "score"))
