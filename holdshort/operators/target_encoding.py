@@ -16,7 +16,7 @@ from holdshort.operators.joins import Lookup, row_bytes
 ALL_ROWS_FEATURE = "_all_rows"
 
 # The weight of the prior, given the numbers of rows and of a feature's categories.
-Smoothing = Callable[[int, int], int]
+PriorWeight = Callable[[int, int], int]
 
 
 def smoothing_weight(n_rows: int, n_categories: int) -> int:
@@ -82,14 +82,14 @@ class TargetEncoding:
         rows: DataFrame,
         categories: Mapping[str, Column],
         label: str,
-        smoothing: Smoothing = smoothing_weight,
+        smoothing: PriorWeight = smoothing_weight,
     ) -> "TargetEncoding":
         """Learn the encodings of all `categories` from rows labelled 0 or 1."""
         return cls.from_counts(checkpoint(category_counts(rows, categories, label)), smoothing)
 
     @classmethod
     def from_counts(
-        cls, counts: DataFrame, smoothing: Smoothing = smoothing_weight
+        cls, counts: DataFrame, smoothing: PriorWeight = smoothing_weight
     ) -> "TargetEncoding":
         """Derive the encodings from a stored result of `category_counts`."""
         per_feature = counts.groupBy("feature").agg(

@@ -11,6 +11,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from holdshort.sources.tables import FLIGHT_FIELDS
 
+# The first line of a delivery, and the ways in which deliveries write a missing value.
+HEADER = "Flight,Time,Length,Airline,AirportFrom,AirportTo,DayOfWeek,Class"
 NULL_MARKERS = ("", "NA")
 
 _DECIMAL = r"r'\A[+-]?([0-9]++(\.[0-9]*+)?|\.[0-9]++)([eE][+-]?[0-9]++)?\z'"
@@ -26,7 +28,7 @@ def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
 
     A large delivery may come as a folder `file_name=<name>` of parts, each with its own header.
     """
-    lines = reader.schema("line_text string").options(**_WHOLE_LINE_OPTIONS).csv(folder)
+    lines = reader.schema(f"`{HEADER}` string").options(**_WHOLE_LINE_OPTIONS).csv(folder)
 
     def unescaped(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
@@ -36,7 +38,7 @@ def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
     delivery = F.when(
         parent.startswith("file_name="), unescaped(unescaped(F.substring_index(parent, "=", -1)))
     ).otherwise(unescaped(F.substring_index(path, "/", -1)))
-    return lines.select(delivery.alias("file_name"), "line_text")
+    return lines.select(delivery.alias("file_name"), F.col(HEADER).alias("line_text"))
 
 
 def _tokenised(lines: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdshort.cluster import small_table
 from holdshort.models.base import TrainingSet
 from holdshort.sources import files
+from holdshort.sources.deliveries import HEADER
 from holdshort.sources.tables import SCHEMAS
 
 
@@ -114,8 +115,7 @@ def table_of(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFra
 
 def write_delivery(path: Path, lines: Iterable[str], line_end: str = "\n") -> None:
     """A CSV file with the usual header and the given raw lines."""
-    header = "Flight,Time,Length,Airline,AirportFrom,AirportTo,DayOfWeek,Class"
-    path.write_bytes("".join(line + line_end for line in [header, *lines]).encode())
+    path.write_bytes("".join(line + line_end for line in [HEADER, *lines]).encode())
 
 
 class Stopped(Exception):

@@ -55,6 +55,10 @@ STATED_BUT_FOR_ONE_COLUMN = {
 QUERIES = [*STATED_IN_FULL, *STATED_BUT_FOR_ONE_COLUMN]
 
 
+def test_no_query_has_lost_its_sql_by_a_change_of_name():
+    assert len(STATED_IN_FULL) == 50
+
+
 @pytest.mark.parametrize("query", STATED_IN_FULL)
 def test_result_equals_sql(query, result_of, data_dir):
     assert len(result_of(query)) > 0
