@@ -1,47 +1,71 @@
 """Joins from many rows to one row per key that stay balanced when a key is hot."""
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from holdshort.cluster import checkpoint
+from holdshort.cluster import checkpoint, small_table
 from holdshort.functions.scalars import quoted
 
 BROADCAST_LIMIT_SETTING = "spark.holdshort.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
+_COUNTED_PER_PARTITION = 1000
+_MIN_ROWS_PER_SALT = 100
+
 
 def broadcast_limit(rows: DataFrame) -> int:
     """The most bytes that may be sent to every executor in the session of `rows`."""
     return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str], n_rows: int | None = None) -> dict[int, int]:
+    """Over how many partitions to deal each key that would fill half of one, by the key's hash.
+
+    There are at most twice as many such keys as partitions. Keys are counted on about a thousand
+    rows per partition, which decides how evenly a join is spread but never what it returns.
+    """
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_rows = rows.count() if n_rows is None else n_rows
+    rows_per_salt = max(n_rows / (2 * n_partitions), _MIN_ROWS_PER_SALT)
+    if n_rows <= rows_per_salt:
+        return {}
+    share = min(1.0, _COUNTED_PER_PARTITION * n_partitions / n_rows)
+    counts = rows.select(*keys).sample(share, seed=0).groupBy(F.xxhash64(*keys)).count()
+    hot = counts.where(F.col("count") > rows_per_salt * share).collect()
+    return {key_hash: math.ceil(n / share / rows_per_salt) for key_hash, n in hot}
+
+
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    hot: Mapping[int, int] | None = None,
 ) -> DataFrame:
-    """Shuffle-join `rows` to `table`, dealing the rows of each hot key over all partitions.
+    """Shuffle-join `rows` to `table`, dealing out the rows of each hot key in proportion to them.
 
-    A frequent-items sketch finds every key that would fill a partition by itself. Only those keys
-    are salted, by the column `spread_by`, and only their rows of `table` are copied.
+    Only hot keys are salted, by the column `spread_by`, and only their rows of `table` are copied.
+    Pass `hot` if the result of `hot_keys` is at hand.
     """
-    n_salts = max(2, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
-    hashes = rows.selectExpr(f"{key_hash} AS key_hash")
-    hot_hashes = hashes.freqItems(["key_hash"], max(0.5 / n_salts, 1e-3)).first()[0]
-    if not hot_hashes:
+    hot = hot_keys(rows, keys) if hot is None else hot
+    if not hot:
         return rows.join(table, list(keys), how)
+    salts = F.broadcast(small_table(rows.sparkSession, hot.items(), "_key bigint, _n_salts int"))
+
+    def with_salt(side: DataFrame, salt: str) -> DataFrame:
+        key_hash = F.xxhash64(*(side[key].cast(rows.schema[key].dataType) for key in keys))
+        counted = side.join(salts, key_hash == F.col("_key"), "left")
+        return counted.withColumn("_salt", F.expr(salt)).drop("_key", "_n_salts")
 
-    is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot_hashes)})"
-    salt = F.expr(f"IF({is_hot}, pmod(hash({quoted(spread_by)}), {n_salts}), 0)")
-    every_salt = F.expr(f"explode(sequence(0, IF({is_hot}, {n_salts - 1}, 0)))")
-    return (
-        rows.withColumn("_salt", salt)
-        .join(table.withColumn("_salt", every_salt), [*keys, "_salt"], how)
-        .drop("_salt")
-    )
+    dealt = with_salt(rows, f"pmod(hash({quoted(spread_by)}), nvl(_n_salts, 1))")
+    copied = with_salt(table, "explode(sequence(0, nvl(_n_salts, 1) - 1))")
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def row_bytes(table: DataFrame) -> str:

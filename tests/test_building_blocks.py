@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from holdshort.cluster import small_table
 from holdshort.operators.blocks import packed_blocks
-from holdshort.operators.joins import Lookup, salted_join
+from holdshort.operators.joins import Lookup, hot_keys, salted_join
 from holdshort.operators.ordering import OrderedGroups, numbered, top_per_group
 from holdshort.operators.quantiles import exact_quantiles
-from tests.helpers import assert_rows, records
+from tests.helpers import assert_rows, records, session_setting
 
 PROBABILITIES = [Fraction(i, 6) for i in range(7)]
 
@@ -76,6 +76,14 @@ def skewed(spark):
     return spark.range(4000).selectExpr("id", key), spark.range(3000).selectExpr("id AS key", "-id")
 
 
+def test_only_keys_that_are_counted_as_hot_are_salted_and_in_proportion(spark):
+    keys = "CASE WHEN id < 30000 THEN -1 WHEN id < 33000 THEN -2 ELSE id END AS key"
+    with session_setting(spark, "spark.sql.shuffle.partitions", "200"):
+        assert hot_keys(spark.range(100_003), ["id"]) == {}
+        salts = hot_keys(spark.range(100_000).selectExpr(keys), ["key"])
+    assert sorted(salts.values()) == [12, 120]
+
+
 def test_a_salted_join_spreads_the_hot_key(skewed, no_broadcasts, many_partitions):
     rows, table = skewed
     joined = salted_join(rows, table, ["key"], "id", "left")
@@ -88,7 +96,8 @@ def test_a_lookup_is_broadcast_only_if_it_fits(skewed, no_broadcasts, capsys):
     rows, table = skewed
     measured = Lookup.of(table)
     measured.attach(rows, ["key"], "id").explain()
-    assert "Broadcast" not in capsys.readouterr().out
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [key" in plan and "BroadcastHashJoin [key" not in plan
     Lookup(measured.table, n_bytes=0).attach(rows, ["key"], "id").explain()
     assert "BroadcastHashJoin" in capsys.readouterr().out
 
