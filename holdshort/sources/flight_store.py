@@ -12,6 +12,8 @@ from holdshort.sources.keyed_table import KeyedTable
 from holdshort.sources.tables import FLIGHT_FIELDS, ROW_ID, SCHEMAS
 
 _REPORTED = [ROW_ID, *FLIGHT_FIELDS, "report_id", "reported_at"]
+# Range numbers wrap around, so that scattered ids do not each get a folder.
+_MAX_RANGES = 2**14
 
 
 class FlightStore:
@@ -19,11 +21,14 @@ class FlightStore:
 
     Because only a later report replaces a row, batches may be replayed or come in any order.
     `change` tells whether a row was 'kept' from the starting table, 'updated' or 'inserted'.
+    A merge reads and compacts only the ranges of ids that it touches. Open a store with the
+    `ids_per_range` that it was started with.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, ids_per_range: int = 2**20):
         self._spark = spark
-        self._table = KeyedTable(spark, folder, [ROW_ID])
+        range_of = F.expr(f"pmod({ROW_ID} DIV {ids_per_range}, {_MAX_RANGES})")
+        self._table = KeyedTable(spark, folder, [ROW_ID], range_of=range_of)
 
     def version(self) -> int:
         """The number of the last complete version; -1 before the store is started."""
@@ -76,7 +81,7 @@ class FlightStore:
         parts = []
         for number in range(after + 1, up_to + 1):
             version = self._table.versions.version(number)
-            signs = {"upserts": 1, "replaced": -1} if number else {"snapshot": 1}
+            signs = {"upserts": 1, "replaced": -1} if number else {"upserts": 1}
             parts += [
                 version.read(name).selectExpr(*FLIGHT_FIELDS, f"{sign}L AS sign")
                 for name, sign in signs.items()

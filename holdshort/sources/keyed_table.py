@@ -1,22 +1,26 @@
-"""Stored tables that take batches of changes at the cost of the batch, not of the table."""
+"""Stored tables that take a batch of changes at the cost of the ranges of keys that it touches."""
 
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdshort.cluster import checkpoint
 from holdshort.operators.joins import Lookup
 from holdshort.operators.ordering import top_per_group
-from holdshort.sources.versions import VersionedFolder
+from holdshort.sources import files
+from holdshort.sources.versions import Version, VersionedFolder
 
-# After this many batches the table is written out whole, which bounds the cost of reading it.
+# A range that has taken this many batches is written out whole, which bounds the cost of reading.
 SNAPSHOT_EVERY = 32
 
 
 class KeyedTable:
-    """One row per non-null key, stored as a `snapshot` and the `upserts` of each later version."""
+    """One row per non-null key, in the ranges that the integer `range_of` assigns by key.
+
+    A range is stored as layers: a base and the `upserts` of later versions. The newest manifest
+    lists the layers of every range. Without `range_of`, which suits small tables, there is one.
+    """
 
     def __init__(
         self,
@@ -24,56 +28,67 @@ class KeyedTable:
         folder: str,
         keys: Sequence[str],
         snapshot_every: int = SNAPSHOT_EVERY,
+        range_of: Column | None = None,
     ):
         self.versions = VersionedFolder(spark, folder)
         self.keys, self._snapshot_every = list(keys), snapshot_every
+        self._range_of = F.lit(0) if range_of is None else range_of
 
     def read(self) -> DataFrame:
         """The table as of its last complete version."""
-        return self._combined(self._layers())
+        latest = self.versions.latest()
+        return self._combined(latest, latest.notes["layers"].values())
 
     def rows_for(self, batch: Lookup) -> DataFrame:
         """The stored rows that share a key with `batch`, which must hold each key once."""
-        wanted = batch.table.select(*self.keys)
-        stored = _stacked(self._layers())
-        matching = stored.join(batch.hinted(wanted), self.keys, "left_semi")
-        return self._newest(matching)
+        latest, wanted = self.versions.latest(), batch.table.select(*self.keys)
+        layers = latest.notes["layers"]
+        touched = layers.keys()
+        if len(layers) > 1:
+            touched &= {str(row[0]) for row in wanted.select(self._range_of).distinct().collect()}
+        stored = self._stacked(latest, [path for name in touched for path in layers[name]])
+        return self._newest(stored.join(batch.hinted(wanted), self.keys, "left_semi"))
 
     def upsert(self, rows: DataFrame, number: int | None = None, **beside: DataFrame) -> None:
         """Insert or replace `rows`. The tables `beside` them are committed in the same step."""
-        layers = self._layers() if self.versions.numbers() else []
+        layers = self.versions.latest().notes["layers"] if self.versions.numbers() else {}
         with self.versions.publish(number) as version:
-            version.write_all({"upserts" if layers else "snapshot": rows, **beside})
-            if len(layers) >= self._snapshot_every:
-                version.write("snapshot", self._combined([*layers, version.read("upserts")]))
-
-    def _layers(self) -> list[DataFrame]:
-        """The last snapshot and the upserts since, oldest first."""
-        layers = []
-        for number in reversed(self.versions.numbers()):
-            version = self.versions.version(number)
-            if "snapshot" in version.tables:
-                return [version.read("snapshot"), *reversed(layers)]
-            layers.append(version.read("upserts"))
-        raise FileNotFoundError(f"{self.versions.folder} holds no table yet.")
-
-    def _combined(self, layers: Sequence[DataFrame]) -> DataFrame:
-        snapshot, *upserts = layers
+            version.notes.update(layers=layers, columns=rows.schema.toNullable().toDDL())
+            version.write_all(beside)
+            for name, path in self._write_layer(version, "upserts", rows).items():
+                layers.setdefault(name, []).append(path)
+            if crowded := [paths for paths in layers.values() if len(paths) > self._snapshot_every]:
+                bases = self._write_layer(version, "snapshot", self._combined(version, crowded))
+                layers.update({name: [path] for name, path in bases.items()})
+
+    def _write_layer(self, version: Version, table: str, rows: DataFrame) -> dict[str, str]:
+        """Store the rows by range, and return where each range lies below the table's folder."""
+        tagged = rows.withColumns({"_layer": F.lit(version.number), "_range": self._range_of})
+        version.write(table, tagged.hint("rebalance", "_range"), partition_by="_range")
+        location = f"{version.path}/{table}"
+        return {
+            name.removeprefix("_range="): f"{location.removeprefix(self.versions.folder)}/{name}"
+            for name in files.list_names(version.spark, location)
+            if name.startswith("_range=")
+        }
+
+    def _stacked(self, version: Version, paths: Sequence[str]) -> DataFrame:
+        reader = version.spark.read.schema(f"{version.notes['columns']}, _layer int")
+        return reader.parquet(*(self.versions.folder + path for path in paths))
+
+    def _combined(self, version: Version, ranges: Iterable[Sequence[str]]) -> DataFrame:
+        bases = self._stacked(version, [paths[0] for paths in ranges]).drop("_layer")
+        upserts = [path for paths in ranges for path in paths[1:]]
         if not upserts:
-            return snapshot
-        changed = _stacked(upserts)
-        untouched = snapshot.join(changed.select(*self.keys), self.keys, "left_anti")
-        return untouched.unionByName(self._newest(changed)).select(*snapshot.columns)
+            return bases
+        changed = self._stacked(version, upserts)
+        untouched = bases.join(changed.select(*self.keys), self.keys, "left_anti")
+        return untouched.unionByName(self._newest(changed)).select(*bases.columns)
 
     def _newest(self, stacked: DataFrame) -> DataFrame:
         return top_per_group(stacked, self.keys, [F.desc("_layer")], 1).drop("_layer", "rank")
 
 
-def _stacked(layers: Sequence[DataFrame]) -> DataFrame:
-    tagged = [layer.withColumn("_layer", F.lit(i)) for i, layer in enumerate(layers)]
-    return reduce(DataFrame.unionByName, tagged)
-
-
 class RunningTotals(KeyedTable):
     """Sums per key to which numbered batches are added, each at most once.
 

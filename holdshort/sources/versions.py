@@ -42,9 +42,9 @@ class Version:
     tables: dict = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
+    def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store a Parquet table and return it as stored."""
-        rows.write.parquet(f"{self.path}/{name}")
+        rows.write.parquet(f"{self.path}/{name}", partitionBy=partition_by)
         self.tables[name] = {"format": "parquet", "schema": rows.schema.jsonValue()}
         return self.read(name)
 
@@ -93,7 +93,7 @@ class VersionedFolder:
 
     def version(self, number: int) -> Version:
         """A complete version."""
-        manifest = json.loads(files.read_text(self.spark, self._manifest_path(number)))
+        manifest = self._manifest(number)
         path = f"{self.folder}/{manifest['subfolder']}"
         return Version(self.spark, number, path, manifest["tables"], manifest["notes"])
 
@@ -106,19 +106,36 @@ class VersionedFolder:
 
     def read_appended(self, name: str) -> DataFrame:
         """A table to which every version has added rows."""
-        paths = [f"{self.version(number).path}/{name}" for number in self.numbers()]
+        paths = [f"{self.folder}/{sub}/{name}" for sub in self._subfolders(self.numbers())]
         return self.spark.read.schema(self.latest().read(name).schema).parquet(*paths)
 
     @contextmanager
     def publish(self, number: int | None = None) -> Iterator[Version]:
         """Yield a new version to fill; it becomes visible only if the block ends without error."""
+        earlier = self.numbers()
         if number is None:
-            number = self.last_number() + 1
+            number = max(earlier, default=-1) + 1
         subfolder = f"v{number:06d}-{uuid.uuid4().hex[:8]}"
         version = Version(self.spark, number, f"{self.folder}/{subfolder}")
         yield version
         manifest = {"subfolder": subfolder, "tables": version.tables, "notes": version.notes}
+        manifest["preceding"] = self._subfolders(earlier, len(earlier) & (len(earlier) + 1))
         files.create_text(self.spark, self._manifest_path(number), json.dumps(manifest))
 
+    def _subfolders(self, numbers: list[int], skipped: int = 0) -> list[str]:
+        """The subfolders of the versions but the first `skipped`, from few of their manifests.
+
+        Every second manifest also lists the version before it, every fourth the three before it,
+        and so on. The manifests to open are thus as few as the binary digits of their count.
+        """
+        found = []
+        while len(numbers) - len(found) > skipped:
+            manifest = self._manifest(numbers[-1 - len(found)])
+            found = [*manifest.get("preceding", []), manifest["subfolder"], *found]
+        return found
+
+    def _manifest(self, number: int) -> dict:
+        return json.loads(files.read_text(self.spark, self._manifest_path(number)))
+
     def _manifest_path(self, number: int) -> str:
         return f"{self.folder}/_versions/{number:06d}.json"

@@ -1,6 +1,7 @@
 """Daily quality of each forecasting model, as its forecasts come in."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from holdshort.functions.scalars import is_binary
@@ -11,6 +12,15 @@ from holdshort.sources.tables import LABEL, ROW_ID
 from holdshort.streaming.running import Pace
 
 _KEYS = ("model_name", "issue_date")
+_N_STRETCHES = 32
+
+
+def _covers_ids_of(batch: DataFrame) -> Column:
+    """A few tight intervals that hold all the batch's ids, as a filter that reaches the scan."""
+    low, high = batch.agg(F.min(ROW_ID), F.max(ROW_ID)).fillna(0).first()
+    stretch = F.expr(f"{ROW_ID} DIV {(high - low) // _N_STRETCHES + 1}L")
+    bounds = batch.groupBy(stretch).agg(F.min(ROW_ID), F.max(ROW_ID)).collect()
+    return F.expr(" OR ".join(["false", *(f"{ROW_ID} BETWEEN {a} AND {b}" for _, a, b in bounds)]))
 
 
 class ModelMonitor:
@@ -32,7 +42,7 @@ class ModelMonitor:
         """Add one batch, unless it has been added already.
 
         Repeated forecasts are counted before the join, so no flight is a hot key. A small batch is
-        sent to the flights, which are then scanned but not shuffled.
+        sent to the flights, of which only the stretches of ids that it names are scanned.
         """
         batch = Lookup.of(
             forecasts.where(is_binary("prediction"))
@@ -41,7 +51,8 @@ class ModelMonitor:
             .groupBy(ROW_ID, *_KEYS, "prediction")
             .count()
         )
-        cases = self._outcomes.join(batch.hinted(batch.table), ROW_ID)
+        named = self._outcomes.where(_covers_ids_of(batch.table))
+        cases = named.join(batch.hinted(batch.table), ROW_ID)
         self._metrics.add(confusion_counts(cases, _KEYS, weight="count"), batch_no)
 
     def read(self) -> DataFrame:

@@ -2,11 +2,15 @@
 
 import math
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from holdshort.cluster import small_table
 from holdshort.jobs.upkeep import StoredEncodings
+from holdshort.operators.joins import Lookup
+from holdshort.sources import files
 from holdshort.sources.flight_store import FlightStore
 from holdshort.sources.keyed_table import KeyedTable, RunningTotals
 from holdshort.sources.versions import VersionedFolder
@@ -46,6 +50,29 @@ def test_upserts_survive_being_folded_into_a_snapshot(spark, tmp_path):
     assert_rows(table.read(), [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)])
 
 
+def test_a_batch_reads_and_compacts_only_the_ranges_that_it_touches(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["id"], snapshot_every=1, range_of=F.expr("id DIV 1000"))
+    table.upsert(spark.range(20_000).selectExpr("id", "0 AS value"))
+    batch = spark.range(4950, 5050).selectExpr("id", "1 AS value")
+    found = table.rows_for(Lookup.of(batch))
+    assert found.count() == 100
+    assert {path.split("/")[-2] for path in found.inputFiles()} == {"_range=4", "_range=5"}
+    assert table.rows_for(Lookup.of(spark.range(50_000, 50_001))).count() == 0
+    table.upsert(batch)
+    assert {path.name for path in tmp_path.glob("*/snapshot/_range=*")} == {"_range=4", "_range=5"}
+    assert_rows(table.read().groupBy("value").count(), [(0, 19_900), (1, 100)])
+
+
+def test_an_appended_table_is_found_through_few_manifests(spark, tmp_path):
+    folder = VersionedFolder(spark, tmp_path)
+    for number in range(11):
+        with folder.publish() as version:
+            version.write("numbers", spark.range(number, number + 1, numPartitions=1))
+    with patch.object(files, "read_text", wraps=files.read_text) as opened:
+        assert_rows(folder.read_appended("numbers"), zip(range(11)))
+    assert opened.call_count <= 4
+
+
 def test_a_batch_is_added_to_the_totals_only_once(spark, tmp_path, no_broadcasts):
     totals = RunningTotals(spark, tmp_path, ["id"])
     for batch_no in (0, 1, 1, 0):
