@@ -1,5 +1,6 @@
 """Cutting a table of points into compact cells of about equal population."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,9 +15,9 @@ from holdshort.operators.blocks import as_matrix
 from holdshort.operators.kdtree import KdTree
 
 SMALLEST_CELL, LARGEST_CELL = 512, 100_000
+MAX_SAMPLE = 2_000_000
 
 _SAMPLED_PER_CELL = 64
-_MAX_SAMPLE = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -35,13 +36,28 @@ class Cells:
         n_points: int,
         least_cells: int | None = None,
     ) -> "Cells":
-        """Place the cells by a sample of bounded size; by default there is one for every core."""
+        """Place the cells by a sample; by default there is at least one for every core.
+
+        If the sample is too large to hold, a thinner one places oversized cells, and these are
+        split again, a batch at a time.
+        """
         least_cells = least_cells or task_count(points.sparkSession)
         cell_size = float(np.clip(1.25 * n_points / least_cells, SMALLEST_CELL, LARGEST_CELL))
-        share = min(_SAMPLED_PER_CELL / cell_size, _MAX_SAMPLE / max(n_points, 1))
-        sample = points.where(random_fraction("cells", DEFAULT_SEED, id_column) < share)
-        matrix = as_matrix(sample.select(*coordinates).toArrow().columns)
-        return cls(coordinates, KdTree.build(matrix, _SAMPLED_PER_CELL, is_sample=True))
+        share = _SAMPLED_PER_CELL / cell_size
+        n_batches = max(1, math.ceil(share * n_points / MAX_SAMPLE))
+
+        def sample(share: float) -> DataFrame:
+            drawn = points.where(random_fraction("cells", DEFAULT_SEED, id_column) < share)
+            return drawn.select(*coordinates)
+
+        matrix = as_matrix(sample(share / n_batches).toArrow().columns)
+        tree = KdTree.build(matrix, _SAMPLED_PER_CELL, is_sample=True)
+        if n_batches > 1:
+            located = cls(coordinates, tree).locate(sample(share))
+            for batch in range(n_batches):
+                members = located.where(f"pmod(hash(_cell), {n_batches}) = {batch}").drop("_cell")
+                tree = tree.refined(as_matrix(members.toArrow().columns), _SAMPLED_PER_CELL)
+        return cls(coordinates, tree)
 
     def locate(self, rows: DataFrame) -> DataFrame:
         """The rows with their `_cell`, stored."""

@@ -1,10 +1,13 @@
 """Median splits of space. They cut a table into Spark groups, and a group into small leaves."""
 
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
+from holdshort.operators.blocks import places_by_value
+
 
 def minkowski(differences: Iterator[np.ndarray], p: float) -> np.ndarray:
     """Lengths from per-axis differences, added in axis order so that equal inputs tie exactly."""
@@ -33,21 +36,31 @@ class KdTree:
         space that the cuts give the node.
         """
         everywhere = np.full(points.shape[1], np.inf)
-        pending, nodes = [(points, -everywhere, everywhere)], []
-        while len(nodes) < len(pending):
-            members, low, high = pending[len(nodes)]
-            pending[len(nodes)] = None
-            if not is_sample:
-                low, high = members.min(axis=0), members.max(axis=0)
+        root = (0, 0.0, 0, -everywhere, everywhere)
+        return cls._split_up([root], deque([(0, points)]), leaf_size, is_sample)
+
+    def refined(self, sample: np.ndarray, leaf_size: int) -> "KdTree":
+        """The tree with those leaves split further that hold too much of a denser sample."""
+        members = places_by_value(self.leaf_of(sample))
+        pending = deque((leaf, sample[places]) for leaf, places in members.items())
+        nodes = list(zip(self.axis, self.cut, self.left, self.low, self.high))
+        return self._split_up(nodes, pending, leaf_size, is_sample=True)
+
+    @classmethod
+    def _split_up(cls, nodes: list, pending: deque, leaf_size: int, is_sample: bool) -> "KdTree":
+        while pending:
+            node, members = pending.popleft()
+            low, high = nodes[node][3:] if is_sample else (members.min(axis=0), members.max(axis=0))
             split = _median_split(members, leaf_size // 4) if len(members) > leaf_size else None
             if split is None:
-                nodes.append((0, 0.0, 0, low, high))
+                nodes[node] = (0, 0.0, 0, low, high)
                 continue
             axis, cut = split
-            nodes.append((axis, cut, len(pending), low, high))
+            nodes[node] = (axis, cut, len(nodes), low, high)
             on_axis, goes_left = np.arange(len(low)) == axis, members[:, axis] <= cut
-            pending.append((members[goes_left], low, np.where(on_axis, cut, high)))
-            pending.append((members[~goes_left], np.where(on_axis, cut, low), high))
+            pending += [(len(nodes), members[goes_left]), (len(nodes) + 1, members[~goes_left])]
+            nodes.append((0, 0.0, 0, low, np.where(on_axis, cut, high)))
+            nodes.append((0, 0.0, 0, np.where(on_axis, cut, low), high))
         return cls(*map(np.array, zip(*nodes)))
 
     def leaf_of(self, points: np.ndarray) -> np.ndarray:

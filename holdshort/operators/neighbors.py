@@ -10,15 +10,12 @@ import math
 from collections.abc import Callable, Sequence
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from holdshort.cluster import checkpoint, concurrently, small_table, task_count
 from holdshort.functions.scalars import quoted
-from holdshort.operators.blocks import as_lists
 from holdshort.operators.cell_search import CellSearch
 from holdshort.operators.cells import SMALLEST_CELL, Cells, dealt_in_turn
 from holdshort.operators.joins import salted_join
@@ -30,7 +27,7 @@ WEIGHTINGS = ("uniform", "distance")
 # A share this close to one half is a tie but for rounding.
 _TIED_VOTE = 1e-9
 _QUERIES_PER_TASK = 200_000
-_LEAF_SIZE = 96
+_BALLOT = ("ballot_no", "_metric", "_k", "_weighting")
 
 
 def metric_power(metric: str) -> float:
@@ -159,30 +156,22 @@ def vote(found: DataFrame, label: str, ballots: Sequence[tuple[str, int, str]])
     """
     if not all(weighting in WEIGHTINGS for *_, weighting in ballots):
         raise ValueError(f"A weighting must be one of {WEIGHTINGS}.")
-    most = max(k for _, k, _ in ballots)
-
-    @F.arrow_udf("array<struct<ballot_no int, score double>>")
-    def count_votes(metric: pa.Array, distances: pa.Array, labels: pa.Array) -> pa.Array:
-        lengths = distances.value_lengths().to_numpy()
-        present = np.arange(max(most, lengths.max(initial=0))) < lengths[:, None]
-        distance, in_favour = np.full(present.shape, np.inf), np.zeros(present.shape)
-        distance[present], in_favour[present] = distances.flatten(), labels.flatten()
-        with np.errstate(divide="ignore", invalid="ignore"):
-            inverse = np.where(distance[:, :1] == 0, distance == 0, 1 / distance)
-            shares = {
-                weighting: np.cumsum(weights * in_favour, axis=1) / np.cumsum(weights, axis=1)
-                for weighting, weights in zip(WEIGHTINGS, (present, inverse))
-            }
-        scores = np.column_stack([shares[weighting][:, k - 1] for _, k, weighting in ballots])
-        scores[np.abs(scores - 0.5) <= _TIED_VOTE] = 0.5
-        applies = np.column_stack([pc.equal(metric, name) for name, _, _ in ballots])
-        results = [
-            pa.array(np.nonzero(applies)[1], pa.int32()),
-            pa.array(scores[applies], from_pandas=True),
-        ]
-        votes = pa.StructArray.from_arrays(results, ["ballot_no", "score"])
-        return as_lists(applies.sum(axis=1), votes)
-
-    votes = count_votes("metric", "neighbors.distance", f"neighbors.{quoted(label)}")
-    scored = found.select("*", F.inline(votes))
-    return scored.selectExpr("*", "int(score > 0.5) AS prediction")
+    listed = [
+        F.struct(*(F.lit(value).alias(name) for name, value in zip(_BALLOT, (number, *ballot))))
+        for number, ballot in enumerate(ballots)
+    ]
+    weight = (
+        "CASE WHEN _weighting = 'uniform' THEN 1D"
+        " WHEN neighbors[0].distance = 0 THEN double(n.distance = 0) ELSE 1 / n.distance END"
+    )
+    in_favour, total = (
+        f"aggregate(slice(neighbors, 1, _k), 0D, (votes, n) -> votes + {factor} * {weight})"
+        for factor in (f"n.{quoted(label)}", 1)
+    )
+    cast = found.select("*", F.inline(F.array(*listed))).where("metric = _metric")
+    return cast.withColumn("_share", F.expr(f"try_divide({in_favour}, {total})")).selectExpr(
+        *map(quoted, found.columns),
+        "ballot_no",
+        f"IF(abs(_share - 0.5) <= {_TIED_VOTE}, 0.5, _share) AS score",
+        f"int(_share > 0.5 + {_TIED_VOTE}) AS prediction",
+    )

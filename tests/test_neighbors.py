@@ -6,6 +6,7 @@ from hypothesis.extra.numpy import arrays
 
 from holdshort.cluster import small_table
 from holdshort.models.base import training_bit
+from holdshort.operators import cells
 from holdshort.operators.kdtree import KdTree
 from holdshort.operators.neighbors import metric_power, nearest_neighbors, vote
 from holdshort.operators.oversampling import synthetic_rows
@@ -29,6 +30,13 @@ def test_a_ball_reaches_the_leaf_of_every_point_in_it(points, is_sample, radius)
     assert set(tree.leaf_of(points[inside])) <= reached
 
 
+def test_oversized_cells_are_split_again(spark, monkeypatch):
+    monkeypatch.setattr(cells, "MAX_SAMPLE", 500)
+    points = as_points(spark, np.random.default_rng(0).normal(size=(20_000, 3)))
+    located = cells.Cells.fit(points, AXES, "id", 20_000, least_cells=100).locate(points)
+    assert max(n for _, n in records(located.groupBy("_cell").count())) < 2 * cells.SMALLEST_CELL
+
+
 def test_neighbours_equal_brute_force_despite_ties_copies_and_masks(spark):
     random = np.random.default_rng(0)
     x = random.integers(0, 12, (4500, 3)).astype(float)

@@ -77,6 +77,13 @@ def test_every_fit_of_the_elimination_is_optimal(
         assert list(fit.values()) == pytest.approx(weights[:-1], abs=0.002)
 
 
+def test_a_wide_fit_that_does_not_converge_is_refused(rows, layout, monkeypatch):
+    monkeypatch.setattr(elimination, "MAX_NEWTON_FEATURES", 6)
+    monkeypatch.setattr(elimination, "MAX_LBFGS_ITERATIONS", 2)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        elimination.eliminate_recursively(rows, layout, "row_id", "y", [2])
+
+
 def test_the_elimination_table_keeps_each_features_last_coefficient(spark):
     table = elimination.elimination_table(spark, [{"a": 1.0, "b": 0.1}, {"a": 2.0}])
     assert_rows(table, [("a", True, None, 2.0), ("b", False, 1, 0.1)])
