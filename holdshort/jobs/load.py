@@ -1,25 +1,49 @@
 """Load CSV deliveries into a typed table, with a quarantine and a load report."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from holdshort.operators.ordering import numbered
-from holdshort.operators.overview import class_balance, preview_rows, table_overview
+from holdshort.operators.overview import class_balance, missing_values, preview_rows
 from holdshort.sources import files
-from holdshort.sources.deliveries import parse_records, read_lines
+from holdshort.sources.deliveries import Deliveries, read_lines
 from holdshort.sources.tables import FLIGHT_FIELDS, LABEL, ROW_ID, SCHEMAS
 from holdshort.sources.versions import Version, VersionedFolder
 
 _STORED_PLACE = ("_metadata.file_path", "_metadata.row_index")
 
 
-def store_records(version: Version, lines: DataFrame) -> DataFrame:
-    """Parse the lines once, store them as `flights` and `quarantine`, and return the flights."""
-    records = parse_records(lines).persist()
+class ByHeader(NamedTuple):
+    """A folder of deliveries whose columns are found by their header's names, not by position."""
+
+    folder: str
+
+
+DeliverySource = str | ByHeader
+FlightSource = DataFrame | DeliverySource
+
+
+def store_deliveries(version: Version, source: DeliverySource) -> DataFrame:
+    """`store_records` for all deliveries in a folder."""
+    by_header = isinstance(source, ByHeader)
+    lines = read_lines(version.spark.read, source.folder if by_header else source)
+    return store_records(version, lines, by_header)
+
+
+def store_records(version: Version, lines: DataFrame, by_header: bool = False) -> DataFrame:
+    """Parse the lines once, store `flights`, `quarantine` and `headers`, and return the flights."""
+    deliveries = Deliveries(lines)
+    records = deliveries.records(by_header).persist()
     try:
-        version.write("flights", records.where("status = 'ok'").select("file_name", *FLIGHT_FIELDS))
-        version.write("quarantine", records.where("status != 'ok'").drop(*FLIGHT_FIELDS))
+        version.write_all(
+            {
+                "flights": records.where("status = 'ok'").select("file_name", *FLIGHT_FIELDS),
+                "quarantine": records.where("status != 'ok'").drop(*FLIGHT_FIELDS),
+                "headers": deliveries.header_report,
+            }
+        )
     finally:
         records.unpersist()
     return version.read("flights")
@@ -29,26 +53,26 @@ def write_load_report(version: Version, flights: DataFrame, order: Sequence[str]
     """Store size, types, missing values, class counts and the first rows under `load_report/`."""
     version.write_all(
         {
-            "load_report/columns": lambda: table_overview(flights, list(FLIGHT_FIELDS)),
+            "load_report/columns": lambda: missing_values(flights, list(FLIGHT_FIELDS)),
             "load_report/class_counts": lambda: class_balance(flights, LABEL),
             "load_report/first_rows": lambda: preview_rows(flights, order),
         }
     )
 
 
-def load_deliveries(spark: SparkSession, csv_folder: str, output_folder: str) -> Version:
+def load_deliveries(spark: SparkSession, source: DeliverySource, output_folder: str) -> Version:
     """Load every delivery in the folder.
 
     Each run publishes a complete version of its own, so after a rerun, or a stop and a rerun, the
     latest version holds each record once.
     """
     with VersionedFolder(spark, output_folder).publish() as version:
-        flights = store_records(version, read_lines(spark.read, csv_folder))
+        flights = store_deliveries(version, source)
         write_load_report(version, flights, order=["file_name", *_STORED_PLACE])
     return version
 
 
-def read_flights(version: Version, source: DataFrame | str) -> DataFrame:
+def read_flights(version: Version, source: FlightSource) -> DataFrame:
     """A job's flights, from a DataFrame, a Parquet table, or a CSV file or folder.
 
     A CSV whose header begins with row_id is an export of the table, and must be well formed. Any
@@ -57,6 +81,8 @@ def read_flights(version: Version, source: DataFrame | str) -> DataFrame:
     """
     if isinstance(source, DataFrame):
         return source
+    if isinstance(source, ByHeader):
+        return _with_row_ids(store_deliveries(version, source))
     spark = version.spark
     if not files.first_data_file(spark, source).endswith((".csv", ".csv.gz", ".csv.bz2")):
         return spark.read.schema(SCHEMAS["flights"]).parquet(source)
@@ -64,7 +90,10 @@ def read_flights(version: Version, source: DataFrame | str) -> DataFrame:
     if header and header.value.lstrip('"').startswith(ROW_ID):
         reader = spark.read.options(header=True, escape='"', nullValue="NA", mode="FAILFAST")
         return version.write("flights", reader.csv(source, SCHEMAS["flights"], enforceSchema=False))
-    records = store_records(version, read_lines(spark.read, source))
+    return _with_row_ids(store_deliveries(version, source))
+
+
+def _with_row_ids(records: DataFrame) -> DataFrame:
     # The stored place orders copies of a record, so that many of them can span several tasks.
     placed = records.select(*FLIGHT_FIELDS, *_STORED_PLACE)
     with_ids, _ = numbered(placed, placed.columns)

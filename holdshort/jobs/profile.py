@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from holdshort.cluster import concurrently, small_table
 from holdshort.features.traffic import delay_rates
 from holdshort.functions.scalars import recode
-from holdshort.jobs.load import store_records
+from holdshort.jobs.load import DeliverySource, store_deliveries
 from holdshort.operators import association
 from holdshort.operators.categories import category_frequencies
 from holdshort.operators.numeric_profile import NumericProfile
 from holdshort.operators.pca import PrincipalComponents, class_ellipses
-from holdshort.sources.deliveries import read_lines
 from holdshort.sources.tables import (
     CATEGORICAL_COLUMNS,
     DELAY_STATUS,
@@ -28,10 +27,10 @@ from holdshort.sources.versions import Version, VersionedFolder
 DELAY_FACTORS = ("airline", "day_of_week")
 
 
-def profile_deliveries(spark: SparkSession, csv_folder: str, output_folder: str) -> Version:
+def profile_deliveries(spark: SparkSession, source: DeliverySource, output_folder: str) -> Version:
     """Load the deliveries and store the table behind every figure and chart of their profile."""
     with VersionedFolder(spark, output_folder).publish() as version:
-        flights = store_records(version, read_lines(spark.read, csv_folder))
+        flights = store_deliveries(version, source)
         concurrently(
             spark,
             [

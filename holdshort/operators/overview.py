@@ -14,6 +14,15 @@ def table_overview(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     NaN and the infinities count as missing.
     """
+    return _column_table(rows, columns, count_distinct=True)
+
+
+def missing_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`table_overview` without the distinct values, which spares it a shuffle of the rows."""
+    return _column_table(rows, columns, count_distinct=False)
+
+
+def _column_table(rows: DataFrame, columns: Sequence[str], count_distinct: bool) -> DataFrame:
     types = dict(rows.dtypes)
 
     def described(number: int, column: str) -> Column:
@@ -24,7 +33,7 @@ def table_overview(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.lit(types[column]).alias("data_type"),
             F.count("*").alias("n_rows"),
             F.count_if(value.isNull()).alias("n_missing"),
-            F.count_distinct(value).alias("n_distinct"),
+            *([F.count_distinct(value).alias("n_distinct")] if count_distinct else []),
         )
 
     descriptions = F.array(*[described(i, column) for i, column in enumerate(columns, start=1)])

@@ -1,14 +1,15 @@
 """Reading delivered CSV files of flights, in which any line may be broken.
 
-Files are read in two steps so that a rejected record keeps its raw text: Spark's CSV source yields
-whole lines without the header, and `from_csv` cuts them into the declared fields. Files stay
-splittable, and a broken line cannot affect its neighbours.
+Files are read in two steps so that a rejected record keeps its raw text: Spark's text source yields
+every line, and `from_csv` cuts them into the declared fields. Files stay splittable, and a broken
+line cannot affect its neighbours.
 """
 
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from holdshort.operators.joins import Lookup
 from holdshort.sources.tables import FLIGHT_FIELDS
 
 # The first line of a delivery, and the ways in which deliveries write a missing value.
@@ -19,16 +20,17 @@ _DECIMAL = r"r'\A[+-]?([0-9]++(\.[0-9]*+)?|\.[0-9]++)([eE][+-]?[0-9]++)?\z'"
 _INTEGER = r"r'\A[+-]?[0-9]++\z'"
 _BIGINT = r"r'\A[+-]?[0-9]{1,18}\z'"
 
-# With no quote and a separator that text never holds, a line is a single field.
-_WHOLE_LINE_OPTIONS = {"header": True, "sep": "\ufdd0", "quote": "", "recursiveFileLookup": True}
+# A field as it is written, after its comma. A quote that is never closed runs to the line's end.
+_QUOTED = '"(?:[^"]++|"")*+'
+_FIELD = f',({_QUOTED}"?[^,]*+|[^,]*+)'
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """(file_name, line_text) for the lines below the headers, as a batch or as a stream.
+    """Every line of every file for `Deliveries`, as a batch or as a stream.
 
     A large delivery may come as a folder `file_name=<name>` of parts, each with its own header.
     """
-    lines = reader.schema(f"`{HEADER}` string").options(**_WHOLE_LINE_OPTIONS).csv(folder)
+    lines = reader.option("recursiveFileLookup", True).text(folder)
 
     def unescaped(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
@@ -38,33 +40,99 @@ def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
     delivery = F.when(
         parent.startswith("file_name="), unescaped(unescaped(F.substring_index(parent, "=", -1)))
     ).otherwise(unescaped(F.substring_index(path, "/", -1)))
-    return lines.select(delivery.alias("file_name"), F.col(HEADER).alias("line_text"))
+    return lines.select(
+        delivery.alias("file_name"),
+        path.alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("value").alias("line_text"),
+    )
+
+
+class Deliveries:
+    """A batch of `read_lines`, in which the first physical line of each file is its header."""
+
+    def __init__(self, lines: DataFrame):
+        # The same files are always cut into the same tasks, so every scan gives the same numbers.
+        self._lines = lines.withColumn("line_id", F.monotonically_increasing_id())
+        firsts = self._lines.where("block_start = 0").groupBy("file_path", "file_name")
+        headers = firsts.agg(
+            F.min("line_id").alias("header_id"), F.min_by("line_text", "line_id").alias("header")
+        )
+        self._headers = Lookup.of(headers.withColumns(_header_findings(F.col("header"))))
+
+    def header_report(self) -> DataFrame:
+        """Per delivery: its header, and its missing, repeated, extra and reordered columns."""
+        findings = "missing", "repeated", "extra", "reordered"
+        return self._headers.table.select("file_name", "header", *findings).distinct()
+
+    def records(self, by_header: bool = False) -> DataFrame:
+        """`parse_records` of the lines below the headers, by position or by the header's names.
+
+        By name, other columns are ignored. A record is 'bad_header' unless its header holds each
+        name exactly once, and 'bad_shape' if it has not as many fields as the header.
+        """
+        needed = "file_path", "header_id", "places", "n_columns"
+        headers = self._headers.view(lambda table: table.select(*needed))
+        lines = headers.attach(self._lines, ["file_path"], "line_id").where("line_id != header_id")
+        if not by_header:
+            return parse_records(lines)
+        cut = lines.withColumn("written", F.explode(F.array(_written_fields(F.col("line_text")))))
+        fault = (
+            "CASE WHEN places IS NULL THEN 'bad_header'"
+            " WHEN size(written) != n_columns THEN 'bad_shape' END"
+        )
+        in_usual_order = F.expr("array_join(transform(places, i -> get(written, i)), ',')")
+        return parse_records(cut, in_usual_order, fault)
+
 
+def _written_fields(line: Column) -> Column:
+    """A line's fields with their quotes, of which one that was left open is closed."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    return F.transform(fields, lambda field: F.regexp_replace(field, rf"\A{_QUOTED}\z", '$0"'))
 
-def _tokenised(lines: DataFrame) -> DataFrame:
-    """Non-blank lines with their fields as text, and whether there were exactly eight."""
+
+def _header_findings(header: Column) -> dict[str, Column]:
+    def unquoted(field: Column) -> Column:
+        return F.regexp_replace(field, r'(?s)\A"(.*)"\z', "$1")
+
+    names, wanted = F.transform(_written_fields(header), unquoted), F.lit(HEADER.split(","))
+
+    def times(name: Column) -> Column:
+        return F.size(names) - F.size(F.array_remove(names, name))
+
+    as_given, as_usual = F.array_intersect(names, wanted), F.array_intersect(wanted, names)
+    places = F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1)
+    return {
+        "n_columns": F.size(names),
+        "places": F.when(F.forall(wanted, lambda name: times(name) == 1), places),
+        "missing": F.array_except(wanted, names),
+        "repeated": F.filter(wanted, lambda name: times(name) > 1),
+        "extra": F.array_except(names, wanted),
+        "reordered": F.filter(as_given, lambda name, i: name != F.get(as_usual, i)),
+    }
+
+
+def _tokenised(lines: DataFrame, record: Column | str = "line_text") -> DataFrame:
+    """Non-blank lines with the fields of `record` as text, and whether there were exactly eight."""
     schema = ", ".join(f"{name} string" for name in [*FLIGHT_FIELDS, "misshapen"])
-    options = {"escape": '"', "columnNameOfCorruptRecord": "misshapen"}
-    fields = F.from_csv("line_text", schema, options)
-    is_null = f"IN {NULL_MARKERS!r}"
+    fields = F.from_csv(record, schema, {"escape": '"', "columnNameOfCorruptRecord": "misshapen"})
+    texts = {name: F.when(~F.col(name).isin(*NULL_MARKERS), F.col(name)) for name in FLIGHT_FIELDS}
     return (
         lines.where("trim(line_text) != ''")
         # A generator, unlike a projection, keeps later filters from each parsing the line again.
-        .select("file_name", "line_text", F.inline(F.array(fields)))
-        .selectExpr(
-            "file_name",
-            "line_text",
-            "misshapen IS NULL AS has_all_fields",
-            *[f"IF({name} {is_null}, NULL, {name}) AS {name}" for name in FLIGHT_FIELDS],
-        )
+        .select("*", F.inline(F.array(fields)))
+        .withColumns({"has_all_fields": F.col("misshapen").isNull(), **texts})
     )
 
 
-def parse_records(lines: DataFrame) -> DataFrame:
+def parse_records(
+    lines: DataFrame, record: Column | str = "line_text", known_fault: str = "NULL"
+) -> DataFrame:
     """One typed record per non-blank line: file_name, status, raw_text and the flight fields.
 
     `status` is 'bad_shape' without exactly eight fields, 'bad_number' if a numeric field is no
-    plain numeral of its type, and else 'ok'. Only ok records have fields, only others raw text.
+    plain numeral of its type, and else 'ok', unless the SQL `known_fault` gives one. Only ok
+    records have fields, only others raw text.
     """
     numerals = {"double": _DECIMAL, "int": _INTEGER}
     numbers_parse = " AND ".join(
@@ -73,10 +141,10 @@ def parse_records(lines: DataFrame) -> DataFrame:
         for name, kind in FLIGHT_FIELDS.items()
         if kind in numerals
     )
-    judged = _tokenised(lines).selectExpr(
+    judged = _tokenised(lines, record).selectExpr(
         "*",
-        f"CASE WHEN NOT has_all_fields THEN 'bad_shape' WHEN {numbers_parse} THEN 'ok'"
-        " ELSE 'bad_number' END AS status",
+        f"nvl({known_fault}, CASE WHEN NOT has_all_fields THEN 'bad_shape'"
+        f" WHEN {numbers_parse} THEN 'ok' ELSE 'bad_number' END) AS status",
     )
     return judged.selectExpr(
         "file_name",

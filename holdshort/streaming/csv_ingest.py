@@ -19,14 +19,16 @@ _LEDGER_COUNTS = {
     "n_incomplete": f"status = 'ok' AND ({_HAS_NULL})",
     "n_delayed": f"{LABEL} = 1",
 }
+_HEADER_COUNT = {"n_bad_header": "status = 'bad_header'"}
 
 
 class CsvIngest:
     """Each batch adds its flights, quarantined records and ledger lines in a single commit."""
 
-    def __init__(self, spark: SparkSession, output_folder: str):
-        self._spark, self._output_folder = spark, output_folder
+    def __init__(self, spark: SparkSession, output_folder: str, by_header: bool = False):
+        self._spark, self._output_folder, self._by_header = spark, output_folder, by_header
         self._batches = VersionedFolder(spark, f"{output_folder}/batches")
+        self._counts = {**_LEDGER_COUNTS, **(_HEADER_COUNT if by_header else {})}
 
     def start(self, csv_folder: str, pace: Pace = Pace()) -> StreamingQuery:
         """Start or resume; a file that has been taken in is never read again."""
@@ -38,9 +40,10 @@ class CsvIngest:
         if batch_no <= self._batches.last_number():
             return
         with self._batches.publish(batch_no) as version:
-            accepted = store_records(version, lines).withColumn("status", F.lit("ok"))
+            flights = store_records(version, lines, self._by_header)
+            accepted = flights.withColumn("status", F.lit("ok"))
             written = accepted.unionByName(version.read("quarantine"), allowMissingColumns=True)
-            counts = [F.expr(f"count_if({sql}) AS {name}") for name, sql in _LEDGER_COUNTS.items()]
+            counts = [F.expr(f"count_if({sql}) AS {name}") for name, sql in self._counts.items()]
             version.write("ledger", written.groupBy("file_name").agg(*counts))
 
     def flights(self) -> DataFrame:
@@ -54,7 +57,7 @@ class CsvIngest:
     def read(self) -> DataFrame:
         """The ledger: per delivery, its records by status, and the incomplete and delayed ones."""
         if not self._batches.numbers():
-            counts = ", ".join(f"{name} bigint" for name in _LEDGER_COUNTS)
+            counts = ", ".join(f"{name} bigint" for name in self._counts)
             return small_table(self._spark, [], f"file_name string, {counts}")
         per_delivery = self._batches.read_appended("ledger").groupBy("file_name")
-        return per_delivery.agg(*[F.sum(name).alias(name) for name in _LEDGER_COUNTS])
+        return per_delivery.agg(*[F.sum(name).alias(name) for name in self._counts])

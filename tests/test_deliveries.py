@@ -5,7 +5,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from holdshort.cluster import small_table
-from holdshort.sources.deliveries import parse_records, read_lines
+from holdshort.jobs.load import ByHeader, load_deliveries
+from holdshort.sources.deliveries import HEADER, Deliveries, parse_records, read_lines
+from holdshort.streaming.csv_ingest import CsvIngest
 from tests.helpers import assert_rows, records, session_setting, write_delivery
 
 # Lines made up for the test, most of them deliberately broken.
@@ -30,7 +32,7 @@ STATUS_OF_LINE = {
 
 def test_each_line_is_judged_by_itself_and_rejects_keep_their_text(spark, tmp_path):
     write_delivery(tmp_path / "a b+%.csv", [*STATUS_OF_LINE, "", "  "], line_end="\r\n")
-    parsed = parse_records(read_lines(spark.read, str(tmp_path)))
+    parsed = Deliveries(read_lines(spark.read, str(tmp_path))).records()
     assert_rows(
         parsed.select("file_name", "status", "raw_text"),
         [("a b+%.csv", s, None if s == "ok" else line) for line, s in STATUS_OF_LINE.items()],
@@ -42,11 +44,55 @@ def test_each_line_is_judged_by_itself_and_rejects_keep_their_text(spark, tmp_pa
 def test_a_file_read_by_several_tasks_loses_only_its_header(spark, tmp_path):
     write_delivery(tmp_path / "large.csv", [f"{i},2,3,A,B,C,4,1" for i in range(1000)])
     with session_setting(spark, "spark.sql.files.maxPartitionBytes", "4000"):
-        parsed = parse_records(read_lines(spark.read, str(tmp_path)))
+        parsed = Deliveries(read_lines(spark.read, str(tmp_path))).records()
         assert parsed.rdd.getNumPartitions() > 3
         assert_rows(parsed.select("flight"), zip(map(float, range(1000))))
 
 
+def test_no_record_is_lost_in_a_batch_or_a_stream(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    write_delivery(inbox / "controls.csv", ["\t", "\x1a", "1,2,3,A\ufdd0,B,C,4,1"])
+    (inbox / "blank_first.csv").write_text("\n2,2,3,first,B,C,4,1\n")
+    loaded = load_deliveries(spark, str(inbox), str(tmp_path / "batch"))
+    stream = CsvIngest(spark, str(tmp_path / "stream"))
+    stream.start(str(inbox)).awaitTermination()
+    for flights in (loaded.read("flights"), stream.flights()):
+        assert_rows(flights.select("airline"), [("A\ufdd0",), ("first",)])
+    for quarantine in (loaded.read("quarantine"), stream.quarantine()):
+        assert_rows(quarantine.drop("file_name"), [("bad_shape", "\t"), ("bad_shape", "\x1a")])
+
+
+def test_columns_are_found_by_name_and_odd_headers_are_reported(spark, tmp_path):
+    files = {
+        "moved": [
+            'Flight,"Length",Time,x,AirportFrom,AirportTo,DayOfWeek,Class,Airline',
+            '1,2,3,"a,b",B,C,4,1,"open, ""quote',
+            "1,2,3,,B,C,4,1",
+            "1,2,Tue,,B,C,4,1,A",
+        ],
+        "twice": [f"{HEADER},Time", "1,2,3,A,B,C,4,1,2"],
+        "misnamed": [HEADER.replace("Time", "time"), "1,2,3,A,B,C,4,1"],
+    }
+    (tmp_path / "inbox").mkdir()
+    for name, lines in files.items():
+        (tmp_path / "inbox" / name).write_text("\n".join(lines))
+    loaded = load_deliveries(spark, ByHeader(f"{tmp_path}/inbox"), f"{tmp_path}/output")
+    assert_rows(loaded.read("flights"), [("moved", 1.0, 3.0, 2.0, 'open, "quote', "B", "C", 4, 1)])
+    faults = [("moved", "bad_shape"), ("moved", "bad_number")]
+    faults += [("twice", "bad_header"), ("misnamed", "bad_header")]
+    assert_rows(loaded.read("quarantine").drop("raw_text"), faults)
+    moved = ["Length", "Time", "AirportFrom", "AirportTo", "DayOfWeek", "Class", "Airline"]
+    assert_rows(
+        loaded.read("headers").drop("header"),
+        [
+            ("moved", [], [], ["x"], moved),
+            ("twice", [], ["Time"], [], []),
+            ("misnamed", ["Time"], [], ["time"], []),
+        ],
+    )
+
+
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.tuples(*[st.text(' ,"\\;#NA\t\u00e9', max_size=6)] * 3), min_size=100))
 def test_text_written_by_a_standard_writer_is_read_back(spark, texts):
