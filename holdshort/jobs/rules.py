@@ -1,6 +1,7 @@
 """Mine delay rules under four binning schemes, keep the best scheme and export its rules."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from fractions import Fraction
 from functools import partial, reduce
 from itertools import product
 
@@ -9,23 +10,32 @@ from pyspark.sql import functions as F
 
 from holdshort.cluster import checkpoint, concurrently, small_table, spread
 from holdshort.features.baskets import DELAYED, FLIGHT_BASKET, flight_baskets, learn_schemes
-from holdshort.jobs.load import store_records
+from holdshort.jobs.load import DeliverySource, FlightSource, read_flights, store_deliveries
 from holdshort.operators.rules import (
+    MIN_CONFIDENCE,
+    MIN_SUPPORT,
     RULE_MEASURES,
     class_rules,
     highest_lift,
     most_confident,
     rules_predicting,
+    threshold_coverage,
 )
-from holdshort.sources.deliveries import read_lines
 from holdshort.sources.versions import Version, VersionedFolder
 
 N_PER_SCHEME = 5
 N_HIGHEST_LIFT = 150
 N_PER_CLASS = 6
+SUPPORTS = tuple(map(Fraction, ("0.0001", "0.001", "0.01")))
+CONFIDENCES = tuple(map(Fraction, ("0.75", "0.85", "0.95")))
 
 
-def compare_schemes(version: Version, flights: DataFrame) -> DataFrame:
+def compare_schemes(
+    version: Version,
+    flights: DataFrame,
+    min_support: Fraction = MIN_SUPPORT,
+    min_confidence: Fraction = MIN_CONFIDENCE,
+) -> DataFrame:
     """Mine under all schemes in one go and return their rules, tagged by `scheme`.
 
     Stores `scheme_top_rules` and `scheme_comparison`, in which the scheme with the most confident
@@ -33,7 +43,7 @@ def compare_schemes(version: Version, flights: DataFrame) -> DataFrame:
     """
     schemes = learn_schemes(flights)
     baskets = flight_baskets(spread(flights), schemes=schemes)
-    rules = checkpoint(class_rules(baskets, FLIGHT_BASKET, variant=["scheme"]))
+    rules = checkpoint(class_rules(baskets, FLIGHT_BASKET, min_support, min_confidence, ["scheme"]))
     leaders = version.write(
         "scheme_top_rules",
         most_confident(rules, ["scheme"], N_PER_SCHEME).select(
@@ -76,15 +86,35 @@ def export_top_rules(version: Version, pools: Mapping[str, DataFrame]) -> DataFr
     return ranked.select("pool", "consequent", "rank", "rule", *RULE_MEASURES)
 
 
-def mine_deliveries(spark: SparkSession, csv_folder: str, output_folder: str) -> Version:
+def compare_thresholds(
+    spark: SparkSession,
+    source: FlightSource,
+    output_folder: str,
+    supports: Sequence[Fraction] = SUPPORTS,
+    confidences: Sequence[Fraction] = CONFIDENCES,
+) -> Version:
+    """Store as `coverage` how many flights the rules cover at each pair of thresholds."""
+    with VersionedFolder(spark, output_folder).publish() as version:
+        baskets = flight_baskets(read_flights(version, source))
+        version.write("coverage", threshold_coverage(baskets, FLIGHT_BASKET, supports, confidences))
+    return version
+
+
+def mine_deliveries(
+    spark: SparkSession,
+    source: DeliverySource,
+    output_folder: str,
+    min_support: Fraction = MIN_SUPPORT,
+    min_confidence: Fraction = MIN_CONFIDENCE,
+) -> Version:
     """Load the deliveries, compare the schemes and export the best one's strongest rules.
 
     `top_lift` holds its rules of highest lift, and `top_lift_Delayed` and `top_lift_NotDelayed`
     the most confident among those. A class without rules gets a file with only the header.
     """
     with VersionedFolder(spark, output_folder).publish() as version:
-        flights = store_records(version, read_lines(spark.read, csv_folder))
-        rules = compare_schemes(version, flights)
+        flights = store_deliveries(version, source)
+        rules = compare_schemes(version, flights, min_support, min_confidence)
         winner = version.read("scheme_comparison").where("is_best")
         strongest = checkpoint(highest_lift(rules.join(winner, "scheme", "semi"), N_HIGHEST_LIFT))
         columns = ["rank", "scheme", "rule", "support", "confidence", "coverage", "lift"]

@@ -9,11 +9,12 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdshort.cluster import checkpoint, task_count
+from holdshort.cluster import checkpoint, small_table, task_count
 from holdshort.functions.scalars import exact_ratio, quoted
 from holdshort.operators.joins import Lookup
 from holdshort.operators.ordering import top, top_per_group
@@ -227,6 +228,59 @@ def best_matching_rules(
     return judged.withColumn("n_rules", F.coalesce("n_rules", F.lit([0] * len(schema.classes))))
 
 
+def threshold_coverage(
+    baskets: DataFrame,
+    schema: BasketSchema,
+    supports: Sequence[Fraction],
+    confidences: Sequence[Fraction],
+) -> DataFrame:
+    """Per pair of thresholds and class: the rules, the baskets they cover, and how many rightly.
+
+    Rules are mined and matched once, at the lowest thresholds. A basket counts once however many
+    rules it holds, and also if it has no class.
+    """
+    pairs = list(product(supports, confidences))
+    flags = [f"_reached{i}" for i in range(len(pairs))]
+    distinct = checkpoint(baskets.groupBy(*schema.attributes, schema.label).count())
+    class_sizes = dict(distinct.groupBy(schema.label).sum("count").collect())
+    n_rows = f"{sum(class_sizes.values())}L"
+    reached = [
+        (reaches("rule_count", n_rows, support) & reaches("rule_count", "n_antecedent", confidence))
+        for support, confidence in pairs
+    ]
+    mined = class_rules(baskets, schema, min(supports), min(confidences))
+    rules = Lookup.of(mined.select("antecedent", "consequent", *map(Column.alias, reached, flags)))
+
+    def totals(weight: Column) -> Column:
+        return F.array(*(F.sum(F.when(F.col(flag), weight).otherwise(0)) for flag in flags))
+
+    is_correct = F.col("consequent") == F.concat(F.lit(f"{schema.label}="), schema.label)
+    covered = (
+        _matches(distinct, schema, rules)
+        .groupBy("basket", schema.label, "count", "consequent")
+        .agg(*(F.bool_or(flag).alias(flag) for flag in flags))
+        .groupBy("consequent")
+        .agg(totals(F.col("count")), totals(F.when(is_correct, F.col("count")).otherwise(0)))
+    )
+    n_rules = dict(rules.table.groupBy("consequent").agg(totals(F.lit(1))).collect())
+    found = {item: list(zip(n_rules[item], *counts)) for item, *counts in covered.collect()}
+    records = []
+    for name in schema.classes:
+        item = schema.consequent(name)
+        for pair, counts in zip(pairs, found.get(item, [(0, 0, 0)] * len(pairs))):
+            records.append((*map(float, pair), item, *counts, class_sizes.get(name, 0)))
+    return small_table(
+        baskets.sparkSession,
+        records,
+        "min_support double, min_confidence double, consequent string, n_rules bigint,"
+        " n_covered bigint, n_correct bigint, n_class bigint",
+    ).selectExpr(
+        "* EXCEPT (n_class)",
+        "try_divide(n_correct, n_covered) AS precision",
+        "try_divide(n_correct, n_class) AS recall",
+    )
+
+
 def recheck_rules(
     baskets: DataFrame,
     schema: BasketSchema,

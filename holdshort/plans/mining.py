@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from holdshort.cluster import checkpoint, scratch_path
 from holdshort.features import baskets
 from holdshort.features.baskets import FIXED_SCHEME, FLIGHT_BASKET, flight_baskets
-from holdshort.jobs.rules import N_HIGHEST_LIFT, compare_schemes, export_top_rules
+from holdshort.jobs.rules import (
+    N_HIGHEST_LIFT,
+    compare_schemes,
+    compare_thresholds,
+    export_top_rules,
+)
 from holdshort.operators import rules
 from holdshort.operators.binning import BinLearner, Binning
 from holdshort.sources.tables import FLIGHT_FIELDS, LABEL, ROW_ID, read_table
@@ -104,6 +109,12 @@ def rule_based_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rule_threshold_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many flights the rules cover, and how many rightly, at nine pairs of thresholds."""
+    flights, folder = read_table(spark, data_dir, "flights"), scratch_path(spark, "thresholds")
+    return compare_thresholds(spark, flights, folder).read("coverage")
+
+
 def rule_holdout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each rule keeps its confidence on newly reported flights."""
     reports = read_table(spark, data_dir, "flight_reports")

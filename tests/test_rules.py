@@ -1,5 +1,6 @@
 import math
 from fractions import Fraction
+from itertools import product
 
 import numpy as np
 import pytest
@@ -70,3 +71,29 @@ def test_rule_measures_and_thresholds_are_inclusive(spark):
     )
     unmatched = rules.best_matching_rules(new, schema, mined.limit(0), "id")
     assert_rows(unmatched.select("n_rules", "rule"), [([0, 0], None)] * 3)
+
+
+def test_threshold_coverage_equals_brute_force(spark):
+    rows = [("x", "p", "late")] * 17 + [("x", "p", "early")] * 3 + [("x", None, None)] * 4
+    rows += [("y", "p", "early")] * 3 + [("y", "q", "late")] + [(None, "r", "late")] * 12
+    schema = rules.BasketSchema(("a", "b"), "c", ("early", "late", "never"))
+    supports, confidences = [Fraction(1, 40), Fraction(3, 10)], [Fraction(3, 4), Fraction(17, 20)]
+
+    def holders(left):
+        return [i for i, row in enumerate(rows) if all(v in (None, w) for v, w in zip(left, row))]
+
+    expected = []
+    for support, confidence, name in product(supports, confidences, schema.classes):
+        members = {i for i, row in enumerate(rows) if row[2] == name}
+        reaching = [
+            held
+            for held in map(holders, product([None, "x", "y"], [None, "p", "q", "r"]))
+            if len(members & set(held)) >= max(support * len(rows), confidence * len(held))
+        ]
+        covered = set().union(*reaching)
+        n_right = len(covered & members)
+        ratios = [n_right / len(whole) if whole else None for whole in (covered, members)]
+        counts = len(reaching), len(covered), n_right
+        expected.append((float(support), float(confidence), f"c={name}", *counts, *ratios))
+    table = small_table(spark, rows, "a string, b string, c string")
+    assert_rows(rules.threshold_coverage(table, schema, supports, confidences), expected)
