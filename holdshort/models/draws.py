@@ -22,7 +22,8 @@ _POISSON_QUANTILES = np.concatenate([_poisson_quantiles(mean) for mean in range(
 
 def scrambled(seeds: np.ndarray, salt: np.ndarray | int) -> np.ndarray:
     """Random 64-bit numbers fixed by seed and salt: the SplitMix64 output function."""
-    z = seeds + (np.atleast_1d(salt).astype(np.uint64) + 1) * 0x9E3779B97F4A7C15
+    z = seeds.astype(np.uint64, copy=False)
+    z = z + (np.atleast_1d(salt).astype(np.uint64) + 1) * 0x9E3779B97F4A7C15
     z = (z ^ (z >> 30)) * 0xBF58476D1CE4E5B9
     z = (z ^ (z >> 27)) * 0x94D049BB133111EB
     return z ^ (z >> 31)

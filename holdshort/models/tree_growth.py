@@ -4,35 +4,32 @@ The upper part of each tree, its crown, grows level by level: tasks tally their
 feature and bin, a shuffle adds the tallies up, and only the chosen splits come back. Nodes that
 have become small are then bundled into lots of bounded size; one more shuffle brings each lot's
 rows together, and its subtrees are finished there. Depth thus costs no further passes.
+
+Whatever is shuffled or stored is a table of tree_no, part and typed arrays of equal length.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass, replace
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdshort.cluster import checkpoint, task_count
 from holdshort.models.base import training_bit
 from holdshort.models.draws import bootstrap_weights
-from holdshort.models.tree_nodes import LEAF, OPEN, Splitter, Tally, route
-from holdshort.operators.blocks import (
-    ROWS_PER_TASK,
-    Blocks,
-    from_bytes,
-    places_by_value,
-    to_bytes,
-    unpacked,
-)
+from holdshort.models.tree_bins import Bins
+from holdshort.models.tree_nodes import DECISION, LEAF, OPEN, Rows, Splitter, Tally, route
+from holdshort.operators.blocks import ROWS_PER_TASK, Blocks, as_lists, unpacked
 
+# The part number of a tree's crown; lots count from 0.
+CROWN = -1
 # Crowns always reach this depth, so the top of a tree can be described without its subtrees.
 LEAST_CROWN_DEPTH = 3
-# Crowns are sent to every task, so their total size is checked.
-MAX_CROWN_NODES = 5_000_000
 
 _MAX_LOT_ROWS = 200_000
 # Up to this depth, more tallying passes are cheaper than shuffling every row once per tree.
@@ -40,18 +37,17 @@ _SHALLOW = 6
 _MAX_KEYS_PER_PASS = 2**24
 _NODES_PER_REDUCER = 64
 _TALLIES_MERGED_AT_ONCE = 8
-KEYED_SCHEMA = "tree_no int, part int, arrays binary"
+_SQL_TYPES = {"?": "boolean", "b": "byte", "i": "int", "l": "long", "q": "long", "d": "double"}
 
 
 class Block(NamedTuple):
-    """Distinct training rows. `codes` has their bins under the cut points of each of `folds`."""
+    """Distinct training rows."""
 
-    folds: np.ndarray
-    codes: np.ndarray
+    x: np.ndarray
     label: np.ndarray
-    row_seeds: np.ndarray
     trains: np.ndarray
     copies: np.ndarray
+    row_seeds: np.ndarray
 
 
 @dataclass
@@ -61,159 +57,228 @@ class Tree:
     fold: int
     setting_no: int
     splitter: Splitter
-    nodes: np.ndarray
+    nodes: np.ndarray | None = None
 
     def open_ids(self) -> np.ndarray:
+        """The nodes that are neither split nor leaves."""
         return np.flatnonzero(self.nodes["state"] == OPEN)
 
-    def rows_in(self, node_ids: np.ndarray, block: Block) -> list[np.ndarray]:
-        """Place among `node_ids`, bins, label and weight of the block's training rows there."""
-        folds, all_codes, label, row_seeds, trains, weight = block
-        codes = all_codes[folds.tolist().index(self.fold)]
+    def lots(self, lot_rows: int) -> np.ndarray:
+        """The lot of each open node. No lot has more than twice `lot_rows` rows."""
+        return (np.cumsum(self.sizes(self.open_ids())) // lot_rows).astype(int)
+
+    def sizes(self, node_ids: np.ndarray) -> np.ndarray:
+        """How many training rows reach the nodes."""
+        return self.nodes["n0"][node_ids] + self.nodes["n1"][node_ids]
+
+    def rows_in(self, node_ids: np.ndarray, block: Block, values: np.ndarray) -> Rows:
+        """The block's training rows that reach the nodes, with their rows of `values`."""
+        weight = block.copies
         if self.splitter.setting.bootstrap:
-            weight = bootstrap_weights(weight, row_seeds, self.nodes["seed"][:1])
-        used = np.flatnonzero((weight > 0) & (trains & training_bit(self.fold) != 0))
+            weight = bootstrap_weights(weight, block.row_seeds, self.nodes["seed"][:1])
+        used = np.flatnonzero((weight > 0) & (block.trains & training_bit(self.fold) != 0))
         place_of = np.full(len(self.nodes), -1)
         place_of[node_ids] = np.arange(len(node_ids))
-        place = place_of[route(self.nodes, codes.take(used, axis=0))]
-        inside = np.flatnonzero(place >= 0)
-        used = used[inside]
-        return [place[inside], codes.take(used, axis=0), label[used], weight[used]]
+        place = place_of[route(self.nodes, block.x, rows=used)]
+        used = used[place >= 0]
+        return Rows(place[place >= 0], values.take(used, axis=0), block.label[used], weight[used])
 
 
-def keyed_batch(tree_no: int, part: int, *arrays: np.ndarray) -> pa.RecordBatch:
-    """One row (tree_no, part, arrays) to be shuffled."""
-    keys = {"tree_no": pa.array([tree_no], pa.int32()), "part": pa.array([part], pa.int32())}
-    return pa.record_batch({**keys, "arrays": pa.array([to_bytes(*arrays)], pa.binary())})
+def parts_schema(**types: str) -> str:
+    """The schema of a table of parts with arrays of the given element types."""
+    return ", ".join(["tree_no int, part int", *(f"`{n}` array<{t}>" for n, t in types.items())])
 
 
-def keyed_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, list[np.ndarray]]]:
-    """The rows that `keyed_batch` made."""
-    for batch in batches:
-        for tree_no, part, arrays in zip(batch["tree_no"], batch["part"], batch["arrays"]):
-            yield tree_no.as_py(), part.as_py(), from_bytes(arrays.as_py())
+def records_schema(dtype: np.dtype) -> str:
+    """The schema of parts that hold NumPy records."""
+    return parts_schema(**{name: _SQL_TYPES[dtype[name].char] for name in dtype.names})
 
 
-def split_by(parts: np.ndarray, *arrays: np.ndarray) -> Iterator[tuple[int, list[np.ndarray]]]:
-    """The arrays' rows for each value of `parts`."""
-    lowest = int(parts.min(initial=0))
-    for part, places in places_by_value(_narrowed(parts - lowest)).items():
-        yield lowest + int(part), [array.take(places, axis=0) for array in arrays]
+def in_parts(tree_no: int, parts: np.ndarray, **arrays: np.ndarray) -> pa.RecordBatch:
+    """One row per distinct value of `parts`, with the rows of the arrays that belong to it."""
+    order = np.argsort(parts, kind="stable")
+    numbers, sizes = np.unique(parts, return_counts=True)
+    lists = {
+        name: as_lists(sizes * array[:1].size, array.take(order, axis=0).ravel())
+        for name, array in arrays.items()
+    }
+    keys = {"tree_no": np.full(len(numbers), tree_no, np.int32), "part": numbers.astype(np.int32)}
+    return pa.record_batch({**keys, **lists})
 
 
-def _narrowed(counts: np.ndarray) -> np.ndarray:
-    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
+def as_part(tree_no: int, part: int, records: np.ndarray) -> pa.RecordBatch:
+    """NumPy records as a single part."""
+    fields = {name: records[name] for name in records.dtype.names}
+    return in_parts(tree_no, np.full(len(records), part), **fields)
 
 
-def lot_size(n_rows: int) -> int:
-    """The most rows in a node that one task may finish: bounded, and a small part of the table."""
-    return int(np.clip(n_rows // 10, 1, _MAX_LOT_ROWS))
+def each_part(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, dict]]:
+    """Per row: tree_no, part, and those of its arrays that are not null."""
+    for batch in batches:
+        lists = {f.name: batch[f.name] for f in batch.schema if pa.types.is_nested(f.type)}
+        for i, key in enumerate(zip(batch["tree_no"].to_pylist(), batch["part"].to_pylist())):
+            cells = {name: column[i].values for name, column in lists.items()}
+            yield *key, {name: np.asarray(c) for name, c in cells.items() if c is not None}
+
+
+def as_records(fields: Mapping[str, np.ndarray], dtype: np.dtype) -> np.ndarray:
+    """The records that `as_part` was given."""
+    records = np.empty(len(fields[dtype.names[0]]), dtype)
+    for name in dtype.names:
+        records[name] = fields[name]
+    return records
+
 
+def shipped(spark: SparkSession, trees: Mapping[int, Tree]) -> Callable[[], dict[int, Tree]]:
+    """Broadcast the trees' nodes, and return how a task gets the trees."""
+    nodes = spark.sparkContext.broadcast({no: tree.nodes for no, tree in trees.items()})
+    bare = {no: replace(tree, nodes=None) for no, tree in trees.items()}
+    return lambda: {no: replace(tree, nodes=nodes.value[no]) for no, tree in bare.items()}
 
-def lots_of(tree: Tree, lot_rows: int) -> np.ndarray:
-    """The lot of each open node. No lot has more than twice `lot_rows` rows."""
-    return (np.cumsum(tree.nodes["counts"][tree.open_ids()].sum(axis=1)) // lot_rows).astype(int)
 
+def grow(
+    blocks: Blocks, seedlings: Mapping[int, Tree], bins: Mapping[int, Bins], lot_rows: int
+) -> DataFrame:
+    """The stored nodes of the grown trees: one part for each crown, and one for each lot.
 
-def grow_crowns(blocks: Blocks, trees: Sequence[Tree], lot_rows: int) -> None:
-    """Split nodes, a level of all trees per pass, until only small ones are left open."""
-    while wanted := _next_nodes(trees, lot_rows):
+    A lot's nodes begin with its roots, in the order of their ids in the crown.
+    """
+    trees = {no: replace(tree, nodes=tree.nodes.copy()) for no, tree in seedlings.items()}
+    while wanted := _next_nodes(trees, bins, lot_rows):
         decided = defaultdict(list)
-        for tree_no, _, packed in sorted(_decide(blocks, trees, wanted).collect()):
-            decided[tree_no] += from_bytes(packed)
+        table = _decide(blocks, trees, bins, wanted).toArrow().sort_by("part")
+        for tree_no, _, fields in each_part(table.to_batches()):
+            decided[tree_no].append(as_records(fields, DECISION))
         for tree_no, node_ids in wanted.items():
             tree = trees[tree_no]
             tree.nodes["state"][node_ids] = LEAF
             if decided[tree_no]:
                 tree.nodes = tree.splitter.apply(tree.nodes, np.concatenate(decided[tree_no]))
-        if sum(len(tree.nodes) for tree in trees) > MAX_CROWN_NODES:
-            raise ValueError("The trees are too large: limit their depth or fit fewer at a time.")
+
+    crowns = pa.Table.from_batches([as_part(no, CROWN, tree.nodes) for no, tree in trees.items()])
+    parts = blocks.table.sparkSession.createDataFrame(crowns.combine_chunks())
+    if unfinished := {no: tree for no, tree in trees.items() if len(tree.open_ids())}:
+        parts = parts.union(_subtrees(blocks, unfinished, bins, lot_rows, parts.schema.toDDL()))
+    return checkpoint(parts)
+
+
+def lot_size(n_rows: int) -> int:
+    """The most rows in a node that one task may finish: bounded, and a small part of the table."""
+    return int(np.clip(n_rows // 6, 1, _MAX_LOT_ROWS))
 
 
-def _next_nodes(trees: Sequence[Tree], lot_rows: int) -> dict[int, np.ndarray]:
+def _next_nodes(
+    trees: Mapping[int, Tree], bins: Mapping[int, Bins], lot_rows: int
+) -> dict[int, np.ndarray]:
     """The open crown nodes by tree, as many as a task has room to tally."""
     wanted, room = {}, _MAX_KEYS_PER_PASS
-    for tree_no, tree in enumerate(trees):
-        ids = tree.open_ids()
+    for tree_no, tree in trees.items():
+        ids, keys_per_node = tree.open_ids(), tree.splitter.keys_per_node(bins[tree.fold])
         if (tree.splitter.setting.max_depth or np.inf) > _SHALLOW:
-            is_large = tree.nodes["counts"][ids].sum(axis=1) > lot_rows
-            ids = ids[is_large | (tree.nodes["depth"][ids] < LEAST_CROWN_DEPTH)]
+            ids = ids[(tree.sizes(ids) > lot_rows) | (tree.nodes["depth"][ids] < LEAST_CROWN_DEPTH)]
         if len(ids) and room > 0:
-            wanted[tree_no] = ids[: 1 + room // tree.splitter.keys_per_node]
-            room -= len(wanted[tree_no]) * tree.splitter.keys_per_node
+            wanted[tree_no] = ids[: 1 + room // keys_per_node]
+            room -= len(wanted[tree_no]) * keys_per_node
     return wanted
 
 
-def _decide(blocks: Blocks, trees: Sequence[Tree], wanted: Mapping[int, np.ndarray]) -> DataFrame:
-    growing = {tree_no: trees[tree_no] for tree_no in wanted}
-
-    def add(tallies: list[Tally], tally: Tally) -> None:
-        tallies.append(tally)
-        if len(tallies) > _TALLIES_MERGED_AT_ONCE:
-            tallies[:] = [Tally.merged(tallies)]
+def _random_thresholds(
+    blocks: Blocks, trees: Mapping[int, Tree], wanted: Mapping[int, np.ndarray]
+) -> dict[int, np.ndarray]:
+    """For extremely randomised trees, thresholds within each node's true range of values."""
+    drawing = {no: trees[no] for no in wanted if trees[no].splitter.setting.random_thresholds}
+    if not drawing:
+        return {}
+    received = shipped(blocks.table.sparkSession, drawing)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in map(Block._make, unpacked(batches)):
+            for tree_no, tree in received().items():
+                rows = tree.rows_in(wanted[tree_no], block, block.x)
+                low, high = tree.splitter.ranges(tree.nodes[wanted[tree_no]], rows)
+                keys = {"tree_no": np.full(len(low), tree_no), "slot": np.arange(len(low))}
+                yield pa.record_batch({**keys, "low": low, "high": high})
+
+    measured = blocks.table.mapInArrow(measure, "tree_no long, slot long, low float, high float")
+    ranges = measured.groupBy("tree_no", "slot").agg(F.min("low"), F.max("high")).toArrow()
+    owner, _, low, high = map(np.asarray, ranges.sort_by("slot").columns)
+    return {
+        no: tree.splitter.draw_between(tree.nodes[wanted[no]], low[owner == no], high[owner == no])
+        for no, tree in drawing.items()
+        if len(owner)
+    }
+
+
+def _decide(
+    blocks: Blocks,
+    trees: Mapping[int, Tree],
+    bins: Mapping[int, Bins],
+    wanted: Mapping[int, np.ndarray],
+) -> DataFrame:
+    thresholds = _random_thresholds(blocks, trees, wanted)
+    received = shipped(blocks.table.sparkSession, {tree_no: trees[tree_no] for tree_no in wanted})
 
     def tally_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tallies = defaultdict(list)
-        for block in unpacked(batches):
-            for tree_no, tree in growing.items():
-                rows = tree.rows_in(wanted[tree_no], Block(*block))
-                tally = tree.splitter.tally(tree.nodes[wanted[tree_no]], *rows)
-                tallies[tree_no] = [Tally.merged([*tallies[tree_no], tally])]
-        for tree_no, (tally,) in tallies.items():
-            reducer = tally.keys // (_NODES_PER_REDUCER * growing[tree_no].splitter.keys_per_node)
-            for part, arrays in split_by(reducer, *map(_narrowed, tally)):
-                yield keyed_batch(tree_no, part, *arrays)
+        growing, tallies = received(), defaultdict(list)
+        for block in map(Block._make, unpacked(batches)):
+            codes = cache(lambda fold, x=block.x: bins[fold].encode(x))
+            for no, tree in growing.items():
+                values = block.x if no in thresholds else codes(tree.fold)
+                nodes, rows = tree.nodes[wanted[no]], tree.rows_in(wanted[no], block, values)
+                tally = tree.splitter.tally(nodes, rows, bins[tree.fold], thresholds.get(no))
+                tallies[no] = [Tally.merged([*tallies[no], tally])]
+        for no, (tally,) in tallies.items():
+            node = tally.keys // growing[no].splitter.keys_per_node(bins[growing[no].fold])
+            yield in_parts(no, node // _NODES_PER_REDUCER, **tally._asdict())
 
     def choose_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tallies = defaultdict(list)
-        for tree_no, part, (keys, weights) in keyed_rows(batches):
-            add(tallies[tree_no, part], Tally(keys.astype(np.int64), weights.astype(float)))
-        for (tree_no, part), partial in tallies.items():
-            tree = growing[tree_no]
-            decisions = tree.splitter.decide(tree.nodes[wanted[tree_no]], Tally.merged(partial))
-            yield keyed_batch(tree_no, part, decisions)
+        growing, tallies = received(), defaultdict(list)
+        for no, part, arrays in each_part(batches):
+            tallies[no, part].append(Tally(**arrays))
+            if len(tallies[no, part]) > _TALLIES_MERGED_AT_ONCE:
+                tallies[no, part] = [Tally.merged(tallies[no, part])]
+        for (no, part), partial in tallies.items():
+            tree, tally = growing[no], Tally.merged(partial)
+            nodes, drawn = tree.nodes[wanted[no]], thresholds.get(no)
+            yield as_part(no, part, tree.splitter.decide(nodes, tally, bins[tree.fold], drawn))
 
     n_reducers = sum(1 + (len(ids) - 1) // _NODES_PER_REDUCER for ids in wanted.values())
     n_tasks = min(n_reducers, task_count(blocks.table.sparkSession))
     return (
-        blocks.table.mapInArrow(tally_rows, KEYED_SCHEMA)
+        blocks.table.mapInArrow(tally_rows, parts_schema(keys="long", weights="double"))
         .repartitionById(n_tasks, F.expr("tree_no + part"))
-        .mapInArrow(choose_splits, KEYED_SCHEMA)
+        .mapInArrow(choose_splits, records_schema(DECISION))
     )
 
 
-def grow_subtrees(blocks: Blocks, trees: Sequence[Tree], lot_rows: int) -> DataFrame | None:
-    """Finish all open nodes: one stored row (tree_no, part = lot, nodes) per lot, if there are any.
-
-    A lot's nodes begin with its roots, in the order of their ids in the crown.
-    """
-    unfinished = {tree_no: tree for tree_no, tree in enumerate(trees) if len(tree.open_ids())}
-    if not unfinished:
-        return None
+def _subtrees(
+    blocks: Blocks, trees: Mapping[int, Tree], bins: Mapping[int, Bins], lot_rows: int, schema: str
+) -> DataFrame:
+    received = shipped(blocks.table.sparkSession, trees)
 
     def deal_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in unpacked(batches):
-            for tree_no, tree in unfinished.items():
-                place, codes, label, weight = tree.rows_in(tree.open_ids(), Block(*block))
-                compact = [_narrowed(place), codes, label, _narrowed(weight)]
-                for part, arrays in split_by(lots_of(tree, lot_rows)[place], *compact):
-                    yield keyed_batch(tree_no, part, *arrays)
-
-    def finish_lot(rows: pa.Table) -> pa.Table:
-        (tree_no, *_), (lot, *_), pieces = zip(*keyed_rows(rows.to_batches()))
-        tree = unfinished[tree_no]
-        members = np.flatnonzero(lots_of(tree, lot_rows) == lot)
-        place, *training_rows = map(np.concatenate, zip(*pieces))
+        crowns = [(no, t, t.open_ids(), t.lots(lot_rows)) for no, t in received().items()]
+        for block in map(Block._make, unpacked(batches)):
+            for tree_no, tree, open_ids, lots in crowns:
+                rows = tree.rows_in(open_ids, block, block.x)
+                yield in_parts(tree_no, lots[rows.place], **rows._asdict())
+
+    def finish_lot(table: pa.Table) -> pa.Table:
+        tree_no, lot = table["tree_no"][0].as_py(), table["part"][0].as_py()
+        tree = received()[tree_no]
+        members = np.flatnonzero(tree.lots(lot_rows) == lot)
+        place, x, *rest = (np.asarray(table[n].combine_chunks().flatten()) for n in Rows._fields)
+        rows = Rows(place - members[0], x.reshape(len(place), -1), *rest)
         roots = tree.nodes[tree.open_ids()[members]]
-        nodes = tree.splitter.finish(roots, place - members[0], *training_rows)
-        return pa.table(keyed_batch(tree_no, lot, nodes))
+        return pa.table(as_part(tree_no, lot, tree.splitter.finish(roots, rows, bins[tree.fold])))
 
-    n_shuffled = sum(tree.nodes["counts"][tree.open_ids()].sum() for tree in unfinished.values())
-    n_tasks = task_count(blocks.table.sparkSession, n_shuffled, 4 * ROWS_PER_TASK)
-    return checkpoint(
-        blocks.table.mapInArrow(deal_rows, KEYED_SCHEMA)
+    n_shuffled = sum(tree.sizes(tree.open_ids()).sum() for tree in trees.values())
+    n_tasks = task_count(blocks.table.sparkSession, n_shuffled, 2 * ROWS_PER_TASK)
+    dealt = parts_schema(place="long", values="float", label="byte", weight="long")
+    return (
+        blocks.table.mapInArrow(deal_rows, dealt)
         .selectExpr("*", f"(tree_no + part) % {n_tasks} AS task")
         .repartitionById(n_tasks, "task")
         .groupBy("task", "tree_no", "part")
-        .applyInArrow(finish_lot, KEYED_SCHEMA)
+        .applyInArrow(finish_lot, schema)
     )

@@ -9,18 +9,17 @@ import numpy as np
 
 from holdshort.models.base import Setting
 from holdshort.models.draws import scrambled
-
-MAX_BINS = 256
+from holdshort.models.tree_bins import Bins
 
 OPEN, SPLIT, LEAF = range(3)
-# A row goes to `left + 1` if the bin of its `feature` reaches `bound`, or for a level equals it,
-# and else to `left`. A node that is not split has a bound beyond all bins and is its own `left`.
-NO_BOUND = np.iinfo(np.int32).max
-_SPLIT_FIELDS = [("state", "i1"), ("is_level", "?"), ("feature", "i4"), ("bound", "i4")]
-NODE = np.dtype(
-    [*_SPLIT_FIELDS, ("left", "i4"), ("seed", "u8"), ("counts", "2f8"), ("depth", "i4")], align=True
-)
-DECISION = np.dtype([*_SPLIT_FIELDS, ("node", "i4"), ("counts", "2f8"), ("left_counts", "2f8")])
+# A row goes to `left + 1` if its `feature` exceeds `threshold`, or for a level equals it, and else
+# to `left`. A node that is not split has an infinite threshold and is its own `left`.
+_DECIDED = [
+    *[("state", "i1"), ("is_level", "?"), ("feature", "i4")],
+    *[(name, "f8") for name in ("threshold", "gain", "n0", "n1")],
+]
+NODE = np.dtype([*_DECIDED, ("left", "i4"), ("depth", "i4"), ("seed", "i8")], align=True)
+DECISION = np.dtype([*_DECIDED, ("node", "i4"), ("left_n0", "f8"), ("left_n1", "f8")])
 
 
 @dataclass(frozen=True)
@@ -28,7 +27,8 @@ class TreeSetting(Setting):
     """One decision tree. `max_depth` None is unlimited; `max_features` is sqrt, log2 or all.
 
     `only_features` keeps the model to some of the training set's features, so that models on
-    different selections can be fitted together.
+    different selections can be fitted together. With `until_pure`, a node is split as long as
+    any feature tells its rows apart, even if none of the drawn ones does or nothing is gained.
     """
 
     criterion: str = "gini"
@@ -40,6 +40,7 @@ class TreeSetting(Setting):
     n_trees: int = field(default=1, repr=False)
     bootstrap: bool = field(default=False, repr=False)
     random_thresholds: bool = field(default=False, repr=False)
+    until_pure: bool = field(default=False, repr=False)
     only_features: tuple[str, ...] | None = field(default=None, repr=False)
 
     @property
@@ -65,47 +66,19 @@ class ExtraTreesSetting(TreeSetting):
     random_thresholds: bool = field(default=True, repr=False)
 
 
-def _bin_middles(cuts: np.ndarray) -> np.ndarray:
-    """A value that stands for each bin; the outer bins count as wide as their neighbours."""
-    if len(cuts) < 2:
-        return np.arange(len(cuts) + 1.0)
-    edges = np.pad(cuts, 1, mode="reflect", reflect_type="odd")
-    return (edges[:-1] + edges[1:]) / 2
-
-
-class Bins:
-    """The cut points at which each feature may be split.
+def as_values(x: np.ndarray) -> np.ndarray:
+    """Features as trees read them: in single precision, so rounding noise never causes a split."""
+    largest = np.finfo(np.float32).max
+    return np.ascontiguousarray(x.clip(-largest, largest), np.float32)
 
-    A feature with `n_levels` above 0 holds category numbers instead. It stands for one indicator
-    per level, and is split into one level against the rest.
-    """
 
-    def __init__(self, cuts: Sequence[Sequence[float]], n_levels: Sequence[int]):
-        self.cuts, self.n_levels = [np.array(c, dtype=float) for c in cuts], np.array(n_levels)
-        self.width = int(max(*(len(c) + 1 for c in cuts), *n_levels))
-        self.middles = [_bin_middles(c) for c in self.cuts]
+class Rows(NamedTuple):
+    """Training rows, each with the place of its node in a list of nodes."""
 
-    @classmethod
-    def from_sample(cls, sample: np.ndarray, n_levels: Sequence[int]) -> "Bins":
-        """Cut between all sampled values if they are few, else at quantiles and at even steps."""
-        cuts = []
-        for feature, column in enumerate(sample.T):
-            values = np.unique([] if n_levels[feature] else column[np.isfinite(column)])
-            gaps = np.flatnonzero(np.diff(values) > 1e-9 * np.abs(values[1:]))
-            if len(gaps) >= MAX_BINS:
-                quantiles = np.nanquantile(column, np.linspace(0, 1, MAX_BINS * 3 // 4))
-                targets = np.append(quantiles, np.linspace(values[0], values[-1], MAX_BINS // 4))
-                gaps = np.unique(gaps[np.searchsorted(values[gaps[:-1]], targets)])
-            # Off centre, so that no unsampled value of an evenly spaced column lands on a cut.
-            cuts.append(values[gaps] + (math.sqrt(2) - 1) * np.diff(values)[gaps])
-        return cls(cuts, n_levels)
-
-    def encode(self, x: np.ndarray) -> np.ndarray:
-        """Each value's bin."""
-        codes = np.empty(x.shape, dtype=np.min_scalar_type(self.width - 1))
-        for feature, (cuts, n_levels) in enumerate(zip(self.cuts, self.n_levels)):
-            codes[:, feature] = x[:, feature] if n_levels else np.searchsorted(cuts, x[:, feature])
-        return codes
+    place: np.ndarray
+    values: np.ndarray
+    label: np.ndarray
+    weight: np.ndarray
 
 
 class Tally(NamedTuple):
@@ -121,7 +94,7 @@ class Tally(NamedTuple):
             present = np.flatnonzero(totals > 0)
             return cls(present, totals[present])
         present, place = np.unique(keys, return_inverse=True)
-        return cls(present, np.bincount(place, weights))
+        return cls(present, np.bincount(place, weights).astype(float, copy=False))
 
     @classmethod
     def merged(cls, tallies: Sequence["Tally"]) -> "Tally":
@@ -129,24 +102,29 @@ class Tally(NamedTuple):
 
 
 def route(
-    nodes: np.ndarray, codes: np.ndarray, start: np.ndarray | None = None, stride: int = 5
+    nodes: np.ndarray,
+    x: np.ndarray,
+    start: np.ndarray | None = None,
+    rows: np.ndarray | None = None,
+    stride: int = 5,
 ) -> np.ndarray:
-    """The node at which each row comes to rest, going down from `start` or the root.
+    """The node at which each of the `rows` of x comes to rest, going down from `start` or the root.
 
     Rows that have arrived are set aside after every `stride` levels.
     """
     feature, left = nodes["feature"].astype(np.intp), nodes["left"].astype(np.intp)
-    bound, is_level = nodes["bound"].copy(), nodes["is_level"].copy()
-    is_split, has_levels, flat_codes = nodes["state"] == SPLIT, is_level.any(), codes.ravel()
-    rest = np.zeros(len(codes), dtype=np.intp) if start is None else start.astype(np.intp)
+    threshold, is_level = nodes["threshold"].copy(), nodes["is_level"].copy()
+    is_split, has_levels, flat = nodes["state"] == SPLIT, is_level.any(), x.ravel()
+    rows = np.arange(len(x)) if rows is None else rows
+    rest = np.zeros(len(rows), dtype=np.intp) if start is None else start.astype(np.intp)
     moving = np.flatnonzero(is_split[rest])
     while len(moving):
-        at, offsets = rest[moving], moving * codes.shape[1]
+        at, offsets = rest[moving], rows[moving] * x.shape[1]
         for _ in range(min(stride, nodes["depth"].max())):
-            code, limit = flat_codes[offsets + feature[at]], bound[at]
-            goes_right = code >= limit
+            value, limit = flat[offsets + feature[at]], threshold[at]
+            goes_right = value > limit
             if has_levels:
-                goes_right &= (code == limit) | ~is_level[at]
+                goes_right = np.where(is_level[at], value == limit, goes_right)
             at = left[at] + goes_right
         rest[moving] = at
         moving = moving[np.flatnonzero(is_split[at])]
@@ -192,48 +170,69 @@ class Splitter:
     """
 
     setting: TreeSetting
-    bins: Bins
-    features: np.ndarray
+    n_levels: Sequence[int]
+    features: Sequence[int]
     class_weights: Sequence[float]
 
-    @property
-    def n_drawn(self) -> int:
-        """How many features compete for each split."""
-        d = len(self.features)
-        choices = {"sqrt": math.sqrt(d), "log2": math.log2(d), "all": d}
+    def keys_per_node(self, bins: Bins) -> int:
+        """How many tally keys a node has: one per slot, bin and label."""
+        return self._n_slots * bins.width * 2
+
+    def _n_competing(self, n_features: int) -> int:
+        choices = {"sqrt": math.sqrt(n_features), "log2": math.log2(n_features), "all": n_features}
         return max(1, int(choices[self.setting.max_features]))
 
     @property
-    def keys_per_node(self) -> int:
-        return self.n_drawn * self.bins.width * 2
+    def _n_slots(self) -> int:
+        """How many features are tallied for a node."""
+        n_features = len(self.features)
+        return n_features if self.setting.until_pure else self._n_competing(n_features)
 
-    def weighted_impurity(self, n0: np.ndarray, n1: np.ndarray) -> np.ndarray:
+    def _impurity(self, n0: np.ndarray, n1: np.ndarray) -> np.ndarray:
         w0, w1 = self.class_weights
         return impurity(n0 * w0, n1 * w1, self.setting.criterion)
 
-    def _drawn_features(self, seeds: np.ndarray) -> np.ndarray:
-        draws = scrambled(seeds[:, None], np.arange(len(self.features)) + 2)
-        return self.features[np.argsort(draws, axis=1)[:, : self.n_drawn]]
-
-    def tally(
-        self,
-        open_nodes: np.ndarray,
-        place: np.ndarray,
-        codes: np.ndarray,
-        label: np.ndarray,
-        weight: np.ndarray,
-    ) -> Tally:
-        """Count rows by bin and label; row i sits in `open_nodes[place[i]]`."""
-        offsets = np.arange(len(codes)) * codes.shape[1]
-        base = place * self.keys_per_node + label
-        keys = np.empty((self.n_drawn, len(codes)), dtype=np.int64)
-        for slot, features in enumerate(self._drawn_features(open_nodes["seed"]).T):
-            np.multiply(codes.ravel()[offsets + features[place]], np.int64(2), out=keys[slot])
-            keys[slot] += base
-            base += 2 * self.bins.width
-        return Tally.of(keys.ravel(), np.tile(weight.astype(float), self.n_drawn))
-
-    def decide(self, open_nodes: np.ndarray, tally: Tally) -> np.ndarray:
+    def _slot_features(self, nodes: np.ndarray) -> np.ndarray:
+        draws = scrambled(nodes["seed"][:, None], np.arange(len(self.features)) + 2)
+        return np.take(self.features, np.argsort(draws, axis=1)[:, : self._n_slots]).ravel()
+
+    def _fraction(self, seeds: np.ndarray, purpose: np.ndarray) -> np.ndarray:
+        return scrambled(seeds, purpose + 2 + len(self.n_levels)) / 2.0**64
+
+    def _by_slot(self, nodes: np.ndarray, rows: Rows) -> tuple[np.ndarray, np.ndarray]:
+        """The slots of each row's node, and the row's values of their features."""
+        slots = rows.place * self._n_slots + np.arange(self._n_slots)[:, None]
+        offsets = np.arange(len(rows.place)) * rows.values.shape[1]
+        return slots, rows.values.ravel()[offsets + self._slot_features(nodes)[slots]]
+
+    def ranges(self, nodes: np.ndarray, rows: Rows) -> tuple[np.ndarray, np.ndarray]:
+        """The lowest and the highest value in each slot."""
+        slots, values = map(np.ravel, self._by_slot(nodes, rows))
+        low, high = np.full((2, len(nodes) * self._n_slots), [[np.inf], [-np.inf]], np.float32)
+        np.minimum.at(low, slots, values)
+        np.maximum.at(high, slots, values)
+        return low, high
+
+    def draw_between(self, nodes: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """A uniform threshold within each slot's range; NaN for a slot of levels."""
+        features, (low, high) = self._slot_features(nodes), np.nan_to_num([low, high]).astype(float)
+        fraction = self._fraction(np.repeat(nodes["seed"], self._n_slots), features)
+        return np.where(np.take(self.n_levels, features), np.nan, low + fraction * (high - low))
+
+    def tally(self, nodes: np.ndarray, rows: Rows, bins: Bins, drawn: np.ndarray | None) -> Tally:
+        """Count binned rows by slot, bin and label; or raw ones by side of a `drawn` threshold."""
+        keys, codes = self._by_slot(nodes, rows)
+        if drawn is not None:
+            codes = np.where(np.isnan(drawn)[keys], codes, codes > drawn[keys]).astype(np.int32)
+        keys *= bins.width
+        keys += codes
+        keys *= 2
+        keys += rows.label
+        return Tally.of(keys.ravel(), np.tile(rows.weight.astype(float), self._n_slots))
+
+    def decide(
+        self, nodes: np.ndarray, tally: Tally, bins: Bins, drawn: np.ndarray | None
+    ) -> np.ndarray:
         """For each tallied node, its best allowed split, or the verdict that it is a leaf.
 
         A slot is one drawn feature of one node. Each occupied bin of a slot offers a split: after
@@ -242,105 +241,85 @@ class Splitter:
         by_label = np.array([tally.weights * (tally.keys & 1 == label) for label in (0, 1)])
         bin_starts = _Runs(tally.keys >> 1).first
         own = np.add.reduceat(by_label, bin_starts, axis=1)
-        slot, code = np.divmod(tally.keys[bin_starts] >> 1, self.bins.width)
-        slots, node = _Runs(slot), slot // self.n_drawn
-        features = self._drawn_features(open_nodes["seed"]).take(slot[slots.first])
-        is_level = slots.spread(self.bins.n_levels[features] > 0)
+        slot, code = np.divmod(tally.keys[bin_starts] >> 1, bins.width)
+        slots, node = _Runs(slot), slot // self._n_slots
+        feature, by_node = self._slot_features(nodes)[slot], _Runs(node)
+        is_level = np.greater(self.n_levels, 0)[feature]
 
         running = slots.running_sum(own)
         total = slots.spread(running[:, slots.last])
         left = np.where(is_level, total - own, running)
         right = total - left
         allowed = np.minimum(left[0] + left[1], right[0] + right[1]) >= self.setting.min_leaf
-        next_code = np.append(code[1:], 0)
-        bound = (code + next_code + 1) // 2
-        if self.setting.random_thresholds:
-            seeds = open_nodes["seed"][node[slots.first]]
-            drawn = self._random_cuts(seeds, features, code[slots.first], code[slots.last])
-            bound = slots.spread(drawn)
-            allowed &= is_level | ((code < bound) & (bound <= next_code))
-        cost = self.weighted_impurity(*left) + self.weighted_impurity(*right)
+        if self.setting.until_pure:
+            # Every number and indicator competes by chance, and the luckiest usable one always.
+            n_offered = int(np.maximum(self.n_levels, 1)[self.features].sum())
+            offered = feature + len(self.n_levels) * code * is_level
+            luck = self._fraction(nodes["seed"][node], offered)
+            luck[~allowed] = np.inf
+            luckiest = by_node.spread(luck[by_node.place_of_minimum(luck)])
+            allowed &= luck <= np.maximum(luckiest, self._n_competing(n_offered) / n_offered)
+        cost = self._impurity(*left) + self._impurity(*right)
         cost[~allowed] = np.inf
 
-        best = _Runs(node).place_of_minimum(cost)
-        lowers_impurity = cost[best] < self.weighted_impurity(*total[:, best]) * (1 - 1e-12)
-        is_large_enough = total[:, best].sum(axis=0) >= self.setting.min_split
+        best = by_node.place_of_minimum(cost)
+        before = self._impurity(*total[:, best])
+        is_split = cost[best] < (np.inf if self.setting.until_pure else before * (1 - 1e-12))
+        is_split &= (total[:, best].sum(axis=0) >= self.setting.min_split) & (before > 0)
+        middle = (code[best] + code.take(best + 1, mode="clip") - 1) // 2
+        cut = bins.cuts[feature[best], middle] if drawn is None else drawn[slot[best]]
+
         decisions = np.empty(len(best), dtype=DECISION)
-        decisions["node"] = open_nodes["left"][node[best]]
-        decisions["state"] = np.where(lowers_impurity & is_large_enough, SPLIT, LEAF)
-        decisions["feature"] = slots.spread(features)[best]
-        decisions["is_level"] = is_level[best]
-        decisions["bound"] = np.where(is_level[best], code[best], bound[best])
-        decisions["counts"], decisions["left_counts"] = total[:, best].T, left[:, best].T
+        decisions["node"], decisions["feature"] = nodes["left"][node[best]], feature[best]
+        decisions["state"], decisions["is_level"] = np.where(is_split, SPLIT, LEAF), is_level[best]
+        decisions["threshold"] = np.select([~is_split, is_level[best]], [np.inf, code[best]], cut)
+        decisions["gain"] = np.where(is_split, (before - cost[best]).clip(min=0), 0)
+        decisions["n0"], decisions["n1"] = total[:, best]
+        decisions["left_n0"], decisions["left_n1"] = left[:, best]
         return decisions
 
-    def _random_cuts(
-        self, seeds: np.ndarray, features: np.ndarray, lowest: np.ndarray, highest: np.ndarray
-    ) -> np.ndarray:
-        """The first bin above a threshold drawn uniformly from each node's range of a feature."""
-        fraction = scrambled(seeds, features + 2 + len(self.bins.cuts)) / 2.0**64
-        cuts = np.zeros(len(seeds), dtype=np.int64)
-        for feature in np.flatnonzero(self.bins.n_levels == 0):
-            mine, middles = features == feature, self.bins.middles[feature]
-            low, high = middles[lowest[mine]], middles[highest[mine]]
-            cuts[mine] = np.searchsorted(middles, low + fraction[mine] * (high - low), side="right")
-        return cuts
-
     def apply(self, nodes: np.ndarray, decisions: np.ndarray) -> np.ndarray:
         """The nodes with the decisions entered and the new children appended."""
         splits = decisions[decisions["state"] == SPLIT]
         grown = np.concatenate([nodes, np.zeros(2 * len(splits), dtype=NODE)])
-        for name in ("state", "counts"):
+        for name, _ in _DECIDED:
             grown[name][decisions["node"]] = decisions[name]
-        for name in ("is_level", "feature", "bound"):
-            grown[name][splits["node"]] = splits[name]
         grown["left"][splits["node"]] = np.arange(len(nodes), len(grown), 2)
 
         children, parents = grown[len(nodes) :], np.repeat(splits["node"], 2)
-        children["left"], children["bound"] = np.arange(len(nodes), len(grown)), NO_BOUND
+        children["left"], children["threshold"] = np.arange(len(nodes), len(grown)), np.inf
         children["depth"] = nodes["depth"][parents] + 1
         children["seed"] = scrambled(nodes["seed"][parents], np.arange(len(children)) % 2)
-        children["counts"][0::2] = splits["left_counts"]
-        children["counts"][1::2] = splits["counts"] - splits["left_counts"]
-        n0, n1 = children["counts"].T
+        for count in ("n0", "n1"):
+            children[count][0::2] = splits[f"left_{count}"]
+            children[count][1::2] = splits[count] - splits[f"left_{count}"]
+        n0, n1 = children["n0"], children["n1"]
         least_size = max(self.setting.min_split, 2 * self.setting.min_leaf)
         can_split = (n0 > 0) & (n1 > 0) & (n0 + n1 >= least_size)
         can_split &= children["depth"] < (self.setting.max_depth or np.inf)
         children["state"] = np.where(can_split, OPEN, LEAF)
         return grown
 
-    def finish(
-        self,
-        roots: np.ndarray,
-        at: np.ndarray,
-        codes: np.ndarray,
-        label: np.ndarray,
-        weight: np.ndarray,
-    ) -> np.ndarray:
-        """Grow small subtrees to the end from all their rows; row i starts in `roots[at[i]]`."""
-        nodes = roots.copy()
+    def finish(self, roots: np.ndarray, rows: Rows, bins: Bins) -> np.ndarray:
+        """Grow small subtrees to the end from all their rows, whose places are among `roots`."""
+        nodes, (at, x, label, weight) = roots.copy(), rows
         nodes["left"] = np.arange(len(roots))
+        if self.setting.until_pure:
+            bins = Bins.between_all_values(x, self.n_levels)
+        values, active = x if self.setting.random_thresholds else bins.encode(x), np.arange(len(x))
         while (is_open := nodes["state"] == OPEN).any():
-            active = np.flatnonzero(is_open[at])
-            at, codes, label, weight = (a.take(active, axis=0) for a in (at, codes, label, weight))
-            open_nodes, place = nodes[is_open], (np.cumsum(is_open) - 1)[at]
-            tally = self.tally(open_nodes, place, codes, label, weight)
-            nodes = self.apply(nodes, self.decide(open_nodes, tally))
-            at = route(nodes, codes, at, stride=1)
+            active, at = active[is_open[at]], at[is_open[at]]
+            open_nodes, place, drawn = nodes[is_open], (np.cumsum(is_open) - 1)[at], None
+            rows = Rows(place, values.take(active, axis=0), label[active], weight[active])
+            if self.setting.random_thresholds:
+                drawn = self.draw_between(open_nodes, *self.ranges(open_nodes, rows))
+            tally = self.tally(open_nodes, rows, bins, drawn)
+            nodes = self.apply(nodes, self.decide(open_nodes, tally, bins, drawn))
+            at = route(nodes, x, at, active, stride=1)
         return nodes
 
-    def positive_shares(self, nodes: np.ndarray) -> np.ndarray:
-        """Each node's weighted share of label 1; one half for a root that drew no rows."""
-        n0, n1 = (nodes["counts"] * self.class_weights).T
-        return np.divide(n1, n0 + n1, out=np.full(len(nodes), 0.5), where=n0 + n1 > 0)
-
-    def gains(self, nodes: np.ndarray) -> np.ndarray:
-        """The decrease in impurity by feature and level; a number's is all under level 0."""
-        own = self.weighted_impurity(*nodes["counts"].T)
-        is_split = nodes["state"] == SPLIT
-        splits = nodes[is_split]
-        level = np.where(splits["is_level"], splits["bound"], 0)
-        gains = np.zeros((len(self.bins.cuts), self.bins.n_levels.max(initial=1)))
-        decrease = own[is_split] - own[splits["left"]] - own[splits["left"] + 1]
-        np.add.at(gains, (splits["feature"], level), decrease)
-        return gains
+    def votes(self, nodes: np.ndarray) -> np.ndarray:
+        """What each node adds to the model's score: its weighted share of label 1, per tree."""
+        n0, n1 = nodes["n0"] * self.class_weights[0], nodes["n1"] * self.class_weights[1]
+        shares = np.divide(n1, n0 + n1, out=np.full(len(nodes), 0.5), where=n0 + n1 > 0)
+        return shares / self.setting.n_trees

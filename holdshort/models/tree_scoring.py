@@ -1,7 +1,7 @@
 """Scoring rows with trees: the trees go to the rows, or, if too large, the rows to the trees."""
 
-from collections.abc import Iterator, Sequence
-from itertools import batched, groupby
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -11,41 +11,32 @@ from pyspark.sql import functions as F
 from holdshort.cluster import checkpoint
 from holdshort.models.base import with_outputs
 from holdshort.models.tree_growth import (
-    KEYED_SCHEMA,
     Tree,
-    keyed_batch,
-    keyed_rows,
-    lots_of,
-    split_by,
+    as_records,
+    each_part,
+    in_parts,
+    parts_schema,
+    shipped,
 )
-from holdshort.models.tree_nodes import Bins, route
+from holdshort.models.tree_nodes import NODE, OPEN, as_values, route
 from holdshort.operators.blocks import as_matrix
 from holdshort.operators.joins import salted_join
 
-# In place of a lot's number, for the rows that reach a leaf of the crown.
-_IN_CROWN = -1
-# Visitors arrive as parts of Arrow batches; this many parts are routed together.
-_ARRIVALS_AT_ONCE = 64
+_SHARES = "_id bigint, setting_no bigint, share double"
 
 
-def bins_by_fold(trees: Sequence[Tree]) -> dict[int, Bins]:
-    """The cut points that the trees of each held-out fold share."""
-    return {tree.fold: tree.splitter.bins for tree in trees}
-
-
-def score_in_place(rows: DataFrame, features: Sequence[str], trees: Sequence[Tree]) -> DataFrame:
-    """Add setting_no and score, sending the whole trees to every task."""
-    bins, n_settings = bins_by_fold(trees), trees[-1].setting_no + 1
-    shares = [tree.splitter.positive_shares(tree.nodes) for tree in trees]
+def score_in_place(
+    rows: DataFrame, features: Sequence[str], trees: Mapping[int, Tree], n_settings: int
+) -> DataFrame:
+    """Add setting_no and score, broadcasting the whole trees."""
+    received = shipped(rows.sparkSession, trees)
 
     def mean_shares(fold: int, x: np.ndarray) -> np.ndarray:
-        codes = bins[fold].encode(x)
-        totals, n_trees = np.zeros((n_settings, len(x))), np.zeros(n_settings)
-        for tree, share in zip(trees, shares):
+        x, totals = as_values(x), np.zeros((n_settings, len(x)))
+        for tree in received().values():
             if tree.fold == fold:
-                totals[tree.setting_no] += share[route(tree.nodes, codes)]
-                n_trees[tree.setting_no] += 1
-        return totals.T / n_trees
+                totals[tree.setting_no] += tree.splitter.votes(tree.nodes)[route(tree.nodes, x)]
+        return totals.T.clip(max=1)
 
     return with_outputs(rows, features, mean_shares, n_settings)
 
@@ -53,54 +44,72 @@ def score_in_place(rows: DataFrame, features: Sequence[str], trees: Sequence[Tre
 def score_by_shuffle(
     rows: DataFrame,
     features: Sequence[str],
-    crowns: Sequence[Tree],
-    subtrees: DataFrame,
+    groups: Iterable[tuple[Mapping[int, Tree], DataFrame]],
     lot_rows: int,
+    n_settings: int,
 ) -> DataFrame:
-    """Add setting_no and score, sending each distinct row down the crowns and on to its subtrees.
+    """Add setting_no and score, from one group of crowns and their table of lots after another."""
+    distinct = rows.select("fold", *features).distinct()
+    distinct = checkpoint(distinct.withColumn("_id", F.monotonically_increasing_id()))
+    shares = [checkpoint(_shares(distinct, features, *group, lot_rows)) for group in groups]
+    sums = [f"least(sum(IF(setting_no = {i}, share, 0)), 1)" for i in range(n_settings)]
+    scores = reduce(DataFrame.union, shares).groupBy("_id")
+    of_distinct = distinct.join(scores.agg(F.expr(f"array({', '.join(sums)}) AS _scores")), "_id")
+    hashed = rows.withColumn("_hash", F.xxhash64(*rows.columns))
+    scored = salted_join(hashed, of_distinct.drop("_id"), ["fold", *features], spread_by="_hash")
+    return scored.select(*rows.columns, F.posexplode("_scores").alias("setting_no", "score"))
 
-    A lot is sorted ahead of its visitors, which then stream past it, however many they are.
-    """
-    bins = bins_by_fold(crowns)
 
-    def through_crowns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shares(
+    rows: DataFrame, features: Sequence[str], crowns: Mapping[int, Tree], lots: DataFrame, size: int
+) -> DataFrame:
+    """Rows that end in a crown are scored where they are; only the others visit a lot."""
+    received = shipped(rows.sparkSession, crowns)
+
+    def through_crowns(batches: Iterator[pa.RecordBatch], to_lots: bool) -> Iterator[tuple]:
         for batch in batches:
-            x, folds = as_matrix(batch[name] for name in features), batch["fold"].to_numpy()
-            codes = {fold: bins[fold].encode(x[folds == fold]) for fold in bins}
-            ids = {fold: batch["_id"].to_numpy()[folds == fold] for fold in bins}
-            for tree_no, tree in enumerate(crowns):
-                at = route(tree.nodes, codes[tree.fold])
-                lot_of = np.full(len(tree.nodes), _IN_CROWN)
-                lot_of[tree.open_ids()] = lots_of(tree, lot_rows)
-                for lot, arrays in split_by(lot_of[at], at, codes[tree.fold], ids[tree.fold]):
-                    yield keyed_batch(tree_no, lot, *arrays)
-
-    def through_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (tree_no, lot), group in groupby(keyed_rows(batches), key=lambda row: row[:2]):
-            tree, arrivals = crowns[tree_no], (arrays for *_, arrays in group)
-            nodes, root_ids = tree.nodes, np.arange(len(tree.nodes))
-            if lot != _IN_CROWN:
-                (nodes,), root_ids = next(arrivals), tree.open_ids()[lots_of(tree, lot_rows) == lot]
-            shares = tree.splitter.positive_shares(nodes)
-            for several in batched(arrivals, _ARRIVALS_AT_ONCE):
-                at, codes, ids = map(np.concatenate, zip(*several))
-                share = shares[route(nodes, codes, np.searchsorted(root_ids, at))]
-                setting_no = np.full(len(ids), tree.setting_no, dtype=np.int32)
-                yield pa.record_batch({"_id": ids, "setting_no": setting_no, "share": share})
-
-    means = [f"avg(IF(setting_no = {i}, share, NULL))" for i in range(crowns[-1].setting_no + 1)]
-    distinct = rows.select("fold", *features).distinct()
-    distinct = checkpoint(distinct.withColumn("_id", F.monotonically_increasing_id()))
-    visitors = distinct.mapInArrow(through_crowns, KEYED_SCHEMA).selectExpr("*", "1 AS turn")
-    scores = (
-        visitors.unionByName(subtrees.selectExpr("*", "0 AS turn"))
+            x, ids = as_values(as_matrix(batch[name] for name in features)), batch["_id"].to_numpy()
+            for tree_no, tree in received().items():
+                mine = np.flatnonzero(batch["fold"].to_numpy() == tree.fold)
+                at = route(tree.nodes, x, rows=mine)
+                wanted = (tree.nodes["state"][at] == OPEN) == to_lots
+                yield tree_no, tree, at[wanted], x[mine[wanted]], ids[mine[wanted]]
+
+    def scored(tree: Tree, ids: np.ndarray, shares: np.ndarray) -> pa.RecordBatch:
+        setting_no = np.full(len(ids), tree.setting_no)
+        return pa.record_batch({"_id": ids, "setting_no": setting_no, "share": shares})
+
+    def in_crowns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, tree, at, _, ids in through_crowns(batches, to_lots=False):
+            yield scored(tree, ids, tree.splitter.votes(tree.nodes[at]))
+
+    def visiting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tree_no, tree, at, x, ids in through_crowns(batches, to_lots=True):
+            place, lot_of = np.searchsorted(tree.open_ids(), at), tree.lots(size)
+            root = place - np.searchsorted(lot_of, lot_of[place])
+            yield in_parts(tree_no, lot_of[place], root=root, x=x, ids=ids)
+
+    def in_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A lot is sorted ahead of its visitors, which stream past it, however many they are."""
+        trees, tree, nodes = received(), None, None
+        for batch in batches:
+            lot_places = np.flatnonzero(np.asarray(batch["ids"].is_null()))
+            for start, end in zip([-1, *lot_places], [*lot_places, len(batch)]):
+                if start >= 0:
+                    ((tree_no, _, fields),) = each_part([batch[start : start + 1]])
+                    tree, nodes = trees[tree_no], as_records(fields, NODE)
+                visitors = batch[start + 1 : end]
+                if len(visitors):
+                    root, x, ids = (np.asarray(visitors[n].flatten()) for n in ("root", "x", "ids"))
+                    leaves = nodes[route(nodes, x.reshape(len(ids), -1), root)]
+                    yield scored(tree, ids, tree.splitter.votes(leaves))
+
+    deeper = (
+        rows.mapInArrow(visiting, parts_schema(root="long", x="float", ids="long"))
+        .unionByName(lots, allowMissingColumns=True)
         .repartition("tree_no", "part")
-        .sortWithinPartitions("tree_no", "part", "turn")
-        .mapInArrow(through_subtrees, "_id bigint, setting_no int, share double")
-        .groupBy("_id")
-        .agg(F.expr(f"array({', '.join(means)}) AS _scores"))
+        .sortWithinPartitions("tree_no", "part", F.col("ids").isNotNull())
+        .mapInArrow(in_lots, _SHARES)
     )
-    of_distinct = distinct.join(scores, "_id").drop("_id")
-    hashed = rows.withColumn("_hash", F.xxhash64(*rows.columns))
-    scored = salted_join(hashed, of_distinct, ["fold", *features], spread_by="_hash")
-    return scored.select(*rows.columns, F.posexplode("_scores").alias("setting_no", "score"))
+    shares = rows.mapInArrow(in_crowns, _SHARES).union(deeper)
+    return shares.groupBy("_id", "setting_no").agg(F.sum("share").alias("share"))

@@ -1,15 +1,18 @@
 """Decision trees, random forests and extremely randomised trees.
 
-MLlib has no extremely randomised trees, no least size for a split and no depth beyond 30, and it
-reads the table anew for every fit. Here all trees of all folds and settings share their passes.
+MLlib has no extremely randomised trees, no least size for a split and no depth beyond 30. It takes
+its cut points from a sample, and reads the table anew for every fit. Here cut points come from all
+rows, and the trees of all folds and settings share their passes.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import cached_property, reduce
+from itertools import batched
 from typing import Self
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,31 +20,30 @@ from holdshort.cluster import small_table, task_count
 from holdshort.functions.scalars import DEFAULT_SEED
 from holdshort.models.base import ALL_ROWS, Models, TrainingSet, with_prediction
 from holdshort.models.draws import scrambled
+from holdshort.models.tree_bins import Bins, learn_bins
 from holdshort.models.tree_growth import (
+    CROWN,
     LEAST_CROWN_DEPTH,
     Block,
     Tree,
-    grow_crowns,
-    grow_subtrees,
-    keyed_rows,
+    as_records,
+    each_part,
+    grow,
     lot_size,
-    lots_of,
-    split_by,
 )
 from holdshort.models.tree_nodes import (
-    NO_BOUND,
     NODE,
     OPEN,
     SPLIT,
-    Bins,
     ExtraTreesSetting,
     ForestSetting,
     Splitter,
     TreeSetting,
+    as_values,
 )
-from holdshort.models.tree_scoring import bins_by_fold, score_by_shuffle, score_in_place
-from holdshort.operators.blocks import ROWS_PER_TASK, from_bytes, packed_blocks, to_bytes
-from holdshort.operators.joins import Lookup, broadcast_limit
+from holdshort.models.tree_scoring import score_by_shuffle, score_in_place
+from holdshort.operators.blocks import ROWS_PER_TASK, packed_blocks, places_by_value
+from holdshort.operators.joins import broadcast_limit
 from holdshort.sources.versions import Version
 
 TREE_GRID = TreeSetting.grid(
@@ -67,14 +69,14 @@ _ENSEMBLE_CHOICES = {
 FOREST_GRID = ForestSetting.grid(**_ENSEMBLE_CHOICES)
 EXTRA_TREES_GRID = ExtraTreesSetting.grid(**_ENSEMBLE_CHOICES)
 
-# Rows from which the candidate cut points are placed; all rows count when splits are chosen.
-_CUT_SAMPLE_SIZE = 10_000
+# Room for planning how many crowns fit a broadcast; they have about five nodes per lot.
+_CROWN_BYTES_PER_LOT = 16 * NODE.itemsize
 # Small enough for a block to stay in the processor's cache while every tree goes through it.
 _ROWS_PER_BLOCK = 30_000
 
 
 def _seedlings(
-    data: TrainingSet, bins: Bins, settings: Sequence[TreeSetting], fold: int
+    data: TrainingSet, n_levels: list[int], settings: Sequence[TreeSetting], fold: int
 ) -> Iterator[Tree]:
     for setting_no, setting in enumerate(settings):
         class_weights = [1.0, 1.0]
@@ -82,18 +84,22 @@ def _seedlings(
             sizes = data.class_sizes(fold)
             class_weights = [sum(sizes) / (2 * max(size, 1)) for size in sizes]
         usable = [data.features.index(name) for name in setting.only_features or data.features]
-        splitter = Splitter(setting, bins, np.array(usable), class_weights)
-        for seed in scrambled(np.array([DEFAULT_SEED], np.uint64), np.arange(setting.n_trees)):
+        splitter = Splitter(setting, n_levels, usable, class_weights)
+        for seed in scrambled(np.array([DEFAULT_SEED]), np.arange(setting.n_trees)).view(np.int64):
             root = np.zeros(1, dtype=NODE)
-            root["state"], root["bound"], root["seed"] = OPEN, NO_BOUND, seed
+            root["state"], root["threshold"], root["seed"] = OPEN, np.inf, seed
             yield Tree(fold, setting_no, splitter, root)
 
 
+def _block(x: np.ndarray, label: np.ndarray, trains: np.ndarray, copies: np.ndarray, ids) -> Block:
+    return Block(as_values(x), label.astype(np.int8), trains, copies, scrambled(ids, DEFAULT_SEED))
+
+
 def _grafted(tree: Tree, lot_rows: int, subtrees: Mapping[int, np.ndarray]) -> Tree:
     """The whole tree: each open node replaced by the root of its subtree."""
     parts, size = [tree.nodes.copy()], len(tree.nodes)
-    for lot, (root_ids,) in split_by(lots_of(tree, lot_rows), tree.open_ids()):
-        nodes = subtrees[lot].copy()
+    for lot, members in places_by_value(tree.lots(lot_rows)).items():
+        nodes, root_ids = subtrees[lot], tree.open_ids()[members]
         new_ids = np.append(root_ids, size + np.arange(len(nodes) - len(root_ids)))
         nodes["left"] = new_ids[nodes["left"]]
         parts[0][root_ids] = nodes[: len(root_ids)]
@@ -106,83 +112,100 @@ def _grafted(tree: Tree, lot_rows: int, subtrees: Mapping[int, np.ndarray]) -> T
 class Trees(Models):
     """A row's score is the mean, over the model's trees, of the share of label 1 in its leaf.
 
-    Trees that fit the broadcast limit are held whole. Otherwise only their crowns are, and the
-    `subtrees` stay a table to which rows are shuffled for scoring.
+    The nodes are the table `parts`. If they fit the broadcast limit, they are sent to the rows to
+    be scored. Otherwise only as many crowns as fit are sent at a time, and rows go to the subtrees.
     """
 
     features: Sequence[str]
     trees: Sequence[Tree]
     lot_rows: int
-    subtrees: DataFrame | None = None
+    parts: DataFrame
 
     @classmethod
     def fit(
         cls, data: TrainingSet, settings: Sequence[TreeSetting], folds: Sequence[int] = (ALL_ROWS,)
     ) -> Self:
         n_levels = [data.n_levels.get(name, 0) for name in data.features]
-        samples = data.samples(folds, _CUT_SAMPLE_SIZE)
-        bins = {fold: Bins.from_sample(samples[fold], n_levels) for fold in folds}
-        trees = [tree for fold in folds for tree in _seedlings(data, bins[fold], settings, fold)]
+        trees = [tree for fold in folds for tree in _seedlings(data, n_levels, settings, fold)]
+        n_rows = max(sum(data.class_sizes(fold)) for fold in folds)
+        rows, lot_rows = data.distinct_training(folds), lot_size(n_rows)
+        at_a_time = _fitting(rows, _CROWN_BYTES_PER_LOT * (n_rows // lot_rows + 1))
 
-        def binned(x: np.ndarray, label: np.ndarray, ids: np.ndarray, *rest: np.ndarray) -> Block:
-            row_seeds = scrambled(ids.astype(np.uint64), DEFAULT_SEED)
-            codes = np.stack([of_fold.encode(x) for of_fold in bins.values()])
-            return Block(np.array(list(bins)), codes, label.astype(np.uint8), row_seeds, *rest)
-
-        rows, lot_rows = data.distinct_training(folds), lot_size(data.n_rows)
-        arrays = [data.features, "label", "row_id", "trains", "copies"]
+        arrays = [data.features, "label", "trains", "copies", "row_id"]
         n_parts = task_count(rows.sparkSession, data.n_rows, ROWS_PER_TASK)
         key = F.xxhash64("row_id")
-        with packed_blocks(rows, arrays, key, n_parts, binned, _ROWS_PER_BLOCK) as blocks:
-            grow_crowns(blocks, trees, lot_rows)
-            subtrees = grow_subtrees(blocks, trees, lot_rows)
-        if subtrees is None or Lookup.of_stored(subtrees).n_bytes > broadcast_limit(rows):
-            return cls(data.features, trees, lot_rows, subtrees)
-
-        by_tree = [{} for _ in trees]
-        for tree_no, lot, (nodes,) in keyed_rows(subtrees.toArrow().to_batches()):
-            by_tree[tree_no][lot] = nodes
-        whole = [_grafted(tree, lot_rows, lots) for tree, lots in zip(trees, by_tree)]
-        return cls(data.features, whole, lot_rows)
+        with packed_blocks(rows, arrays, key, n_parts, _block, _ROWS_PER_BLOCK) as blocks:
+            no_cuts = dict.fromkeys(folds, Bins([()] * len(n_levels), n_levels))
+            bins = learn_bins(blocks, folds, n_levels) if n_rows else no_cuts
+            groups = batched(enumerate(trees), at_a_time)
+            parts = [grow(blocks, dict(group), bins, lot_rows) for group in groups]
+        return cls(data.features, trees, lot_rows, reduce(DataFrame.union, parts))
+
+    @cached_property
+    def whole(self) -> dict[int, Tree] | None:
+        """The trees with all their nodes, unless they exceed the broadcast limit."""
+        n_nodes = self.parts.agg(F.sum(F.size("state"))).first()[0]
+        if n_nodes * NODE.itemsize > broadcast_limit(self.parts):
+            return None
+        return {
+            no: _grafted(replace(self.trees[no], nodes=parts[CROWN]), self.lot_rows, parts)
+            for no, parts in _collected(self.parts).items()
+        }
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        if self.subtrees is None:
-            return with_prediction(score_in_place(rows, self.features, self.trees))
-        scored = score_by_shuffle(rows, self.features, self.trees, self.subtrees, self.lot_rows)
+        n_settings = self.trees[-1].setting_no + 1
+        if self.whole is not None:
+            return with_prediction(score_in_place(rows, self.features, self.whole, n_settings))
+        scored = score_by_shuffle(rows, self.features, self._groups(), self.lot_rows, n_settings)
         return with_prediction(scored)
 
+    def _groups(self) -> Iterator[tuple[dict[int, Tree], DataFrame]]:
+        is_crown = F.col("part") == CROWN
+        largest = self.parts.where(is_crown).agg(F.max(F.size("state"))).first()[0]
+        for group in batched(range(len(self.trees)), _fitting(self.parts, largest * NODE.itemsize)):
+            parts = self.parts.where(F.col("tree_no").between(group[0], group[-1]))
+            nodes = _collected(parts.where(is_crown))
+            crowns = {no: replace(self.trees[no], nodes=nodes[no][CROWN]) for no in group}
+            yield crowns, parts.where(~is_crown)
+
+    def depth(self) -> int:
+        """The greatest depth that any tree reaches."""
+        return self.parts.agg(F.max(F.array_max("depth"))).first()[0]
+
     def importances(self) -> np.ndarray:
         """Shares of the decrease in impurity, by feature and level; a number has only level 0."""
-        trees = self.trees
-        gains = sum(tree.splitter.gains(tree.nodes) for tree in trees)
-
-        def subtree_gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for tree_no, _, (nodes,) in keyed_rows(batches):
-                flat = trees[tree_no].splitter.gains(nodes).ravel()
-                yield pa.record_batch({"place": np.flatnonzero(flat), "gain": flat[flat != 0]})
-
-        if self.subtrees is not None:
-            deeper = self.subtrees.mapInArrow(subtree_gains, "place bigint, gain double")
-            for place, gain in deeper.groupBy("place").sum("gain").collect():
-                gains.flat[place] += gain
+        nodes = self.parts.selectExpr("inline(arrays_zip(feature, is_level, threshold, gain))")
+        level = F.expr("IF(is_level, int(threshold), 0)")
+        # Decimals add up to the same total in any order.
+        exact_sum = F.sum(F.col("gain").cast("decimal(28, 9)"))
+        sums = nodes.where("gain > 0").groupBy("feature", level).agg(exact_sum)
+        gains = np.zeros((len(self.features), max(1, *self.trees[0].splitter.n_levels)))
+        for feature, level, gain in sums.collect():
+            gains[feature, level] = gain
         return gains / (gains.sum() or 1)
 
+    def named_importances(self, level_names: Mapping[str, Sequence[str]]) -> dict[str, float]:
+        """`importances` by the name of each number and indicator, in matrix order."""
+        return {
+            name: share
+            for column, by_level in zip(self.features, self.importances().tolist())
+            for name, share in zip(level_names.get(column, [column]), by_level)
+        }
+
     def node_table(
         self, spark: SparkSession, level_names: Mapping[str, Sequence[str]] | None = None
     ) -> DataFrame:
         """The first tree down to depth 3. Node i sends values up to its threshold to node 2i."""
-        nodes, cuts = self.trees[0].nodes, self.trees[0].splitter.bins.cuts
+        nodes = _collected(self.parts.where(f"tree_no = 0 AND part = {CROWN}"))[0][CROWN]
         records, pending = [], [(1, 0)]
         for node_id, place in pending:
             node, name, threshold = nodes[place], None, None
             if node["state"] == SPLIT and node["depth"] < LEAST_CROWN_DEPTH:
                 pending += [(2 * node_id, node["left"]), (2 * node_id + 1, node["left"] + 1)]
-                name = self.features[node["feature"]]
+                name, threshold = self.features[node["feature"]], node["threshold"]
                 if node["is_level"]:
-                    name, threshold = level_names[name][node["bound"]], 0.5
-                else:
-                    threshold = cuts[node["feature"]][node["bound"] - 1]
-            counts = node["counts"].astype(int)
+                    name, threshold = level_names[name][int(threshold)], 0.5
+            counts = int(node["n0"]), int(node["n1"])
             records.append((node_id, node["depth"], name, threshold, *counts))
         return small_table(
             spark,
@@ -194,37 +217,27 @@ class Trees(Models):
         )
 
     def save(self, version: Version, name: str) -> None:
-        held = [(tree_no, to_bytes(tree.nodes)) for tree_no, tree in enumerate(self.trees)]
-        version.write(name, small_table(version.spark, held, "tree_no int, arrays binary"))
-        if self.subtrees is not None:
-            version.write(f"{name}_subtrees", self.subtrees)
-        version.notes[name] = {
-            "features": self.features,
-            "bins": [
-                [fold, [cuts.tolist() for cuts in bins.cuts], bins.n_levels.tolist()]
-                for fold, bins in bins_by_fold(self.trees).items()
-            ],
-            "lot_rows": self.lot_rows,
-            "trees": [
-                {
-                    "fold": tree.fold,
-                    "setting_no": tree.setting_no,
-                    "setting": asdict(tree.splitter.setting),
-                    "features": tree.splitter.features.tolist(),
-                    "class_weights": tree.splitter.class_weights,
-                }
-                for tree in self.trees
-            ],
-        }
+        version.write(name, self.parts)
+        trees = [[tree.fold, tree.setting_no, asdict(tree.splitter)] for tree in self.trees]
+        version.notes[name] = {"features": self.features, "lot_rows": self.lot_rows, "trees": trees}
 
     @classmethod
     def load(cls, version: Version, name: str) -> Self:
         notes, trees = version.notes[name], []
-        bins = {fold: Bins(cuts, n_levels) for fold, cuts, n_levels in notes["bins"]}
-        for tree, (_, packed) in zip(notes["trees"], sorted(version.read(name).collect())):
-            setting, usable = TreeSetting(**tree["setting"]), np.array(tree["features"])
-            splitter = Splitter(setting, bins[tree["fold"]], usable, tree["class_weights"])
-            trees.append(Tree(tree["fold"], tree["setting_no"], splitter, *from_bytes(packed)))
-        subtrees = f"{name}_subtrees"
-        stored = version.read(subtrees) if subtrees in version.tables else None
-        return cls(notes["features"], trees, notes["lot_rows"], stored)
+        for fold, setting_no, rules in notes["trees"]:
+            splitter = Splitter(**{**rules, "setting": TreeSetting(**rules["setting"])})
+            trees.append(Tree(fold, setting_no, splitter))
+        return cls(notes["features"], trees, notes["lot_rows"], version.read(name))
+
+
+def _fitting(rows: DataFrame, crown_bytes: int) -> int:
+    """How many crowns of this size may be broadcast together; at least one."""
+    return max(1, broadcast_limit(rows) // crown_bytes)
+
+
+def _collected(parts: DataFrame) -> dict[int, dict[int, np.ndarray]]:
+    """The nodes by tree and part, in the order of the trees."""
+    by_tree = defaultdict(dict)
+    for tree_no, part, fields in each_part(parts.toArrow().to_batches()):
+        by_tree[tree_no][part] = as_records(fields, NODE)
+    return dict(sorted(by_tree.items()))

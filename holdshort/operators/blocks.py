@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 from typing import Protocol
 
 import numpy as np
@@ -67,12 +68,14 @@ def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
             yield from_bytes(value.as_py())
 
 
-def _sum_per_task(blocks: DataFrame, terms: Callable[..., Sequence[np.ndarray]]) -> DataFrame:
+def _sum_per_task(
+    blocks: DataFrame, terms: Callable[..., Sequence[np.ndarray]], add: Callable
+) -> DataFrame:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = None
         for arrays in unpacked(batches):
             values = terms(*arrays)
-            totals = values if totals is None else list(map(np.add, totals, values))
+            totals = values if totals is None else list(map(add, totals, values))
         if totals is not None:
             yield _binary_batch(*totals)
 
@@ -98,19 +101,21 @@ class Blocks:
     table: DataFrame
     n_parts: int
 
-    def sums(self, terms: Sequence[Callable[..., np.ndarray]]) -> list[np.ndarray]:
+    def sums(
+        self, terms: Sequence[Callable[..., np.ndarray]], add: Callable = np.add
+    ) -> list[np.ndarray]:
         """For each term, the sum of `term(*block)` over all blocks, added up in a tree of tasks."""
-        partial = _sum_per_task(self.table, lambda *block: [term(*block) for term in terms])
+        partial = _sum_per_task(self.table, lambda *block: [term(*block) for term in terms], add)
         n_partial = self.n_parts
         while n_partial > _FAN_IN:
             n_partial = math.ceil(n_partial / _FAN_IN)
             parent = F.expr(f"int(spark_partition_id() DIV {_FAN_IN})")
             regrouped = partial.withColumn("parent", parent).repartitionById(n_partial, "parent")
-            partial = _sum_per_task(regrouped, lambda *sums: sums)
+            partial = _sum_per_task(regrouped, lambda *sums: sums, add)
         collected = [from_bytes(packed) for (packed,) in partial.collect()]
         if not collected:
             raise ValueError("There are no rows to sum over.")
-        return [sum(parts) for parts in zip(*collected)]
+        return [reduce(add, parts) for parts in zip(*collected)]
 
     def sum(self, term: Callable[..., np.ndarray]) -> np.ndarray:
         """`sums` for a single term."""

@@ -4,11 +4,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from holdshort.models.base import TrainingSet
 from holdshort.models.draws import bootstrap_weights
-from holdshort.models.tree_nodes import ExtraTreesSetting, ForestSetting, TreeSetting
+from holdshort.models.tree_nodes import SPLIT, ExtraTreesSetting, ForestSetting, TreeSetting
 from holdshort.models.trees import Trees
+from holdshort.operators.joins import BROADCAST_LIMIT_SETTING
+from holdshort.plans.training import tree_node_table
 from holdshort.sources.versions import VersionedFolder
-from tests.helpers import assert_rows, by_row_id, records, training_set
+from tests.helpers import assert_rows, by_row_id, records, session_setting, training_set
 
 
 def grown_by_definition(x, y, setting, weights, depth=0):
@@ -75,20 +78,21 @@ def test_level_numbers_act_as_indicators_learned_from_the_training_fold(spark, d
     np.testing.assert_allclose(scores(numbered), scores(explicit))
 
 
-def test_a_forest_too_large_to_broadcast_scores_the_same(spark, data, tmp_path, request):
+def test_a_forest_too_large_to_broadcast_scores_the_same(spark, data, tmp_path):
     settings = [ForestSetting(n_trees=4), ExtraTreesSetting(n_trees=3, max_depth=9)]
     whole = Trees.fit(data, settings, [0, 1])
     rows = data.real_rows.where("fold < 2")
     expected = records(whole.predict(rows).select("row_id", "setting_no", "score"))
 
-    request.getfixturevalue("no_broadcasts")
     scattered = replace(data, rows=data.rows.repartition(5))
     folder = VersionedFolder(spark, tmp_path)
-    with folder.publish() as version:
-        Trees.fit(scattered, settings, [0, 1]).save(version, "forest")
-    stored = Trees.load(folder.latest(), "forest")
-    assert whole.subtrees is None and stored.subtrees is not None
-    assert_rows(stored.predict(rows).select("row_id", "setting_no", "score"), expected)
+    # Under this limit, trees are both grown and applied in several groups.
+    with session_setting(spark, BROADCAST_LIMIT_SETTING, "20000"):
+        with folder.publish() as version:
+            Trees.fit(scattered, settings, [0, 1]).save(version, "forest")
+        stored = Trees.load(folder.latest(), "forest")
+        assert whole.whole is not None and stored.whole is None
+        assert_rows(stored.predict(rows).select("row_id", "setting_no", "score"), expected)
     np.testing.assert_allclose(stored.importances(), whole.importances())
 
     shares = whole.importances()[:, 0]
@@ -98,11 +102,61 @@ def test_a_forest_too_large_to_broadcast_scores_the_same(spark, data, tmp_path,
 def test_random_thresholds_are_uniform_over_the_range_not_over_the_rows(spark):
     x = np.random.default_rng(0).uniform(size=(2000, 1)) ** 4
     skewed = training_set(spark, x, x[:, 0] > 0.1)
-    stumps = Trees.fit(skewed, [ExtraTreesSetting(n_trees=200, max_depth=1)]).trees
-    thresholds = [tree.splitter.bins.cuts[0][tree.nodes["bound"][0] - 1] for tree in stumps]
+    stumps = Trees.fit(skewed, [ExtraTreesSetting(n_trees=200, max_depth=1)]).whole.values()
+    thresholds = [tree.nodes["threshold"][0] for tree in stumps]
     assert np.quantile(thresholds, [0.25, 0.5, 0.75]) == pytest.approx([0.25, 0.5, 0.75], abs=0.1)
 
 
+def test_random_thresholds_stay_uniform_in_nodes_narrower_than_any_bin(spark):
+    random = np.random.default_rng(0)
+    x, y = random.uniform(size=(8000, 1)), random.integers(0, 2, 8000)
+    forest = Trees.fit(training_set(spark, x, y), [ExtraTreesSetting(n_trees=3, max_depth=14)])
+    fractions = []
+    for tree in forest.whole.values():
+        pending = [(0, x[:, 0])]
+        for place, values in pending:
+            node = tree.nodes[place]
+            if node["state"] == SPLIT:
+                right = values.astype(np.float32) > node["threshold"]
+                pending += [(node["left"], values[~right]), (node["left"] + 1, values[right])]
+                if np.ptp(values) < 1 / 1000:
+                    fractions.append((node["threshold"] - values.min()) / np.ptp(values))
+    assert len(fractions) > 300
+    assert np.quantile(fractions, [0.1, 0.5, 0.9]) == pytest.approx([0.1, 0.5, 0.9], abs=0.06)
+
+
+@pytest.mark.parametrize("remainder", [1, 2, 3])
+def test_the_root_splits_off_twenty_decisive_flights_in_400_000(spark, tmp_path, remainder):
+    spark.range(400_000).selectExpr(
+        "id AS row_id",
+        "1D AS flight",
+        "300D + id % 7 * 60 AS dep_time",
+        f"int(id % 20000 = {remainder}) AS is_delayed",
+        "100D + 800 * is_delayed AS duration",
+        *(f"'X' AS {name}" for name in ("airline", "airport_from", "airport_to")),
+        "1 AS day_of_week",
+    ).write.parquet(f"{tmp_path}/flights.parquet")
+    children = tree_node_table(spark, str(tmp_path)).where("depth = 1")
+    assert_rows(children.select("n_on_time", "n_delayed"), [(399_980, 0), (0, 20)])
+
+
+def test_a_rare_indicator_and_a_thin_tail_both_count(spark):
+    rows = spark.range(100_000).selectExpr(
+        "id", "double(id % 20000 = 7) AS rare", "1 / (id + 1) AS tail", "id < 37 OR rare = 1 AS y"
+    )
+    data = TrainingSet.whole(rows, ["rare", "tail"], "id", "y")
+    tree = Trees.fit(data, [TreeSetting(max_depth=2)])
+    assert tree.importances()[:, 0] == pytest.approx([4 / 41, 37 / 41], abs=0.001)
+
+
+def test_a_fully_grown_tree_separates_all_different_rows(spark):
+    x = np.array([(a, b, 0) for a in range(400) for b in range(2)], float)
+    y = (np.random.default_rng(0).integers(0, 2, 400).repeat(2) + x[:, 1]).astype(int) % 2
+    data = replace(training_set(spark, x, y), n_levels={"x1": 2})
+    tree = Trees.fit(data, [TreeSetting(max_features="sqrt", until_pure=True)])
+    assert (by_row_id(tree.predict_with(data.real_rows))["score"] == y).all()
+
+
 @pytest.mark.parametrize("copies", [1, 31, 1000])
 def test_bootstrap_weights_are_poisson_and_differ_between_trees(copies):
     rows = np.full(200_000, copies), np.arange(200_000, dtype=np.uint64)
