@@ -1,19 +1,26 @@
 """The command line: one command per job, each taking an input and an output location."""
 
 import argparse
+import json
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
 from holdshort.features.engineered import FeatureGroups
-from holdshort.features.selected import N_SELECTED
+from holdshort.features.selected import FULL_DEPTH_FOREST, N_SELECTED, RANKING_FOREST
 from holdshort.functions.clock import CLOCK_ENCODINGS
 from holdshort.jobs import classification, presets, scoring, selectors
-from holdshort.jobs.load import load_deliveries
+from holdshort.jobs.load import ByHeader, load_deliveries
+from holdshort.jobs.model_selection import select_model
 from holdshort.jobs.profile import profile_deliveries
-from holdshort.jobs.rules import mine_deliveries
+from holdshort.jobs.refitted_search import FEATURE_COUNTS, SMOOTHING_BASES, search_refitted
+from holdshort.jobs.rules import CONFIDENCES, SUPPORTS, compare_thresholds, mine_deliveries
 from holdshort.jobs.tuning import search_trees_at_random
 from holdshort.jobs.upkeep import StoredEncodings
+from holdshort.models.tree_nodes import ForestSetting
+from holdshort.operators.rules import MIN_CONFIDENCE, MIN_SUPPORT
 from holdshort.session import build_session
 from holdshort.sources.flight_store import FlightStore
 from holdshort.sources.tables import SCHEMAS
@@ -27,6 +34,7 @@ from holdshort.streaming.running import Pace
 
 Options = argparse.Namespace
 
+_BY_HEADER = "find the columns of CSV deliveries by name, not by position"
 _CSV_FOLDER = "folder of CSV deliveries"
 _FLIGHTS = "the flights, as a Parquet table or a CSV file or folder"
 
@@ -35,8 +43,9 @@ def _table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def _plain_job(job: Callable[[SparkSession, str, str], Version]) -> Callable:
-    return lambda spark, options: job(spark, options.input, options.output)
+def _plain_job(job: Callable[..., Version], *passed_on: str) -> Callable:
+    names = "input", "output", *passed_on
+    return lambda spark, options: job(spark, *(getattr(options, name) for name in names))
 
 
 def _classify(spark: SparkSession, options: Options) -> Version:
@@ -47,11 +56,40 @@ def _classify(spark: SparkSession, options: Options) -> Version:
         options.output,
         {name: preset[name] for name in options.models},
         n_features=options.features or None,
-        groups=FeatureGroups(options.routes, options.clock, options.interactions, options.times_as),
+        groups=FeatureGroups(
+            options.routes, options.clock, options.interactions, options.times_as, options.smoothing
+        ),
         balance=options.balance,
+        ranking_forest=_ranking_forest(options),
+        refit_per_fold=options.refit_per_fold,
     )
 
 
+def _ranking_forest(options: Options) -> ForestSetting:
+    return FULL_DEPTH_FOREST if options.full or options.deep_ranking else RANKING_FOREST
+
+
+def _wide_importance(spark: SparkSession, options: Options) -> Version:
+    preset = presets.FULL if options.full else presets.QUICK
+    size = selectors.FULL_FOREST if options.full else selectors.QUICK_FOREST
+    return classification.classify_by_wide_importance(
+        spark,
+        options.input,
+        options.output,
+        {name: preset[name] for name in presets.ON_WIDE_RANKING},
+        replace(FULL_DEPTH_FOREST, n_trees=size.n_trees),
+    )
+
+
+def _select_model(spark: SparkSession, options: Options) -> Version:
+    settings = dict(presets.FINALISTS)
+    for name, changes in options.settings.items():
+        settings[name] = replace(settings[name], **changes)
+    reports = _table(spark, options.reports, "flight_reports")
+    schedule = _table(spark, options.schedule, "scheduled_flights") if options.schedule else None
+    return select_model(spark, options.input, reports, options.output, schedule, settings)
+
+
 def _one_hot_tree(spark: SparkSession, options: Options) -> Version:
     contender = (presets.FULL if options.full else presets.QUICK)["one_hot_tree"]
     return classification.classify_by_one_hot_tree(spark, options.input, options.output, contender)
@@ -59,7 +97,9 @@ def _one_hot_tree(spark: SparkSession, options: Options) -> Version:
 
 def _compare_selectors(spark: SparkSession, options: Options) -> Version:
     forest = selectors.FULL_FOREST if options.full else selectors.QUICK_FOREST
-    return selectors.compare_selectors(spark, options.input, options.output, forest)
+    return selectors.compare_selectors(
+        spark, options.input, options.output, forest, ranking_forest=_ranking_forest(options)
+    )
 
 
 def _search_trees(spark: SparkSession, options: Options) -> Version:
@@ -101,7 +141,10 @@ def build_parser() -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=purpose, description=purpose)
         added.add_argument("input", help=reads)
         added.add_argument("output", help="output folder")
-        added.set_defaults(run=run)
+        added.set_defaults(run=run, read_as=str)
+        if reads in (_CSV_FOLDER, _FLIGHTS):
+            by_header = {"dest": "read_as", "action": "store_const", "const": ByHeader}
+            added.add_argument("--by-header", help=_BY_HEADER, default=str, **by_header)
         return added
 
     def search(name: str, purpose: str, run: Callable) -> argparse.ArgumentParser:
@@ -117,7 +160,14 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("load", "Load deliveries into a typed table.", _CSV_FOLDER, _plain_job(load_deliveries))
     command("profile", "Profile deliveries.", _CSV_FOLDER, _plain_job(profile_deliveries))
-    command("rules", "Mine delay rules from deliveries.", _CSV_FOLDER, _plain_job(mine_deliveries))
+    mine = _plain_job(mine_deliveries, "support", "confidence")
+    rules = command("rules", "Mine delay rules from deliveries.", _CSV_FOLDER, mine)
+    rules.add_argument("--support", type=Fraction, default=MIN_SUPPORT)
+    rules.add_argument("--confidence", type=Fraction, default=MIN_CONFIDENCE)
+    compare = _plain_job(compare_thresholds, "supports", "confidences")
+    coverage = command("rule-coverage", "Compare thresholds for rules.", _FLIGHTS, compare)
+    coverage.add_argument("--supports", type=Fraction, nargs="+", default=SUPPORTS)
+    coverage.add_argument("--confidences", type=Fraction, nargs="+", default=CONFIDENCES)
 
     classify = search("classify", "Tune and evaluate models on engineered features.", _classify)
     models = [name for name in presets.FULL if name != "one_hot_tree"]
@@ -125,10 +175,23 @@ def build_parser() -> argparse.ArgumentParser:
     classify.add_argument("--features", type=int, default=N_SELECTED, help="0: the better half")
     classify.add_argument("--balance", action="store_true", help="oversample the minority class")
     classify.add_argument("--times-as", choices=CLOCK_ENCODINGS, default=CLOCK_ENCODINGS[0])
+    classify.add_argument("--smoothing", type=Fraction, default=FeatureGroups().smoothing_base)
+    classify.add_argument("--refit-per-fold", action="store_true", help="prepare inside each fold")
     for group in ("routes", "clock", "interactions"):
         classify.add_argument(f"--{group}", action=argparse.BooleanOptionalAction, default=True)
     search("one-hot-tree", "Tune and evaluate a tree on one-hot features.", _one_hot_tree)
-    search("compare-selectors", "Compare four feature selectors.", _compare_selectors)
+    comparison = search("compare-selectors", "Compare four feature selectors.", _compare_selectors)
+    for ranking in (classify, comparison):
+        ranking.add_argument("--deep-ranking", action="store_true", help="rank by full-depth trees")
+    search("wide-importance", "Tune three models on ranked one-hot features.", _wide_importance)
+    refit = _plain_job(search_refitted, "smoothings", "features")
+    refitted = command("refitted-search", "Tune the preparation per fold.", _FLIGHTS, refit)
+    refitted.add_argument("--smoothings", type=Fraction, nargs="+", default=SMOOTHING_BASES)
+    refitted.add_argument("--features", type=int, nargs="+", default=FEATURE_COUNTS)
+    select = command("select-model", "Keep the best of eight models.", _FLIGHTS, _select_model)
+    select.add_argument("--reports", required=True, help="Parquet reports to judge the models on")
+    select.add_argument("--schedule", help="Parquet table of flights for the winner to score")
+    select.add_argument("--settings", type=json.loads, default={}, help='like {"knn": {"k": 9}}')
     bayes = _plain_job(classification.classify_by_f_test_naive_bayes)
     command("f-test-bayes", "Tune and evaluate naive Bayes on one-hot features.", _FLIGHTS, bayes)
     trees = command("search-trees", "Search tree settings at random.", _FLIGHTS, _search_trees)
@@ -136,14 +199,20 @@ def build_parser() -> argparse.ArgumentParser:
 
     train = command("train", "Train and save a model without a search.", _FLIGHTS, _train)
     train.add_argument("--model", choices=scoring.READY_MODELS, default="random_forest")
+    calibrate = _plain_job(scoring.train_calibrated_svm)
+    command("train-svm", "Train a calibrated support vector classifier.", _FLIGHTS, calibrate)
     score = command("score", "Score scheduled flights.", "Parquet table of the schedule", _score)
     score.add_argument("--model-folder", required=True, help="output folder of a training job")
     score.add_argument("--model", help="which model, if that job trained several")
     merge = command("merge", "Merge reports and update encodings.", "Parquet reports", _merge)
     merge.add_argument("--start-from", help="Parquet table of flights for a new store")
 
+    stream(
+        "stream-csv",
+        "Take in CSV deliveries as they land.",
+        lambda spark, o: CsvIngest(spark, o.output, o.by_header),
+    ).add_argument("--by-header", action="store_true", help=_BY_HEADER)
     for name, purpose, job in [
-        ("stream-csv", "Take in CSV deliveries as they land.", CsvIngest),
         ("stream-hourly", "Keep hourly delay rates current.", HourlyDelayRates),
         ("stream-routes", "Keep route statistics current.", LiveRouteProfile),
     ]:
@@ -164,6 +233,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and list the tables that it published."""
     options = build_parser().parse_args(arguments)
+    options.input = options.read_as(options.input)
     version = options.run(build_session(), options)
     if version is not None:
         print(*(f"{version.path}/{name}" for name in sorted(version.tables)), sep="\n")

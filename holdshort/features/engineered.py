@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from holdshort.operators.imputation import FillValues, fill_missing, learn_fill_
 from holdshort.operators.joins import Lookup
 from holdshort.operators.layout import Feature
 from holdshort.operators.scaling import column_spreads
-from holdshort.operators.target_encoding import TargetEncoding
+from holdshort.operators.target_encoding import SMOOTHING_BASE, TargetEncoding, smoothing_weight
 from holdshort.sources.tables import ATTRIBUTES, LABEL, ROW_ID
 from holdshort.sources.versions import Version
 
@@ -59,7 +61,7 @@ def labelled_history(
 
 @dataclass(frozen=True)
 class FeatureGroups:
-    """Which optional groups of features are built, and how departure times are read.
+    """Which groups of features are built, how times are read and how encodings are smoothed.
 
     Interactions are built only together with the clock features.
     """
@@ -68,6 +70,7 @@ class FeatureGroups:
     clock: bool = True
     interactions: bool = True
     clock_encoding: str = "minutes"
+    smoothing_base: Fraction = SMOOTHING_BASE
 
     @property
     def numeric(self) -> list[str]:
@@ -113,11 +116,17 @@ class Preparation:
 
     @classmethod
     def fit(
-        cls, flights: DataFrame, columns: Sequence[str], clock_encoding: str = "minutes"
+        cls,
+        flights: DataFrame,
+        columns: Sequence[str],
+        clock_encoding: str = "minutes",
+        smoothing_base: Fraction = SMOOTHING_BASE,
     ) -> "Preparation":
         """Learn the fill values and those encodings that `columns` are made from."""
         history, fills = labelled_history(flights)
-        encoding = TargetEncoding.fit(history, categories(_encodings_behind(columns)), LABEL)
+        encoded = categories(_encodings_behind(columns))
+        smoothing = partial(smoothing_weight, base=smoothing_base)
+        encoding = TargetEncoding.fit(history, encoded, LABEL, smoothing)
         routes = encoding.entries.table.where("feature = 'route'")
         size = common_group_size(routes, "n") if "is_common_route" in columns else None
         return cls(columns, fills, encoding, size, clock_encoding)

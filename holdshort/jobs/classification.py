@@ -6,6 +6,7 @@ kept in `<output>/trials`, so a run that is started again after a stop does not
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 from typing import TypeVar
 
@@ -15,17 +16,24 @@ from pyspark.sql import functions as F
 from holdshort.cluster import concurrently, small_table
 from holdshort.features.engineered import FeatureGroups
 from holdshort.features.plain import PlainFeatures
-from holdshort.features.selected import N_MOST_IMPORTANT, N_SELECTED, FeatureCandidates
+from holdshort.features.selected import (
+    FULL_DEPTH_FOREST,
+    N_MOST_IMPORTANT,
+    N_SELECTED,
+    RANKING_FOREST,
+    FeatureCandidates,
+)
 from holdshort.features.traffic import delay_rates, most_and_least_delayed, route_statistics
 from holdshort.functions.scalars import is_binary
-from holdshort.jobs.load import read_flights, write_load_report
+from holdshort.jobs.load import FlightSource, read_flights, write_load_report
 from holdshort.jobs.presets import FULL, Contender, Contenders
 from holdshort.jobs.scoring import save_model
 from holdshort.models.base import ALL_ROWS, TrainingSet
 from holdshort.models.search import Search, cross_validate
+from holdshort.models.tree_nodes import ForestSetting
 from holdshort.models.trees import Trees
 from holdshort.operators import selection
-from holdshort.operators.folds import ordered_folds, shuffled_folds
+from holdshort.operators.folds import N_FOLDS, ordered_folds, shuffled_folds
 from holdshort.operators.imputation import fill_missing
 from holdshort.operators.metrics import Evaluation
 from holdshort.sources.tables import LABEL, ROW_ID, in_flight_terms
@@ -55,11 +63,7 @@ def write_evaluation(version: Version, name: str, predictions: DataFrame) -> Dat
 def _explain_tree(
     version: Version, name: str, tree: Trees, level_names: Mapping[str, Sequence[str]]
 ) -> None:
-    shares = [
-        (feature, share)
-        for column, by_level in zip(tree.features, tree.importances().tolist())
-        for feature, share in zip(level_names.get(column, [column]), by_level)
-    ]
+    shares = tree.named_importances(level_names).items()
     importances = small_table(version.spark, shares, "feature string, importance double")
     nodes = in_flight_terms(tree.node_table(version.spark, level_names))
     version.write_all({f"{name}/nodes": nodes, f"{name}/importances": importances})
@@ -121,6 +125,21 @@ def _selected_training_set(
     return concurrently(version.spark, actions)[0]
 
 
+def refitted_training_set(
+    folded: DataFrame, prepare: Callable[[DataFrame], FeatureCandidates], n_features: int | None
+) -> TrainingSet:
+    """Flights in folds, with features prepared and selected by importance without each fold."""
+
+    def matrix(fold: int) -> tuple[DataFrame, int]:
+        candidates = prepare(folded.where(f"fold != {fold}").drop("fold"))
+        names = selection.select_by_importance(candidates.importances, n_features)
+        return candidates.matrix_of_folds(folded, names), len(names)
+
+    actions = [partial(matrix, fold) for fold in range(N_FOLDS)]
+    matrices, widths = zip(*concurrently(folded.sparkSession, actions))
+    return TrainingSet.refitted(matrices, n_features or max(widths))
+
+
 def _describe_history(version: Version, imputed: DataFrame) -> None:
     history = imputed.where(is_binary(LABEL))
     version.write("extreme_routes", most_and_least_delayed(route_statistics(history)))
@@ -129,22 +148,26 @@ def _describe_history(version: Version, imputed: DataFrame) -> None:
 
 def classify(
     spark: SparkSession,
-    source: DataFrame | str,
+    source: FlightSource,
     output_folder: str,
     contenders: Contenders,
     n_features: int | None = N_SELECTED,
     groups: FeatureGroups = FeatureGroups(),
     balance: bool = False,
+    ranking_forest: ForestSetting = RANKING_FOREST,
+    refit_per_fold: bool = False,
 ) -> Version:
     """Tune and evaluate each contender on the engineered features that a forest ranks highest.
 
     Without `n_features`, the better half of the features is kept. With `balance`, the minority
     class is oversampled within each model's training rows. Encodings, scaling and selection are
-    learned once from all rows, so held-out scores lean optimistic.
+    learned once from all rows, so held-out scores lean optimistic, unless `refit_per_fold` has
+    them learned anew from the training rows of every fold.
     """
+    prepare = partial(FeatureCandidates, groups=groups, forest=ranking_forest)
     with VersionedFolder(spark, output_folder).publish() as version:
         flights = read_flights(version, source)
-        candidates = _with_load_report(version, flights, partial(FeatureCandidates, groups=groups))
+        candidates = _with_load_report(version, flights, prepare)
         data, _ = concurrently(
             spark,
             [
@@ -153,7 +176,11 @@ def classify(
             ],
         )
         if balance:
-            data = data.balanced([ALL_ROWS, *data.folds])
+            data = data.balanced([ALL_ROWS] if refit_per_fold else [ALL_ROWS, *data.folds])
+        if refit_per_fold:
+            folded, _ = shuffled_folds(flights.where(is_binary(LABEL)), ROW_ID, LABEL)
+            data = replace(refitted_training_set(folded, prepare, n_features), final=data)
+            data = data.balanced(data.folds) if balance else data
         run = partial(_tune_and_report, version, output_folder, data)
         concurrently(spark, [partial(run, *contender) for contender in contenders.items()])
         if len(contenders) > 1:
@@ -163,7 +190,7 @@ def classify(
 
 def classify_by_one_hot_tree(
     spark: SparkSession,
-    source: DataFrame | str,
+    source: FlightSource,
     output_folder: str,
     contender: Contender = FULL["one_hot_tree"],
 ) -> Version:
@@ -180,8 +207,41 @@ def classify_by_one_hot_tree(
     return version
 
 
+def classify_by_wide_importance(
+    spark: SparkSession,
+    source: FlightSource,
+    output_folder: str,
+    contenders: Contenders,
+    forest: ForestSetting = FULL_DEPTH_FOREST,
+    n_features: int = 3,
+) -> Version:
+    """Tune and evaluate each contender on the plain features that a deep forest ranks highest.
+
+    `importances` ranks all numbers and indicators. The notes name the selection, which the models
+    know as x0, x1, ... in matrix order, and the greatest depth that the forest reached.
+    """
+    with VersionedFolder(spark, output_folder).publish() as version:
+        plain = _with_load_report(version, read_flights(version, source), PlainFeatures.fit)
+        levels = plain.level_numbers()
+        trees = Trees.fit(levels.training_set(plain.history), [forest])
+        importances = trees.named_importances(levels.names)
+        chosen = selection.select_by_importance(importances, n_features)
+        version.notes.update(selected_features=chosen, forest_depth=trees.depth())
+        ranking = selection.importance_table(spark, importances, n_features)
+        version.write_all({"importances": ranking, "selected_features": ranking.where("selected")})
+
+        preparation = plain.preparation(plain.layout.model_features(chosen))
+        preparation.save(version)
+        names = [feature.name for feature in preparation.features]
+        matrix = preparation.matrix(plain.history, ROW_ID, [LABEL])
+        data = TrainingSet.of(matrix, names, ROW_ID, LABEL)
+        run = partial(_tune_and_report, version, output_folder, data)
+        concurrently(spark, [partial(run, *contender) for contender in contenders.items()])
+    return version
+
+
 def classify_by_f_test_naive_bayes(
-    spark: SparkSession, source: DataFrame | str, output_folder: str, n_features: int = 20
+    spark: SparkSession, source: FlightSource, output_folder: str, n_features: int = 20
 ) -> Version:
     """Tune and evaluate naive Bayes on the plain features that an F-test ranks highest.
 

@@ -1,7 +1,8 @@
 """Train a delay model once, save it with its preparation, and score flights from the saved copy."""
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,15 +11,17 @@ from holdshort.cluster import concurrently
 from holdshort.features.engineered import CORE_FEATURES, Preparation, core_matrix
 from holdshort.features.plain import LevelNumbers
 from holdshort.functions.scalars import is_binary
-from holdshort.jobs.load import read_flights
-from holdshort.models.base import Models, Setting, TrainingSet
+from holdshort.jobs.load import FlightSource, read_flights
+from holdshort.models.base import ALL_ROWS, Models, Setting, TrainingSet
 from holdshort.models.knn import NearestNeighbors
 from holdshort.models.mllib import MLlibModels
 from holdshort.models.naive_bayes import NaiveBayes, Smoothing
 from holdshort.models.network import NeuralNetworks
-from holdshort.models.svm import SupportVectorMachines
+from holdshort.models.search import TooFewRows
+from holdshort.models.svm import SupportVectorMachines, SvmSetting
 from holdshort.models.tree_nodes import ForestSetting
 from holdshort.models.trees import Trees
+from holdshort.operators.calibration import platt_calibration
 from holdshort.operators.folds import N_FOLDS, shuffled_folds
 from holdshort.sources.tables import LABEL, ROW_ID
 from holdshort.sources.versions import Version, VersionedFolder
@@ -79,11 +82,12 @@ class DelayModel:
     def score(self, flights: DataFrame, id_column: str, keep: Sequence[str] = ()) -> DataFrame:
         """Each flight's delay probability and prediction, whatever it lacks or has that is new."""
         predicted = self.classifier.predict_with(self.preparation.matrix(flights, id_column, keep))
-        return predicted.select(id_column, *keep, "score", "prediction")
+        outputs = [name for name in ("margin", "score", "prediction") if name in predicted.columns]
+        return predicted.select(id_column, *keep, *outputs)
 
 
 def train_model(
-    spark: SparkSession, source: DataFrame | str, model_folder: str, name: str = "random_forest"
+    spark: SparkSession, source: FlightSource, model_folder: str, name: str = "random_forest"
 ) -> Version:
     """Fit one of the `READY_MODELS` and save it with its fill values, encodings and divisors."""
     with VersionedFolder(spark, model_folder).publish() as version:
@@ -93,6 +97,37 @@ def train_model(
     return version
 
 
+def train_calibrated_svm(
+    spark: SparkSession,
+    source: FlightSource,
+    model_folder: str,
+    setting: SvmSetting = SvmSetting("radial", gamma="auto"),
+) -> Version:
+    """Save a support vector classifier with the sigmoid that fits its cross-validated margins.
+
+    These are stored as `held_out_margins`, and the notes hold the sigmoid's slope and intercept.
+    """
+    with VersionedFolder(spark, model_folder).publish() as version:
+        matrix, preparation = core_matrix(read_flights(version, source))
+        data = TrainingSet.of(matrix, CORE_FEATURES, ROW_ID, LABEL)
+        if min(data.class_sizes()) < data.n_folds:
+            raise TooFewRows(f"Each label needs {data.n_folds} rows; found {data.class_sizes()}.")
+        fitted = SupportVectorMachines.fit(data, [setting], [ALL_ROWS, *data.folds])
+        margins = fitted.predict(data.real_rows).select(ROW_ID, "label", "fold", "margin")
+        stored = version.write("held_out_margins", margins.withColumnRenamed("label", LABEL))
+
+        cases = stored.selectExpr("'svm' AS model", f"{LABEL} AS label", "margin AS score")
+        fit = platt_calibration(cases, ["model"]).first()
+        # Margins that are all equal say nothing beyond the share of delays.
+        n_on_time, n_delayed = data.class_sizes()
+        flat = 0.0, math.log((n_delayed + 1) / (n_on_time + 1))
+        sigmoid = version.notes["sigmoid"] = (fit.slope, fit.intercept) if fit else flat
+        final = replace(fitted, machines={ALL_ROWS: fitted.machines[ALL_ROWS]})
+        save_model(version, "svm", final.with_sigmoid(sigmoid, ALL_ROWS))
+        preparation.save(version)
+    return version
+
+
 def score_schedule(
     schedule: DataFrame, model_folder: str, output_folder: str, name: str | None = None
 ) -> Version:

@@ -4,7 +4,7 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, fields, replace
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import product
 from typing import Self
 
@@ -36,13 +36,38 @@ class TrainingSet:
 
     `trains` is a bit mask of the models that learn from the row. It lets one copy of the rows
     serve every fold, and lets a synthetic row, which has no fold, belong to a single model.
-    Features in `n_levels` hold category numbers from 0, which only trees can read.
+    Features in `n_levels` hold category numbers from 0, which only trees can read. If features
+    were prepared per fold, `final` has the rows as prepared for the model that holds out nothing.
     """
 
     rows: DataFrame
     features: Sequence[str]
     n_folds: int = N_FOLDS
     n_levels: Mapping[str, int] = field(default_factory=dict)
+    final: "TrainingSet | None" = None
+
+    @classmethod
+    def refitted(
+        cls, matrices: Sequence[DataFrame], width: int, final: "TrainingSet | None" = None
+    ) -> "TrainingSet":
+        """Let each fold's model see the rows as prepared without that fold.
+
+        Matrix i has every row's id, label and fold, and then at most `width` features, whose
+        preparation never saw fold i. They become x0, x1, ..., padded with zeros.
+        """
+        names, parts = tuple(f"x{i}" for i in range(width)), []
+        for fold, matrix in enumerate(matrices):
+            own = names[: len(matrix.columns) - 3]
+            parts.append(
+                matrix.toDF("row_id", "label", "fold", *own).selectExpr(
+                    "row_id",
+                    "label",
+                    *(name if name in own else f"0D AS {name}" for name in names),
+                    f"IF(fold = {fold}, fold, NULL) AS fold",
+                    f"IF(fold = {fold}, {training_bit(ALL_ROWS)}, {training_bit(fold)}) AS trains",
+                )
+            )
+        return cls(checkpoint(reduce(DataFrame.union, parts)), names, len(matrices), final=final)
 
     @classmethod
     def of(
@@ -116,17 +141,24 @@ class TrainingSet:
         return sizes
 
     def samples(self, folds: Sequence[int], size: int) -> dict[int, np.ndarray]:
-        """Of a repeatable sample of about `size` rows, those that each fold's model learns from."""
+        """For each fold's model, a repeatable sample of about `size` or more training rows."""
         drawn = self.rows_training(folds).select(
             random_fraction("model sample", DEFAULT_SEED, "row_id").alias("_draw"),
             "trains",
             *self.features,
         )
-        share = size / max(self.n_rows, 1)
+        share = size / max(min(sum(self.class_sizes(fold)) for fold in folds), 1)
         table = drawn.where(F.col("_draw") < share).toArrow().sort_by("_draw")
         x, trains = as_matrix(table.columns[2:]), table["trains"].to_numpy()
         return {fold: x[trains & training_bit(fold) != 0] for fold in folds}
 
+    def halved(self, folds: Sequence[int]) -> "TrainingSet":
+        """Inner folds: models 2i and 2i + 1 each learn from one half of what `folds[i]` leaves."""
+        bits = [f"IF(trains & {training_bit(f)} != 0, {4**i}, 0)" for i, f in enumerate(folds)]
+        half = random_fraction("inner fold", DEFAULT_SEED, "row_id") < 0.5
+        trains = F.expr(" + ".join(bits)) * F.when(half, training_bit(0)).otherwise(training_bit(1))
+        return replace(self, rows=self.rows.withColumn("trains", trains), n_folds=2 * len(folds))
+
     def balanced(self, folds: Sequence[int]) -> "TrainingSet":
         """The set with the minority oversampled, separately for each model holding out `folds`."""
         sizes = {training_bit(fold): self.class_sizes(fold) for fold in folds}

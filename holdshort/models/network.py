@@ -22,6 +22,7 @@ from holdshort.models.base import (
     Setting,
     TrainingSet,
     training_bit,
+    training_rows_by_fold,
     with_outputs,
     with_prediction,
 )
@@ -29,20 +30,20 @@ from holdshort.operators.blocks import packed_blocks
 from holdshort.sources.versions import Version
 
 _BATCH_SIZE = 256
-_CENTRE_SAMPLE_SIZE = 2000
 _LEARNING_RATE = 0.01
-# A small block is gone through several times, up to a limit, to make an averaging step worthwhile.
-_WANTED_STEPS, _MAX_REPEATS = 60, 5
+# Every block is gone through this often between two averaging steps, whatever its size.
+PASSES_PER_STEP = 5
 
 
 @dataclass(frozen=True)
 class NetworkSetting(Setting):
-    """Training ends when an averaging step gains less than `tolerance` in log loss."""
+    """Training ends after `patience` averaging steps in a row gain under `tolerance` in loss."""
 
     hidden: tuple[int, ...] = (100,)
     activation: str = "relu"
     penalty: float = 0.0001
     tolerance: float = field(default=2e-4, repr=False)
+    patience: int = field(default=2, repr=False)
     max_passes: int = field(default=1000, repr=False)
 
 
@@ -109,13 +110,12 @@ class Network:
         weights, random = weights.astype(np.float32), np.random.default_rng(visit)
         momentum, scale, steps = np.zeros_like(weights), np.zeros_like(weights), 0
         n_batches = math.ceil(len(x) / _BATCH_SIZE)
-        repeats = min(_MAX_REPEATS, math.ceil(_WANTED_STEPS / n_batches))
-        for _ in range(repeats):
+        for _ in range(PASSES_PER_STEP):
             for batch in np.array_split(random.permutation(len(x)), n_batches):
                 gradient = self.gradient(weights, x[batch], y[batch])
                 momentum += 0.1 * (gradient - momentum)
                 scale += (gradient * gradient - scale) / (steps + 1)
-                rate = _LEARNING_RATE * (1 - steps / (repeats * n_batches))
+                rate = _LEARNING_RATE * (1 - steps / (PASSES_PER_STEP * n_batches))
                 weights -= rate * momentum / (np.sqrt(scale) + 1e-5)
                 steps += 1
         return weights.astype(float)
@@ -125,13 +125,13 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
 
 
-class _Fit:
+class NetworkFit:
     """The training of one network. It ends with the weights of the lowest training loss seen."""
 
     def __init__(self, network: Network, fold: int, centre: np.ndarray):
         self.network, self.bit, self.centre = network, training_bit(fold), centre
         self.weights = self.trial = network.initial_weights()
-        self.loss, self.visits, self.is_done = np.inf, 0, False
+        self.loss, self.visits, self.n_stalled, self.is_done = np.inf, 0, 0, False
 
     def sums(self, x: np.ndarray, label: np.ndarray, trains: np.ndarray) -> np.ndarray:
         """A block's rows, their loss under the trial weights, and rows x the improved weights."""
@@ -151,8 +151,16 @@ class _Fit:
         if gain > 0:
             self.loss, self.weights = loss, self.trial
         self.trial, self.visits = sums[2:] / sums[0], self.visits + 1
-        out_of_passes = self.visits * _MAX_REPEATS > setting.max_passes
-        self.is_done = out_of_passes or not gain >= setting.tolerance
+        self.n_stalled = 0 if gain >= setting.tolerance else self.n_stalled + 1
+        out_of_passes = self.visits * PASSES_PER_STEP > setting.max_passes
+        self.is_done = out_of_passes or self.n_stalled >= setting.patience
+
+
+def _centres(data: TrainingSet, folds: Sequence[int]) -> dict[int, np.ndarray]:
+    """Each model's mean training row, in single precision so that no order of adding shows."""
+    by_model = training_rows_by_fold(data, folds).groupBy("fold")
+    means = by_model.agg(F.array(*map(F.avg, data.features)).cast("array<float>"))
+    return {fold: np.array(centre) for fold, centre in means.collect()}
 
 
 @dataclass(frozen=True)
@@ -171,9 +179,9 @@ class NeuralNetworks(Models):
         settings: Sequence[NetworkSetting],
         folds: Sequence[int] = (ALL_ROWS,),
     ) -> Self:
-        centres = {f: x.mean(axis=0) for f, x in data.samples(folds, _CENTRE_SAMPLE_SIZE).items()}
+        centres = _centres(data, folds)
         networks = [Network(setting, len(data.features)) for setting in settings]
-        fits = {f: [_Fit(network, f, centres[f]) for network in networks] for f in folds}
+        fits = {f: [NetworkFit(network, f, centres[f]) for network in networks] for f in folds}
         rows, arrays = data.rows_training(folds), [data.features, "label", "trains"]
         n_parts = data.fixed_part_count(least_rows=20 * _BATCH_SIZE)
         with packed_blocks(rows, arrays, F.xxhash64("row_id"), n_parts) as blocks:

@@ -8,7 +8,7 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdshort.cluster import concurrently, small_table
+from holdshort.cluster import checkpoint, concurrently, small_table
 from holdshort.functions.scalars import DEFAULT_SEED
 from holdshort.models.base import Models, Setting, TrainingSet, training_rows_by_fold
 from holdshort.operators.metrics import confusion_counts, with_quality
@@ -59,7 +59,7 @@ class _Batch:
     def __init__(self, family: type[Models], data: TrainingSet, settings: Sequence[Setting]):
         self._data, self.settings = data, settings
         self.models = family.fit(data, settings, data.folds)
-        self.predictions = self.models.predict(data.real_rows)
+        self.predictions = checkpoint(self.models.predict(data.real_rows).drop(*data.features))
 
     def final_predictions(self, setting: Setting) -> DataFrame:
         """The predictions of one setting, with calibrated scores."""
@@ -79,6 +79,8 @@ def cross_validate(family: type[Models], data: TrainingSet, setting: Setting) ->
 class Search:
     """Cross-validates every setting, as many at a time as can share their passes.
 
+    On a `TrainingSet.refitted`, no fold's labels reach the preparation of its own features.
+
     With a `store`, each finished trial is recorded there, and a search that is started again on
     the same data takes those trials from the store instead of repeating them.
     """
@@ -130,7 +132,8 @@ class Search:
 
     def refit(self) -> Models:
         """The best setting fitted on all rows."""
-        return self._family.fit(self._data, [self.best.setting]).calibrated(self._data, 0)
+        data = self._data.final or self._data
+        return self._family.fit(data, [self.best.setting]).calibrated(data, 0)
 
     def _score(self, batch: _Batch) -> list[Trial]:
         def on_training_rows() -> dict:

@@ -8,8 +8,8 @@ of passes for each fit.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
-from itertools import chain
+from dataclasses import asdict, dataclass, field, replace
+from itertools import batched, chain
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -31,7 +31,6 @@ from holdshort.operators.blocks import ROWS_PER_TASK, Blocks, packed_blocks
 from holdshort.operators.calibration import platt_calibration
 from holdshort.sources.versions import Version
 
-N_LANDMARKS = 100
 # Fitting stops when the objective is estimated to be within this share of its minimum.
 TOLERANCE = 0.004
 
@@ -39,6 +38,8 @@ _MAX_PASSES = 200
 # A block grows by the number of landmarks while it is worked on.
 _ROWS_PER_BLOCK = 4096
 _LEAST_SLOPE = 1e-9
+# Two inner models per fold must fit the bits of `trains`.
+_FOLDS_CALIBRATED_AT_ONCE = 15
 
 
 @dataclass(frozen=True)
@@ -48,6 +49,7 @@ class SvmSetting(Setting):
     kernel: str = "radial"
     cost: float = 1.0
     gamma: float | str | None = "scale"
+    n_landmarks: int = field(default=100, repr=False)
 
 
 COSTS = (0.1, 1.0, 10.0)
@@ -193,6 +195,7 @@ class SupportVectorMachines(Models):
     """Predictions follow the sign of `margin`. `score` is a sigmoid of it, see `calibrated`."""
 
     features: Sequence[str]
+    settings: Sequence[SvmSetting]
     machines: Mapping[int, Sequence[Machine]]
 
     @classmethod
@@ -201,7 +204,7 @@ class SupportVectorMachines(Models):
     ) -> Self:
         if not all(all(data.class_sizes(fold)) for fold in folds):
             raise ValueError("A support vector classifier needs training rows of both labels.")
-        samples = data.samples(folds, 4 * N_LANDMARKS)
+        samples = data.samples(folds, 3 * max(setting.n_landmarks for setting in settings))
         rows, d = data.distinct_training(folds), len(data.features)
         n_parts = task_count(rows.sparkSession, data.n_rows, ROWS_PER_TASK)
         arrays = [data.features, "label", "trains", "copies"]
@@ -211,26 +214,40 @@ class SupportVectorMachines(Models):
             variances = _value_variances(blocks, folds) if needs_scale else {}
             descents = {}
             for fold in folds:
-                landmarks = samples[fold][:N_LANDMARKS]
                 named = {"auto": 1 / d, "scale": 1 / (d * (variances.get(fold) or 1))}
                 descents[fold] = []
                 for setting in settings:
                     gamma = named.get(setting.gamma, setting.gamma)
-                    kernel = _Kernel(setting.kernel, gamma, landmarks)
+                    kernel = _Kernel(setting.kernel, gamma, samples[fold][: setting.n_landmarks])
                     descents[fold].append(_Descent(kernel, setting.cost, fold))
             blocks.iterate(chain.from_iterable(descents.values()))
-        return cls(data.features, {f: [d.machine for d in descents[f]] for f in folds})
+        return cls(data.features, settings, {f: [d.machine for d in descents[f]] for f in folds})
 
     def calibrated(self, data: TrainingSet, setting_no: int) -> Self:
-        """Fit Platt's sigmoid for each fold's model on that model's own training rows."""
-        chosen = {fold: [of_fold[setting_no]] for fold, of_fold in self.machines.items()}
-        margins = replace(self, machines=chosen)._margins(training_rows_by_fold(data, list(chosen)))
-        fits = platt_calibration(margins.selectExpr("fold", "label", "margin AS score"), ["fold"])
-        machines = {fold: list(of_fold) for fold, of_fold in self.machines.items()}
-        for fit in fits.collect():
-            sigmoid = (max(fit.slope, _LEAST_SLOPE), fit.intercept)
-            machines[fit.fold][setting_no] = chosen[fit.fold][0]._replace(sigmoid=sigmoid)
-        return replace(self, machines=machines)
+        """Fit Platt's sigmoid for each fold's model, on margins held out inside its training rows.
+
+        Each half of those rows is judged by a model of the other half. If a half lacks a label,
+        the plain sigmoid of the margin stays.
+        """
+        models = self
+        for folds in batched(self.machines, _FOLDS_CALIBRATED_AT_ONCE):
+            halves = data.halved(folds)
+            if not all(all(halves.class_sizes(half)) for half in halves.folds):
+                continue
+            inner = self.fit(halves, [self.settings[setting_no]], halves.folds)
+            by_half = training_rows_by_fold(halves, halves.folds)
+            margins = inner._margins(by_half.withColumn("fold", F.expr("fold ^ 1")))
+            cases = margins.selectExpr("fold DIV 2 AS i", "label", "margin AS score")
+            for fit in platt_calibration(cases, ["i"]).collect():
+                sigmoid = (max(fit.slope, _LEAST_SLOPE), fit.intercept)
+                models = models.with_sigmoid(sigmoid, folds[fit.i], setting_no)
+        return models
+
+    def with_sigmoid(self, sigmoid: tuple[float, float], fold: int, setting_no: int = 0) -> Self:
+        """The models with this slope and intercept turning one model's margins into scores."""
+        of_fold = list(self.machines[fold])
+        of_fold[setting_no] = of_fold[setting_no]._replace(sigmoid=sigmoid)
+        return replace(self, machines={**self.machines, fold: of_fold})
 
     def predict(self, rows: DataFrame) -> DataFrame:
         sigmoids = {fold: [m.sigmoid for m in of_fold] for fold, of_fold in self.machines.items()}
@@ -252,10 +269,12 @@ class SupportVectorMachines(Models):
 
     def save(self, version: Version, name: str) -> None:
         folds = [[fold, [m.to_json() for m in of_fold]] for fold, of_fold in self.machines.items()]
-        version.notes[name] = {"features": self.features, "folds": folds}
+        settings = list(map(asdict, self.settings))
+        version.notes[name] = {"features": self.features, "settings": settings, "folds": folds}
 
     @classmethod
     def load(cls, version: Version, name: str) -> Self:
         notes = version.notes[name]
         machines = {fold: list(map(Machine.from_json, stored)) for fold, stored in notes["folds"]}
-        return cls(notes["features"], machines)
+        settings = [SvmSetting(**setting) for setting in notes["settings"]]
+        return cls(notes["features"], settings, machines)

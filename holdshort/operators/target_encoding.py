@@ -3,6 +3,7 @@
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,15 +18,17 @@ ALL_ROWS_FEATURE = "_all_rows"
 
 # The weight of the prior, given the numbers of rows and of a feature's categories.
 PriorWeight = Callable[[int, int], int]
+SMOOTHING_BASE = Fraction(1, 100)
 
 
-def smoothing_weight(n_rows: int, n_categories: int) -> int:
-    """How many rows the prior is worth: 5% of all for sparse features, 0.5% for dense, else 1%."""
+def smoothing_weight(n_rows: int, n_categories: int, base: Fraction = SMOOTHING_BASE) -> int:
+    """How many rows the prior is worth: `base` of all, at least 5% if sparse, to 0.5% if dense."""
+    weight = int(n_rows * base)
     if n_rows < 10 * n_categories:
-        return n_rows // 20
+        return max(weight, n_rows // 20)
     if n_rows > 1000 * n_categories:
-        return n_rows // 200
-    return n_rows // 100
+        return min(weight, n_rows // 200)
+    return weight
 
 
 def category_counts(

@@ -9,7 +9,13 @@ from holdshort.cluster import scratch_path, small_table
 from holdshort.features.engineered import CORE_FEATURES, core_matrix
 from holdshort.functions.scalars import is_binary
 from holdshort.jobs.classification import write_evaluation
-from holdshort.jobs.scoring import DelayModel, cross_validate_refitted, score_schedule, train_model
+from holdshort.jobs.scoring import (
+    DelayModel,
+    cross_validate_refitted,
+    score_schedule,
+    train_calibrated_svm,
+    train_model,
+)
 from holdshort.jobs.tuning import search_trees_at_random, tune_on_core_features
 from holdshort.models.base import ALL_ROWS, Models, Setting, TrainingSet, training_bit
 from holdshort.models.knn import NEIGHBOR_GRID, NearestNeighbors
@@ -101,6 +107,35 @@ def kernel_svm_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return _holdout_predictions(spark, data_dir, SupportVectorMachines, setting, "margin")
 
 
+def calibrated_svm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Margins and calibrated probabilities of the history, held out, and of the schedule."""
+    schema = (
+        f"source string, id bigint, {LABEL} int, fold int, margin double, slope double,"
+        " intercept double, score double"
+    )
+    flights, folder = read_table(spark, data_dir, "flights"), scratch_path(spark, "svm-scoring")
+    try:
+        trained = train_calibrated_svm(spark, flights, f"{folder}/model")
+    except TooFewRows:
+        return small_table(spark, [], schema)
+    slope, intercept = trained.notes["sigmoid"]
+    sigmoid = [F.lit(slope).alias("slope"), F.lit(intercept).alias("intercept")]
+    history = trained.read("held_out_margins").select(
+        F.lit("history").alias("source"),
+        F.col(ROW_ID).alias("id"),
+        *(LABEL, "fold", "margin", *sigmoid),
+        (1 / (1 + F.exp(-(slope * F.col("margin") + intercept)))).alias("score"),
+    )
+    schedule = read_table(spark, data_dir, "scheduled_flights")
+    scores = score_schedule(schedule, f"{folder}/model", f"{folder}/scores").read("scores")
+    scheduled = scores.select(
+        F.lit("scheduled").alias("source"),
+        F.col("schedule_id").alias("id"),
+        *("margin", *sigmoid, "score"),
+    )
+    return history.unionByName(scheduled, allowMissingColumns=True)
+
+
 def extra_trees_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flight's score under 100 extremely randomised trees that never saw fold 0."""
     setting = ExtraTreesSetting(n_trees=100, max_depth=10)

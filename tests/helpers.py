@@ -74,6 +74,24 @@ def auc(labels: Iterable[int], scores: Iterable[float]) -> float:
     return (ranks[labels == 1].mean() - (labels.sum() + 1) / 2) / (labels == 0).sum()
 
 
+def naive_bayes_scores(
+    train: pd.DataFrame, labels: pd.Series, new: pd.DataFrame, smoothing: float
+) -> pd.Series:
+    """The probability of label 1 under Gaussian naive Bayes, straight from its definition."""
+    log_weights = []
+    for _, group in train.groupby(labels):
+        variance = group.var(ddof=0) + smoothing * train.var(ddof=0).max()
+        terms = (new - group.mean()) ** 2 / variance + np.log(variance)
+        log_weights.append(np.log(len(group)) - terms.sum(axis=1) / 2)
+    return np.exp(log_weights[1] - np.logaddexp(*log_weights))
+
+
+def weighted_f1(labels: pd.Series, predictions: pd.Series) -> float:
+    """Each label's F1, averaged by the label's true count."""
+    pairs = [(labels == label, predictions == label) for label in (0, 1)]
+    return sum(a.mean() * 2 * (a & b).sum() / (a.sum() + b.sum()) for a, b in pairs)
+
+
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str):
     """Change a setting for the duration of the block."""

@@ -5,8 +5,16 @@ import pytest
 
 from holdshort.features.engineered import CORE_FEATURES
 from holdshort.jobs.presets import ENSEMBLES
-from holdshort.plans import features_sql, runs, selection, similarity, training, training_sql
-from tests.helpers import auc, by_row_id, records, run_sql
+from holdshort.plans import (
+    features_sql,
+    runs,
+    selection,
+    selection_sql,
+    similarity,
+    training,
+    training_sql,
+)
+from tests.helpers import auc, by_row_id, naive_bayes_scores, records, run_sql
 from tests.odd_rows import FIRST_ODD_ID
 
 CROSS_VALIDATED = [
@@ -90,23 +98,44 @@ def test_support_vector_scores_are_a_rising_sigmoid_of_the_margin(result_of):
         assert fold["score"].mean() == pytest.approx(fold["is_delayed"].mean(), abs=0.03)
 
 
-def test_naive_bayes_run_equals_a_direct_computation(result_of, data_dir):
-    predictions = by_row_id(result_of(runs.naive_bayes_job))
-    entries = run_sql(features_sql.SCALED_FEATURE_MATRIX, data_dir).to_pandas()
-    x = entries.pivot(index="row_id", columns="feature", values="value").fillna(0)
-    x = x[predictions["features"].iloc[0].split(",")]
+def assert_naive_bayes_scores(predictions, x, smoothing):
     for fold, held_out in predictions.groupby("fold"):
-        train = x[predictions["fold"] != fold]
-        floor = float(held_out["setting"].iloc[0]) * train.var(ddof=0).max()
-        log_weights = []
-        for _, group in train.groupby(predictions["is_delayed"]):
-            variance = group.var(ddof=0) + floor
-            terms = (x.loc[held_out.index] - group.mean()) ** 2 / variance + np.log(variance)
-            log_weights.append(np.log(len(group)) - terms.sum(axis=1) / 2)
-        expected = np.exp(log_weights[1] - np.logaddexp(*log_weights))
+        labels = predictions["is_delayed"][predictions["fold"] != fold]
+        expected = naive_bayes_scores(x.loc[labels.index], labels, x.loc[held_out.index], smoothing)
         np.testing.assert_allclose(held_out["score"], expected, atol=1e-9)
 
 
+def dense_matrix(sql, data_dir):
+    entries = run_sql(sql, data_dir).to_pandas()
+    return entries.pivot(index="row_id", columns="feature", values="value").fillna(0)
+
+
+def test_naive_bayes_run_equals_a_direct_computation(result_of, data_dir):
+    predictions = by_row_id(result_of(runs.naive_bayes_job))
+    features, setting = predictions[["features", "setting"]].iloc[0]
+    x = dense_matrix(features_sql.SCALED_FEATURE_MATRIX, data_dir)[features.split(",")]
+    assert_naive_bayes_scores(predictions, x, float(setting))
+
+
+def test_the_f_test_run_equals_a_direct_computation(result_of, data_dir):
+    predictions = by_row_id(result_of(runs.f_test_naive_bayes_job))
+    chosen = run_sql(selection_sql.SELECT_BY_F_TEST, data_dir)["feature"].to_pylist()
+    x = dense_matrix(features_sql.ONE_HOT_FEATURES, data_dir)[chosen]
+    smoothing = 10.0 ** predictions["exponent"].iloc[0]
+    assert_naive_bayes_scores(predictions, x / x.std(ddof=0), smoothing)
+
+
+def test_the_root_gains_nearly_as_much_as_any_split_could(result_of, core):
+    def gain(n_left, n_delayed_left):
+        surplus = n_delayed_left - n_left * core["is_delayed"].mean()
+        return surplus**2 / (n_left * (len(core) - n_left))
+
+    counts = [core.groupby(name)["is_delayed"].agg(["size", "sum"]) for name in FEATURES]
+    best = max(gain(*by_value.cumsum().to_numpy()[:-1].T).max() for by_value in counts)
+    *_, n_on_time, n_delayed, _ = sorted(records(result_of(training.tree_node_table)))[1]
+    assert gain(n_on_time + n_delayed, n_delayed) >= 0.9 * best
+
+
 def test_the_saved_forest_agrees_broadly_with_naive_bayes(result_of, data_dir):
     forest = result_of(training.random_forest_scoring).sort_by("schedule_id")
     bayes = run_sql(training_sql.GAUSSIAN_NB_SCORES, data_dir).sort_by("schedule_id")

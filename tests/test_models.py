@@ -11,7 +11,7 @@ from holdshort.models.base import ALL_ROWS
 from holdshort.models.knn import NearestNeighbors, NeighborSetting
 from holdshort.models.mllib import BoostingSetting, EstimatorSetting, MLlibModels
 from holdshort.models.naive_bayes import SMOOTHING_GRID, NaiveBayes, Smoothing
-from holdshort.models.network import Network, NetworkSetting, NeuralNetworks
+from holdshort.models.network import Network, NetworkFit, NetworkSetting, NeuralNetworks
 from holdshort.models.search import Search, TooFewRows, random_settings
 from holdshort.models.svm import SupportVectorMachines, SvmSetting
 from holdshort.models.tree_nodes import ExtraTreesSetting
@@ -87,6 +87,26 @@ def test_the_network_gradient_equals_finite_differences(activation):
     np.testing.assert_allclose(network.gradient(weights, x, y), slopes, atol=1e-7)
 
 
+@pytest.mark.parametrize(
+    ("max_passes", "losses"), [(1000, [0.7, 0.8, 0.6, 0.6, 0.7]), (10, [0.7, 0.65, 0.6])]
+)
+def test_a_network_outlasts_one_bad_step_and_keeps_to_its_passes(max_passes, losses):
+    fit = NetworkFit(Network(NetworkSetting((2,), max_passes=max_passes), 1), ALL_ROWS, np.zeros(1))
+    for loss in losses:
+        assert not fit.is_done
+        fit.advance(np.array([1, loss, *fit.trial]))
+    assert fit.is_done and fit.loss == 0.6
+
+
+def test_calibration_sees_through_a_machine_that_memorises_noise(spark):
+    random = np.random.default_rng(0)
+    data = training_set(spark, random.normal(size=(100, 8)), random.integers(0, 2, 100))
+    machine = SupportVectorMachines.fit(data, [SvmSetting("radial", 10.0, 0.3)])
+    predicted = by_row_id(machine.calibrated(data, 0).predict_with(data.real_rows))
+    assert (predicted["prediction"] == predicted["label"]).mean() > 0.95
+    assert (predicted["score"] - 0.5).abs().mean() < 0.25
+
+
 def dual_bound(kernel: np.ndarray, y: np.ndarray, cost: float) -> float:
     """A value that no support vector objective can undercut, by pairwise ascent on the dual."""
     sign = 2.0 * y - 1
