@@ -21,6 +21,7 @@ UNDETERMINED = "und"
 
 _PASSAGE = r".{1,128}(?= )|.{1,128}"
 _PHRASE_LENGTH_BITS = 8
+_DRAWN_PER_STRATUM = 4
 
 
 def _letters(text: str) -> Column:
@@ -33,6 +34,16 @@ def _has_letter(text: str) -> Column:
     return F.col(text).rlike(r"\p{L}")
 
 
+def _drawn_per_language(rows: DataFrame, n: int) -> DataFrame:
+    """Up to `n` distinct rows per language by the hash `draw`, a few from each of many strata.
+
+    The strata spread even a language that holds most of the corpus over many tasks.
+    """
+    stratum = F.pmod("draw", F.lit(max(1, n // _DRAWN_PER_STRATUM)))
+    strata = rows.distinct().withColumn("stratum", stratum)
+    return top_per_group(strata, ["lang", "stratum"], ["draw"], _DRAWN_PER_STRATUM)[rows.columns]
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Per language: the length of its reference text, and the suffix automaton of that text."""
@@ -55,25 +66,24 @@ class LanguageModel:
         """
         usable = examples.where(F.col("lang").isNotNull() & _has_letter("text"))
         usable = usable.select("lang", "text", F.xxhash64("text").alias("draw"))
-        draws = usable.drop("text").distinct()
-        drawn = top_per_group(draws, ["lang"], ["draw"], texts_per_language)
-        cutoffs = Lookup.of(drawn.groupBy("lang").agg(F.max("draw").alias("cutoff")))
-        n_bytes = min(reference_bytes, total_bytes // max(cutoffs.table.count(), 1))
+        drawn = Lookup.of(_drawn_per_language(usable.drop("text"), texts_per_language))
+        n_languages = drawn.table.select("lang").distinct().count()
+        n_bytes = max(1, min(reference_bytes, total_bytes // max(n_languages, 1)))
 
         def build(passages: pa.Table) -> pa.Table:
-            reference = "".join(passages.sort_by("rank")["passage"].to_pylist()).encode()[:n_bytes]
+            reference = "".join(passages.sort_by("draw")["passage"].to_pylist()).encode()[:n_bytes]
             values = passages["lang"][0], len(reference), suffix_automaton(reference).tobytes()
             return pa.table([[value] for value in values], names=["lang", "size", "automaton"])
 
         all_passages = F.regexp_extract_all(_letters("text"), F.lit(_PASSAGE), 0)
         passages = (
-            cutoffs.attach(usable, ["lang"], "draw", "inner")
-            .where("draw <= cutoff")
-            .select("lang", F.explode(all_passages).alias("passage"))
+            drawn.attach(usable, ["lang", "draw"], "text", "left_semi")
             .distinct()
+            .select("lang", F.explode(all_passages).alias("passage"))
+            .withColumn("draw", F.xxhash64("passage"))
         )
         built = (
-            top_per_group(passages, ["lang"], [F.xxhash64("passage")], max(n_bytes // 64, 1))
+            _drawn_per_language(passages, n_bytes // 64)
             .groupBy("lang")
             .applyInArrow(build, "lang string, size long, automaton binary")
         )
