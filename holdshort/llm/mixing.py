@@ -112,18 +112,19 @@ class Mixture:
         if total is None:
             total = leaves.agg(F.sum("available")).first()[0] or 0
 
-        budgets = leaves.sparkSession.range(1, numPartitions=1).select(
-            F.array().cast("array<string>").alias("path"), F.lit(total).cast("long").alias("budget")
-        )
-        for depth in range(len(self.levels)):
-            nodes = (
+        def nodes(depth: int) -> DataFrame:
+            return (
                 leaves.where("capacity > 0")
                 .groupBy(F.slice("path", 1, depth + 1))
                 .agg(F.sum("capacity"), F.max(F.col("weights")[depth]))
                 .toDF("path", "capacity", "weight")
                 .withColumn("parent", F.slice("path", 1, depth))
             )
-            budgets = _shared_among_siblings(nodes.join(budgets.toDF("parent", "pool"), "parent"))
+
+        budgets = _shared_among_siblings(nodes(0).withColumn("pool", F.lit(total).cast("long")))
+        for depth in range(1, len(self.levels)):
+            pools = budgets.toDF("parent", "pool")
+            budgets = _shared_among_siblings(nodes(depth).join(pools, "parent"))
         return leaves.join(budgets, "path", "left").selectExpr(
             "path", "available", "nvl(budget, 0) AS budget"
         )
