@@ -131,6 +131,17 @@ def test_a_run_on_csv_files_leaves_a_report_and_a_model_that_scores(
     assert scored.where("score BETWEEN 0 AND 1").count() == spark.read.parquet(schedule).count()
 
 
+def test_a_run_can_read_by_header_and_refit_its_preparation_per_fold(
+    spark, deliveries, flights, tmp_path
+):
+    options = ["--models", "naive_bayes", "--by-header", "--refit-per-fold", "--smoothing", "0.02"]
+    main(["classify", deliveries, str(tmp_path), *options])
+    metrics = VersionedFolder(spark, tmp_path).latest().read("naive_bayes/metrics").first()
+    assert metrics.n == flights.where("is_delayed IN (0, 1)").count() and metrics.auc > 0.55
+    scores = DelayModel.load(spark, str(tmp_path)).score(flights, "row_id")
+    assert scores.where("score BETWEEN 0 AND 1").count() == flights.count()
+
+
 def test_a_one_hot_tree_scores_airlines_that_it_has_never_seen(spark, tmp_path):
     airlines = {"A": 0, "B": 0, "late": 1}
     history = [
