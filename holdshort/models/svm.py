@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.cluster import task_count
+from holdshort.functions.scalars import quoted
 from holdshort.models.base import (
     ALL_ROWS,
     Models,
@@ -259,13 +260,21 @@ class SupportVectorMachines(Models):
         )
 
     def _margins(self, rows: DataFrame) -> DataFrame:
+        if all(setting.kernel == "linear" for setting in self.settings):
+            return self._linear_margins(rows)
         machines = dict(self.machines)
 
         def margins(fold: int, x: np.ndarray) -> np.ndarray:
             return np.column_stack([machine.margins(x) for machine in machines[fold]])
 
-        n_settings = len(next(iter(machines.values())))
-        return with_outputs(rows, self.features, margins, n_settings, "margin")
+        return with_outputs(rows, self.features, margins, len(self.settings), "margin")
+
+    def _linear_margins(self, rows: DataFrame) -> DataFrame:
+        names = [f"w{i}" for i in range(len(self.features))]
+        by_fold = {f: [[m.intercept, *m.weights] for m in ms] for f, ms in self.machines.items()}
+        models = f"posexplode({constants_of_fold(['b', *names], by_fold)}) AS (setting_no, _p)"
+        terms = "".join(f" + _p.{w} * {quoted(x)}" for w, x in zip(names, self.features))
+        return rows.selectExpr("*", models).withColumn("margin", F.expr(f"_p.b{terms}")).drop("_p")
 
     def save(self, version: Version, name: str) -> None:
         folds = [[fold, [m.to_json() for m in of_fold]] for fold, of_fold in self.machines.items()]

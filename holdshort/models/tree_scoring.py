@@ -61,7 +61,11 @@ def score_by_shuffle(
 
 
 def _shares(
-    rows: DataFrame, features: Sequence[str], crowns: Mapping[int, Tree], lots: DataFrame, size: int
+    rows: DataFrame,
+    features: Sequence[str],
+    crowns: Mapping[int, Tree],
+    lots: DataFrame,
+    lot_rows: int,
 ) -> DataFrame:
     """Rows that end in a crown are scored where they are; only the others visit a lot."""
     received = shipped(rows.sparkSession, crowns)
@@ -85,7 +89,7 @@ def _shares(
 
     def visiting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tree_no, tree, at, x, ids in through_crowns(batches, to_lots=True):
-            place, lot_of = np.searchsorted(tree.open_ids(), at), tree.lots(size)
+            place, lot_of = np.searchsorted(tree.open_ids(), at), tree.lots(lot_rows)
             root = place - np.searchsorted(lot_of, lot_of[place])
             yield in_parts(tree_no, lot_of[place], root=root, x=x, ids=ids)
 

@@ -107,6 +107,15 @@ def test_calibration_sees_through_a_machine_that_memorises_noise(spark):
     assert (predicted["score"] - 0.5).abs().mean() < 0.25
 
 
+def test_linear_margins_are_plain_arithmetic(ring_data, capsys):
+    fitted = SupportVectorMachines.fit(ring_data, [SvmSetting("linear", gamma=None)])
+    predicted = fitted.predict_with(ring_data.real_rows)
+    expected = fitted.machines[ALL_ROWS][0].margins(rings(600)[0])
+    np.testing.assert_allclose(by_row_id(predicted)["margin"], expected, atol=1e-12)
+    predicted.explain()
+    assert "Python" not in capsys.readouterr().out
+
+
 def dual_bound(kernel: np.ndarray, y: np.ndarray, cost: float) -> float:
     """A value that no support vector objective can undercut, by pairwise ascent on the dual."""
     sign = 2.0 * y - 1

@@ -7,10 +7,10 @@ from holdshort.cluster import small_table
 from holdshort.operators.embedding import neighbor_embedding
 from holdshort.operators.pca import PrincipalComponents, class_ellipses
 from holdshort.operators.pursuit import best_projection
-from holdshort.plans import projections
+from holdshort.plans import projections, projections_sql
 from holdshort.plans.profile_sql import FINITE_FLIGHTS
 from holdshort.sources.tables import NUMERIC_COLUMNS
-from tests.helpers import assert_rows, by_row_id, records, run_sql
+from tests.helpers import assert_matches_sql, assert_rows, by_row_id, records, run_sql
 
 QUERIES = [
     projections.neighbor_embedding_2d,
@@ -110,3 +110,9 @@ def test_the_map_separates_what_a_linear_view_lays_on_top_of_each_other(spark):
     rows = small_table(spark, zip(range(len(x)), *x.T), "row_id long, a double, b double, c double")
     placed = by_row_id(neighbor_embedding(rows, ["a", "b", "c"], "row_id"))[["x", "y"]].to_numpy()
     assert kept_neighbours(x, placed) > kept_neighbours(x, x[:, :2]) + 0.15
+
+
+def test_planes_in_many_blocks_are_ranked_as_a_whole(spark, data_dir, monkeypatch):
+    monkeypatch.setattr("holdshort.operators.pursuit._PLANES_PER_TASK", 40)
+    ranked = projections.projection_index(spark, data_dir)
+    assert_matches_sql(ranked, projections_sql.PROJECTION_INDEX, data_dir)
