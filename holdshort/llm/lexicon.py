@@ -2,16 +2,18 @@
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.cluster import checkpoint
 from holdshort.llm import transducers as classes
 from holdshort.llm.batches import Words, offsets_of, ranges, slices
+from holdshort.operators.joins import Lookup
 
 # Per class: its marks, and its words in English, German, French and Spanish.
 _LISTED = {
@@ -54,6 +56,9 @@ LISTED_WORDS = {word: kind for kind, lines in _LISTED.items() for word in " ".jo
 
 _CHANCE_FINDS = 10
 _LEAST_ODDS = 100
+_STEM_LENGTHS = range(4, 11)
+_LEAST_FORMS = 3
+_PRECISION = "support / (support + clean)"
 _TOKEN = r"[\pL\pM\pN]+(?:'[\pL\pM]+)*|[^\pL\pM\pN\pZ]"
 
 
@@ -75,7 +80,8 @@ def learn_insults(examples: DataFrame, min_precision: float, max_words: int) ->
     A word's support is the number of its uses in toxic texts that differ from each other in both
     neighbours, so the harmless words of a toxic text with a thousand near copies have a support of
     one or two. It must be `min_precision` of support and clean texts together, and so high that
-    chance explains it for only a few of all the words tested.
+    chance explains it for only a few of all the words tested. A word that is too rare for that is
+    still an insult if the forms that share its stem pass the same test together.
     """
     n_bytes = dict(examples.groupBy("label").agg(F.sum(F.octet_length("text"))).collect())
     if not (n_bytes.get(0) and n_bytes.get(1)):
@@ -88,17 +94,66 @@ def learn_insults(examples: DataFrame, min_precision: float, max_words: int) ->
         .agg(F.min("after").alias("after"), F.sum("clean").alias("clean"))
         .groupBy("word")
         .agg(F.count_distinct("after").alias("support"), F.sum("clean").alias("clean"))
-        .where("support > 0")
     )
-    precision = F.expr("support / (support + clean)")
-    against = F.coalesce(F.col("clean") * F.log((1 - precision) / (1 - toxic_share)), F.lit(0.0))
-    log_ratio = F.col("support") * F.log(precision / toxic_share) + against
-    is_significant = log_ratio >= math.log(max(words.count() / _CHANCE_FINDS, _LEAST_ODDS))
-    insults = words.where((precision >= max(min_precision, toxic_share)) & is_significant)
-    best_attested = insults.orderBy(log_ratio.desc(), "word").limit(max_words)
+    n_tested = words.where("support > 0").count()
+    least_ratio = math.log(max(n_tested / _CHANCE_FINDS, _LEAST_ODDS))
+    test = _Test(toxic_share, max(min_precision, toxic_share), least_ratio)
+    forms = words.withColumn("stem", F.explode(_stems("word")))
+    kin = _abusive_stems(forms, test).attach(forms.where(test.leans), ["stem"], "word", "left_semi")
+    insults = words.where(test.passes).unionByName(kin.drop("stem")).distinct()
+    best_attested = insults.orderBy(test.log_ratio.desc(), "word").limit(max_words)
     return [row.word for row in best_attested.collect()]
 
 
+@dataclass(frozen=True)
+class _Test:
+    """Whether a row's counts `support` and `clean` are more toxic than chance would make them."""
+
+    toxic_share: float
+    min_precision: float
+    least_ratio: float
+
+    @property
+    def leans(self) -> Column:
+        return F.expr(_PRECISION) >= self.min_precision
+
+    @property
+    def log_ratio(self) -> Column:
+        precision = F.expr(_PRECISION)
+        against = F.col("clean") * F.log((1 - precision) / (1 - self.toxic_share))
+        return F.col("support") * F.log(precision / self.toxic_share) + F.nvl(against, F.lit(0.0))
+
+    @property
+    def passes(self) -> Column:
+        return self.leans & (self.log_ratio >= self.least_ratio)
+
+
+def _stems(word: str) -> Column:
+    """The beginnings of a word that leave it an ending."""
+    beginnings = F.array(*(F.substring(word, 1, length) for length in _STEM_LENGTHS))
+    return F.array_remove(beginnings, F.col(word))
+
+
+def _abusive_stems(forms: DataFrame, test: _Test) -> Lookup:
+    """The stems that pass the test when each form counts once, for or against.
+
+    Most of the forms that do not pass alone must lean toxic too. Where labels are plentiful, those
+    are harmless words that merely begin like an insult, and the stem adds none of them.
+    """
+    leaning = forms.where(test.leans).groupBy("stem").count()
+    candidates = Lookup.of(leaning.where(F.col("count") >= _LEAST_FORMS).select("stem"))
+    families = (
+        candidates.attach(forms, ["stem"], "word", "left_semi")
+        .groupBy("stem")
+        .agg(
+            F.count_if(test.leans).alias("support"),
+            F.count_if(~test.leans).alias("clean"),
+            F.count_if(test.passes).alias("n_proven"),
+        )
+    )
+    return Lookup.of(families.where(test.passes).where("support - n_proven > clean").select("stem"))
+
+
 def _sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per word: how many clean texts hold it, and its first neighbours in each toxic one."""
     for batch in batches:

@@ -60,6 +60,17 @@ def test_insults_are_learned_but_not_the_other_words_of_a_copied_text(spark):
     assert_rows(unseen, [(i,) for i in range(100) if i % 8])
 
 
+def test_rare_forms_are_learned_together_unless_their_stem_is_mostly_harmless(spark):
+    inflected = [f"zorblat{ending}" for ending in "a e en er es i o um".split()]
+    proven = ["quibnika", "quibniko", "quibniki", "quibnike", "quibniku", "quibniky"]
+    toxic = [*inflected, *proven * 8, "quibnikton", "lonesome"]
+    words = [*toxic, "zorblatsch", "quibnikville", "quibnikshire", *[""] * 600]
+    texts = [f"{prose(i, 30)} {word} {prose(-i - 1, 30)}" for i, word in enumerate(words)]
+    known = [(i, int(i < len(toxic))) for i in range(len(words))]
+    model = ToxicityModel().fit(documents(spark, texts), small_table(spark, known, LABELS))
+    assert model.lexicon.keys() & set(words) == {*inflected, *proven}
+
+
 def test_odd_rows_and_clashing_columns(spark):
     harmless = [(1, None), (2, ""), (None, "fine"), (3, "twice"), (3, "twice"), (4, "x" * 10**6)]
     rows = [*harmless, (5, prose(0, 400_000) + ". I will kill you")]
