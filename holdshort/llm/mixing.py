@@ -6,10 +6,11 @@ lack is left to their parent's siblings. Each leaf then reads its documents epoc
 in a seeded order of its own, until its budget is spent.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.cluster import checkpoint
@@ -23,7 +24,8 @@ class Level:
     """One level of the tree: the column that names its nodes, and their weights among siblings.
 
     A weight is given for a name, or for one node by the tuple of names from the top, which takes
-    precedence. Null is a name like any other. A weight of 0 leaves a node out.
+    precedence. Null is a name like any other. A weight of 0 leaves a node out. Weights count to
+    twelve decimal places of the level's largest.
     """
 
     column: str
@@ -34,6 +36,11 @@ class Level:
         if not all(0 <= weight < float("inf") for weight in [self.default, *self.weights.values()]):
             raise ValueError("Weights must be finite and not negative.")
 
+    @property
+    def scale(self) -> float:
+        """The least power of ten that no weight exceeds."""
+        return 10.0 ** math.ceil(math.log10(max([self.default, *self.weights.values()]) or 1))
+
     def weight(self, path: Column) -> Column:
         """The weight of the node whose names from the top are `path`."""
         choices = []
@@ -116,7 +123,7 @@ class Mixture:
             return (
                 leaves.where("capacity > 0")
                 .groupBy(F.slice("path", 1, depth + 1))
-                .agg(F.sum("capacity"), F.max(F.col("weights")[depth]))
+                .agg(F.sum("capacity"), F.max(F.col("weights")[depth]) / self.levels[depth].scale)
                 .toDF("path", "capacity", "weight")
                 .withColumn("parent", F.slice("path", 1, depth))
             )
@@ -151,20 +158,28 @@ def _shared_among_siblings(nodes: DataFrame) -> DataFrame:
     """(path, budget): each parent's `pool` split by `weight`, with no share above its `capacity`.
 
     In order of capacity per weight, the nodes that run short come first. The others divide what is
-    left, and rounding their running total keeps the sum exact.
+    left, and rounding their running total keeps the sum exact. That order is cut into ranges, so a
+    node may have any number of children; weights are summed as decimals, so the cuts never show.
     """
-    siblings = Window.partitionBy("parent")
-    depth = F.col("capacity") / F.col("weight")
-    so_far = siblings.orderBy(depth, "path")
-    from_here = siblings.orderBy(depth.desc(), F.desc("path"))
-
-    unspent = F.col("pool") - F.sum("capacity").over(so_far) + F.col("capacity")
-    marked = nodes.withColumn("is_short", depth <= unspent / F.sum("weight").over(from_here))
-
-    left = F.col("pool") - F.sum(F.expr("IF(is_short, capacity, 0)")).over(siblings)
-    open_weight = F.sum(F.expr("IF(is_short, 0, weight)"))
-    reached = left * F.try_divide(open_weight.over(so_far), open_weight.over(siblings))
-    share = F.col("reached") - F.lag("reached", 1, 0).over(so_far)
-    budget = F.when(F.col("is_short"), F.col("capacity")).otherwise(F.least(share, "capacity"))
-    rounded = marked.withColumn("reached", F.round(reached).cast("long"))
-    return rounded.select("path", budget.alias("budget"))
+    ordered = OrderedGroups(["parent"], "place")
+    placed = nodes.selectExpr(
+        "path",
+        "parent",
+        "pool",
+        "capacity",
+        "CAST(greatest(round(weight, 12), 1e-12) AS decimal(36, 18)) AS claim",
+        "struct(capacity / double(claim) AS depth, path) AS place",
+    )
+    unspent = "pool - running_capacity + capacity"
+    is_short = f"place.depth <= ({unspent}) / double(total_claim - running_claim + claim)"
+    marked = ordered.running_totals(ordered.split(placed), ["capacity", "claim"]).selectExpr(
+        "*", f"IF({is_short}, capacity, 0) AS given", f"IF({is_short}, 0, claim) AS open"
+    )
+
+    def reached(claims: str) -> str:
+        return f"bigint(round((pool - total_given) * (double({claims}) / double(total_open))))"
+
+    share = f"least({reached('running_open')} - {reached('running_open - open')}, capacity)"
+    return ordered.running_totals(checkpoint(marked), ["given", "open"]).selectExpr(
+        "path", f"IF(open = 0, capacity, {share}) AS budget"
+    )
