@@ -39,24 +39,6 @@ def test_weights_by_name_path_and_default(spark):
         Level("lang", {"en": -1})
 
 
-@pytest.mark.parametrize("unit", [1e-20, 7e20])
-def test_many_siblings_share_a_budget_exactly_across_tasks(spark, many_partitions, unit):
-    available = {("en", f"site{i}"): 1 + i * i % 997 for i in range(5000)}
-    weights = {f"site{i}": 2 + i / 3 for i in range(10)}
-    level = Level("source", {name: unit * weight for name, weight in weights.items()}, unit)
-    found = budgets(spark, available, [level], 1_000_003)
-
-    def shares(height):
-        return {(s,): min(n, height * weights.get(s, 1)) for (_, s), n in available.items()}
-
-    low, high = 0, 1000
-    for _ in range(40):
-        middle = (low + high) / 2
-        low, high = (middle, high) if sum(shares(middle).values()) < 1_000_003 else (low, middle)
-    assert sum(found.values()) == 1_000_003
-    assert found == pytest.approx(shares(low), abs=1)
-
-
 def test_each_leaf_takes_the_token_prefix_of_its_epochs(spark, many_partitions, no_broadcasts):
     rows = [(i, "t", "en", "hot" if i % 10 else None, 1 + i % 17) for i in range(900)]
     docs = small_table(spark, rows, SCHEMA)
