@@ -1,8 +1,11 @@
 """The classes of words in the clause grammar: listed words, and insults found by labels."""
 
 import math
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
+from os.path import commonprefix
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -74,8 +77,33 @@ def tokens_of(texts: pa.Array) -> Words:
     return Words(parts.distinct, codes, offsets_of(sizes)[chunks.offsets])
 
 
-def learn_insults(examples: DataFrame, min_precision: float, max_words: int) -> list[str]:
-    """The words that mark rows of (text, label) as toxic, the best attested first.
+def has_stem(words: pa.Array, stems: Collection[str]) -> np.ndarray:
+    """Which of the words begin with one of the stems."""
+    found, wanted = np.zeros(len(words), bool), pa.array(stems, pa.string())
+    for length in set(map(len, stems)):
+        found |= np.asarray(pc.is_in(pc.utf8_slice_codeunits(words, 0, length), wanted))
+    return found
+
+
+class Insults(NamedTuple):
+    """The stems of insults, and the classes of insults and of harmless words with such a stem."""
+
+    words: dict[str, int]
+    stems: frozenset[str]
+
+    @classmethod
+    def of(cls, findings: Iterable[tuple[str, str | None, bool]]) -> "Insults":
+        """From rows of (word, stem, is_insult). A stem grows to all that its insults share."""
+        words, families = {}, defaultdict(list)
+        for word, stem, is_insult in findings:
+            words[word] = classes.INSULT if is_insult else classes.WORD
+            if stem and is_insult:
+                families[stem].append(word)
+        return cls(words, frozenset(map(commonprefix, families.values())))
+
+
+def learn_insults(examples: DataFrame, min_precision: float, max_words: int) -> Insults:
+    """The best attested of the words that mark rows of (text, label) as toxic, and their stems.
 
     A word's support is the number of its uses in toxic texts that differ from each other in both
     neighbours, so the harmless words of a toxic text with a thousand near copies have a support of
@@ -85,7 +113,7 @@ def learn_insults(examples: DataFrame, min_precision: float, max_words: int) ->
     """
     n_bytes = dict(examples.groupBy("label").agg(F.sum(F.octet_length("text"))).collect())
     if not (n_bytes.get(0) and n_bytes.get(1)):
-        return []
+        return Insults.of([])
     toxic_share = n_bytes[1] / (n_bytes[0] + n_bytes[1])
 
     words = checkpoint(
@@ -99,10 +127,15 @@ def learn_insults(examples: DataFrame, min_precision: float, max_words: int) ->
     least_ratio = math.log(max(n_tested / _CHANCE_FINDS, _LEAST_ODDS))
     test = _Test(toxic_share, max(min_precision, toxic_share), least_ratio)
     forms = words.withColumn("stem", F.explode(_stems("word")))
-    kin = _abusive_stems(forms, test).attach(forms.where(test.leans), ["stem"], "word", "left_semi")
-    insults = words.where(test.passes).unionByName(kin.drop("stem")).distinct()
-    best_attested = insults.orderBy(test.log_ratio.desc(), "word").limit(max_words)
-    return [row.word for row in best_attested.collect()]
+    kin = _abusive_stems(forms, test).attach(forms, ["stem"], "word", "left_semi")
+    best_attested = (
+        kin.unionByName(words.where(test.passes), allowMissingColumns=True)
+        .groupBy(*words.columns)
+        .agg(F.min("stem").alias("stem"))
+        .orderBy(test.log_ratio.desc(), "word")
+        .limit(max_words)
+    )
+    return Insults.of(best_attested.select("word", "stem", test.leans).collect())
 
 
 @dataclass(frozen=True)

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from holdshort.cluster import checkpoint
 from holdshort.llm.batches import readable, sliced_function, struct_of
 from holdshort.llm.labelled import MAX_LABELS, labelled_texts
-from holdshort.llm.lexicon import LISTED_WORDS, learn_insults, tokens_of
-from holdshort.llm.transducers import END, INSULT, THREAT, WORD, ClauseGrammar
+from holdshort.llm.lexicon import LISTED_WORDS, has_stem, learn_insults, tokens_of
+from holdshort.llm.transducers import END, INSULT, SUSPECT, THREAT, WORD, ClauseGrammar
 
 DEFAULT_THRESHOLD = 0.3
 
@@ -31,11 +31,13 @@ class ToxicityModel:
 
     The coefficients are the intercept, that of log(1 + weight), and that of the same per hundred
     tokens. Untrained, one plain insult passes the default threshold and a negated one does not.
+    A word that is not in the lexicon but begins with one of the `stems` is a suspected insult.
     """
 
     lexicon: Mapping[str, int] = field(default_factory=lambda: LISTED_WORDS)
     grammar: ClauseGrammar = ClauseGrammar()
     coefficients: tuple[float, float, float] = (-3.0, 4.0, 0.0)
+    stems: frozenset[str] = frozenset()
 
     def fit(
         self,
@@ -52,8 +54,8 @@ class ToxicityModel:
         """
         labelled = labelled_texts(docs, labels, "toxic", max_labels)
         examples = checkpoint(labelled.withColumn("text", readable("text")))
-        insults = dict.fromkeys(learn_insults(examples, min_precision, max_insults), INSULT)
-        model = replace(self, lexicon={**insults, **self.lexicon})
+        words, stems = learn_insults(examples, min_precision, max_insults)
+        model = replace(self, lexicon={**words, **self.lexicon}, stems=self.stems | stems)
 
         rounded = [F.round(value, 1) for value in _evidence(model._matches())]
         cells = examples.select(*rounded, "label").toDF("weight", "density", "label")
@@ -84,16 +86,18 @@ class ToxicityModel:
         scorer = self.grammar.compile()
         words = pa.array(self.lexicon, pa.string())
         classes = np.array([*self.lexicon.values(), WORD], np.uint8)
+        stems = sorted(self.stems)
 
         def match(texts: pa.Array) -> pa.Array:
             tokens = tokens_of(texts)
             entries = pc.index_in(tokens.distinct, words).fill_null(-1).to_numpy()
-            symbols = classes[entries][tokens.codes]
+            is_suspect = (entries < 0) & has_stem(tokens.distinct, stems)
+            symbols = np.where(is_suspect, SUSPECT, classes[entries])[tokens.codes]
             is_border = np.append(symbols == END, True)
             is_border[tokens.offsets] = True
             borders = np.flatnonzero(is_border)
             # Only a clause with an insult or a violent verb can match.
-            anchors = np.flatnonzero((symbols == INSULT) | (symbols == THREAT))
+            anchors = np.flatnonzero(np.isin(symbols, (INSULT, SUSPECT, THREAT), kind="sort"))
             clauses = np.unique(borders.searchsorted(anchors, side="right"))
             starts, ends = borders[clauses - 1], borders[clauses]
             weights = np.array([scorer.weight(symbols[a:b].data) for a, b in zip(starts, ends)])

@@ -11,9 +11,11 @@ from functools import reduce
 from typing import NamedTuple
 
 # The classes of words. An OBJECT is a target that stands before its verb, as in "je vais te tuer".
-WORD_CLASSES = WORD, INSULT, THREAT, TARGET, OBJECT, NEGATION, REPORT, QUOTE, PAUSE, END = range(10)
+# A SUSPECT is an unknown word with the stem of known insults.
+WORD_CLASSES = range(11)
+WORD, INSULT, SUSPECT, THREAT, TARGET, OBJECT, NEGATION, REPORT, QUOTE, PAUSE, END = WORD_CLASSES
 # Symbols that only transducers write.
-AIMED_THREAT, MATCH = 10, 11
+AIMED_THREAT, MATCH = 11, 12
 
 Arc = tuple[Hashable, int, float]
 
@@ -41,6 +43,7 @@ class ClauseGrammar:
     """The weights of the patterns, the factors of their modifiers, and how far those reach."""
 
     insult_weight: float = 1.0
+    suspect_weight: float = 0.4
     threat_weight: float = 3.0
     aimed_factor: float = 2.0
     negated_factor: float = 0.2
@@ -56,7 +59,8 @@ class ClauseGrammar:
         state = (max(after_target - 1, 0), max(after_object - 1, 0))
         if symbol == THREAT and after_object:
             return state, AIMED_THREAT, 1.0
-        return state, symbol, self.aimed_factor if symbol == INSULT and after_target else 1.0
+        is_aimed = symbol in (INSULT, SUSPECT) and after_target
+        return state, symbol, self.aimed_factor if is_aimed else 1.0
 
     def _threat(self, words_left: int, symbol: int) -> Arc:
         """Matches a violent verb only together with its target, unlike in "kill the process"."""
@@ -67,8 +71,9 @@ class ClauseGrammar:
         return 0 if symbol == PAUSE else max(words_left - 1, 0), symbol, 1.0
 
     def _insult(self, state: None, symbol: int) -> Arc:
-        """Matches an insult."""
-        return (state, MATCH, self.insult_weight) if symbol == INSULT else (state, symbol, 1.0)
+        """Matches an insult, and more weakly a word that is only suspected of being one."""
+        weights = {INSULT: self.insult_weight, SUSPECT: self.suspect_weight}
+        return (state, MATCH, weights[symbol]) if symbol in weights else (state, symbol, 1.0)
 
     def _negation(self, words_left: int, symbol: int) -> Arc:
         """Discounts the matches that closely follow a negation, up to a pause."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from holdshort.cluster import small_table
 from holdshort.llm.lexicon import LISTED_WORDS
 from holdshort.llm.toxicity import ToxicityModel
-from holdshort.llm.transducers import Transducer, compose
+from holdshort.llm.transducers import INSULT, Transducer, compose
 from tests.helpers import assert_rows, records
 from tests.llm.helpers import documents, plan_of, prose
 
@@ -68,7 +68,18 @@ def test_rare_forms_are_learned_together_unless_their_stem_is_mostly_harmless(sp
     texts = [f"{prose(i, 30)} {word} {prose(-i - 1, 30)}" for i, word in enumerate(words)]
     known = [(i, int(i < len(toxic))) for i in range(len(words))]
     model = ToxicityModel().fit(documents(spark, texts), small_table(spark, known, LABELS))
-    assert model.lexicon.keys() & set(words) == {*inflected, *proven}
+    assert {word for word in words if model.lexicon.get(word) == INSULT} == {*inflected, *proven}
+
+    assert model.stems == {"zorblat"}
+    unseen = {
+        "Zorblatissimo": 0.4,
+        "You zorblatissimo": 0.8,
+        "No zorblatissimo": 0.08,
+        "zorblaty zorblatz zorblaten": 1.8,
+        "zorblatsch zorbing quibnikburg": 0.0,
+    }
+    scored = model.score(documents(spark, unseen))
+    assert_rows(scored.select("text", "clause_weight"), unseen.items())
 
 
 def test_odd_rows_and_clashing_columns(spark):
