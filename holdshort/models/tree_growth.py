@@ -24,7 +24,7 @@ from holdshort.models.base import training_bit
 from holdshort.models.draws import bootstrap_weights
 from holdshort.models.tree_bins import Bins
 from holdshort.models.tree_nodes import DECISION, LEAF, OPEN, Rows, Splitter, Tally, route
-from holdshort.operators.blocks import ROWS_PER_TASK, Blocks, as_lists, unpacked
+from holdshort.operators.blocks import ROWS_PER_TASK, Blocks, as_lists, joined_up, unpacked
 
 # The part number of a tree's crown; lots count from 0.
 CROWN = -1
@@ -258,7 +258,7 @@ def _subtrees(
 
     def deal_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         crowns = [(no, t, t.open_ids(), t.lots(lot_rows)) for no, t in received().items()]
-        for block in map(Block._make, unpacked(batches)):
+        for block in map(Block._make, joined_up(unpacked(batches))):
             for tree_no, tree, open_ids, lots in crowns:
                 rows = tree.rows_in(open_ids, block, block.x)
                 yield in_parts(tree_no, lots[rows.place], **rows._asdict())

@@ -19,7 +19,7 @@ from holdshort.models.tree_growth import (
     shipped,
 )
 from holdshort.models.tree_nodes import NODE, OPEN, as_values, route
-from holdshort.operators.blocks import as_matrix
+from holdshort.operators.blocks import as_matrix, joined_up
 from holdshort.operators.joins import salted_join
 
 _SHARES = "_id bigint, setting_no bigint, share double"
@@ -70,11 +70,14 @@ def _shares(
     """Rows that end in a crown are scored where they are; only the others visit a lot."""
     received = shipped(rows.sparkSession, crowns)
 
+    def as_block(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        x = as_values(as_matrix(batch[name] for name in features))
+        return x, batch["_id"].to_numpy(), batch["fold"].to_numpy()
+
     def through_crowns(batches: Iterator[pa.RecordBatch], to_lots: bool) -> Iterator[tuple]:
-        for batch in batches:
-            x, ids = as_values(as_matrix(batch[name] for name in features)), batch["_id"].to_numpy()
+        for x, ids, folds in joined_up(map(as_block, batches)):
             for tree_no, tree in received().items():
-                mine = np.flatnonzero(batch["fold"].to_numpy() == tree.fold)
+                mine = np.flatnonzero(folds == tree.fold)
                 at = route(tree.nodes, x, rows=mine)
                 wanted = (tree.nodes["state"][at] == OPEN) == to_lots
                 yield tree_no, tree, at[wanted], x[mine[wanted]], ids[mine[wanted]]

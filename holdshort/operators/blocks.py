@@ -22,6 +22,7 @@ ROWS_PER_TASK = 2_000_000
 
 # No task adds up more partial sums than this, and no more are collected.
 _FAN_IN = 32
+_JOINED_BYTES = 32 * 2**20
 
 
 def to_bytes(*arrays: np.ndarray) -> bytes:
@@ -68,6 +69,24 @@ def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
             yield from_bytes(value.as_py())
 
 
+def joined_up(
+    blocks: Iterable[Sequence[np.ndarray]], n_bytes: int = _JOINED_BYTES
+) -> Iterator[list[np.ndarray]]:
+    """Consecutive blocks put end to end until they hold `n_bytes`.
+
+    A task that deals each block out to many keys then sends each key few, long records.
+    """
+    waiting, size = [], 0
+    for block in blocks:
+        waiting.append(block)
+        size += sum(array.nbytes for array in block)
+        if size >= n_bytes:
+            joined, waiting, size = list(map(np.concatenate, zip(*waiting))), [], 0
+            yield joined
+    if waiting:
+        yield list(map(np.concatenate, zip(*waiting)))
+
+
 def _sum_per_task(
     blocks: DataFrame, terms: Callable[..., Sequence[np.ndarray]], add: Callable
 ) -> DataFrame:
