@@ -14,7 +14,8 @@ from holdshort.operators.ordering import numbered
 from holdshort.operators.scaling import DIVISOR_FORMAT
 
 # A model holds a weight or a name for each of its features, so their number is checked.
-MAX_MODEL_FEATURES = 1_000_000
+MAX_FEATURES_SETTING = "spark.holdshort.maxModelFeatures"
+DEFAULT_MAX_FEATURES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -157,11 +158,12 @@ class FeatureLayout:
         table = self.features.table
         if names is not None:
             table = table.where(F.col("feature").isin(list(names)))
+        most = int(table.sparkSession.conf.get(MAX_FEATURES_SETTING, str(DEFAULT_MAX_FEATURES)))
         described = table.selectExpr(
             "feature_index", "feature", "column_name", "IF(is_indicator, level, NULL)", "divisor"
-        ).take(MAX_MODEL_FEATURES + 1)
-        if len(described) > MAX_MODEL_FEATURES:
-            raise ValueError(f"A model takes at most {MAX_MODEL_FEATURES} features.")
+        ).take(most + 1)
+        if len(described) > most:
+            raise ValueError(f"Raise {MAX_FEATURES_SETTING} for a model of over {most} features.")
         return [Feature(*description) for _, *description in sorted(described)]
 
 
