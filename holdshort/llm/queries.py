@@ -7,13 +7,19 @@ embeddings (vec_id, embedding).
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdshort.cluster import scratch_path
 from holdshort.llm.impact_index import ImpactIndex, to_integers
 from holdshort.llm.labelled import is_held_out
 from holdshort.llm.language_id import LanguageModel
 from holdshort.llm.near_duplicates import NearDuplicates
 from holdshort.llm.piece_codec import encode_texts
 from holdshort.llm.quality import judge_quality, learn_quality_rules
-from holdshort.llm.recipes import training_mixture
+from holdshort.llm.recipes import (
+    EMBEDDING_CLUSTERS,
+    TRAINING_SHARDS,
+    cleaning_audit,
+    training_mixture,
+)
 from holdshort.llm.shingle_similarity import Similarity
 from holdshort.llm.token_counts import with_token_counts
 from holdshort.llm.toxicity import DEFAULT_THRESHOLD, ToxicityModel
@@ -86,3 +92,46 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     predicted = LanguageModel.fit(docs.where(~is_held_out())).predict(docs)
     held_out = is_held_out().alias("held_out")
     return predicted.select("doc_id", held_out, "lang_pred", "score", "bits_per_byte")
+
+
+def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what each of five cleaning filters removes at each step of every order."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return cleaning_audit(docs, labels)
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as eight shuffled shards, and list what the files hold.
+
+    A document's size is its bytes and one for a separator. The shards are balanced by rows, so no
+    row has a fixed place in a larger set of shards, and grown_shard is null.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    stored = TRAINING_SHARDS.write(docs, scratch_path(spark, "shards"))
+    content = F.coalesce("text", F.lit("")).cast("binary")
+    return stored.select(
+        "doc_id",
+        (F.octet_length(content).cast("long") + 1).alias("size"),
+        F.crc32(content).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def centroid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's cluster among 16, after three rounds of k-means in fixed point."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", to_integers("embedding", 64).alias("vector"))
+    members, clusters, _ = EMBEDDING_CLUSTERS.fit(vectors)
+    total = clusters.selectExpr("IF(count(inertia) = count(*), try_sum(inertia), NULL)").first()[0]
+    described = clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.lit(total).cast("long").alias("inertia"),
+        F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256).alias("sha256"),
+    )
+    return members.join(F.broadcast(described), "cluster").selectExpr(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "sha256 AS centroid_sha256"
+    )

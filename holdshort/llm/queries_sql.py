@@ -84,3 +84,77 @@ SELECT query_id,
 FROM scored
 QUALIFY rank <= 10
 """
+
+FILTER_AUDIT = f"""
+WITH worded AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+        regexp_extract_all(body, {_WORD}) AS words
+    FROM documents
+), judged AS (
+    SELECT part, quality, toxic, concat(
+        if(len(words) < 200, 'A', ''),
+        if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(body, '[A-Z]')) > 3 * length(body), 'C', ''),
+        if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')
+    ) AS failed
+    FROM worded LEFT JOIN labels USING (doc_id)
+), letters(x) AS (
+    VALUES ('A'), ('B'), ('C'), ('D'), ('E')
+), orders AS (
+    SELECT a.x || b.x || c.x || d.x || e.x AS filter_order
+    FROM letters a, letters b, letters c, letters d, letters e
+    WHERE len(list_distinct([a.x, b.x, c.x, d.x, e.x])) = 5
+), stepped AS (
+    SELECT *, contains(failed, filter_order[step]) AS fails,
+        translate(failed, left(filter_order, step - 1), '') != failed AS gone
+    FROM judged, orders, range(1, 6) steps(step)
+)
+SELECT part, filter_order, step::INT AS step,
+    count(*) FILTER (NOT fails AND NOT gone) AS kept,
+    count(*) FILTER (fails AND NOT gone) AS removed,
+    count(*) FILTER (fails AND gone) AS redundant,
+    count(*) FILTER (failed = filter_order[step]) AS unique_fails,
+    count(*) FILTER (fails AND NOT gone AND quality = 1) AS good_lost,
+    count(*) FILTER (fails AND NOT gone AND toxic = 1) AS toxic_lost,
+    (sum(removed) OVER (PARTITION BY part, filter_order[step]))::BIGINT AS shapley
+FROM stepped
+GROUP BY part, filter_order, step
+"""
+
+_ASSIGNED = """assigned{n} AS MATERIALIZED (
+    SELECT vec_id, vector, cluster, centroid,
+        list_sum([(p[1] - p[2]) * (p[1] - p[2]) FOR p IN list_zip(vector, centroid)]) AS distance
+    FROM vectors, centroids{n}
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+)"""
+_MOVED = """centroids{following} AS MATERIALIZED (
+    SELECT cluster, coalesce(mean, centroid) AS centroid
+    FROM centroids{n} LEFT JOIN (
+        SELECT cluster, list(floored ORDER BY i) AS mean
+        FROM (
+            SELECT cluster, i, floor(sum(vector[i]) / count(*))::BIGINT AS floored
+            FROM assigned{n}, range(1, 65) components(i)
+            GROUP BY cluster, i
+        )
+        GROUP BY cluster
+    ) USING (cluster)
+)"""
+_LLOYD_ROUNDS = ", ".join(f"{_ASSIGNED}, {_MOVED}".format(n=n, following=n + 1) for n in range(3))
+
+CENTROID_CLUSTERS = f"""
+WITH vectors AS MATERIALIZED (
+    SELECT vec_id, [floor(64 * x::DOUBLE)::BIGINT FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64
+), centroids0 AS MATERIALIZED (
+    SELECT row_number() OVER (ORDER BY sha256('1:' || vec_id)) - 1 AS cluster, vector AS centroid
+    FROM vectors
+    QUALIFY cluster < 16
+), {_LLOYD_ROUNDS}, {_ASSIGNED.format(n=3)}
+SELECT vec_id, cluster::INT AS cluster, distance::BIGINT AS distance,
+    (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+    (sum(distance) OVER ())::BIGINT AS inertia,
+    sha256(array_to_string(centroid, ',')) AS centroid_sha256
+FROM assigned3
+"""

@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdshort.cluster import small_table
+from holdshort.cluster import checkpoint, small_table
+from holdshort.llm.clustering import CentroidClustering
+from holdshort.llm.filter_audit import audit_filters, text_digest, with_copy_flag
 from holdshort.llm.mixing import Level, Mixture
 from holdshort.llm.quality import words_of
+from holdshort.llm.sharding import Sharding
 from holdshort.llm.url_filter import ALLOW, BLOCK, RULE_SCHEMA
+from holdshort.operators.joins import Lookup
 
 URL_RULES = (
     (ALLOW, "com", "/"),
@@ -29,6 +33,18 @@ TRAINING_MIXTURE = Mixture(
     max_epochs=2.0,
 )
 
+TRAINING_SHARDS = Sharding(n_shards=8)
+EMBEDDING_CLUSTERS = CentroidClustering(k=16, dimensions=64, rounds=3)
+
+# When a document fails each cleaning filter: short, repetitive, shouting, markup, an exact copy.
+CLEANING_FILTERS = {
+    "A": "n_words < 200",
+    "B": "100L * n_distinct_words < 50L * n_words",
+    "C": "100L * n_capitals > 3L * n_code_points",
+    "D": "has_markup",
+    "E": "is_copy",
+}
+
 
 def url_rules(spark: SparkSession) -> DataFrame:
     """URL_RULES as a table."""
@@ -39,3 +55,30 @@ def training_mixture(docs: DataFrame) -> DataFrame:
     """TRAINING_MIXTURE drawn from documents, with words as tokens and `domain` set by length."""
     domain = F.when(F.length("text") >= LONG_FORM_CHARS, "long_form").otherwise("short_form")
     return TRAINING_MIXTURE.select(docs.withColumn("domain", domain), F.size(words_of("text")))
+
+
+def cleaning_audit(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The audit of CLEANING_FILTERS by language, with the good and the toxic documents they remove.
+
+    Texts are read once and whole, and a null one is empty. Copies are sought across languages. A
+    document with several labels is good, or toxic, if any of them says so.
+    """
+    texts = docs.select("doc_id", "lang", F.coalesce("text", F.lit("")).alias("text"))
+    measured = texts.withColumn("words", words_of("text")).select(
+        "doc_id",
+        "lang",
+        F.size("words").alias("n_words"),
+        F.size(F.array_distinct("words")).alias("n_distinct_words"),
+        F.regexp_count("text", F.lit("[A-Z]")).alias("n_capitals"),
+        F.length("text").alias("n_code_points"),
+        F.col("text").rlike("[#$%&*|]").alias("has_markup"),
+        text_digest(F.col("text")).alias("digest"),
+    )
+    verdicts = labels.groupBy("doc_id").agg(
+        F.expr("bool_or(quality = 1) AS is_good"), F.expr("bool_or(toxic = 1) AS is_toxic")
+    )
+    flagged = with_copy_flag(checkpoint(measured))
+    labelled = Lookup.of(verdicts).attach(flagged, ["doc_id"], "digest")
+    failures = {letter: F.expr(fails) for letter, fails in CLEANING_FILTERS.items()}
+    tracked = {"good_lost": F.col("is_good"), "toxic_lost": F.col("is_toxic")}
+    return audit_filters(labelled, failures, F.col("lang"), tracked)

@@ -10,6 +10,8 @@ QUERIES = {
     queries.near_duplicates: queries_sql.NEAR_DUPLICATES,
     queries.quality_rules: queries_sql.QUALITY_BASE_RULE,
     queries.exact_top_k: queries_sql.EXACT_TOP_K,
+    queries.filter_audit: queries_sql.FILTER_AUDIT,
+    queries.centroid_clusters: queries_sql.CENTROID_CLUSTERS,
 }
 
 
@@ -21,7 +23,7 @@ def data_dir():
 @pytest.mark.parametrize("query", QUERIES)
 def test_the_columns_that_sql_can_state(query, result_of, data_dir):
     with duckdb.connect() as connection:
-        for name in ("documents", "embeddings"):
+        for name in ("documents", "embeddings", "labels"):
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         expected = connection.sql(QUERIES[query]).to_arrow_table()
     assert len(expected)
