@@ -16,7 +16,7 @@ from holdshort.models.base import ALL_ROWS, Models, Setting, TrainingSet
 from holdshort.models.knn import NearestNeighbors
 from holdshort.models.mllib import MLlibModels
 from holdshort.models.naive_bayes import NaiveBayes, Smoothing
-from holdshort.models.network import NeuralNetworks
+from holdshort.models.network import NetworkSetting, NeuralNetworks
 from holdshort.models.search import TooFewRows
 from holdshort.models.svm import SupportVectorMachines, SvmSetting
 from holdshort.models.tree_nodes import ForestSetting
@@ -97,6 +97,22 @@ def train_model(
     return version
 
 
+def train_network(
+    spark: SparkSession, source: FlightSource, model_folder: str, setting: NetworkSetting
+) -> Version:
+    """Save one network trained on the core features of all history, and list its `weights`."""
+    with VersionedFolder(spark, model_folder).publish() as version:
+        matrix, preparation = core_matrix(read_flights(version, source))
+        data = TrainingSet.whole(matrix, CORE_FEATURES, ROW_ID, LABEL)
+        if not all(data.class_sizes()):
+            raise TooFewRows(f"Both labels must occur; found {data.class_sizes()}.")
+        network = NeuralNetworks.fit(data, [setting])
+        save_model(version, "neural_network", network)
+        preparation.save(version)
+        version.write("weights", network.weight_table(spark))
+    return version
+
+
 def train_calibrated_svm(
     spark: SparkSession,
     source: FlightSource,

@@ -1,20 +1,23 @@
 """Fully connected networks with tanh or rectified units and an L2 penalty.
 
-MLlib's perceptron offers neither. Training is by iterated parameter averaging (McDonald et al.,
-2010): every block of rows improves the current weights with mini-batch Adam, and Spark averages
-the results. Only weights leave the tasks, once per pass for all folds and settings together.
+MLlib's perceptron offers neither. There is one model, and each pass gives it the gradient over all
+rows: tasks sum their blocks' shares, and the sums steer a quasi-Newton step. All folds and settings
+share the passes. Blocks are fixed by hashes of the rows and their shares are added in fixed point,
+so the weights are the same to the last bit however the table is ordered or split.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import partial
 from itertools import chain, pairwise
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdshort.cluster import small_table, task_count
 from holdshort.functions.scalars import DEFAULT_SEED
 from holdshort.models.base import (
     ALL_ROWS,
@@ -22,28 +25,36 @@ from holdshort.models.base import (
     Setting,
     TrainingSet,
     training_bit,
-    training_rows_by_fold,
     with_outputs,
     with_prediction,
 )
-from holdshort.operators.blocks import packed_blocks
+from holdshort.models.descent import Descent
+from holdshort.operators.blocks import Blocks, hashed_blocks
 from holdshort.sources.versions import Version
 
-_BATCH_SIZE = 256
-_LEARNING_RATE = 0.01
-# Every block is gone through this often between two averaging steps, whatever its size.
-PASSES_PER_STEP = 5
+WEIGHT_SCHEMA = "layer int, from_unit int, to_unit int, weight double"
+
+# Small enough for a block's hidden units to stay in the processor's cache.
+_ROWS_PER_BLOCK = 4096
+_ROWS_PER_TASK = 500_000
+# Multiples of this add up exactly in any order, for sums of up to 8,192.
+_RESOLUTION = 2.0**-40
+# Keeps the whitening from blowing up the tiny differences of nearly equal features.
+_WHITENING_RIDGE = 0.01
 
 
 @dataclass(frozen=True)
 class NetworkSetting(Setting):
-    """Training ends after `patience` averaging steps in a row gain under `tolerance` in loss."""
+    """The loss is the mean log loss plus `penalty` x squared weights, biases aside, / (2 x rows).
+
+    Training ends once the last `patience` passes together have gained under `tolerance` in it.
+    """
 
     hidden: tuple[int, ...] = (100,)
     activation: str = "relu"
     penalty: float = 0.0001
-    tolerance: float = field(default=2e-4, repr=False)
-    patience: int = field(default=2, repr=False)
+    tolerance: float = field(default=1e-3, repr=False)
+    patience: int = field(default=10, repr=False)
     max_passes: int = field(default=1000, repr=False)
 
 
@@ -62,7 +73,7 @@ _ACTIVATIONS = {
 
 @dataclass(frozen=True)
 class Network:
-    """An architecture. Its weights are one flat vector, so that they can be averaged."""
+    """An architecture. Its weights are one flat vector, as the optimiser needs them."""
 
     setting: NetworkSetting
     n_inputs: int
@@ -93,83 +104,124 @@ class Network:
             outputs.append(activate(outputs[-1] @ layer[:-1] + layer[-1]))
         return [*outputs, outputs[-1] @ last[:-1] + last[-1]]
 
-    def gradient(self, weights: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-        """The gradient of (summed log loss + penalty x half the squared weights) / batch size."""
+    def log_loss(self, weights: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """The summed log loss of the rows, followed by its gradient."""
         _, derivative = _ACTIVATIONS[self.setting.activation]
         *inputs, log_odds = self.outputs(weights, x)
         error, parts = _sigmoid(log_odds) - y[:, None], []
         for layer, given in zip(reversed(self.layers(weights)), reversed(inputs)):
-            of_weights = given.T @ error + self.setting.penalty * layer[:-1]
-            parts = [of_weights.ravel(), error.sum(axis=0), *parts]
+            parts = [(given.T @ error).ravel(), error.sum(axis=0), *parts]
             if given is not x:
                 error = np.dot(error, layer[:-1].T) * derivative(given)
-        return np.concatenate(parts) / len(x)
-
-    def improved(self, weights: np.ndarray, x: np.ndarray, y: np.ndarray, visit: int) -> np.ndarray:
-        """The weights after Adam has gone through one block for the `visit`-th time."""
-        weights, random = weights.astype(np.float32), np.random.default_rng(visit)
-        momentum, scale, steps = np.zeros_like(weights), np.zeros_like(weights), 0
-        n_batches = math.ceil(len(x) / _BATCH_SIZE)
-        for _ in range(PASSES_PER_STEP):
-            for batch in np.array_split(random.permutation(len(x)), n_batches):
-                gradient = self.gradient(weights, x[batch], y[batch])
-                momentum += 0.1 * (gradient - momentum)
-                scale += (gradient * gradient - scale) / (steps + 1)
-                rate = _LEARNING_RATE * (1 - steps / (PASSES_PER_STEP * n_batches))
-                weights -= rate * momentum / (np.sqrt(scale) + 1e-5)
-                steps += 1
-        return weights.astype(float)
+        loss = (np.logaddexp(0, log_odds.ravel()) - y * log_odds.ravel()).sum(dtype=float)
+        return np.concatenate([[loss], *parts])
+
+    def penalty(self, weights: np.ndarray, whitening: np.ndarray) -> np.ndarray:
+        """The penalty on the weights as they apply to unwhitened inputs, and its gradient."""
+        gradient = weights.copy()
+        for layer in self.layers(gradient):
+            layer[-1] = 0
+        first = self.layers(gradient)[0][:-1]
+        first[:] = whitening.T @ (whitening @ first)
+        return self.setting.penalty * np.append(weights @ gradient / 2, gradient)
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
 
 
-class NetworkFit:
-    """The training of one network. It ends with the weights of the lowest training loss seen."""
+def _in_fixed_point(shares: np.ndarray) -> np.ndarray:
+    return np.rint(shares / _RESOLUTION) * _RESOLUTION
+
 
-    def __init__(self, network: Network, fold: int, centre: np.ndarray):
-        self.network, self.bit, self.centre = network, training_bit(fold), centre
-        self.weights = self.trial = network.initial_weights()
-        self.loss, self.visits, self.n_stalled, self.is_done = np.inf, 0, 0, False
+class Inputs(NamedTuple):
+    """One model's training rows, and the map that leaves them centred and uncorrelated.
 
-    def sums(self, x: np.ndarray, label: np.ndarray, trains: np.ndarray) -> np.ndarray:
-        """A block's rows, their loss under the trial weights, and rows x the improved weights."""
+    Descent on such inputs needs far fewer passes. The map is folded into the final weights.
+    """
+
+    bit: int
+    n_rows: int
+    centre: np.ndarray
+    whitening: np.ndarray
+
+    @classmethod
+    def measure(cls, blocks: Blocks, sizes: Mapping[int, int]) -> dict[int, "Inputs"]:
+        """The inputs of the model of each held-out fold, given its number of rows."""
+
+        def extremes(bit: int, x: np.ndarray, _, trains: np.ndarray) -> np.ndarray:
+            return np.min([x, -x], axis=1, initial=np.inf, where=(trains & bit != 0)[:, None])
+
+        found = blocks.sums([partial(extremes, training_bit(f)) for f in sizes], np.minimum)
+        boxed = []
+        for (fold, n_rows), lowest in zip(sizes.items(), found):
+            low, high = lowest * [[1], [-1]] if n_rows else np.zeros_like(lowest)
+            to_unit = np.diag(1 / np.where(high > low, high - low, np.inf))
+            boxed.append(cls(training_bit(fold), max(n_rows, 1), low, to_unit))
+        moments = blocks.sums([inputs._moments for inputs in boxed])
+        return {fold: inputs._whitened(m) for fold, inputs, m in zip(sizes, boxed, moments)}
+
+    def of(self, x: np.ndarray, label: np.ndarray, trains: np.ndarray) -> list[np.ndarray]:
+        """The mapped features and the labels of a block's training rows."""
         mine = trains & self.bit != 0
-        if not mine.any():
-            return np.zeros(2 + len(self.trial))
-        x, y = (x[mine] - self.centre).astype(np.float32), label[mine].astype(np.float32)
-        log_odds = self.network.outputs(self.trial.astype(np.float32), x)[-1].ravel()
-        loss = (np.logaddexp(0, log_odds) - y * log_odds).sum(dtype=float)
-        improved = self.network.improved(self.trial, x, y, self.visits)
-        return np.concatenate([[len(y), loss], len(y) * improved])
+        return [(x[mine] - self.centre) @ self.whitening, label[mine]]
 
-    def advance(self, sums: np.ndarray) -> None:
-        """Keep the trial weights if better, and average the blocks' results into the next."""
-        setting, loss = self.network.setting, sums[1] / sums[0]
-        gain = self.loss - loss
-        if gain > 0:
-            self.loss, self.weights = loss, self.trial
-        self.trial, self.visits = sums[2:] / sums[0], self.visits + 1
-        self.n_stalled = 0 if gain >= setting.tolerance else self.n_stalled + 1
-        out_of_passes = self.visits * PASSES_PER_STEP > setting.max_passes
-        self.is_done = out_of_passes or self.n_stalled >= setting.patience
+    def _moments(self, *block: np.ndarray) -> np.ndarray:
+        with_ones = np.pad(self.of(*block)[0], ((0, 0), (1, 0)), constant_values=1)
+        return _in_fixed_point(with_ones.T @ with_ones / self.n_rows)
 
+    def _whitened(self, moments: np.ndarray) -> "Inputs":
+        mean, to_unit = moments[0, 1:], np.diag(self.whitening)
+        covariance = moments[1:, 1:] - np.outer(mean, mean)
+        sd = np.sqrt(np.diag(covariance).clip(min=1000 * _RESOLUTION))
+        variances, axes = np.linalg.eigh(covariance / np.outer(sd, sd))
+        decorrelating = axes / np.sqrt(variances.clip(min=0) + _WHITENING_RIDGE) @ axes.T
+        centre = self.centre + mean / np.where(to_unit > 0, to_unit, np.inf)
+        return self._replace(centre=centre, whitening=(to_unit / sd)[:, None] * decorrelating)
 
-def _centres(data: TrainingSet, folds: Sequence[int]) -> dict[int, np.ndarray]:
-    """Each model's mean training row, in single precision so that no order of adding shows."""
-    by_model = training_rows_by_fold(data, folds).groupBy("fold")
-    means = by_model.agg(F.array(*map(F.avg, data.features)).cast("array<float>"))
-    return {fold: np.array(centre) for fold, centre in means.collect()}
+
+def _share(network: Network, inputs: Inputs, weights: np.ndarray, *block: np.ndarray) -> np.ndarray:
+    arrays = (array.astype(np.float32) for array in (weights, *inputs.of(*block)))
+    return _in_fixed_point(network.log_loss(*arrays) / inputs.n_rows)
+
+
+class NetworkFit:
+    """The training of one network. It ends with the weights of the lowest loss seen."""
+
+    def __init__(self, network: Network, inputs: Inputs):
+        self.network, self.inputs, self.is_done = network, inputs, False
+        self.descent, self.losses = Descent(network.initial_weights()), []
+
+    @property
+    def sums(self) -> Callable[..., np.ndarray]:
+        """A block's share of the mean log loss and its gradient, at the trial weights."""
+        return partial(_share, self.network, self.inputs, self.descent.trial)
+
+    def advance(self, sums: np.ndarray) -> None:
+        """Add the penalty to the sums over all blocks, and take the next step."""
+        setting, inputs = self.network.setting, self.inputs
+        total = sums + self.network.penalty(self.descent.trial, inputs.whitening) / inputs.n_rows
+        self.descent.report(total[0], total[1:])
+        self.losses.append(self.descent.value)
+        earlier = self.losses[: -setting.patience]
+        has_stalled = bool(earlier) and earlier[-1] - self.losses[-1] < setting.tolerance
+        self.is_done = has_stalled or len(self.losses) >= setting.max_passes
+
+    def weights(self) -> np.ndarray:
+        """The best weights, as they apply to the features as given."""
+        weights = self.descent.point.copy()
+        first = self.network.layers(weights)[0]
+        first[:-1] = self.inputs.whitening @ first[:-1]
+        first[-1] -= self.inputs.centre @ first[:-1]
+        return weights
 
 
 @dataclass(frozen=True)
 class NeuralNetworks(Models):
-    """Inputs are centred first: that only shifts the first biases, but keeps units unsaturated."""
+    """The weights of each held-out fold's networks, in the order of the settings."""
 
     features: Sequence[str]
     settings: Sequence[NetworkSetting]
-    centres: Mapping[int, np.ndarray]
     weights: Mapping[int, Sequence[np.ndarray]]
 
     @classmethod
@@ -179,33 +231,42 @@ class NeuralNetworks(Models):
         settings: Sequence[NetworkSetting],
         folds: Sequence[int] = (ALL_ROWS,),
     ) -> Self:
-        centres = _centres(data, folds)
         networks = [Network(setting, len(data.features)) for setting in settings]
-        fits = {f: [NetworkFit(network, f, centres[f]) for network in networks] for f in folds}
         rows, arrays = data.rows_training(folds), [data.features, "label", "trains"]
-        n_parts = data.fixed_part_count(least_rows=20 * _BATCH_SIZE)
-        with packed_blocks(rows, arrays, F.xxhash64("row_id"), n_parts) as blocks:
+        n_parts = task_count(rows.sparkSession, data.n_rows, _ROWS_PER_TASK)
+        n_blocks = max(1, math.ceil(data.n_rows / _ROWS_PER_BLOCK))
+        key = F.xxhash64("row_id", "label", *data.features)
+        with hashed_blocks(rows, arrays, key, n_parts, n_blocks) as blocks:
+            inputs = Inputs.measure(blocks, {fold: sum(data.class_sizes(fold)) for fold in folds})
+            fits = {f: [NetworkFit(network, inputs[f]) for network in networks] for f in folds}
             blocks.iterate(chain.from_iterable(fits.values()))
-        weights = {fold: [fit.weights for fit in fits[fold]] for fold in folds}
-        return cls(data.features, settings, centres, weights)
+        return cls(data.features, settings, {f: [fit.weights() for fit in fits[f]] for f in folds})
 
     def predict(self, rows: DataFrame) -> DataFrame:
         networks = [Network(setting, len(self.features)) for setting in self.settings]
-        centres, weights = dict(self.centres), dict(self.weights)
+        weights = dict(self.weights)
 
         def probabilities(fold: int, x: np.ndarray) -> np.ndarray:
-            centred = x - centres[fold]
-            log_odds = [net.outputs(w, centred)[-1] for net, w in zip(networks, weights[fold])]
+            log_odds = [net.outputs(w, x)[-1] for net, w in zip(networks, weights[fold])]
             return _sigmoid(np.hstack(log_odds))
 
         return with_prediction(with_outputs(rows, self.features, probabilities, len(networks)))
 
+    def weight_table(self, spark: SparkSession, fold: int = ALL_ROWS) -> DataFrame:
+        """A row per weight of the first setting. Layers and units count from 1; 0 is the bias."""
+        layers = Network(self.settings[0], len(self.features)).layers(self.weights[fold][0])
+        records = [
+            (number, (source + 1) % len(layer), target + 1, weight)
+            for number, layer in enumerate(layers, start=1)
+            for (source, target), weight in np.ndenumerate(layer)
+        ]
+        return small_table(spark, records, WEIGHT_SCHEMA)
+
     def save(self, version: Version, name: str) -> None:
         version.notes[name] = {
             "features": self.features,
             "settings": [asdict(setting) for setting in self.settings],
-            "centres": [[fold, centre.tolist()] for fold, centre in self.centres.items()],
-            "weights": [[f, [w.tolist() for w in of_fold]] for f, of_fold in self.weights.items()],
+            "networks": [[f, [w.tolist() for w in of_fold]] for f, of_fold in self.weights.items()],
         }
 
     @classmethod
@@ -214,6 +275,5 @@ class NeuralNetworks(Models):
         return cls(
             notes["features"],
             [NetworkSetting(**setting) for setting in notes["settings"]],
-            {fold: np.array(centre) for fold, centre in notes["centres"]},
-            {fold: list(map(np.array, of_fold)) for fold, of_fold in notes["weights"]},
+            {fold: list(map(np.array, of_fold)) for fold, of_fold in notes["networks"]},
         )

@@ -8,7 +8,7 @@ import io
 import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from typing import Protocol
@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ArraySpec = Sequence[str | Sequence[str]]
+
 ROWS_PER_TASK = 2_000_000
 
 # No task adds up more partial sums than this, and no more are collected.
@@ -120,11 +122,11 @@ class Blocks:
     table: DataFrame
     n_parts: int
 
-    def sums(
-        self, terms: Sequence[Callable[..., np.ndarray]], add: Callable = np.add
+    def reduce(
+        self, terms: Callable[..., Sequence[np.ndarray]], add: Callable = np.add
     ) -> list[np.ndarray]:
-        """For each term, the sum of `term(*block)` over all blocks, added up in a tree of tasks."""
-        partial = _sum_per_task(self.table, lambda *block: [term(*block) for term in terms], add)
+        """Each array of `terms(*block)` added up over all blocks, if any, in a tree of tasks."""
+        partial = _sum_per_task(self.table, terms, add)
         n_partial = self.n_parts
         while n_partial > _FAN_IN:
             n_partial = math.ceil(n_partial / _FAN_IN)
@@ -132,10 +134,17 @@ class Blocks:
             regrouped = partial.withColumn("parent", parent).repartitionById(n_partial, "parent")
             partial = _sum_per_task(regrouped, lambda *sums: sums, add)
         collected = [from_bytes(packed) for (packed,) in partial.collect()]
-        if not collected:
-            raise ValueError("There are no rows to sum over.")
         return [reduce(add, parts) for parts in zip(*collected)]
 
+    def sums(
+        self, terms: Sequence[Callable[..., np.ndarray]], add: Callable = np.add
+    ) -> list[np.ndarray]:
+        """For each term, the sum of `term(*block)` over all blocks."""
+        totals = self.reduce(lambda *block: [term(*block) for term in terms], add)
+        if not totals:
+            raise ValueError("There are no rows to sum over.")
+        return totals
+
     def sum(self, term: Callable[..., np.ndarray]) -> np.ndarray:
         """`sums` for a single term."""
         return self.sums([term])[0]
@@ -148,15 +157,57 @@ class Blocks:
                 fit.advance(sums)
 
 
+def _columns_of(arrays: ArraySpec) -> list[str]:
+    return [name for a in arrays for name in ([a] if isinstance(a, str) else a)]
+
+
+def _extracted(table: pa.Table, arrays: ArraySpec) -> list[np.ndarray]:
+    return [
+        table[a].to_numpy() if isinstance(a, str) else as_matrix(table[name] for name in a)
+        for a in arrays
+    ]
+
+
 @contextmanager
+def _cached(packed: DataFrame, n_parts: int) -> Iterator[Blocks]:
+    # Spark shares the cache of equal plans, so a fit running alongside could release ours.
+    table = packed.withColumn("owner", F.lit(uuid.uuid4().hex)).persist()
+    try:
+        yield Blocks(table, n_parts)
+    finally:
+        table.unpersist()
+
+
+def hashed_blocks(
+    rows: DataFrame, arrays: ArraySpec, key: Column, n_parts: int, n_blocks: int
+) -> AbstractContextManager[Blocks]:
+    """Like `packed_blocks`, but the hash `key` alone decides which rows make up each block.
+
+    Whatever is computed per block is then the same, bit for bit, for any number of partitions.
+    """
+
+    def pack(table: pa.Table) -> pa.Table:
+        return pa.table(_binary_batch(*_extracted(table.sort_by("_key"), arrays)))
+
+    n_parts = min(n_parts, n_blocks)
+    packed = (
+        rows.select(*_columns_of(arrays), key.alias("_key"))
+        .selectExpr("*", f"pmod(_key, {n_blocks}) AS _block", f"int(_block % {n_parts}) AS _task")
+        .repartitionById(n_parts, "_task")
+        .groupBy("_task", "_block")
+        .applyInArrow(pack, "arrays binary")
+    )
+    return _cached(packed, n_parts)
+
+
 def packed_blocks(
     rows: DataFrame,
-    arrays: Sequence[str | Sequence[str]],
+    arrays: ArraySpec,
     key: Column,
     n_parts: int,
     convert: Callable[..., Sequence[np.ndarray]] = lambda *arrays: arrays,
     rows_per_block: int = 100_000,
-) -> Iterator[Blocks]:
+) -> AbstractContextManager[Blocks]:
     """Pack `rows` for the duration of the context.
 
     Each entry of `arrays` is a column, which becomes a vector, or a list of columns, which becomes
@@ -165,11 +216,7 @@ def packed_blocks(
     """
 
     def pack_block(table: pa.Table) -> pa.RecordBatch:
-        extracted = [
-            table[a].to_numpy() if isinstance(a, str) else as_matrix(table[name] for name in a)
-            for a in arrays
-        ]
-        return _binary_batch(*convert(*extracted))
+        return _binary_batch(*convert(*_extracted(table, arrays)))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = []
@@ -182,18 +229,11 @@ def packed_blocks(
         if rest:
             yield pack_block(pa.Table.from_batches(rest))
 
-    columns = [name for a in arrays for name in ([a] if isinstance(a, str) else a)]
-    table = (
-        rows.select(*columns, key.alias("_key"))
+    packed = (
+        rows.select(*_columns_of(arrays), key.alias("_key"))
         .repartitionById(n_parts, F.expr(f"int(pmod(_key, {n_parts}))"))
         .sortWithinPartitions("_key")
         .drop("_key")
         .mapInArrow(pack, "arrays binary")
-        # Spark shares the cache of equal plans, so a fit running alongside could release ours.
-        .withColumn("owner", F.lit(uuid.uuid4().hex))
-        .persist()
     )
-    try:
-        yield Blocks(table, n_parts)
-    finally:
-        table.unpersist()
+    return _cached(packed, n_parts)

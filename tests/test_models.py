@@ -11,7 +11,7 @@ from holdshort.models.base import ALL_ROWS
 from holdshort.models.knn import NearestNeighbors, NeighborSetting
 from holdshort.models.mllib import BoostingSetting, EstimatorSetting, MLlibModels
 from holdshort.models.naive_bayes import SMOOTHING_GRID, NaiveBayes, Smoothing
-from holdshort.models.network import Network, NetworkFit, NetworkSetting, NeuralNetworks
+from holdshort.models.network import NetworkSetting, NeuralNetworks
 from holdshort.models.search import Search, TooFewRows, random_settings
 from holdshort.models.svm import SupportVectorMachines, SvmSetting
 from holdshort.models.tree_nodes import ExtraTreesSetting
@@ -71,33 +71,6 @@ def test_any_spark_pipeline_can_be_fitted_and_is_scored_by_its_margin(ring_data)
     assert (predicted["prediction"] == predicted["label"]).mean() > 0.95
 
 
-@pytest.mark.parametrize("activation", ["tanh", "relu"])
-def test_the_network_gradient_equals_finite_differences(activation):
-    random = np.random.default_rng(0)
-    x, y = random.normal(size=(9, 3)), random.integers(0, 2, 9)
-    network = Network(NetworkSetting((4, 3), activation, penalty=0.3), n_inputs=3)
-
-    def loss(weights):
-        log_odds = network.outputs(weights, x)[-1].ravel()
-        squares = sum((layer[:-1] ** 2).sum() for layer in network.layers(weights))
-        return ((np.logaddexp(0, log_odds) - y * log_odds).sum() + 0.3 * squares / 2) / len(y)
-
-    weights = network.initial_weights()
-    slopes = [(loss(weights + h) - loss(weights - h)) / 2e-6 for h in 1e-6 * np.eye(len(weights))]
-    np.testing.assert_allclose(network.gradient(weights, x, y), slopes, atol=1e-7)
-
-
-@pytest.mark.parametrize(
-    ("max_passes", "losses"), [(1000, [0.7, 0.8, 0.6, 0.6, 0.7]), (10, [0.7, 0.65, 0.6])]
-)
-def test_a_network_outlasts_one_bad_step_and_keeps_to_its_passes(max_passes, losses):
-    fit = NetworkFit(Network(NetworkSetting((2,), max_passes=max_passes), 1), ALL_ROWS, np.zeros(1))
-    for loss in losses:
-        assert not fit.is_done
-        fit.advance(np.array([1, loss, *fit.trial]))
-    assert fit.is_done and fit.loss == 0.6
-
-
 def test_calibration_sees_through_a_machine_that_memorises_noise(spark):
     random = np.random.default_rng(0)
     data = training_set(spark, random.normal(size=(100, 8)), random.integers(0, 2, 100))
