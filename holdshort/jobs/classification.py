@@ -26,15 +26,17 @@ from holdshort.features.selected import (
 from holdshort.features.traffic import delay_rates, most_and_least_delayed, route_statistics
 from holdshort.functions.scalars import is_binary
 from holdshort.jobs.load import FlightSource, read_flights, write_load_report
-from holdshort.jobs.presets import FULL, Contender, Contenders
+from holdshort.jobs.presets import FULL, UNPRUNED_TREE, Contender, Contenders
 from holdshort.jobs.scoring import save_model
 from holdshort.models.base import ALL_ROWS, TrainingSet
 from holdshort.models.search import Search, cross_validate
-from holdshort.models.tree_nodes import ForestSetting
+from holdshort.models.tree_listing import NODE_SCHEMA
+from holdshort.models.tree_nodes import ForestSetting, TreeSetting
 from holdshort.models.trees import Trees
 from holdshort.operators import selection
 from holdshort.operators.folds import N_FOLDS, ordered_folds, shuffled_folds
 from holdshort.operators.imputation import fill_missing
+from holdshort.operators.layout import Feature
 from holdshort.operators.metrics import Evaluation
 from holdshort.sources.tables import LABEL, ROW_ID, in_flight_terms
 from holdshort.sources.versions import Version, VersionedFolder
@@ -240,6 +242,55 @@ def classify_by_wide_importance(
     return version
 
 
+def _best_by_f_test(version: Version, plain: PlainFeatures, n_features: int) -> list[Feature]:
+    """Store the plain features with the highest F values, and return them in matrix order."""
+    best = selection.best_features(selection.f_test_scores(plain.layout), "f_value", n_features)
+    chosen = version.write("selected_features", best).select("feature").collect()
+    return plain.layout.model_features([feature for (feature,) in chosen])
+
+
+def classify_by_exact_tree(
+    spark: SparkSession,
+    source: FlightSource,
+    output_folder: str,
+    n_features: int = 20,
+    setting: TreeSetting = UNPRUNED_TREE,
+) -> Version:
+    """Grow and cross-validate an unpruned tree on the unscaled plain features best by F-test.
+
+    `exact_tree/nodes` lists all its nodes. If no feature can be tested, as with a single label,
+    that is only the root, and there is no model to evaluate.
+    """
+    with VersionedFolder(spark, output_folder).publish() as version:
+        plain = _with_load_report(version, read_flights(version, source), PlainFeatures.fit)
+        features = [replace(f, divisor=1.0) for f in _best_by_f_test(version, plain, n_features)]
+
+        def write_nodes(nodes: DataFrame) -> None:
+            version.write("exact_tree/nodes", in_flight_terms(nodes).drop("tree_no"))
+
+        if not features:
+            sizes = plain.layout.class_sizes
+            root = [(0, "T", 0, None, None, *sizes)] if any(sizes) else []
+            write_nodes(small_table(spark, root, NODE_SCHEMA))
+            return version
+        preparation = plain.preparation(features)
+        preparation.save(version)
+        names = {known.name: [shown.name] for known, shown in zip(preparation.features, features)}
+        matrix = preparation.matrix(plain.history, ROW_ID, [LABEL])
+        data = TrainingSet.of(matrix, list(names), ROW_ID, LABEL)
+
+        def grow() -> None:
+            tree = Trees.fit(data, [setting])
+            save_model(version, "exact_tree", tree)
+            write_nodes(tree.all_nodes(names))
+
+        def validate() -> None:
+            write_evaluation(version, "exact_tree", cross_validate(Trees, data, setting))
+
+        concurrently(spark, [grow, validate])
+    return version
+
+
 def classify_by_f_test_naive_bayes(
     spark: SparkSession, source: FlightSource, output_folder: str, n_features: int = 20
 ) -> Version:
@@ -249,10 +300,7 @@ def classify_by_f_test_naive_bayes(
     """
     with VersionedFolder(spark, output_folder).publish() as version:
         plain = _with_load_report(version, read_flights(version, source), PlainFeatures.fit)
-        best = selection.best_features(selection.f_test_scores(plain.layout), "f_value", n_features)
-        chosen = version.write("selected_features", best).select("feature").collect()
-        features = plain.layout.model_features([feature for (feature,) in chosen])
-        preparation = plain.preparation(features)
+        preparation = plain.preparation(_best_by_f_test(version, plain, n_features))
         preparation.save(version)
         matrix = preparation.matrix(plain.history, ROW_ID, [LABEL])
         names = [feature.name for feature in preparation.features]

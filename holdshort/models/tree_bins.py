@@ -14,11 +14,19 @@ import numpy as np
 from holdshort.models.base import training_bit
 from holdshort.operators.blocks import Blocks
 
-MAX_BINS = 256
+DEFAULT_BINS = 256
 
 _MAX_BUCKETS = 8192
 
 
+def as_values(x: np.ndarray, exact: bool = False) -> np.ndarray:
+    """Features as trees read them: unless exactly, in single precision, without rounding noise."""
+    if exact:
+        return np.ascontiguousarray(x + 0.0)
+    largest = np.finfo(np.float32).max
+    return np.ascontiguousarray(x.clip(-largest, largest), np.float32)
+
+
 class Bins:
     """The cut points of each feature. A value up to a cut lies on its left.
 
@@ -29,63 +37,73 @@ class Bins:
     def __init__(self, cuts: Sequence[np.ndarray], n_levels: Sequence[int]):
         self.n_levels = n_levels
         self.width = int(max(2, *(len(c) + 1 for c in cuts), *n_levels))
+        self.code_type = np.min_scalar_type(self.width - 1)
         self.cuts = np.full((len(cuts), self.width), np.inf)
         for row, of_feature in zip(self.cuts, cuts):
             row[: len(of_feature)] = of_feature
 
     @classmethod
-    def between_all_values(cls, x: np.ndarray, n_levels: Sequence[int]) -> "Bins":
-        """A cut between every two neighbouring values of the rows `x`."""
-        values = [np.unique(column).astype(float) for column in x.T]
-        return cls([(v[:-1] + v[1:]) / 2 for v in values], n_levels)
+    def at_all_values(cls, x: np.ndarray, n_levels: Sequence[int]) -> "Bins":
+        """A bin for every value of the rows `x`, whose cut is the value itself."""
+        return cls([np.unique(column) for column in x.T], n_levels)
 
     def encode(self, x: np.ndarray) -> np.ndarray:
         """Each value's bin."""
-        codes = np.empty(x.shape, dtype=np.min_scalar_type(self.width - 1))
+        codes = np.empty(x.shape, self.code_type)
         for feature, (cuts, n_levels) in enumerate(zip(self.cuts, self.n_levels)):
+            cuts = cuts[cuts < np.inf]
             codes[:, feature] = x[:, feature] if n_levels else np.searchsorted(cuts, x[:, feature])
         return codes
 
+    def decode(self, codes: np.ndarray) -> np.ndarray:
+        """For each bin a value that lies on the same side of every cut as the bin's own."""
+        at_cuts = self.cuts[np.arange(len(self.cuts)), codes]
+        return np.where(np.greater(self.n_levels, 0), codes, at_cuts)
+
 
-def learn_bins(blocks: Blocks, folds: Sequence[int], n_levels: Sequence[int]) -> dict[int, Bins]:
+def learn_bins(
+    blocks: Blocks, folds: Sequence[int], n_levels: Sequence[int], max_bins: int = DEFAULT_BINS
+) -> dict[int, Bins]:
     """The bins of each held-out fold's model, from one pass over (x, label, trains, copies)."""
+    merged = partial(_merged, max(_MAX_BUCKETS, 2 * max_bins))
 
     def histogram(fold: int, feature: int, x, label, trains, copies, *_) -> np.ndarray:
         mine = trains & training_bit(fold) != 0
-        values, place = np.unique(x[mine, feature], return_inverse=True)
+        values, place = np.unique(as_values(x[mine, feature]), return_inverse=True)
         counts = np.bincount(2 * place + label[mine], copies[mine], 2 * len(values))
-        return _merged(np.column_stack([values, values, counts.reshape(-1, 2)]))
+        return merged(np.column_stack([values, values, counts.reshape(-1, 2)]))
 
     features = range(len(n_levels))
     histograms = [partial(histogram, *key) for key in product(folds, features)]
-    found = iter(blocks.sums(histograms, add=_merged))
-    return {fold: Bins([_cuts(next(found)) for _ in features], n_levels) for fold in folds}
+    found = iter(blocks.sums(histograms, add=merged))
+    return {f: Bins([_cuts(next(found), max_bins) for _ in features], n_levels) for f in folds}
 
 
-def _merged(*histograms: np.ndarray) -> np.ndarray:
+def _merged(max_buckets: int, *histograms: np.ndarray) -> np.ndarray:
     """Several histograms as one, at the finest resolution that all of them and the bound allow."""
     rows = np.concatenate(histograms)
     rows = rows[np.argsort(rows[:, 0], kind="stable")]
     low, high = (rows[:, :2].T + 0.0).astype(np.float32, order="C").view(np.uint32).astype(np.int64)
     for shift in range(int((low ^ high).max(initial=0)).bit_length(), 33):
         firsts = np.flatnonzero(np.diff(low >> shift, prepend=-1))
-        if len(firsts) <= _MAX_BUCKETS:
+        if len(firsts) <= max_buckets:
             break
     ways = np.minimum, np.maximum, np.add, np.add
     return np.column_stack([way.reduceat(column, firsts) for way, column in zip(ways, rows.T)])
 
 
-def _cuts(histogram: np.ndarray) -> np.ndarray:
+def _cuts(histogram: np.ndarray, max_bins: int) -> np.ndarray:
     """All gaps if they are few; else quantiles, even steps, both tails and the best first split."""
     low, high, n0, n1 = histogram.T
     gaps = (high[:-1] + low[1:]) / 2
-    if len(gaps) < MAX_BINS:
+    if len(gaps) < max_bins:
         return gaps
     n_rows, n_left = (n0 + n1).sum(), np.cumsum(n0 + n1)[:-1]
     surplus = np.cumsum(n1)[:-1] - n_left * n1.sum() / n_rows
     best = np.argmax(surplus**2 / (n_left * (n_rows - n_left)))
-    tail = np.geomspace(1, n_rows / 160, 20)
-    ranks = np.concatenate([np.linspace(0, n_rows, 160), tail, n_rows - tail])
-    steps = np.searchsorted(low[1:], np.linspace(low[0], high[-1], MAX_BINS - len(ranks) - 2))
+    n_quantiles = max_bins // 8 * 5
+    tail = np.geomspace(1, n_rows / max(n_quantiles, 1), n_quantiles // 8)
+    ranks = np.concatenate([np.linspace(0, n_rows, n_quantiles), tail, n_rows - tail])
+    steps = np.searchsorted(low[1:], np.linspace(low[0], high[-1], max_bins - len(ranks) - 2))
     chosen = np.concatenate([np.searchsorted(n_left, ranks), steps, [best]])
     return np.unique(gaps.take(chosen, mode="clip"))

@@ -1,18 +1,16 @@
 """Growing many trees at once on Spark, after PLANET (Panda et al., 2009).
 
 The upper part of each tree, its crown, grows level by level: tasks tally their rows by node,
-feature and bin, a shuffle adds the tallies up, and only the chosen splits come back. Nodes that
-have become small are then bundled into lots of bounded size; one more shuffle brings each lot's
-rows together, and its subtrees are finished there. Depth thus costs no further passes.
+feature and bin, a shuffle adds the tallies up, and only the chosen splits come back. Where it saves
+bytes, nodes that have become small are instead bundled into lots of bounded size; one more shuffle
+brings each lot's rows together, and its subtrees are finished there, however deep they go.
 
-Whatever is shuffled or stored is a table of tree_no, part and typed arrays of equal length.
+Whatever is shuffled or stored is a table of tree_no, part and arrays.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from dataclasses import dataclass, replace
-from functools import cache
-from typing import NamedTuple
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,68 +18,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdshort.cluster import checkpoint, task_count
-from holdshort.models.base import training_bit
-from holdshort.models.draws import bootstrap_weights
-from holdshort.models.tree_bins import Bins
-from holdshort.models.tree_nodes import DECISION, LEAF, OPEN, Rows, Splitter, Tally, route
-from holdshort.operators.blocks import ROWS_PER_TASK, Blocks, as_lists, joined_up, unpacked
+from holdshort.models.tree_frontier import Answer, Block, Frontier, Request, Tree
+from holdshort.models.tree_nodes import Rows, Verdict
+from holdshort.models.tree_tallies import (
+    NO_TALLY,
+    Tally,
+    TallySum,
+    compressed,
+    decompressed,
+    narrowed,
+)
+from holdshort.operators.blocks import (
+    ROWS_PER_TASK,
+    Blocks,
+    as_lists,
+    joined_up,
+    places_by_value,
+    unpacked,
+)
+from holdshort.operators.joins import broadcast_limit
 
 # The part number of a tree's crown; lots count from 0.
 CROWN = -1
-# Crowns always reach this depth, so the top of a tree can be described without its subtrees.
-LEAST_CROWN_DEPTH = 3
 
 _MAX_LOT_ROWS = 200_000
-# Up to this depth, more tallying passes are cheaper than shuffling every row once per tree.
-_SHALLOW = 6
 _MAX_KEYS_PER_PASS = 2**24
-_NODES_PER_REDUCER = 64
-_TALLIES_MERGED_AT_ONCE = 8
+_KEYS_PER_REDUCER = 2**18
+_BYTES_PER_KEY = 16
 _SQL_TYPES = {"?": "boolean", "b": "byte", "i": "int", "l": "long", "q": "long", "d": "double"}
-
-
-class Block(NamedTuple):
-    """Distinct training rows."""
-
-    x: np.ndarray
-    label: np.ndarray
-    trains: np.ndarray
-    copies: np.ndarray
-    row_seeds: np.ndarray
-
-
-@dataclass
-class Tree:
-    """One tree of the model for a fold and setting. Open nodes continue in subtrees."""
-
-    fold: int
-    setting_no: int
-    splitter: Splitter
-    nodes: np.ndarray | None = None
-
-    def open_ids(self) -> np.ndarray:
-        """The nodes that are neither split nor leaves."""
-        return np.flatnonzero(self.nodes["state"] == OPEN)
-
-    def lots(self, lot_rows: int) -> np.ndarray:
-        """The lot of each open node. No lot has more than twice `lot_rows` rows."""
-        return (np.cumsum(self.sizes(self.open_ids())) // lot_rows).astype(int)
-
-    def sizes(self, node_ids: np.ndarray) -> np.ndarray:
-        """How many training rows reach the nodes."""
-        return self.nodes["n0"][node_ids] + self.nodes["n1"][node_ids]
-
-    def rows_in(self, node_ids: np.ndarray, block: Block, values: np.ndarray) -> Rows:
-        """The block's training rows that reach the nodes, with their rows of `values`."""
-        weight = block.copies
-        if self.splitter.setting.bootstrap:
-            weight = bootstrap_weights(weight, block.row_seeds, self.nodes["seed"][:1])
-        used = np.flatnonzero((weight > 0) & (block.trains & training_bit(self.fold) != 0))
-        place_of = np.full(len(self.nodes), -1)
-        place_of[node_ids] = np.arange(len(node_ids))
-        place = place_of[route(self.nodes, block.x, rows=used)]
-        used = used[place >= 0]
-        return Rows(place[place >= 0], values.take(used, axis=0), block.label[used], weight[used])
+_SHUFFLED = "tree_no long, part long, n_rows long, arrays binary"
+_ANSWERS = "tree_no long, part long, verdict binary, bequest binary, n_rows long, n_bytes long"
 
 
 def parts_schema(**types: str) -> str:
@@ -136,29 +102,22 @@ def shipped(spark: SparkSession, trees: Mapping[int, Tree]) -> Callable[[], dict
     return lambda: {no: replace(tree, nodes=nodes.value[no]) for no, tree in bare.items()}
 
 
-def grow(
-    blocks: Blocks, seedlings: Mapping[int, Tree], bins: Mapping[int, Bins], lot_rows: int
-) -> DataFrame:
+def grow(blocks: Blocks, seedlings: Mapping[int, Tree], lot_rows: int) -> DataFrame:
     """The stored nodes of the grown trees: one part for each crown, and one for each lot.
 
     A lot's nodes begin with its roots, in the order of their ids in the crown.
     """
-    trees = {no: replace(tree, nodes=tree.nodes.copy()) for no, tree in seedlings.items()}
-    while wanted := _next_nodes(trees, bins, lot_rows):
-        decided = defaultdict(list)
-        table = _decide(blocks, trees, bins, wanted).toArrow().sort_by("part")
-        for tree_no, _, fields in each_part(table.to_batches()):
-            decided[tree_no].append(as_records(fields, DECISION))
-        for tree_no, node_ids in wanted.items():
-            tree = trees[tree_no]
-            tree.nodes["state"][node_ids] = LEAF
-            if decided[tree_no]:
-                tree.nodes = tree.splitter.apply(tree.nodes, np.concatenate(decided[tree_no]))
+    frontiers = {no: Frontier(seedling, lot_rows) for no, seedling in seedlings.items()}
+    trees = {no: frontier.tree for no, frontier in frontiers.items()}
+    while requests := _next_pass(frontiers, broadcast_limit(blocks.table)):
+        answers = _answer(blocks, {no: trees[no] for no in requests}, requests)
+        for no, request in requests.items():
+            frontiers[no].enter(request, answers[no])
 
     crowns = pa.Table.from_batches([as_part(no, CROWN, tree.nodes) for no, tree in trees.items()])
     parts = blocks.table.sparkSession.createDataFrame(crowns.combine_chunks())
     if unfinished := {no: tree for no, tree in trees.items() if len(tree.open_ids())}:
-        parts = parts.union(_subtrees(blocks, unfinished, bins, lot_rows, parts.schema.toDDL()))
+        parts = parts.union(_subtrees(blocks, unfinished, lot_rows, parts.schema.toDDL()))
     return checkpoint(parts)
 
 
@@ -167,117 +126,134 @@ def lot_size(n_rows: int) -> int:
     return int(np.clip(n_rows // 6, 1, _MAX_LOT_ROWS))
 
 
-def _next_nodes(
-    trees: Mapping[int, Tree], bins: Mapping[int, Bins], lot_rows: int
-) -> dict[int, np.ndarray]:
-    """The open crown nodes by tree, as many as a task has room to tally."""
-    wanted, room = {}, _MAX_KEYS_PER_PASS
-    for tree_no, tree in trees.items():
-        ids, keys_per_node = tree.open_ids(), tree.splitter.keys_per_node(bins[tree.fold])
-        if (tree.splitter.setting.max_depth or np.inf) > _SHALLOW:
-            ids = ids[(tree.sizes(ids) > lot_rows) | (tree.nodes["depth"][ids] < LEAST_CROWN_DEPTH)]
-        if len(ids) and room > 0:
-            wanted[tree_no] = ids[: 1 + room // keys_per_node]
-            room -= len(wanted[tree_no]) * keys_per_node
-    return wanted
-
-
-def _random_thresholds(
-    blocks: Blocks, trees: Mapping[int, Tree], wanted: Mapping[int, np.ndarray]
-) -> dict[int, np.ndarray]:
-    """For extremely randomised trees, thresholds within each node's true range of values."""
-    drawing = {no: trees[no] for no in wanted if trees[no].splitter.setting.random_thresholds}
-    if not drawing:
-        return {}
-    received = shipped(blocks.table.sparkSession, drawing)
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in map(Block._make, unpacked(batches)):
-            for tree_no, tree in received().items():
-                rows = tree.rows_in(wanted[tree_no], block, block.x)
-                low, high = tree.splitter.ranges(tree.nodes[wanted[tree_no]], rows)
-                keys = {"tree_no": np.full(len(low), tree_no), "slot": np.arange(len(low))}
-                yield pa.record_batch({**keys, "low": low, "high": high})
-
-    measured = blocks.table.mapInArrow(measure, "tree_no long, slot long, low float, high float")
-    ranges = measured.groupBy("tree_no", "slot").agg(F.min("low"), F.max("high")).toArrow()
-    owner, _, low, high = map(np.asarray, ranges.sort_by("slot").columns)
-    return {
-        no: tree.splitter.draw_between(tree.nodes[wanted[no]], low[owner == no], high[owner == no])
-        for no, tree in drawing.items()
-        if len(owner)
-    }
+def _record(**fields: int | bytes) -> pa.RecordBatch:
+    return pa.record_batch({name: [value] for name, value in fields.items()})
+
+
+def _next_pass(frontiers: Mapping[int, Frontier], bequest_bytes: int) -> dict[int, Request]:
+    """As many requests as a task has room to tally. Their bequests fit in `bequest_bytes`."""
+    requests, room = {}, _MAX_KEYS_PER_PASS
+    for no, frontier in frontiers.items():
+        if room > 0 and (request := frontier.request(room)).n_keys:
+            room -= request.n_keys
+            if frontier.tree.splitter.setting.is_binned:
+                bequest_bytes -= _BYTES_PER_KEY * request.n_keys
+                request = request._replace(bequeaths=bequest_bytes >= 0)
+            requests[no] = request
+        frontier.forget_bequest()
+    return requests
+
+
+def _places(request: Request, part: int = 0) -> range:
+    """The places of the nodes that one reducer decides. No pair of siblings is torn apart."""
+    n_nodes = 2 * max(1, _KEYS_PER_REDUCER // request.keys_per_node // 2)
+    return range(part * n_nodes, (part + 1) * n_nodes)
 
 
-def _decide(
-    blocks: Blocks,
-    trees: Mapping[int, Tree],
-    bins: Mapping[int, Bins],
-    wanted: Mapping[int, np.ndarray],
-) -> DataFrame:
-    thresholds = _random_thresholds(blocks, trees, wanted)
-    received = shipped(blocks.table.sparkSession, {tree_no: trees[tree_no] for tree_no in wanted})
+def _with_random_thresholds(
+    blocks: Blocks, received: Callable[[], dict[int, Tree]], requests: Mapping[int, Request]
+) -> dict[int, Request]:
+    """The requests of extremely randomised trees, with thresholds from each node's true range."""
+    ids = {no: request.ids for no, request in requests.items()}
+
+    def ranges(*arrays: np.ndarray) -> list[np.ndarray]:
+        block, trees = Block(*arrays), received()
+        rows = ((trees[no], i, trees[no].rows_in(i, block)) for no, i in ids.items())
+        return [tree.splitter.ranges(tree.nodes[i], reaching) for tree, i, reaching in rows]
+
+    trees, drawn = received(), {}
+    for no, found in zip(ids, blocks.reduce(ranges, np.minimum)):
+        cuts = trees[no].splitter.draw_within(trees[no].nodes[ids[no]], found)
+        drawn[no] = requests[no]._replace(cuts=cuts)
+    return drawn
+
+
+def _answer(
+    blocks: Blocks, trees: Mapping[int, Tree], requests: dict[int, Request]
+) -> Mapping[int, list[Answer]]:
+    """One pass over the rows, which decides or refines all requested nodes."""
+    spark = blocks.table.sparkSession
+    received = shipped(spark, trees)
+    drawing = {no: r for no, r in requests.items() if trees[no].splitter.setting.random_thresholds}
+    if drawing:
+        requests = requests | _with_random_thresholds(blocks, received, drawing)
+    to_tally = {no: request._replace(inherited=NO_TALLY) for no, request in requests.items()}
 
     def tally_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        growing, tallies = received(), defaultdict(list)
-        for block in map(Block._make, unpacked(batches)):
-            codes = cache(lambda fold, x=block.x: bins[fold].encode(x))
+        growing, sums, n_rows = received(), defaultdict(TallySum), Counter()
+        for arrays in unpacked(batches):
+            block = Block(*arrays)
             for no, tree in growing.items():
-                values = block.x if no in thresholds else codes(tree.fold)
-                nodes, rows = tree.nodes[wanted[no]], tree.rows_in(wanted[no], block, values)
-                tally = tree.splitter.tally(nodes, rows, bins[tree.fold], thresholds.get(no))
-                tallies[no] = [Tally.merged([*tallies[no], tally])]
-        for no, (tally,) in tallies.items():
-            node = tally.keys // growing[no].splitter.keys_per_node(bins[growing[no].fold])
-            yield in_parts(no, node // _NODES_PER_REDUCER, **tally._asdict())
+                request = to_tally[no]
+                rows = tree.rows_in(request.ids, block, request.derived)
+                nodes, n_rows[no] = tree.nodes[request.ids], n_rows[no] + len(rows.place)
+                sums[no].add(tree.splitter.tally(nodes, rows, tree.bins, request.cuts))
+        for no, running in sums.items():
+            tally, span = running.total(), len(_places(to_tally[no])) * to_tally[no].keys_per_node
+            for part in np.flatnonzero(np.bincount(tally.keys // span)).tolist():
+                packed = tally.between(part * span, (part + 1) * span).packed()
+                yield _record(tree_no=no, part=part, n_rows=n_rows.pop(no, 0), arrays=packed)
 
     def choose_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        growing, tallies = received(), defaultdict(list)
-        for no, part, arrays in each_part(batches):
-            tallies[no, part].append(Tally(**arrays))
-            if len(tallies[no, part]) > _TALLIES_MERGED_AT_ONCE:
-                tallies[no, part] = [Tally.merged(tallies[no, part])]
-        for (no, part), partial in tallies.items():
-            tree, tally = growing[no], Tally.merged(partial)
-            nodes, drawn = tree.nodes[wanted[no]], thresholds.get(no)
-            yield as_part(no, part, tree.splitter.decide(nodes, tally, bins[tree.fold], drawn))
-
-    n_reducers = sum(1 + (len(ids) - 1) // _NODES_PER_REDUCER for ids in wanted.values())
-    n_tasks = min(n_reducers, task_count(blocks.table.sparkSession))
-    return (
-        blocks.table.mapInArrow(tally_rows, parts_schema(keys="long", weights="double"))
-        .repartitionById(n_tasks, F.expr("tree_no + part"))
-        .mapInArrow(choose_splits, records_schema(DECISION))
+        growing, sums, costs = received(), defaultdict(TallySum), defaultdict(Counter)
+        for batch in batches:
+            for no, part, n_rows, packed in zip(*batch.to_pydict().values()):
+                sums[no, part].add(Tally.unpacked(packed))
+                costs[no, part].update(n_rows=n_rows, n_bytes=len(packed))
+        for (no, part), running in sums.items():
+            tree, request, bequest = growing[no], requests[no], NO_TALLY
+            tally = request.completed(tree, running.total(), _places(request, part))
+            nodes = tree.nodes[request.ids]
+            verdict = tree.splitter.decide(nodes, tally, tree.bins, request.cuts)
+            if request.bequeaths:
+                bequest = tree.splitter.heritable(nodes, tally, tree.bins)
+            packed = {"verdict": compressed(*verdict), "bequest": bequest.packed()}
+            yield _record(tree_no=no, part=part, **packed, **costs[no, part])
+
+    n_reducers = sum(1 + (len(r.ids) - 1) // len(_places(r)) for r in requests.values())
+    decided = (
+        blocks.table.mapInArrow(tally_rows, _SHUFFLED)
+        .repartitionById(min(n_reducers, task_count(spark)), F.expr("int(tree_no + part)"))
+        .mapInArrow(choose_splits, _ANSWERS)
     )
+    answers, columns = defaultdict(list), decided.toArrow().sort_by("part").to_pydict()
+    for no, _, verdict, bequest, *costs in zip(*columns.values()):
+        answers[no].append(Answer(Verdict(*decompressed(verdict)), Tally.unpacked(bequest), *costs))
+    return answers
 
 
-def _subtrees(
-    blocks: Blocks, trees: Mapping[int, Tree], bins: Mapping[int, Bins], lot_rows: int, schema: str
-) -> DataFrame:
+def _subtrees(blocks: Blocks, trees: Mapping[int, Tree], lot_rows: int, schema: str) -> DataFrame:
+    """Finish the open nodes. A row travels with only the features that its tree may use."""
     received = shipped(blocks.table.sparkSession, trees)
 
     def deal_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         crowns = [(no, t, t.open_ids(), t.lots(lot_rows)) for no, t in received().items()]
-        for block in map(Block._make, joined_up(unpacked(batches))):
-            for tree_no, tree, open_ids, lots in crowns:
-                rows = tree.rows_in(open_ids, block, block.x)
-                yield in_parts(tree_no, lots[rows.place], **rows._asdict())
+        for arrays in joined_up(unpacked(batches)):
+            block = Block(*arrays)
+            for no, tree, open_ids, lots in crowns:
+                rows = tree.rows_in(open_ids, block)
+                rows = rows._replace(values=rows.values.take(tree.splitter.features, axis=1))
+                for lot, mine in places_by_value(narrowed(lots)[rows.place]).items():
+                    place, values, label, weight = (array.take(mine, axis=0) for array in rows)
+                    root = narrowed(place - np.searchsorted(lots, lot))
+                    packed = compressed(root, np.asfortranarray(values), label, narrowed(weight))
+                    yield _record(tree_no=no, part=int(lot), n_rows=len(mine), arrays=packed)
 
     def finish_lot(table: pa.Table) -> pa.Table:
         tree_no, lot = table["tree_no"][0].as_py(), table["part"][0].as_py()
-        tree = received()[tree_no]
-        members = np.flatnonzero(tree.lots(lot_rows) == lot)
-        place, x, *rest = (np.asarray(table[n].combine_chunks().flatten()) for n in Rows._fields)
-        rows = Rows(place - members[0], x.reshape(len(place), -1), *rest)
-        roots = tree.nodes[tree.open_ids()[members]]
-        return pa.table(as_part(tree_no, lot, tree.splitter.finish(roots, rows, bins[tree.fold])))
+        tree, pieces = received()[tree_no], map(decompressed, table["arrays"].to_pylist())
+        root, used, label, weight = map(np.concatenate, zip(*pieces))
+        values = np.zeros((len(root), len(tree.splitter.n_levels)), used.dtype)
+        values[:, tree.splitter.features] = used
+        roots = tree.nodes[tree.open_ids()[tree.lots(lot_rows) == lot]]
+        rows = Rows(root.astype(int), values, label, weight)
+        return pa.table(as_part(tree_no, lot, tree.splitter.finish(roots, rows, tree.bins)))
 
     n_shuffled = sum(tree.sizes(tree.open_ids()).sum() for tree in trees.values())
     n_tasks = task_count(blocks.table.sparkSession, n_shuffled, 2 * ROWS_PER_TASK)
-    dealt = parts_schema(place="long", values="float", label="byte", weight="long")
     return (
-        blocks.table.mapInArrow(deal_rows, dealt)
-        .selectExpr("*", f"(tree_no + part) % {n_tasks} AS task")
+        blocks.table.mapInArrow(deal_rows, _SHUFFLED)
+        .selectExpr("*", f"int((tree_no + part) % {n_tasks}) AS task")
         .repartitionById(n_tasks, "task")
         .groupBy("task", "tree_no", "part")
         .applyInArrow(finish_lot, schema)

@@ -9,7 +9,8 @@ import numpy as np
 
 from holdshort.models.base import Setting
 from holdshort.models.draws import scrambled
-from holdshort.models.tree_bins import Bins
+from holdshort.models.tree_bins import DEFAULT_BINS, Bins
+from holdshort.models.tree_tallies import Tally
 
 OPEN, SPLIT, LEAF = range(3)
 # A row goes to `left + 1` if its `feature` exceeds `threshold`, or for a level equals it, and else
@@ -20,6 +21,7 @@ _DECIDED = [
 ]
 NODE = np.dtype([*_DECIDED, ("left", "i4"), ("depth", "i4"), ("seed", "i8")], align=True)
 DECISION = np.dtype([*_DECIDED, ("node", "i4"), ("left_n0", "f8"), ("left_n1", "f8")])
+NO_CUTS = np.empty(0, complex)
 
 
 @dataclass(frozen=True)
@@ -29,6 +31,11 @@ class TreeSetting(Setting):
     `only_features` keeps the model to some of the training set's features, so that models on
     different selections can be fitted together. With `until_pure`, a node is split as long as
     any feature tells its rows apart, even if none of the drawn ones does or nothing is gained.
+
+    An `exact` tree finds the best of all thresholds, in double precision; `max_bins` then only
+    sets how fine its histograms are. Other trees choose among the borders of at most `max_bins`
+    bins per feature. Unless told otherwise, trees are exact if grown `until_pure`, or if single
+    and of unlimited depth.
     """
 
     criterion: str = "gini"
@@ -42,6 +49,23 @@ class TreeSetting(Setting):
     random_thresholds: bool = field(default=False, repr=False)
     until_pure: bool = field(default=False, repr=False)
     only_features: tuple[str, ...] | None = field(default=None, repr=False)
+    exact: bool | None = field(default=None, repr=False)
+    max_bins: int = field(default=DEFAULT_BINS, repr=False)
+
+    def __post_init__(self):
+        if self.max_bins < 2:
+            raise ValueError("A feature needs at least two bins.")
+
+    @property
+    def is_exact(self) -> bool:
+        """Whether all thresholds are tried."""
+        by_default = self.until_pure or (self.max_depth is None and self.n_trees == 1)
+        return (by_default if self.exact is None else self.exact) and not self.random_thresholds
+
+    @property
+    def is_binned(self) -> bool:
+        """Whether the tree needs to know no more of a value than its bin."""
+        return not (self.is_exact or self.random_thresholds)
 
     @property
     def batch_share(self) -> float:
@@ -66,12 +90,6 @@ class ExtraTreesSetting(TreeSetting):
     random_thresholds: bool = field(default=True, repr=False)
 
 
-def as_values(x: np.ndarray) -> np.ndarray:
-    """Features as trees read them: in single precision, so rounding noise never causes a split."""
-    largest = np.finfo(np.float32).max
-    return np.ascontiguousarray(x.clip(-largest, largest), np.float32)
-
-
 class Rows(NamedTuple):
     """Training rows, each with the place of its node in a list of nodes."""
 
@@ -81,24 +99,11 @@ class Rows(NamedTuple):
     weight: np.ndarray
 
 
-class Tally(NamedTuple):
-    """Row weights by sorted key; a key packs node, drawn feature, bin and label."""
-
-    keys: np.ndarray
-    weights: np.ndarray
+class Verdict(NamedTuple):
+    """A decision per tallied node, and the further cuts that the nodes still open need."""
 
-    @classmethod
-    def of(cls, keys: np.ndarray, weights: np.ndarray) -> "Tally":
-        if keys.max(initial=0) < 8 * len(keys):
-            totals = np.bincount(keys, weights)
-            present = np.flatnonzero(totals > 0)
-            return cls(present, totals[present])
-        present, place = np.unique(keys, return_inverse=True)
-        return cls(present, np.bincount(place, weights).astype(float, copy=False))
-
-    @classmethod
-    def merged(cls, tallies: Sequence["Tally"]) -> "Tally":
-        return cls.of(*map(np.concatenate, zip(*tallies))) if len(tallies) > 1 else tallies[0]
+    decisions: np.ndarray
+    finer_cuts: np.ndarray
 
 
 def route(
@@ -141,7 +146,7 @@ def impurity(n0: np.ndarray, n1: np.ndarray, criterion: str) -> np.ndarray:
     raise ValueError(f"Unknown criterion {criterion!r}.")
 
 
-class _Runs:
+class Runs:
     """The runs of equal values in a sorted array, for sums and minima within each run."""
 
     def __init__(self, values: np.ndarray):
@@ -156,17 +161,43 @@ class _Runs:
         sums = np.cumsum(values, axis=-1)
         return sums - self.spread(sums[..., self.first] - values[..., self.first])
 
+    def minimum(self, values: np.ndarray) -> np.ndarray:
+        return self.spread(np.minimum.reduceat(values, self.first))
+
     def place_of_minimum(self, values: np.ndarray) -> np.ndarray:
-        places = np.flatnonzero(values == self.spread(np.minimum.reduceat(values, self.first)))
+        places = np.flatnonzero(values == self.minimum(values))
         return places[np.searchsorted(places, self.first)]
 
 
+class Bars(NamedTuple):
+    """The occupied bins of all tallied slots, a slot being one drawn feature of one node.
+
+    Each bar offers a split: after its bin, or for a level, its bin against the rest. Counts have a
+    row per label: the bar's `own`, those `before` it, those `left` of the split and the node's
+    `total`. The `cost` is infinite unless the split is allowed and its feature `competes`.
+    """
+
+    first_key: np.ndarray
+    slot: np.ndarray
+    code: np.ndarray
+    feature: np.ndarray
+    by_node: Runs
+    own: np.ndarray
+    before: np.ndarray
+    left: np.ndarray
+    total: np.ndarray
+    competes: np.ndarray | bool
+    cost: np.ndarray
+
+
 @dataclass(frozen=True)
 class Splitter:
     """The rules by which one tree grows.
 
     All chance comes from each node's seed, which follows from its path. The tree is therefore the
     same however the rows are partitioned and wherever a node happens to be split.
+
+    `cuts` are the thresholds drawn for each slot; without them, rows come as bin numbers.
     """
 
     setting: TreeSetting
@@ -174,9 +205,13 @@ class Splitter:
     features: Sequence[int]
     class_weights: Sequence[float]
 
-    def keys_per_node(self, bins: Bins) -> int:
+    def width(self, bins: Bins, cuts: np.ndarray | None) -> int:
+        """The most bins that a slot has."""
+        return max(2, *self.n_levels) if self.setting.random_thresholds else bins.width
+
+    def keys_per_node(self, bins: Bins, cuts: np.ndarray | None) -> int:
         """How many tally keys a node has: one per slot, bin and label."""
-        return self._n_slots * bins.width * 2
+        return self._n_slots * self.width(bins, cuts) * 2
 
     def _n_competing(self, n_features: int) -> int:
         choices = {"sqrt": math.sqrt(n_features), "log2": math.log2(n_features), "all": n_features}
@@ -192,8 +227,14 @@ class Splitter:
         w0, w1 = self.class_weights
         return impurity(n0 * w0, n1 * w1, self.setting.criterion)
 
-    def _slot_features(self, nodes: np.ndarray) -> np.ndarray:
-        draws = scrambled(nodes["seed"][:, None], np.arange(len(self.features)) + 2)
+    def _cost(self, left: np.ndarray, total: np.ndarray) -> np.ndarray:
+        return self._impurity(*left) + self._impurity(*(total - left))
+
+    def _can_split(self, total: np.ndarray) -> np.ndarray:
+        return (total.sum(axis=0) >= self.setting.min_split) & total.all(axis=0)
+
+    def _slot_features(self, seeds: np.ndarray) -> np.ndarray:
+        draws = scrambled(seeds[:, None], np.arange(len(self.features)) + 2)
         return np.take(self.features, np.argsort(draws, axis=1)[:, : self._n_slots]).ravel()
 
     def _fraction(self, seeds: np.ndarray, purpose: np.ndarray) -> np.ndarray:
@@ -203,79 +244,119 @@ class Splitter:
         """The slots of each row's node, and the row's values of their features."""
         slots = rows.place * self._n_slots + np.arange(self._n_slots)[:, None]
         offsets = np.arange(len(rows.place)) * rows.values.shape[1]
-        return slots, rows.values.ravel()[offsets + self._slot_features(nodes)[slots]]
+        return slots, rows.values.ravel()[offsets + self._slot_features(nodes["seed"])[slots]]
 
-    def ranges(self, nodes: np.ndarray, rows: Rows) -> tuple[np.ndarray, np.ndarray]:
-        """The lowest and the highest value in each slot."""
+    def ranges(self, nodes: np.ndarray, rows: Rows) -> np.ndarray:
+        """The lowest value in each slot and, negated so that both merge alike, the highest."""
         slots, values = map(np.ravel, self._by_slot(nodes, rows))
-        low, high = np.full((2, len(nodes) * self._n_slots), [[np.inf], [-np.inf]], np.float32)
-        np.minimum.at(low, slots, values)
-        np.maximum.at(high, slots, values)
-        return low, high
+        lowest = np.full((2, len(nodes) * self._n_slots), np.inf, np.float32)
+        np.minimum.at(lowest[0], slots, values)
+        np.minimum.at(lowest[1], slots, -values)
+        return lowest
 
-    def draw_between(self, nodes: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    def draw_within(self, nodes: np.ndarray, ranges: np.ndarray) -> np.ndarray:
         """A uniform threshold within each slot's range; NaN for a slot of levels."""
-        features, (low, high) = self._slot_features(nodes), np.nan_to_num([low, high]).astype(float)
+        features = self._slot_features(nodes["seed"])
+        low, high = np.nan_to_num(ranges).astype(float) * [[1], [-1]]
         fraction = self._fraction(np.repeat(nodes["seed"], self._n_slots), features)
         return np.where(np.take(self.n_levels, features), np.nan, low + fraction * (high - low))
 
-    def tally(self, nodes: np.ndarray, rows: Rows, bins: Bins, drawn: np.ndarray | None) -> Tally:
-        """Count binned rows by slot, bin and label; or raw ones by side of a `drawn` threshold."""
-        keys, codes = self._by_slot(nodes, rows)
-        if drawn is not None:
-            codes = np.where(np.isnan(drawn)[keys], codes, codes > drawn[keys]).astype(np.int32)
-        keys *= bins.width
-        keys += codes
-        keys *= 2
-        keys += rows.label
-        return Tally.of(keys.ravel(), np.tile(rows.weight.astype(float), self._n_slots))
+    def tally(self, nodes: np.ndarray, rows: Rows, bins: Bins, cuts: np.ndarray | None) -> Tally:
+        """Count binned rows by slot, bin and label; or raw ones by side of a drawn threshold."""
+        slots, codes = self._by_slot(nodes, rows)
+        if cuts is not None:
+            values, codes = codes, codes > cuts[slots]
+            if any(self.n_levels):
+                codes = np.where(np.isnan(cuts)[slots], values, codes).astype(np.int32)
+        return Tally.of(*self._keyed(slots, codes, rows, self.width(bins, cuts)))
+
+    def _keyed(
+        self, slots: np.ndarray, codes: np.ndarray, rows: Rows, width: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Tally keys, which take the place of `slots`, and their weights."""
+        slots *= width
+        slots += codes
+        slots *= 2
+        slots += rows.label
+        return slots.ravel(), np.tile(rows.weight.astype(float), self._n_slots)
+
+    def heritable(self, nodes: np.ndarray, tally: Tally, bins: Bins) -> Tally:
+        """The tally of those nodes whose children would both draw the same features as they did."""
+        seeds = nodes["seed"], scrambled(nodes["seed"], 0), scrambled(nodes["seed"], 1)
+        drawn = np.sort([self._slot_features(each).reshape(len(nodes), -1) for each in seeds])
+        kept = (drawn == drawn[0]).all(axis=(0, 2))[tally.keys // self.keys_per_node(bins, None)]
+        return Tally(tally.keys[kept], tally.weights[kept])
+
+    def moved(
+        self, tally: Tally, nodes: np.ndarray, places: np.ndarray, heirs: np.ndarray, bins: Bins
+    ) -> Tally:
+        """Each node's tally as that of the heir at its entry of `places`, or dropped if that is -1.
+
+        A node and its heir must have drawn the same features, in whatever order.
+        """
+        slot, cell = np.divmod(tally.keys, 2 * bins.width)
+        heir, feature = places[slot // self._n_slots], self._slot_features(nodes["seed"])[slot]
+        slot_of = np.zeros((len(heirs), len(self.n_levels)), int)
+        new_slots = np.arange(len(heirs) * self._n_slots)
+        slot_of[new_slots // self._n_slots, self._slot_features(heirs["seed"])] = new_slots
+        kept = heir >= 0
+        keys = slot_of[heir[kept], feature[kept]] * 2 * bins.width + cell[kept]
+        return Tally.of(keys, tally.weights[kept])
 
     def decide(
-        self, nodes: np.ndarray, tally: Tally, bins: Bins, drawn: np.ndarray | None
-    ) -> np.ndarray:
-        """For each tallied node, its best allowed split, or the verdict that it is a leaf.
-
-        A slot is one drawn feature of one node. Each occupied bin of a slot offers a split: after
-        that bin, or for a level, that bin against the rest. Counts have one row per label.
-        """
+        self, nodes: np.ndarray, tally: Tally, bins: Bins, cuts: np.ndarray | None
+    ) -> Verdict:
+        """For each tallied node, its best allowed split, or that it is a leaf."""
+        bars = self._bars(nodes, tally, self.width(bins, cuts))
+        best = bars.by_node.place_of_minimum(bars.cost)
+        middle = (bars.code[best] + bars.code.take(best + 1, mode="clip") - 1) // 2
+        threshold = bins.cuts[bars.feature[best], middle] if cuts is None else cuts[bars.slot[best]]
+        return Verdict(self._decisions(nodes, bars, best, threshold), NO_CUTS)
+
+    def _bars(self, nodes: np.ndarray, tally: Tally, width: int) -> Bars:
         by_label = np.array([tally.weights * (tally.keys & 1 == label) for label in (0, 1)])
-        bin_starts = _Runs(tally.keys >> 1).first
-        own = np.add.reduceat(by_label, bin_starts, axis=1)
-        slot, code = np.divmod(tally.keys[bin_starts] >> 1, bins.width)
-        slots, node = _Runs(slot), slot // self._n_slots
-        feature, by_node = self._slot_features(nodes)[slot], _Runs(node)
+        first_key = Runs(tally.keys >> 1).first
+        own = np.add.reduceat(by_label, first_key, axis=1)
+        slot, code = np.divmod(tally.keys[first_key] >> 1, width)
+        slots, node = Runs(slot), slot // self._n_slots
+        feature, by_node = self._slot_features(nodes["seed"])[slot], Runs(node)
         is_level = np.greater(self.n_levels, 0)[feature]
 
         running = slots.running_sum(own)
         total = slots.spread(running[:, slots.last])
         left = np.where(is_level, total - own, running)
-        right = total - left
-        allowed = np.minimum(left[0] + left[1], right[0] + right[1]) >= self.setting.min_leaf
+        n_left, competes = left[0] + left[1], True
+        allowed = np.minimum(n_left, total[0] + total[1] - n_left) >= self.setting.min_leaf
         if self.setting.until_pure:
             # Every number and indicator competes by chance, and the luckiest usable one always.
             n_offered = int(np.maximum(self.n_levels, 1)[self.features].sum())
             offered = feature + len(self.n_levels) * code * is_level
             luck = self._fraction(nodes["seed"][node], offered)
-            luck[~allowed] = np.inf
-            luckiest = by_node.spread(luck[by_node.place_of_minimum(luck)])
-            allowed &= luck <= np.maximum(luckiest, self._n_competing(n_offered) / n_offered)
-        cost = self._impurity(*left) + self._impurity(*right)
-        cost[~allowed] = np.inf
-
-        best = by_node.place_of_minimum(cost)
-        before = self._impurity(*total[:, best])
-        is_split = cost[best] < (np.inf if self.setting.until_pure else before * (1 - 1e-12))
-        is_split &= (total[:, best].sum(axis=0) >= self.setting.min_split) & (before > 0)
-        middle = (code[best] + code.take(best + 1, mode="clip") - 1) // 2
-        cut = bins.cuts[feature[best], middle] if drawn is None else drawn[slot[best]]
+            luckiest = by_node.minimum(np.where(allowed, luck, np.inf))
+            competes = luck <= np.maximum(luckiest, self._n_competing(n_offered) / n_offered)
+        cost = self._cost(left, total)
+        cost[~(allowed & competes)] = np.inf
+        counts = own, running - own, left, total
+        return Bars(first_key, slot, code, feature, by_node, *counts, competes, cost)
+
+    def _decisions(
+        self, nodes: np.ndarray, bars: Bars, best: np.ndarray, threshold: np.ndarray
+    ) -> np.ndarray:
+        """Split each node as its `best` bar offers, if that is allowed and worth it."""
+        total, cost, code = bars.total[:, best], bars.cost[best], bars.code[best]
+        before, is_level = self._impurity(*total), np.greater(self.n_levels, 0)[bars.feature[best]]
+        needs_gain = not (self.setting.until_pure or self.setting.is_exact)
+        to_beat = before * (1 - 1e-12) if needs_gain else np.inf
+        is_split = self._can_split(total) & (cost < to_beat)
 
         decisions = np.empty(len(best), dtype=DECISION)
-        decisions["node"], decisions["feature"] = nodes["left"][node[best]], feature[best]
-        decisions["state"], decisions["is_level"] = np.where(is_split, SPLIT, LEAF), is_level[best]
-        decisions["threshold"] = np.select([~is_split, is_level[best]], [np.inf, code[best]], cut)
-        decisions["gain"] = np.where(is_split, (before - cost[best]).clip(min=0), 0)
-        decisions["n0"], decisions["n1"] = total[:, best]
-        decisions["left_n0"], decisions["left_n1"] = left[:, best]
+        decisions["node"] = nodes["left"][bars.slot[best] // self._n_slots]
+        decisions["feature"], decisions["is_level"] = bars.feature[best], is_level
+        decisions["state"] = np.where(is_split, SPLIT, LEAF)
+        decisions["threshold"] = np.select([~is_split, is_level], [np.inf, code], threshold)
+        decisions["gain"] = np.where(is_split, (before - cost).clip(min=0), 0)
+        decisions["n0"], decisions["n1"] = total
+        decisions["left_n0"], decisions["left_n1"] = bars.left[:, best]
         return decisions
 
     def apply(self, nodes: np.ndarray, decisions: np.ndarray) -> np.ndarray:
@@ -302,19 +383,21 @@ class Splitter:
 
     def finish(self, roots: np.ndarray, rows: Rows, bins: Bins) -> np.ndarray:
         """Grow small subtrees to the end from all their rows, whose places are among `roots`."""
-        nodes, (at, x, label, weight) = roots.copy(), rows
+        x = bins.decode(rows.values) if self.setting.is_binned else rows.values
+        return self._grown(roots, rows, x, bins)
+
+    def _grown(self, roots: np.ndarray, rows: Rows, x: np.ndarray, bins: Bins) -> np.ndarray:
+        """`finish`, with the rows as they are tallied and their values `x` as they are routed."""
+        nodes, (at, values, label, weight), active = roots.copy(), rows, np.arange(len(x))
         nodes["left"] = np.arange(len(roots))
-        if self.setting.until_pure:
-            bins = Bins.between_all_values(x, self.n_levels)
-        values, active = x if self.setting.random_thresholds else bins.encode(x), np.arange(len(x))
         while (is_open := nodes["state"] == OPEN).any():
             active, at = active[is_open[at]], at[is_open[at]]
             open_nodes, place, drawn = nodes[is_open], (np.cumsum(is_open) - 1)[at], None
             rows = Rows(place, values.take(active, axis=0), label[active], weight[active])
             if self.setting.random_thresholds:
-                drawn = self.draw_between(open_nodes, *self.ranges(open_nodes, rows))
+                drawn = self.draw_within(open_nodes, self.ranges(open_nodes, rows))
             tally = self.tally(open_nodes, rows, bins, drawn)
-            nodes = self.apply(nodes, self.decide(open_nodes, tally, bins, drawn))
+            nodes = self.apply(nodes, self.decide(open_nodes, tally, bins, drawn).decisions)
             at = route(nodes, x, at, active, stride=1)
         return nodes
 

@@ -1,7 +1,7 @@
 """Scoring rows with trees: the trees go to the rows, or, if too large, the rows to the trees."""
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import reduce
+from functools import cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -10,15 +10,10 @@ from pyspark.sql import functions as F
 
 from holdshort.cluster import checkpoint
 from holdshort.models.base import with_outputs
-from holdshort.models.tree_growth import (
-    Tree,
-    as_records,
-    each_part,
-    in_parts,
-    parts_schema,
-    shipped,
-)
-from holdshort.models.tree_nodes import NODE, OPEN, as_values, route
+from holdshort.models.tree_bins import as_values
+from holdshort.models.tree_frontier import Tree
+from holdshort.models.tree_growth import as_records, each_part, in_parts, parts_schema, shipped
+from holdshort.models.tree_nodes import NODE, OPEN, route
 from holdshort.operators.blocks import as_matrix, joined_up
 from holdshort.operators.joins import salted_join
 
@@ -32,10 +27,11 @@ def score_in_place(
     received = shipped(rows.sparkSession, trees)
 
     def mean_shares(fold: int, x: np.ndarray) -> np.ndarray:
-        x, totals = as_values(x), np.zeros((n_settings, len(x)))
+        values, totals = cache(partial(as_values, x)), np.zeros((n_settings, len(x)))
         for tree in received().values():
             if tree.fold == fold:
-                totals[tree.setting_no] += tree.splitter.votes(tree.nodes)[route(tree.nodes, x)]
+                leaves = route(tree.nodes, values(tree.splitter.setting.is_exact))
+                totals[tree.setting_no] += tree.splitter.votes(tree.nodes)[leaves]
         return totals.T.clip(max=1)
 
     return with_outputs(rows, features, mean_shares, n_settings)
@@ -71,13 +67,14 @@ def _shares(
     received = shipped(rows.sparkSession, crowns)
 
     def as_block(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        x = as_values(as_matrix(batch[name] for name in features))
+        x = as_matrix(batch[name] for name in features)
         return x, batch["_id"].to_numpy(), batch["fold"].to_numpy()
 
     def through_crowns(batches: Iterator[pa.RecordBatch], to_lots: bool) -> Iterator[tuple]:
-        for x, ids, folds in joined_up(map(as_block, batches)):
+        for matrix, ids, folds in joined_up(map(as_block, batches)):
+            values = cache(partial(as_values, matrix))
             for tree_no, tree in received().items():
-                mine = np.flatnonzero(folds == tree.fold)
+                x, mine = values(tree.splitter.setting.is_exact), np.flatnonzero(folds == tree.fold)
                 at = route(tree.nodes, x, rows=mine)
                 wanted = (tree.nodes["state"][at] == OPEN) == to_lots
                 yield tree_no, tree, at[wanted], x[mine[wanted]], ids[mine[wanted]]
@@ -94,7 +91,7 @@ def _shares(
         for tree_no, tree, at, x, ids in through_crowns(batches, to_lots=True):
             place, lot_of = np.searchsorted(tree.open_ids(), at), tree.lots(lot_rows)
             root = place - np.searchsorted(lot_of, lot_of[place])
-            yield in_parts(tree_no, lot_of[place], root=root, x=x, ids=ids)
+            yield in_parts(tree_no, lot_of[place], root=root, x=x.astype(float), ids=ids)
 
     def in_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A lot is sorted ahead of its visitors, which stream past it, however many they are."""
@@ -112,7 +109,7 @@ def _shares(
                     yield scored(tree, ids, tree.splitter.votes(leaves))
 
     deeper = (
-        rows.mapInArrow(visiting, parts_schema(root="long", x="float", ids="long"))
+        rows.mapInArrow(visiting, parts_schema(root="long", x="double", ids="long"))
         .unionByName(lots, allowMissingColumns=True)
         .repartition("tree_no", "part")
         .sortWithinPartitions("tree_no", "part", F.col("ids").isNotNull())

@@ -2,13 +2,13 @@
 
 MLlib has no extremely randomised trees, no least size for a split and no depth beyond 30. It takes
 its cut points from a sample, and reads the table anew for every fit. Here cut points come from all
-rows, and the trees of all folds and settings share their passes.
+rows, or every threshold is tried, and the trees of all folds and settings share their passes.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import cached_property, reduce
+from functools import cache, cached_property, partial, reduce
 from itertools import batched
 from typing import Self
 
@@ -20,17 +20,11 @@ from holdshort.cluster import small_table, task_count
 from holdshort.functions.scalars import DEFAULT_SEED
 from holdshort.models.base import ALL_ROWS, Models, TrainingSet, with_prediction
 from holdshort.models.draws import scrambled
-from holdshort.models.tree_bins import Bins, learn_bins
-from holdshort.models.tree_growth import (
-    CROWN,
-    LEAST_CROWN_DEPTH,
-    Block,
-    Tree,
-    as_records,
-    each_part,
-    grow,
-    lot_size,
-)
+from holdshort.models.tree_bins import Bins, as_values, learn_bins
+from holdshort.models.tree_exact import ExactSplitter
+from holdshort.models.tree_frontier import LEAST_CROWN_DEPTH, Tree
+from holdshort.models.tree_growth import CROWN, as_records, each_part, grow, lot_size
+from holdshort.models.tree_listing import listed_nodes
 from holdshort.models.tree_nodes import (
     NODE,
     OPEN,
@@ -39,7 +33,6 @@ from holdshort.models.tree_nodes import (
     ForestSetting,
     Splitter,
     TreeSetting,
-    as_values,
 )
 from holdshort.models.tree_scoring import score_by_shuffle, score_in_place
 from holdshort.operators.blocks import ROWS_PER_TASK, packed_blocks, places_by_value
@@ -75,6 +68,10 @@ _CROWN_BYTES_PER_LOT = 16 * NODE.itemsize
 _ROWS_PER_BLOCK = 30_000
 
 
+def _splitter(setting: TreeSetting, **rules: Sequence) -> Splitter:
+    return (ExactSplitter if setting.is_exact else Splitter)(setting, **rules)
+
+
 def _seedlings(
     data: TrainingSet, n_levels: list[int], settings: Sequence[TreeSetting], fold: int
 ) -> Iterator[Tree]:
@@ -84,15 +81,17 @@ def _seedlings(
             sizes = data.class_sizes(fold)
             class_weights = [sum(sizes) / (2 * max(size, 1)) for size in sizes]
         usable = [data.features.index(name) for name in setting.only_features or data.features]
-        splitter = Splitter(setting, n_levels, usable, class_weights)
+        rules = {"n_levels": n_levels, "features": usable, "class_weights": class_weights}
+        splitter = _splitter(setting, **rules)
         for seed in scrambled(np.array([DEFAULT_SEED]), np.arange(setting.n_trees)).view(np.int64):
             root = np.zeros(1, dtype=NODE)
             root["state"], root["threshold"], root["seed"] = OPEN, np.inf, seed
             yield Tree(fold, setting_no, splitter, root)
 
 
-def _block(x: np.ndarray, label: np.ndarray, trains: np.ndarray, copies: np.ndarray, ids) -> Block:
-    return Block(as_values(x), label.astype(np.int8), trains, copies, scrambled(ids, DEFAULT_SEED))
+def _block_arrays(exact: bool, x: np.ndarray, *vectors: np.ndarray) -> tuple[np.ndarray, ...]:
+    label, trains, copies, ids = vectors
+    return as_values(x, exact), label.astype(np.int8), trains, copies, scrambled(ids, DEFAULT_SEED)
 
 
 def _grafted(tree: Tree, lot_rows: int, subtrees: Mapping[int, np.ndarray]) -> Tree:
@@ -134,11 +133,16 @@ class Trees(Models):
         arrays = [data.features, "label", "trains", "copies", "row_id"]
         n_parts = task_count(rows.sparkSession, data.n_rows, ROWS_PER_TASK)
         key = F.xxhash64("row_id")
-        with packed_blocks(rows, arrays, key, n_parts, _block, _ROWS_PER_BLOCK) as blocks:
-            no_cuts = dict.fromkeys(folds, Bins([()] * len(n_levels), n_levels))
-            bins = learn_bins(blocks, folds, n_levels) if n_rows else no_cuts
-            groups = batched(enumerate(trees), at_a_time)
-            parts = [grow(blocks, dict(group), bins, lot_rows) for group in groups]
+        convert = partial(_block_arrays, any(setting.is_exact for setting in settings))
+        with packed_blocks(rows, arrays, key, n_parts, convert, _ROWS_PER_BLOCK) as blocks:
+            bins = cache(partial(learn_bins, blocks, folds, n_levels))
+            no_cuts = Bins([()] * len(n_levels), n_levels)
+            seedlings = [
+                replace(t, bins=bins(t.splitter.setting.max_bins)[t.fold] if n_rows else no_cuts)
+                for t in trees
+            ]
+            groups = batched(enumerate(seedlings), at_a_time)
+            parts = [grow(blocks, dict(group), lot_rows) for group in groups]
         return cls(data.features, trees, lot_rows, reduce(DataFrame.union, parts))
 
     @cached_property
@@ -156,7 +160,8 @@ class Trees(Models):
         n_settings = self.trees[-1].setting_no + 1
         if self.whole is not None:
             return with_prediction(score_in_place(rows, self.features, self.whole, n_settings))
-        scored = score_by_shuffle(rows, self.features, self._groups(), self.lot_rows, n_settings)
+        groups = ((crowns, parts.where(f"part != {CROWN}")) for crowns, parts in self._groups())
+        scored = score_by_shuffle(rows, self.features, groups, self.lot_rows, n_settings)
         return with_prediction(scored)
 
     def _groups(self) -> Iterator[tuple[dict[int, Tree], DataFrame]]:
@@ -166,7 +171,7 @@ class Trees(Models):
             parts = self.parts.where(F.col("tree_no").between(group[0], group[-1]))
             nodes = _collected(parts.where(is_crown))
             crowns = {no: replace(self.trees[no], nodes=nodes[no][CROWN]) for no in group}
-            yield crowns, parts.where(~is_crown)
+            yield crowns, parts
 
     def depth(self) -> int:
         """The greatest depth that any tree reaches."""
@@ -216,6 +221,15 @@ class Trees(Models):
             "*", "try_divide(2D * n_negative * n_positive, pow(n_negative + n_positive, 2)) AS gini"
         )
 
+    def all_nodes(self, names: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+        """Every node of every tree. Its `path` is T, then L or R for each step from the root.
+
+        Values up to the threshold go left. `names` may give a feature's indicators, or its name.
+        """
+        shown = [(names or {}).get(column, [column]) for column in self.features]
+        listed = [listed_nodes(*group, self.lot_rows, shown) for group in self._groups()]
+        return reduce(DataFrame.union, listed)
+
     def save(self, version: Version, name: str) -> None:
         version.write(name, self.parts)
         trees = [[tree.fold, tree.setting_no, asdict(tree.splitter)] for tree in self.trees]
@@ -225,7 +239,7 @@ class Trees(Models):
     def load(cls, version: Version, name: str) -> Self:
         notes, trees = version.notes[name], []
         for fold, setting_no, rules in notes["trees"]:
-            splitter = Splitter(**{**rules, "setting": TreeSetting(**rules["setting"])})
+            splitter = _splitter(**{**rules, "setting": TreeSetting(**rules["setting"])})
             trees.append(Tree(fold, setting_no, splitter))
         return cls(notes["features"], trees, notes["lot_rows"], version.read(name))
 
