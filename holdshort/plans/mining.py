@@ -1,24 +1,31 @@
 """Queries that bin the flights, mine delay rules from them and put the rules to use."""
 
 from collections.abc import Mapping
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdshort.cluster import checkpoint, scratch_path
+from holdshort.cluster import checkpoint, scratch_path, spread
 from holdshort.features import baskets
 from holdshort.features.baskets import FIXED_SCHEME, FLIGHT_BASKET, flight_baskets
+from holdshort.features.engineered import FeatureGroups, Preparation
+from holdshort.features.purchases import customer_baskets
+from holdshort.functions.scalars import recode
 from holdshort.jobs.rules import (
     N_HIGHEST_LIFT,
     compare_schemes,
     compare_thresholds,
     export_top_rules,
 )
+from holdshort.jobs.wide_rules import RuleLimits, mine_baskets, mine_labelled_table
 from holdshort.operators import rules
 from holdshort.operators.binning import BinLearner, Binning
 from holdshort.sources.tables import FLIGHT_FIELDS, LABEL, ROW_ID, read_table
 from holdshort.sources.versions import VersionedFolder
 
+_RULE_COLUMNS = ("rule", "consequent", "n_items", *rules.RULE_MEASURES)
+
 
 def _binned(flights: DataFrame, name_column: str, binnings: Mapping[str, Binning]) -> DataFrame:
     """One row per flight and named binning, describing the flight's bin."""
@@ -121,3 +128,25 @@ def rule_holdout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     first_reports = reports.where(f"NOT is_correction AND {LABEL} IN (0, 1)")
     new_flights = flight_baskets(first_reports.select("report_id", *FLIGHT_FIELDS).distinct())
     return rules.recheck_rules(new_flights, FLIGHT_BASKET, _mined_rules(spark, data_dir))
+
+
+def wide_class_rules_job(
+    spark: SparkSession, data_dir: str, limits: RuleLimits = RuleLimits()
+) -> DataFrame:
+    """Delay rules of up to ten items over all engineered features, airline and airports."""
+    flights, groups = read_table(spark, data_dir, "flights"), FeatureGroups()
+    categorical = [*groups.categorical, "airline", "airport_from", "airport_to"]
+    preparation = Preparation.fit(flights, [*groups.numeric, *categorical])
+    engineered = preparation.engineer_history(spread(flights))
+    rows = checkpoint(engineered.withColumn("Class", recode(LABEL, baskets.CLASS_NAMES)))
+    folder, classes = scratch_path(spark, "wide-rules"), FLIGHT_BASKET.classes
+    run = mine_labelled_table(rows, folder, "Class", groups.numeric, categorical, limits, classes)
+    return run.read("rules").select(*_RULE_COLUMNS)
+
+
+def basket_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which brands, types and sizes go together in the purchases of at least half the customers."""
+    tables = (spark.read.parquet(f"{data_dir}/{n}.parquet") for n in ("orders", "lineitem", "part"))
+    folder, limits = scratch_path(spark, "basket-rules"), RuleLimits(support=Fraction(1, 2))
+    run = mine_baskets(customer_baskets(*tables), folder, "items", limits)
+    return run.read("rules").select(*_RULE_COLUMNS)

@@ -182,3 +182,33 @@ SELECT rule, confidence, count(row_id) AS n_matched,
        n_correct * 100 >= 85 * nullif(n_matched, 0) AS still_holds
 FROM ({_rules(_baskets())}) LEFT JOIN reported ON list_has_all(items, left_side)
 GROUP BY rule, confidence"""
+
+# Every left side is grown one item at a time, with a bit for each customer who holds it.
+BASKET_RULES = """
+WITH RECURSIVE baskets AS MATERIALIZED (
+    SELECT o_custkey, list_distinct(flatten(
+        list(['Brand=' || p_brand, 'Type=' || p_type, 'Size=' || p_size])
+    )) AS items
+    FROM lineitem JOIN orders ON l_orderkey = o_orderkey JOIN part ON l_partkey = p_partkey
+    WHERE o_custkey IS NOT NULL
+    GROUP BY o_custkey
+), singles AS MATERIALIZED (
+    SELECT item, count(*) AS n,
+        string_agg(list_contains(items, item)::INT, '' ORDER BY o_custkey)::BIT AS buyers
+    FROM (SELECT DISTINCT unnest(items) AS item FROM baskets), baskets
+    GROUP BY item
+    HAVING 2 * bit_count(buyers) >= n
+), left_sides(items, holders) AS (
+    SELECT DISTINCT []::VARCHAR[], buyers | ~buyers FROM singles
+    UNION ALL
+    SELECT list_append(items, item), holders & buyers
+    FROM left_sides, singles
+    WHERE len(items) < 9 AND item > coalesce(items[-1], '') AND 2 * bit_count(holders & buyers) >= n
+)
+SELECT '{' || array_to_string(items, ',') || '} => {' || item || '}' AS rule, item AS consequent,
+    len(items)::INT AS n_items, bit_count(holders & buyers) AS rule_count,
+    rule_count / n AS support, rule_count / bit_count(holders) AS confidence,
+    bit_count(holders) / n AS coverage, confidence / (bit_count(buyers) / n) AS lift
+FROM left_sides, singles
+WHERE NOT list_contains(items, item)
+    AND 2 * rule_count >= n AND 100 * rule_count >= 85 * bit_count(holders)"""

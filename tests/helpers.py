@@ -28,10 +28,10 @@ def data_folder(scale: str) -> str:
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """Run DuckDB SQL over the flight tables in a folder."""
+    """Run DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 

@@ -62,12 +62,28 @@ def _odd_rows(n_flights: int) -> dict[str, list[dict]]:
             for i, t in enumerate([None, ",,,,,,,", '1e3,+.5,"7",NA,"",x,9999999999,1', "#,"], 1)
         ],
         "projection_planes": [{"plane_id": FIRST_ODD_ID, "u_flight": math.nan}],
+        "orders": [
+            {
+                "o_orderkey": -i,
+                "o_custkey": [-1, -2, -3, None][i % 4],
+                "o_totalprice": [math.nan, -0.5, 1e20, None, 7.0][i % 5],
+                "o_orderpriority": ['a, "b"', "NA", "two\nlines", " "][i % 4],
+                "o_orderstatus": ["", '"', None, "\u00e9"][i % 4],
+            }
+            for i in range(1, 200)
+        ],
+        "lineitem": [
+            {"l_orderkey": -order, "l_partkey": part}
+            for order, part in [(1, -1), (1, -1), (2, -2), (3, 1), (4, None), (4, -9), (900, 1)]
+        ],
+        "part": [{"p_partkey": -1}, {"p_partkey": -2, "p_brand": "a,{b}", "p_size": 0}],
     }
 
 
 def copy_with_odd_rows(source: str, target: Path) -> str:
     """Copy the tables and add the odd rows; one service then makes up a third of the flights."""
-    tables = {name: pq.read_table(f"{source}/{name}.parquet") for name in SCHEMAS}
+    names = [*SCHEMAS, "orders", "lineitem", "part"]
+    tables = {name: pq.read_table(f"{source}/{name}.parquet") for name in names}
     for name, rows in _odd_rows(len(tables["flights"])).items():
         added = pa.Table.from_pylist(rows, tables[name].schema)
         pq.write_table(pa.concat_tables([added, tables[name]]), target / f"{name}.parquet")
