@@ -4,14 +4,17 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdshort.operators.ordering import numbered
 from holdshort.operators.overview import class_balance, missing_values, preview_rows
 from holdshort.sources import files
-from holdshort.sources.deliveries import Deliveries, read_lines
+from holdshort.sources.any_csv import SOURCE_FILE, CsvFiles
+from holdshort.sources.deliveries import Deliveries, read_lines, read_once
 from holdshort.sources.tables import FLIGHT_FIELDS, LABEL, ROW_ID, SCHEMAS
 from holdshort.sources.versions import Version, VersionedFolder
 
+_CSV_ENDINGS = (".csv", ".csv.gz", ".csv.bz2")
 _STORED_PLACE = ("_metadata.file_path", "_metadata.row_index")
 
 
@@ -33,10 +36,10 @@ def store_deliveries(version: Version, source: DeliverySource) -> DataFrame:
 
 
 def store_records(version: Version, lines: DataFrame, by_header: bool = False) -> DataFrame:
-    """Parse the lines once, store `flights`, `quarantine` and `headers`, and return the flights."""
-    deliveries = Deliveries(lines)
-    records = deliveries.records(by_header).persist()
-    try:
+    """Read the files once, store `flights`, `quarantine` and `headers`, and return the flights."""
+    with read_once(lines) as cached:
+        deliveries = Deliveries(cached)
+        records = deliveries.records(by_header)
         version.write_all(
             {
                 "flights": records.where("status = 'ok'").select("file_name", *FLIGHT_FIELDS),
@@ -44,8 +47,6 @@ def store_records(version: Version, lines: DataFrame, by_header: bool = False) -
                 "headers": deliveries.header_report,
             }
         )
-    finally:
-        records.unpersist()
     return version.read("flights")
 
 
@@ -72,6 +73,42 @@ def load_deliveries(spark: SparkSession, source: DeliverySource, output_folder:
     return version
 
 
+def load_any_csv(spark: SparkSession, folder: str, output_folder: str) -> Version:
+    """Load CSV files with any headers, and no schema, as the typed table `records`.
+
+    A record with more or fewer fields than its header goes to `quarantine`. The report under
+    `load_report/` has the rows per file, the columns with their types and missing values, and the
+    first rows. A rerun publishes a complete version of its own.
+    """
+    with VersionedFolder(spark, output_folder).publish() as version:
+        with read_once(read_lines(spark.read, folder)) as lines:
+            found = CsvFiles(lines)
+            version.write_all({"records": found.table, "quarantine": found.quarantine})
+        records = version.read("records")
+        verdicts = records.selectExpr(f"{SOURCE_FILE} AS file_name", "true AS is_kept").union(
+            version.read("quarantine").selectExpr("file_name", "false")
+        )
+        counts = "count_if(is_kept) AS n_rows", "count_if(NOT is_kept) AS n_quarantined"
+        place = records.metadataColumn("_metadata")
+        version.write_all(
+            {
+                "load_report/files": verdicts.groupBy("file_name").agg(*map(F.expr, counts)),
+                "load_report/columns": found.column_report,
+                "load_report/first_rows": preview_rows(
+                    records, [SOURCE_FILE, place["file_path"], place["row_index"]]
+                ),
+            }
+        )
+    return version
+
+
+def read_any_table(spark: SparkSession, path: str, output_folder: str) -> DataFrame:
+    """A Parquet table, or CSV files of any columns, which are loaded into `output_folder` first."""
+    if files.first_data_file(spark, path).endswith(_CSV_ENDINGS):
+        return load_any_csv(spark, path, output_folder).read("records").drop(SOURCE_FILE)
+    return spark.read.parquet(path)
+
+
 def read_flights(version: Version, source: FlightSource) -> DataFrame:
     """A job's flights, from a DataFrame, a Parquet table, or a CSV file or folder.
 
@@ -84,7 +121,7 @@ def read_flights(version: Version, source: FlightSource) -> DataFrame:
     if isinstance(source, ByHeader):
         return _with_row_ids(store_deliveries(version, source))
     spark = version.spark
-    if not files.first_data_file(spark, source).endswith((".csv", ".csv.gz", ".csv.bz2")):
+    if not files.first_data_file(spark, source).endswith(_CSV_ENDINGS):
         return spark.read.schema(SCHEMAS["flights"]).parquet(source)
     header = spark.read.text(source, recursiveFileLookup=True).first()
     if header and header.value.lstrip('"').startswith(ROW_ID):

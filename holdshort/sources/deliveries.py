@@ -5,6 +5,11 @@ every line, and `from_csv` cuts them into the declared fields. Files stay splitt
 line cannot affect its neighbours.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -15,6 +20,8 @@ from holdshort.sources.tables import FLIGHT_FIELDS
 # The first line of a delivery, and the ways in which deliveries write a missing value.
 HEADER = "Flight,Time,Length,Airline,AirportFrom,AirportTo,DayOfWeek,Class"
 NULL_MARKERS = ("", "NA")
+# The types that a field can be found to have, each holding all values of the one before.
+FIELD_TYPES = ("bigint", "double", "string")
 
 _DECIMAL = r"r'\A[+-]?([0-9]++(\.[0-9]*+)?|\.[0-9]++)([eE][+-]?[0-9]++)?\z'"
 _INTEGER = r"r'\A[+-]?[0-9]++\z'"
@@ -48,16 +55,44 @@ def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
     )
 
 
+def with_header_flag(lines: DataFrame) -> DataFrame:
+    """A batch of `read_lines` with `is_header`, which marks the first physical line of each file.
+
+    A task reads each piece of a file from its start, so that line is the one at which the task
+    enters a file's first piece. The flag is thus the same however files are dealt to tasks.
+    """
+    if "is_header" in lines.columns:
+        return lines
+
+    @F.arrow_udf("boolean")
+    def differs_from_last(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last = None
+        for batch in batches:
+            pieces = batch.to_numpy()
+            yield pa.array(np.append(pieces[0] != last, pieces[1:] != pieces[:-1]))
+            last = pieces[-1]
+
+    enters_piece = differs_from_last.asNondeterministic()(F.xxhash64("file_path", "block_start"))
+    return lines.withColumn("is_header", enters_piece & (F.col("block_start") == 0))
+
+
+@contextmanager
+def read_once(lines: DataFrame) -> Iterator[DataFrame]:
+    """The lines `with_header_flag`, cached for the duration of the context."""
+    cached = with_header_flag(lines).persist()
+    try:
+        yield cached
+    finally:
+        cached.unpersist()
+
+
 class Deliveries:
     """A batch of `read_lines`, in which the first physical line of each file is its header."""
 
     def __init__(self, lines: DataFrame):
-        # The same files are always cut into the same tasks, so every scan gives the same numbers.
-        self._lines = lines.withColumn("line_id", F.monotonically_increasing_id())
-        firsts = self._lines.where("block_start = 0").groupBy("file_path", "file_name")
-        headers = firsts.agg(
-            F.min("line_id").alias("header_id"), F.min_by("line_text", "line_id").alias("header")
-        )
+        flagged = with_header_flag(lines)
+        self._lines = flagged.where("NOT is_header")
+        headers = flagged.where("is_header").withColumnRenamed("line_text", "header")
         self._headers = Lookup.of(headers.withColumns(_header_findings(F.col("header"))))
 
     def header_report(self) -> DataFrame:
@@ -71,12 +106,11 @@ class Deliveries:
         By name, other columns are ignored. A record is 'bad_header' unless its header holds each
         name exactly once, and 'bad_shape' if it has not as many fields as the header.
         """
-        needed = "file_path", "header_id", "places", "n_columns"
-        headers = self._headers.view(lambda table: table.select(*needed))
-        lines = headers.attach(self._lines, ["file_path"], "line_id").where("line_id != header_id")
         if not by_header:
-            return parse_records(lines)
-        cut = lines.withColumn("written", F.explode(F.array(_written_fields(F.col("line_text")))))
+            return parse_records(self._lines)
+        headers = self._headers.view(lambda table: table.select("file_path", "places", "n_columns"))
+        lines = headers.attach(self._lines, ["file_path"], "block_start")
+        cut = lines.withColumn("written", F.explode(F.array(written_fields(F.col("line_text")))))
         fault = (
             "CASE WHEN places IS NULL THEN 'bad_header'"
             " WHEN size(written) != n_columns THEN 'bad_shape' END"
@@ -85,7 +119,7 @@ class Deliveries:
         return parse_records(cut, in_usual_order, fault)
 
 
-def _written_fields(line: Column) -> Column:
+def written_fields(line: Column) -> Column:
     """A line's fields with their quotes, of which one that was left open is closed."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
     return F.transform(fields, lambda field: F.regexp_replace(field, rf"\A{_QUOTED}\z", '$0"'))
@@ -95,7 +129,7 @@ def _header_findings(header: Column) -> dict[str, Column]:
     def unquoted(field: Column) -> Column:
         return F.regexp_replace(field, r'(?s)\A"(.*)"\z', "$1")
 
-    names, wanted = F.transform(_written_fields(header), unquoted), F.lit(HEADER.split(","))
+    names, wanted = F.transform(written_fields(header), unquoted), F.lit(HEADER.split(","))
 
     def times(name: Column) -> Column:
         return F.size(names) - F.size(F.array_remove(names, name))
@@ -157,6 +191,14 @@ def parse_records(
     )
 
 
+def type_width(text: str) -> str:
+    """SQL for the place in FIELD_TYPES of the narrowest type that holds a non-null text."""
+    return (
+        f"CASE WHEN {text} RLIKE {_BIGINT} THEN 0 WHEN {text} RLIKE {_DECIMAL} THEN 1"
+        f" WHEN {text} IS NOT NULL THEN 2 END"
+    )
+
+
 def infer_field_types(lines: DataFrame) -> DataFrame:
     """Per file and field, the narrowest of bigint, double and string that holds all its values.
 
@@ -164,13 +206,9 @@ def infer_field_types(lines: DataFrame) -> DataFrame:
     """
 
     def described(number: int, name: str) -> str:
-        width = (
-            f"CASE WHEN {name} RLIKE {_BIGINT} THEN 0 WHEN {name} RLIKE {_DECIMAL} THEN 1"
-            f" WHEN {name} IS NOT NULL THEN 2 END"
-        )
         return (
             f"named_struct('field_no', {number},"
-            f" 'inferred_type', get(array('bigint', 'double', 'string'), max({width})),"
+            f" 'inferred_type', get(array{FIELD_TYPES!r}, max({type_width(name)})),"
             f" 'n_values', count({name}), 'n_null', count(has_all_fields) - count({name}))"
         )
 

@@ -1,6 +1,7 @@
 import csv
 import io
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -49,6 +50,20 @@ def test_a_file_read_by_several_tasks_loses_only_its_header(spark, tmp_path):
         assert_rows(parsed.select("flight"), zip(map(float, range(1000))))
 
 
+@pytest.mark.parametrize("by_header", [False, True])
+def test_headers_are_skipped_even_if_the_cluster_is_resized_midway(spark, tmp_path, by_header):
+    for i in range(12):
+        write_delivery(tmp_path / f"{i}.csv", [f"{i},2,3,A,B,C,4,1"] * (i + 1))
+    with session_setting(spark, "spark.sql.leafNodeDefaultParallelism", "4"):
+        deliveries = Deliveries(read_lines(spark.read, str(tmp_path)))
+    with (
+        session_setting(spark, "spark.sql.leafNodeDefaultParallelism", "3"),
+        session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "3"),
+    ):
+        expected = [("ok", float(i)) for i in range(12) for _ in range(i + 1)]
+        assert_rows(deliveries.records(by_header).select("status", "flight"), expected)
+
+
 def test_no_record_is_lost_in_a_batch_or_a_stream(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
