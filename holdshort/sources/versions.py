@@ -42,9 +42,11 @@ class Version:
     tables: dict = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
-    def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def write(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, **options: object
+    ) -> DataFrame:
         """Store a Parquet table and return it as stored."""
-        rows.write.parquet(f"{self.path}/{name}", partitionBy=partition_by)
+        rows.write.options(**options).parquet(f"{self.path}/{name}", partitionBy=partition_by)
         self.tables[name] = {"format": "parquet", "schema": rows.schema.jsonValue()}
         return self.read(name)
 

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from holdshort.functions.scalars import is_binary
 from holdshort.operators.joins import Lookup
 from holdshort.operators.metrics import CONFUSION_CELLS, confusion_counts, with_quality
+from holdshort.sources.hashed_table import HashedTable
 from holdshort.sources.keyed_table import RunningTotals
 from holdshort.sources.tables import LABEL, ROW_ID
 from holdshort.streaming.running import Pace
@@ -24,11 +25,15 @@ def _covers_ids_of(batch: DataFrame) -> Column:
 
 
 class ModelMonitor:
-    """Checks forecasts against the outcomes in a static flight table."""
+    """Checks forecasts against the outcomes in a static flight table.
 
-    def __init__(self, flights: DataFrame, output_folder: str):
-        self._spark, self._output_folder = flights.sparkSession, output_folder
-        self._outcomes = flights.where(is_binary(LABEL)).selectExpr(ROW_ID, f"{LABEL} AS label")
+    If the forecasts' ids are scattered, only a `HashedTable` spares a batch reading all flights.
+    """
+
+    def __init__(self, flights: DataFrame | HashedTable, output_folder: str):
+        self._flights, self._output_folder = flights, output_folder
+        self._is_hashed = isinstance(flights, HashedTable)
+        self._spark = flights.version.spark if self._is_hashed else flights.sparkSession
         self._metrics = RunningTotals(
             self._spark, f"{output_folder}/daily_metrics", _KEYS, with_quality
         )
@@ -42,7 +47,7 @@ class ModelMonitor:
         """Add one batch, unless it has been added already.
 
         Repeated forecasts are counted before the join, so no flight is a hot key. A small batch is
-        sent to the flights, of which only the stretches of ids that it names are scanned.
+        sent to the flights, of which only the parts that can hold its ids are scanned.
         """
         batch = Lookup.of(
             forecasts.where(is_binary("prediction"))
@@ -51,8 +56,12 @@ class ModelMonitor:
             .groupBy(ROW_ID, *_KEYS, "prediction")
             .count()
         )
-        named = self._outcomes.where(_covers_ids_of(batch.table))
-        cases = named.join(batch.hinted(batch.table), ROW_ID)
+        if self._is_hashed:
+            named = self._flights.scan(batch.table)
+        else:
+            named = self._flights.where(_covers_ids_of(batch.table))
+        outcomes = named.where(is_binary(LABEL)).selectExpr(ROW_ID, f"{LABEL} AS label")
+        cases = outcomes.join(batch.hinted(batch.table), ROW_ID)
         self._metrics.add(confusion_counts(cases, _KEYS, weight="count"), batch_no)
 
     def read(self) -> DataFrame:
