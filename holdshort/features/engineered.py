@@ -29,6 +29,11 @@ INTERACTIONS = {
     "time_length": ("time_decimal", "duration", 100),
 }
 
+# The engineered columns that are computed from others. Midnight may have no time of day.
+FORMULAS = {name: f"{a} * {b} / {scale}" for name, (a, b, scale) in INTERACTIONS.items()} | {
+    "time_of_day": "IF(dep_hour = 0, nvl(time_of_day, 'Unnamed'), time_of_day)"
+}
+
 # A compact, fixed choice of features for models that are trained without a selection step.
 CORE_FEATURES = (
     "dep_time",
@@ -141,9 +146,7 @@ class Preparation:
         rows = fill_missing(rows, self.fills)
         if encoded := _encodings_behind(self.columns):
             rows = self.encoding.apply(rows, categories(encoded), id_column)
-        formulas = {name: f"{a} * {b} / {scale}" for name, (a, b, scale) in INTERACTIONS.items()}
-        formulas["is_common_route"] = f"int(route_rows >= {self.common_route_size})"
-        formulas["time_of_day"] = "IF(dep_hour = 0, nvl(time_of_day, 'Unnamed'), time_of_day)"
+        formulas = FORMULAS | {"is_common_route": f"int(route_rows >= {self.common_route_size})"}
         return with_clock_features(rows, encoding=self.clock_encoding).selectExpr(
             id_column, *keep, *[f"{formulas.get(name, name)} AS {name}" for name in self.columns]
         )

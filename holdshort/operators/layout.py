@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.cluster import concurrently
-from holdshort.functions.scalars import quoted, sql_double
+from holdshort.functions.scalars import finite, quoted, sql_double
 from holdshort.operators.categories import category_values
 from holdshort.operators.joins import Lookup
 from holdshort.operators.ordering import numbered
@@ -75,19 +76,19 @@ def _listed_moments(
             F.max(value).alias("high"),
         )
 
-    of_numbers = (
-        rows.groupBy(label)
-        .agg(F.array(*map(moments, numeric)).alias("moments"))
-        .selectExpr(quoted(label), "inline(moments)", "'' AS level")
-    )
-    combinations = rows.groupBy(label, *categorical).count()
-    of_indicators = (
-        _indicators(combinations, categorical, [label, "count"])
-        .groupBy(label, "column_name", "level")
-        .agg(F.expr("sum(count) AS listed"))
-        .selectExpr("*", "1D AS average", "0D AS spread", "1D AS low", "1D AS high")
-    )
-    return of_numbers.unionByName(of_indicators)
+    parts = []
+    if numeric:
+        of_numbers = rows.groupBy(label).agg(F.array(*map(moments, numeric)).alias("moments"))
+        parts.append(of_numbers.selectExpr(quoted(label), "inline(moments)", "'' AS level"))
+    if categorical:
+        combinations = rows.groupBy(label, *categorical).count()
+        parts.append(
+            _indicators(combinations, categorical, [label, "count"])
+            .groupBy(label, "column_name", "level")
+            .agg(F.expr("sum(count) AS listed"))
+            .selectExpr("*", "1D AS average", "0D AS spread", "1D AS low", "1D AS high")
+        )
+    return reduce(DataFrame.unionByName, parts)
 
 
 @dataclass(frozen=True)
@@ -153,6 +154,31 @@ class FeatureLayout:
             "value / divisor AS value" if scaled else "value",
         )
 
+    def with_indicators(self, rows: DataFrame, id_column: str) -> DataFrame:
+        """Add `_indicators`: per categorical column, the feature_index and divisor of its level.
+
+        The entry of an unseen or missing level is null.
+        """
+        names = [f"_indicator{i}" for i in range(len(self.categorical))]
+        for column, name in zip(self.categorical, names):
+            levels = self.features.table.where(F.col("column_name") == column).selectExpr(
+                "level AS _level", f"struct(feature_index, divisor) AS {name}"
+            )
+            keyed = rows.withColumn("_level", F.col(column).cast("string"))
+            rows = Lookup(levels, self.features.n_bytes).attach(keyed, ["_level"], id_column)
+        indicators = F.array(*names).cast("array<struct<feature_index int, divisor double>>")
+        return rows.withColumn("_indicators", indicators).drop("_level", *names)
+
+    def with_sparse_row(self, rows: DataFrame, id_column: str) -> DataFrame:
+        """Add the unscaled matrix row as `_indices` and `_values`; a null number counts as 0."""
+        numbers = F.array(*(F.coalesce(finite(column), F.lit(0.0)) for column in self.numeric))
+        ones = F.array_compact("_indicators.feature_index")
+        listed = {
+            "_indices": F.concat(F.lit(list(range(len(self.numeric)))), ones),
+            "_values": F.concat(numbers, F.array_repeat(F.lit(1.0), F.size(ones))),
+        }
+        return self.with_indicators(rows, id_column).withColumns(listed).drop("_indicators")
+
     def model_features(self, names: Sequence[str] | None = None) -> list[Feature]:
         """The named features, or all, in matrix order."""
         table = self.features.table

@@ -2,10 +2,12 @@
 
 from functools import reduce
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdshort.cluster import scratch_path
+from holdshort.cluster import scratch_path, spread
 from holdshort.features.engineered import (
     ENCODED,
     FeatureGroups,
@@ -14,14 +16,17 @@ from holdshort.features.engineered import (
     core_matrix,
     labelled_history,
 )
+from holdshort.features.pipelines import engineered_pipeline
 from holdshort.features.plain import PlainFeatures
 from holdshort.features.selected import FeatureCandidates
 from holdshort.functions.clock import CLOCK_ENCODINGS, with_clock_features
+from holdshort.functions.scalars import is_binary
 from holdshort.operators.folds import ordered_folds
 from holdshort.operators.imputation import fill_missing, learn_fill_values
 from holdshort.operators.target_encoding import TargetEncoding, encode_out_of_fold
 from holdshort.sources.tables import ATTRIBUTES, LABEL, ROW_ID, in_flight_terms, read_table
 from holdshort.sources.versions import VersionedFolder
+from holdshort.stages.vectors import feature_names
 
 _CATEGORY_COLUMNS = ("flight", "airline", "airport_from", "airport_to")
 
@@ -70,6 +75,17 @@ def scaled_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return candidates.layout.entries(candidates.engineered, ROW_ID, scaled=True).where("value != 0")
 
 
+def pipeline_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`scaled_feature_matrix` as read from the vectors of a saved and reloaded ML pipeline."""
+    flights, path = read_table(spark, data_dir, "flights"), scratch_path(spark, "pipeline")
+    engineered_pipeline().fit(flights).save(path)
+    vectors = PipelineModel.load(path).transform(spread(flights).where(is_binary(LABEL)))
+    entry = F.posexplode(vector_to_array("features")).alias("feature_index", "value")
+    name = F.get(F.lit(feature_names(vectors)).cast("array<string>"), "feature_index")
+    entries = vectors.select(ROW_ID, entry).where("value != 0")
+    return entries.select(ROW_ID, name.alias("feature"), "feature_index", "value")
+
+
 def core_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compact training matrix: eight features at unit variance, with the label."""
     matrix, _ = core_matrix(read_table(spark, data_dir, "flights"))

@@ -2,25 +2,31 @@
 
 from collections.abc import Callable
 
+from pyspark.ml.classification import NaiveBayes as MLlibNaiveBayes
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdshort.cluster import scratch_path, small_table
 from holdshort.features.engineered import CORE_FEATURES, core_matrix
+from holdshort.features.pipelines import engineered_pipeline
 from holdshort.functions.scalars import is_binary
 from holdshort.jobs.classification import write_evaluation
+from holdshort.jobs.pipeline_search import PIPELINE_TRIAL_SCHEMA, search_pipeline
+from holdshort.jobs.presets import SMALL_NETWORK
 from holdshort.jobs.scoring import (
     DelayModel,
     cross_validate_refitted,
     score_schedule,
     train_calibrated_svm,
     train_model,
+    train_network,
 )
 from holdshort.jobs.tuning import search_trees_at_random, tune_on_core_features
 from holdshort.models.base import ALL_ROWS, Models, Setting, TrainingSet, training_bit
 from holdshort.models.knn import NEIGHBOR_GRID, NearestNeighbors
 from holdshort.models.mllib import BoostingSetting, MLlibModels
 from holdshort.models.naive_bayes import SMOOTHING_GRID, NaiveBayes, Smoothing
+from holdshort.models.network import WEIGHT_SCHEMA, NetworkSetting
 from holdshort.models.search import Search, TooFewRows, Trial
 from holdshort.models.svm import SupportVectorMachines, SvmSetting
 from holdshort.models.tree_nodes import ExtraTreesSetting, TreeSetting
@@ -101,6 +107,17 @@ def linear_svm_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, terms, "term string, weight double, objective double")
 
 
+def neural_network_fit(
+    spark: SparkSession, data_dir: str, setting: NetworkSetting = SMALL_NETWORK
+) -> DataFrame:
+    """The weights of one network trained on all history; none unless both labels occur."""
+    flights, folder = read_table(spark, data_dir, "flights"), scratch_path(spark, "network")
+    try:
+        return train_network(spark, flights, folder, setting).read("weights")
+    except TooFewRows:
+        return small_table(spark, [], WEIGHT_SCHEMA)
+
+
 def kernel_svm_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flight's margin under a radial support vector classifier that never saw fold 0."""
     setting = SvmSetting("radial", gamma="auto")
@@ -158,6 +175,17 @@ def naive_bayes_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return _trial_table(spark, search, lambda trial: (trial.setting.exponent,), "exponent int")
 
 
+def pipeline_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score of each encoding smoothing, by MLlib's cross-validation of the whole pipeline."""
+    flights, folder = read_table(spark, data_dir, "flights"), scratch_path(spark, "pipeline-search")
+    classifier, choices = MLlibNaiveBayes(modelType="gaussian"), {"priorShare": (0.001, 0.01)}
+    try:
+        run = search_pipeline(spark, flights, folder, engineered_pipeline(), classifier, choices)
+    except TooFewRows:
+        return small_table(spark, [], PIPELINE_TRIAL_SCHEMA)
+    return run.read("trials")
+
+
 def knn_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated score of each metric, k and weighting on the raw numeric columns."""
     points = labelled_points(spark, data_dir)
