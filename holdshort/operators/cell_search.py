@@ -52,14 +52,15 @@ class CellSearch:
         return queries.append_column("neighbors", found).filter(np.diff(found.offsets) > 0)
 
     def _search(self, queries: pa.Table, candidates: pa.Table) -> tuple[pa.ListArray, np.ndarray]:
-        """The neighbour lists, and each query's distance to its k-th: infinite if it has fewer."""
+        """The neighbour lists, and each query's distance to its k-th, or else its radius."""
         candidates = candidates.sort_by(self.carry[0])
         best = self._nearest(queries, candidates)
         is_found = np.isfinite(best.real)
         chosen = candidates.select(self.carry).take(best.imag[is_found].astype(np.int64))
         fields = [pa.array(best.real[is_found]), *(c.combine_chunks() for c in chosen.columns)]
         found = pa.StructArray.from_arrays(fields, ["distance", *self.carry])
-        return as_lists(is_found.sum(axis=1), found), best.real[:, -1].copy()
+        radius = np.minimum(best.real[:, -1], queries["_radius"].to_numpy())
+        return as_lists(is_found.sum(axis=1), found), radius
 
     def _nearest(self, queries: pa.Table, candidates: pa.Table) -> np.ndarray:
         """Each query's k best as distance + i * place, since complex numbers sort by both parts."""

@@ -49,6 +49,7 @@ def nearest_neighbors(
     metrics: Sequence[str] = ("euclidean",),
     mask: str | None = None,
     slack: float = 0.0,
+    within: str | None = None,
 ) -> DataFrame:
     """Every query row once per `metric`, with `neighbors`: its k nearest candidates, nearest first.
 
@@ -57,23 +58,25 @@ def nearest_neighbors(
 
     With `mask`, an integer column on both sides, a candidate counts only for queries with which it
     shares a bit. A positive `slack` trades accuracy for speed (Arya et al., 1998): every returned
-    distance is then at most 1 + slack times the true one of its rank.
+    distance is then at most 1 + slack times the true one of its rank. With `within`, a column of
+    the queries, only candidates up to that distance count.
     """
     spark = queries.sparkSession
     position = [*coordinates, mask] if mask else list(coordinates)
+    question = [*position, within] if within else position
     described = candidates.select(*dict.fromkeys([*carry, *position]))
     points = checkpoint(top_per_group(described, position, carry[:1], k).drop("rank"))
     n_points = points.count()
     cells = Cells.fit(points, coordinates, carry[0], n_points)
     with_mask = f"bigint({quoted(mask) if mask else 1}) AS _mask"
-    sides = [side.selectExpr("*", with_mask) for side in (points, queries[position].distinct())]
+    sides = [side.selectExpr("*", with_mask) for side in (points, queries[question].distinct())]
     points, asked = concurrently(spark, [partial(cells.locate, side) for side in sides])
 
     powers = [F.lit(part) for metric in metrics for part in (metric, metric_power(metric))]
     asked = asked.select(
         "*",
         F.stack(F.lit(len(metrics)), *powers).alias("metric", "_power"),
-        F.expr("double('inf') AS _radius"),
+        (F.col(within) if within else F.lit(math.inf)).alias("_radius"),
     )
     search = CellSearch(list(coordinates), list(carry), k, slack, cells.tree)
     neighbor = f"struct<distance double, {points.select(*carry).schema.toNullable().toDDL()}>"
@@ -86,11 +89,11 @@ def nearest_neighbors(
     merged = (
         at_home.where("size(_beyond) > 0")
         .unionByName(away, allowMissingColumns=True)
-        .groupBy(*position, "metric")
+        .groupBy(*question, "metric")
         .agg(F.expr(f"slice(sort_array(flatten(collect_list(neighbors))), 1, {k}) AS neighbors"))
     )
     answers = at_home.where("size(_beyond) = 0").select(*merged.columns).union(merged)
-    answered = salted_join(queries, answers, position, spread_by=queries.columns[0])
+    answered = salted_join(queries, answers, question, spread_by=queries.columns[0])
     return answered.select(*queries.columns, "metric", "neighbors")
 
 
