@@ -7,22 +7,30 @@ from dataclasses import replace
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import NumericType
 
 from holdshort.features.engineered import FeatureGroups
 from holdshort.features.selected import FULL_DEPTH_FOREST, N_SELECTED, RANKING_FOREST
 from holdshort.functions.clock import CLOCK_ENCODINGS
 from holdshort.jobs import classification, presets, scoring, selectors
-from holdshort.jobs.load import ByHeader, load_deliveries
+from holdshort.jobs.components import decompose_flights, decompose_table
+from holdshort.jobs.load import ByHeader, load_any_csv, load_deliveries, read_any_table
+from holdshort.jobs.lookup import look_up_flights, store_flights
 from holdshort.jobs.model_selection import select_model
 from holdshort.jobs.profile import profile_deliveries
 from holdshort.jobs.refitted_search import FEATURE_COUNTS, SMOOTHING_BASES, search_refitted
 from holdshort.jobs.rules import CONFIDENCES, SUPPORTS, compare_thresholds, mine_deliveries
 from holdshort.jobs.tuning import search_trees_at_random
 from holdshort.jobs.upkeep import StoredEncodings
+from holdshort.jobs.wide_rules import RuleLimits, mine_baskets, mine_labelled_table
+from holdshort.models.network import NetworkSetting
+from holdshort.models.tree_bins import DEFAULT_BINS
 from holdshort.models.tree_nodes import ForestSetting
+from holdshort.operators.itemsets import MINERS
 from holdshort.operators.rules import MIN_CONFIDENCE, MIN_SUPPORT
 from holdshort.session import build_session
 from holdshort.sources.flight_store import FlightStore
+from holdshort.sources.hashed_table import HashedTable
 from holdshort.sources.tables import SCHEMAS
 from holdshort.sources.versions import Version, VersionedFolder
 from holdshort.streaming.csv_ingest import CsvIngest
@@ -34,8 +42,10 @@ from holdshort.streaming.running import Pace
 
 Options = argparse.Namespace
 
+_ANY_TABLE = "any Parquet table, or CSV files with headers"
 _BY_HEADER = "find the columns of CSV deliveries by name, not by position"
 _CSV_FOLDER = "folder of CSV deliveries"
+_EXACT = "let trees try every threshold, as single ones of unlimited depth do by default"
 _FLIGHTS = "the flights, as a Parquet table or a CSV file or folder"
 
 
@@ -48,13 +58,17 @@ def _plain_job(job: Callable[..., Version], *passed_on: str) -> Callable:
     return lambda spark, options: job(spark, *(getattr(options, name) for name in names))
 
 
-def _classify(spark: SparkSession, options: Options) -> Version:
+def _contenders(options: Options, names: Sequence[str]) -> presets.Contenders:
     preset = presets.FULL if options.full else presets.QUICK
+    return {name: preset[name].with_thresholds(options.exact, options.max_bins) for name in names}
+
+
+def _classify(spark: SparkSession, options: Options) -> Version:
     return classification.classify(
         spark,
         options.input,
         options.output,
-        {name: preset[name] for name in options.models},
+        _contenders(options, options.models),
         n_features=options.features or None,
         groups=FeatureGroups(
             options.routes, options.clock, options.interactions, options.times_as, options.smoothing
@@ -70,13 +84,12 @@ def _ranking_forest(options: Options) -> ForestSetting:
 
 
 def _wide_importance(spark: SparkSession, options: Options) -> Version:
-    preset = presets.FULL if options.full else presets.QUICK
     size = selectors.FULL_FOREST if options.full else selectors.QUICK_FOREST
     return classification.classify_by_wide_importance(
         spark,
         options.input,
         options.output,
-        {name: preset[name] for name in presets.ON_WIDE_RANKING},
+        _contenders(options, presets.ON_WIDE_RANKING),
         replace(FULL_DEPTH_FOREST, n_trees=size.n_trees),
     )
 
@@ -91,7 +104,7 @@ def _select_model(spark: SparkSession, options: Options) -> Version:
 
 
 def _one_hot_tree(spark: SparkSession, options: Options) -> Version:
-    contender = (presets.FULL if options.full else presets.QUICK)["one_hot_tree"]
+    (contender,) = _contenders(options, ["one_hot_tree"]).values()
     return classification.classify_by_one_hot_tree(spark, options.input, options.output, contender)
 
 
@@ -103,7 +116,8 @@ def _compare_selectors(spark: SparkSession, options: Options) -> Version:
 
 
 def _search_trees(spark: SparkSession, options: Options) -> Version:
-    search_trees_at_random(spark, options.input, options.output, options.trials)
+    thresholds = options.exact, options.max_bins
+    search_trees_at_random(spark, options.input, options.output, options.trials, *thresholds)
     return VersionedFolder(spark, options.output).latest()
 
 
@@ -111,6 +125,49 @@ def _train(spark: SparkSession, options: Options) -> Version:
     return scoring.train_model(spark, options.input, options.output, options.model)
 
 
+def _train_network(spark: SparkSession, options: Options) -> Version:
+    shape = tuple(options.hidden), options.activation, options.penalty
+    setting = NetworkSetting(*shape, max_passes=options.passes)
+    return scoring.train_network(spark, options.input, options.output, setting)
+
+
+def _any_table(spark: SparkSession, options: Options) -> DataFrame:
+    return read_any_table(spark, options.input, f"{options.output}/loaded")
+
+
+def _numeric_columns(rows: DataFrame) -> list[str]:
+    return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+
+
+def _basket_rules(spark: SparkSession, options: Options) -> Version:
+    limits = RuleLimits(options.support, options.confidence, options.length)
+    rows, choices = spark.read.parquet(options.input), (options.consequents, options.miner)
+    return mine_baskets(rows, options.output, options.items, limits, *choices)
+
+
+def _wide_rules(spark: SparkSession, options: Options) -> Version:
+    rows = _any_table(spark, options).drop(*options.ignore)
+    numeric = _numeric_columns(rows.drop(options.label, *options.categorical))
+    categorical = rows.drop(options.label, *numeric).columns
+    limits = RuleLimits(options.support, options.confidence, options.length)
+    return mine_labelled_table(rows, options.output, options.label, numeric, categorical, limits)
+
+
+def _components(spark: SparkSession, options: Options) -> Version:
+    rows = _any_table(spark, options)
+    return decompose_table(rows, options.output, _numeric_columns(rows.drop(*options.ignore)))
+
+
+def _look_up(spark: SparkSession, options: Options) -> Version:
+    return look_up_flights(_any_table(spark, options), options.store, options.output)
+
+
+def _monitor(spark: SparkSession, options: Options) -> ModelMonitor:
+    if options.store:
+        return ModelMonitor(HashedTable.open(spark, options.store), options.output)
+    return ModelMonitor(_table(spark, options.flights, "flights"), options.output)
+
+
 def _score(spark: SparkSession, options: Options) -> Version:
     schedule = _table(spark, options.input, "scheduled_flights")
     return scoring.score_schedule(schedule, options.model_folder, options.output, options.model)
@@ -159,6 +216,7 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     command("load", "Load deliveries into a typed table.", _CSV_FOLDER, _plain_job(load_deliveries))
+    command("load-any", "Load CSV files without a schema.", "folder", _plain_job(load_any_csv))
     command("profile", "Profile deliveries.", _CSV_FOLDER, _plain_job(profile_deliveries))
     mine = _plain_job(mine_deliveries, "support", "confidence")
     rules = command("rules", "Mine delay rules from deliveries.", _CSV_FOLDER, mine)
@@ -168,6 +226,22 @@ def build_parser() -> argparse.ArgumentParser:
     coverage = command("rule-coverage", "Compare thresholds for rules.", _FLIGHTS, compare)
     coverage.add_argument("--supports", type=Fraction, nargs="+", default=SUPPORTS)
     coverage.add_argument("--confidences", type=Fraction, nargs="+", default=CONFIDENCES)
+    baskets = command("basket-rules", "Mine lists of items.", "Parquet table", _basket_rules)
+    baskets.add_argument("--items", default="items", help="the column with the lists")
+    baskets.add_argument("--consequents", nargs="+", help="the items allowed on the right side")
+    baskets.add_argument("--miner", choices=MINERS, help="by default, chosen to suit the baskets")
+    labelled = command("wide-rules", "Mine rules that predict a label.", _ANY_TABLE, _wide_rules)
+    labelled.add_argument("--label", required=True)
+    labelled.add_argument("--categorical", nargs="+", default=[], help="numbers not to be binned")
+    for mining in (baskets, labelled):
+        mining.add_argument("--support", type=Fraction, default=RuleLimits.support)
+        mining.add_argument("--confidence", type=Fraction, default=RuleLimits.confidence)
+        mining.add_argument("--length", type=int, default=RuleLimits.length, help="most items")
+    components = command("components", "Correlate and decompose numbers.", _ANY_TABLE, _components)
+    for of_all_columns in (labelled, components):
+        of_all_columns.add_argument("--ignore", nargs="+", default=[], help="such as ids")
+    decompose = _plain_job(decompose_flights)
+    command("one-hot-components", "Correlate and decompose one-hot features.", _FLIGHTS, decompose)
 
     classify = search("classify", "Tune and evaluate models on engineered features.", _classify)
     models = [name for name in presets.FULL if name != "one_hot_tree"]
@@ -179,11 +253,11 @@ def build_parser() -> argparse.ArgumentParser:
     classify.add_argument("--refit-per-fold", action="store_true", help="prepare inside each fold")
     for group in ("routes", "clock", "interactions"):
         classify.add_argument(f"--{group}", action=argparse.BooleanOptionalAction, default=True)
-    search("one-hot-tree", "Tune and evaluate a tree on one-hot features.", _one_hot_tree)
+    one_hot = search("one-hot-tree", "Tune and evaluate a tree on one-hot features.", _one_hot_tree)
     comparison = search("compare-selectors", "Compare four feature selectors.", _compare_selectors)
     for ranking in (classify, comparison):
         ranking.add_argument("--deep-ranking", action="store_true", help="rank by full-depth trees")
-    search("wide-importance", "Tune three models on ranked one-hot features.", _wide_importance)
+    wide = search("wide-importance", "Tune models on ranked one-hot features.", _wide_importance)
     refit = _plain_job(search_refitted, "smoothings", "features")
     refitted = command("refitted-search", "Tune the preparation per fold.", _FLIGHTS, refit)
     refitted.add_argument("--smoothings", type=Fraction, nargs="+", default=SMOOTHING_BASES)
@@ -196,16 +270,30 @@ def build_parser() -> argparse.ArgumentParser:
     command("f-test-bayes", "Tune and evaluate naive Bayes on one-hot features.", _FLIGHTS, bayes)
     trees = command("search-trees", "Search tree settings at random.", _FLIGHTS, _search_trees)
     trees.add_argument("--trials", type=int, default=presets.N_RANDOM_TREES)
+    for growing in (classify, one_hot, wide, trees):
+        growing.add_argument("--exact", action=argparse.BooleanOptionalAction, help=_EXACT)
+        growing.add_argument("--max-bins", type=int, default=DEFAULT_BINS, help="per feature")
+    grow = _plain_job(classification.classify_by_exact_tree, "features")
+    unpruned = command("exact-tree", "Grow, list and evaluate an unpruned tree.", _FLIGHTS, grow)
+    unpruned.add_argument("--features", type=int, default=20, help="how many one-hot features")
 
     train = command("train", "Train and save a model without a search.", _FLIGHTS, _train)
     train.add_argument("--model", choices=scoring.READY_MODELS, default="random_forest")
     calibrate = _plain_job(scoring.train_calibrated_svm)
     command("train-svm", "Train a calibrated support vector classifier.", _FLIGHTS, calibrate)
+    network = command("train-network", "Train and save one network.", _FLIGHTS, _train_network)
+    network.add_argument("--hidden", type=int, nargs="+", default=[50], help="units per layer")
+    network.add_argument("--activation", choices=("tanh", "relu"), default="tanh")
+    network.add_argument("--penalty", type=float, default=NetworkSetting.penalty)
+    network.add_argument("--passes", type=int, default=NetworkSetting.max_passes, help="at most")
     score = command("score", "Score scheduled flights.", "Parquet table of the schedule", _score)
     score.add_argument("--model-folder", required=True, help="output folder of a training job")
     score.add_argument("--model", help="which model, if that job trained several")
     merge = command("merge", "Merge reports and update encodings.", "Parquet reports", _merge)
     merge.add_argument("--start-from", help="Parquet table of flights for a new store")
+    command("store", "Store flights for lookups by id.", _FLIGHTS, _plain_job(store_flights))
+    look_up = command("look-up", "Fetch the flight of each row_id.", _ANY_TABLE, _look_up)
+    look_up.add_argument("--store", required=True, help="output folder of the command store")
 
     stream(
         "stream-csv",
@@ -222,11 +310,10 @@ def build_parser() -> argparse.ArgumentParser:
         "Score scheduled flights as they arrive.",
         lambda spark, o: DelayScoring(spark, o.model_folder, o.output),
     ).add_argument("--model-folder", required=True, help="output folder of a training job")
-    stream(
-        "stream-monitor",
-        "Track the daily quality of forecasting models.",
-        lambda spark, o: ModelMonitor(_table(spark, o.flights, "flights"), o.output),
-    ).add_argument("--flights", required=True, help="Parquet table of flights with outcomes")
+    monitor = stream("stream-monitor", "Track the daily quality of forecasting models.", _monitor)
+    outcomes = monitor.add_mutually_exclusive_group(required=True)
+    outcomes.add_argument("--flights", help="Parquet table of flights with outcomes")
+    outcomes.add_argument("--store", help="output folder of the command store")
     return parser
 
 
