@@ -57,8 +57,8 @@ class Bins:
 
     def decode(self, codes: np.ndarray) -> np.ndarray:
         """For each bin a value that lies on the same side of every cut as the bin's own."""
-        at_cuts = self.cuts[np.arange(len(self.cuts)), codes]
-        return np.where(np.greater(self.n_levels, 0), codes, at_cuts)
+        values = np.where(np.greater(self.n_levels, 0)[:, None], np.arange(self.width), self.cuts)
+        return values.take(codes + np.arange(0, values.size, self.width))
 
 
 def learn_bins(

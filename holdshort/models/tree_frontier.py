@@ -68,7 +68,7 @@ class Tree:
         place_of = np.full(len(self.nodes), -1)
         place_of[node_ids], place_of[node_ids[skipped]] = np.arange(len(node_ids)), -1
         x = block.values(setting.is_exact)
-        place = place_of[route(self.nodes, x, rows=used)]
+        place = place_of[route(self.nodes, x, rows=used, stride=10)]
         used, values = used[place >= 0], block.codes(self.bins) if setting.is_binned else x
         return Rows(place[place >= 0], values.take(used, axis=0), block.label[used], weight[used])
 

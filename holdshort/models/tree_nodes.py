@@ -106,6 +106,11 @@ class Verdict(NamedTuple):
     finer_cuts: np.ndarray
 
 
+def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The values at places known to be valid, which is fastest without a check that could raise."""
+    return values.take(places, mode="wrap")
+
+
 def route(
     nodes: np.ndarray,
     x: np.ndarray,
@@ -122,17 +127,18 @@ def route(
     is_split, has_levels, flat = nodes["state"] == SPLIT, is_level.any(), x.ravel()
     rows = np.arange(len(x)) if rows is None else rows
     rest = np.zeros(len(rows), dtype=np.intp) if start is None else start.astype(np.intp)
-    moving = np.flatnonzero(is_split[rest])
+    moving, levels_left = np.flatnonzero(_at(is_split, rest)), nodes["depth"].max()
     while len(moving):
-        at, offsets = rest[moving], rows[moving] * x.shape[1]
-        for _ in range(min(stride, nodes["depth"].max())):
-            value, limit = flat[offsets + feature[at]], threshold[at]
+        at, offsets = _at(rest, moving), _at(rows, moving) * x.shape[1]
+        for _ in range(min(stride, levels_left)):
+            value, limit = _at(flat, offsets + _at(feature, at)), _at(threshold, at)
             goes_right = value > limit
             if has_levels:
-                goes_right = np.where(is_level[at], value == limit, goes_right)
-            at = left[at] + goes_right
-        rest[moving] = at
-        moving = moving[np.flatnonzero(is_split[at])]
+                goes_right = np.where(_at(is_level, at), value == limit, goes_right)
+            at = _at(left, at)
+            at += goes_right
+        rest[moving], levels_left = at, levels_left - stride
+        moving = moving[_at(is_split, at)]
     return rest
 
 
@@ -243,8 +249,9 @@ class Splitter:
     def _by_slot(self, nodes: np.ndarray, rows: Rows) -> tuple[np.ndarray, np.ndarray]:
         """The slots of each row's node, and the row's values of their features."""
         slots = rows.place * self._n_slots + np.arange(self._n_slots)[:, None]
-        offsets = np.arange(len(rows.place)) * rows.values.shape[1]
-        return slots, rows.values.ravel()[offsets + self._slot_features(nodes["seed"])[slots]]
+        cells = _at(self._slot_features(nodes["seed"]), slots)
+        cells += np.arange(0, rows.values.size, rows.values.shape[1])
+        return slots, _at(rows.values, cells)
 
     def ranges(self, nodes: np.ndarray, rows: Rows) -> np.ndarray:
         """The lowest value in each slot and, negated so that both merge alike, the highest."""
@@ -265,7 +272,7 @@ class Splitter:
         """Count binned rows by slot, bin and label; or raw ones by side of a drawn threshold."""
         slots, codes = self._by_slot(nodes, rows)
         if cuts is not None:
-            values, codes = codes, codes > cuts[slots]
+            values, codes = codes, codes > _at(cuts, slots)
             if any(self.n_levels):
                 codes = np.where(np.isnan(cuts)[slots], values, codes).astype(np.int32)
         return Tally.of(*self._keyed(slots, codes, rows, self.width(bins, cuts)))
@@ -391,9 +398,10 @@ class Splitter:
         nodes, (at, values, label, weight), active = roots.copy(), rows, np.arange(len(x))
         nodes["left"] = np.arange(len(roots))
         while (is_open := nodes["state"] == OPEN).any():
-            active, at = active[is_open[at]], at[is_open[at]]
-            open_nodes, place, drawn = nodes[is_open], (np.cumsum(is_open) - 1)[at], None
-            rows = Rows(place, values.take(active, axis=0), label[active], weight[active])
+            staying = _at(is_open, at)
+            active, at = active[staying], at[staying]
+            open_nodes, place, drawn = nodes[is_open], _at(np.cumsum(is_open) - 1, at), None
+            rows = Rows(place, values.take(active, axis=0), _at(label, active), _at(weight, active))
             if self.setting.random_thresholds:
                 drawn = self.draw_within(open_nodes, self.ranges(open_nodes, rows))
             tally = self.tally(open_nodes, rows, bins, drawn)
