@@ -40,7 +40,7 @@ def decompose_flights(spark: SparkSession, source: FlightSource, output_folder:
     """`decompose_table` for all one-hot features of the labelled flights, kept sparse."""
     with VersionedFolder(spark, output_folder).publish() as version:
         plain = PlainFeatures.fit(read_flights(version, source))
-        listed = plain.layout.with_sparse_row(spread(plain.history), ROW_ID)
+        listed = plain.layout.with_sparse_row(spread(plain.history))
         status = recode(LABEL, DELAY_STATUS).alias("delay_status")
         rows = checkpoint(listed.select(ROW_ID, status, "_indices", "_values"))
         names = [feature.name for feature in plain.layout.model_features()]

@@ -29,7 +29,7 @@ def look_up_flights(batch: DataFrame, store_folder: str, output_folder: str) ->
     spark, asking = batch.sparkSession, batch.drop("found", *FLIGHT_FIELDS)
     fetched = HashedTable.open(spark, store_folder).fetch(asking)
     found = Lookup.of(fetched.rows.withColumn("found", F.lit(True)))
-    answered = found.attach(asking.withColumn("_task", F.spark_partition_id()), [ROW_ID], "_task")
+    answered = found.attach(asking, [ROW_ID])
     figures = [(fetched.n_asked, found.table.count(), fetched.share_read)]
     with VersionedFolder(spark, output_folder).publish() as version:
         flights = answered.fillna({"found": False}).select(*asking.columns, "found", *FLIGHT_FIELDS)

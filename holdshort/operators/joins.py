@@ -44,14 +44,14 @@ def salted_join(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
-    spread_by: str,
+    spread_by: str | None,
     how: str = "inner",
     hot: Mapping[int, int] | None = None,
 ) -> DataFrame:
     """Shuffle-join `rows` to `table`, dealing out the rows of each hot key in proportion to them.
 
-    Only hot keys are salted, by the column `spread_by`, and only their rows of `table` are copied.
-    Pass `hot` if the result of `hot_keys` is at hand.
+    Only hot keys are salted, by the column `spread_by` or else by each row's partition, and only
+    their rows of `table` are copied. Pass `hot` if the result of `hot_keys` is at hand.
     """
     hot = hot_keys(rows, keys) if hot is None else hot
     if not hot:
@@ -63,7 +63,8 @@ def salted_join(
         counted = side.join(salts, key_hash == F.col("_key"), "left")
         return counted.withColumn("_salt", F.expr(salt)).drop("_key", "_n_salts")
 
-    dealt = with_salt(rows, f"pmod(hash({quoted(spread_by)}), nvl(_n_salts, 1))")
+    varying = f"hash({quoted(spread_by)})" if spread_by else "spark_partition_id()"
+    dealt = with_salt(rows, f"pmod({varying}, nvl(_n_salts, 1))")
     copied = with_salt(table, "explode(sequence(0, nvl(_n_salts, 1) - 1))")
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
@@ -111,7 +112,7 @@ class Lookup:
         return F.broadcast(part) if self.n_bytes <= broadcast_limit(part) else part
 
     def attach(
-        self, rows: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
+        self, rows: DataFrame, keys: Sequence[str], spread_by: str | None = None, how: str = "left"
     ) -> DataFrame:
         """Join the table to `rows`: by broadcast if it is small, else by a salted shuffle."""
         if self.n_bytes <= broadcast_limit(rows):

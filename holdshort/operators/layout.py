@@ -154,7 +154,7 @@ class FeatureLayout:
             "value / divisor AS value" if scaled else "value",
         )
 
-    def with_indicators(self, rows: DataFrame, id_column: str) -> DataFrame:
+    def with_indicators(self, rows: DataFrame) -> DataFrame:
         """Add `_indicators`: per categorical column, the feature_index and divisor of its level.
 
         The entry of an unseen or missing level is null.
@@ -165,11 +165,11 @@ class FeatureLayout:
                 "level AS _level", f"struct(feature_index, divisor) AS {name}"
             )
             keyed = rows.withColumn("_level", F.col(column).cast("string"))
-            rows = Lookup(levels, self.features.n_bytes).attach(keyed, ["_level"], id_column)
+            rows = Lookup(levels, self.features.n_bytes).attach(keyed, ["_level"])
         indicators = F.array(*names).cast("array<struct<feature_index int, divisor double>>")
         return rows.withColumn("_indicators", indicators).drop("_level", *names)
 
-    def with_sparse_row(self, rows: DataFrame, id_column: str) -> DataFrame:
+    def with_sparse_row(self, rows: DataFrame) -> DataFrame:
         """Add the unscaled matrix row as `_indices` and `_values`; a null number counts as 0."""
         numbers = F.array(*(F.coalesce(finite(column), F.lit(0.0)) for column in self.numeric))
         ones = F.array_compact("_indicators.feature_index")
@@ -177,7 +177,7 @@ class FeatureLayout:
             "_indices": F.concat(F.lit(list(range(len(self.numeric)))), ones),
             "_values": F.concat(numbers, F.array_repeat(F.lit(1.0), F.size(ones))),
         }
-        return self.with_indicators(rows, id_column).withColumns(listed).drop("_indicators")
+        return self.with_indicators(rows).withColumns(listed).drop("_indicators")
 
     def model_features(self, names: Sequence[str] | None = None) -> list[Feature]:
         """The named features, or all, in matrix order."""

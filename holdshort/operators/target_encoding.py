@@ -55,7 +55,7 @@ def _attach(
     rows: DataFrame,
     table: Lookup,
     categories: Mapping[str, Column],
-    id_column: str,
+    id_column: str | None,
     outputs: Mapping[str, str],
     by: Sequence[str] = (),
 ) -> DataFrame:
@@ -113,7 +113,9 @@ class TargetEncoding:
         )
         return cls(Lookup(table, sum(f.n_bytes for f in features.values())), prior)
 
-    def apply(self, rows: DataFrame, categories: Mapping[str, Column], id_column: str) -> DataFrame:
+    def apply(
+        self, rows: DataFrame, categories: Mapping[str, Column], id_column: str | None = None
+    ) -> DataFrame:
         """Add <feature>_smooth, and <feature>_rows for the category's training rows.
 
         A category that training never saw takes the prior.

@@ -34,9 +34,8 @@ def test_the_reloaded_engineered_pipeline_gives_the_scaled_matrix(spark, data_di
 
 def test_the_one_hot_pipeline_gives_new_flights_named_sparse_vectors(spark, flights, data_dir):
     schedule = read_table(spark, data_dir, "scheduled_flights")
-    model = one_hot_pipeline().fit(flights)
-    encoded = model.transform(schedule.withColumnRenamed("schedule_id", "row_id"))
-    names, vectors = feature_names(encoded), encoded.select("row_id", "features").collect()
+    encoded = one_hot_pipeline().fit(flights).transform(schedule)
+    names, vectors = feature_names(encoded), encoded.select("schedule_id", "features").collect()
     assert all(isinstance(vector, SparseVector) for _, vector in vectors)
     entries = [(n, names[i], i, x) for n, v in vectors for i, x in zip(v.indices, v.values)]
     expected = run_sql(f"FROM ({features_sql.ONE_HOT_SCHEDULED}) WHERE value != 0", data_dir)
@@ -44,7 +43,7 @@ def test_the_one_hot_pipeline_gives_new_flights_named_sparse_vectors(spark, flig
 
 
 def test_stages_work_on_any_table_and_are_saved_unfitted_too(spark, tmp_path, no_broadcasts):
-    schema, roles = "id long, size double, shop string, y int", {"labelCol": "y", "idCol": "id"}
+    schema, roles = "id long, size double, shop string, y int", {"labelCol": "y"}
     rows = [(1, 1.0, "a", 1), (2, 2.0, "a", 1), (3, 4.0, None, 0), (4, 10.0, "b", 0)]
     stages = [
         MissingValueFiller(inputCols=["size", "shop"]),
@@ -73,7 +72,7 @@ def test_cross_validation_refits_the_encoder_inside_each_fold(spark, tmp_path):
         "string(pmod(hash(id), 40)) AS airline",
         "int(pmod(hash(id, 1), 60) < 10 + int(airline)) AS is_delayed",
     )
-    roles = {"labelCol": "is_delayed", "idCol": "row_id"}
+    roles = {"labelCol": "is_delayed"}
     vectorizer = FeatureVectorizer(numericCols=["airline_smooth"], categoricalCols=[], **roles)
     encoder = SmoothedTargetEncoder(inputCols=["airline"], **roles)
     searched = Pipeline(stages=[encoder, vectorizer]), NaiveBayes(modelType="gaussian")
