@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 
 from holdshort.cluster import checkpoint, small_table, spread, task_count
 from holdshort.operators.itemset_bitmaps import count_levels
-from holdshort.operators.joins import Lookup, broadcast_limit
+from holdshort.operators.joins import Lookup
 from holdshort.operators.rules import MIN_CONFIDENCE, reaches
 
 MINERS = ("bitmaps", "fp_growth", "prefix_span")
 MAX_LENGTH = 10
 
-_MAX_BITMAP_ITEMS = 2000
+_MAX_BITMAP_ITEMS, _MAX_BITMAP_NAME_BYTES = 2000, 2**22
 _ITEMS_PER_FP_TASK = 2_000_000
 # FP-growth lists all subsets of a frequent itemset, which is 65,536 for one of this length.
 _LONGEST_FP_ITEMSET = 16
@@ -71,8 +71,10 @@ class Itemsets:
         if not n_frequent or max_length == 1:
             return cls(frequent.selectExpr("array(item) AS items", "count AS n"), n_baskets)
 
-        are_few = n_frequent <= _MAX_BITMAP_ITEMS and n_bytes <= broadcast_limit(rows)
-        if miner == "bitmaps" or (miner is None and are_few):
+        are_few = n_frequent <= _MAX_BITMAP_ITEMS and n_bytes <= _MAX_BITMAP_NAME_BYTES
+        if miner == "bitmaps" and not are_few:
+            raise ValueError(f"{n_frequent} frequent items of {n_bytes} bytes need another miner.")
+        if miner in (None, "bitmaps") and are_few:
             # Rare items come first, since an itemset that begins with one has fewer extensions.
             counts, names = zip(*sorted((n, item) for item, n in frequent.collect()))
             records = [([place], n) for place, n in enumerate(counts)]
