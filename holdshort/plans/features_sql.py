@@ -128,6 +128,11 @@ def _engineered(rows: str, key: str, label: str = "") -> str:
 ENGINEERED_FEATURES = _engineered("FROM history", "row_id", "is_delayed,")
 
 
+def engineered_features_of(table: str) -> str:
+    """The features that another table's labelled flights get from what is learned from flights."""
+    return _engineered(_imputed(table), "row_id", "is_delayed,")
+
+
 def _at_unit_variance(rows: str, leading: str) -> str:
     names = CORE_COLUMNS.split(", ")
     divisors = ", ".join(f"coalesce(nullif(stddev_pop({c}), 0), 1) AS sd_{c}" for c in names)

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from holdshort.features.engineered import FeatureGroups
 from holdshort.features.selected import FeatureCandidates
 from holdshort.jobs import scoring
 from holdshort.jobs.classification import refitted_training_set
@@ -18,7 +19,7 @@ from holdshort.models.search import Search
 from holdshort.models.tree_nodes import ForestSetting
 from holdshort.operators.target_encoding import smoothing_weight
 from holdshort.plans import features_sql
-from tests.helpers import by_row_id, run_sql, weighted_f1
+from tests.helpers import by_row_id, naive_bayes_scores, run_sql, weighted_f1
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +53,21 @@ def test_the_smoothing_base_yields_to_sparse_and_dense_features():
     assert weights == [20, 20, 1000] and smoothing_weight(20_000, 5, Fraction(1, 10)) == 100
 
 
+def prepared_without(fold, data_dir, folder):
+    """Features and labels of the other folds and of this one, by SQL that sees only the others."""
+    folder.mkdir()
+    for name, relation in (("flights", "!="), ("held_out", "=")):
+        in_part = f"QUALIFY {features_sql.ORDERED_FOLD} {relation} {fold}"
+        rows = run_sql(f"FROM flights WHERE is_delayed IN (0, 1) {in_part}", data_dir)
+        pq.write_table(rows, folder / f"{name}.parquet")
+    parts = []
+    for name in ("flights", "held_out"):
+        rows = by_row_id(run_sql(features_sql.engineered_features_of(name), str(folder)))
+        parts.append(pd.get_dummies(rows, columns=FeatureGroups().categorical, dtype=float))
+    sds = parts[0].drop(columns="is_delayed").std(ddof=0).loc[lambda sd: sd > 0]
+    return [(x.reindex(columns=sds.index, fill_value=0) / sds, x["is_delayed"]) for x in parts]
+
+
 def test_the_joint_search_selects_from_training_rows_and_saves_its_winner(
     spark, flights, data_dir, tmp_path
 ):
@@ -62,13 +78,14 @@ def test_the_joint_search_selects_from_training_rows_and_saves_its_winner(
     scores = [weighted_f1(fold["is_delayed"], fold["prediction"]) for _, fold in by_fold]
     assert np.mean(scores) == pytest.approx(trials["mean_f1"].max())
 
-    training = f"FROM flights WHERE is_delayed IN (0, 1) QUALIFY {features_sql.ORDERED_FOLD} != 3"
-    pq.write_table(run_sql(training, data_dir), tmp_path / "training.parquet")
-    on_training = f"WITH flights AS (FROM '{tmp_path}/training.parquet')"
-    entries = run_sql(f"{on_training} FROM ({features_sql.SCALED_FEATURE_MATRIX})", data_dir)
-    x = entries.to_pandas().pivot(index="row_id", columns="feature", values="value").fillna(0)
-    strength = x.loc[:, x.std() > 0].corrwith(by_fold.obj["is_delayed"]).abs()
-    assert list(trials["fold_features"].iloc[-1][3]) == strength.nlargest(5).index.tolist()
+    for fold in range(5):
+        (x, y), (new_x, new_y) = prepared_without(fold, data_dir, tmp_path / f"fold{fold}")
+        ranking = x.corrwith(y).abs().nlargest(5).index.tolist()
+        for trial in trials.itertuples():
+            names = ranking[: trial.k]
+            scores = naive_bayes_scores(x[names], y, new_x[names], 10.0**trial.exponent)
+            assert list(trial.fold_features[fold]) == names
+            assert trial.fold_f1[fold] == pytest.approx(weighted_f1(new_y, 1 * (scores > 0.5)))
 
     model = scoring.DelayModel.load(spark, f"{tmp_path}/run")
     assert model.score(flights, "row_id").where("score BETWEEN 0 AND 1").count() == flights.count()

@@ -73,6 +73,19 @@ def test_the_model_with_the_best_f1_on_new_flights_is_selected(result_of, data_d
         assert set(rows.is_best) == {name == max(FINALISTS, key=f1.get)}
 
 
+def test_naive_bayes_scores_the_new_flights_by_its_definition(result_of, data_dir):
+    new = """(SELECT DISTINCT * REPLACE (report_id AS row_id) FROM flight_reports
+        WHERE NOT is_correction AND is_delayed IN (0, 1))"""
+    history, cases = (
+        by_row_id(run_sql(features_sql.engineered_features_of(table), data_dir))
+        for table in ("flights", new)
+    )
+    names = list(CORE_FEATURES)
+    expected = naive_bayes_scores(history[names], history.is_delayed, cases[names], 1e-9)
+    found = result_of(runs.model_selection_job).to_pandas().query("model == 'naive_bayes'")
+    np.testing.assert_allclose(found.sort_values("report_id").score, expected, atol=1e-9)
+
+
 def test_a_fully_grown_forest_prefers_the_two_numbers(result_of):
     rows = result_of(runs.wide_importance_job).to_pandas()
     ((depth, features),) = rows[["forest_depth", "features"]].drop_duplicates().to_numpy()
