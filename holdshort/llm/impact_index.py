@@ -18,8 +18,10 @@ from holdshort.cluster import checkpoint, task_count
 from holdshort.llm.batches import offsets_of, ranges
 from holdshort.operators.ordering import top_per_group
 
-# With squared lengths below this, no inner product or partial sum leaves 64 bits.
-_MAX_SQUARED_LENGTH = 2.0**60
+# While the product of two vectors' lengths is below this, no partial sum leaves 64 bits.
+_MAX_LENGTH_PRODUCT = 2.0**60
+# The levels are laid out for this share of the vectors, so that outliers cannot blur them.
+_ORDINARY_SHARE = 0.99
 # After which shares of a query's segments a proof is attempted.
 _PROOF_POINTS = np.array([0.05, 0.15, 0.3, 0.5, 0.7, 0.8, 0.9, 0.95])
 # Rescoring this share of a shard costs less than reading on.
@@ -41,7 +43,8 @@ class ImpactIndex:
 
     Rows with a null id, vector or component take no part, in the index or as queries. Missing
     components of a shorter vector are 0. Of rows that share an id, the greatest vector counts.
-    Other columns are ignored. Vectors whose products could overflow raise ValueError.
+    Other columns are ignored, and an empty index finds nothing. Products that could overflow are
+    computed in big integers; a score beyond a long becomes the nearest long.
     """
 
     segments: DataFrame
@@ -61,10 +64,11 @@ class ImpactIndex:
             # The first component is posted even if it is 0, so that every vector is in the index.
             .where("value != 0 OR dimension = 0")
         )
+        magnitude = F.least(F.ceil(F.abs(F.col("value") / step)), F.lit(n_levels))
         segments = postings.groupBy(
             F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)).cast("int").alias("shard"),
             "dimension",
-            (F.signum("value") * F.ceil(F.abs("value") / step)).cast("int").alias("level"),
+            (F.signum("value") * magnitude).cast("int").alias("level"),
         ).agg(F.collect_list(F.struct("vec_id", "value")).alias("postings"))
         return cls(checkpoint(segments), n_shards)
 
@@ -108,20 +112,17 @@ class ImpactIndex:
 
 
 def _measured(vectors: DataFrame) -> tuple[DataFrame, int, float]:
-    """The vectors that take part, how many components they have, and the largest magnitude."""
+    """The vectors that take part, their number of components, and their usual magnitude."""
     usable = checkpoint(
         vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<long>) AS vector")
         .where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
         .groupBy("vec_id")
         .agg(F.max("vector").alias("vector"))
     )
-    n_components, largest, squared_length = usable.selectExpr(
-        "sum(greatest(size(vector), 1))",
-        "max(array_max(transform(vector, x -> abs(double(x)))))",
-        "max(aggregate(vector, 0D, (total, x) -> total + pow(x, 2)))",
+    magnitude = "array_max(transform(vector, x -> abs(double(x))))"
+    n_components, largest = usable.selectExpr(
+        "sum(greatest(size(vector), 1))", f"percentile_approx({magnitude}, {_ORDINARY_SHARE})"
     ).first()
-    if (squared_length or 0) >= _MAX_SQUARED_LENGTH:
-        raise ValueError("The inner products of these vectors may not fit in 64 bits.")
     return usable, n_components or 0, largest or 0.0
 
 
@@ -141,7 +142,8 @@ class Shard:
         self._extremes = np.array(
             [extreme.reduceat(values, self._starts) for extreme in (np.minimum, np.maximum)]
         )
-        self._impacts = self._extremes.sum(axis=0) // 2
+        self._impacts = (self._extremes // 2).sum(axis=0) + (self._extremes % 2).min(axis=0)
+        self._longest = np.sqrt(np.bincount(self._rows, np.square(values, dtype=float)).max())
 
         by_row = np.argsort(self._rows, kind="stable")
         self._row_offsets = offsets_of(np.bincount(self._rows))
@@ -151,11 +153,14 @@ class Shard:
     def best(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
         """The ids and exact scores of the `k` best vectors, and how many postings were read."""
         query = np.pad(query, (0, max(0, self._dimensions[-1] + 1 - len(query))))
+        if np.linalg.norm(query) * self._longest >= _MAX_LENGTH_PRODUCT:
+            query = query.astype(object)
         rows, n_read = self._possible_members(query, min(k, len(self._ids)))
         sizes = self._row_offsets[rows + 1] - self._row_offsets[rows]
         places = ranges(self._row_offsets[rows], sizes)
         products = self._row_values[places] * query[self._row_dimensions[places]]
         scores = np.add.reduceat(products, offsets_of(sizes)[:-1])
+        scores = scores.clip(-(2**63), 2**63 - 1).astype(np.int64)
         winners = np.argsort(-scores, kind="stable")[:k]
         return self._ids[rows[winners]], scores[winners], n_read
 
@@ -167,7 +172,7 @@ class Shard:
         order = np.flatnonzero(weights)
         order = order[np.argsort(-np.abs(gains[order]))]
 
-        totals, n_read = np.zeros(len(self._ids), np.int64), 0
+        totals, n_read = np.zeros(len(self._ids), query.dtype), 0
         for wave in np.split(order, (_PROOF_POINTS * len(order)).astype(int)):
             rows = self._rows[ranges(self._starts[wave], self._sizes[wave])]
             np.add.at(totals, rows, np.repeat(gains[wave], self._sizes[wave]))

@@ -50,5 +50,13 @@ def test_odd_rows(spark):
     found = ImpactIndex.build(table).search(table, 10, skip_own=True)
     assert_rows(found, brute_force(vectors, vectors, 10))
     assert ImpactIndex.build(table.limit(0)).search(table, 10).count() == 0
-    with pytest.raises(ValueError):
-        ImpactIndex.build(small_table(spark, [(0, [2**40])], SCHEMA))
+
+
+def test_huge_vectors_take_part_and_are_scored_exactly(spark):
+    vectors = dict(enumerate(np.random.default_rng(0).integers(-99, 99, (300, 3)).tolist()))
+    vectors |= {300: [2**50, 2**50, 3], 301: [2**50, -(2**50), 5], 302: [0, 0, 2_048_000_000]}
+    table = small_table(spark, vectors.items(), SCHEMA)
+    found = ImpactIndex.build(table).search(table.where("vec_id > 295"), 302, skip_own=True)
+    assert_rows(found, brute_force(vectors, range(296, 303), 302))
+    itself = ImpactIndex.build(table).search(table.where("vec_id = 300"), 1)
+    assert_rows(itself, [(300, 1, 300, 2**63 - 1)])
