@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdshort.cluster import checkpoint
 from holdshort.llm.batches import SLICE_BYTES, flat_bytes, readable, sliced_function, struct_of
 from holdshort.llm.suffix_automaton import CrossParser, suffix_automaton
 from holdshort.operators.joins import Lookup
@@ -44,6 +45,16 @@ def _drawn_per_language(rows: DataFrame, n: int) -> DataFrame:
     return top_per_group(strata, ["lang", "stratum"], ["draw"], _DRAWN_PER_STRATUM)[rows.columns]
 
 
+def _fair_share(demands: list[tuple[int, int]], total: int) -> int:
+    """The most that any claimant gets of `total`, given ascending pairs (demand, claimants)."""
+    left, n_waiting = total, sum(n for _, n in demands)
+    for demand, n in demands:
+        if demand * n_waiting > left:
+            return max(1, left // n_waiting)
+        left, n_waiting = left - demand * n, n_waiting - n
+    return total
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Per language: the length of its reference text, and the suffix automaton of that text."""
@@ -61,20 +72,12 @@ class LanguageModel:
         """Learn from the rows of (text, lang) that have a language and a letter.
 
         A language's reference is `reference_bytes` of random passages from `texts_per_language`
-        random distinct texts, so neither copies nor one long text can fill it. Where there are
-        many languages they share `total_bytes`, which bounds the size of the model.
+        random distinct texts, so neither copies nor one long text can fill it. If together they
+        exceed `total_bytes`, which bounds the size of the model, only the longest are shortened.
         """
         usable = examples.where(F.col("lang").isNotNull() & _has_letter("text"))
         usable = usable.select("lang", "text", F.xxhash64("text").alias("draw"))
         drawn = Lookup.of(_drawn_per_language(usable.drop("text"), texts_per_language))
-        n_languages = drawn.table.select("lang").distinct().count()
-        n_bytes = max(1, min(reference_bytes, total_bytes // max(n_languages, 1)))
-
-        def build(passages: pa.Table) -> pa.Table:
-            reference = "".join(passages.sort_by("draw")["passage"].to_pylist()).encode()[:n_bytes]
-            values = passages["lang"][0], len(reference), suffix_automaton(reference).tobytes()
-            return pa.table([[value] for value in values], names=["lang", "size", "automaton"])
-
         all_passages = F.regexp_extract_all(_letters("text"), F.lit(_PASSAGE), 0)
         passages = (
             drawn.attach(usable, ["lang", "draw"], "text", "left_semi")
@@ -82,11 +85,18 @@ class LanguageModel:
             .select("lang", F.explode(all_passages).alias("passage"))
             .withColumn("draw", F.xxhash64("passage"))
         )
-        built = (
-            _drawn_per_language(passages, n_bytes // 64)
-            .groupBy("lang")
-            .applyInArrow(build, "lang string, size long, automaton binary")
-        )
+        passages = checkpoint(_drawn_per_language(passages, reference_bytes // 64))
+        by_language = passages.groupBy("lang")
+        usable_bytes = F.least(F.sum(F.octet_length("passage")), F.lit(reference_bytes))
+        demands = by_language.agg(usable_bytes.alias("n_bytes")).groupBy("n_bytes").count()
+        n_bytes = min(reference_bytes, _fair_share(sorted(demands.collect()), total_bytes))
+
+        def build(chosen: pa.Table) -> pa.Table:
+            reference = "".join(chosen.sort_by("draw")["passage"].to_pylist()).encode()[:n_bytes]
+            values = chosen["lang"][0], len(reference), suffix_automaton(reference).tobytes()
+            return pa.table([[value] for value in values], names=["lang", "size", "automaton"])
+
+        built = by_language.applyInArrow(build, "lang string, size long, automaton binary")
         return cls(
             {
                 lang: (size, np.frombuffer(automaton, np.int32).reshape(-1, 3))
@@ -100,6 +110,7 @@ class LanguageModel:
         A text that is null or has no letter is 'und' with a score of 0, as is any text if no
         language was learned. Long texts are parsed whole, and a tie goes to the first language by
         name. Every row stays, repeated or not, no rows give none, and nothing is shuffled.
+        Columns that have the name of an added one are replaced.
         """
         references = docs.sparkSession.sparkContext.broadcast(self.references)
 

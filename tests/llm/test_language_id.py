@@ -1,3 +1,5 @@
+import math
+
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -53,6 +55,32 @@ def test_invented_languages_and_odd_rows(spark):
     assert_rows(model.predict(docs).select("text", "lang_pred", F.round("score", 2)), expected)
 
 
+def test_stray_labels_take_no_more_of_the_model_than_they_can_use(spark):
+    examples = [(prose(seed, 80), f"real{seed % 2}") for seed in range(60)]
+    strays = [("stray word", f"stray{i}") for i in range(50)]
+
+    def real_references(rows, total_bytes):
+        model = LanguageModel.fit(small_table(spark, rows, EXAMPLES), 100, 4000, total_bytes)
+        return [(n, moves.tolist()) for n, moves in map(model.references.get, ("real0", "real1"))]
+
+    assert real_references(examples + strays, 9000) == real_references(examples, 9000)
+    assert [n for n, _ in real_references(examples + strays, 5000)] == [(5000 - 50 * 12) // 2] * 2
+
+
+def test_the_winner_and_its_score_follow_from_plainly_counted_phrases(spark):
+    references = {"one": prose(0, 300).encode(), "two": prose(1, 100).encode()}
+    model = LanguageModel({n: (len(r), suffix_automaton(r)) for n, r in references.items()})
+    costs = {lang: math.log2(len(reference)) + 8 for lang, reference in references.items()}
+    expected = []
+    for text in [*(prose(seed, 2) for seed in range(1, 40)), "tal vo", "pi pi pi"]:
+        bits = {n: costs[n] * n_phrases(f" {text} ".encode(), r) for n, r in references.items()}
+        lead = abs(bits["one"] - bits["two"]) / (sum(costs.values()) / 2)
+        expected.append((text, min(bits, key=bits.get), 1 / (1 + math.exp(-lead))))
+    assert {lang for _, lang, _ in expected} == {"one", "two"}
+    predicted = model.predict(small_table(spark, expected, "text string"))
+    assert_rows(predicted.drop("bits_per_byte"), expected)
+
+
 def test_without_examples_every_text_is_undetermined(spark):
     model = LanguageModel.fit(small_table(spark, [], EXAMPLES))
     assert_rows(model.predict(documents(spark, ["word"])), [(0, "word", "und", 0.0, None)])
