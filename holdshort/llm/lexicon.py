@@ -4,6 +4,7 @@ import math
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import product
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -23,13 +24,18 @@ _LISTED = {
     classes.END: [". ! ? ; …"],
     classes.PAUSE: [", ( ) – —", "but if when", "aber sondern wenn", "mais", "pero sino"],
     classes.QUOTE: ['" “ ” „ « »'],
-    classes.TARGET: [
-        "you you're your yourself",
-        "du dein deine",
-        "tu t'es toi",
-        "tú eres usted",
+    classes.FILLER: ["all both of", "alle", "tous toute", "a toda todos"],
+    classes.TARGET: ["you yourself yourselves", "toi", "usted ustedes ti"],
+    classes.OBJECT: ["dich dir euch", "te vous", "os"],
+    classes.ADDRESS: ["you're your", "du dein deine", "tu t'es ton ta tes", "tú eres tus"],
+    classes.PERSON: [
+        "family children kids mother father wife husband",
+        "familie kinder mutter",
+        "famille enfants mère",
+        "familia hijos madre",
     ],
-    classes.OBJECT: ["dich dir euch", "te vous"],
+    classes.SPEAKER: ["i i'll i'm i've i'd we we'll we've", "ich wir", "je j'ai nous", "yo"],
+    classes.THING: ["it it'll it's this that", "das es", "ça cela", "esto eso"],
     classes.NEGATION: [
         "no not never nobody don't won't wouldn't isn't aren't",
         "nicht nie niemals kein keine",
@@ -42,20 +48,32 @@ _LISTED = {
         "dit écrit traité",
         "dijo escribió llamó",
     ],
-    classes.THREAT: [
-        "kill murder stab strangle hurt",
-        "töten töte umbringen erschlagen",
-        "tuer tuerai frapper étrangler",
-        "matar mataré apuñalar golpear",
-    ],
-    classes.INSULT: [
-        "asshole bastard cretin idiot imbecile moron scumbag",
-        "arschloch dummkopf trottel vollidiot",
-        "abruti connard crétin imbécile",
-        "cabrón gilipollas idiota imbécil",
-    ],
 }
+# Regular words of the same languages: their class, their stems, and the endings that all of those
+# take. A hyphen is no ending.
+_INFLECTED = [
+    (classes.THREAT, "kill murder slaughter behead", "- s ed ing"),
+    (classes.THREAT, "strangl tortur", "e es ed ing"),
+    (classes.THREAT, "stab", "- s bed bing"),
+    (classes.THREAT, "hurt", "- s ing"),
+    (classes.THREAT, "töt ermord erschlag erwürg umbring", "e en"),
+    (classes.THREAT, "tu frapp étrangl égorg", "e er erai erais erons"),
+    (classes.AIMED_THREAT, "t'étrangl t'égorg", "e er erai erais erons"),
+    (classes.THREAT, "mat apuñal golpe estrangul", "ar o amos aré aremos ando"),
+    (classes.AIMED_THREAT, "mat apuñal golpe estrangul", "arte aros ándote"),
+    (classes.INSULT, "asshole bastard cretin idiot imbecile moron scumbag", "- s 's"),
+    (classes.INSULT, "arschloch arschlöcher dummkopf dummköpfe trottel", "-"),
+    (classes.INSULT, "idiot vollidiot", "- en in"),
+    (classes.INSULT, "abruti connard crétin idiot", "- s e es"),
+    (classes.INSULT, "imbécile idiota", "- s"),
+    (classes.INSULT, "cabrón cabrona cabrones gilipollas imbécil", "-"),
+]
 LISTED_WORDS = {word: kind for kind, lines in _LISTED.items() for word in " ".join(lines).split()}
+LISTED_WORDS |= {
+    stem + ending.strip("-"): kind
+    for kind, stems, endings in _INFLECTED
+    for stem, ending in product(stems.split(), endings.split())
+}
 
 _CHANCE_FINDS = 10
 _LEAST_ODDS = 100
@@ -102,14 +120,16 @@ class Insults(NamedTuple):
         return cls(words, frozenset(map(commonprefix, families.values())))
 
 
-def learn_insults(examples: DataFrame, min_precision: float, max_words: int) -> Insults:
-    """The best attested of the words that mark rows of (text, label) as toxic, and their stems.
+def learn_insults(examples: DataFrame, min_precision: float, max_bytes: int) -> Insults:
+    """The words that mark rows of (text, label) as toxic, and their stems.
 
     A word's support is the number of its uses in toxic texts that differ from each other in both
     neighbours, so the harmless words of a toxic text with a thousand near copies have a support of
     one or two. It must be `min_precision` of support and clean texts together, and so high that
     chance explains it for only a few of all the words tested. A word that is too rare for that is
     still an insult if the forms that share its stem pass the same test together.
+
+    No word is left out. If they take more than `max_bytes`, ValueError is raised.
     """
     n_bytes = dict(examples.groupBy("label").agg(F.sum(F.octet_length("text"))).collect())
     if not (n_bytes.get(0) and n_bytes.get(1)):
@@ -128,14 +148,15 @@ def learn_insults(examples: DataFrame, min_precision: float, max_words: int) ->
     test = _Test(toxic_share, max(min_precision, toxic_share), least_ratio)
     forms = words.withColumn("stem", F.explode(_stems("word")))
     kin = _abusive_stems(forms, test).attach(forms, ["stem"], "word", "left_semi")
-    best_attested = (
+    found = Lookup.of(
         kin.unionByName(words.where(test.passes), allowMissingColumns=True)
         .groupBy(*words.columns)
         .agg(F.min("stem").alias("stem"))
-        .orderBy(test.log_ratio.desc(), "word")
-        .limit(max_words)
+        .select("word", "stem", test.leans.alias("is_insult"))
     )
-    return Insults.of(best_attested.select("word", "stem", test.leans).collect())
+    if found.n_bytes > max_bytes:
+        raise ValueError(f"Allow a lexicon of {found.n_bytes} bytes, or use fewer labels.")
+    return Insults.of(sorted(found.table.collect()))
 
 
 @dataclass(frozen=True)

@@ -1,9 +1,10 @@
 """Score documents for toxicity by the clauses that a weighted finite-state grammar matches.
 
-Labels teach the model two things: which words are insults, and how the total weight of a text's
-matched clauses translates into a probability.
+Labels teach the model which words are insults, what the grammar's arcs weigh, and how the total
+weight of a text's matched clauses translates into a probability.
 """
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
@@ -17,12 +18,25 @@ from holdshort.cluster import checkpoint
 from holdshort.llm.batches import readable, sliced_function, struct_of
 from holdshort.llm.labelled import MAX_LABELS, labelled_texts
 from holdshort.llm.lexicon import LISTED_WORDS, has_stem, learn_insults, tokens_of
-from holdshort.llm.transducers import END, INSULT, SUSPECT, THREAT, WORD, ClauseGrammar
+from holdshort.llm.transducers import (
+    AIMED_THREAT,
+    END,
+    INSULT,
+    SUSPECT,
+    THREAT,
+    WORD,
+    ClauseGrammar,
+)
+from holdshort.operators.blocks import as_lists
+from holdshort.operators.joins import DEFAULT_BROADCAST_LIMIT
 
 DEFAULT_THRESHOLD = 0.3
 
-_PRIOR_PRECISION = 0.25
+# How firmly the curve, and the logarithms of the arc weights, are held to their given values.
+_CURVE_PRECISION, _ARC_PRECISION = 0.25, 4.0
+_ANCHORS = (INSULT, SUSPECT, THREAT, AIMED_THREAT)
 _MAX_NEWTON_STEPS = 200
+_MATCHES = "n_tokens long, n_clauses long, clause_weight double, pattern_counts array<double>"
 
 
 @dataclass(frozen=True)
@@ -44,29 +58,31 @@ class ToxicityModel:
         docs: DataFrame,
         labels: DataFrame,
         min_precision: float = 0.7,
-        max_insults: int = 50_000,
+        max_lexicon_bytes: int = DEFAULT_BROADCAST_LIMIT,
         max_labels: int = MAX_LABELS,
     ) -> "ToxicityModel":
         """This model adapted to the documents (doc_id, text) that `labels` mark as `toxic` 0 or 1.
 
-        At most about `max_labels` documents are used, and the `max_insults` best attested words
-        join the lexicon, which bounds the model's size. Without labels nothing changes.
+        At most about `max_labels` documents are used. All insults found in them join the lexicon,
+        which every task gets and whose size is therefore checked. Without labels nothing changes.
         """
         labelled = labelled_texts(docs, labels, "toxic", max_labels)
         examples = checkpoint(labelled.withColumn("text", readable("text")))
-        words, stems = learn_insults(examples, min_precision, max_insults)
+        words, stems = learn_insults(examples, min_precision, max_lexicon_bytes)
         model = replace(self, lexicon={**words, **self.lexicon}, stems=self.stems | stems)
 
-        rounded = [F.round(value, 1) for value in _evidence(model._matches())]
-        cells = examples.select(*rounded, "label").toDF("weight", "density", "label")
-        cells = cells.groupBy(*cells.columns).count().collect()
-        return replace(model, coefficients=_fit_curve(sorted(cells), self.coefficients))
+        matched = examples.select("label", model._matches().alias("matches"))
+        counts = F.transform("matches.pattern_counts", lambda n: F.round(n, 1))
+        log_length = F.round(F.log1p(F.col("matches.n_tokens") / 100), 1)
+        cells = sorted(matched.groupBy(counts, log_length, "label").count().collect())
+        return _fitted(model, *map(np.array, zip(*cells))) if cells else model
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add score (0 to 1), n_clauses (how many the grammar matched) and their clause_weight.
 
         A null or empty text matches nothing and scores like any text without a match; a long one
         is read whole. Every row stays, repeated or not, no rows give none, and nothing is shuffled.
+        Columns that have the name of an added one are replaced.
         """
         matches = self._matches()
         found = {name: matches[name] for name in ("n_clauses", "clause_weight")}
@@ -97,19 +113,24 @@ class ToxicityModel:
             is_border[tokens.offsets] = True
             borders = np.flatnonzero(is_border)
             # Only a clause with an insult or a violent verb can match.
-            anchors = np.flatnonzero(np.isin(symbols, (INSULT, SUSPECT, THREAT), kind="sort"))
+            anchors = np.flatnonzero(np.isin(symbols, _ANCHORS, kind="sort"))
             clauses = np.unique(borders.searchsorted(anchors, side="right"))
             starts, ends = borders[clauses - 1], borders[clauses]
-            weights = np.array([scorer.weight(symbols[a:b].data) for a, b in zip(starts, ends)])
             owners = tokens.offsets.searchsorted(starts, side="right") - 1
+            counts, n_clauses = np.zeros((len(texts), len(scorer.patterns))), np.zeros(len(texts))
+            for owner, start, end in zip(owners, starts, ends):
+                found, share = scorer.matches(symbols[start:end].data)
+                n_clauses[owner] += bool(found)
+                for pattern in found:
+                    counts[owner, pattern] += share
             return struct_of(
                 n_tokens=np.diff(tokens.offsets),
-                n_clauses=np.bincount(owners[weights > 0], minlength=len(texts)),
-                clause_weight=np.bincount(owners, weights, len(texts)).astype(float),
+                n_clauses=n_clauses.astype(np.int64),
+                clause_weight=(counts * scorer.weights).sum(axis=1),
+                pattern_counts=as_lists(np.full(len(texts), counts.shape[1]), counts.ravel()),
             )
 
-        returns = "n_tokens long, n_clauses long, clause_weight double"
-        return sliced_function(lambda: match, returns)(readable("text"))
+        return sliced_function(lambda: match, _MATCHES)(readable("text"))
 
 
 def _evidence(matches: Column) -> tuple[Column, Column]:
@@ -117,18 +138,37 @@ def _evidence(matches: Column) -> tuple[Column, Column]:
     return F.log1p(weight), F.log1p(100 * weight / (100 + matches["n_tokens"]))
 
 
-def _fit_curve(cells: list, prior: tuple[float, ...]) -> tuple[float, ...]:
-    """Logistic regression on counted (evidence..., label) cells, drawn towards the prior."""
-    table = np.array(cells, float).reshape(-1, len(prior) + 1)
-    x, label, count = np.insert(table[:, :-2], 0, 1.0, axis=1), table[:, -2], table[:, -1]
-    coefficients = np.array(prior)
+def _fitted(
+    model: ToxicityModel,
+    counts: np.ndarray,
+    log_length: np.ndarray,
+    label: np.ndarray,
+    n: np.ndarray,
+) -> ToxicityModel:
+    """The likeliest curve and arc weights for `n` texts each of these pattern counts and labels.
+
+    Both are drawn towards the model's own. A plain insult stays the unit of weight, and a weight
+    that no labelled text uses stays as it is.
+    """
+    scorer, per_hundred = model.grammar.compile(), np.exp(-log_length)
+    names = sorted(set().union(*scorer.patterns) - {"insult_weight"})
+    uses = np.array([[name in pattern for name in names] for pattern in scorer.patterns], float)
+    precision = np.repeat([_CURVE_PRECISION, _ARC_PRECISION], [3, len(names)])
+    changes = np.zeros(len(precision))
     for _ in range(_MAX_NEWTON_STEPS):
-        p = (1 + np.tanh(x @ coefficients / 2)) / 2
-        gradient = x.T @ (count * (p - label)) + _PRIOR_PRECISION * (coefficients - prior)
-        hessian = (x.T * (count * p * (1 - p))) @ x + _PRIOR_PRECISION * np.eye(len(prior))
-        step = np.linalg.solve(hessian, gradient)
-        # The curvature holds only while no cell's log-odds move by much more than 1.
-        coefficients -= step / np.abs(x @ step).max(initial=1.0)
+        curve, parts = model.coefficients + changes[:3], counts * scorer.weights
+        parts *= np.exp(uses @ changes[3:])
+        weight = parts.sum(axis=1)
+        x = np.column_stack([np.ones(len(n)), np.log1p(weight), np.log1p(weight * per_hundred)])
+        p = (1 + np.tanh(x @ curve / 2)) / 2
+        slope = curve[1] / (1 + weight) + curve[2] * per_hundred / (1 + weight * per_hundred)
+        x = np.column_stack([x, slope[:, None] * (parts @ uses)])
+        gradient = x.T @ (n * (p - label)) + precision * changes
+        step = np.linalg.solve(x.T * (n * p * (1 - p)) @ x + np.diag(precision), gradient)
+        # The curvature holds only while no text's log-odds move by much more than 1.
+        changes -= step / np.abs(x @ step).max(initial=1.0)
         if np.abs(step).max() < 1e-9:
             break
-    return tuple(coefficients.tolist())
+    weights = {k: getattr(model.grammar, k) * math.exp(c) for k, c in zip(names, changes[3:])}
+    curve = tuple((model.coefficients + changes[:3]).tolist())
+    return replace(model, grammar=replace(model.grammar, **weights), coefficients=curve)

@@ -5,19 +5,43 @@ each step, and composition multiplies the weights. The weight of a clause is the
 at which the cascade writes MATCH.
 """
 
+import math
 from collections.abc import Callable, Hashable, Iterable
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
-# The classes of words. An OBJECT is a target that stands before its verb, as in "je vais te tuer".
-# A SUSPECT is an unknown word with the stem of known insults.
-WORD_CLASSES = range(11)
-WORD, INSULT, SUSPECT, THREAT, TARGET, OBJECT, NEGATION, REPORT, QUOTE, PAUSE, END = WORD_CLASSES
-# Symbols that only transducers write.
-AIMED_THREAT, MATCH = 11, 12
+# The classes of words:
+# - a SUSPECT is an unknown word with the stem of known insults;
+# - an AIMED_THREAT is a violent verb with its target attached, as in "matarte";
+# - a TARGET is the person addressed, and an OBJECT one that may precede its verb, as in "te tuer";
+# - an ADDRESS speaks to that person but is no object itself, and with a PERSON makes a target, as
+#   in "your family";
+# - a SPEAKER is the first person, and a THING an impersonal subject.
+WORD_CLASSES = range(17)
+WORD, FILLER, INSULT, SUSPECT, THREAT, AIMED_THREAT = WORD_CLASSES[:6]
+TARGET, OBJECT, ADDRESS, PERSON, SPEAKER, THING = WORD_CLASSES[6:12]
+NEGATION, REPORT, QUOTE, PAUSE, END = WORD_CLASSES[12:]
+# The symbol that only transducers write.
+MATCH = len(WORD_CLASSES)
+# How many words the effect of a pronoun on its own verb or noun lasts.
+NEARBY = 2
 
-Arc = tuple[Hashable, int, float]
+
+class Factors(frozenset):
+    """A product of named weights. Kept as names, they can be fitted after texts have been read."""
+
+    def __mul__(self, other: "Factors") -> "Factors":
+        return Factors(self | other)
+
+
+def _factor(name: str, applies: object = True) -> Factors:
+    return Factors([name] if applies else [])
+
+
+_ONE = Factors()
+
+Arc = tuple[Hashable, int, Factors | float]
 
 
 class Transducer(NamedTuple):
@@ -48,78 +72,100 @@ class ClauseGrammar:
     aimed_factor: float = 2.0
     negated_factor: float = 0.2
     reported_factor: float = 0.2
+    impersonal_factor: float = 0.1
     reach: int = 4
     max_clause_weight: float = 6.0
 
-    def _target(self, words_left: tuple[int, int], symbol: int) -> Arc:
+    def _target(self, words_left: tuple[int, int, int], symbol: int) -> Arc:
         """Aims what closely follows a word for the person addressed."""
-        if symbol in (TARGET, OBJECT):
-            return (self.reach, 2 if symbol == OBJECT else 0), symbol, 1.0
-        after_target, after_object = words_left
-        state = (max(after_target - 1, 0), max(after_object - 1, 0))
+        if symbol in (TARGET, OBJECT, ADDRESS):
+            state = self.reach, NEARBY * (symbol == OBJECT), NEARBY * (symbol == ADDRESS)
+            return state, symbol, _ONE
+        after_any, after_object, after_address = words_left
+        state = tuple(max(n - 1, 0) for n in words_left)
         if symbol == THREAT and after_object:
-            return state, AIMED_THREAT, 1.0
-        is_aimed = symbol in (INSULT, SUSPECT) and after_target
-        return state, symbol, self.aimed_factor if is_aimed else 1.0
-
-    def _threat(self, words_left: int, symbol: int) -> Arc:
-        """Matches a violent verb only together with its target, unlike in "kill the process"."""
-        if symbol == AIMED_THREAT or (words_left and symbol in (TARGET, OBJECT)):
-            return 0, MATCH, self.threat_weight
+            return state, AIMED_THREAT, _ONE
+        if symbol == PERSON and after_address:
+            return state, TARGET, _ONE
+        return state, symbol, _factor("aimed_factor", symbol in (INSULT, SUSPECT) and after_any)
+
+    def _threat(self, state: tuple[int, int, bool], symbol: int) -> Arc:
+        """Matches a violent verb only if its object is a person, unlike in "kill your process"."""
+        after_thing, words_for_object, is_impersonal = state
+        after_this = {THING: NEARBY, SPEAKER: 0}.get(symbol, max(after_thing - 1, 0))
         if symbol == THREAT:
-            return self.reach - 1, symbol, 1.0
-        return 0 if symbol == PAUSE else max(words_left - 1, 0), symbol, 1.0
+            return (after_this, 1, after_thing > 0), symbol, _ONE
+        if symbol == AIMED_THREAT or (words_for_object and symbol in (TARGET, OBJECT)):
+            is_impersonal = after_thing if symbol == AIMED_THREAT else is_impersonal
+            weight = _factor("threat_weight") * _factor("impersonal_factor", is_impersonal)
+            return (after_this, 0, False), MATCH, weight
+        if words_for_object and symbol != FILLER:
+            words_for_object = NEARBY if symbol == ADDRESS else words_for_object - 1
+        return (after_this, words_for_object, is_impersonal and words_for_object > 0), symbol, _ONE
 
     def _insult(self, state: None, symbol: int) -> Arc:
         """Matches an insult, and more weakly a word that is only suspected of being one."""
-        weights = {INSULT: self.insult_weight, SUSPECT: self.suspect_weight}
-        return (state, MATCH, weights[symbol]) if symbol in weights else (state, symbol, 1.0)
+        name = {INSULT: "insult_weight", SUSPECT: "suspect_weight"}.get(symbol)
+        return state, MATCH if name else symbol, _factor(name, name)
 
     def _negation(self, words_left: int, symbol: int) -> Arc:
         """Discounts the matches that closely follow a negation, up to a pause."""
         if symbol in (NEGATION, PAUSE):
-            return self.reach if symbol == NEGATION else 0, symbol, 1.0
-        return max(words_left - 1, 0), symbol, self.negated_factor if words_left else 1.0
-
-    def _reported_speech(self, mode: str, symbol: int) -> Arc:
-        """Discounts the matches that follow a verb of saying, up to the end of its quotation."""
-        changes = {("own", REPORT): "told", ("told", QUOTE): "quoted", ("quoted", QUOTE): "own"}
-        weight = 1.0 if mode == "own" else self.reported_factor
-        return changes.get((mode, symbol), mode), symbol, weight
+            return self.reach if symbol == NEGATION else 0, symbol, _ONE
+        return max(words_left - 1, 0), symbol, _factor("negated_factor", words_left)
+
+    def _reported_speech(self, state: tuple[str, int], symbol: int) -> Arc:
+        """Discounts the matches that follow another's verb of saying, to the quotation's end."""
+        mode, after_speaker = state
+        changes = {("told", QUOTE): "quoted", ("quoted", QUOTE): "own"}
+        changes["own", REPORT] = "own" if after_speaker else "told"
+        after_speaker = NEARBY if symbol == SPEAKER else max(after_speaker - 1, 0)
+        weight = _factor("reported_factor", mode != "own")
+        return (changes.get((mode, symbol), mode), after_speaker), symbol, weight
 
     def compile(self) -> "ClauseScorer":
-        """Compose the five transducers and number the states that can be reached."""
+        """Compose the five transducers, and number the states and patterns that can be reached."""
         parts = [
-            Transducer((0, 0), self._target),
-            Transducer(0, self._threat),
+            Transducer((0, 0, 0), self._target),
+            Transducer((0, 0, False), self._threat),
             Transducer(None, self._insult),
             Transducer(0, self._negation),
-            Transducer("own", self._reported_speech),
+            Transducer(("own", 0), self._reported_speech),
         ]
         cascade = reduce(compose, parts)
-        states, numbers, table = [cascade.start], {cascade.start: 0}, []
+        states, numbers, patterns, table = [cascade.start], {cascade.start: 0}, {}, []
         while len(table) < len(states):
             row = []
             for symbol in WORD_CLASSES:
-                state, output, weight = cascade.arc(states[len(table)], symbol)
+                state, output, factors = cascade.arc(states[len(table)], symbol)
                 if state not in numbers:
                     numbers[state] = len(states)
                     states.append(state)
-                row.append((numbers[state], weight if output == MATCH else 0.0))
+                pattern = patterns.setdefault(factors, len(patterns)) if output == MATCH else None
+                row.append((numbers[state], pattern))
             table.append(row)
-        return ClauseScorer(table, self.max_clause_weight)
+        names = [sorted(factors) for factors in patterns]
+        weights = [math.prod(getattr(self, name) for name in of_pattern) for of_pattern in names]
+        return ClauseScorer(table, names, weights, self.max_clause_weight)
 
 
 class ClauseScorer(NamedTuple):
-    """The composed grammar: per state and word class, the next state and the weight matched."""
+    """The composed grammar: per state and word class, the next state and the pattern matched.
+
+    A pattern is the names of the grammar's weights that multiply to its own.
+    """
 
-    table: list[list[tuple[int, float]]]
+    table: list[list[tuple[int, int | None]]]
+    patterns: list[list[str]]
+    weights: list[float]
     max_weight: float
 
-    def weight(self, clause: Iterable[int]) -> float:
-        """The weight of a clause, which saturates however often the clause repeats a word."""
-        state, total = 0, 0.0
+    def matches(self, clause: Iterable[int]) -> tuple[list[int], float]:
+        """The patterns in a clause, and how much each counts: its weight saturates on repeats."""
+        state, found = 0, []
         for symbol in clause:
-            state, matched = self.table[state][symbol]
-            total += matched
-        return min(total, self.max_weight)
+            state, pattern = self.table[state][symbol]
+            if pattern is not None:
+                found.append(pattern)
+        total = sum(self.weights[pattern] for pattern in found)
+        return found, self.max_weight / max(total, self.max_weight)

@@ -1,12 +1,16 @@
 """The abusive sentences here are made up for the tests."""
 
+import random
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from holdshort.cluster import small_table
+from holdshort.llm import transducers as classes
 from holdshort.llm.lexicon import LISTED_WORDS
 from holdshort.llm.toxicity import ToxicityModel
-from holdshort.llm.transducers import INSULT, Transducer, compose
+from holdshort.llm.transducers import INSULT, ClauseGrammar, Transducer, compose
 from tests.helpers import assert_rows, records
 from tests.llm.helpers import documents, plan_of, prose
 
@@ -25,6 +29,18 @@ CLAUSE_WEIGHTS = {
     "I will kill you.": 3.0,
     "I would never hurt you.": 0.6,
     "Je vais te tuer.": 3.0,
+    "I told you I will kill you.": 3.0,
+    "She told me: I will kill you.": 0.6,
+    "I am killing you.": 3.0,
+    "Voy a matarte.": 3.0,
+    "Je vais t’égorger.": 3.0,
+    "Ich werde dich morgen umbringen.": 3.0,
+    "We'll murder all of you and strangle your whole family.": 6.0,
+    "You idiots!": 2.0,
+    "Kill your process.": 0.0,
+    "Kill the jobs you started.": 0.0,
+    "This will hurt your performance.": 0.0,
+    "That could hurt you.": 0.3,
     "Idiotic is another word.": 0.0,
     "idiot " * 100: 6.0,
     "Idiot! Moron! I'll stab you": 5.0,
@@ -37,6 +53,70 @@ def test_composition_chains_outputs_and_multiplies_weights():
     assert compose(counting, doubling).arc((5, "s"), 1) == ((6, "s"), 12, 6.0)
 
 
+def matches_by_looking_back(clause):
+    """The weights that apply at each match, found from the words before it instead of by states."""
+    found, verb, mode = [], None, "own"
+    pointing = (classes.TARGET, classes.OBJECT, classes.ADDRESS)
+
+    def nearest(place, reach, *among):
+        return next((s for s in reversed(clause[:place][-reach:]) if s in among), None)
+
+    def reaches_object(place):
+        between = "".join(
+            "a" if s == classes.ADDRESS else "w"
+            for s in clause[verb + 1 : place]
+            if s != classes.FILLER
+        )
+        return re.fullmatch("(aw?)*", between)
+
+    for place, symbol in enumerate(clause):
+        names, pronoun = set(), nearest(place, 2, *pointing)
+        if symbol in (classes.THREAT, classes.AIMED_THREAT):
+            verb, is_threat = place, symbol == classes.AIMED_THREAT or pronoun == classes.OBJECT
+        else:
+            is_person = symbol in pointing[:2] or (pronoun, symbol) == (pointing[2], classes.PERSON)
+            is_threat = is_person and verb is not None and reaches_object(place)
+        if is_threat:
+            names = {"threat_weight"}
+            if nearest(verb, 2, classes.THING, classes.SPEAKER) == classes.THING:
+                names.add("impersonal_factor")
+            verb = None
+        elif symbol in (INSULT, classes.SUSPECT):
+            names = {"insult_weight" if symbol == INSULT else "suspect_weight"}
+            names |= {"aimed_factor"} if nearest(place, 4, *pointing) else set()
+        if names:
+            if nearest(place, 4, classes.NEGATION, classes.PAUSE) == classes.NEGATION:
+                names.add("negated_factor")
+            found.append(sorted(names | ({"reported_factor"} if mode != "own" else set())))
+        if symbol == classes.QUOTE:
+            mode = "quoted" if mode == "told" else "own"
+        elif (mode, symbol) == ("own", classes.REPORT) and not nearest(place, 2, classes.SPEAKER):
+            mode = "told"
+    return found
+
+
+def test_the_composed_table_equals_looking_back_from_every_word():
+    scorer, draw, seen = ClauseGrammar().compile(), random.Random(0), set()
+    for _ in range(20_000):
+        clause = draw.choices(classes.WORD_CLASSES[:-1], k=12)
+        found, _ = scorer.matches(clause)
+        assert [scorer.patterns[pattern] for pattern in found] == matches_by_looking_back(clause)
+        seen.update(found)
+    assert len(seen) == len(scorer.patterns) == 24
+
+
+def test_arc_weights_follow_the_labels(spark):
+    judged = {"What an idiot": 1, "They said idiot": 1, "No idiot": 0, "What a day": 0}
+    texts = [*judged] * 100
+    known = small_table(spark, [(i, judged[text]) for i, text in enumerate(texts)], LABELS)
+    model, given = ToxicityModel().fit(documents(spark, texts), known), ClauseGrammar()
+    assert model.grammar.reported_factor > 3 * given.reported_factor
+    assert model.grammar.negated_factor < given.negated_factor
+    assert model.grammar.threat_weight == given.threat_weight
+    kept = model.drop_toxic(documents(spark, judged)).select("text")
+    assert_rows(kept, [("No idiot",), ("What a day",)])
+
+
 def test_clauses_are_weighed_by_their_grammar(spark):
     scored = ToxicityModel().score(documents(spark, CLAUSE_WEIGHTS))
     assert_rows(
@@ -56,6 +136,8 @@ def test_insults_are_learned_but_not_the_other_words_of_a_copied_text(spark):
     known = [(i, int(i % 8 == 0 or i >= 400)) for i in range(100, 460)]
     model = ToxicityModel().fit(docs, small_table(spark, known, LABELS))
     assert model.lexicon.keys() - LISTED_WORDS.keys() == {"zorblat", "quibnik"}
+    with pytest.raises(ValueError, match="lexicon"):
+        ToxicityModel().fit(docs, small_table(spark, known, LABELS), max_lexicon_bytes=100)
     unseen = model.drop_toxic(docs.where("doc_id < 100")).select("doc_id")
     assert_rows(unseen, [(i,) for i in range(100) if i % 8])
 
