@@ -31,7 +31,8 @@ def encode_texts(docs: DataFrame, model_path: str | None = None) -> DataFrame:
 
     A null text counts as empty and has no tokens; a long one is encoded whole. Control strings in a
     text are ordinary text. A text fails the round trip only where the model loses something, as by
-    reading U+2581 as a space. Every row stays, repeated or not, and no rows give none.
+    reading U+2581 as a space. Every row stays, repeated or not, and no rows give none. Columns that
+    have the name of an added one are replaced.
     """
     vocabulary = Vocabulary.load(model_path).broadcast(docs.sparkSession)
 

@@ -5,11 +5,14 @@ whose last piece is longest. A merge-based (BPE) model has no such objective, bu
 finds its segmentation once a piece may only follow a piece that merging would leave it beside:
 exactly one path obeys that rule (Berglund and van der Merwe, 2023).
 
-Scores are summed per word in double precision. User-defined symbols count as ordinary pieces.
+Scores are summed per word in double precision. A merge-based model's user-defined symbols are
+matched first, longest first, and are neither split nor merged.
 """
 
+import io
 import math
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache, lru_cache
 from itertools import pairwise
@@ -31,6 +34,8 @@ _MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
 _REMEMBERED_PAIRS = 2**17
 _REMEMBERED_WORDS = 2**19
+# Field numbers of the model file, and the type that marks a piece as user-defined.
+_PIECE_FIELD, _TEXT_FIELD, _TYPE_FIELD, _USER_DEFINED = 1, 1, 3, 4
 
 Piece = tuple[str, float, tuple[int, ...]]
 
@@ -46,10 +51,13 @@ class Vocabulary(NamedTuple):
     unknown_score: float
     surfaces: list[bytes]
     is_inside_a_piece: np.ndarray
+    symbols: frozenset[str]
 
     @classmethod
     def load(cls, model_path: str | None = None) -> "Vocabulary":
         """Read a model file, by default the standard one in the folder named by TOKENIZER_DIR."""
+        if not model_path and "TOKENIZER_DIR" not in os.environ:
+            raise ValueError(f"Name a model, or set TOKENIZER_DIR to where {DEFAULT_MODEL} is.")
         model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
         serialized = Path(model_path).read_bytes()
         model = sentencepiece.SentencePieceProcessor(model_proto=serialized)
@@ -66,6 +74,9 @@ class Vocabulary(NamedTuple):
                 if not model.is_unused(token):
                     pieces[text] = (text, model.get_score(token), (token,))
 
+        is_unigram = _ranks_alternatives(model)
+        symbols = frozenset(() if is_unigram else _user_defined(serialized))
+        pieces |= {text: (text, math.inf, pieces[text][2]) for text in symbols}
         is_inside_a_piece = np.zeros(2**16, bool)
         byte_pairs = [a << 8 | b for text in pieces for a, b in pairwise(text.encode())]
         is_inside_a_piece[byte_pairs] = True
@@ -76,13 +87,14 @@ class Vocabulary(NamedTuple):
             by_second_byte[np.arange(256) != ord(" ")] = True
         return cls(
             serialized,
-            _ranks_alternatives(model),
+            is_unigram,
             pieces,
             [token for _, token in sorted(byte_ids.items())],
             (model.unk_id(),),
             min(score for _, score, _ in pieces.values()) - _UNKNOWN_PENALTY,
             surfaces,
             is_inside_a_piece,
+            symbols,
         )
 
     def broadcast(self, spark: SparkSession) -> Callable[[], "Vocabulary"]:
@@ -98,7 +110,30 @@ class Vocabulary(NamedTuple):
 
     def succession_rule(self) -> Callable[[str, str], bool]:
         """Whether the second piece may follow the first, which is empty at the start of a word."""
-        return (lambda first, second: True) if self.is_unigram else _merge_rule(self.pieces)
+        if self.is_unigram:
+            return lambda first, second: True
+        return _merge_rule(self.pieces, self.symbols)
+
+
+def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
+    """The number and value of each field in a protocol buffer."""
+    stream = io.BytesIO(message)
+
+    def number() -> int:
+        (byte,) = stream.read(1)
+        return byte if byte < 128 else byte - 128 + (number() << 7)
+
+    while stream.tell() < len(message):
+        field, kind = divmod(number(), 8)
+        yield field, stream.read({1: 8, 5: 4}.get(kind) or number()) if kind else number()
+
+
+def _user_defined(serialized: bytes) -> Iterator[str]:
+    """The model's user-defined symbols, which the library does not tell from other pieces."""
+    for field, value in _fields(serialized):
+        piece = dict(_fields(value)) if field == _PIECE_FIELD else {}
+        if piece.get(_TYPE_FIELD) == _USER_DEFINED:
+            yield piece[_TEXT_FIELD].decode().replace(_MARK, " ")
 
 
 def _ranks_alternatives(model: sentencepiece.SentencePieceProcessor) -> bool:
@@ -110,8 +145,8 @@ def _ranks_alternatives(model: sentencepiece.SentencePieceProcessor) -> bool:
     return True
 
 
-def _merge_rule(pieces: dict[str, Piece]) -> Callable[[str, str], bool]:
-    scores = {text: score for text, score, _ in pieces.values()}
+def _merge_rule(pieces: dict[str, Piece], whole: frozenset[str]) -> Callable[[str, str], bool]:
+    scores = {text: score for text, score, _ in pieces.values() if text not in whole}
     never = -math.inf
 
     @cache
@@ -130,6 +165,8 @@ def _merge_rule(pieces: dict[str, Piece]) -> Callable[[str, str], bool]:
     @lru_cache(_REMEMBERED_PAIRS)
     def stay_apart(first: str, second: str) -> bool:
         """Replay both histories, best score first and leftmost on ties, watching their border."""
+        if first in whole or second in whole:
+            return not first
         right = history(second)
         is_formed = right[-1][1] == second
         if not first or not is_formed:
@@ -156,6 +193,8 @@ class WordSolver:
     def __init__(self, vocabulary: Vocabulary, solve: Callable[[pa.Array], pa.Array]):
         self._model = sentencepiece.SentencePieceProcessor(model_proto=vocabulary.serialized)
         self._is_inside_a_piece = vocabulary.is_inside_a_piece
+        longest_first = sorted(map(str.encode, vocabulary.symbols), key=len, reverse=True)
+        self._symbol = re.compile(b"|".join(map(re.escape, longest_first)))
         self._solve = solve
         self._known = pa.array([], pa.large_string())
         self._results = solve(self._known)
@@ -183,6 +222,9 @@ class WordSolver:
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = ~self._is_inside_a_piece[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[offsets] = True
+        for text_range in pairwise(offsets) if self._symbol.pattern else ():
+            for start, end in map(re.Match.span, self._symbol.finditer(data.data, *text_range)):
+                is_cut[start:end], is_cut[[start, end]] = False, True
         cuts = np.flatnonzero(is_cut)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
         encoded = words.dictionary_encode()

@@ -20,7 +20,8 @@ def with_token_counts(docs: DataFrame, model_path: str | None = None) -> DataFra
     """Add n_tokens: how many tokens a SentencePiece model makes of `text`, without <s> and </s>.
 
     A null or empty text has 0, and a long one is counted whole. Control strings in a text are
-    ordinary text. Every row stays, repeated or not, and nothing is shuffled.
+    ordinary text. Every row stays, repeated or not, no rows give none, and nothing is shuffled. A
+    column n_tokens of the input is replaced.
     """
     vocabulary = Vocabulary.load(model_path).broadcast(docs.sparkSession)
     count = sliced_function(lambda: TokenCounter(vocabulary()), "long")

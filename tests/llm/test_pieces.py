@@ -43,19 +43,32 @@ def tokenizer():
     return Tokenizer()
 
 
-def unigram_model(scores):
-    """A model file written by hand: per piece its text, score and kind (2 is unknown, 1 normal)."""
+def written_pieces(entries):
+    """Part of a model file: per piece its text, score and kind (1 normal, 2 unknown, 4 symbol)."""
 
     def field(number, content):
         return bytes([number << 3 | 2, len(content)]) + content
 
-    entries = [("<unk>", 0, 2), *((text, score, 1) for text, score in scores.items())]
     return b"".join(
         field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
         for text, score, kind in entries
     )
 
 
+def unigram_model(scores):
+    return written_pieces([("<unk>", 0, 2), *((text, score, 1) for text, score in scores.items())])
+
+
+def test_user_defined_symbols_are_matched_first_and_stay_whole(tmp_path):
+    symbols = ["<sep>", "<sep>x", "<se", "p><", "tionq", "▁the▁end"]
+    extended = Vocabulary.load().serialized + written_pieces((text, 0, 4) for text in symbols)
+    (tmp_path / "symbols.model").write_bytes(extended)
+    parts = [*symbols, "<s", "ep>", "na", "tion", "q", "x", " ", " the", " end"]
+    draw = random.Random(0)
+    texts = ["".join(draw.choices(parts, k=draw.randint(1, 6))) for _ in range(3000)]
+    Tokenizer(str(tmp_path / "symbols.model")).assert_agrees(texts)
+
+
 def test_a_merge_based_model_on_glued_pieces(tokenizer):
     draw = random.Random(0)
     glued = ["".join(draw.choices(tokenizer.pieces, k=6)) for _ in range(3000)]
