@@ -65,7 +65,8 @@ class Mixture:
         Adds n_tokens, epoch (from 0) and shuffle_key, the order within a leaf's epoch. Documents
         stay whole: the one on which a budget ends is taken if at least half of it fits. Rows equal
         in doc_id and text count separately, but are taken or left together. Rows whose `tokens`
-        are null or not positive are never taken, and no rows give none.
+        are null or not positive are never taken, and no rows give none. Columns that have the name
+        of an added one are replaced.
 
         Only counts are shuffled. The texts are filtered where they lie, by one cut-off per leaf.
         """

@@ -52,9 +52,14 @@ def url_rules(spark: SparkSession) -> DataFrame:
 
 
 def training_mixture(docs: DataFrame) -> DataFrame:
-    """TRAINING_MIXTURE drawn from documents, with words as tokens and `domain` set by length."""
-    domain = F.when(F.length("text") >= LONG_FORM_CHARS, "long_form").otherwise("short_form")
-    return TRAINING_MIXTURE.select(docs.withColumn("domain", domain), F.size(words_of("text")))
+    """TRAINING_MIXTURE drawn from documents, with words as tokens.
+
+    Documents without a column `domain` are put into the short or the long form by their length.
+    """
+    if "domain" not in docs.columns:
+        domain = F.when(F.length("text") >= LONG_FORM_CHARS, "long_form").otherwise("short_form")
+        docs = docs.withColumn("domain", domain)
+    return TRAINING_MIXTURE.select(docs, F.size(words_of("text")))
 
 
 def cleaning_audit(docs: DataFrame, labels: DataFrame) -> DataFrame:
