@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from holdshort.cluster import scratch_path
 from holdshort.llm.near_duplicates import NearDuplicates
 from holdshort.llm.piece_codec import encode_texts
+from holdshort.llm.pieces import Vocabulary
 from holdshort.llm.quality import drop_low_quality, learn_quality_rules
 from holdshort.llm.queries import read_table, training_labels
 from holdshort.llm.recipes import training_mixture
 from holdshort.llm.shingle_similarity import Similarity
 from holdshort.llm.toxicity import ToxicityModel
+from holdshort.sources.versions import VersionedFolder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,14 +35,21 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return NearDuplicates(Similarity(shingle_words=5, min_percent=80)).drop(docs)
 
 
+def _mixture(docs: DataFrame) -> DataFrame:
+    needed = ["doc_id", "text", "lang", "source", *{"domain"}.intersection(docs.columns)]
+    return training_mixture(docs.selectExpr(*needed, "struct(*) AS given"))
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw the training mixture. A document that is read in two epochs gives two rows."""
-    packed = docs.selectExpr("doc_id", "text", "lang", "source", "struct(*) AS given")
-    return training_mixture(packed).select("given.*")
+    return _mixture(docs).select("given.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids, and say whether decoding them restores it."""
+    """Replace each text by its token ids, and say whether decoding them restores it.
+
+    Columns named token_ids, n_tokens or round_trips are replaced.
+    """
     return encode_texts(docs).drop("text")
 
 
@@ -53,11 +62,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents, writing each result to the shared folder as Parquet."""
-    folder = scratch_path(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output_folder: str | None = None) -> DataFrame:
+    """Apply the stages to the documents, storing each result as the Parquet table `docs`.
+
+    Each stage publishes under its name in `output_folder`, by default a new one in the shared
+    folder. A run that is started again with the same folder goes on after the finished stages.
+    """
+    # A missing tokenizer should stop the run now, not after four stages.
+    Vocabulary.load()
+    folder = output_folder or scratch_path(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        results = VersionedFolder(spark, f"{folder}/{name}")
+        if not results.numbers():
+            with results.publish() as version:
+                version.notes["input"] = sf_dir
+                version.write("docs", stage(spark, docs, sf_dir))
+        finished = results.latest()
+        if finished.notes["input"] != sf_dir:
+            raise ValueError(f"{folder} holds a run on {finished.notes['input']}; use another.")
+        docs = finished.read("docs")
     return docs
+
+
+def reading_order(spark: SparkSession, output_folder: str) -> DataFrame:
+    """For a finished run: each epoch in which a document is read, and its place in that epoch."""
+    docs = VersionedFolder(spark, f"{output_folder}/near_duplicates").latest().read("docs")
+    return _mixture(docs).select("doc_id", "domain", "lang", "source", "epoch", "shuffle_key")
