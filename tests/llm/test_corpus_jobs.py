@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from holdshort.cluster import small_table
 from holdshort.llm import queries
-from tests.helpers import auc, data_folder
+from tests.helpers import Stopped, assert_rows, auc, data_folder, records
 from tests.llm.helpers import prose
 
 QUERIES = [
@@ -90,6 +90,31 @@ def test_the_pipeline_leaves_clean_distinct_encoded_documents(with_truth):
     assert distinct.quality.mean() > 0.98 and distinct.toxic.mean() < 0.06
 
 
+def test_a_stopped_run_goes_on_after_its_finished_stages(spark, tmp_path, monkeypatch):
+    rows = [(i, prose(i, 20), "code" if i < 3 else "news", "en", "s") for i in range(12)]
+    schema = "doc_id long, text string, domain string, lang string, source string"
+    for corpus in ("first", "second"):
+        small_table(spark, rows, schema).write.parquet(f"{tmp_path}/{corpus}/documents.parquet")
+
+    def stop(*_):
+        raise Stopped
+
+    def run(corpus, *stages):
+        named = list(zip(["near_duplicates", "source_mixture"], stages))
+        monkeypatch.setattr(corpus_pipeline, "STAGES", named)
+        return corpus_pipeline.run(spark, f"{tmp_path}/{corpus}", f"{tmp_path}/out")
+
+    with pytest.raises(Stopped):
+        run("first", lambda _, docs, __: docs, stop)
+    mixed = run("first", stop, corpus_pipeline.mix_sources)
+    assert_rows(mixed.groupBy("domain").count(), [("code", 6), ("news", 6)])
+    order = corpus_pipeline.reading_order(spark, f"{tmp_path}/out")
+    assert_rows(order.select("doc_id"), records(mixed.select("doc_id")))
+    assert_rows(order.where("epoch = 1").select("doc_id"), [(0,), (1,), (2,)])
+    with pytest.raises(ValueError, match="holds a run"):
+        run("second", stop)
+
+
 def test_every_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, tmp_path):
     small_table(spark, [], "doc_id long, quality int, toxic int").write.parquet(
         f"{tmp_path}/labels.parquet"
