@@ -77,7 +77,7 @@ class CentroidClustering:
         for _ in range(self.rounds):
             moved, radii, scanned = _means(blocks, centroids)
             move, centroids = Move.between(centroids, moved, radii), moved
-            blocks = _stored(blocks, partial(_reassigned, ship(move)))
+            blocks = _stored(blocks, partial(_reassigned, ship(tuple(move))))
             n_scanned.append(scanned)
 
         schema = "vec_id bigint, cluster int, distance bigint, scanned boolean"
@@ -118,7 +118,7 @@ def _assigned(centroids: Broadcast, batches: Batches) -> Iterator[Members]:
 
 
 def _reassigned(move: Broadcast, batches: Batches) -> Iterator[Members]:
-    return (Members(*arrays).after(move.value) for arrays in unpacked(batches))
+    return (Members(*arrays).after(Move(*move.value)) for arrays in unpacked(batches))
 
 
 def _listed(centroids: Broadcast, batches: Batches) -> Batches:

@@ -1,6 +1,8 @@
 """Exact k-means with geometric bounds, against plain Lloyd's rounds in Python integers."""
 
+import pickle
 from hashlib import sha256
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from holdshort.cluster import small_table
 from holdshort.llm.clustering import CentroidClustering
 from holdshort.llm.drift_bounds import Members, Move, greatest_approach
+from holdshort.llm.queries import centroid_clusters
 from tests.helpers import assert_rows, records
 
 SCHEMA = "vec_id long, vector array<long>"
@@ -107,3 +110,20 @@ def test_fewer_vectors_than_centroids_and_none(spark):
     assert_equals_plain_lloyd(small_table(spark, rows, SCHEMA), rows, 16, 1)
     found = CentroidClustering(16, 2, 1).fit(small_table(spark, [], SCHEMA))
     assert found.members.count() == found.clusters.count() == 0
+
+
+def test_executors_can_read_the_broadcasts_without_this_package(spark):
+    with patch.object(spark.sparkContext, "broadcast", wraps=spark.sparkContext.broadcast) as ship:
+        CentroidClustering(1, 1, 1).fit(small_table(spark, [(1, [1])], SCHEMA))
+    assert b"holdshort" not in pickle.dumps([call.args for call in ship.call_args_list])
+
+
+def test_the_job_leaves_out_unusable_embeddings(spark, tmp_path):
+    good = [(1, [0.5] * 64), (2, [-0.001] * 64)]
+    endings = [np.nan], [np.inf], [None], [], [0, 0]
+    bad = [(i, [0.0] * 63 + ending) for i, ending in enumerate(endings, start=3)]
+    table = small_table(spark, [*good, *bad, (9, None)], "vec_id long, embedding array<float>")
+    table.write.parquet(f"{tmp_path}/embeddings.parquet")
+    digests = [sha256(",".join([value] * 64).encode()).hexdigest() for value in ("32", "-1")]
+    found = centroid_clusters(spark, str(tmp_path)).drop("cluster")
+    assert_rows(found, [(1, 0, 0, 0, digests[0]), (2, 0, 0, 0, digests[1])])
