@@ -1,4 +1,6 @@
+import random
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,6 +33,23 @@ def test_shortages_go_to_siblings_before_ancestors(spark, total, expected):
     assert found == dict(zip(available, expected))
 
 
+def test_budgets_equal_handing_out_one_token_at_a_time(spark):
+    draw, names = random.Random(0), "abcde"
+    available = {leaf: draw.choice([3, 20, 90, 900]) for leaf in product(names, names)}
+    weights = dict(zip(names, [1, 9, 0.5, 4, 2]))
+    given = Counter()
+
+    def served(leaf):
+        return [((given[node] + 0.5) / weights[node[-1]], node) for node in (leaf[:1], leaf)]
+
+    for _ in range(4000):
+        leaf = min((leaf for leaf in available if given[leaf] < available[leaf]), key=served)
+        given.update([leaf[:1], leaf])
+    found = budgets(spark, available, [Level("lang", weights), Level("source", weights)], 4000)
+    assert sum(found.values()) == 4000
+    assert found == pytest.approx({leaf: given[leaf] for leaf in available}, abs=2)
+
+
 def test_weights_by_name_path_and_default(spark):
     expected = {("en", "a"): 20, ("en", "b"): 60, (None, "a"): 10, (None, "b"): 10, ("xx", "a"): 0}
     levels = [Level("lang", {"en": 4, None: 1, "absent": 9}, 0), Level("source", {("en", "b"): 3})]

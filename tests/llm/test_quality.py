@@ -1,6 +1,9 @@
+import math
 import random
 import re
 from collections import Counter
+from itertools import product
+from statistics import fmean
 
 from pyspark.sql import functions as F
 
@@ -46,6 +49,20 @@ def test_a_planted_list_is_recovered_through_label_noise(spark):
     assert SequentialCovering().fit(examples, ["x", "y", "z"], F.col("noise") < 20).rules == ()
 
 
+def test_the_first_condition_has_the_highest_gain_of_all_thresholds(spark):
+    draw = random.Random(0)
+    rows = [(x, y, draw.random() < (0.9 if y > 21 else 0.2)) for x in range(30) for y in range(30)]
+    examples = small_table(spark, rows, "x double, y double, _flagged boolean")
+    ((feature, comparison, threshold),) = SequentialCovering(max_conditions=1)._grow(examples, "xy")
+
+    def gain(column, is_above, cut):
+        flags = [row[2] for row in rows if (row[column] > cut) == is_above]
+        return sum(flags) * math.log(fmean(flags) / fmean(row[2] for row in rows))
+
+    best = max(gain(*condition) for condition in product((0, 1), (False, True), range(29)))
+    assert gain("xy".index(feature), comparison == ">", threshold) == best
+
+
 def test_the_first_rule_that_holds_is_named(spark):
     rules = DecisionList(((Condition("id", ">", 1.0),), (Condition("id", ">", 0.0),)))
     named = records(spark.range(3).select(rules.first_match()))
