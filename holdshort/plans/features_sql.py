@@ -130,7 +130,7 @@ ENGINEERED_FEATURES = _engineered("FROM history", "row_id", "is_delayed,")
 
 def engineered_features_of(table: str) -> str:
     """The features that another table's labelled flights get from what is learned from flights."""
-    return _engineered(_imputed(table), "row_id", "is_delayed,")
+    return _engineered(f"{_imputed(table)} WHERE is_delayed IN (0, 1)", "row_id", "is_delayed,")
 
 
 def _at_unit_variance(rows: str, leading: str) -> str:

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from holdshort.cluster import small_table
 from holdshort.jobs.load import ByHeader, load_deliveries
-from holdshort.sources.deliveries import HEADER, Deliveries, parse_records, read_lines
+from holdshort.sources.deliveries import HEADER, Deliveries, parse_records, read_lines, read_once
 from holdshort.streaming.csv_ingest import CsvIngest
 from tests.helpers import assert_rows, records, session_setting, write_delivery
 
@@ -64,6 +64,14 @@ def test_headers_are_skipped_even_if_the_cluster_is_resized_midway(spark, tmp_pa
         assert_rows(deliveries.records(by_header).select("status", "flight"), expected)
 
 
+def test_headers_and_records_come_from_a_single_reading_of_the_files(spark, tmp_path):
+    write_delivery(tmp_path / "a.csv", ["1,2,3,A,B,C,4,1"])
+    with read_once(read_lines(spark.read, str(tmp_path))) as lines:
+        deliveries = Deliveries(lines)
+        write_delivery(tmp_path / "a.csv", ["9,2,3,A,B,C,4,1"])
+        assert records(deliveries.records().select("flight")) == [(1.0,)]
+
+
 def test_no_record_is_lost_in_a_batch_or_a_stream(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

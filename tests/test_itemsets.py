@@ -6,6 +6,7 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from holdshort.operators import itemset_bitmaps, itemsets
 from holdshort.operators.itemsets import MINERS, Itemsets
 from holdshort.operators.rules import RULE_MEASURES
 from holdshort.plans import features_sql, mining, mining_sql
-from tests.helpers import assert_matches_sql, assert_rows, by_row_id, data_folder, records, run_sql
+from tests.helpers import assert_rows, by_row_id, data_folder, records, run_sql
 
 CONFIDENCE = Fraction(85, 100)
 
@@ -41,6 +42,14 @@ def by_all_subsets(baskets, support, max_length):
     ]
 
 
+def assert_same_rules(found: pa.Table, expected: pa.Table):
+    """Compares column by column, since there may be a million rules."""
+    found, expected = found.sort_by("rule"), expected.cast(found.schema).sort_by("rule")
+    for name, ours, theirs in zip(found.column_names, found.columns, expected.columns):
+        is_same = np.allclose(ours, theirs, 1e-12, 0) if ours.type == "double" else ours == theirs
+        assert is_same, name
+
+
 def basket_table(spark, baskets):
     return small_table(spark, zip(baskets), "items array<string>")
 
@@ -127,7 +136,7 @@ def test_the_labelled_run_bins_numbers_and_exports_a_file_per_class(spark, tmp_p
 def test_rules_among_purchases_equal_their_sql(spark, data_dir):
     rules = mining.basket_rules_job(spark, data_dir).toArrow()
     assert max(rules["n_items"].to_pylist()) == 9
-    assert_matches_sql(rules, mining_sql.BASKET_RULES, data_dir)
+    assert_same_rules(rules, run_sql(mining_sql.BASKET_RULES, data_dir))
 
 
 def test_delay_rules_over_twenty_attributes_equal_a_depth_first_search(spark):
@@ -159,4 +168,5 @@ def test_delay_rules_over_twenty_attributes_equal_a_depth_first_search(spark):
 
     expected = list(search([], sum(classes.values()), list(holders)))
     assert len(table.columns) == 21 and max(rule.count(",") for rule, *_ in expected) == 8
-    assert_rows(mining.wide_class_rules_job(spark, folder).select("rule", *RULE_MEASURES), expected)
+    found = mining.wide_class_rules_job(spark, folder).select("rule", *RULE_MEASURES).toArrow()
+    assert_same_rules(found, pa.table(list(map(list, zip(*expected))), found.column_names))

@@ -66,6 +66,11 @@ def test_stages_work_on_any_table_and_are_saved_unfitted_too(spark, tmp_path, no
     )
 
 
+def test_a_pipeline_fitted_on_no_rows_keeps_only_the_numbers(flights):
+    encoded = one_hot_pipeline(scaled=True).fit(flights.limit(0)).transform(flights)
+    assert feature_names(encoded) == ["dep_time", "duration"] and len(encoded.first().features) == 2
+
+
 def test_cross_validation_refits_the_encoder_inside_each_fold(spark, tmp_path):
     rows = spark.range(1000).selectExpr(
         "id AS row_id",
