@@ -142,7 +142,8 @@ class Sharding:
         slots_per_file = max(1, math.ceil(n_rows / self.n_shards / files_per_shard))
         file_no = F.expr(f"int(shard * {files_per_shard} + slot DIV {slots_per_file})")
         dealt = assigned.repartitionById(self.n_shards * files_per_shard, file_no)
-        dealt.sortWithinPartitions("shard", "slot").write.parquet(folder, partitionBy="shard")
+        ordered = dealt.sortWithinPartitions("shard", "slot")
+        ordered.write.parquet(folder, partitionBy="shard", compression="zstd")
         stored = spark.read.schema(assigned.schema).parquet(folder)
         return stored.select(*map(quoted, assigned.columns))
 
