@@ -2,14 +2,23 @@
 
 With the elements of all sets ordered from rare to frequent, two similar sets must share an element
 near the front of both, and what follows that element bounds their overlap (Xiao et al., 2008). The
-filter is exact: it returns every pair of different components that could reach the similarity.
+filter is exact: it loses no pair of different components that could reach the similarity. Where it
+would list a good share of all pairs in a family of sets, the family is compared in tiles instead.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.cluster import checkpoint
-from holdshort.operators.joins import salted_join
+from holdshort.llm.components import connected_components, with_component
+from holdshort.llm.set_tiles import spanning_links
+from holdshort.operators.joins import Lookup, salted_join
+
+# An element is busy if it pairs each of its sets with more others than this, on average.
+_PARTNERS_PER_SET = 16
+# Comparing a pair within a tile is at least this many times cheaper than listing it.
+_TILE_ADVANTAGE = 20
+_PAIRS_ACROSS_COMPONENTS = "double(sum(n)) * sum(m) - sum(double(n) * m) AS n_pairs"
 
 
 def possible_links(sets: DataFrame, min_percent: int) -> DataFrame:
@@ -18,9 +27,48 @@ def possible_links(sets: DataFrame, min_percent: int) -> DataFrame:
     Sets of one component and size are first tested together, by the best of them, so a large
     component is never paired with itself nor listed for a set that cannot reach it.
     """
-    fronts = checkpoint(_fronts(sets, min_percent))
+    numbered = checkpoint(sets.withColumn("set_no", F.monotonically_increasing_id()))
     # The smaller set of a pair must have more left than the larger, so fewer elements index it.
-    indexed = fronts.where(f"{100 + min_percent} * n_left >= {2 * min_percent} * size").selectExpr(
+    is_indexed = F.expr(f"{100 + min_percent} * n_left >= {2 * min_percent} * size")
+    fronts = checkpoint(_fronts(numbered, min_percent).withColumn("is_indexed", is_indexed))
+    dense = _dense_families(fronts)
+    if dense is None:
+        return _listed_pairs(fronts, min_percent)
+    members = dense.attach(fronts, ["element"], "set_no", "inner").select("set_no", "family")
+    in_tiles = spanning_links(numbered.join(members.distinct(), "set_no"), min_percent)
+    others = dense.attach(fronts, ["element"], "set_no", "anti")
+    return in_tiles.union(_listed_pairs(others, min_percent))
+
+
+def _dense_families(fronts: DataFrame) -> Lookup | None:
+    """(element, family) for the busy elements of dense families; None if none is busy.
+
+    A family is the sets that busy elements connect.
+    """
+    busy = checkpoint(
+        fronts.groupBy("element", "component")
+        .agg(*map(F.expr, ["count(*) AS n", "count_if(is_indexed) AS m", "min(set_no) AS hub"]))
+        .groupBy("element")
+        .agg(*map(F.expr, ["sum(n) AS n_sets", _PAIRS_ACROSS_COMPONENTS, "min(hub) AS hub"]))
+        .where(f"n_pairs > {_PARTNERS_PER_SET} * n_sets")
+    )
+    if busy.isEmpty():
+        return None
+    spokes = salted_join(fronts, busy, ["element"], "set_no").select("set_no", "hub")
+    families = connected_components(spokes)
+    elements = with_component(busy, families, "hub", "element")
+    dense = (
+        elements.groupBy("component")
+        .agg(F.sum("n_pairs").alias("n_listed"))
+        .join(families.groupBy("component").count(), "component")
+        .where(f"{_TILE_ADVANTAGE} * n_listed >= pow(count, 2)")
+    )
+    found = salted_join(elements, dense, ["component"], "element", "semi")
+    return Lookup.of(found.selectExpr("element", "component AS family"))
+
+
+def _listed_pairs(fronts: DataFrame, min_percent: int) -> DataFrame:
+    indexed = fronts.where("is_indexed").selectExpr(
         "element", "doc_id AS b", "component AS component_b", "size AS size_b", "n_left AS n_left_b"
     )
     kind = ["element", "component_b", "size_b"]
@@ -29,17 +77,15 @@ def possible_links(sets: DataFrame, min_percent: int) -> DataFrame:
     probes = salted_join(fronts, kinds, ["element"], "doc_id").where(
         f"component != component_b AND size_b <= size AND {can_reach}"
     )
-    pairs = probes.drop("n_left_b").join(indexed, kind).where(can_reach)
-    return pairs.selectExpr("doc_id AS a", "b")
+    pairs = salted_join(checkpoint(probes.drop("n_left_b")), indexed, kind, "doc_id")
+    return pairs.where(can_reach).selectExpr("doc_id AS a", "b")
 
 
 def _fronts(sets: DataFrame, min_percent: int) -> DataFrame:
     """Each set's elements that could be the first it shares, with how many are left from there."""
-    numbered = sets.withColumns(
-        {"set_no": F.monotonically_increasing_id(), "size": F.size("elements").cast("long")}
-    )
+    sized = sets.withColumn("size", F.size("elements").cast("long"))
     owner = ["set_no", "doc_id", "component", "size"]
-    members = checkpoint(numbered).select(*owner, F.explode("elements").alias("element"))
+    members = sized.select(*owner, F.explode("elements").alias("element"))
     # An element of a single component adds nothing to the overlap of two.
     bridging = (
         members.groupBy("element")
@@ -55,5 +101,5 @@ def _fronts(sets: DataFrame, min_percent: int) -> DataFrame:
         .agg(rarest_first.alias("shared"))
         .selectExpr(*owner, "bigint(size(shared)) AS n_shared", f"{front} AS front")
         .select("*", F.posexplode("front").alias("place", "element"))
-        .selectExpr("element", "doc_id", "component", "size", "n_shared - place AS n_left")
+        .selectExpr("element", *owner, "n_shared - place AS n_left")
     )

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdshort.cluster import small_table
+from holdshort.llm import prefix_filter, set_tiles
 from holdshort.llm.batches import offsets_of
 from holdshort.llm.near_duplicates import NearDuplicates
 from holdshort.llm.prefix_filter import possible_links
@@ -64,7 +65,8 @@ def test_the_joint_estimate_is_accurate_and_never_rules_out_a_link(n_shared):
     assert agreeing_bands.mean() == pytest.approx((n_shared / 100) ** 6, abs=0.01)
 
 
-def test_the_prefix_filter_loses_no_link_and_lists_few_others(spark):
+def test_the_prefix_filter_loses_no_link_and_lists_few_others(spark, monkeypatch):
+    monkeypatch.setattr(prefix_filter, "_TILE_ADVANTAGE", 0)
     base = prose(0, 60)
     sets = [shingles(edited(base, seed, seed % 7), 2) for seed in range(300)]
     rows = [(i, i % 50, [hash(shingle) for shingle in s]) for i, s in enumerate(sets)]
@@ -75,6 +77,29 @@ def test_the_prefix_filter_loses_no_link_and_lists_few_others(spark):
     assert len(found) < len(across) / 2
 
 
+def test_pages_of_one_template_are_linked_without_listing_their_pairs(spark, monkeypatch):
+    monkeypatch.setattr(set_tiles, "_SETS_PER_BLOCK", 150)
+    monkeypatch.setattr(set_tiles, "_ELEMENTS_AT_ONCE", 100)
+    draw, template = random.Random(0), prose(0, 300).split()
+    texts = [
+        " ".join(word if i % 9 else f"{word}{draw.randrange(4)}" for i, word in enumerate(template))
+        for _ in range(500)
+    ]
+    sets = [shingles(text, 2) for text in texts]
+    links = [(a, b) for a, b in combinations(range(500), 2) if is_similar(sets[a], sets[b])]
+    smallest = smallest_reachable(links)
+    assert 10 < len(set(smallest.values())) < len(smallest) < 500
+
+    rows = [(i, i, [hash(shingle) for shingle in s]) for i, s in enumerate(sets)]
+    table = small_table(spark, rows, "doc_id long, component long, elements array<long>")
+    candidates = records(possible_links(table, 80))
+    assert len(candidates) < 5 * len(sets)
+    assert smallest_reachable(p for p in candidates if tuple(sorted(p)) in links) == smallest
+    found = NearDuplicates(Similarity(shingle_words=2)).groups(documents(spark, texts))
+    expected = [(i, smallest.get(i, i)) for i in range(500)]
+    assert_rows(found.select("doc_id", "component_id"), expected)
+
+
 def test_groups_match_brute_force(spark, no_broadcasts):
     base, long, passage = prose(0, 100), prose(1, 60_000), prose(2, 60)
     texts = [
