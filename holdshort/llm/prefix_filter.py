@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.cluster import checkpoint
-from holdshort.llm.components import connected_components, with_component
 from holdshort.llm.set_tiles import spanning_links
 from holdshort.operators.joins import Lookup, salted_join
 
@@ -43,28 +42,35 @@ def possible_links(sets: DataFrame, min_percent: int) -> DataFrame:
 def _dense_families(fronts: DataFrame) -> Lookup | None:
     """(element, family) for the busy elements of dense families; None if none is busy.
 
-    A family is the sets that busy elements connect.
+    An element's family is the first set within two steps of it, by way of busy elements. Any
+    grouping of the elements would lose no link; this one gathers a template without a loop.
     """
-    busy = checkpoint(
+    busy = Lookup.of(
         fronts.groupBy("element", "component")
         .agg(*map(F.expr, ["count(*) AS n", "count_if(is_indexed) AS m", "min(set_no) AS hub"]))
         .groupBy("element")
         .agg(*map(F.expr, ["sum(n) AS n_sets", _PAIRS_ACROSS_COMPONENTS, "min(hub) AS hub"]))
         .where(f"n_pairs > {_PARTNERS_PER_SET} * n_sets")
     )
-    if busy.isEmpty():
+    if not busy.n_bytes:
         return None
-    spokes = salted_join(fronts, busy, ["element"], "set_no").select("set_no", "hub")
-    families = connected_components(spokes)
-    elements = with_component(busy, families, "hub", "element")
-    dense = (
-        elements.groupBy("component")
+    families = Lookup.of(
+        busy.attach(fronts, ["element"], "set_no", "inner")
+        .groupBy("set_no")
+        .agg(F.expr("min(hub) AS family"), F.expr("collect_list(struct(element, n_pairs)) AS own"))
+        .select("family", F.inline("own"))
+        .groupBy("element", "n_pairs")
+        .agg(F.min("family").alias("family"))
+    )
+    members = families.attach(fronts, ["element"], "set_no", "inner").groupBy("family")
+    dense = Lookup.of(
+        families.table.groupBy("family")
         .agg(F.sum("n_pairs").alias("n_listed"))
-        .join(families.groupBy("component").count(), "component")
-        .where(f"{_TILE_ADVANTAGE} * n_listed >= pow(count, 2)")
+        .join(members.agg(F.approx_count_distinct("set_no").alias("n_sets")), "family")
+        .where(f"{_TILE_ADVANTAGE} * n_listed >= pow(n_sets, 2)")
     )
-    found = salted_join(elements, dense, ["component"], "element", "semi")
-    return Lookup.of(found.selectExpr("element", "component AS family"))
+    elements = families.view(lambda table: table.drop("n_pairs"))
+    return elements.view(lambda table: dense.attach(table, ["family"], "element", "semi"))
 
 
 def _listed_pairs(fronts: DataFrame, min_percent: int) -> DataFrame:
@@ -77,8 +83,8 @@ def _listed_pairs(fronts: DataFrame, min_percent: int) -> DataFrame:
     probes = salted_join(fronts, kinds, ["element"], "doc_id").where(
         f"component != component_b AND size_b <= size AND {can_reach}"
     )
-    pairs = salted_join(checkpoint(probes.drop("n_left_b")), indexed, kind, "doc_id")
-    return pairs.where(can_reach).selectExpr("doc_id AS a", "b")
+    pairs = probes.drop("n_left_b").join(indexed, kind).where(can_reach)
+    return pairs.selectExpr("doc_id AS a", "b")
 
 
 def _fronts(sets: DataFrame, min_percent: int) -> DataFrame:
