@@ -80,8 +80,9 @@ def test_naive_bayes_scores_the_new_flights_by_its_definition(result_of, data_di
         by_row_id(run_sql(features_sql.engineered_features_of(table), data_dir))
         for table in ("flights", new)
     )
-    names = list(CORE_FEATURES)
-    expected = naive_bayes_scores(history[names], history.is_delayed, cases[names], 1e-9)
+    sds = history[list(CORE_FEATURES)].std(ddof=0)
+    x, new_x = (table[sds.index] / sds for table in (history, cases))
+    expected = naive_bayes_scores(x, history.is_delayed, new_x, 1e-9)
     found = result_of(runs.model_selection_job).to_pandas().query("model == 'naive_bayes'")
     np.testing.assert_allclose(found.sort_values("report_id").score, expected, atol=1e-9)
 
