@@ -20,12 +20,14 @@ from holdshort.jobs.model_selection import select_model
 from holdshort.jobs.profile import profile_deliveries
 from holdshort.jobs.refitted_search import FEATURE_COUNTS, SMOOTHING_BASES, search_refitted
 from holdshort.jobs.rules import CONFIDENCES, SUPPORTS, compare_thresholds, mine_deliveries
+from holdshort.jobs.similar_rows import find_similar_rows
 from holdshort.jobs.tuning import search_trees_at_random
 from holdshort.jobs.upkeep import StoredEncodings
 from holdshort.jobs.wide_rules import RuleLimits, mine_baskets, mine_labelled_table
 from holdshort.models.network import NetworkSetting
 from holdshort.models.tree_bins import DEFAULT_BINS
 from holdshort.models.tree_nodes import ForestSetting
+from holdshort.operators.hashed_neighbors import HashedNeighbors
 from holdshort.operators.itemsets import MINERS
 from holdshort.operators.rules import MIN_CONFIDENCE, MIN_SUPPORT
 from holdshort.session import build_session
@@ -158,6 +160,15 @@ def _components(spark: SparkSession, options: Options) -> Version:
     return decompose_table(rows, options.output, _numeric_columns(rows.drop(*options.ignore)))
 
 
+def _similar(spark: SparkSession, options: Options) -> Version:
+    queries, candidates = map(spark.read.parquet, (options.input, options.among or options.input))
+    search = HashedNeighbors(
+        options.k, options.dimensions, options.recall, options.bucket_size, options.max_tables
+    )
+    names = options.id, options.vector
+    return find_similar_rows(queries, candidates, options.output, search, *names)
+
+
 def _look_up(spark: SparkSession, options: Options) -> Version:
     return look_up_flights(_any_table(spark, options), options.store, options.output)
 
@@ -242,6 +253,15 @@ def build_parser() -> argparse.ArgumentParser:
         of_all_columns.add_argument("--ignore", nargs="+", default=[], help="such as ids")
     decompose = _plain_job(decompose_flights)
     command("one-hot-components", "Correlate and decompose one-hot features.", _FLIGHTS, decompose)
+    similar = command("similar", "Find the nearest of wide vectors.", "Parquet queries", _similar)
+    similar.add_argument("--among", help="Parquet candidates; by default the queries themselves")
+    similar.add_argument("--id", default="id", help="the column with unique ids")
+    similar.add_argument("--vector", default="vector", help="the column with arrays or ML vectors")
+    similar.add_argument("--dimensions", type=int, required=True)
+    similar.add_argument("--k", type=int, default=15, help="neighbours per query")
+    similar.add_argument("--recall", type=float, default=HashedNeighbors.recall, help="at least")
+    similar.add_argument("--bucket-size", type=int, default=HashedNeighbors.bucket_size)
+    similar.add_argument("--max-tables", type=int, default=HashedNeighbors.max_tables)
 
     classify = search("classify", "Tune and evaluate models on engineered features.", _classify)
     models = [name for name in presets.FULL if name != "one_hot_tree"]

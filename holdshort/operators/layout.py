@@ -179,6 +179,15 @@ class FeatureLayout:
         }
         return self.with_indicators(rows).withColumns(listed).drop("_indicators")
 
+    def scaled_vectors(self, rows: DataFrame, id_column: str) -> DataFrame:
+        """The id and `vector`: the indices and values of the matrix row at unit variance."""
+        numbers = [F.coalesce(f.value(), F.lit(0.0)) for f in self.model_features(self.numeric)]
+        levels = F.array_compact("_indicators")
+        indices = F.concat(F.lit(list(range(len(numbers)))), levels["feature_index"])
+        values = F.concat(F.array(*numbers), F.transform(levels["divisor"], lambda d: 1 / d))
+        vector = F.struct(indices.alias("indices"), values.alias("values"))
+        return self.with_indicators(rows).select(id_column, vector.alias("vector"))
+
     def model_features(self, names: Sequence[str] | None = None) -> list[Feature]:
         """The named features, or all, in matrix order."""
         table = self.features.table

@@ -125,6 +125,18 @@ def _per_cell(
     return paired.applyInArrow(search_lane, schema)
 
 
+def with_best(asked: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    """The queries with, as `best`, the k nearest different ones of `best` and all `neighbors`."""
+    gathered = found.groupBy("id").agg(F.flatten(F.collect_list("neighbors")).alias("new"))
+    offers = asked.join(gathered, "id", "left").selectExpr(
+        "*", "explode(array(sort_array(nvl(best || new, best)))) AS offers"
+    )
+    nearest = f"slice(array_distinct(offers.id), 1, {k})"
+    first_offer = "chosen -> offers[array_position(offers.id, chosen) - 1]"
+    best = F.expr(f"transform({nearest}, {first_offer})")
+    return offers.withColumn("best", best).drop("new", "offers")
+
+
 def without_self(id_column: str, k: int) -> Column:
     """From a search of a table against itself for k + 1 neighbours, the k other than the row."""
     own = quoted(id_column)
