@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from holdshort.cluster import checkpoint, small_table
 from holdshort.operators.joins import Lookup
 from holdshort.operators.ordering import top_per_group
-from holdshort.sources.keyed_table import KeyedTable
+from holdshort.sources.keyed_table import KeyedTable, Slots
 from holdshort.sources.tables import FLIGHT_FIELDS, ROW_ID, SCHEMAS
 
 _REPORTED = [ROW_ID, *FLIGHT_FIELDS, "report_id", "reported_at"]
 # Range numbers wrap around, so that scattered ids do not each get a folder.
 _MAX_RANGES = 2**14
+_SLOTS_PER_GROUP = 16
 
 
 class FlightStore:
@@ -21,14 +22,21 @@ class FlightStore:
 
     Because only a later report replaces a row, batches may be replayed or come in any order.
     `change` tells whether a row was 'kept' from the starting table, 'updated' or 'inserted'.
-    A merge reads and compacts only the ranges of ids that it touches. Open a store with the
-    `ids_per_range` that it was started with.
+    A merge compacts only the ranges of ids that it touches, and within them reads only the row
+    groups of its ids. Open a store with the `ids_per_range` that it was started with.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, ids_per_range: int = 2**20):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        ids_per_range: int = 2**20,
+        rows_per_group: int = 2**13,
+    ):
         self._spark = spark
         range_of = F.expr(f"pmod({ROW_ID} DIV {ids_per_range}, {_MAX_RANGES})")
-        self._table = KeyedTable(spark, folder, [ROW_ID], range_of=range_of)
+        slots = Slots(f"{ROW_ID} DIV {max(1, rows_per_group // _SLOTS_PER_GROUP)}", rows_per_group)
+        self._table = KeyedTable(spark, folder, [ROW_ID], range_of=range_of, slots=slots)
 
     def version(self) -> int:
         """The number of the last complete version; -1 before the store is started."""

@@ -25,13 +25,24 @@ _GROUPS_PER_FILE = 512
 _SLOTS_PER_GROUP = 16
 # A batch that wants more slots reads its files whole.
 _MAX_LISTED_SLOTS = 20_000
-_GROUP_SIZE_OPTION = "parquet.block.row.count.limit"
+GROUP_SIZE_OPTION = "parquet.block.row.count.limit"
 
 
 def _slot(key: str, n_slots: int) -> Column:
     return F.pmod(F.xxhash64(key), n_slots)
 
 
+def listed_slots(slots: DataFrame) -> list[int] | None:
+    """The distinct values of a one-column table, or None if a scan cannot be told so many."""
+    wanted = [slot for (slot,) in slots.dropna().distinct().take(_MAX_LISTED_SLOTS + 1)]
+    return wanted if len(wanted) <= _MAX_LISTED_SLOTS else None
+
+
+def in_slots(wanted: list[int]) -> Column:
+    """A filter on `_slot` that Parquet tests against the dictionary of each row group."""
+    return F.expr(f"_slot IN ({', '.join(f'{slot}L' for slot in wanted or [0])})")
+
+
 class Fetched(NamedTuple):
     """The stored rows of some distinct keys, and the share of all row groups that was read."""
 
@@ -66,7 +77,7 @@ class HashedTable:
             .repartitionById(n_files, "file_no")
             .sortWithinPartitions("file_no", "_slot")
         )
-        stored = version.write("rows", slotted, "file_no", **{_GROUP_SIZE_OPTION: group})
+        stored = version.write("rows", slotted, "file_no", **{GROUP_SIZE_OPTION: group})
         sizes = dict(stored.groupBy("file_no").count().collect())
         groups = [math.ceil(sizes.get(file_no, 0) / group) for file_no in range(n_files)]
         version.notes["hashed_table"] = [key, group, slots_per_file, groups]
@@ -91,11 +102,10 @@ class HashedTable:
     def scan(self, keys: DataFrame) -> DataFrame:
         """A scan that yields the rows of the keys, among few others."""
         n_slots = len(self.groups_in_file) * self.slots_per_file
-        slots = keys.select(_slot(self.key, n_slots).alias("slot")).distinct()
-        wanted = [slot for (slot,) in slots.take(_MAX_LISTED_SLOTS + 1)]
-        if len(wanted) <= _MAX_LISTED_SLOTS:
+        slots = keys.select(_slot(self.key, n_slots).alias("slot"))
+        if (wanted := listed_slots(slots)) is not None:
             in_files = self._read({slot // self.slots_per_file for slot in wanted})
-            return in_files.where(f"_slot IN ({', '.join(f'{slot}L' for slot in wanted or [0])})")
+            return in_files.where(in_slots(wanted))
         file_numbers = slots.selectExpr(f"slot DIV {self.slots_per_file}").distinct().collect()
         return self._read({number for (number,) in file_numbers})
 

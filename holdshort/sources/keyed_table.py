@@ -1,6 +1,7 @@
-"""Stored tables that take a batch of changes at the cost of the ranges of keys that it touches."""
+"""Stored tables that take a batch of changes at the cost of the row groups that it touches."""
 
 from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,17 +10,33 @@ from holdshort.cluster import checkpoint
 from holdshort.operators.joins import Lookup
 from holdshort.operators.ordering import top_per_group
 from holdshort.sources import files
+from holdshort.sources.hashed_table import GROUP_SIZE_OPTION, in_slots, listed_slots
 from holdshort.sources.versions import Version, VersionedFolder
 
 # A range that has taken this many batches is written out whole, which bounds the cost of reading.
 SNAPSHOT_EVERY = 32
 
 
+class Slots(NamedTuple):
+    """SQL that gives a few dozen keys the same number, and the size of the row groups to skip."""
+
+    sql: str
+    rows_per_group: int
+
+    @classmethod
+    def of(cls, version: Version) -> "Slots | None":
+        """The slots by which a table is stored, if any."""
+        return cls(*version.notes["slots"]) if version.notes.get("slots") else None
+
+
 class KeyedTable:
     """One row per non-null key, in the ranges that the integer `range_of` assigns by key.
 
     A range is stored as layers: a base and the `upserts` of later versions. The newest manifest
     lists the layers of every range. Without `range_of`, which suits small tables, there is one.
+
+    Scattered keys touch every range. With `slots`, each layer is sorted by slot, and a batch reads
+    only the row groups that hold one of its own. A table keeps the slots that it was started with.
     """
 
     def __init__(
@@ -29,10 +46,12 @@ class KeyedTable:
         keys: Sequence[str],
         snapshot_every: int = SNAPSHOT_EVERY,
         range_of: Column | None = None,
+        slots: Slots | None = None,
     ):
         self.versions = VersionedFolder(spark, folder)
         self.keys, self._snapshot_every = list(keys), snapshot_every
         self._range_of = F.lit(0) if range_of is None else range_of
+        self._first_slots = slots
 
     def read(self) -> DataFrame:
         """The table as of its last complete version."""
@@ -41,19 +60,28 @@ class KeyedTable:
 
     def rows_for(self, batch: Lookup) -> DataFrame:
         """The stored rows that share a key with `batch`, which must hold each key once."""
-        latest, wanted = self.versions.latest(), batch.table.select(*self.keys)
-        layers = latest.notes["layers"]
+        wanted = batch.table.select(*self.keys)
+        return self._newest(self.scan(wanted).join(batch.hinted(wanted), self.keys, "left_semi"))
+
+    def scan(self, wanted: DataFrame) -> DataFrame:
+        """A scan that yields every stored `_layer` of the wanted keys, among few other rows."""
+        latest = self.versions.latest()
+        layers, slots = latest.notes["layers"], Slots.of(latest)
         touched = layers.keys()
         if len(layers) > 1:
             touched &= {str(row[0]) for row in wanted.select(self._range_of).distinct().collect()}
-        stored = self._stacked(latest, [path for name in touched for path in layers[name]])
-        return self._newest(stored.join(batch.hinted(wanted), self.keys, "left_semi"))
+        listed = listed_slots(wanted.selectExpr(slots.sql)) if slots else None
+        return self._stacked(latest, [path for name in touched for path in layers[name]], listed)
 
     def upsert(self, rows: DataFrame, number: int | None = None, **beside: DataFrame) -> None:
         """Insert or replace `rows`. The tables `beside` them are committed in the same step."""
-        layers = self.versions.latest().notes["layers"] if self.versions.numbers() else {}
+        layers, slots = {}, self._first_slots
+        if self.versions.numbers():
+            latest = self.versions.latest()
+            layers, slots = latest.notes["layers"], Slots.of(latest)
+        columns = rows.schema.toNullable().toDDL()
         with self.versions.publish(number) as version:
-            version.notes.update(layers=layers, columns=rows.schema.toNullable().toDDL())
+            version.notes.update(layers=layers, slots=slots, columns=columns)
             version.write_all(beside)
             for name, path in self._write_layer(version, "upserts", rows).items():
                 layers.setdefault(name, []).append(path)
@@ -64,7 +92,12 @@ class KeyedTable:
     def _write_layer(self, version: Version, table: str, rows: DataFrame) -> dict[str, str]:
         """Store the rows by range, and return where each range lies below the table's folder."""
         tagged = rows.withColumns({"_layer": F.lit(version.number), "_range": self._range_of})
-        version.write(table, tagged.hint("rebalance", "_range"), partition_by="_range")
+        dealt, options = tagged.hint("rebalance", "_range"), {}
+        if slots := Slots.of(version):
+            slotted = dealt.selectExpr("*", f"bigint({slots.sql}) AS _slot")
+            dealt = slotted.sortWithinPartitions("_range", "_slot")
+            options[GROUP_SIZE_OPTION] = slots.rows_per_group
+        version.write(table, dealt, "_range", **options)
         location = f"{version.path}/{table}"
         return {
             name.removeprefix("_range="): f"{location.removeprefix(self.versions.folder)}/{name}"
@@ -72,9 +105,12 @@ class KeyedTable:
             if name.startswith("_range=")
         }
 
-    def _stacked(self, version: Version, paths: Sequence[str]) -> DataFrame:
-        reader = version.spark.read.schema(f"{version.notes['columns']}, _layer int")
-        return reader.parquet(*(self.versions.folder + path for path in paths))
+    def _stacked(
+        self, version: Version, paths: Sequence[str], only_slots: list[int] | None = None
+    ) -> DataFrame:
+        reader = version.spark.read.schema(f"{version.notes['columns']}, _layer int, _slot bigint")
+        stored = reader.parquet(*(self.versions.folder + path for path in paths))
+        return (stored if only_slots is None else stored.where(in_slots(only_slots))).drop("_slot")
 
     def _combined(self, version: Version, ranges: Iterable[Sequence[str]]) -> DataFrame:
         bases = self._stacked(version, [paths[0] for paths in ranges]).drop("_layer")

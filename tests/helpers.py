@@ -68,6 +68,13 @@ def assert_matches_sql(actual: DataFrame | pa.Table, sql: str, data_dir: str) ->
     assert_rows(actual, records(expected))
 
 
+def scan_metrics(scan: DataFrame) -> list[int]:
+    """The files that a scan opens, and the rows that Parquet hands it before any filter."""
+    scan.collect()
+    metrics = scan._jdf.queryExecution().executedPlan().collectLeaves().head().metrics()
+    return [metrics.apply(name).value() for name in ("numFiles", "numOutputRows")]
+
+
 def auc(labels: Iterable[int], scores: Iterable[float]) -> float:
     """The area under the ROC curve, by rank sum."""
     labels, ranks = np.array(labels), pd.Series(scores).rank().to_numpy()

@@ -9,19 +9,12 @@ from holdshort.sources.hashed_table import HashedTable
 from holdshort.sources.tables import read_table
 from holdshort.sources.versions import VersionedFolder
 from holdshort.streaming.model_monitor import ModelMonitor
-from tests.helpers import assert_rows, records, table_of
+from tests.helpers import assert_rows, records, scan_metrics, table_of
 from tests.odd_rows import BUSY_SERVICE, flight
 
 N_ROWS = 2_000_000
 
 
-def scan_metrics(scan):
-    """The files that a scan opens, and the rows that Parquet hands it before any filter."""
-    scan.collect()
-    metrics = scan._jdf.queryExecution().executedPlan().collectLeaves().head().metrics()
-    return [metrics.apply(name).value() for name in ("numFiles", "numOutputRows")]
-
-
 @pytest.fixture(scope="module")
 def large(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("hashed"))

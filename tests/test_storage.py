@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from holdshort.cluster import small_table
 from holdshort.jobs.upkeep import StoredEncodings
 from holdshort.operators.joins import Lookup
-from holdshort.sources import files
+from holdshort.sources import files, hashed_table
 from holdshort.sources.flight_store import FlightStore
-from holdshort.sources.keyed_table import KeyedTable, RunningTotals
+from holdshort.sources.keyed_table import KeyedTable, RunningTotals, Slots
 from holdshort.sources.versions import VersionedFolder
-from tests.helpers import Stopped, assert_rows, records, stop_at_commit, table_of
+from tests.helpers import Stopped, assert_rows, records, scan_metrics, stop_at_commit, table_of
 from tests.odd_rows import NOON, flight, report
 
 
@@ -63,6 +63,33 @@ def test_a_batch_reads_and_compacts_only_the_ranges_that_it_touches(spark, tmp_p
     assert_rows(table.read().groupBy("value").count(), [(0, 19_900), (1, 100)])
 
 
+@pytest.mark.parametrize("first_slots", [None, Slots("id DIV 4", 8)])
+def test_a_table_keeps_the_slots_that_it_was_started_with(spark, tmp_path, first_slots):
+    rows = spark.range(-50, 50).selectExpr("id", "0 AS value")
+    KeyedTable(spark, tmp_path, ["id"], slots=first_slots).upsert(rows)
+    reopened = KeyedTable(spark, tmp_path, ["id"], snapshot_every=2, slots=Slots("id DIV 7", 8))
+    wanted = Lookup.of(spark.range(-30, 90, 30))
+    for value in (1, 2):
+        reopened.upsert(spark.range(30, 31).selectExpr("id", f"{value} AS value"))
+        assert_rows(reopened.rows_for(wanted), [(-30, 0), (0, 0), (30, value)])
+    with patch.object(hashed_table, "_MAX_LISTED_SLOTS", 1):
+        assert_rows(reopened.rows_for(wanted), [(-30, 0), (0, 0), (30, 2)])
+
+
+def test_a_merge_of_scattered_ids_reads_few_row_groups(spark, tmp_path):
+    def under_ids(name, row, step):
+        ids = F.explode(F.sequence(F.lit(0), F.lit(199_999), F.lit(step)).cast("array<bigint>"))
+        return table_of(spark, name, [row]).withColumn("row_id", ids)
+
+    store = FlightStore(spark, tmp_path, ids_per_range=50_000, rows_per_group=128)
+    store.start(under_ids("flights", flight(row_id=0), 1))
+    reports = under_ids("flight_reports", report(1, row_id=0), 2000)
+    n_files, n_read = scan_metrics(store._table.scan(reports))
+    assert n_files == 4 and n_read == 100 * 128
+    store.merge(reports)
+    assert_rows(store.read().groupBy("change").count(), [("kept", 199_900), ("updated", 100)])
+
+
 def test_an_appended_table_is_found_through_few_manifests(spark, tmp_path):
     folder = VersionedFolder(spark, tmp_path)
     for number in range(11):
