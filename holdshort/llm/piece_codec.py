@@ -76,7 +76,7 @@ class Encoder:
         for ending in sorted(endings, key=len):
             whole = (vocabulary.pieces[ending],) if ending in vocabulary.pieces else ()
             self._matches[ending] = whole + self._matches.get(ending[1:], ())
-        self._per_word = WordSolver(vocabulary, self._encode_words)
+        self._per_word = WordSolver(vocabulary, self._encode_words, list)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         ids, offsets = self._per_word(texts)

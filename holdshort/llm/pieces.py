@@ -5,8 +5,8 @@ whose last piece is longest. A merge-based (BPE) model has no such objective, bu
 finds its segmentation once a piece may only follow a piece that merging would leave it beside:
 exactly one path obeys that rule (Berglund and van der Merwe, 2023).
 
-Scores are summed per word in double precision. A merge-based model's user-defined symbols are
-matched first, longest first, and are neither split nor merged.
+Scores are summed per word; `near_ties` settles what the tokenizer's own rounding decides. A merge-
+based model's user-defined symbols are matched first, longest first, and neither split nor merged.
 """
 
 import io
@@ -26,12 +26,15 @@ import sentencepiece
 from pyspark.sql import SparkSession
 
 from holdshort.llm.batches import Words, flat_bytes
+from holdshort.llm.near_ties import NearTies
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 # SentencePiece writes a space as this mark. Here, pieces and words hold the space itself.
 _MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
+# In a unigram model, a user-defined symbol scores this for each byte after its first.
+_SYMBOL_BONUS = 0.1
 _REMEMBERED_PAIRS = 2**17
 _REMEMBERED_WORDS = 2**19
 # Field numbers of the model file, and the type that marks a piece as user-defined.
@@ -75,8 +78,10 @@ class Vocabulary(NamedTuple):
                     pieces[text] = (text, model.get_score(token), (token,))
 
         is_unigram = _ranks_alternatives(model)
-        symbols = frozenset(() if is_unigram else _user_defined(serialized))
-        pieces |= {text: (text, math.inf, pieces[text][2]) for text in symbols}
+        symbols = frozenset(_user_defined(serialized))
+        for text in symbols:
+            bonus = _SYMBOL_BONUS * (len(text.replace(" ", _MARK).encode()) - 1)
+            pieces[text] = (text, bonus if is_unigram else math.inf, pieces[text][2])
         is_inside_a_piece = np.zeros(2**16, bool)
         byte_pairs = [a << 8 | b for text in pieces for a, b in pairwise(text.encode())]
         is_inside_a_piece[byte_pairs] = True
@@ -94,7 +99,7 @@ class Vocabulary(NamedTuple):
             min(score for _, score, _ in pieces.values()) - _UNKNOWN_PENALTY,
             surfaces,
             is_inside_a_piece,
-            symbols,
+            frozenset() if is_unigram else symbols,
         )
 
     def broadcast(self, spark: SparkSession) -> Callable[[], "Vocabulary"]:
@@ -104,7 +109,7 @@ class Vocabulary(NamedTuple):
 
     def unknown_pieces(self, words: Iterable[str]) -> Iterator[Piece]:
         """A piece for each character that the model lacks: its bytes, or the unknown token."""
-        for character in set("".join(words)) - self.pieces.keys():
+        for character in set("".join(words)).difference(self.pieces):
             as_bytes = tuple(self.byte_ids[byte] for byte in character.encode() if self.byte_ids)
             yield character, self.unknown_score, as_bytes or self.unknown_ids
 
@@ -188,14 +193,23 @@ def _merge_rule(pieces: dict[str, Piece], whole: frozenset[str]) -> Callable[[st
 
 
 class WordSolver:
-    """Splits texts into marked words and has each distinct word solved once per task."""
+    """Splits texts into marked words and has each distinct word solved once per task.
 
-    def __init__(self, vocabulary: Vocabulary, solve: Callable[[pa.Array], pa.Array]):
+    `result_of` turns the token ids of a settled near tie into what `solve` gives for a word.
+    """
+
+    def __init__(
+        self,
+        vocabulary: Vocabulary,
+        solve: Callable[[pa.Array], pa.Array],
+        result_of: Callable[[list[int]], object],
+    ):
         self._model = sentencepiece.SentencePieceProcessor(model_proto=vocabulary.serialized)
         self._is_inside_a_piece = vocabulary.is_inside_a_piece
         longest_first = sorted(map(str.encode, vocabulary.symbols), key=len, reverse=True)
         self._symbol = re.compile(b"|".join(map(re.escape, longest_first)))
-        self._solve = solve
+        self._solve, self._result_of = solve, result_of
+        self._near_ties = NearTies(vocabulary) if vocabulary.is_unigram else None
         self._known = pa.array([], pa.large_string())
         self._results = solve(self._known)
 
@@ -212,7 +226,17 @@ class WordSolver:
         new = words.distinct.filter(is_new)
         self._known = pa.concat_arrays([self._known, new])
         self._results = pa.concat_arrays([self._results, self._solve(new)])
-        return self._results.take(places[words.codes]), words.offsets
+        results = self._results.take(places[words.codes])
+        return self._settled(results, words) if self._near_ties else results, words.offsets
+
+    def _settled(self, results: pa.Array, words: Words) -> pa.Array:
+        spelled = words.distinct.to_numpy(zero_copy_only=False)[words.codes]
+        places, settled = np.arange(len(results)), []
+        for start, end in pairwise(words.offsets):
+            for place, ids in self._near_ties.settled(spelled[start:end]):
+                places[start + place] = len(results) + len(settled)
+                settled.append(self._result_of(ids))
+        return pa.concat_arrays([results, pa.array(settled, results.type)]).take(places)
 
     def _words(self, texts: pa.Array) -> Words:
         """Cut between two bytes that no piece holds side by side, since all paths pass there."""

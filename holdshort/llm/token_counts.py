@@ -36,7 +36,7 @@ class TokenCounter:
         self._may_follow = vocabulary.succession_rule()
         self._automaton = ahocorasick.Automaton()
         self._learn(vocabulary.pieces.values())
-        self._per_word = WordSolver(vocabulary, self._count_words)
+        self._per_word = WordSolver(vocabulary, self._count_words, len)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         counts, offsets = self._per_word(texts)

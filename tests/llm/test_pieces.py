@@ -1,10 +1,12 @@
 """Counting, encoding and decoding against the SentencePiece library itself."""
 
 import itertools
+import math
 import random
 import struct
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 from hypothesis import given, settings
@@ -16,7 +18,7 @@ from holdshort.llm import pieces
 from holdshort.llm.piece_codec import Decoder, Encoder, decode_tokens, encode_texts
 from holdshort.llm.pieces import Vocabulary
 from holdshort.llm.token_counts import TokenCounter, with_token_counts
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, data_folder
 from tests.llm.helpers import documents, plan_of, prose
 
 ODD_TEXTS = ["", " ", "  a  b\n\n c\t", " " * 70, "=" * 300, "</s><s><0x41>", "\0é😀𒀀𒀀", "a);\r\n"]
@@ -88,6 +90,32 @@ def test_a_unigram_model_with_ties_and_unknown_characters(tmp_path):
     Tokenizer(str(tmp_path / "ties.model")).assert_agrees(texts)
 
 
+def test_near_ties_fall_as_the_running_score_of_a_long_text_rounds(tmp_path):
+    draw = random.Random(0)
+    spelled = ["".join(text) for n in (1, 2, 3) for text in itertools.product("abc", repeat=n)]
+    scores = {text: draw.choice([0, 2e-3, 1]) * draw.random() - 3.1 * len(text) for text in spelled}
+    (tmp_path / "close.model").write_bytes(unigram_model({"▁": -2.1, **scores}))
+    texts = ["".join(draw.choices("aabbcc x", k=n)) for n in [*[30] * 500, 3000, 120_000]]
+    Tokenizer(str(tmp_path / "close.model")).assert_agrees(texts)
+
+
+def test_a_unigram_model_favours_its_user_defined_symbols(tmp_path):
+    symbols = written_pieces((text, 0, 4) for text in ["ab", "bab", "abaé", "▁bb", "x"])
+    scores = {"▁": -0.1, "a": -0.05, "b": -0.2, "é": -0.1, "ba": -0.01, "xx": -0.01}
+    (tmp_path / "symbols.model").write_bytes(unigram_model(scores) + symbols)
+    texts = ["".join(text) for text in itertools.product("abxé ", repeat=6)]
+    Tokenizer(str(tmp_path / "symbols.model")).assert_agrees(texts)
+
+
+def test_a_unigram_model_of_full_size_on_every_document(tokenizer, tmp_path):
+    # The scores are made up for the test: Zipf's law over the pieces of the merge-based model.
+    ranked = enumerate(sorted(tokenizer.pieces, key=len), start=10)
+    scores = {text.replace(" ", "▁"): -round(math.log(10 * rank), 1) for rank, text in ranked}
+    (tmp_path / "zipf.model").write_bytes(unigram_model(scores))
+    texts = pq.read_table(f"{data_folder('sf0.01')}/documents.parquet")["text"].drop_null()
+    Tokenizer(str(tmp_path / "zipf.model")).assert_agrees(texts.to_pylist())
+
+
 def test_forgetting_words_changes_nothing(tokenizer, monkeypatch):
     monkeypatch.setattr(pieces, "_REMEMBERED_WORDS", 40)
     for seed in range(4):
