@@ -14,11 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdshort.cluster import task_count
+from holdshort.cluster import checkpoint, task_count
 from holdshort.functions.scalars import DEFAULT_SEED, quoted
 from holdshort.models.draws import scrambled
 from holdshort.operators.joins import Lookup
-from holdshort.operators.ordering import numbered
+from holdshort.operators.ordering import OrderedGroups, numbered
 
 # Four rounds mix wide halves well; halves of a few bits need more.
 _ROUNDS = 12
@@ -90,10 +90,14 @@ class Sharding:
     input is ordered or split. Every row gets a slot of its own, also a repeated one or one with a
     null key. Other columns are carried as they are, whatever their size and nulls included, except
     that `shard` and `slot` are replaced. No rows give no rows.
+
+    Keys too many to broadcast cost a second shuffle of the rows. Without a `key`, a whole Parquet
+    table is numbered as it is stored, by file name and place in the file. That needs only a count
+    per file, and gives the same result on any cluster for as long as the files stay the same.
     """
 
     n_shards: int
-    key: str = "doc_id"
+    key: str | None = "doc_id"
     seed: int = DEFAULT_SEED
 
     def __post_init__(self):
@@ -117,6 +121,8 @@ class Sharding:
         in the order of key and content; copies of one row are interchangeable and spread out.
         """
         own_columns = rows.drop("shard", "slot")
+        if self.key is None:
+            return self._in_shards(self._placed_as_stored(own_columns))
         packed = own_columns.selectExpr(f"{quoted(self.key)} AS key", "struct(*) AS row")
         permutation = FeistelPermutation(packed.count(), self.seed)
         single = packed.groupBy("key").count().where("count = 1 AND key IS NOT NULL").drop("count")
@@ -147,6 +153,22 @@ class Sharding:
         stored = spark.read.schema(assigned.schema).parquet(folder)
         return stored.select(*map(quoted, assigned.columns))
 
+    def _placed_as_stored(self, table: DataFrame) -> DataFrame:
+        origin = table.metadataColumn("_metadata")
+        packed = table.select(origin["file_path"], origin["row_index"], F.struct("*"))
+        packed = packed.toDF("path", "row_index", "row")
+        is_whole = F.expr("count(*) = max(row_index) + 1 AS is_whole")
+        files = checkpoint(packed.groupBy("path").agg(F.count("*").alias("n"), is_whole))
+        n_rows, n_partial = files.selectExpr("nvl(sum(n), 0)", "count_if(NOT is_whole)").first()
+        if n_partial:
+            raise ValueError("Rows that were filtered or repeated must be sharded by a key.")
+        order, file = OrderedGroups(["whole"], "path"), "unhex(md5(path)) AS file"
+        totals = order.running_totals(order.split(files.withColumn("whole", F.lit(0))), ["n"])
+        firsts = Lookup.of(totals.selectExpr(file, "running_n - n AS first"))
+        located = firsts.attach(packed.selectExpr(file, "row_index", "row"), ["file"], "row_index")
+        place = FeistelPermutation(n_rows, self.seed).column(F.col("first") + F.col("row_index"))
+        return located.withColumn("place", place)
+
     def _in_shards(self, placed: DataFrame) -> DataFrame:
         shard, slot = f"int(place % {self.n_shards}) AS shard", f"place DIV {self.n_shards} AS slot"
         return placed.selectExpr("row.*", shard, slot)

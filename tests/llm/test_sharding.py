@@ -12,8 +12,8 @@ from hypothesis import strategies as st
 from holdshort.cluster import small_table
 from holdshort.llm.queries import shuffled_shards
 from holdshort.llm.sharding import FeistelPermutation, Sharding
-from tests.helpers import assert_rows, data_folder, records
-from tests.llm.helpers import documents, prose
+from tests.helpers import assert_rows, data_folder, records, session_setting
+from tests.llm.helpers import documents, plan_of, prose
 
 
 def assert_dealt_in_turn(places, n_shards):
@@ -66,6 +66,22 @@ def test_odd_rows_get_slots_of_their_own_however_they_are_split(spark, no_broadc
     assert Counter(records(Sharding(8).assign(docs.repartition(7)))) == Counter(found)
 
 
+def test_a_table_numbered_as_stored_needs_no_shuffle_to_find_its_slots(spark, tmp_path):
+    rows = [(-i if i % 3 else None, prose(i, 9) if i % 7 else None) for i in range(900)]
+    table = small_table(spark, rows, "row long, path string").toArrow()
+    for name, start, length in [("a", 0, 700), ("b", 700, 0), ("c", 700, 200)]:
+        pq.write_table(table.slice(start, length), tmp_path / f"{name}.parquet", row_group_size=50)
+    sharding = Sharding(7, key=None)
+    expected = [(*row, *place) for row, *place in zip(rows, *sharding.locate(range(900), 900))]
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "8192"):
+        assigned = sharding.assign(spark.read.parquet(str(tmp_path)))
+        assert "Exchange hash" not in plan_of(assigned)
+        assert_rows(assigned, [(*row, int(shard), int(slot)) for *row, shard, slot in expected])
+    assert sharding.assign(spark.read.parquet(f"{tmp_path}/b.parquet")).isEmpty()
+    with pytest.raises(ValueError, match="filtered"):
+        sharding.assign(spark.read.parquet(str(tmp_path)).dropna())
+
+
 def test_a_shards_files_hold_its_rows_in_slot_order(spark, tmp_path):
     texts = [prose(i, 5) for i in range(1001)]
     stored = Sharding(3).write(documents(spark, texts), f"{tmp_path}/shards", rows_per_file=100)
