@@ -5,7 +5,7 @@ the shared folder, and only per-cluster sums and radii leave the tasks. All arit
 anything is in integers, so the result does not depend on how the table is split.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -49,7 +49,8 @@ class CentroidClustering:
 
     A round assigns each vector to the nearest centroid, on a tie to the smaller number, and moves
     each centroid to the floor of its vectors' mean. A centroid without vectors stays. After the
-    last round, vectors are assigned once more.
+    last round, vectors are assigned once more. Once no centroid moves, the rounds that are left
+    could change nothing and are skipped.
 
     Rows take no part if their id or vector is null, or if the vector holds a null or has not
     `dimensions` components. A repeated row counts each time. Fewer than `k` vectors give as many
@@ -62,8 +63,12 @@ class CentroidClustering:
     rounds: int
     seed: int = 1
 
-    def fit(self, vectors: DataFrame) -> Clustering:
-        """Cluster the rows of (vec_id, vector), both of integers."""
+    def fit(self, vectors: DataFrame, start: Sequence[Sequence[int]] | None = None) -> Clustering:
+        """Cluster the rows of (vec_id, vector), both of integers.
+
+        `start` takes the k centroids of an earlier fit to go on from; with no rounds, new vectors
+        are just assigned to them.
+        """
         if not 0 < 8 * self.k * self.dimensions <= broadcast_limit(vectors):
             raise ValueError("There must be centroids, and they must fit the broadcast limit.")
         spark = vectors.sparkSession
@@ -72,10 +77,15 @@ class CentroidClustering:
             f"vec_id IS NOT NULL AND size(vector) = {self.dimensions}"
             " AND forall(vector, x -> x IS NOT NULL)"
         )
-        centroids = self._first_centroids(usable)
+        if start is None:
+            centroids = self._first_centroids(usable)
+        else:
+            centroids = np.array(start, np.int64).reshape(self.k, self.dimensions)
         blocks, n_scanned = _stored(usable, partial(_assigned, ship(centroids))), []
         for _ in range(self.rounds):
             moved, radii, scanned = _means(blocks, centroids)
+            if np.array_equal(moved, centroids):
+                break
             move, centroids = Move.between(centroids, moved, radii), moved
             blocks = _stored(blocks, partial(_reassigned, ship(tuple(move))))
             n_scanned.append(scanned)

@@ -127,3 +127,19 @@ def test_the_job_leaves_out_unusable_embeddings(spark, tmp_path):
     digests = [sha256(",".join([value] * 64).encode()).hexdigest() for value in ("32", "-1")]
     found = centroid_clusters(spark, str(tmp_path)).drop("cluster")
     assert_rows(found, [(1, 0, 0, 0, digests[0]), (2, 0, 0, 0, digests[1])])
+
+
+def test_rounds_end_once_the_centroids_rest(spark):
+    rows = list(enumerate(blobs(60, 2, 3).tolist()))
+    found = assert_equals_plain_lloyd(small_table(spark, rows, SCHEMA), rows, 3, 200)
+    assert len(found.n_scanned) < 10
+
+
+def test_a_fit_goes_on_from_earlier_centroids_or_assigns_to_them(spark):
+    rows = list(enumerate(blobs(200, 3, 1).tolist()))
+    table, (members, centres) = small_table(spark, rows, SCHEMA), plain_lloyd(rows, 5, 3)
+    _, earlier = plain_lloyd(rows, 5, 2)
+    assert earlier != centres
+    assert_rows(CentroidClustering(5, 3, rounds=1).fit(table, earlier).members, members)
+    assigned = CentroidClustering(5, 3, rounds=0).fit(table.where("vec_id < 2"), centres)
+    assert_rows(assigned.members, members[:2])
