@@ -118,6 +118,21 @@ def audit_filters(
     )
 
 
+def ranked_orders(audit: DataFrame, costs: Mapping[str, float]) -> DataFrame:
+    """Per part, each `filter_order` of an audit with its `cost` and its `rank`, cheapest first.
+
+    Every order keeps the same rows, but a filter is paid for each row that reaches it. `costs` has
+    that price by letter; a filter without one is free. Equal costs are ranked alphabetically.
+    """
+    prices = [F.when(F.col("letter") == name, float(price)) for name, price in costs.items()]
+    paid = F.coalesce(*prices, F.lit(0.0)) * (F.col("kept") + F.col("removed"))
+    steps = audit.withColumn("letter", F.expr("substring(filter_order, step, 1)"))
+    # Added in a fixed order, so that rounding cannot change the ranks from run to run.
+    total = F.aggregate(F.sort_array(F.collect_list(paid)), F.lit(0.0), lambda a, b: a + b)
+    rank = "row_number() OVER (PARTITION BY part ORDER BY cost, filter_order) AS rank"
+    return steps.groupBy("part", "filter_order").agg(total.alias("cost")).selectExpr("*", rank)
+
+
 def _prefixes(cells: DataFrame, letters: Sequence[str], n_tracked: int) -> DataFrame:
     def total(condition: str, kind: int = 0) -> str:
         return f"aggregate(cells, 0L, (n, cell) -> n + IF({condition}, cell.sizes[{kind}], 0))"

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdshort.cluster import small_table
-from holdshort.llm.filter_audit import audit_filters, with_copy_flag
+from holdshort.llm.filter_audit import audit_filters, ranked_orders, with_copy_flag
 from holdshort.llm.recipes import cleaning_audit
 from tests.helpers import assert_rows
 from tests.llm.helpers import plan_of
@@ -106,3 +106,17 @@ def test_more_prefixes_than_spark_allows_a_recursion_by_default(spark):
 def test_filters_need_single_letters(spark, letters):
     with pytest.raises(ValueError):
         audit_filters(spark.range(1), dict.fromkeys(letters, F.lit(True)), F.lit(""))
+
+
+def test_orders_are_ranked_by_the_rows_that_reach_each_filter(spark):
+    divisors, prices, costs = {"a": 2, "b": 3, "c": 7}, {"a": 10, "b": 0.5}, []
+    for order in permutations(divisors):
+        left, cost = range(100), 0.0
+        for letter in order:
+            cost += prices.get(letter, 0) * len(left)
+            left = [i for i in left if i % divisors[letter]]
+        costs.append((cost, "".join(order)))
+    failures = {letter: F.col("id") % divisor == 0 for letter, divisor in divisors.items()}
+    audit = audit_filters(spark.range(100), failures, F.lit("all"))
+    expected = [("all", order, cost, rank) for rank, (cost, order) in enumerate(sorted(costs), 1)]
+    assert_rows(ranked_orders(audit, prices), expected)
