@@ -227,7 +227,9 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     command("load", "Load deliveries into a typed table.", _CSV_FOLDER, _plain_job(load_deliveries))
-    command("load-any", "Load CSV files without a schema.", "folder", _plain_job(load_any_csv))
+    command(
+        "load-any", "Load CSV without a schema.", "folder", _plain_job(load_any_csv, "multiline")
+    ).add_argument("--multiline", action="store_true", help="quoted fields may hold line breaks")
     command("profile", "Profile deliveries.", _CSV_FOLDER, _plain_job(profile_deliveries))
     mine = _plain_job(mine_deliveries, "support", "confidence")
     rules = command("rules", "Mine delay rules from deliveries.", _CSV_FOLDER, mine)

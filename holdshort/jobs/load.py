@@ -11,6 +11,7 @@ from holdshort.operators.overview import class_balance, missing_values, preview_
 from holdshort.sources import files
 from holdshort.sources.any_csv import SOURCE_FILE, CsvFiles
 from holdshort.sources.deliveries import Deliveries, read_lines, read_once
+from holdshort.sources.spanning_records import joined_records
 from holdshort.sources.tables import FLIGHT_FIELDS, LABEL, ROW_ID, SCHEMAS
 from holdshort.sources.versions import Version, VersionedFolder
 
@@ -73,16 +74,19 @@ def load_deliveries(spark: SparkSession, source: DeliverySource, output_folder:
     return version
 
 
-def load_any_csv(spark: SparkSession, folder: str, output_folder: str) -> Version:
+def load_any_csv(
+    spark: SparkSession, folder: str, output_folder: str, multiline: bool = False
+) -> Version:
     """Load CSV files with any headers, and no schema, as the typed table `records`.
 
     A record with more or fewer fields than its header goes to `quarantine`. The report under
     `load_report/` has the rows per file, the columns with their types and missing values, and the
-    first rows. A rerun publishes a complete version of its own.
+    first rows. A rerun publishes a complete version of its own. With `multiline`, a quoted field
+    may hold line breaks; a stray quote can then take other records into quarantine with it.
     """
     with VersionedFolder(spark, output_folder).publish() as version:
         with read_once(read_lines(spark.read, folder)) as lines:
-            found = CsvFiles(lines)
+            found = CsvFiles(joined_records(lines) if multiline else lines)
             version.write_all({"records": found.table, "quarantine": found.quarantine})
         records = version.read("records")
         verdicts = records.selectExpr(f"{SOURCE_FILE} AS file_name", "true AS is_kept").union(
