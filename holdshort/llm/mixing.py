@@ -59,7 +59,9 @@ class Mixture:
         """Per leaf that has tokens: its `path`, the tokens `available` in it and its `budget`."""
         return self._budgets(self._sized(docs, tokens).where("n_tokens > 0"))
 
-    def select(self, docs: DataFrame, tokens: Column | str) -> DataFrame:
+    def select(
+        self, docs: DataFrame, tokens: Column | str, has_tokens: Column | None = None
+    ) -> DataFrame:
         """The documents (doc_id, text and the levels' columns), once for each epoch they are in.
 
         Adds n_tokens, epoch (from 0) and shuffle_key, the order within a leaf's epoch. Documents
@@ -69,9 +71,11 @@ class Mixture:
         of an added one are replaced.
 
         Only counts are shuffled. The texts are filtered where they lie, by one cut-off per leaf.
+        That needs no second count if n_tokens is not read and `has_tokens` is given: a cheap
+        condition that holds just where `tokens` is positive.
         """
-        sized = self._sized(docs, tokens)
-        counts = checkpoint(sized.drop("doc")).where("n_tokens > 0")
+        sized = self._sized(docs, tokens, has_tokens)
+        counts = checkpoint(sized.drop("doc", "has_tokens")).where("n_tokens > 0")
         budgets = self._budgets(counts).selectExpr(
             "path", "int(budget DIV available) AS full_epochs", "budget % available AS rest"
         )
@@ -79,7 +83,7 @@ class Mixture:
 
         in_last_epoch = F.coalesce(self._order("full_epochs") <= F.col("cutoff"), F.lit(False))
         n_epochs = F.col("full_epochs") + in_last_epoch.cast("int")
-        is_taken = (F.col("n_tokens") > 0) & (n_epochs > 0)
+        is_taken = F.col("has_tokens") & (n_epochs > 0)
         taken = plan.attach(sized, ["path"], "identity", "inner").withColumn(
             "epoch", F.explode(F.when(is_taken, F.sequence(F.lit(0), n_epochs - 1)))
         )
@@ -87,12 +91,16 @@ class Mixture:
         own = [F.col("doc")[name].alias(name) for name in docs.columns if name.lower() not in added]
         return taken.withColumn("shuffle_key", self._order("epoch")).select(*own, *added)
 
-    def _sized(self, docs: DataFrame, tokens: Column | str) -> DataFrame:
+    def _sized(
+        self, docs: DataFrame, tokens: Column | str, has_tokens: Column | None = None
+    ) -> DataFrame:
+        n_tokens = F.coalesce(tokens, F.lit(0)).cast("long")
         return docs.select(
             F.struct("*").alias("doc"),
             F.array(*(F.col(level.column).cast("string") for level in self.levels)).alias("path"),
             F.xxhash64("doc_id", "text").alias("identity"),
-            F.coalesce(tokens, F.lit(0)).cast("long").alias("n_tokens"),
+            n_tokens.alias("n_tokens"),
+            (n_tokens > 0 if has_tokens is None else has_tokens).alias("has_tokens"),
         )
 
     def _order(self, epoch: str) -> Column:

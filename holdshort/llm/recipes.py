@@ -9,6 +9,7 @@ from holdshort.llm.filter_audit import audit_filters, text_digest, with_copy_fla
 from holdshort.llm.mixing import Level, Mixture
 from holdshort.llm.quality import words_of
 from holdshort.llm.sharding import Sharding
+from holdshort.llm.token_counts import token_count
 from holdshort.llm.url_filter import ALLOW, BLOCK, RULE_SCHEMA
 from holdshort.operators.joins import Lookup
 
@@ -51,14 +52,16 @@ def url_rules(spark: SparkSession) -> DataFrame:
     return small_table(spark, URL_RULES, RULE_SCHEMA)
 
 
-def training_mixture(docs: DataFrame) -> DataFrame:
-    """TRAINING_MIXTURE drawn from documents, with words as tokens.
+def training_mixture(docs: DataFrame, in_pieces: bool = False) -> DataFrame:
+    """TRAINING_MIXTURE drawn from documents, in words or `in_pieces` of the standard tokenizer.
 
     Documents without a column `domain` are put into the short or the long form by their length.
     """
     if "domain" not in docs.columns:
         domain = F.when(F.length("text") >= LONG_FORM_CHARS, "long_form").otherwise("short_form")
         docs = docs.withColumn("domain", domain)
+    if in_pieces:
+        return TRAINING_MIXTURE.select(docs, token_count(docs.sparkSession), F.col("text") != "")
     return TRAINING_MIXTURE.select(docs, F.size(words_of("text")))
 
 

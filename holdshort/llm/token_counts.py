@@ -10,7 +10,7 @@ from collections.abc import Iterable
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from holdshort.llm.batches import offsets_of, readable, sliced_function
 from holdshort.llm.pieces import Piece, Vocabulary, WordSolver
@@ -23,9 +23,13 @@ def with_token_counts(docs: DataFrame, model_path: str | None = None) -> DataFra
     ordinary text. Every row stays, repeated or not, no rows give none, and nothing is shuffled. A
     column n_tokens of the input is replaced.
     """
-    vocabulary = Vocabulary.load(model_path).broadcast(docs.sparkSession)
-    count = sliced_function(lambda: TokenCounter(vocabulary()), "long")
-    return docs.withColumn("n_tokens", count(readable("text")))
+    return docs.withColumn("n_tokens", token_count(docs.sparkSession, model_path))
+
+
+def token_count(spark: SparkSession, model_path: str | None = None) -> Column:
+    """The column that `with_token_counts` adds."""
+    vocabulary = Vocabulary.load(model_path).broadcast(spark)
+    return sliced_function(lambda: TokenCounter(vocabulary()), "long")(readable("text"))
 
 
 class TokenCounter:

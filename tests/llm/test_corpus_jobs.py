@@ -12,7 +12,7 @@ import corpus_pipeline
 from holdshort.cluster import small_table
 from holdshort.llm import queries
 from tests.helpers import Stopped, assert_rows, auc, data_folder, records
-from tests.llm.helpers import prose
+from tests.llm.helpers import plan_of, prose
 
 QUERIES = [
     corpus_pipeline.run,
@@ -90,8 +90,21 @@ def test_the_pipeline_leaves_clean_distinct_encoded_documents(with_truth):
     assert distinct.quality.mean() > 0.98 and distinct.toxic.mean() < 0.06
 
 
+def test_the_pipeline_shares_its_budget_in_encoded_tokens(spark):
+    # Made-up texts of equally many words; those of the digits take several times the tokens.
+    rows = [(i, "the " * 20, "plain", "en", "s") for i in range(300)]
+    rows += [(i, "12345 " * 20, "digits", "en", "s") for i in range(300, 400)]
+    schema = "doc_id long, text string, domain string, lang string, source string"
+    mixed = corpus_pipeline.mix_sources(spark, small_table(spark, rows, schema), "")
+    assert "EvalPython" not in plan_of(mixed)
+    encoded = corpus_pipeline.encode(spark, mixed, "")
+    tokens = dict(records(encoded.groupBy("domain").sum("n_tokens")))
+    assert tokens["digits"] == pytest.approx(tokens["plain"], rel=0.01)
+
+
 def test_a_stopped_run_goes_on_after_its_finished_stages(spark, tmp_path, monkeypatch):
-    rows = [(i, prose(i, 20), "code" if i < 3 else "news", "en", "s") for i in range(12)]
+    equally_long = [f"{prose(0, 20)} {i:02}" for i in range(12)]
+    rows = [(i, t, "code" if i < 3 else "news", "en", "s") for i, t in enumerate(equally_long)]
     schema = "doc_id long, text string, domain string, lang string, source string"
     for corpus in ("first", "second"):
         small_table(spark, rows, schema).write.parquet(f"{tmp_path}/{corpus}/documents.parquet")
