@@ -37,11 +37,14 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def _mixture(docs: DataFrame) -> DataFrame:
     needed = ["doc_id", "text", "lang", "source", *{"domain"}.intersection(docs.columns)]
-    return training_mixture(docs.selectExpr(*needed, "struct(*) AS given"))
+    return training_mixture(docs.selectExpr(*needed, "struct(*) AS given"), in_pieces=True)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the training mixture. A document that is read in two epochs gives two rows."""
+    """Draw the training mixture, in the tokens that the last stage makes.
+
+    A document that is read in two epochs gives two rows.
+    """
     return _mixture(docs).select("given.*")
 
 
