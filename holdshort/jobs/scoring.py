@@ -13,6 +13,7 @@ from holdshort.features.plain import LevelNumbers
 from holdshort.functions.scalars import is_binary
 from holdshort.jobs.load import FlightSource, read_flights
 from holdshort.models.base import ALL_ROWS, Models, Setting, TrainingSet
+from holdshort.models.boosting import BoostedTrees
 from holdshort.models.knn import NearestNeighbors
 from holdshort.models.mllib import MLlibModels
 from holdshort.models.naive_bayes import NaiveBayes, Smoothing
@@ -35,6 +36,7 @@ READY_MODELS: dict[str, tuple[type[Models], Setting]] = {
 _FAMILIES = {
     family.__name__: family
     for family in (
+        BoostedTrees,
         MLlibModels,
         NaiveBayes,
         NearestNeighbors,

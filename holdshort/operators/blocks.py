@@ -149,6 +149,17 @@ class Blocks:
         """`sums` for a single term."""
         return self.sums([term])[0]
 
+    def converted(
+        self, convert: Callable[..., Sequence[np.ndarray]]
+    ) -> AbstractContextManager["Blocks"]:
+        """Each block as `convert(*block)` gives it, cached for the duration of the context."""
+
+        def repack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for arrays in unpacked(batches):
+                yield _binary_batch(*convert(*arrays))
+
+        return _cached(self.table.mapInArrow(repack, "arrays binary"), self.n_parts)
+
     def iterate(self, fits: Iterable[IterativeFit]) -> None:
         """Run all fits to their end; those still under way share each pass."""
         running = list(fits)

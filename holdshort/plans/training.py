@@ -23,8 +23,8 @@ from holdshort.jobs.scoring import (
 )
 from holdshort.jobs.tuning import search_trees_at_random, tune_on_core_features
 from holdshort.models.base import ALL_ROWS, Models, Setting, TrainingSet, training_bit
+from holdshort.models.boosting import BoostedTrees, BoostingSetting
 from holdshort.models.knn import NEIGHBOR_GRID, NearestNeighbors
-from holdshort.models.mllib import BoostingSetting, MLlibModels
 from holdshort.models.naive_bayes import SMOOTHING_GRID, NaiveBayes, Smoothing
 from holdshort.models.network import WEIGHT_SCHEMA, NetworkSetting
 from holdshort.models.search import Search, TooFewRows, Trial
@@ -162,7 +162,7 @@ def extra_trees_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosted_trees_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flight's score under 100 gradient-boosted trees that never saw fold 0."""
     setting = BoostingSetting(n_trees=100, rate=0.1, max_depth=3)
-    return _holdout_predictions(spark, data_dir, MLlibModels, setting, "score")
+    return _holdout_predictions(spark, data_dir, BoostedTrees, setting, "score")
 
 
 def naive_bayes_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:

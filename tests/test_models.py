@@ -3,13 +3,14 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LinearSVC
+from pyspark.ml.classification import GBTClassifier, LinearSVC
 from pyspark.ml.feature import PolynomialExpansion, VectorAssembler
 from pyspark.sql import functions as F
 
 from holdshort.models.base import ALL_ROWS
+from holdshort.models.boosting import BoostedTrees, BoostingSetting
 from holdshort.models.knn import NearestNeighbors, NeighborSetting
-from holdshort.models.mllib import BoostingSetting, EstimatorSetting, MLlibModels
+from holdshort.models.mllib import EstimatorSetting, MLlibModels
 from holdshort.models.naive_bayes import SMOOTHING_GRID, NaiveBayes, Smoothing
 from holdshort.models.network import NetworkSetting, NeuralNetworks
 from holdshort.models.search import Search, TooFewRows, random_settings
@@ -25,6 +26,13 @@ def ring_data(spark):
     return training_set(spark, *rings(600))
 
 
+def mllib_booster(features):
+    """MLlib's stages can only be made once there is a session."""
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    booster = GBTClassifier(maxIter=2, maxDepth=5, weightCol="copies", seed=42)
+    return EstimatorSetting("boosted", Pipeline(stages=[assembler, booster]), weighs_copies=True)
+
+
 @pytest.mark.parametrize(
     ("family", "setting"),
     [
@@ -33,13 +41,15 @@ def ring_data(spark):
         (SupportVectorMachines, SvmSetting("radial")),
         (NeuralNetworks, NetworkSetting((20, 10), "tanh", max_passes=60)),
         (Trees, ExtraTreesSetting(n_trees=30, max_depth=6)),
-        (MLlibModels, BoostingSetting(n_trees=2, max_depth=5)),
+        (BoostedTrees, BoostingSetting(n_trees=2, max_depth=5)),
+        (MLlibModels, mllib_booster),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
 def test_a_model_separates_rings_reloads_and_owes_nothing_to_held_out_rows(
     spark, ring_data, tmp_path, family, setting
 ):
+    setting = setting(ring_data.features) if callable(setting) else setting
     fitted = family.fit(ring_data, [setting], [0])
     folder = VersionedFolder(spark, tmp_path)
     with folder.publish() as version:
