@@ -7,6 +7,7 @@ once those bounds prove that only a few vectors can be among the best, and these
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdshort.cluster import checkpoint, task_count
+from holdshort.cluster import checkpoint, small_table, task_count
 from holdshort.llm.batches import offsets_of, ranges
 from holdshort.operators.ordering import top_per_group
 
@@ -26,6 +27,10 @@ _ORDINARY_SHARE = 0.99
 _PROOF_POINTS = np.array([0.05, 0.15, 0.3, 0.5, 0.7, 0.8, 0.9, 0.95])
 # Rescoring this share of a shard costs less than reading on.
 _RESCORED_SHARE = 1 / 32
+# Ties aside, a later wave returns about this many times k rows a query, however large it is.
+_WAVE_GROWTH = 16
+_FOUND = "query_id long, vec_id long, score long"
+_LONG = np.iinfo(np.int64)
 
 
 def to_integers(vector: Column | str, scale: int) -> Column:
@@ -78,37 +83,59 @@ class ImpactIndex:
         """(query_id, rank, vec_id, score): each query's `k` best vectors, or all if they are fewer.
 
         Ties go to the smaller vec_id. With `skip_own`, a query does not find the vector of its own
-        id. Each task searches one shard for one block of queries.
+        id. Each task searches one shard for one block of queries. The shards are searched in
+        growing waves, of which the first just fills the cluster. A query's k-th score so far is its
+        floor in the next wave, so proofs come sooner and most shards return nothing.
         """
         queries, n_components, _ = _measured(queries)
-        n_blocks = max(1, math.ceil(n_components / block_components))
-        block = F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks))
+        spark, n_blocks = queries.sparkSession, max(1, math.ceil(n_components / block_components))
+        best = small_table(spark, [], f"{_FOUND}, rank int")
+        for shards in _waves(self.n_shards, math.ceil(task_count(spark) / n_blocks)):
+            floors = best.where(f"rank = {k}").selectExpr("query_id AS vec_id", "score AS floor")
+            asking = queries.join(floors, "vec_id", "left")
+            found = self._contenders(shards, asking, n_blocks, k + skip_own)
+            found = found.where("query_id != vec_id") if skip_own else found
+            known = found.union(best.drop("rank"))
+            best = top_per_group(known, ["query_id"], [F.desc("score"), "vec_id"], k)
+            best = checkpoint(best) if shards.stop < self.n_shards else best
+        return best.select("query_id", "rank", "vec_id", "score")
+
+    def _contenders(self, shards: range, queries: DataFrame, n_blocks: int, k: int) -> DataFrame:
+        """From each of the shards, each query's `k` best vectors as far as they reach its floor."""
+        first_tile, last_tile = shards.start * n_blocks, shards.stop * n_blocks - 1
+        first_of_block = F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)) + first_tile
         first_of_shard = F.col("shard").cast("long") * n_blocks
-        n_tiles = self.n_shards * n_blocks
+        # Searching is far more work than its bytes suggest, so partitions are not coalesced.
+        most_tasks = 16 * int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_tasks = min(len(shards) * n_blocks, most_tasks)
 
         def by_tile(rows: DataFrame, tiles: Column):
             tiled = rows.withColumn("tile", F.explode(tiles))
-            # Searching is far more work than its bytes suggest, so partitions are not coalesced.
-            n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            return tiled.repartition(min(4 * n_tiles, 16 * n_partitions), "tile").groupBy("tile")
+            tiled = tiled.withColumn("task", F.expr(f"int(tile % {n_tasks})"))
+            return tiled.repartitionById(n_tasks, "task").groupBy("task", "tile")
 
         def search_tile(segments: pa.Table, block: pa.Table) -> pa.Table:
             found = [np.empty((3, 0), np.int64)]
             if len(segments) and len(block):
                 shard = Shard(segments)
-                for query_id, vector in zip(block["vec_id"].to_pylist(), block["vector"]):
-                    ids, scores, _ = shard.best(vector.values.to_numpy(), k + skip_own)
+                query_ids, floors = block["vec_id"].to_pylist(), block["floor"].to_pylist()
+                for query_id, floor, vector in zip(query_ids, floors, block["vector"]):
+                    ids, scores, _ = shard.best(vector.values.to_numpy(), k, floor)
                     found.append([np.full_like(ids, query_id), ids, scores])
             return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
 
-        shards = by_tile(self.segments, F.sequence(first_of_shard, first_of_shard + n_blocks - 1))
-        blocks = by_tile(queries, F.sequence(block, F.lit(n_tiles - 1), F.lit(n_blocks)))
-        found = shards.cogroup(blocks).applyInArrow(
-            search_tile, "query_id long, vec_id long, score long"
-        )
-        found = found.where("query_id != vec_id") if skip_own else found
-        ranked = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
-        return ranked.select("query_id", "rank", "vec_id", "score")
+        segments = self.segments.where(F.col("shard").between(shards[0], shards[-1]))
+        indexed = by_tile(segments, F.sequence(first_of_shard, first_of_shard + n_blocks - 1))
+        blocks = by_tile(queries, F.sequence(first_of_block, F.lit(last_tile), F.lit(n_blocks)))
+        return indexed.cogroup(blocks).applyInArrow(search_tile, _FOUND)
+
+
+def _waves(n_shards: int, n_first: int) -> Iterator[range]:
+    """All shard numbers, in consecutive ranges that grow from `n_first` shards."""
+    start, stop = 0, n_first
+    while start < n_shards:
+        yield range(start, min(stop, n_shards))
+        start, stop = stop, stop * _WAVE_GROWTH
 
 
 def _measured(vectors: DataFrame) -> tuple[DataFrame, int, float]:
@@ -150,21 +177,30 @@ class Shard:
         self._row_dimensions = np.repeat(self._dimensions, self._sizes)[by_row]
         self._row_values = values[by_row]
 
-    def best(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and exact scores of the `k` best vectors, and how many postings were read."""
+    def best(
+        self, query: np.ndarray, k: int, floor: int | None = None
+    ) -> tuple[np.ndarray, np.ndarray, int]:
+        """The ids and exact scores of the `k` best vectors, and how many postings were read.
+
+        Vectors that score below `floor` are left out.
+        """
+        # The lowest long also stands for every score below it.
+        floor = -math.inf if floor in (None, _LONG.min) else floor
         query = np.pad(query, (0, max(0, self._dimensions[-1] + 1 - len(query))))
         if np.linalg.norm(query) * self._longest >= _MAX_LENGTH_PRODUCT:
             query = query.astype(object)
-        rows, n_read = self._possible_members(query, min(k, len(self._ids)))
+        rows, n_read = self._possible_members(query, min(k, len(self._ids)), floor)
         sizes = self._row_offsets[rows + 1] - self._row_offsets[rows]
         places = ranges(self._row_offsets[rows], sizes)
         products = self._row_values[places] * query[self._row_dimensions[places]]
         scores = np.add.reduceat(products, offsets_of(sizes)[:-1])
-        scores = scores.clip(-(2**63), 2**63 - 1).astype(np.int64)
-        winners = np.argsort(-scores, kind="stable")[:k]
+        scores = scores.clip(_LONG.min, _LONG.max).astype(np.int64)
+        # Unlike negation, the complement reverses the order of all longs, the lowest included.
+        winners = np.argsort(~scores, kind="stable")[:k]
+        winners = winners[scores[winners] >= floor]
         return self._ids[rows[winners]], scores[winners], n_read
 
-    def _possible_members(self, query: np.ndarray, k: int) -> tuple[np.ndarray, int]:
+    def _possible_members(self, query: np.ndarray, k: int, floor: float) -> tuple[np.ndarray, int]:
         weights = query[self._dimensions]
         gains, extremes = weights * self._impacts, weights * self._extremes
         # By how much a segment's true contribution may lie above or below what has been added.
@@ -173,16 +209,17 @@ class Shard:
         order = order[np.argsort(-np.abs(gains[order]))]
 
         totals, n_read = np.zeros(len(self._ids), query.dtype), 0
-        for wave in np.split(order, (_PROOF_POINTS * len(order)).astype(int)):
-            rows = self._rows[ranges(self._starts[wave], self._sizes[wave])]
-            np.add.at(totals, rows, np.repeat(gains[wave], self._sizes[wave]))
+        for read in np.split(order, (_PROOF_POINTS * len(order)).astype(int)):
+            rows = self._rows[ranges(self._starts[read], self._sizes[read])]
+            np.add.at(totals, rows, np.repeat(gains[read], self._sizes[read]))
             n_read += len(rows)
-            above[wave] -= gains[wave]
-            below[wave] += gains[wave]
+            above[read] -= gains[read]
+            below[read] += gains[read]
             # In each dimension a vector is in at most one segment.
             worst = np.maximum.reduceat([above, below], self._dimension_starts, axis=1)
-            doubt = sum(worst[worst > 0].tolist())
-            possible = np.flatnonzero(totals >= int(np.partition(totals, -k)[-k]) - doubt)
+            may_gain, may_lose = (sum(side[side > 0].tolist()) for side in worst)
+            to_reach = max(int(np.partition(totals, -k)[-k]) - may_lose, floor)
+            possible = np.flatnonzero(totals >= to_reach - may_gain)
             if len(possible) <= k + _RESCORED_SHARE * len(totals):
                 break
         return possible, n_read

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from holdshort.cluster import small_table
+from holdshort.cluster import checkpoint, small_table
 from holdshort.llm.impact_index import ImpactIndex, Shard, to_integers
 from tests.helpers import assert_rows
 
@@ -43,6 +43,33 @@ def test_reading_stops_early_where_impacts_are_skewed(spark):
     assert n_read < len(members) / 4
 
 
+def test_a_floor_spares_postings_and_keeps_what_ties_with_it(spark):
+    matrix = np.random.default_rng(0).normal(0, 200, (3000, 32)).astype(int)
+    index = ImpactIndex.build(small_table(spark, enumerate(matrix.tolist()), SCHEMA))
+    shard, query = Shard(index.segments.where("shard = 0").toArrow()), matrix[0, ::-1]
+    ids, scores, n_read = shard.best(query, 10)
+    assert shard.best(query, 10, int(scores[2]))[0].tolist() == ids[:3].tolist()
+    none, _, n_read_with_floor = shard.best(query, 10, 2 * int(scores[0]))
+    assert len(none) == 0 and n_read_with_floor < n_read / 2
+
+
+def test_later_waves_return_few_rows_and_lose_none(spark, monkeypatch):
+    returned, contenders = [], ImpactIndex._contenders
+
+    def counted(index, shards, *arguments):
+        found = checkpoint(contenders(index, shards, *arguments))
+        returned.append(found.count() / len(shards))
+        return found
+
+    monkeypatch.setattr(ImpactIndex, "_contenders", counted)
+    vectors = dict(enumerate(np.random.default_rng(0).integers(-500, 500, (3000, 8)).tolist()))
+    table = small_table(spark, vectors.items(), SCHEMA)
+    index = ImpactIndex.build(table, shard_postings=300)
+    found = index.search(table.where("vec_id % 200 = 0"), 10, skip_own=True)
+    assert_rows(found, brute_force(vectors, range(0, 3000, 200), 10))
+    assert len(returned) == 3 and returned[-1] < returned[0] / 20
+
+
 def test_odd_rows(spark):
     vectors = {-1: [1, 2], 1: [3], 2: [], 3: [0, 0], 4: [-1, 5, 2**29], 5: [2, 2]}
     unused = [(None, [9, 9]), (6, None), (7, [9, None]), (5, [2, 2]), (5, [1, 9])]
