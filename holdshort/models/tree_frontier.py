@@ -5,7 +5,7 @@ only the smaller is tallied, and the larger is the difference. And small nodes a
 finished from their rows only if those take fewer bytes than tallying on to the depth limit would.
 """
 
-from collections.abc import Sequence
+from collections.abc import Hashable, Sequence
 from dataclasses import dataclass, replace
 from functools import cache, partial
 from typing import NamedTuple
@@ -98,6 +98,15 @@ class Request(NamedTuple):
         """The most keys that the tallies of all the nodes can have."""
         return len(self.ids) * self.keys_per_node
 
+    def identity(self, tree: Tree) -> Hashable:
+        """All that decides the tally. Trees of similar settings share it until they part ways."""
+        setting, features = tree.splitter.setting, tuple(tree.splitter.features)
+        reading = setting.is_exact, setting.random_thresholds, setting.max_bins
+        drawing = setting.bootstrap, setting.max_features, setting.until_pure, features
+        splits = (tree.nodes[name] for name in ("feature", "is_level", "threshold", "left", "seed"))
+        arrays = *splits, self.ids, NO_CUTS if self.cuts is None else self.cuts
+        return tree.fold, reading, drawing, self.n_pairs, *(array.tobytes() for array in arrays)
+
     def completed(self, tree: Tree, tally: Tally, places: range) -> Tally:
         """The tally of a range of places, with the larger siblings' found by subtraction."""
         if places.start >= 2 * self.n_pairs:

@@ -45,6 +45,7 @@ _MAX_LOT_ROWS = 200_000
 _MAX_KEYS_PER_PASS = 2**24
 _KEYS_PER_REDUCER = 2**18
 _BYTES_PER_KEY = 16
+_BATCH_BYTES = 2**20
 _SQL_TYPES = {"?": "boolean", "b": "byte", "i": "int", "l": "long", "q": "long", "d": "double"}
 _SHUFFLED = "tree_no long, part long, n_rows long, arrays binary"
 _ANSWERS = "tree_no long, part long, verdict binary, bequest binary, n_rows long, n_bytes long"
@@ -126,8 +127,21 @@ def lot_size(n_rows: int) -> int:
     return int(np.clip(n_rows // 6, 1, _MAX_LOT_ROWS))
 
 
-def _record(**fields: int | bytes) -> pa.RecordBatch:
-    return pa.record_batch({name: [value] for name, value in fields.items()})
+def _batching(make_records: Callable[..., Iterator[dict]]) -> Callable[..., Iterator]:
+    """Let a task that yields single records hand them to Spark in batches of bounded size."""
+
+    def make_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, n_bytes = [], 0
+        for record in make_records(batches):
+            waiting.append(record)
+            n_bytes += sum(len(value) for value in record.values() if isinstance(value, bytes))
+            if n_bytes >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(waiting)
+                waiting, n_bytes = [], 0
+        if waiting:
+            yield pa.RecordBatch.from_pylist(waiting)
+
+    return make_batches
 
 
 def _next_pass(frontiers: Mapping[int, Frontier], bequest_bytes: int) -> dict[int, Request]:
@@ -150,11 +164,20 @@ def _places(request: Request, part: int = 0) -> range:
     return range(part * n_nodes, (part + 1) * n_nodes)
 
 
+def _twins(trees: Mapping[int, Tree], requests: Mapping[int, Request]) -> dict[int, list[int]]:
+    """The trees that ask for one and the same tally, under the number of the first of them."""
+    alike = defaultdict(list)
+    for no, request in requests.items():
+        alike[request.identity(trees[no])].append(no)
+    return {numbers[0]: numbers for numbers in alike.values()}
+
+
 def _with_random_thresholds(
     blocks: Blocks, received: Callable[[], dict[int, Tree]], requests: Mapping[int, Request]
 ) -> dict[int, Request]:
     """The requests of extremely randomised trees, with thresholds from each node's true range."""
-    ids = {no: request.ids for no, request in requests.items()}
+    twins = _twins(received(), requests)
+    ids = {no: requests[no].ids for no in twins}
 
     def ranges(*arrays: np.ndarray) -> list[np.ndarray]:
         block, trees = Block(*arrays), received()
@@ -164,7 +187,7 @@ def _with_random_thresholds(
     trees, drawn = received(), {}
     for no, found in zip(ids, blocks.reduce(ranges, np.minimum)):
         cuts = trees[no].splitter.draw_within(trees[no].nodes[ids[no]], found)
-        drawn[no] = requests[no]._replace(cuts=cuts)
+        drawn |= {twin: requests[twin]._replace(cuts=cuts) for twin in twins[no]}
     return drawn
 
 
@@ -177,14 +200,16 @@ def _answer(
     drawing = {no: r for no, r in requests.items() if trees[no].splitter.setting.random_thresholds}
     if drawing:
         requests = requests | _with_random_thresholds(blocks, received, drawing)
-    to_tally = {no: request._replace(inherited=NO_TALLY) for no, request in requests.items()}
+    twins = _twins(trees, requests)
+    to_tally = {no: requests[no]._replace(inherited=NO_TALLY) for no in twins}
 
-    def tally_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @_batching
+    def tally_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         growing, sums, n_rows = received(), defaultdict(TallySum), Counter()
         for arrays in unpacked(batches):
             block = Block(*arrays)
-            for no, tree in growing.items():
-                request = to_tally[no]
+            for no, request in to_tally.items():
+                tree = growing[no]
                 rows = tree.rows_in(request.ids, block, request.derived)
                 nodes, n_rows[no] = tree.nodes[request.ids], n_rows[no] + len(rows.place)
                 sums[no].add(tree.splitter.tally(nodes, rows, tree.bins, request.cuts))
@@ -192,9 +217,11 @@ def _answer(
             tally, span = running.total(), len(_places(to_tally[no])) * to_tally[no].keys_per_node
             for part in np.flatnonzero(np.bincount(tally.keys // span)).tolist():
                 packed = tally.between(part * span, (part + 1) * span).packed()
-                yield _record(tree_no=no, part=part, n_rows=n_rows.pop(no, 0), arrays=packed)
+                shared = {"part": part, "n_rows": n_rows.pop(no, 0), "arrays": packed}
+                yield from ({"tree_no": twin, **shared} for twin in twins[no])
 
-    def choose_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @_batching
+    def choose_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         growing, sums, costs = received(), defaultdict(TallySum), defaultdict(Counter)
         for batch in batches:
             for no, part, n_rows, packed in zip(*batch.to_pydict().values()):
@@ -208,7 +235,7 @@ def _answer(
             if request.bequeaths:
                 bequest = tree.splitter.heritable(nodes, tally, tree.bins)
             packed = {"verdict": compressed(*verdict), "bequest": bequest.packed()}
-            yield _record(tree_no=no, part=part, **packed, **costs[no, part])
+            yield {"tree_no": no, "part": part, **packed, **costs[no, part]}
 
     n_reducers = sum(1 + (len(r.ids) - 1) // len(_places(r)) for r in requests.values())
     decided = (
@@ -226,7 +253,8 @@ def _subtrees(blocks: Blocks, trees: Mapping[int, Tree], lot_rows: int, schema:
     """Finish the open nodes. A row travels with only the features that its tree may use."""
     received = shipped(blocks.table.sparkSession, trees)
 
-    def deal_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @_batching
+    def deal_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         crowns = [(no, t, t.open_ids(), t.lots(lot_rows)) for no, t in received().items()]
         for arrays in joined_up(unpacked(batches)):
             block = Block(*arrays)
@@ -237,7 +265,7 @@ def _subtrees(blocks: Blocks, trees: Mapping[int, Tree], lot_rows: int, schema:
                     place, values, label, weight = (array.take(mine, axis=0) for array in rows)
                     root = narrowed(place - np.searchsorted(lots, lot))
                     packed = compressed(root, np.asfortranarray(values), label, narrowed(weight))
-                    yield _record(tree_no=no, part=int(lot), n_rows=len(mine), arrays=packed)
+                    yield {"tree_no": no, "part": int(lot), "n_rows": len(mine), "arrays": packed}
 
     def finish_lot(table: pa.Table) -> pa.Table:
         tree_no, lot = table["tree_no"][0].as_py(), table["part"][0].as_py()

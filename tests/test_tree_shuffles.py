@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 
 from holdshort.models import tree_growth
-from holdshort.models.tree_frontier import Frontier
-from holdshort.models.tree_nodes import ExtraTreesSetting, ForestSetting
+from holdshort.models.tree_frontier import Frontier, Request
+from holdshort.models.tree_nodes import ExtraTreesSetting, ForestSetting, TreeSetting
 from holdshort.models.tree_tallies import NO_TALLY, Tally, TallySum
 from holdshort.models.trees import Trees
 from tests.helpers import records, training_set
@@ -67,6 +67,30 @@ def test_the_larger_sibling_is_found_by_subtraction(data, tallied, monkeypatch):
     assert n_rows < 0.6 * (tallied.n_rows - n_rows) and n_bytes < 0.7 * (tallied.n_bytes - n_bytes)
 
 
+def test_similar_settings_share_their_tallies_until_their_trees_differ(data, monkeypatch):
+    settings = [
+        *ForestSetting.grid(n_trees=[1], max_depth=[4], min_leaf=(1, 6000), max_bins=(4, 256)),
+        *ExtraTreesSetting.grid(n_trees=[1], max_depth=[4], min_leaf=(1, 6000)),
+        *TreeSetting.grid(criterion=("gini", "entropy"), max_depth=[3], exact=(False, True)),
+    ]
+    group_sizes, twins = [], tree_growth._twins
+
+    def recorded(trees, requests):
+        groups = twins(trees, requests)
+        group_sizes.append({len(numbers) for numbers in groups.values()})
+        return groups
+
+    def grown():
+        trees = Trees.fit(data, settings, [0, 1]).whole
+        return {no: tree.nodes.tolist() for no, tree in trees.items()}
+
+    monkeypatch.setattr(tree_growth, "_twins", recorded)
+    sharing = grown()
+    assert group_sizes[0] == {2} and 1 in group_sizes[-1]
+    monkeypatch.setattr(Request, "identity", lambda *_: object())
+    assert grown() == sharing
+
+
 def test_rows_are_shuffled_only_for_trees_whose_tallies_would_be_larger(data):
     settings = [ForestSetting(n_trees=2, max_depth=depth) for depth in (5, 14, None)]
     trees = Trees.fit(data, [ExtraTreesSetting(n_trees=2, max_depth=8), *settings])
