@@ -20,6 +20,18 @@ def digest(text):
     return hashlib.sha256(text.encode()).hexdigest()
 
 
+def length_of_examples(turns):
+    """Each example, written out plainly: one up to every reply, and one up to the last turn."""
+
+    def escaped(text):
+        controls = r"&#|</s>|<\|text\|>"
+        return re.sub(controls, lambda found: f"&#{ord(found[0][0])};{found[0][1:]}", text or "")
+
+    written = [f"<|turn|>{escaped(role)}<|text|>{escaped(text)}</s>" for _, role, text in turns]
+    ends = {i for i, (_, role, _) in enumerate(turns, start=1) if role == "assistant"}
+    return sum(len("".join(written[:end])) for end in ends | {len(turns)})
+
+
 def test_each_reply_is_an_example_in_which_only_it_is_trained(spark):
     turns = small_table(spark, [(1, 3, "assistant", "bye"), *SHORT, (2, 0, "user", "?")], SCHEMA)
     first = "<|turn|>user<|text|>hi</s><|turn|>assistant<|text|>é😀</s>"
@@ -73,8 +85,9 @@ def test_odd_and_long_conversations_are_read_back_whole(spark, many_partitions):
     for conv, turns in in_order.items():
         lines = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in turns)
         trained = "".join(text for _, role, text in turns if role == "assistant")
-        expected.append((conv, len(turns), digest(lines), len(trained), digest(trained)))
-    assert_rows(audit_examples(examples).drop("formatted_chars", "n_examples"), expected)
+        loss = len(trained), digest(trained)
+        expected.append((conv, len(turns), digest(lines), *loss, length_of_examples(turns)))
+    assert_rows(audit_examples(examples).drop("n_examples"), expected)
     tasks = records(examples.where("conv_id = 4").select(F.spark_partition_id()))
     assert len(tasks) == 151 and len(set(tasks)) > 1
 
