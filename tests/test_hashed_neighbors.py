@@ -8,11 +8,12 @@ import pytest
 from pyspark.ml.linalg import Vectors
 
 from holdshort.cli import main
-from holdshort.cluster import small_table
+from holdshort.cluster import shared_folder, small_table
 from holdshort.operators import hashed_neighbors
 from holdshort.operators.hashed_neighbors import HashedNeighbors, RecallNotReached
 from holdshort.operators.projection_search import ProjectionHash
 from holdshort.plans import features_sql, similarity
+from holdshort.sources.files import list_names
 from holdshort.sources.versions import VersionedFolder
 from tests.helpers import assert_rows, records, run_sql
 
@@ -107,3 +108,22 @@ def test_scheduled_flights_find_nine_in_ten_of_their_true_neighbours(spark, data
         np.testing.assert_allclose(nearest.distance, true[nearest.row_id], atol=1e-8)
         hits.append(nearest.distance <= true.nsmallest(15).max() + 1e-8)
     assert np.mean(hits) >= 0.9
+
+
+def test_hash_tables_searched_in_turn_find_the_same_and_leave_nothing_behind(spark, monkeypatch):
+    def scratch_folders():
+        return {n for n in list_names(spark, shared_folder(spark)) if n.startswith("temporary-")}
+
+    def recorded(self, asked, offered, n_offered, hashes, *rest):
+        passes.append((len(hashes), len(scratch_folders() - before)))
+        return placed(self, asked, offered, n_offered, hashes, *rest)
+
+    rows, passes, placed = table(spark, crowded_vectors(300, 1)), [], HashedNeighbors._placed
+    search = HashedNeighbors(3, 200, recall=0, bucket_size=50, max_tables=3)
+    before = scratch_folders()
+    together = dict(records(search.join(rows, rows, "id", "id").neighbors))
+    monkeypatch.setattr(hashed_neighbors, "_KEYS_PER_PASS", 300)
+    monkeypatch.setattr(HashedNeighbors, "_placed", recorded)
+    assert dict(records(search.join(rows, rows, "id", "id").neighbors)) == together
+    assert [n_tables for n_tables, _ in passes] == [1, 1, 1] and passes[2] == passes[1]
+    assert scratch_folders() == before
