@@ -6,7 +6,7 @@ from hypothesis.extra.numpy import arrays
 
 from holdshort.cluster import small_table
 from holdshort.models.base import training_bit
-from holdshort.operators import cells
+from holdshort.operators import cells, oversampling
 from holdshort.operators.kdtree import KdTree
 from holdshort.operators.neighbors import metric_power, nearest_neighbors, vote
 from holdshort.operators.oversampling import synthetic_rows
@@ -105,3 +105,19 @@ def test_oversampling_stays_inside_each_training_fold(spark):
 def test_nothing_is_made_for_a_lone_row_or_equal_classes(spark, sizes):
     rows = small_table(spark, [], "row_id bigint, label int, trains int, x double")
     assert synthetic_rows(rows, ["x"], {1: sizes}).isEmpty()
+
+
+def test_oversampling_lists_neighbours_without_features_even_if_ids_repeat(spark, monkeypatch):
+    def recorded(*arguments, **options):
+        found = nearest_neighbors(*arguments, **options)
+        listed.extend(found.schema["neighbors"].dataType.elementType.names)
+        return found
+
+    listed = []
+    monkeypatch.setattr(oversampling, "nearest_neighbors", recorded)
+    per_set = [(i, 1, bit, 100.0 * bit + i) for bit in (2, 4) for i in range(8)]
+    rows = small_table(spark, per_set, "row_id bigint, label int, trains int, x double")
+    made = synthetic_rows(rows, ["x"], {2: (20, 8), 4: (20, 8)}).toPandas()
+    expected = 100 * made.trains + made.base_id + made.gap * (made.neighbor_id - made.base_id)
+    assert len(made) == 24 and np.allclose(made.x, expected)
+    assert "row_id" in listed and "x" not in listed
