@@ -19,7 +19,8 @@ from holdshort.models.search import Search
 from holdshort.models.tree_nodes import ForestSetting
 from holdshort.operators.target_encoding import smoothing_weight
 from holdshort.plans import features_sql
-from tests.helpers import by_row_id, naive_bayes_scores, run_sql, weighted_f1
+from tests.helpers import by_row_id, naive_bayes_scores, run_sql, table_of, weighted_f1
+from tests.odd_rows import flight
 
 
 @pytest.fixture(scope="module")
@@ -89,3 +90,17 @@ def test_the_joint_search_selects_from_training_rows_and_saves_its_winner(
 
     model = scoring.DelayModel.load(spark, f"{tmp_path}/run")
     assert model.score(flights, "row_id").where("score BETWEEN 0 AND 1").count() == flights.count()
+
+
+def test_the_joint_search_checkpoints_the_flights_only_once(spark, tmp_path, monkeypatch):
+    def recorded(rows):
+        checkpointed.append(rows.columns)
+        return checkpoint(rows)
+
+    made_up = [flight(row_id=i, dep_time=7.0 * i, is_delayed=i % 2) for i in range(40)]
+    history = table_of(spark, "flights", made_up)
+    checkpointed, checkpoint = [], type(history).checkpoint
+    monkeypatch.setattr(type(history), "checkpoint", recorded)
+    run = search_refitted(spark, history, f"{tmp_path}/run", [Fraction(1, 100)], [2])
+    assert run.read("naive_bayes/predictions").count() == 40
+    assert sum("row_id" in columns for columns in checkpointed) == 1
