@@ -44,3 +44,13 @@ def test_a_dense_tally_equals_a_sorted_one():
     for block in zip(np.split(keys, 10), np.split(weights, 10)):
         running.add(*block)
     assert all(map(np.array_equal, running.total(), Tally.of(keys, weights)))
+
+
+@pytest.mark.parametrize("spacing", [2**20, 2**55])
+def test_sparse_keys_are_tallied_by_a_plain_sort_where_they_leave_room(spacing, monkeypatch):
+    keys = spacing * np.random.default_rng(0).integers(0, 200, 1000)
+    distinct, counts = np.unique(keys, return_counts=True)
+    if spacing == 2**20:
+        monkeypatch.setattr(np, "unique", None)
+    tally = Tally.of(keys, np.ones(len(keys)))
+    assert (tally.keys == distinct).all() and (tally.weights == counts).all()
