@@ -26,6 +26,9 @@ _SLOTS_PER_GROUP = 16
 # A batch that wants more slots reads its files whole.
 _MAX_LISTED_SLOTS = 20_000
 GROUP_SIZE_OPTION = "parquet.block.row.count.limit"
+# Page indexes lie at the end of the file. Going there and back for each small row group reads many
+# times the group's own bytes, and a group of one page has nothing to skip.
+_READ_OPTIONS = {"parquet.filter.columnindex.enabled": False}
 
 
 def _slot(key: str, n_slots: int) -> Column:
@@ -118,4 +121,4 @@ class HashedTable:
         paths = [f"{folder}/file_no={n}" for n in sorted(file_numbers) if self.groups_in_file[n]]
         if not paths:
             return small_table(spark, [], self._schema.toDDL())
-        return spark.read.schema(self._schema).parquet(*paths)
+        return spark.read.schema(self._schema).options(**_READ_OPTIONS).parquet(*paths)

@@ -1,5 +1,7 @@
 """Fetching scattered keys from a stored table, by what Spark's scans really read."""
 
+from pathlib import Path
+
 import pytest
 
 from holdshort.cluster import small_table
@@ -63,3 +65,16 @@ def test_the_monitor_counts_the_same_on_a_stored_table(spark, flights, data_dir,
         monitor.take_in(read_table(spark, data_dir, "delay_forecasts"), 0)
     assert monitors[0].read().count() > 0
     assert_rows(monitors[1].read(), records(monitors[0].read()))
+
+
+def test_a_filtered_scan_does_not_read_its_files_many_times_over(spark, large, monkeypatch):
+    def bytes_read():
+        file_systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(file_system.getBytesRead() for file_system in file_systems)
+
+    monkeypatch.setattr(hashed_table, "_MAX_LISTED_SLOTS", 2)
+    stored = sum(file.stat().st_size for file in Path(large.version.path).rglob("*.parquet"))
+    scan = large.scan(spark.range(5000)).where("id % 2 = 0")
+    before = bytes_read()
+    assert scan.count() == N_ROWS // 2
+    assert 0 < bytes_read() - before < 2 * stored
