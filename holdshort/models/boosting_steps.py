@@ -5,6 +5,7 @@ are integers in units of `_RESOLUTION`. Tallies thus add up exactly in any order
 exactly its parent's less its sibling's.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -16,6 +17,7 @@ from holdshort.models.draws import scrambled
 _RESOLUTION = 2.0**-20
 # Within these log odds, a probability differs from 0 and 1 in double precision.
 _MAX_MARGIN = 36
+_MAX_NODES_BY_COLUMN = np.iinfo(np.int8).max
 
 
 class Step(NamedTuple):
@@ -32,6 +34,8 @@ class Step(NamedTuple):
 
     def leaves(self, columns: np.ndarray) -> np.ndarray:
         """The leaf of each row, given a matrix with one feature per line."""
+        if len(self.left) <= _MAX_NODES_BY_COLUMN:
+            return self._leaves_by_column(columns)
         rows = np.arange(columns.shape[1])
         node, starts = np.zeros_like(rows), self.feature * len(rows)
         for _ in range(self.depth):
@@ -39,6 +43,18 @@ class Step(NamedTuple):
             node = self.left.take(node) + goes_right
         return node
 
+    def _leaves_by_column(self, columns: np.ndarray) -> np.ndarray:
+        """In a small tree, comparing whole columns is cheaper than looking up each row's own."""
+        reached, has_bins = {}, columns.dtype.kind in "iu"
+        nodes = zip(self.feature.tolist(), self.cut, self.left.tolist())
+        for node, (feature, cut, left) in reversed(list(enumerate(nodes))):
+            reached[node] = np.int8(node)
+            if left != node:
+                goes_right = columns[feature] > (math.floor(cut) if has_bins else cut)
+                on_left, on_right = reached.pop(left), reached.pop(left + 1)
+                reached[node] = on_left + goes_right.view(np.int8) * (on_right - on_left)
+        return np.broadcast_to(reached[0], columns.shape[1])
+
     def on_values(self, cuts: np.ndarray) -> "Step":
         """A tree that cuts at bin numbers, as one that cuts at these bins' upper borders."""
         is_split = np.isfinite(self.cut)
@@ -50,7 +66,7 @@ def margins_after(start: np.ndarray | float, steps: Sequence[Step], columns: np.
     """The log odds of each row, once `steps` have been taken from `start`."""
     margins = np.full(columns.shape[1], start)
     for step in steps:
-        margins += step.change.take(step.leaves(columns))
+        margins += step.change.take(step.leaves(columns), mode="wrap")
     return margins
 
 
@@ -94,21 +110,24 @@ class TallyRequest(NamedTuple):
         """One block's sums by node, derivative, drawn feature and bin."""
         places = np.full(len(self.growing.left), -1)
         places[self.nodes] = np.arange(len(self.nodes))
-        place = places.take(self.growing.leaves(codes[self.binning]))
-        rows = np.flatnonzero((place >= 0) & self.sample.holds(trains, row_id))
-        codes = codes[self.binning].take(rows, axis=1)
-
-        p = probability(margins_after(margins[self.model].take(rows), self.pending, codes))
-        derivatives = np.array([p - label.take(rows), p * (1 - p)])
-        weights = np.rint(derivatives / _RESOLUTION) * copies.take(rows)
-
-        starts, size = place.take(rows) * self.n_bins, len(self.nodes) * self.n_bins
-        sums = np.empty((len(self.nodes), 2, len(self.sample.features), self.n_bins), np.int64)
-        for drawn, feature in enumerate(self.sample.features):
-            cell = starts + codes[feature]
-            for order, weight in enumerate(weights):
-                sums[:, order, drawn] = np.bincount(cell, weight, size).reshape(-1, self.n_bins)
-        return sums
+        place = places.take(self.growing.leaves(codes[self.binning]), mode="wrap")
+        arrays = place, label, copies, codes[self.binning], margins[self.model]
+        if not (is_tallied := (place >= 0) & self.sample.holds(trains, row_id)).all():
+            rows = np.flatnonzero(is_tallied)
+            arrays = [array.take(rows, axis=-1, mode="wrap") for array in arrays]
+        place, label, copies, codes, margins = arrays
+
+        # As the two parts of a complex number, both derivatives are added up in one go.
+        p = probability(margins_after(margins, self.pending, codes))
+        weights = np.empty(len(p), complex)
+        weights.real = np.rint((p - label) / _RESOLUTION) * copies
+        weights.imag = np.rint(p * (1 - p) / _RESOLUTION) * copies
+
+        starts = place * self.n_bins
+        sums = np.zeros((len(self.sample.features), len(self.nodes), self.n_bins), complex)
+        for of_feature, feature in zip(sums, self.sample.features):
+            np.add.at(of_feature.ravel(), starts + codes[feature], weights)
+        return np.array([sums.real, sums.imag]).transpose(2, 0, 1, 3).astype(np.int64, order="C")
 
 
 class Restraints(NamedTuple):
