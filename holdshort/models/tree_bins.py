@@ -49,8 +49,8 @@ class Bins:
         return cls([np.unique(column) for column in x.T], n_levels)
 
     def encode(self, x: np.ndarray) -> np.ndarray:
-        """Each value's bin."""
-        codes = np.empty(x.shape, self.code_type)
+        """Each value's bin, laid out in memory as x is."""
+        codes = np.empty_like(x, self.code_type)
         for feature, (cuts, n_levels) in enumerate(zip(self.cuts, self.n_levels)):
             cuts = cuts[cuts < np.inf]
             codes[:, feature] = x[:, feature] if n_levels else _cuts_below(cuts, x[:, feature])
@@ -67,6 +67,8 @@ def _cuts_below(cuts: np.ndarray, values: np.ndarray) -> np.ndarray:
 
     An even grid answers at once, except in the cells that hold a cut; only those are searched.
     """
+    if len(cuts) == 1:
+        return ~(values <= cuts[0])
     with np.errstate(over="ignore"):
         span = cuts[-1] - cuts[0] if len(cuts) else 0
     if not 0 < span < np.inf:

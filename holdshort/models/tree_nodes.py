@@ -296,7 +296,8 @@ class Splitter:
     def _can_split(self, total: np.ndarray) -> np.ndarray:
         return (total.sum(axis=0) >= self.setting.min_split) & total.all(axis=0)
 
-    def _slot_features(self, seeds: np.ndarray) -> np.ndarray:
+    def slot_features(self, seeds: np.ndarray) -> np.ndarray:
+        """The features that the nodes with these seeds draw, node after node."""
         draws = scrambled(seeds[:, None], np.arange(len(self.features)) + 2)
         return np.take(self.features, np.argsort(draws, axis=1)[:, : self._n_slots]).ravel()
 
@@ -306,7 +307,7 @@ class Splitter:
     def _by_slot(self, nodes: np.ndarray, rows: Rows) -> tuple[np.ndarray, np.ndarray]:
         """The slots of each row's node, and the row's values of their features."""
         slots = rows.place * self._n_slots + np.arange(self._n_slots)[:, None]
-        cells = _at(self._slot_features(nodes["seed"]), slots)
+        cells = _at(self.slot_features(nodes["seed"]), slots)
         cells += np.arange(0, rows.values.size, rows.values.shape[1])
         return slots, _at(rows.values, cells)
 
@@ -320,7 +321,7 @@ class Splitter:
 
     def draw_within(self, nodes: np.ndarray, ranges: np.ndarray) -> np.ndarray:
         """A uniform threshold within each slot's range; NaN for a slot of levels."""
-        features = self._slot_features(nodes["seed"])
+        features = self.slot_features(nodes["seed"])
         low, high = np.nan_to_num(ranges).astype(float) * [[1], [-1]]
         fraction = self._fraction(np.repeat(nodes["seed"], self._n_slots), features)
         return np.where(np.take(self.n_levels, features), np.nan, low + fraction * (high - low))
@@ -353,7 +354,7 @@ class Splitter:
     def heritable(self, nodes: np.ndarray, tally: Tally, bins: Bins) -> Tally:
         """The tally of those nodes whose children would both draw the same features as they did."""
         seeds = nodes["seed"], scrambled(nodes["seed"], 0), scrambled(nodes["seed"], 1)
-        drawn = np.sort([self._slot_features(each).reshape(len(nodes), -1) for each in seeds])
+        drawn = np.sort([self.slot_features(each).reshape(len(nodes), -1) for each in seeds])
         kept = (drawn == drawn[0]).all(axis=(0, 2))[tally.keys // self.keys_per_node(bins, None)]
         return Tally(tally.keys[kept], tally.weights[kept])
 
@@ -365,10 +366,10 @@ class Splitter:
         A node and its heir must have drawn the same features, in whatever order.
         """
         slot, cell = np.divmod(tally.keys, 2 * bins.width)
-        heir, feature = places[slot // self._n_slots], self._slot_features(nodes["seed"])[slot]
+        heir, feature = places[slot // self._n_slots], self.slot_features(nodes["seed"])[slot]
         slot_of = np.zeros((len(heirs), len(self.n_levels)), int)
         new_slots = np.arange(len(heirs) * self._n_slots)
-        slot_of[new_slots // self._n_slots, self._slot_features(heirs["seed"])] = new_slots
+        slot_of[new_slots // self._n_slots, self.slot_features(heirs["seed"])] = new_slots
         kept = heir >= 0
         keys = slot_of[heir[kept], feature[kept]] * 2 * bins.width + cell[kept]
         return Tally.of(keys, tally.weights[kept])
@@ -391,7 +392,7 @@ class Splitter:
         slot = code // width
         code -= slot * width
         slots, node = Runs(slot), slot // self._n_slots
-        feature = _at(self._slot_features(nodes["seed"]), slot)
+        feature = _at(self.slot_features(nodes["seed"]), slot)
         by_node = Runs(node) if self._n_slots > 1 else slots
 
         left = running = slots.running_sum(own)

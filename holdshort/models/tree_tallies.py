@@ -116,8 +116,8 @@ class DenseTally:
     def __init__(self, n_keys: int):
         self._weights = np.zeros(n_keys)
 
-    def add(self, keys: np.ndarray, weights: np.ndarray) -> None:
-        np.add.at(self._weights, keys, weights)
+    def add(self, keys: np.ndarray, weights: np.ndarray, offset: int = 0) -> None:
+        np.add.at(self._weights[offset:], keys, weights)
 
     def total(self) -> Tally:
         keys = np.flatnonzero(self._weights > 0)
