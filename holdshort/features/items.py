@@ -27,8 +27,11 @@ def quartile_items(rows: DataFrame, numeric: Sequence[str]) -> list[Column]:
     items = []
     for name, alias in zip(numeric, plainly_named.columns):
         if alias in quartiles:
-            passed = sum((finite(name) + _ON_EDGE >= edge).cast("int") for edge in quartiles[alias])
-            items.append(item(name, F.concat(F.lit("Q"), (1 + passed).cast("string"))))
+            value = F.col(quoted(name)).cast("double") + _ON_EDGE
+            passed = sum((value >= edge).cast("int") for edge in quartiles[alias])
+            # Picking one of four ready names is much cheaper than writing it out for every row.
+            names = F.lit([f"{name}=Q{number + 1}" for number in range(len(QUARTILES) + 1)])
+            items.append(F.when(finite(name).isNotNull(), F.get(names, passed)))
     return items
 
 
