@@ -98,6 +98,31 @@ class ExactSplitter(Splitter):
         bins = Bins.at_all_values(rows.values, self.n_levels)
         return self._grown(roots, rows._replace(values=bins.encode(rows.values)), rows.values, bins)
 
+    def tally(self, nodes: np.ndarray, rows: Rows, bins: Bins, cuts: np.ndarray | None) -> Tally:
+        """Of features with two values, such as indicators, only the rows with the higher are read.
+
+        The others are the rest of their node. A slot without such a row offers no split and is
+        left out, except for the first, which keeps every node in the tally.
+        """
+        features = np.sort(self.features)
+        is_flag = (np.isfinite(bins.cuts[:, :3]).sum(axis=1) <= 2) & np.equal(self.n_levels, 0)
+        flags = 1 + np.flatnonzero(is_flag[features[1:]])
+        if self.setting.max_features != "all" or cuts is not None or not len(flags):
+            return super().tally(nodes, rows, bins, cuts)
+
+        per_slot, per_node = 2 * bins.width, self.keys_per_node(bins, cuts)
+        starts, weight = rows.place * per_node + rows.label, rows.weight.astype(float)
+        line, flag = np.divmod(np.flatnonzero(rows.values[:, features[flags]] > 0), len(flags))
+        high = Tally.of(starts[line] + flags[flag] * per_slot + 2, weight[line])
+        slots = np.unique(high.keys // per_slot)
+        totals = np.bincount(2 * rows.place + rows.label, weight, 2 * len(nodes)).reshape(-1, 2)
+        keys = [high.keys, high.keys - 2, (slots[:, None] * per_slot + [0, 1]).ravel()]
+        weights = [high.weights, -high.weights, totals[slots // self._n_slots].ravel()]
+        for slot in np.delete(np.arange(len(features)), flags):
+            keys.append(starts + 2 * (slot * bins.width + rows.values[:, features[slot]]))
+            weights.append(weight)
+        return Tally.of(np.concatenate(keys), np.concatenate(weights))
+
     def node_of(self, cuts: np.ndarray) -> np.ndarray:
         """The id of the node that each further cut belongs to."""
         return cuts.real.astype(int) // self._n_slots

@@ -29,6 +29,12 @@ def _transposed(x: np.ndarray) -> np.ndarray:
     return columns
 
 
+def _above_lowest(column: np.ndarray) -> tuple[int, np.ndarray]:
+    """The line of a lowest value, and the lines of all higher ones."""
+    lowest = column.argmin()
+    return lowest, np.flatnonzero(column > column[lowest])
+
+
 class Block:
     """Distinct training rows. Each form in which trees read them is made once.
 
@@ -50,6 +56,7 @@ class Block:
         drawn = partial(bootstrap_weights, copies, row_seeds)
         self.label, self.copies, self.values, self.cells = label, copies, values, cache(cells)
         self.columns = columns = cache(lambda exact: _transposed(values(exact)))
+        self.above_lowest = cache(lambda feature: _above_lowest(columns(True)[feature]))
         self.codes = codes = cache(lambda bins, exact: bins.encode(columns(exact).T).T)
         self.trains = cache(lambda fold: trains & training_bit(fold) != 0)
         self.draws = cache(lambda seed: narrowed(drawn(np.array([seed]))))
@@ -219,16 +226,41 @@ class ExactCensus(BinCensus):
         return Tally.merged(tallies)
 
     def _add(self, block: Block, reached: Reached, weights: np.ndarray) -> None:
-        by_slot = zip(self._cells(block, reached), self._by_slot(block.columns(True), reached))
-        for slot, (cells, values) in enumerate(by_slot):
-            keys = reached.place * self._spans[slot] + cells
+        entries = self._condensed if all(self._is_one_feature) else self._row_by_row
+        for slot, (places, cells, values, weight) in enumerate(entries(block, reached, weights)):
+            keys = places * self._spans[slot] + cells
             if self._n_cuts[slot].any():
-                refined = np.flatnonzero((self._n_cuts[slot] > 0).take(reached.place))
-                place = reached.place.take(refined)
+                refined = np.flatnonzero((self._n_cuts[slot] > 0).take(places))
+                place = places.take(refined)
                 named = self._names[slot].take(place) + 1j * values.take(refined)
                 passed = np.searchsorted(self._request.cuts, named)
                 keys[refined] += 2 * (passed - self._first_cut[slot].take(place))
-            self._slot_sums[slot].add(Tally.of(keys, weights, values, values))
+            self._slot_sums[slot].add(Tally.of(keys, weight, values, values))
+
+    def _row_by_row(self, block: Block, reached: Reached, weights: np.ndarray) -> Iterator[tuple]:
+        """For each slot in turn, the rows' places, cells, values and weights."""
+        by_slot = zip(self._cells(block, reached), self._by_slot(block.columns(True), reached))
+        return ((reached.place, cells, values, weights) for cells, values in by_slot)
+
+    def _condensed(self, block: Block, reached: Reached, weights: np.ndarray) -> Iterator[tuple]:
+        """`_row_by_row`, but the zeros of a sparse feature make one entry per node and label."""
+        groups = 2 * reached.place + block.label.take(reached.line)
+        totals, row_of_line = np.bincount(groups, weights), np.full(len(block.label), -1)
+        row_of_line[reached.line] = np.arange(len(reached.line))
+        for feature in self._features[:, 0].tolist():
+            columns = block.cells(self._tree.bins, True)[feature], block.columns(True)[feature]
+            lowest, higher = block.above_lowest(feature)
+            if 2 * len(higher) >= len(reached.line):
+                yield reached.place, *(column.take(reached.line) for column in columns), weights
+                continue
+            higher = higher[row_of_line[higher] >= 0]
+            rows = row_of_line[higher]
+            rest = totals - np.bincount(groups[rows], weights[rows], len(totals))
+            filled = np.flatnonzero(rest > 0)
+            lines = np.append(higher, np.full(len(filled), lowest))
+            cells, values = (column.take(lines) for column in columns)
+            place, label = np.divmod(np.append(groups[rows], filled), 2)
+            yield place, cells // 2 * 2 + label, values, np.append(weights[rows], rest[filled])
 
 
 def census(tree: Tree, request: Request) -> BinCensus:
