@@ -35,6 +35,9 @@ NEIGHBOR_GRID = NeighborSetting.grid(
 class NearestNeighbors(Models):
     """One neighbour join, for the largest k, serves every fold, k and weighting."""
 
+    # The join stores its lists of neighbours, so only the votes are repeated.
+    predicts_cheaply = True
+
     features: Sequence[str]
     settings: Sequence[NeighborSetting]
     training_rows: DataFrame

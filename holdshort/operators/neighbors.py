@@ -171,17 +171,22 @@ def vote(found: DataFrame, label: str, ballots: Sequence[tuple[str, int, str]])
     """
     if not all(weighting in WEIGHTINGS for *_, weighting in ballots):
         raise ValueError(f"A weighting must be one of {WEIGHTINGS}.")
+    # In this order a query's own ballots, those of its metric, are a run from `_first` on.
+    numbers = sorted(range(len(ballots)), key=lambda number: ballots[number][0])
+    metrics = [ballots[number][0] for number in numbers]
+    firsts = [metrics.index(metric) for metric in metrics]
 
     @F.arrow_udf("array<double>")
-    def count_votes(distances: pa.Array, labels: pa.Array) -> pa.Array:
-        return _vote_shares(distances, labels, ballots)
-
-    shares = count_votes("neighbors.distance", F.col("neighbors")[label])
-    cast = found.select("*", F.posexplode(shares).alias("ballot_no", "_share"))
-    metric_of_ballot = F.get(F.lit([metric for metric, *_ in ballots]), "ballot_no")
-    return cast.where(F.col("metric") == metric_of_ballot).selectExpr(
+    def count_votes(first: pa.Array, distances: pa.Array, labels: pa.Array) -> pa.Array:
+        is_own = first.to_numpy()[:, None] == firsts
+        shares = _vote_shares(distances, labels, [ballots[number] for number in numbers])
+        return as_lists(is_own.sum(axis=1), shares.flatten().filter(is_own.ravel()))
+
+    placed = found.withColumn("_first", F.array_position(F.lit(metrics), F.col("metric")) - 1)
+    shares = count_votes(F.expr("nvl(_first, -1)"), "neighbors.distance", F.col("neighbors")[label])
+    return placed.select("*", F.posexplode(shares).alias("_place", "_share")).selectExpr(
         *map(quoted, found.columns),
-        "ballot_no",
+        f"array({', '.join(map(str, numbers))})[_first + _place] AS ballot_no",
         f"IF(abs(_share - 0.5) <= {_TIED_VOTE}, 0.5, _share) AS score",
         f"int(_share > 0.5 + {_TIED_VOTE}) AS prediction",
     )
