@@ -196,6 +196,30 @@ def route_top(nodes: np.ndarray, columns: np.ndarray) -> np.ndarray:
     return np.broadcast_to(reached[0], columns.shape[1])
 
 
+class Router:
+    """Routing through one tree, for block after block.
+
+    In a tree that `is_shallow`, no row is set aside on arrival: taking it along costs less.
+    """
+
+    def __init__(self, nodes: np.ndarray, exact: bool):
+        depths = nodes["depth"][(nodes["state"] == SPLIT) & (nodes["left"] + 1 >= _TOP_NODES)]
+        self._nodes, self._n_steps = nodes, np.ptp(depths) + 1 if len(depths) else 0
+        self.is_shallow = self._n_steps <= _STRIDE
+        self._forks = _Forks.of(nodes, float if exact else np.float32) if self.is_shallow else None
+
+    def top(self, columns: np.ndarray) -> np.ndarray:
+        return route_top(self._nodes, columns)
+
+    def onward(self, x: np.ndarray, at: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """`route` through a shallow tree, from the nodes that `top` took some `rows` of x to."""
+        if self._n_steps:
+            at, offsets = at.astype(np.intp), rows * x.shape[1]
+            for _ in range(self._n_steps):
+                at = self._forks.step(at, x, offsets)
+        return at
+
+
 def impurity(n0: np.ndarray, n1: np.ndarray, criterion: str) -> np.ndarray:
     """A node's impurity times its weight."""
     total = np.maximum(n0 + n1, 1e-300)

@@ -15,7 +15,7 @@ from holdshort.models.base import with_outputs
 from holdshort.models.tree_bins import as_values
 from holdshort.models.tree_frontier import Tree
 from holdshort.models.tree_growth import as_records, each_part, shipped
-from holdshort.models.tree_nodes import LEAF, NODE, OPEN, SPLIT, route, route_top
+from holdshort.models.tree_nodes import LEAF, NODE, OPEN, SPLIT, Router, route, route_top
 from holdshort.models.tree_tallies import compressed, decompressed, narrowed, renumbered
 from holdshort.operators.blocks import as_matrix, joined_up, places_by_value
 from holdshort.operators.joins import salted_join
@@ -25,18 +25,34 @@ _VISITS = "tree_no int, part int, visitors binary"
 _PACKED_LOTS = "tree_no int, part int, lot binary"
 
 
+class _Voter:
+    """A whole tree, prepared once per task for scoring batch after batch."""
+
+    def __init__(self, tree: Tree):
+        self.setting_no, self.exact = tree.setting_no, tree.splitter.setting.is_exact
+        self._router, self._votes = Router(tree.nodes, self.exact), tree.splitter.votes(tree.nodes)
+        is_shallow = self._router.is_shallow
+        self._onward = self._router.onward if is_shallow else partial(route, tree.nodes)
+
+    def votes(self, x: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        leaves = self._onward(x, self._router.top(columns), np.arange(len(x)))
+        return self._votes.take(leaves, mode="wrap")
+
+
 def score_in_place(
     rows: DataFrame, features: Sequence[str], trees: Mapping[int, Tree], n_settings: int
 ) -> DataFrame:
     """Add setting_no and score, broadcasting the whole trees."""
-    received = shipped(rows.sparkSession, trees)
+    received, voters = shipped(rows.sparkSession, trees), {}
 
     def mean_shares(fold: int, x: np.ndarray) -> np.ndarray:
         values, totals = cache(partial(as_values, x)), np.zeros((n_settings, len(x)))
-        for tree in received().values():
-            if tree.fold == fold:
-                leaves = route(tree.nodes, values(tree.splitter.setting.is_exact))
-                totals[tree.setting_no] += tree.splitter.votes(tree.nodes)[leaves]
+        columns = cache(lambda exact: values(exact).T.copy())
+        if fold not in voters:
+            of_fold = (tree for tree in received().values() if tree.fold == fold)
+            voters[fold] = [_Voter(tree) for tree in of_fold]
+        for voter in voters[fold]:
+            totals[voter.setting_no] += voter.votes(values(voter.exact), columns(voter.exact))
         return totals.T.clip(max=1)
 
     return with_outputs(rows, features, mean_shares, n_settings)

@@ -14,10 +14,12 @@ from holdshort.models.base import training_bit
 from holdshort.models.draws import bootstrap_weights
 from holdshort.models.tree_bins import Bins, as_values
 from holdshort.models.tree_frontier import Request, Tree
-from holdshort.models.tree_nodes import LEAF, SPLIT, Rows, route, route_top
+from holdshort.models.tree_nodes import LEAF, SPLIT, Router, Rows, route
 from holdshort.models.tree_tallies import DenseTally, Tally, TallySum, narrowed
 
 _TRANSPOSED_AT_ONCE = 512
+# If this share of the rows is wanted, setting the others aside costs more than taking them along.
+_NEARLY_ALL = 0.8
 
 
 def _transposed(x: np.ndarray) -> np.ndarray:
@@ -60,6 +62,7 @@ class Block:
         self.codes = codes = cache(lambda bins, exact: bins.encode(columns(exact).T).T)
         self.trains = cache(lambda fold: trains & training_bit(fold) != 0)
         self.draws = cache(lambda seed: narrowed(drawn(np.array([seed]))))
+        self.lines = np.arange(len(label))
 
 
 class Reached(NamedTuple):
@@ -68,6 +71,10 @@ class Reached(NamedTuple):
     line: np.ndarray
     place: np.ndarray
 
+    def of(self, column: np.ndarray) -> np.ndarray:
+        """The rows' entries in a column of the block."""
+        return column if len(column) == len(self.line) else column.take(self.line, mode="wrap")
+
 
 class Visit:
     """A tree's way to some of its nodes, but for those at `skipped` places.
@@ -91,6 +98,7 @@ class Visit:
         for name, value in (("state", LEAF), ("threshold", np.inf), ("left", ends)):
             self._paths[name][ends] = value
         self._place_of, self._leads_on = place_of[kept], (is_passed | (place_of >= 0))[kept]
+        self._router = Router(self._paths, self._exact)
 
     def rows(self, block: Block) -> Rows:
         """The training rows that reach the nodes, with only the features that the tree may use.
@@ -106,12 +114,13 @@ class Visit:
 
     def ranges(self, block: Block) -> np.ndarray:
         """`Splitter.ranges` of the rows that reach the nodes."""
-        lowest, highest = (np.full(self._features.shape, e, np.float32) for e in (np.inf, -np.inf))
-        reached = self._reached(block)
+        shape = len(self._features), len(self._node_ids) + 1
+        lowest, highest = (np.full(shape, end, np.float32) for end in (np.inf, -np.inf))
+        reached = self._all_rows(block) or self._reached(block)
         for slot, values in enumerate(self._by_slot(block.columns(False), reached)):
             np.minimum.at(lowest[slot], reached.place, values)
             np.maximum.at(highest[slot], reached.place, values)
-        return np.array([lowest.T.ravel(), -highest.T.ravel()])
+        return np.array([lowest.T[:-1].ravel(), -highest.T[:-1].ravel()])
 
     @cached_property
     def _features(self) -> np.ndarray:
@@ -128,27 +137,41 @@ class Visit:
             return block.draws(int(self._tree.nodes["seed"][0]))
         return block.copies
 
+    @cached_property
+    def _wants_nearly_all(self) -> bool:
+        tree, wanted = self._tree, self._node_ids[self._place_of[self._place_of >= 0]]
+        is_plain = self._router.is_shallow and not tree.splitter.setting.bootstrap
+        return is_plain and tree.sizes(wanted).sum() >= _NEARLY_ALL * tree.sizes(0)
+
+    def _all_rows(self, block: Block) -> Reached | None:
+        """The whole block if nearly all of it is wanted. The rest has the place after the last."""
+        if self._exact or not (self._wants_nearly_all and block.trains(self._tree.fold).all()):
+            return None
+        at = self._router.top(block.columns(False))
+        at = self._router.onward(block.values(False), at, block.lines)
+        place_of = self._place_of % (len(self._node_ids) + 1)
+        return Reached(block.lines, place_of.take(at, mode="wrap"))
+
     def _reached(self, block: Block) -> Reached:
-        at, used = route_top(self._paths, block.columns(self._exact)), block.trains(self._tree.fold)
+        at, used = self._router.top(block.columns(self._exact)), block.trains(self._tree.fold)
         if self._tree.splitter.setting.bootstrap:
             used = used & (self._weights(block) > 0)
         if not self._leads_on.all():
             used = used & self._leads_on.take(at, mode="wrap")
         line = np.flatnonzero(used)
-        at = at.take(line, mode="wrap")
+        onward = self._router.onward if self._router.is_shallow else partial(route, self._paths)
+        at = onward(block.values(self._exact), at.take(line, mode="wrap"), line)
         place = self._place_of.take(at, mode="wrap")
         if place.min(initial=0) < 0:
-            at = route(self._paths, block.values(self._exact), at, line)
-            place = self._place_of.take(at, mode="wrap")
-            if len(wanted := np.flatnonzero(place >= 0)) < len(place):
-                line, place = line.take(wanted, mode="wrap"), place.take(wanted, mode="wrap")
+            wanted = np.flatnonzero(place >= 0)
+            line, place = line.take(wanted, mode="wrap"), place.take(wanted, mode="wrap")
         return Reached(line, place)
 
     def _by_slot(self, columns: np.ndarray, reached: Reached) -> Iterator[np.ndarray]:
         """For each slot in turn, the rows' entries in the feature that their node drew for it."""
         for features, is_one in zip(self._features, self._is_one_feature):
             if is_one:
-                yield columns[features[0]].take(reached.line, mode="wrap")
+                yield reached.of(columns[features[0]])
             else:
                 positions = (features * columns.shape[1]).take(reached.place, mode="wrap")
                 positions += reached.line
@@ -164,17 +187,16 @@ class BinCensus(Visit):
         self._keys_per_slot = request.keys_per_node // len(self._features)
 
     def add(self, block: Block) -> None:
-        reached = self._reached(block)
-        self.n_rows += len(reached.line)
-        weights = self._weights(block).take(reached.line, mode="wrap")
-        self._add(block, reached, weights.astype(float))
+        reached = self._all_rows(block) or self._reached(block)
+        self.n_rows += int(np.count_nonzero(reached.place < len(self._node_ids)))
+        self._add(block, reached, reached.of(self._weights(block)).astype(float))
 
     def total(self) -> Tally:
-        return self._sums.total()
+        return self._sums.total().between(0, self._request.n_keys)
 
     @cached_property
     def _sums(self) -> DenseTally:
-        return DenseTally(self._request.n_keys)
+        return DenseTally(self._request.n_keys + self._request.keys_per_node)
 
     def _add(self, block: Block, reached: Reached, weights: np.ndarray) -> None:
         starts = reached.place * self._request.keys_per_node
@@ -189,7 +211,7 @@ class SideCensus(BinCensus):
     """Tallies numbers by their side of the drawn thresholds."""
 
     def _cells(self, block: Block, reached: Reached) -> Iterator[np.ndarray]:
-        label = block.label.take(reached.line, mode="wrap")
+        label = reached.of(block.label)
         by_slot = self._request.cuts.reshape(len(self._node_ids), -1).T
         for cuts, values in zip(by_slot, self._by_slot(block.columns(False), reached)):
             own_cut = cuts.take(reached.place, mode="wrap")
