@@ -137,7 +137,8 @@ class Trees(Models):
         n_parts = task_count(rows.sparkSession, data.n_rows, ROWS_PER_TASK)
         key = F.xxhash64("row_id")
         convert = partial(_block_arrays, any(setting.is_exact for setting in settings))
-        with packed_blocks(rows, arrays, key, n_parts, convert, _ROWS_PER_BLOCK) as blocks:
+        packed = packed_blocks(rows, arrays, key, n_parts, convert, _ROWS_PER_BLOCK, in_order=False)
+        with packed as blocks:
             bins = cache(partial(learn_bins, blocks, folds, n_levels))
             no_cuts = Bins([()] * len(n_levels), n_levels)
             seedlings = [

@@ -1,6 +1,7 @@
 """Stratified cross-validation folds. No label's rows ever meet in one task."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from holdshort.functions.scalars import DEFAULT_SEED, quoted, random_key
 from holdshort.operators.ordering import Numbered, numbered
@@ -8,6 +9,13 @@ from holdshort.operators.ordering import Numbered, numbered
 N_FOLDS = 5
 
 
+def _label_then_draw(label: str) -> Column:
+    """One number that rises with the label and, within 0 and 1, with the draw's leading bits."""
+    value, draw, step = F.col(label).cast("long"), F.shiftright("_draw", 3), 2**61
+    outside = F.when(value > 1, 2 * step).otherwise(-step)
+    return F.when(value.between(0, 1), value * step + draw).otherwise(outside)
+
+
 def shuffled_folds(
     rows: DataFrame, id_column: str, label: str, n_folds: int = N_FOLDS, seed: int = DEFAULT_SEED
 ) -> Numbered:
@@ -16,7 +24,7 @@ def shuffled_folds(
     Within a label, fold sizes differ by at most 1. Folds depend on ids, labels and seed only.
     """
     drawn = rows.withColumn("_draw", random_key("fold", seed, id_column))
-    shuffled, sizes = numbered(drawn, ["_draw", id_column], within=label)
+    shuffled, sizes = numbered(drawn, ["_draw", id_column], label, _label_then_draw(label))
     dealt = shuffled.selectExpr("* EXCEPT (_draw, position)", f"int(position % {n_folds}) AS fold")
     return Numbered(dealt, sizes)
 
