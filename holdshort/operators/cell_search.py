@@ -17,6 +17,15 @@ _LEAF_SIZE = 96
 _NO_REACH = -1.0
 
 
+def _merged(best: np.ndarray, distances: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Each query's `best` once the candidates at `places` have competed, the farthest last."""
+    k = best.shape[1]
+    offers = np.empty((len(best), k + len(places)), complex)
+    offers[:, :k], offers.real[:, k:], offers.imag[:, k:] = best, distances, places
+    offers.partition(k - 1, axis=1)
+    return offers[:, :k]
+
+
 @dataclass(frozen=True)
 class CellSearch:
     """Adds `neighbors`: the k best candidates, each as its distance and its `carry` columns."""
@@ -69,6 +78,7 @@ class CellSearch:
             return best
         asked, offered = (as_matrix(t[c] for c in self.coordinates) for t in (queries, candidates))
         asked_masks, offered_masks = queries["_mask"].to_numpy(), candidates["_mask"].to_numpy()
+        all_match = np.bitwise_and.reduce(asked_masks) & np.bitwise_and.reduce(offered_masks) != 0
         radius, reach = queries["_radius"].to_numpy().copy(), np.empty(len(queries))
         balls = np.column_stack([asked, radius]) if np.isfinite(radius).all() else None
         leaf_size = max(_LEAF_SIZE, 4 * self.k)
@@ -81,14 +91,14 @@ class CellSearch:
                 near = near[leaves.distances_to(leaf, asked[near], p) <= radius[near]]
             if not len(near):
                 return
-            axes = zip(asked[near].T, offered[places].T)
+            axes = zip(asked[near].T, offered.T.take(places, axis=1))
             distances = minkowski((a[:, None] - b for a, b in axes), p)
-            eligible = asked_masks[near, None] & offered_masks[places] != 0
-            eligible &= distances <= radius[near, None]
-            improves = eligible.any(axis=1)
-            offers = np.where(eligible[improves], distances[improves], np.inf) + 1j * places
-            merged = np.partition(np.hstack([best[near[improves]], offers]), self.k - 1, axis=1)
-            best[near[improves]] = merged[:, : self.k]
+            eligible = distances <= radius[near, None]
+            if not all_match:
+                eligible &= asked_masks[near, None] & offered_masks[places] != 0
+            improves = np.flatnonzero(eligible.any(axis=1))
+            near, distances = near[improves], np.where(eligible, distances, np.inf)[improves]
+            best[near] = _merged(best[near], distances, places)
             radius[near] = np.minimum(radius[near], best[near, -1].real)
             reach[near] = radius[near] / (1 + self.slack)
 

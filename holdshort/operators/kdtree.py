@@ -3,6 +3,8 @@
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import iadd
 
 import numpy as np
 
@@ -14,9 +16,9 @@ _REACH_WITH_ROUNDING = 1 + 1e-9
 def minkowski(differences: Iterator[np.ndarray], p: float) -> np.ndarray:
     """Lengths from per-axis differences, added in axis order so that equal inputs tie exactly."""
     if p == 1:
-        return sum(np.abs(difference) for difference in differences)
+        return reduce(iadd, map(np.abs, differences))
     if p == 2:
-        return np.sqrt(sum(difference * difference for difference in differences))
+        return np.sqrt(reduce(iadd, map(np.square, differences)))
     return sum(np.abs(difference) ** p for difference in differences) ** (1 / p)
 
 
