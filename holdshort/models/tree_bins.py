@@ -7,11 +7,11 @@ No value goes unseen, however rare, and the result does not depend on how the ro
 
 from collections.abc import Sequence
 from functools import partial
-from itertools import product
 
 import numpy as np
 
 from holdshort.models.base import training_bit
+from holdshort.models.tree_tallies import renumbered
 from holdshort.operators.blocks import Blocks
 
 DEFAULT_BINS = 256
@@ -89,31 +89,54 @@ def learn_bins(
     blocks: Blocks, folds: Sequence[int], n_levels: Sequence[int], max_bins: int = DEFAULT_BINS
 ) -> dict[int, Bins]:
     """The bins of each held-out fold's model, from one pass over (x, label, trains, copies)."""
-    merged = partial(_merged, max(_MAX_BUCKETS, 2 * max_bins))
-
-    def histogram(fold: int, feature: int, x, label, trains, copies, *_) -> np.ndarray:
-        mine = trains & training_bit(fold) != 0
-        values, place = np.unique(as_values(x[mine, feature]), return_inverse=True)
-        counts = np.bincount(2 * place + label[mine], copies[mine], 2 * len(values))
-        return merged(np.column_stack([values, values, counts.reshape(-1, 2)]))
-
-    features = range(len(n_levels))
-    histograms = [partial(histogram, *key) for key in product(folds, features)]
-    found = iter(blocks.sums(histograms, add=merged))
-    return {f: Bins([_cuts(next(found), max_bins) for _ in features], n_levels) for f in folds}
+    max_buckets = max(_MAX_BUCKETS, 2 * max_bins)
+
+    def histograms(x, label, trains, copies, *_) -> list[np.ndarray]:
+        """Feature by feature, that of each fold. One sort of a feature serves all folds."""
+        weights = [np.where(trains & training_bit(fold), copies, 0.0) for fold in folds]
+        found = []
+        for column in x.T:
+            values, place = _distinct(as_values(column))
+            cells = place + len(values) * label.astype(int)
+            for weight in weights:
+                counts = np.bincount(cells, weight, 2 * len(values)).reshape(2, -1)
+                seen = np.vstack([values, values, counts]).compress(counts.any(axis=0), axis=1)
+                found.append(_coarsened(max_buckets, seen))
+        return found
+
+    if not (found := blocks.reduce(histograms, partial(_merged, max_buckets))):
+        raise ValueError("There are no rows to learn cut points from.")
+    cuts = [_cuts(histogram, max_bins) for histogram in found]
+    return {fold: Bins(cuts[i :: len(folds)], n_levels) for i, fold in enumerate(folds)}
+
+
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`renumbered` for single-precision values, by way of integers that sort like them."""
+    bits = (values + 0.0).view(np.int32).astype(np.int64)
+    keys, place = renumbered((bits ^ (bits >> 31 & 2**31 - 1)) + 2**31)
+    distinct = np.empty(len(keys), np.float32)
+    distinct[place] = values
+    return distinct, place
 
 
 def _merged(max_buckets: int, *histograms: np.ndarray) -> np.ndarray:
     """Several histograms as one, at the finest resolution that all of them and the bound allow."""
-    rows = np.concatenate(histograms)
-    rows = rows[np.argsort(rows[:, 0], kind="stable")]
-    low, high = (rows[:, :2].T + 0.0).astype(np.float32, order="C").view(np.uint32).astype(np.int64)
-    for shift in range(int((low ^ high).max(initial=0)).bit_length(), 33):
-        firsts = np.flatnonzero(np.diff(low >> shift, prepend=-1))
-        if len(firsts) <= max_buckets:
-            break
-    ways = np.minimum, np.maximum, np.add, np.add
-    return np.column_stack([way.reduceat(column, firsts) for way, column in zip(ways, rows.T)])
+    columns = np.hstack([histogram.T for histogram in histograms])
+    return _coarsened(max_buckets, columns.take(np.argsort(columns[0], kind="stable"), axis=1))
+
+
+def _coarsened(max_buckets: int, columns: np.ndarray) -> np.ndarray:
+    """The histogram of bars that come as four columns, in the order of their lowest values."""
+    low, high = (columns[:2] + 0.0).astype(np.float32, order="C").view(np.uint32).astype(np.int64)
+    changes, ignored = low[1:] ^ low[:-1], (low ^ high).max(initial=0)
+    if len(changes) >= max_buckets:
+        ignored |= np.partition(changes, -max_buckets)[-max_buckets]
+    is_first = np.append(True, changes >> int(ignored).bit_length() > 0)
+    if is_first.all():
+        return columns.T
+    bucket, lowest = np.cumsum(is_first) - 1, columns[0].compress(is_first)
+    np.maximum.at(highest := lowest.copy(), bucket, columns[1])
+    return np.array([lowest, highest, *(np.bincount(bucket, n) for n in columns[2:])]).T
 
 
 def _cuts(histogram: np.ndarray, max_bins: int) -> np.ndarray:
