@@ -41,7 +41,7 @@ def neighbor_embedding(
     n_points, principal_axes = _principal_axes(points, coordinates)
     layout = points.selectExpr("*", *principal_axes)
     if n_points > 2:
-        graph = neighbor_graph(points, coordinates, k, ["point"])
+        graph = neighbor_graph(points, coordinates, k, ["point"], are_distinct=True)
         placed = graph.selectExpr("point", "neighbors.point AS near", *principal_axes)
         for _ in range(n_sweeps):
             placed = _turned(_sweep(checkpoint(placed), n_points), _TURN_PER_SWEEP)
@@ -74,7 +74,8 @@ def _turned(placed: DataFrame, angle: float) -> DataFrame:
 def _sweep(placed: DataFrame, n_points: int) -> DataFrame:
     members = Cells.fit(placed, ["x", "y"], "point", n_points, _LEAST_CELLS).locate(placed)
     wanted = members.selectExpr("_cell", "explode(near) AS point").distinct()
-    anchors = wanted.join(placed.drop("near"), "point")
+    homes = members.selectExpr("point", "x", "y", "_cell AS _home")
+    anchors = wanted.join(homes, "point").where("_cell != _home").drop("_home")
     n_tasks = task_count(placed.sparkSession, n_points, LARGEST_CELL)
     own, surrounding = (dealt_in_turn(side, "_cell", n_tasks) for side in (members, anchors))
     schema = "point bigint, near array<bigint>, x double, y double"

@@ -51,6 +51,7 @@ def nearest_neighbors(
     mask: str | None = None,
     slack: float = 0.0,
     within: str | None = None,
+    are_distinct: bool = False,
 ) -> DataFrame:
     """Every query row once per `metric`, with `neighbors`: its k nearest candidates, nearest first.
 
@@ -61,18 +62,24 @@ def nearest_neighbors(
     shares a bit. A positive `slack` trades accuracy for speed (Arya et al., 1998): every returned
     distance is then at most 1 + slack times the true one of its rank. With `within`, a column of
     the queries, only candidates up to that distance count.
+
+    If the positions on either side `are_distinct`, saying so saves the shuffles that merge equal
+    rows and that join the answers back to the queries.
     """
     spark = queries.sparkSession
     position = [*coordinates, mask] if mask else list(coordinates)
-    question = [*position, within] if within else position
-    described = candidates.select(*dict.fromkeys([*carry, *position]))
+    asking, offered = queries, candidates.select(*dict.fromkeys([*carry, *position]))
+    if not are_distinct:
+        asking = queries[[*position, within] if within else position].distinct()
+        offered = top_per_group(offered, position, carry[:1], k).drop("rank")
+    question = asking.columns
     with_mask = f"bigint({quoted(mask) if mask else 1}) AS _mask"
     powers = [F.lit(part) for metric in metrics for part in (metric, metric_power(metric))]
     with scratch_tables(spark) as store:
-        points = store(top_per_group(described, position, carry[:1], k).drop("rank"))
+        points = store(offered)
         n_points = points.count()
         cells = Cells.fit(points, coordinates, carry[0], n_points)
-        sides = [side.selectExpr("*", with_mask) for side in (points, queries[question].distinct())]
+        sides = [side.selectExpr("*", with_mask) for side in (points, asking)]
         points, asked = concurrently(spark, [partial(cells.locate, side, store) for side in sides])
 
         asked = asked.select(
@@ -93,6 +100,8 @@ def nearest_neighbors(
         offers = at_home.where("size(_beyond) > 0").select(*answer).union(away)
         merged = offers.groupBy(*question, "metric").agg(F.expr(nearest))
         answers = checkpoint(at_home.where("size(_beyond) = 0").select(*answer).union(merged))
+    if are_distinct:
+        return answers
     answered = salted_join(queries, answers, question, spread_by=queries.columns[0])
     return answered.select(*queries.columns, "metric", "neighbors")
 
@@ -144,10 +153,14 @@ def without_self(id_column: str, k: int) -> Column:
 
 
 def neighbor_graph(
-    rows: DataFrame, coordinates: Sequence[str], k: int, carry: Sequence[str]
+    rows: DataFrame,
+    coordinates: Sequence[str],
+    k: int,
+    carry: Sequence[str],
+    are_distinct: bool = False,
 ) -> DataFrame:
     """Every row with `neighbors`, the k other rows nearest by Euclidean distance."""
-    found = nearest_neighbors(rows, rows, coordinates, k + 1, carry)
+    found = nearest_neighbors(rows, rows, coordinates, k + 1, carry, are_distinct=are_distinct)
     return found.withColumn("neighbors", without_self(carry[0], k)).drop("metric")
 
 
