@@ -7,14 +7,14 @@ Hessian for all folds and settings, and about ten steps suffice, where `LinearSV
 of passes for each fit. Rows with equal features are one point, whatever their label and fold.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from itertools import batched, chain
 from typing import NamedTuple, Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.cluster import task_count
@@ -43,6 +43,7 @@ _ROWS_PER_BLOCK = 4096
 # the ratio between its largest and smallest stretch. Beyond this ratio, the rows are whitened.
 _MAX_STRETCH = 1e4
 _LEAST_SLOPE = 1e-9
+_HASH_BITS = 56
 # Two inner models per fold must fit the bits of `trains`.
 _FOLDS_CALIBRATED_AT_ONCE = 15
 
@@ -88,9 +89,11 @@ class _Kernel(NamedTuple):
             return np.tanh(products)
         raise ValueError(f"Unknown kernel {self.name!r}.")
 
-    def centred_values(self, columns: np.ndarray, means: np.ndarray) -> np.ndarray:
+    def centred_values(
+        self, columns: np.ndarray, means: np.ndarray, out: np.ndarray | None = None
+    ) -> np.ndarray:
         """`values` less their `means`, then a constant 1. In and out, each row is a column."""
-        lines = np.empty((len(means) + 1, columns.shape[1]))
+        lines = np.empty((len(means) + 1, columns.shape[1])) if out is None else out
         values, lines[-1] = lines[:-1], 1
         if self.name == "radial":
             # With both squared lengths appended, one product gives the whole exponent.
@@ -104,6 +107,13 @@ class _Kernel(NamedTuple):
         values -= means[:, None]
         return lines
 
+    def overlaps(self, other: "_Kernel") -> bool:
+        """Whether most of the other kernel's values are among this one's."""
+        if self.name == "linear" or (self.name, self.gamma) != (other.name, other.gamma):
+            return False
+        is_shared = (other.landmarks[:, None] == self.landmarks).all(axis=2).any(axis=1)
+        return is_shared.mean() > 0.5
+
     def whitening(self) -> np.ndarray:
         """The map from kernel values to features whose inner products approximate the kernel.
 
@@ -146,6 +156,17 @@ def _as_block(kinds: np.ndarray, x: np.ndarray, copies: np.ndarray) -> list[np.n
     return [x, kinds[:, :1], kinds[:, 1:], copies.T.astype(np.min_scalar_type(int(copies.max())))]
 
 
+def _point_key(points: DataFrame, kinds: Sequence[tuple[int, int]]) -> Column:
+    """A hash of the features, in whose order points that train the same models lie together.
+
+    The other models can then skip whole blocks.
+    """
+    features, copies = points.columns[: -len(kinds)], points.columns[-len(kinds) :]
+    masks = [f"IF({name} > 0, {trains}L, 0)" for name, (_, trains) in zip(copies, kinds)]
+    learners = F.shiftleft(F.xxhash64(F.expr(" | ".join(masks))), _HASH_BITS)
+    return learners + F.shiftrightunsigned(F.xxhash64(*features), 64 - _HASH_BITS)
+
+
 def _class_sizes(label: np.ndarray, trains: np.ndarray, copies: np.ndarray, bit: int) -> np.ndarray:
     """A line per label with the number of one model's training rows at each point."""
     counted = [np.atleast_2d(copies * ((trains & bit != 0) & (label == y))) for y in (0, 1)]
@@ -165,6 +186,7 @@ class _Descent:
         stretches = np.linalg.norm(self.whitening, axis=0)
         self.whitens_sums = stretches.max(initial=0) < _MAX_STRETCH * stretches.min(initial=np.inf)
         self.size = len(self.centre) + 1
+        self.n_sums = 3 + self.size + self.size**2
         self.point, self.step = np.zeros(self.size), np.zeros(self.size)
         self.rounding, self.rounded_objective = 1.0, np.inf
         self.n_passes = 0
@@ -174,6 +196,11 @@ class _Descent:
     def is_done(self) -> bool:
         return self.machine is not None
 
+    def centre_on(self, means: np.ndarray) -> None:
+        """Expect kernel values less these means. The features stay the same."""
+        self.to_features[-1, :-1] += (means - self.mean_values) @ self.whitening
+        self.mean_values = means
+
     def sums(
         self, x: np.ndarray, label: np.ndarray, trains: np.ndarray, copies: np.ndarray
     ) -> np.ndarray:
@@ -232,6 +259,60 @@ class _Descent:
             self.rounding /= 2.5
 
 
+class _Team:
+    """Fits with one kernel and many landmarks in common, whose values are computed only once."""
+
+    def __init__(self, descents: Sequence[_Descent]):
+        listed = np.vstack([descent.kernel.landmarks for descent in descents])
+        _, firsts, places = np.unique(listed, axis=0, return_index=True, return_inverse=True)
+        self.kernel = descents[0].kernel._replace(landmarks=listed[firsts])
+        self.mean_values = self.kernel.values(self.kernel.landmarks).mean(axis=0)
+        ends = np.cumsum([len(descent.kernel.landmarks) for descent in descents])
+        self.running = []
+        for descent, own in zip(descents, np.split(places, ends[:-1])):
+            descent.centre_on(self.mean_values[own])
+            self.running.append((descent, np.append(own, len(firsts))))
+
+    @property
+    def is_done(self) -> bool:
+        return not self.running
+
+    def sums(self, x: np.ndarray, *counts: np.ndarray) -> np.ndarray:
+        """The sums of the fits still under way, end to end."""
+        sizes = np.array([_class_sizes(*counts, descent.bit) for descent, _ in self.running])
+        ours = np.flatnonzero(sizes.any(axis=(0, 1)))
+        # Arrays of this size, made one by one, would each be fetched from the operating system.
+        n_shared, n_own = len(self.mean_values) + 1, max(len(lines) for _, lines in self.running)
+        shared, spare = np.split(np.empty((n_shared + n_own, len(ours))), [n_shared])
+        self.kernel.centred_values(x.T.take(ours, axis=1), self.mean_values, shared)
+        sums = []
+        for (descent, lines), own in zip(self.running, sizes.take(ours, axis=2)):
+            if own.any():
+                values = shared.take(lines, axis=0, out=spare[: len(lines)], mode="clip")
+                sums.append(descent.sums_of(values, own))
+            else:
+                sums.append(np.zeros(descent.n_sums))
+        return np.concatenate(sums)
+
+    def advance(self, sums: np.ndarray) -> None:
+        """Hand each fit its sums, and go on without those that finish."""
+        ends = np.cumsum([descent.n_sums for descent, _ in self.running])
+        for (descent, _), own in zip(self.running, np.split(sums, ends[:-1])):
+            descent.advance(own)
+        self.running = [(descent, lines) for descent, lines in self.running if not descent.is_done]
+
+
+def _in_teams(descents: Iterable[_Descent]) -> list[_Descent | _Team]:
+    """Each fit with the first whose kernel it shares, or else alone."""
+    teams = []
+    for descent in descents:
+        team = next((team for team in teams if team[0].kernel.overlaps(descent.kernel)), None)
+        if team is None:
+            teams.append(team := [])
+        team.append(descent)
+    return [_Team(team) if len(team) > 1 else team[0] for team in teams]
+
+
 def _value_variances(blocks: Blocks, folds: Sequence[int]) -> dict[int, float]:
     """Per held-out fold, the variance of all training values, whichever feature they belong to."""
 
@@ -260,7 +341,7 @@ class SupportVectorMachines(Models):
         samples = data.samples(folds, 3 * max(setting.n_landmarks for setting in settings))
         (points, kinds), d = data.training_points(folds), len(data.features)
         n_parts = task_count(points.sparkSession, data.n_rows, ROWS_PER_TASK)
-        arrays, key = [data.features, points.columns[d:]], F.xxhash64(*data.features)
+        arrays, key = [data.features, points.columns[d:]], _point_key(points, kinds)
         as_block = partial(_as_block, np.array(kinds))
         with packed_blocks(points, arrays, key, n_parts, as_block, _ROWS_PER_BLOCK) as blocks:
             needs_scale = any(setting.gamma == "scale" for setting in settings)
@@ -273,7 +354,7 @@ class SupportVectorMachines(Models):
                     gamma = named.get(setting.gamma, setting.gamma)
                     kernel = _Kernel(setting.kernel, gamma, samples[fold][: setting.n_landmarks])
                     descents[fold].append(_Descent(kernel, setting.cost, fold))
-            blocks.iterate(chain.from_iterable(descents.values()))
+            blocks.iterate(_in_teams(chain.from_iterable(descents.values())))
         return cls(data.features, settings, {f: [d.machine for d in descents[f]] for f in folds})
 
     def calibrated(self, data: TrainingSet, setting_no: int) -> Self:
